@@ -17,6 +17,7 @@ Grain = Literal["day", "week", "month"]
 Moment = date | datetime
 
 GRAINS: tuple[Grain, ...] = get_args(Grain)
+MICROSECOND = timedelta(microseconds=1)
 QUARTER_HOUR = timedelta(minutes=15)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -89,7 +90,7 @@ def bucket_window(ts: ColumnOrName, step: timedelta) -> Column:
 
 def interval_text(length: timedelta) -> str:
     """A duration in the words that Spark's windows and watermarks take."""
-    return f"{length // timedelta(microseconds=1)} microseconds"
+    return f"{length // MICROSECOND} microseconds"
 
 
 def zoned(ts: ColumnOrName) -> Column:
@@ -99,7 +100,7 @@ def zoned(ts: ColumnOrName) -> Column:
 
 def unzoned(ts: ColumnOrName) -> Column:
     """The inverse of ``zoned``."""
-    return instant(_EPOCH) + F.unix_micros(ts) * F.lit(timedelta(microseconds=1))
+    return instant(_EPOCH) + F.unix_micros(ts) * F.lit(MICROSECOND)
 
 
 def minute_text(ts: ColumnOrName) -> Column:

@@ -12,6 +12,7 @@ from metricloom.operators.anomalies import Detector, SigmaBand, alert_runs, aler
 from metricloom.operators.reports import number_text
 from metricloom.operators.series import build_series
 from metricloom.runtime import materialize
+from metricloom.sources.files import period_filter
 from metricloom.sources.keyed_table import DELETED, KeyedTable
 from metricloom.sources.outbox import post
 from metricloom.sources.schemas import check_table
@@ -41,9 +42,12 @@ def raise_alerts(
     """
     spark = feed.sparkSession
     feed, messages = check_table(feed, "feed_actions"), check_table(messages, "messages")
-    stored = read_stored(spark, f"{output}/alert_series", _SERIES_SCHEMA).where(in_span("bucket", start, floor_moment(as_of, HOUR)))
+    stored = read_stored(spark, f"{output}/alert_series", _SERIES_SCHEMA).where(
+        in_span("bucket", start, floor_moment(as_of, HOUR))
+    )
     recount_from = _first_unsettled_hour(stored, [feed, messages], as_datetime(start))
-    recounted = build_series(activity_log(feed, messages), WATCHED_METRICS, HOUR, recount_from, as_of)
+    log = activity_log(period_filter(feed, recount_from, as_of), period_filter(messages, recount_from, as_of))
+    recounted = build_series(log, WATCHED_METRICS, HOUR, recount_from, as_of)
     series = stored.where(in_span("bucket", end=recount_from)).unionByName(recounted)
     judged = publish(materialize(detect(series, detector)), output, "alert_series")
 
@@ -51,7 +55,9 @@ def raise_alerts(
     alerts = KeyedTable(spark, f"{output}/alerts", _ALERT_SCHEMA, _ALERT_KEY)
     _reconcile(alerts, alert_runs(judged, HOUR).withColumn("message", message), start)
     current = alerts.read()
-    notices = current.select(F.lit("alert").alias("kind"), day_of("run_start").alias("period"), *_ALERT_KEY, F.col("message").alias("body"))
+    notices = current.select(
+        F.lit("alert").alias("kind"), day_of("run_start").alias("period"), *_ALERT_KEY, F.col("message").alias("body")
+    )
     post(notices, outbox, ("kind", *_ALERT_KEY))
     return current
 
@@ -62,8 +68,8 @@ def _first_unsettled_hour(stored: DataFrame, logs: list[DataFrame], start: datet
     if not points or points != len(WATCHED_METRICS) * ((last_hour + HOUR - start) // HOUR):
         return start
     counted_until = last_hour + HOUR
-    came_late = in_span("received_at", start=counted_until) & in_span("ts", start, counted_until)
-    feed_times, message_times = (log.where(came_late).select("ts") for log in logs)
+    came_late = in_span("received_at", start=counted_until)
+    feed_times, message_times = (period_filter(log, start, counted_until).where(came_late).select("ts") for log in logs)
     (earliest,) = feed_times.union(message_times).agg(F.min("ts")).first()
     return floor_moment(earliest or counted_until, HOUR)
 
@@ -75,4 +81,6 @@ def _reconcile(alerts: KeyedTable, found: DataFrame, start: Moment) -> None:
     before = known.select(*_ALERT_KEY, F.struct(*details).alias("before"))
     after = found.select(*_ALERT_KEY, F.struct(*details).alias("after"))
     changes = before.join(after, list(_ALERT_KEY), "full").where(~F.col("before").eqNullSafe(F.col("after")))
-    alerts.upsert(f"run-{uuid.uuid4().hex}", changes.select(*_ALERT_KEY, "after.*", F.col("after").isNull().alias(DELETED)))
+    alerts.upsert(
+        f"run-{uuid.uuid4().hex}", changes.select(*_ALERT_KEY, "after.*", F.col("after").isNull().alias(DELETED))
+    )

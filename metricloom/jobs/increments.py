@@ -5,16 +5,17 @@ event share their arrival time, so no event falls into two loads. ``until`` must
 future; left out, it covers all that the log holds.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metricloom.functions.numbers import or_zero, total
-from metricloom.functions.periods import DAY, Moment, as_datetime, day_of, in_span, instant
+from metricloom.functions.periods import MICROSECOND, Moment, as_datetime, day_of, in_span, instant
 from metricloom.operators.activity import activity_log, daily_metrics
 from metricloom.runtime import literal_table
+from metricloom.sources.files import days_filter
 from metricloom.sources.keyed_table import KeyedTable
 from metricloom.sources.schemas import check_table
 from metricloom.sources.tables import DailyTable, read_stored
@@ -41,21 +42,23 @@ def restate_feed_days(feed: DataFrame, output: str, until: Moment | None = None)
     journal_path = f"{output}/feed_days_journal"
     journal = read_stored(spark, journal_path, _JOURNAL_SCHEMA)
     first_load, since = journal.agg(F.min("until"), F.max("until")).first()
-    until = _load_end(feed, until)
+    until = _load_end(feed, since, until)
+    if until is None:
+        return table
 
     arrived = activity_log(feed.where(in_span("received_at", since, until)))
     new_events = dict(daily_metrics(arrived, ["actions"]).collect())
-    if not new_events:
-        return table
-    entries = literal_table(spark, ((until, *entry) for entry in new_events.items()), _JOURNAL_SCHEMA)
-    history = journal.unionByName(entries).groupBy("day").agg(
-        total(F.when(F.col("until") == instant(first_load or until), F.col("new_events"))).alias("first_load_events"),
-        F.count("*").alias("writes"),
+    # A load without rows leaves an entry too, without a day, so that it counts as done.
+    entries = literal_table(
+        spark, [(until, *entry) for entry in new_events.items()] or [(until, None, 0)], _JOURNAL_SCHEMA
     )
-    touched = in_span("ts", min(new_events), max(new_events) + DAY) & day_of("ts").isin(*new_events)
-    known = activity_log(feed.where(touched & in_span("received_at", end=until)))
-    metrics = daily_metrics(known, ["actions", "users", "views", "likes"]).withColumnRenamed("actions", "events")
-    table.replace_days(metrics.join(history, "day"))
+    if new_events:
+        in_first_load = F.when(F.col("until") == instant(first_load or until), F.col("new_events"))
+        history = journal.unionByName(entries).groupBy("day")
+        history = history.agg(total(in_first_load).alias("first_load_events"), F.count("*").alias("writes"))
+        known = activity_log(days_filter(feed, new_events).where(in_span("received_at", end=until)))
+        metrics = daily_metrics(known, ["actions", "users", "views", "likes"]).withColumnRenamed("actions", "events")
+        table.replace_days(metrics.join(history, "day"))
     entries.coalesce(1).write.parquet(journal_path, mode="append")
     return table
 
@@ -69,8 +72,8 @@ def update_user_activity(feed: DataFrame, output: str, until: Moment | None = No
     feed = check_table(feed, "feed_actions")
     table = KeyedTable(feed.sparkSession, f"{output}/user_activity", _ACTIVITY_SCHEMA, ["user_id"])
     since = max((datetime.strptime(label, _PROGRESS_LABEL) for label in table.applied()), default=None)
-    until = _load_end(feed, until)
-    if until is not None and (since is None or since < until):
+    until = _load_end(feed, since, until)
+    if until is not None:
         increment = _activity_by_user(feed.where(in_span("received_at", since, until)))
         table.upsert(until.strftime(_PROGRESS_LABEL), _added_to(table.read(), increment))
     return table.read().select(
@@ -84,11 +87,12 @@ def update_user_activity(feed: DataFrame, output: str, until: Moment | None = No
     )
 
 
-def _load_end(feed: DataFrame, until: Moment | None) -> datetime | None:
-    if until is not None:
-        return as_datetime(until)
-    (latest,) = feed.agg(F.max("received_at")).first()
-    return latest and latest + timedelta(microseconds=1)
+def _load_end(feed: DataFrame, since: datetime | None, until: Moment | None) -> datetime | None:
+    """Where this load ends, or None if the earlier ones have covered it."""
+    if until is None:
+        (latest,) = feed.agg(F.max("received_at")).first()
+        until = latest and latest + MICROSECOND
+    return as_datetime(until) if until and as_datetime(until) > (since or datetime.min) else None
 
 
 def _activity_by_user(feed: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.periods import DAY, in_span
+from metricloom.functions.periods import DAY
 from metricloom.operators.acquisition import in_app
 from metricloom.operators.activity import activity_log, kpi_cube, slice_metrics, user_days
 from metricloom.operators.audience import daily_sketches
 from metricloom.operators.quality import audit_log
 from metricloom.operators.users import enrich_users
+from metricloom.sources.files import period_filter
 from metricloom.sources.schemas import check_table
 from metricloom.sources.tables import DailyTable, publish
 
@@ -23,7 +24,7 @@ def load_slices(feed: DataFrame, users: DataFrame, first_day: date, last_day: da
     One day or a backfill is the same single job. Only the requested dates are replaced, and one whose
     new result is empty is emptied.
     """
-    extracted = check_table(feed, "feed_actions").where(in_span("ts", first_day, last_day + DAY))
+    extracted = period_filter(check_table(feed, "feed_actions"), first_day, last_day + DAY)
     slices = slice_metrics(activity_log(extracted), check_table(users, "app_users"))
     table = DailyTable(feed.sparkSession, f"{output}/feed_slices", slices.schema, summary=True)
     table.replace_range(slices, first_day, last_day)
@@ -46,16 +47,18 @@ def load_user_days(
     feed: DataFrame, messages: DataFrame, output: str, first_day: date | None = None, last_day: date | None = None
 ) -> DailyTable:
     """Load each user's daily activity into ``user_days``, for an inclusive date range or the whole logs."""
-    wanted = in_span("ts", first_day, last_day and last_day + DAY)
-    rows = user_days(check_table(feed, "feed_actions").where(wanted), check_table(messages, "messages").where(wanted))
+    logs = check_table(feed, "feed_actions"), check_table(messages, "messages")
+    rows = user_days(*(period_filter(log, first_day, last_day and last_day + DAY) for log in logs))
     table = DailyTable(feed.sparkSession, f"{output}/user_days", rows.schema)
     table.replace_range(rows, first_day or date.min, last_day or date.max)
     return table
 
 
-def load_audience_sketches(events: DataFrame, users: DataFrame, first_day: date, last_day: date, output: str) -> DailyTable:
+def load_audience_sketches(
+    events: DataFrame, users: DataFrame, first_day: date, last_day: date, output: str
+) -> DailyTable:
     """Store a sketch of the active users per day and OS in ``audience_sketches``, for an inclusive date range."""
-    active = in_app(check_table(events, "app_events")).where(in_span("ts", first_day, last_day + DAY)).select("user_id", "ts")
+    active = in_app(period_filter(check_table(events, "app_events"), first_day, last_day + DAY)).select("user_id", "ts")
     sketches = daily_sketches(enrich_users(active, check_table(users, "app_users"), ["os"]), ["os"])
     table = DailyTable(events.sparkSession, f"{output}/audience_sketches", sketches.schema, summary=True)
     table.replace_range(sketches, first_day, last_day)
@@ -65,5 +68,7 @@ def load_audience_sketches(events: DataFrame, users: DataFrame, first_day: date,
 def audit_logs(feed: DataFrame, messages: DataFrame, events: DataFrame, output: str) -> DataFrame:
     """Check the schemas of the three event logs, and store their faults per arrival day in ``log_audit``."""
     logs = (("feed_actions", feed, "user_id"), ("messages", messages, "receiver_id"), ("app_events", events, "user_id"))
-    audits = (audit_log(check_table(log, name), user).select(F.lit(name).alias("log_name"), "*") for name, log, user in logs)
+    audits = (
+        audit_log(check_table(log, name), user).select(F.lit(name).alias("log_name"), "*") for name, log, user in logs
+    )
     return publish(reduce(DataFrame.unionByName, audits), output, "log_audit")

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.operators.cleaning import first_reason, latest_changes, latest_per_key, with_typed_change
+from metricloom.operators.cleaning import CHANGE_FIELDS, clean_records, first_reason, latest_per_key, with_fields
 from metricloom.runtime import materialize
 from metricloom.sources.files import UNPARSED, read_csv
 from metricloom.sources.keyed_table import DELETED, KeyedTable
@@ -50,7 +50,9 @@ def clean_changes(changes: DataFrame, output: str) -> Ingested:
     """Store each order's latest change, typed, in ``latest_changes``, and those of no order in ``orphan_changes``."""
     changes = check_table(changes, "purchase_changes")
     orphans = changes.where(F.col("order_id").isNull()).distinct().withColumn("reject_reason", F.lit("no_order_id"))
-    return Ingested(publish(latest_changes(changes), output, "latest_changes"), publish(orphans, output, "orphan_changes"))
+    records = changes.select("order_id", "change_id", "op", "user_id", "ts_text", "status_text", "amount_text")
+    latest = clean_records(records, CHANGE_FIELDS, ["order_id"], ["change_id"])
+    return Ingested(publish(latest, output, "latest_changes"), publish(orphans, output, "orphan_changes"))
 
 
 def merge_changes(orders: DataFrame, changes: DataFrame, output: str) -> DataFrame:
@@ -61,34 +63,31 @@ def merge_changes(orders: DataFrame, changes: DataFrame, output: str) -> DataFra
     An export is applied whole or not at all, so a stopped run resumes with the export it was in.
     """
     spark = orders.sparkSession
-    table = KeyedTable(spark, f"{output}/current_orders", _CURRENT_ORDER_SCHEMA, ["order_id"], version="last_change_id")
     orders, changes = check_table(orders, "purchases"), check_table(changes, "purchase_changes")
+    table = KeyedTable(spark, f"{output}/current_orders", _CURRENT_ORDER_SCHEMA, ["order_id"], version="last_change_id")
     table.seed(orders.withColumn("last_change_id", F.lit(None).cast("bigint")))
 
-    upsert, reason = F.col("op") == "upsert", F.col("reject_reason")
-    faults = first_reason(
-        no_order_id=F.col("order_id").isNull(),
-        unknown_op=~F.coalesce(F.col("op").isin("upsert", "delete"), F.lit(False)),
-        bad_ts=upsert & F.col("ts").isNull(),
-        bad_amount=upsert & F.col("amount_cents").isNull(),
-    )
     applied = set(table.applied())
     pending = {day: label for day in distinct_days(changes, "export_date") if (label := f"export-{day}") not in applied}
-    validated = with_typed_change(changes.where(F.col("export_date").isin(list(pending)))).withColumn("reject_reason", faults)
+    validated = _validate_changes(changes.where(F.col("export_date").isin(list(pending))))
 
-    invalid = validated.where(reason.isNotNull()).select(*changes.columns, reason).distinct()
+    invalid = validated.dropna(subset="reject_reason").select(*changes.columns, "reject_reason").distinct()
     DailyTable(spark, f"{output}/change_quarantine", invalid.schema, "export_date").replace_days(invalid)
 
-    versions = validated.where(reason.isNull()).select(
-        "export_date",
-        "order_id",
-        "user_id",
-        "ts",
-        "status",
-        "amount_cents",
-        F.col("change_id").alias("last_change_id"),
-        (~upsert).alias(DELETED),
-    )
+    valid = validated.where(F.col("reject_reason").isNull()).withColumn(DELETED, F.col("op") == "delete")
+    versions = valid.withColumnRenamed("change_id", "last_change_id")
     for day, label in pending.items():
-        table.upsert(label, latest_per_key(versions.where(F.col("export_date") == day), ["order_id"], ["last_change_id"]))
+        export = versions.where(F.col("export_date") == day).select(*table.columns, DELETED)
+        table.upsert(label, latest_per_key(export, ["order_id"], ["last_change_id"]))
     return table.read()
+
+
+def _validate_changes(changes: DataFrame) -> DataFrame:
+    upsert = F.col("op") == "upsert"
+    reason = first_reason(
+        no_order_id=F.col("order_id").isNull(),
+        unknown_op=F.col("op").isNull() | ~F.col("op").isin("upsert", "delete"),
+        bad_ts=upsert & F.col("ts").isNull(),
+        bad_amount=upsert & F.col("amount_cents").isNull(),
+    )
+    return with_fields(changes, CHANGE_FIELDS).withColumn("reject_reason", reason)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.numbers import finite
 from metricloom.operators.cleaning import first_reason
-from metricloom.operators.moments import gather_moments
+from metricloom.operators.moments import absorb, gather_moments
 from metricloom.operators.pricing import CATEGORIES, LISTED_CATEGORIES, NUMBERS, PRICE, PriceModel, with_folded_brand
 from metricloom.operators.regression import (
     LinearModel,
+    absorbed_effects,
     coefficient_table,
     complete_cases,
     encode_features,
@@ -38,13 +39,18 @@ def study_prices(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     reason = first_reason(no_price=finite(PRICE).isNull(), **{f"no_{name}": F.col(name).isNull() for name in features})
     publish(cars.groupBy(reason.alias("reason")).agg(F.count("*").alias("cars")).dropna(), output, "cars_left_out")
 
-    moments = gather_moments(complete_cases(cars, [*NUMBERS, PRICE], CATEGORIES), [*NUMBERS, PRICE], CATEGORIES)
+    # Brands are typed by hand, so their spellings grow with the data and cannot each have a column.
+    usable = complete_cases(cars, [*NUMBERS, PRICE], CATEGORIES)
+    moments = absorb(gather_moments(usable, [*NUMBERS, PRICE], LISTED_CATEGORIES), usable, "brand")
     full = moments.fit(PRICE, features)
-    publish(coefficient_table(spark, full), output, "price_coefficients")
+    brands = absorbed_effects(usable, PRICE, full, "brand")
+    publish(coefficient_table(spark, full).unionByName(brands, allowMissingColumns=True), output, "price_coefficients")
     publish(fit_summary(spark, full), output, "price_fit")
 
     ranking = rank_features(spark, moments, PRICE, features)
-    ranking = ranking.withColumns({"affects_price": F.col("p_value") < ALPHA, "driver_rank": F.col("rank")}).drop("rank")
+    ranking = ranking.withColumns(
+        {"affects_price": F.col("p_value") < ALPHA, "driver_rank": F.col("rank")}
+    ).drop("rank")
     return publish(ranking, output, "price_drivers")
 
 
@@ -75,7 +81,9 @@ def evaluate_price_model(cars: DataFrame, holdout_from: date, output: str) -> Da
     """Fit the numeric features on the cars listed before ``holdout_from``; report the saved model's errors per ``split``."""
     in_training = F.col("listed_on") < holdout_from
     model = LinearModel.from_table(fit_price_model(cars.where(in_training), output, categories=()))
-    scored = cars.withColumns({"split": F.when(in_training, "train").otherwise("holdout"), "predicted": model.prediction()})
+    scored = cars.withColumns(
+        {"split": F.when(in_training, "train").otherwise("holdout"), "predicted": model.prediction()}
+    )
     return prediction_errors(scored, PRICE, "predicted", len(model.coefficients), ["split"])
 
 
@@ -88,7 +96,15 @@ def price_new_listings(cars: DataFrame, new_from: date, output: str) -> DataFram
     cars = check_table(cars, "cars")
     is_new = F.col("listed_on") >= new_from
     ranges, terms = PriceModel.train(cars.where(~is_new)).to_tables(cars.sparkSession)
-    model = PriceModel.from_tables(publish(ranges, output, "price_model_ranges"), publish(terms, output, "price_model_terms"))
-    predicted = publish(model.score(cars.where(is_new)).select("car_id", PRICE, "predicted_price"), output, "predicted_prices")
-    publish(prediction_errors(predicted, PRICE, "predicted_price", len(model.linear.coefficients)), output, "prediction_errors")
+    model = PriceModel.from_tables(
+        publish(ranges, output, "price_model_ranges"), publish(terms, output, "price_model_terms")
+    )
+    predicted = publish(
+        model.score(cars.where(is_new)).select("car_id", PRICE, "predicted_price"), output, "predicted_prices"
+    )
+    publish(
+        prediction_errors(predicted, PRICE, "predicted_price", len(model.linear.coefficients)),
+        output,
+        "prediction_errors",
+    )
     return predicted

@@ -31,7 +31,9 @@ def study_product(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
 
     active = measure(in_app(events).withColumn("month", period_start("ts", "month")), ["users"], ["month"])
     installs = users.groupBy("month").agg(F.count("*").alias("installs"))
-    audience = publish(complete(active.withColumnRenamed("users", "mau"), installs, ["installs"]), output, "monthly_audience")
+    audience = publish(
+        complete(active.withColumnRenamed("users", "mau"), installs, ["installs"]), output, "monthly_audience"
+    )
 
     (last_month,) = audience.agg(F.max("month")).first()
     anchors = users.select("user_id", F.col(start_ts).alias("ts"))
@@ -52,7 +54,9 @@ def _rank_channels_by_month(users: DataFrame) -> DataFrame:
 
 
 def _overview(audience: DataFrame, cohorts: DataFrame, funnel: DataFrame, channels: DataFrame) -> DataFrame:
-    retained = cohorts.where(F.col("age") == 1).select(F.col("cohort").alias("month"), F.col("active").alias("retained"))
+    retained = cohorts.where(F.col("age") == 1).select(
+        F.col("cohort").alias("month"), F.col("active").alias("retained")
+    )
     reached = funnel.groupBy("month").agg(
         *(F.max(F.when(F.col("step_name") == step, F.col("users"))).alias(name) for name, step in _STEP_COUNTS.items())
     )

@@ -31,7 +31,11 @@ def in_app(events: DataFrame) -> DataFrame:
 
 def first_installs(events: DataFrame) -> DataFrame:
     """Each user's ``install_ts`` and acquiring ``channel``, from their earliest install (ties: lowest event id)."""
-    earliest = events_of(events, "install").groupBy("user_id").agg(F.min(F.struct("ts", "event_id", "channel")).alias("first"))
+    earliest = (
+        events_of(events, "install")
+        .groupBy("user_id")
+        .agg(F.min(F.struct("ts", "event_id", "channel")).alias("first"))
+    )
     return earliest.select("user_id", "first.*").select("user_id", F.col("ts").alias("install_ts"), channel_name())
 
 
@@ -93,7 +97,11 @@ def rank_channels(events: DataFrame, costs: DataFrame | None = None, rank_by: st
     if costs is not None:
         channels = channels.join(_spent(costs).withColumnRenamed("cost_cents", "_cost"), "channel", "full")
         cost = F.col("_cost")
-        figures |= {"cost_cents": cost, "cost_per_user": ratio(cost, "users"), "roi": ratio(F.col("revenue_cents") - cost, cost)}
+        figures |= {
+            "cost_cents": cost,
+            "cost_per_user": ratio(cost, "users"),
+            "roi": ratio(F.col("revenue_cents") - cost, cost),
+        }
     rank = F.dense_rank().over(Window.orderBy(F.desc_nulls_last(rank_by))).cast("bigint")
     return (
         channels.withColumns({name: or_zero(name) for name in ("users", "buyers", "revenue_cents")})

@@ -1,14 +1,14 @@
 """The main metrics of the feed and the messenger, defined once for reports, dashboards and alerts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.numbers import ratio
 from metricloom.functions.periods import GRAINS, Grain, day_of, period_start, periods_holding
-from metricloom.operators.counting import count_unique
+from metricloom.operators.counting import RollUp, count_unique
 from metricloom.operators.grids import each_dimension
 from metricloom.operators.ranking import top_items
 from metricloom.operators.users import enrich_users
@@ -57,7 +57,9 @@ def activity_log(feed: DataFrame | None = None, messages: DataFrame | None = Non
     return reduce(DataFrame.unionByName, parts)
 
 
-def count_metrics(log: DataFrame, metrics: Sequence[str], by: Sequence[str], roll_up: Column | None = None) -> DataFrame:
+def count_metrics(
+    log: DataFrame, metrics: Sequence[str], by: Sequence[str], roll_up: RollUp | None = None
+) -> DataFrame:
     """Per group, the counts that ``metrics`` name or are ratios of. Repeated rows count once."""
     unknown = [name for name in metrics if name not in COUNTS and name not in RATIOS]
     if unknown:
@@ -73,7 +75,7 @@ def with_ratios(counts: DataFrame, metrics: Sequence[str]) -> DataFrame:
     return counts.select(*groups, *(ratio(*RATIOS[name]).alias(name) if name in RATIOS else name for name in metrics))
 
 
-def measure(log: DataFrame, metrics: Sequence[str], by: Sequence[str], roll_up: Column | None = None) -> DataFrame:
+def measure(log: DataFrame, metrics: Sequence[str], by: Sequence[str], roll_up: RollUp | None = None) -> DataFrame:
     """The named ``metrics`` of an activity log for each group that has a row in it."""
     return with_ratios(count_metrics(log, metrics, by, roll_up), metrics)
 
@@ -85,7 +87,18 @@ def daily_metrics(log: DataFrame, metrics: Sequence[str], by: Sequence[str] = ()
 
 def period_metrics(log: DataFrame, metrics: Sequence[str], grains: Sequence[Grain] = GRAINS) -> DataFrame:
     """Metrics per ``grain`` and ``period_start``; weeks and months are merged from the days' bitmaps."""
-    return measure(log.withColumn("day", day_of("ts")), metrics, ["day"], periods_holding("day", grains))
+    periods = RollUp(periods_holding("day", grains), additive=_counts_of("event_id"))
+    return measure(log.withColumn("day", day_of("ts")), metrics, ["day"], periods)
+
+
+def into_slices(period: str, dimensions: Mapping[str, str]) -> RollUp:
+    """Roll the cells of a ``period`` up to each ``dimension_value`` of each profile ``dimension`` taken alone.
+
+    ``dimensions`` maps the name to report to the column that holds the value. A user has one profile
+    and so falls in one cell, which makes the counts of users add up like those of events.
+    """
+    slices = each_dimension(dimensions, keep=[period])
+    return RollUp(slices, additive=_counts_of("event_id", "user_id"))
 
 
 def slice_metrics(
@@ -94,12 +107,10 @@ def slice_metrics(
     metrics: Sequence[str] = FEED_METRICS,
     dimensions: Sequence[str] = ("gender", "age", "os"),
 ) -> DataFrame:
-    """Daily metrics per ``dimension_value`` of each profile ``dimension`` taken alone; ages are banded."""
-    attributes = {name: "age_band" if name == "age" else name for name in dimensions}
-    enriched = enrich_users(log, users, list(attributes.values())).withColumn("day", day_of("ts"))
-    slices = each_dimension(**{name: F.col(attribute) for name, attribute in attributes.items()})
-    dated_slices = F.transform(slices, lambda one: F.struct("day", one.dimension, one.dimension_value))
-    return measure(enriched, metrics, ["day", *attributes.values()], dated_slices)
+    """Daily metrics for each value of each profile dimension taken alone; ages are banded."""
+    columns = {name: "age_band" if name == "age" else name for name in dimensions}
+    enriched = enrich_users(log, users, list(columns.values())).withColumn("day", day_of("ts"))
+    return measure(enriched, metrics, ["day", *columns.values()], into_slices("day", columns))
 
 
 def kpi_cube(log: DataFrame, users: DataFrame, dimensions: Sequence[str], grain: Grain = "week") -> DataFrame:
@@ -114,7 +125,9 @@ def kpi_cube(log: DataFrame, users: DataFrame, dimensions: Sequence[str], grain:
     cells = count_metrics(enriched, metrics, [grain, *dimensions])
     bits = {name: 1 << position for position, name in enumerate(reversed(dimensions))}
     level = F.col("total_level")
-    labels = [F.when(level.bitwiseAND(bits[name]) == 0, F.col(name)).otherwise("all").alias(name) for name in dimensions]
+    labels = [
+        F.when(level.bitwiseAND(bits[name]) == 0, F.col(name)).otherwise("all").alias(name) for name in dimensions
+    ]
     cube = (
         cells.withColumn("total_level", F.explode(F.lit(list(range(1 << len(dimensions))))))
         .groupBy(grain, level, *labels)
@@ -127,7 +140,9 @@ def user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """One row per user and day on which they used the feed, or sent or received a message."""
     action = F.col("action")
     in_feed = feed.select("event_id", "ts", "user_id", F.when(action.isin("view", "like"), action).alias("role"))
-    parties = messages.select("event_id", "ts", F.col("sender_id").alias("sender"), F.col("receiver_id").alias("receiver"))
+    parties = messages.select(
+        "event_id", "ts", F.col("sender_id").alias("sender"), F.col("receiver_id").alias("receiver")
+    )
     in_messenger = parties.unpivot(["event_id", "ts"], ["sender", "receiver"], "role", "user_id")
     roles = in_feed.unionByName(in_messenger).where(F.col("user_id").isNotNull()).withColumn("day", day_of("ts"))
     counted = {"views": "view", "likes": "like", "messages_sent": "sender", "messages_received": "receiver"}
@@ -148,3 +163,7 @@ def most_viewed_posts(feed: DataFrame, k: int = 10) -> DataFrame:
         F.col("viewers").alias("reach"),
         F.col("share").alias("view_share"),
     )
+
+
+def _counts_of(*id_columns: str) -> list[str]:
+    return [name for name, (column, _) in COUNTS.items() if column in id_columns]

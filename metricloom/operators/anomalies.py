@@ -135,7 +135,9 @@ def alert_text() -> Column:
     )
 
 
-def backtest(series: DataFrame, detectors: Sequence[tuple[str, Detector]], keys: Sequence[str] = ("metric",)) -> DataFrame:
+def backtest(
+    series: DataFrame, detectors: Sequence[tuple[str, Detector]], keys: Sequence[str] = ("metric",)
+) -> DataFrame:
     """Per series, named ``detector`` and its ``points``: the buckets ``scored``, ``anomalies`` and ``alerts`` raised.
 
     Detectors of one kind that differ only in width share their baseline.
@@ -160,7 +162,11 @@ def backtest(series: DataFrame, detectors: Sequence[tuple[str, Detector]], keys:
         .select(*keys, "bucket", F.inline(F.array(*(verdict(name, detector) for name, detector in detectors))))
         .withColumn("opens_run", _opens_run(Window.partitionBy(*trial).orderBy("bucket")))
         .groupBy(*trial)
-        .agg(F.count_if("scored").alias("scored"), F.count("direction").alias("anomalies"), F.count_if("opens_run").alias("alerts"))
+        .agg(
+            F.count_if("scored").alias("scored"),
+            F.count("direction").alias("anomalies"),
+            F.count_if("opens_run").alias("alerts"),
+        )
     )
 
 
@@ -183,18 +189,22 @@ def explain_anomalies(
     cells = count_metrics(relevant, [metric], ["hour", *dimensions]).where(F.col(metric) > 0)
     lag = F.col("lag")
     slices = (
-        cells.select("hour", metric, F.inline(each_dimension(**{name: F.col(name) for name in dimensions})))
+        cells.select("hour", metric, F.inline(each_dimension({name: name for name in dimensions})))
         .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(days))))
         .withColumn("bucket", F.col("hour") + lag * F.lit(DAY))
         .where(in_span("bucket", start, end))
         .groupBy("bucket", "dimension", "dimension_value")
-        .agg(total(F.when(lag == 0, F.col(metric))).alias(metric), total(F.when(lag > 0, F.col(metric))).alias("earlier"))
+        .agg(
+            total(F.when(lag == 0, F.col(metric))).alias(metric), total(F.when(lag > 0, F.col(metric))).alias("earlier")
+        )
     )
     # Deviations are scaled by ``days`` so that they stay whole numbers and compare exactly.
     deviation = days * F.col(metric) - F.col("earlier")
     whole = Window.partitionBy("bucket", "dimension")
     return (
-        slices.withColumns({"whole_deviation": F.sum(deviation).over(whole), "whole_earlier": F.sum("earlier").over(whole)})
+        slices.withColumns(
+            {"whole_deviation": F.sum(deviation).over(whole), "whole_earlier": F.sum("earlier").over(whole)}
+        )
         .where(F.abs("whole_deviation") > tolerance * F.col("whole_earlier"))
         .select(
             "bucket",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from metricloom.functions.periods import HOUR, bucket_window
 from metricloom.functions.text import or_unknown
 from metricloom.operators.joins import spread_join
+from metricloom.runtime import materialize
 
 
 def attribute_conversions(conversions: DataFrame, touches: DataFrame, slot: timedelta = HOUR) -> DataFrame:
@@ -32,22 +33,36 @@ def attribute_conversions(conversions: DataFrame, touches: DataFrame, slot: time
         .withColumn("slot", bucket_window("ts", slot).start)
     )
     in_slot = Window.partitionBy("user_id", "slot").orderBy("ts")
-    searched = instants.withColumns({"first": F.min("first").over(in_slot), "last": F.max("last").over(in_slot)})
+    searched = instants.withColumns(
+        {
+            "first": F.min("first").over(in_slot),
+            "last": F.max("last").over(in_slot),
+            "ends_slot": F.lead("ts").over(in_slot).isNull(),
+        }
+    )
+    searched = materialize(searched.where("converts OR ends_slot"))
 
     earlier_slots = Window.partitionBy("user_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        instants.groupBy("user_id", "slot")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.bool_or("converts").alias("converts"))
-        .withColumns({"earlier_first": F.min("first").over(earlier_slots), "earlier_last": F.max("last").over(earlier_slots)})
-        .where("converts")
-        .select("user_id", "slot", "earlier_first", "earlier_last")
+    carried = searched.where("ends_slot").select(
+        "user_id",
+        "slot",
+        F.min("first").over(earlier_slots).alias("earlier_first"),
+        F.max("last").over(earlier_slots).alias("earlier_last"),
     )
     first, last = F.coalesce("earlier_first", "first"), F.coalesce("last", "earlier_last")
     credits = (
         searched.where("converts")
         .join(carried, ["user_id", "slot"])
-        .select("user_id", "ts", first.channel.alias("first_channel"), last.channel.alias("last_channel"), last.ts.alias("last_touch_ts"))
+        .select(
+            "user_id",
+            "ts",
+            first.channel.alias("first_channel"),
+            last.channel.alias("last_channel"),
+            last.ts.alias("last_touch_ts"),
+        )
     )
     return spread_join(conversions, credits, ["user_id", "ts"], "left").select(
-        *conversions.columns, *(or_unknown(name).alias(name) for name in ("first_channel", "last_channel")), "last_touch_ts"
+        *conversions.columns,
+        *(or_unknown(name).alias(name) for name in ("first_channel", "last_channel")),
+        "last_touch_ts",
     )

@@ -34,7 +34,12 @@ def trailing_audience(events: DataFrame, first_day: date, last_day: date, spans:
     relevant = events.where(in_span("ts", first_day - timedelta(days=longest - 1), last_day + DAY))
     next_day = F.lead("period").over(Window.partitionBy("user_id").orderBy("period"))
     stands_for = F.least(F.datediff(next_day, "period"), F.lit(longest))
-    standing = _user_periods(relevant, "day").select("period", stands_for.alias("days")).groupBy("period", "days").count()
+    standing = (
+        _user_periods(relevant, "day")
+        .select("period", stands_for.alias("days"))
+        .groupBy("period", "days")
+        .count()
+    )
 
     columns = {"dau": 1} | {f"users_{span}d": span for span in spans}
     audience = (
@@ -104,7 +109,9 @@ def estimate_audience(sketches: DataFrame, by: Sequence[str] = (), spans: Sequen
     """Estimate ``dau`` and the users of each trailing span from ``daily_sketches`` alone."""
     age = F.col("age")
     columns = {"dau": 1} | {f"users_{span}d": span for span in sorted(spans)}
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(F.when(age < span, F.col("sketch")))) for span in columns.values()]
+    estimates = [
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < span, F.col("sketch")))) for span in columns.values()
+    ]
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
         .groupBy(F.date_add("day", age).alias("day"), *by)
@@ -115,4 +122,8 @@ def estimate_audience(sketches: DataFrame, by: Sequence[str] = (), spans: Sequen
 
 
 def _user_periods(events: DataFrame, grain: Grain) -> DataFrame:
-    return events.where(F.col("user_id").isNotNull()).select("user_id", period_start("ts", grain).alias("period")).distinct()
+    return (
+        events.where(F.col("user_id").isNotNull())
+        .select("user_id", period_start("ts", grain).alias("period"))
+        .distinct()
+    )

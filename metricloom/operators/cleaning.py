@@ -1,7 +1,8 @@
 """Turning raw exports and payloads into typed records. No value stops a job; faults are flagged."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,22 @@ _LOAD_MS_FORM = r"\A[0-9]{1,9}\z"
 _NEGATIVE_LOAD_MS = r'"load_ms"\s*:\s*-'
 
 
+class TextField(NamedTuple):
+    """How to ``parse`` a ``text`` column, and the name of the ``flag`` for text that is there but unreadable."""
+
+    text: str
+    parse: Callable[[str], Column]
+    flag: str | None = None
+
+
+# The order's new state in a line of the shop's change export.
+CHANGE_FIELDS = {
+    "ts": TextField("ts_text", parse_timestamp, "bad_ts"),
+    "status": TextField("status_text", folded),
+    "amount_cents": TextField("amount_text", parse_cents, "bad_amount"),
+}
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that comes last by ``order``, with the other columns as tie-break.
 
@@ -33,27 +50,22 @@ def clock_fault(max_delay: timedelta) -> Column:
     return first_reason(clock_ahead=delay < F.lit(timedelta(0)), too_old=delay > F.lit(max_delay))
 
 
-def with_typed_change(changes: DataFrame) -> DataFrame:
-    """Add the ``ts``, ``status`` and ``amount_cents`` that a line of the shop's change export spells out."""
-    return changes.withColumns(
-        {"ts": parse_timestamp("ts_text"), "status": folded("status_text"), "amount_cents": parse_cents("amount_text")}
-    )
+def with_fields(rows: DataFrame, fields: Mapping[str, TextField]) -> DataFrame:
+    """Add each typed field under its name; it is null where the text is empty or unreadable."""
+    return rows.withColumns({name: field.parse(field.text) for name, field in fields.items()})
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """Each order's latest change, typed; ``bad_ts`` and ``bad_amount`` mark text that is there but unreadable."""
-    latest = latest_per_key(changes.where(F.col("order_id").isNotNull()).drop("export_date"), ["order_id"], ["change_id"])
-    return with_typed_change(latest).select(
-        "order_id",
-        "change_id",
-        "op",
-        "user_id",
-        "ts",
-        "status",
-        "amount_cents",
-        (trimmed("ts_text").isNotNull() & F.col("ts").isNull()).alias("bad_ts"),
-        (trimmed("amount_text").isNotNull() & F.col("amount_cents").isNull()).alias("bad_amount"),
-    )
+def clean_records(
+    rows: DataFrame, fields: Mapping[str, TextField], key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Keep the latest record per non-null key, and replace its texts by the typed ``fields`` and their flags."""
+    latest = latest_per_key(rows.dropna(subset=list(key)), key, order)
+    flags = {
+        field.flag: trimmed(field.text).isNotNull() & F.col(name).isNull()
+        for name, field in fields.items()
+        if field.flag
+    }
+    return with_fields(latest, fields).withColumns(flags).drop(*(field.text for field in fields.values()))
 
 
 def typed_payloads(events: DataFrame) -> DataFrame:
@@ -64,30 +76,32 @@ def typed_payloads(events: DataFrame) -> DataFrame:
     ``bad_load_ms`` marks any other value. Payloads are parsed once, before copies are dropped, so that
     the text is never shuffled.
     """
-    props, document = F.col("props"), F.col("document")
-    # The parser stops after the first value. Following the payload with its own hash inside an array
-    # exposes trailing text, because the hash then fails to come back as the second element.
-    seal = F.xxhash64(props)
-    sealed = F.try_parse_json(F.concat(F.lit("["), props, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_object = props.rlike(r"\A\s*\{") & (F.try_variant_get(document, "$[1]", "bigint") == seal)
-    state = F.when(props.isNull() | (props == ""), "missing").when(is_object, "ok").otherwise("malformed")
-
-    def field(path: str, as_type: str = "string") -> Column:
-        return F.when(F.col("props_state") == "ok", F.try_variant_get(document, f"$[0].{path}", as_type))
-
+    props, payload, load_text = F.col("props"), F.col("payload"), F.col("load_text")
+    state = F.when(payload.isNotNull(), "ok").when(props != "", "malformed").otherwise("missing")
+    fields = {"app_version": "$.app_version", "locale": "$.device.locale", "load_text": "$.load_ms"}
     # Parsing turns 12.0 into 12 and -0 into 0, so the digits alone do not show how a number was written.
-    load_text = F.col("load_text")
     plainly_written = (
         load_text.rlike(_LOAD_MS_FORM)
-        & F.schema_of_variant(field("load_ms", "variant")).isin("BIGINT", "STRING")
+        & F.schema_of_variant(F.variant_get(payload, "$.load_ms", "variant")).isin("BIGINT", "STRING")
         & ~((load_text == "0") & props.rlike(_NEGATIVE_LOAD_MS))
     )
     return (
-        events.withColumn("document", sealed)
-        .withColumn("props_state", state)
-        .withColumns({"app_version": field("app_version"), "locale": field("device.locale"), "load_text": field("load_ms")})
+        with_json_object(events, "props", "payload")
+        .withColumns({name: F.variant_get(payload, path, "string") for name, path in fields.items()})
         .withColumn("load_ms", F.when(plainly_written, load_text.try_cast("bigint")))
         .withColumn("bad_load_ms", load_text.isNotNull() & F.col("load_ms").isNull())
-        .select("event_id", "props_state", "app_version", "locale", "load_ms", "bad_load_ms")
+        .select("event_id", state.alias("props_state"), "app_version", "locale", "load_ms", "bad_load_ms")
         .distinct()
     )
+
+
+def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the column ``name``: ``text`` as a variant if it is exactly one valid JSON object, else null.
+
+    The parser stops after the first value. Following the text with its own hash inside an array exposes
+    anything trailing, because the hash then fails to come back as the second element.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    is_object = F.col(text).rlike(r"\A\s*\{") & (F.try_variant_get(name, "$[1]", "bigint") == seal)
+    return rows.withColumn(name, sealed).withColumn(name, F.when(is_object, F.variant_get(name, "$[0]", "variant")))

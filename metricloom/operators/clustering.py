@@ -37,7 +37,9 @@ def k_means(rows: DataFrame, features: Mapping[str, Column], k: int, seed: int =
     points = materialize(rows.withColumns(dict(features)))
     means, scales = _standardisation(points, names)
     axes = [f"_axis_{number}" for number in range(len(names))]
-    points = points.withColumns({axis: (F.col(name) - mean) / scale for axis, name, mean, scale in zip(axes, names, means, scales)})
+    points = points.withColumns(
+        {axis: (F.col(name) - mean) / scale for axis, name, mean, scale in zip(axes, names, means, scales)}
+    )
 
     centres = _best_start(*_histogram(points, axes), k, np.random.default_rng(seed))
     centres, clusters = _settle(points, axes, centres, k)

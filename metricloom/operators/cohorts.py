@@ -21,7 +21,9 @@ def retention_by_age(
 ) -> DataFrame:
     """Per ``cohort`` and ``age``: its size, the members ``active`` in exactly that period, and their share."""
     cells = _cohort_cells(events, F.lit(0), grain, last_day, anchors, by)
-    return cells.select("cohort", *by, "age", "cohort_size", "active", ratio("active", "cohort_size").alias("retention"))
+    return cells.select(
+        "cohort", *by, "age", "cohort_size", "active", ratio("active", "cohort_size").alias("retention")
+    )
 
 
 def revenue_by_age(
@@ -37,7 +39,9 @@ def revenue_by_age(
     )
 
 
-def cohort_matrix(cohorts: DataFrame, value: str, max_age: int, prefix: str = "age", by: Sequence[str] = ()) -> DataFrame:
+def cohort_matrix(
+    cohorts: DataFrame, value: str, max_age: int, prefix: str = "age", by: Sequence[str] = ()
+) -> DataFrame:
     """Heat-map data: a row per cohort and a column ``<prefix>_<age>`` per age, null where it lies in the future."""
     ages = (F.max(F.when(F.col("age") == age, F.col(value))).alias(f"{prefix}_{age}") for age in range(max_age + 1))
     return cohorts.groupBy("cohort", *by, "cohort_size").agg(*ages)

@@ -6,7 +6,8 @@ sequence, which makes the shuffle many times smaller than the log; scattered ids
 as they would anyway. A hot user or a flood of copies collapses into one word on the map side.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,18 +28,22 @@ def bit_of(identifier: ColumnOrName) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
 
 
-def count_unique(
-    rows: DataFrame,
-    ids: Mapping[str, ColumnOrName],
-    by: Sequence[str] = (),
-    roll_up: Column | None = None,
-) -> DataFrame:
-    """Per group, count the distinct non-null values of each expression in ``ids``.
+class RollUp(NamedTuple):
+    """How groups combine into coarser ones, such as days into weeks and months.
 
-    ``roll_up`` is an array of structs, computed from the ``by`` columns, that names the coarser
-    groups a group belongs to, such as a day's week and month. The result then has one row per
-    coarser group, and an id that occurs in several of its parts still counts once.
+    ``groups`` is an array of structs, computed from a group's columns, that names the coarser groups it
+    belongs to. ``additive`` lists the counts whose ids never occur in two parts of a coarser group;
+    they are simply summed. The others are merged, so that an id still counts once.
     """
+
+    groups: Column
+    additive: Collection[str] = ()
+
+
+def count_unique(
+    rows: DataFrame, ids: Mapping[str, ColumnOrName], by: Sequence[str] = (), roll_up: RollUp | None = None
+) -> DataFrame:
+    """Per group, or per coarser group of ``roll_up``, count the distinct non-null values of each of ``ids``."""
     names = list(ids)
     wide = rows.select(*by, *(as_column(ids[name]).alias(name) for name in names))
     if all(isinstance(wide.schema[name].dataType, IntegralType) for name in names):
@@ -47,12 +52,15 @@ def count_unique(
         wide = wide.withColumns({name: F.col(name).cast("string") for name in names})
         word, bit = F.col("_id"), F.col("_id").isNotNull().cast("bigint")
 
-    counter = F.col("_counter")
+    counter, bits = F.col("_counter"), F.col("_bits")
     # Nulls of the first counter stay, so that a group without any id still gets its row of zeros.
     marks = wide.unpivot(list(by), names, "_counter", "_id").where(F.col("_id").isNotNull() | (counter == names[0]))
     words = marks.groupBy(*by, counter, word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    found = F.bit_count(bits)
     if roll_up is not None:
-        words = words.select("_counter", "_word", "_bits", F.inline(roll_up))
+        additive = counter.isin(list(roll_up.additive))
+        words = words.select(counter, F.when(~additive, F.col("_word")).alias("_word"), bits, F.inline(roll_up.groups))
         by = words.columns[3:]
-        words = words.groupBy(*by, counter, "_word").agg(F.bit_or("_bits").alias("_bits"))
-    return words.groupBy(*by).agg(*(total(F.when(counter == name, F.bit_count("_bits"))).alias(name) for name in names))
+        merged = F.when(additive, F.sum(found)).otherwise(F.bit_count(F.bit_or(bits)))
+        words, found = words.groupBy(*by, counter, "_word").agg(merged.alias("_found")), F.col("_found")
+    return words.groupBy(*by).agg(*(total(F.when(counter == name, found)).alias(name) for name in names))

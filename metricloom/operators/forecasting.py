@@ -18,7 +18,9 @@ _TREND_DAMPING = 0.8
 _WEEKLY_FORGETTING = 0.5
 
 
-def forecast_bands(series: DataFrame, cutoff: Moment, keys: Sequence[str] = ("metric",), width: float = 3.0) -> DataFrame:
+def forecast_bands(
+    series: DataFrame, cutoff: Moment, keys: Sequence[str] = ("metric",), width: float = 3.0
+) -> DataFrame:
     """Learn from the hours before ``cutoff``; give each later hour a ``forecast``, bounds and ``is_anomaly``.
 
     The logarithm of a count is split by medians into the level of its week and effects of the hour
@@ -46,7 +48,9 @@ def forecast_bands(series: DataFrame, cutoff: Moment, keys: Sequence[str] = ("me
 
     level, trend = F.col("_level"), F.col("_trend")
     recency = F.when(past, F.pow(F.lit(_WEEKLY_FORGETTING), -week))
-    carried = or_zero(ratio(F.sum(recency * (level - trend * week)).over(over()), F.sum(recency).over(over()))) + trend * week
+    carried = or_zero(
+        ratio(F.sum(recency * (level - trend * week)).over(over()), F.sum(recency).over(over()))
+    ) + trend * week
     miss = F.when(past, F.abs(F.sqrt("value") - F.sqrt("forecast")))
     reach = width * F.greatest(MEDIANS_PER_DEVIATION * F.median(miss).over(over()), F.lit(ROOT_COUNT_NOISE))
     return (

@@ -1,6 +1,6 @@
 """Giving quiet periods and empty groups a row of their own."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,11 +38,13 @@ def fill_gaps(figures: DataFrame, by: Sequence[str], axis: str, first: Column, l
     )
 
 
-def each_dimension(**dimensions: Column) -> Column:
-    """An array of ``(dimension, dimension_value)`` that counts a row once under each dimension."""
-    return F.array(
-        *(
-            F.struct(F.lit(name).alias("dimension"), value.alias("dimension_value"))
-            for name, value in dimensions.items()
-        )
+def each_dimension(dimensions: Mapping[str, str], keep: Sequence[str] = ()) -> Column:
+    """An array of ``(keep..., dimension, dimension_value)`` that lists a row once under each dimension.
+
+    ``dimensions`` maps the name to report to the column that holds the value.
+    """
+    entries = (
+        F.struct(*keep, F.lit(name).alias("dimension"), F.col(column).alias("dimension_value"))
+        for name, column in dimensions.items()
     )
+    return F.array(*entries)

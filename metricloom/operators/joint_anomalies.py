@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from metricloom.functions.distributions import chi_square_p_value, normal_p_value
 from metricloom.functions.numbers import or_zero, ratio
 from metricloom.functions.periods import HOUR, Moment, bucket_window, floor_moment, in_span, instant
-from metricloom.operators.activity import count_metrics
+from metricloom.operators.activity import count_metrics, into_slices
 from metricloom.operators.forecasting import MEDIANS_PER_DEVIATION, ROOT_COUNT_NOISE
-from metricloom.operators.grids import each_dimension, fill_gaps
+from metricloom.operators.grids import fill_gaps
 from metricloom.operators.series import to_long
 from metricloom.operators.users import enrich_users
 from metricloom.runtime import materialize
@@ -49,14 +49,15 @@ def slice_series(
     profiles = users.withColumns({name: pooled(name) for name in dimensions})
     end = floor_moment(end, HOUR)
     enriched = enrich_users(log.where(in_span("ts", start, end)), profiles, dimensions)
-    slices = F.transform(
-        each_dimension(**{name: F.col(name) for name in dimensions}),
-        lambda one: F.struct(F.concat_ws("=", one.dimension, one.dimension_value).alias("slice"), "bucket"),
-    )
     hourly = enriched.withColumn("bucket", bucket_window("ts", HOUR).start)
-    counts = count_metrics(hourly, metrics, ["bucket", *dimensions], slices)
-    filled = fill_gaps(counts, ["slice"], "bucket", instant(start), instant(end - HOUR), F.lit(HOUR))
-    return to_long(filled, metrics).select(F.concat_ws(" ", "slice", "metric").alias("series"), "bucket", "value")
+    counts = count_metrics(
+        hourly, metrics, ["bucket", *dimensions], into_slices("bucket", {name: name for name in dimensions})
+    )
+    filled = fill_gaps(
+        counts, ["dimension", "dimension_value"], "bucket", instant(start), instant(end - HOUR), F.lit(HOUR)
+    )
+    name = F.format_string("%s=%s %s", "dimension", "dimension_value", "metric")
+    return to_long(filled, metrics).select(name.alias("series"), "bucket", "value")
 
 
 def score_jointly(series: DataFrame, alpha: float = 1e-4) -> DataFrame:

@@ -6,12 +6,12 @@ Indicator columns are never built: their cross-products are counts and sums per
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations, combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 MAX_LEVELS = 2000
@@ -32,6 +32,10 @@ class Term(NamedTuple):
     def name(self) -> str:
         return self.feature if self.level is None else f"{self.feature}={self.level}"
 
+    def value(self) -> Column:
+        """The term's value in a row."""
+        return (F.col(self.feature) if self.level is None else F.col(self.feature) == self.level).cast("double")
+
 
 @dataclass(frozen=True)
 class LeastSquares:
@@ -67,7 +71,17 @@ class LeastSquares:
     def standard_errors(self) -> np.ndarray:
         """The classical standard errors of the intercept and then of each slope."""
         of_intercept = 1 / self.n + self.means @ self.inverse_scatter @ self.means
-        return np.sqrt(self.residual_squares / self.residual_degrees * np.r_[of_intercept, np.diag(self.inverse_scatter)])
+        return np.sqrt(
+            self.residual_squares / self.residual_degrees * np.r_[of_intercept, np.diag(self.inverse_scatter)]
+        )
+
+
+class Absorbed(NamedTuple):
+    """A category that has no terms: its number of ``levels``, and the terms' ``scatter`` within those levels."""
+
+    feature: str
+    levels: int
+    scatter: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -78,33 +92,35 @@ class Moments:
     terms: list[Term]
     means: np.ndarray
     scatter: np.ndarray
+    absorbed: Absorbed | None = None
 
     def fit(self, target: str, features: Collection[str]) -> LeastSquares:
-        """Regress one numeric column on the terms of ``features``."""
+        """Regress one numeric column on ``features``. An absorbed one's effects average to zero over the rows."""
         chosen = [position for position, term in enumerate(self.terms) if term.feature in features]
         outcome = self.terms.index(Term(target))
-        scatter, against_target = self.scatter[np.ix_(chosen, chosen)], self.scatter[chosen, outcome]
+        intercepts, scatter = min(self.n, 1), self.scatter
+        if self.absorbed and self.absorbed.feature in features:
+            _, intercepts, scatter = self.absorbed
 
         # On the scale of correlations, the rank does not depend on the features' units.
-        scales = np.sqrt(np.diag(scatter).clip(min=0))
+        scales = np.sqrt(np.diag(self.scatter)[chosen].clip(min=0))
         scales[scales == 0] = 1
-        variances, directions = np.linalg.eigh(scatter / np.outer(scales, scales))
-        kept = variances > _RANK_TOLERANCE * variances.max(initial=0)
+        variances, directions = np.linalg.eigh(scatter[np.ix_(chosen, chosen)] / np.outer(scales, scales))
+        kept = variances > _RANK_TOLERANCE * variances.max(initial=1)
         whitening = directions[:, kept] / np.sqrt(variances[kept]) / scales[:, None]
-        explained = whitening.T @ against_target
+        explained = whitening.T @ scatter[chosen, outcome]
         slopes = whitening @ explained
 
         terms = [self.terms[position] for position in chosen]
-        total_squares = max(float(self.scatter[outcome, outcome]), 0.0)
         entangled = np.linalg.norm(directions[:, ~kept], axis=1) > np.sqrt(_RANK_TOLERANCE)
         return LeastSquares(
             n=self.n,
             terms=terms,
-            rank=int(kept.sum()) + (self.n > 0),
+            rank=int(kept.sum()) + intercepts,
             intercept=float(self.means[outcome] - slopes @ self.means[chosen]),
             slopes=slopes,
-            residual_squares=max(total_squares - float(explained @ explained), 0.0),
-            total_squares=total_squares,
+            residual_squares=max(float(scatter[outcome, outcome] - explained @ explained), 0.0),
+            total_squares=max(float(self.scatter[outcome, outcome]), 0.0),
             means=self.means[chosen],
             inverse_scatter=whitening @ whitening.T,
             collinear=[term for term, flag in zip(terms, entangled) if flag],
@@ -146,6 +162,29 @@ def gather_moments(rows: DataFrame, numbers: Sequence[str], categories: Sequence
     return Moments(n, terms, means, scatter)
 
 
+def absorb(moments: Moments, rows: DataFrame, category: str) -> Moments:
+    """Add one more category to the moments of ``rows``, however many levels it has.
+
+    A model with an intercept per level has the same slopes and residuals as one fitted to the
+    deviations from each level's means (Frisch and Waugh 1933). So the levels stay in Spark, and only
+    the scatter between them is subtracted here.
+    """
+    offsets = F.array(*(F.avg(term.value() - mean) for term, mean in zip(moments.terms, moments.means.tolist())))
+    products = (
+        rows.groupBy(category)
+        .agg(F.count("*").alias("n"), offsets.alias("offsets"))
+        .select("n", "offsets", F.posexplode("offsets").alias("row", "left"))
+        .select("n", "row", "left", F.posexplode("offsets").alias("column", "right"))
+        .groupBy("row", "column")
+        .agg(F.sum(F.col("n") * F.col("left") * F.col("right")).alias("between"), F.count("*").alias("levels"))
+        .collect()
+    )
+    within = moments.scatter.copy()
+    for cell in products:
+        within[cell.row, cell.column] -= cell.between
+    return replace(moments, absorbed=Absorbed(category, products[0].levels if products else 0, within))
+
+
 def category_levels(rows: DataFrame, categories: Sequence[str]) -> dict[str, list[str]]:
     """The sorted non-null levels of each category."""
     found = rows.unpivot([], list(categories), "feature", "level").dropna().distinct().take(MAX_LEVELS + 1)
@@ -169,7 +208,10 @@ def _sums_by_level(rows: DataFrame, numbers: Sequence[str], categories: Sequence
 
     depth = F.size(F.array_compact(F.array(*categories)))
     needed = sums.where("n > 0").select(
-        *categories, "n", F.when(depth < 2, packed("total_")).alias("totals"), F.when(depth == 0, packed("product_")).alias("products")
+        *categories,
+        "n",
+        F.when(depth < 2, packed("total_")).alias("totals"),
+        F.when(depth == 0, packed("product_")).alias("products"),
     )
     # This many rows can only come from too many levels, which the caller then refuses.
     return needed.take(MAX_LEVELS * (MAX_LEVELS + 1) // 2 + 2)

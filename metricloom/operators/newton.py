@@ -147,7 +147,9 @@ def _maximise_likelihood(
         chance, counter_chance = 1 / (1 + F.exp(-log_odds)), 1 / (1 + F.exp(log_odds))
         surprise = F.col("_trials") * F.log1p(F.exp(-F.abs(log_odds)))
         surprise += F.when(log_odds > 0, failures).otherwise(successes) * F.abs(log_odds)
-        return Loss(surprise, failures * chance - successes * counter_chance, F.col("_trials") * chance * counter_chance)
+        return Loss(
+            surprise, failures * chance - successes * counter_chance, F.col("_trials") * chance * counter_chance
+        )
 
     width = len(features)
     spread = np.eye(width + 1)

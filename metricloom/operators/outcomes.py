@@ -75,10 +75,12 @@ def segment_effects(outcomes: DataFrame, in_test: Column, value: str, dimensions
 
     ``dimensions`` maps the name to report to the column of ``outcomes`` that holds the segment.
     """
-    segments = each_dimension(**{name: F.col(column) for name, column in dimensions.items()})
-    members = outcomes.where(in_test.isNotNull()).select(value, in_test.alias("in_test"), F.inline(segments))
+    segments = F.inline(each_dimension(dimensions))
+    members = outcomes.where(in_test.isNotNull()).select(value, in_test.alias("in_test"), segments)
     tests = t_test(members, F.col("in_test"), value, ["dimension", "dimension_value"])
-    return adjust_p_values(tests.withColumn("lift", ratio("diff", "mean_control"))).withColumnRenamed("dimension_value", "segment")
+    return adjust_p_values(tests.withColumn("lift", ratio("diff", "mean_control"))).withColumnRenamed(
+        "dimension_value", "segment"
+    )
 
 
 def post_effects(units: DataFrame, feed: DataFrame, in_test: Column, end: Moment, min_viewers: int = 5) -> DataFrame:
@@ -87,7 +89,9 @@ def post_effects(units: DataFrame, feed: DataFrame, in_test: Column, end: Moment
     The family that is corrected for multiplicity holds the posts with ``min_viewers`` on each side
     that some of them liked and some did not.
     """
-    actions = _views_and_likes(units.where(in_test.isNotNull()), feed.where(F.col("post_id").isNotNull()), end, "post_id")
+    actions = _views_and_likes(
+        units.where(in_test.isNotNull()), feed.where(F.col("post_id").isNotNull()), end, "post_id"
+    )
     viewers = (
         actions.groupBy("post_id", "user_id", in_test.alias("in_test"))
         .agg(F.bool_or(~F.col("liked")).alias("viewed"), F.bool_or("liked").alias("liked"))
@@ -114,7 +118,9 @@ def daily_progress(units: DataFrame, payments: DataFrame, last_day: date) -> Dat
     spending = user_days.select(*arm, day, (day == first_paid).cast("int").alias("payers"), "revenue_cents")
     # Users assigned after the last day add nothing, but still give their arm its rows.
     assigned = day_of("assigned_ts")
-    joining = units.select(*arm, F.least(assigned, F.lit(last_day)).alias("day"), (assigned <= last_day).cast("int").alias("users"))
+    joining = units.select(
+        *arm, F.least(assigned, F.lit(last_day)).alias("day"), (assigned <= last_day).cast("int").alias("users")
+    )
 
     figures = ("users", "payers", "revenue_cents")
     changes = (

@@ -65,11 +65,15 @@ class PriceModel:
     @classmethod
     def from_tables(cls, ranges: DataFrame, coefficients: DataFrame) -> "PriceModel":
         rows = ranges.select("feature", *PlausibleRange._fields).collect()
-        return cls({feature: PlausibleRange(*limits) for feature, *limits in rows}, LinearModel.from_table(coefficients))
+        return cls(
+            {feature: PlausibleRange(*limits) for feature, *limits in rows}, LinearModel.from_table(coefficients)
+        )
 
     def to_tables(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         rows = ((feature, *limits) for feature, limits in self.ranges.items())
-        return literal_table(spark, rows, "feature string, low double, typical double, high double"), self.linear.to_table(spark)
+        return literal_table(
+            spark, rows, "feature string, low double, typical double, high double"
+        ), self.linear.to_table(spark)
 
     def score(self, cars: DataFrame) -> DataFrame:
         """Add ``predicted_price``, which stays within the plausible prices and is null only for an untrained model."""
@@ -78,7 +82,10 @@ class PriceModel:
         return (
             _model_inputs(cars.withColumn("_car", F.struct(*cars.columns)), self.ranges)
             .withColumn("_estimate", F.sinh(self.linear.prediction()))
-            .select("_car.*", F.when(estimate < low, low).when(estimate > high, high).otherwise(estimate).alias("predicted_price"))
+            .select(
+                "_car.*",
+                F.when(estimate < low, low).when(estimate > high, high).otherwise(estimate).alias("predicted_price"),
+            )
         )
 
 
@@ -87,7 +94,9 @@ def _plausible_ranges(cars: DataFrame) -> dict[str, PlausibleRange]:
     names = [*NUMBERS, PRICE]
     percentiles = cars.agg(*(F.percentile_approx(finite(name), [0.01, 0.5, 0.99], 1000) for name in names)).first()
     limits = (found or (0.0, 0.0, 0.0) for found in percentiles)
-    return {name: PlausibleRange(2 * low - high, median, 2 * high - low) for name, (low, median, high) in zip(names, limits)}
+    return {
+        name: PlausibleRange(2 * low - high, median, 2 * high - low) for name, (low, median, high) in zip(names, limits)
+    }
 
 
 def _model_inputs(cars: DataFrame, ranges: dict[str, PlausibleRange]) -> DataFrame:

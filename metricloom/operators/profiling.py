@@ -63,8 +63,12 @@ def histogram(rows: DataFrame, value: str, low: float, high: float, bins: int, b
     Bin 0 takes the values below ``low`` and bin ``bins + 1`` those above ``high``.
     """
     number = F.col(value).cast("double")
-    position = F.when(number == high, bins).otherwise(F.width_bucket(number, F.lit(float(low)), F.lit(float(high)), F.lit(bins)))
-    occupied = rows.groupBy(*by, F.coalesce(position, F.lit(-1)).cast("int").alias("bin")).agg(F.count(number).alias("count"))
+    position = F.when(number == high, bins).otherwise(
+        F.width_bucket(number, F.lit(float(low)), F.lit(float(high)), F.lit(bins))
+    )
+    occupied = rows.groupBy(*by, F.coalesce(position, F.lit(-1)).cast("int").alias("bin")).agg(
+        F.count(number).alias("count")
+    )
     groups = occupied.groupBy(*by).agg(
         F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"), F.sum("count").alias("all")
     )
@@ -84,7 +88,10 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``r`` for every ordered pair ``(x, y)`` of columns, over the ``n`` rows where both are finite."""
     pairs = list(combinations_with_replacement(columns, 2))
     values = F.array(
-        *(F.struct(F.lit(pair).alias("pair"), F.col(x).alias("a"), F.col(y).alias("b")) for pair, (x, y) in enumerate(pairs))
+        *(
+            F.struct(F.lit(pair).alias("pair"), F.col(x).alias("a"), F.col(y).alias("b"))
+            for pair, (x, y) in enumerate(pairs)
+        )
     )
     r = ratio(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     figures = (

@@ -58,7 +58,9 @@ def best_sellers(lines: DataFrame, orders: DataFrame, k: int = 10) -> DataFrame:
     """Each category's ``k`` products with the most revenue from the lines of ``orders``."""
     sold = spread_join(lines, orders.select("order_id"), ["order_id"], "left_semi")
     products = sold.groupBy(or_unknown("category").alias("category"), "product_id").agg(
-        total("amount_cents").alias("revenue_cents"), total("quantity").alias("units"), F.count_distinct("order_id").alias("orders")
+        total("amount_cents").alias("revenue_cents"),
+        total("quantity").alias("units"),
+        F.count_distinct("order_id").alias("orders"),
     )
     return top_items(products, "product_id", "revenue_cents", k, ["category"]).select(
         "category",

@@ -23,7 +23,11 @@ def audit_log(log: DataFrame, user: str = "user_id", late_after: timedelta = 2 *
             (delay < F.lit(timedelta(0))).alias("clock_ahead"),
             word_of("event_id"),
         )
-        .agg(F.count("*").alias("rows"), F.bit_count(F.bit_or(bit_of("event_id"))).alias("events"), F.max(delay).alias("delay"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.bit_count(F.bit_or(bit_of("event_id"))).alias("events"),
+            F.max(delay).alias("delay"),
+        )
     )
     return words.groupBy("arrival_day").agg(
         F.sum("rows").alias("raw_rows"),
@@ -38,7 +42,9 @@ def reconcile_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The orders on which the order table and the order lines disagree, each with its first ``problem``."""
     totals = orders.select("order_id", F.col("amount_cents").alias("order_cents"), F.lit(True).alias("placed"))
     sums = lines.groupBy("order_id").agg(
-        F.count("*").alias("line_count"), F.count("amount_cents").alias("priced_lines"), F.sum("amount_cents").alias("line_cents")
+        F.count("*").alias("line_count"),
+        F.count("amount_cents").alias("priced_lines"),
+        F.sum("amount_cents").alias("line_cents"),
     )
     problem = first_reason(
         no_order=F.col("placed").isNull(),
@@ -48,6 +54,8 @@ def reconcile_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
     return (
         totals.join(sums, "order_id", "full")
-        .select("order_id", problem.alias("problem"), "order_cents", or_zero("line_count").alias("line_count"), "line_cents")
+        .select(
+            "order_id", problem.alias("problem"), "order_cents", or_zero("line_count").alias("line_count"), "line_cents"
+        )
         .dropna(subset="problem")
     )

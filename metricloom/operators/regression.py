@@ -67,11 +67,10 @@ def encode_features(rows: DataFrame, numbers: Sequence[str], categories: Sequenc
     """
     levels = category_levels(rows, categories)
     terms = [Term(name) for name in numbers] + [Term(name, level) for name in categories for level in levels[name][1:]]
-    values = (F.col(feature) if level is None else F.col(feature) == level for feature, level in terms)
     layout = [(position, term.name, False) for position, term in enumerate(terms)]
     layout += [(None, Term(name, found[0]).name, True) for name, found in levels.items() if found]
     return (
-        rows.withColumn("features", F.array(*(value.cast("double") for value in values))),
+        rows.withColumn("features", F.array(*(term.value() for term in terms))),
         literal_table(rows.sparkSession, layout, "position int, term string, omitted boolean"),
     )
 
@@ -83,17 +82,31 @@ def coefficient_table(spark: SparkSession, fit: LeastSquares) -> DataFrame:
     """
     coefficients = LinearModel.of(fit).coefficients if fit.n else {}
     errors = fit.standard_errors().tolist() if fit.unique and fit.leaves_error else [None] * len(coefficients)
-    rows = ((term.name, *term, fit.n, coefficient, error) for (term, coefficient), error in zip(coefficients.items(), errors))
-    table = literal_table(spark, rows, "term string, feature string, level string, n bigint, coefficient double, std_error double")
+    rows = (
+        (term.name, *term, fit.n, coefficient, error)
+        for (term, coefficient), error in zip(coefficients.items(), errors)
+    )
+    table = literal_table(
+        spark, rows, "term string, feature string, level string, n bigint, coefficient double, std_error double"
+    )
     tested = table.withColumn("t_stat", ratio("coefficient", "std_error"))
     return tested.withColumn("p_value", t_p_value("t_stat", F.lit(fit.residual_degrees)))
 
 
+def absorbed_effects(rows: DataFrame, target: str, fit: LeastSquares, category: str) -> DataFrame:
+    """The ``coefficient`` of each level of a category that ``fit`` absorbed: the mean residual of its ``n`` rows."""
+    residual = F.col(target) - LinearModel.of(fit).prediction()
+    levels = rows.groupBy(F.col(category).alias("level")).agg(
+        F.count("*").alias("n"), F.avg(residual).alias("coefficient")
+    )
+    return levels.select(F.concat(F.lit(f"{category}="), "level").alias("term"), F.lit(category).alias("feature"), "*")
+
+
 def fit_summary(spark: SparkSession, fit: LeastSquares) -> DataFrame:
     """One row on how well a model fits, naming the terms that are exactly collinear."""
     rmse = (fit.residual_squares / fit.n) ** 0.5 if fit.n else None
-    row = (fit.n, len(fit.terms) + 1, fit.rank, fit.r2, rmse, [term.name for term in fit.collinear])
-    return literal_table(spark, [row], "n bigint, terms int, rank int, r2 double, rmse double, collinear_terms array<string>")
+    row = (fit.n, fit.rank, fit.r2, rmse, [term.name for term in fit.collinear])
+    return literal_table(spark, [row], "n bigint, rank bigint, r2 double, rmse double, collinear_terms array<string>")
 
 
 def prediction_errors(scored: DataFrame, target: str, prediction: str, terms: int, by: Sequence[str] = ()) -> DataFrame:
@@ -138,12 +151,19 @@ def rank_features(spark: SparkSession, moments: Moments, target: str, features:
         return lost / full.total_squares, feature, degrees, f_stat
 
     tests = sorted(map(test, features), key=lambda row: (-row[0], row[1])) if full.leaves_error else []
-    rows = ((feature, full.n, degrees, full.r2, loss, f_stat, rank) for rank, (loss, feature, degrees, f_stat) in enumerate(tests, 1))
+    rows = (
+        (feature, full.n, degrees, full.r2, loss, f_stat, rank)
+        for rank, (loss, feature, degrees, f_stat) in enumerate(tests, 1)
+    )
     schema = "feature string, n bigint, df bigint, r2_full double, r2_loss double, f_stat double, rank bigint"
-    return literal_table(spark, rows, schema).withColumn("p_value", f_p_value("f_stat", "df", F.lit(full.residual_degrees)))
+    return literal_table(spark, rows, schema).withColumn(
+        "p_value", f_p_value("f_stat", "df", F.lit(full.residual_degrees))
+    )
 
 
-def eliminate_backward(spark: SparkSession, moments: Moments, target: str, features: Sequence[str], alpha: float = ALPHA) -> DataFrame:
+def eliminate_backward(
+    spark: SparkSession, moments: Moments, target: str, features: Sequence[str], alpha: float = ALPHA
+) -> DataFrame:
     """Drop the least significant feature again and again until all that remain are significant.
 
     Each feature's ``p_value`` is the one it had when it was dropped, or in the final model. A feature
@@ -151,7 +171,9 @@ def eliminate_backward(spark: SparkSession, moments: Moments, target: str, featu
     """
     remaining, dropped = list(features), []
     while True:
-        p_values = dict(rank_features(spark, moments, target, remaining).select("feature", "p_value").fillna(1.0).collect())
+        p_values = dict(
+            rank_features(spark, moments, target, remaining).select("feature", "p_value").fillna(1.0).collect()
+        )
         weakest = min(p_values, key=lambda feature: (-p_values[feature], feature), default=None)
         if weakest is None or p_values[weakest] < alpha:
             break
@@ -161,7 +183,9 @@ def eliminate_backward(spark: SparkSession, moments: Moments, target: str, featu
     return literal_table(spark, kept + dropped, "feature string, kept boolean, dropped_in_round int, p_value double")
 
 
-def fit_per_group(rows: DataFrame, by: Sequence[str], target: str, features: Sequence[str], min_rows: int = 10) -> DataFrame:
+def fit_per_group(
+    rows: DataFrame, by: Sequence[str], target: str, features: Sequence[str], min_rows: int = 10
+) -> DataFrame:
     """A separate least-squares fit per group: ``n``, ``intercept``, a slope under each feature's name, and ``r2``.
 
     Each group shrinks to its covariances, and the normal equations are solved by column arithmetic,
@@ -178,7 +202,10 @@ def fit_per_group(rows: DataFrame, by: Sequence[str], target: str, features: Seq
         F.count("*").alias("n"),
         F.array_min(F.array(F.count("*") >= min_rows, *map(varies, names))).alias("_solvable"),
         F.array(*map(F.avg, names)).alias("_means"),
-        *(F.covar_pop(names[i], names[j]).alias(f"_c{i}_{j}") for i, j in combinations_with_replacement(range(size), 2)),
+        *(
+            F.covar_pop(names[i], names[j]).alias(f"_c{i}_{j}")
+            for i, j in combinations_with_replacement(range(size), 2)
+        ),
     )
     groups = groups.withColumn("_variances", F.array(*(cell(i, i) for i in range(size))))
     for pivot in range(last):

@@ -40,7 +40,11 @@ def app_report(log: DataFrame, day: date) -> DataFrame:
     figures = figures_by_day(relevant, [metric for _, _, metric in REPORT_LINES], min(compared), day)
     lines = F.array(
         *(
-            F.struct(F.lit(service).alias("service"), F.lit(name).alias("metric"), F.col(metric).cast("double").alias("value"))
+            F.struct(
+                F.lit(service).alias("service"),
+                F.lit(name).alias("metric"),
+                F.col(metric).cast("double").alias("value"),
+            )
             for service, name, metric in REPORT_LINES
         )
     )

@@ -16,7 +16,7 @@ from metricloom.functions.hashing import split_hash
 from metricloom.functions.numbers import ratio
 from metricloom.operators.grids import complete
 from metricloom.operators.significance import ALPHA, t_test
-from metricloom.runtime import literal_table, task_count
+from metricloom.runtime import literal_table, spread_over_tasks
 
 
 def resplit_tests(units: DataFrame, value: str, replicates: int = 200) -> DataFrame:
@@ -37,16 +37,21 @@ def subsample_tests(
     """Test two existing groups on a fresh subsample of one user in ``one_in`` per ``replicate``.
 
     If the groups differ, far more than one test in twenty is significant. Replicates share users, so
-    keep the subsamples small.
+    keep the subsamples small. ``units`` are read twice.
     """
     drawn = _with_draws(units.select(*by, "user_id", value, in_test.alias("in_test")), replicates)
-    chosen = F.when(F.pmod("draw", F.lit(one_in)) == 0, F.col("in_test"))
-    return t_test(drawn.withColumn("in_test", chosen), F.col("in_test"), value, [*by, "replicate"])
+    subsamples = drawn.where(F.pmod("draw", F.lit(one_in)) == 0)
+    tests = t_test(subsamples, F.col("in_test"), value, [*by, "replicate"])
+    return complete(
+        units.select(*by).distinct().select(*by, _replicate_numbers(replicates)), tests, ["n_control", "n_test"]
+    )
 
 
 def judge_replicates(tests: DataFrame, by: Sequence[str] = (), alpha: float = ALPHA) -> DataFrame:
     """Accept a splitter if its ``share`` of significant tests is at most three standard errors above ``alpha``."""
-    counts = tests.groupBy(*by).agg(F.count("p_value").alias("tested"), F.count_if(F.col("p_value") < alpha).alias("significant"))
+    counts = tests.groupBy(*by).agg(
+        F.count("p_value").alias("tested"), F.count_if(F.col("p_value") < alpha).alias("significant")
+    )
     allowed = alpha + 3 * F.sqrt(ratio(F.lit(alpha * (1 - alpha)), "tested"))
     shares = counts.withColumns({"share": ratio("significant", "tested"), "allowed_share": allowed})
     return shares.withColumn("splitter_ok", F.col("share") <= F.col("allowed_share"))
@@ -89,7 +94,13 @@ def bootstrap_difference(
                 side = row["metric"], row["in_test"]
                 sums[side] = sums.get(side, 0) + np.outer([row["numerator"], row["denominator"]], weights)
         for (metric, is_test), (numerators, denominators) in sums.items():
-            columns = [[metric] * len(numerators), [is_test] * len(numerators), np.arange(len(numerators)), numerators, denominators]
+            columns = [
+                [metric] * len(numerators),
+                [is_test] * len(numerators),
+                np.arange(len(numerators)),
+                numerators,
+                denominators,
+            ]
             yield pa.record_batch(columns, names=["metric", "in_test", "replicate", "numerator", "denominator"])
 
     def value_on(side: Column) -> Column:
@@ -97,8 +108,9 @@ def bootstrap_difference(
 
     # Replicate 0 carries the observed figures.
     differences = (
-        alike.repartition(units.sparkSession.sparkContext.defaultParallelism, "seed")
-        .mapInArrow(resample, "metric string, in_test boolean, replicate bigint, numerator double, denominator double")
+        alike.mapInArrow(
+            resample, "metric string, in_test boolean, replicate bigint, numerator double, denominator double"
+        )
         .groupBy("metric", "replicate")
         .agg((value_on(F.col("in_test")) - value_on(~F.col("in_test"))).alias("diff"))
     )
@@ -119,10 +131,7 @@ def _replicate_numbers(replicates: int) -> Column:
 
 
 def _with_draws(units: DataFrame, replicates: int) -> DataFrame:
-    """Repeat each unit per replicate with the hash of ``'aa<replicate>:<user_id>'``.
-
-    Spark sizes partitions by their bytes and cannot see the hashing to come, so the task count is set here.
-    """
-    spread = units.repartition(task_count(units.sparkSession), F.xxhash64("user_id"))
+    """Repeat each unit per replicate with the hash of ``'aa<replicate>:<user_id>'``."""
+    spread = spread_over_tasks(units, "user_id")
     salt = F.concat(F.lit("aa"), F.col("replicate").cast("string"))
     return spread.select("*", _replicate_numbers(replicates)).withColumn("draw", split_hash(salt, "user_id"))

@@ -44,7 +44,9 @@ def segment_buyers(orders: DataFrame, as_of: date, bins: int = 5, rules: Rules =
     )
 
 
-def segment_migration(orders: DataFrame, earlier: date, later: date, bins: int = 5, rules: Rules = SEGMENT_RULES) -> DataFrame:
+def segment_migration(
+    orders: DataFrame, earlier: date, later: date, bins: int = 5, rules: Rules = SEGMENT_RULES
+) -> DataFrame:
     """How many ``users`` moved from each segment to each other between two dates; newcomers come from ``'none'``.
 
     Both dates are scored side by side in one row per user, so the two segmentations need no join.
@@ -55,7 +57,9 @@ def segment_migration(orders: DataFrame, earlier: date, later: date, bins: int =
     scores = {prefix + score: prefix + value for prefix in dates for score, value in zip("rfm", VALUES)}
     users = with_quantile_scores(materialize(values.drop("user_id")), scores, bins)
     for prefix in dates:
-        users = users.withColumns({"r": bins + 1 - F.col(f"{prefix}r"), "f": F.col(f"{prefix}f"), "m": F.col(f"{prefix}m")})
+        users = users.withColumns(
+            {"r": bins + 1 - F.col(f"{prefix}r"), "f": F.col(f"{prefix}f"), "m": F.col(f"{prefix}m")}
+        )
         users = users.withColumn(f"{prefix}segment", F.when(F.col("r").isNull(), "none").otherwise(_segment(rules)))
     moves = users.groupBy("from_segment", "to_segment").agg(F.count("*").alias("users"))
     return moves.withColumn("share", ratio("users", F.sum("users").over(Window.partitionBy("from_segment"))))

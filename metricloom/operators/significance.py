@@ -26,7 +26,9 @@ def side_of(control: Collection[str], test: Collection[str], arm: str = "arm") -
 
 def compare_means(units: DataFrame, in_test: Column, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group, ``n_``, ``mean_`` and ``variance_`` of ``control`` and ``test``, and the ``diff`` of the means."""
-    sides = units.select(*by, F.when(~in_test, F.col(value)).alias("control"), F.when(in_test, F.col(value)).alias("test"))
+    sides = units.select(
+        *by, F.when(~in_test, F.col(value)).alias("control"), F.when(in_test, F.col(value)).alias("test")
+    )
     figures = {"n": F.count, "mean": F.avg, "variance": sample_variance}
     moments = [figure(side).alias(f"{name}_{side}") for name, figure in figures.items() for side in ("control", "test")]
     return sides.groupBy(*by).agg(*moments).withColumn("diff", F.col("mean_test") - F.col("mean_control"))
@@ -47,7 +49,9 @@ def with_t_test(means: DataFrame, pooled: Column | bool = False) -> DataFrame:
     squared_error = F.when(pooled, ratio(common_variance, n0) + ratio(common_variance, n1)).otherwise(share0 + share1)
     degrees = F.when(pooled, n0 + n1 - 2).otherwise(welch_degrees)
     return (
-        means.withColumns({"t_stat": ratio("diff", F.sqrt(squared_error)), "df": F.when(variance0 + variance1 > 0, degrees)})
+        means.withColumns(
+            {"t_stat": ratio("diff", F.sqrt(squared_error)), "df": F.when(variance0 + variance1 > 0, degrees)}
+        )
         .withColumn("p_value", t_p_value("t_stat", "df"))
         .drop("variance_control", "variance_test")
     )
@@ -72,7 +76,9 @@ def with_proportion_test(counts: DataFrame, control: tuple[str, str], test: tupl
 
     diff, margin = rate1 - rate0, Z_95 * standard_error(rate0, rate1)
     return (
-        counts.withColumns({"rate_control": rate0, "rate_test": rate1, "diff": diff, "z": diff / standard_error(common, common)})
+        counts.withColumns(
+            {"rate_control": rate0, "rate_test": rate1, "diff": diff, "z": diff / standard_error(common, common)}
+        )
         .withColumns({"p_value": normal_p_value("z"), "ci_low": diff - margin, "ci_high": diff + margin})
     )
 
@@ -99,7 +105,9 @@ def mann_whitney(units: DataFrame, in_test: Column, value: str, by: Sequence[str
     return sums.withColumn("z", z).withColumn("p_value", normal_p_value("z")).drop("spread")
 
 
-def independence_test(rows: DataFrame, arm: str, level: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+def independence_test(
+    rows: DataFrame, arm: str, level: str, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Pearson's chi-square test that two non-null labels are independent: ``n``, ``chi_square``, ``df``, ``p_value``.
 
     ``arm`` should have few values; ``level`` may have any number. Empty cells are accounted for
@@ -120,7 +128,9 @@ def independence_test(rows: DataFrame, arm: str, level: str, by: Sequence[str] =
     statistic = F.greatest(F.sum("in_arm") * (F.sum(F.col("weighted") / F.col("in_arm")) - 1), F.lit(0.0))
     return (
         arms.groupBy(*by)
-        .agg(total("in_arm").alias("n"), F.when(degrees > 0, statistic).alias("chi_square"), or_zero(degrees).alias("df"))
+        .agg(
+            total("in_arm").alias("n"), F.when(degrees > 0, statistic).alias("chi_square"), or_zero(degrees).alias("df")
+        )
         .withColumn("p_value", chi_square_p_value("chi_square", "df"))
     )
 

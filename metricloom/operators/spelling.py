@@ -18,7 +18,9 @@ def repair_spellings(rows: DataFrame, label: str, max_edits: int = 2, dominance:
     frequent: the nearest, then the most frequent, then the first by name. Repairs are not chained.
     """
     spelled = rows.withColumn("spelling", folded(label)).drop(label)
-    frequencies = materialize(spelled.dropna(subset="spelling").groupBy("spelling").agg(F.count("*").alias("frequency")))
+    frequencies = materialize(
+        spelled.dropna(subset="spelling").groupBy("spelling").agg(F.count("*").alias("frequency"))
+    )
     repairs = find_repairs(frequencies, max_edits, dominance)
     return spread_join(spelled, repairs, ["spelling"], "left").select(
         *spelled.columns,

@@ -11,7 +11,7 @@ from metricloom.functions.distributions import chi_square_p_value
 from metricloom.functions.hashing import split_hash
 from metricloom.functions.numbers import or_zero, ratio
 from metricloom.operators.significance import ALPHA, independence_test
-from metricloom.runtime import task_count
+from metricloom.runtime import spread_over_tasks, task_count
 
 SAMPLE_RATIO_ALPHA = 0.001
 
@@ -34,7 +34,7 @@ def assign_arms(users: DataFrame, arms: DataFrame) -> DataFrame:
     )
     bucket = F.col("bucket")
     return (
-        _with_each_experiment(users.select("user_id"), plan)
+        _with_each_experiment(spread_over_tasks(users.select("user_id"), "user_id"), plan)
         .withColumn("bucket", F.pmod(split_hash("experiment", "user_id"), "buckets"))
         .select("experiment", "user_id", bucket, F.inline("arms"))
         .where((bucket < F.col("end")) & (bucket >= F.col("end") - F.col("weight")))
@@ -104,7 +104,9 @@ def check_independence(units: DataFrame) -> DataFrame:
     pairs = (
         combinations.select("arms", "count", F.posexplode("arms").alias("position", "a"))
         .select("count", "a", F.explode(later).alias("b"))
-        .selectExpr("count", "a.experiment AS experiment_a", "b.experiment AS experiment_b", "a.arm AS arm_a", "b.arm AS arm_b")
+        .selectExpr(
+            "count", "a.experiment AS experiment_a", "b.experiment AS experiment_b", "a.arm AS arm_a", "b.arm AS arm_b"
+        )
     )
     tests = independence_test(pairs, "arm_a", "arm_b", ["experiment_a", "experiment_b"], weight="count")
     return tests.withColumnRenamed("n", "shared_users")
@@ -118,4 +120,6 @@ def _with_each_experiment(users: DataFrame, plan: DataFrame) -> DataFrame:
         return users.select("*", F.inline(F.from_json(F.lit(literal), ArrayType(plan.schema))))
     blocks = task_count(users.sparkSession)
     users = users.withColumn("_block", F.pmod(F.hash("user_id"), F.lit(blocks)))
-    return users.join(plan.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))), "_block").drop("_block")
+    return users.join(
+        plan.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))), "_block"
+    ).drop("_block")

@@ -11,17 +11,19 @@ from metricloom.functions.text import or_unknown
 from metricloom.operators.joins import spread_join
 
 
-def enrich_users(facts: DataFrame, users: DataFrame, attributes: Sequence[str]) -> DataFrame:
+def enrich_users(facts: DataFrame, users: DataFrame, attributes: Sequence[str], skewed: bool = True) -> DataFrame:
     """Add profile ``attributes`` to facts without changing their number; ``users`` are unique by ``user_id``.
 
     ``age_band`` may be asked for like a stored attribute. Labels read ``'unknown'`` for a null
-    value, a null user or a missing profile; numbers stay null.
+    value, a null user or a missing profile; numbers stay null. Facts that were already reduced to a
+    few rows per user are not ``skewed``, and need no search for hot users.
     """
     profiles = users.select(
         "user_id", *(age_band("age").alias(name) if name == "age_band" else name for name in attributes)
     )
+    join = spread_join if skewed else DataFrame.join
     labels = [name for name in attributes if isinstance(profiles.schema[name].dataType, StringType)]
-    return spread_join(facts, profiles, ["user_id"], "left").withColumns({name: or_unknown(name) for name in labels})
+    return join(facts, profiles, ["user_id"], "left").withColumns({name: or_unknown(name) for name in labels})
 
 
 def select_segment(

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.periods import DAY, HOUR, in_span
 from metricloom.jobs.product_study import study_product
-from metricloom.operators.acquisition import channel_name, cohort_conversion, count_installs, in_app, payback_by_age, rank_channels
+from metricloom.operators.acquisition import (
+    channel_name,
+    cohort_conversion,
+    count_installs,
+    in_app,
+    payback_by_age,
+    rank_channels,
+)
 from metricloom.operators.attribution import attribute_conversions
 from metricloom.operators.cohorts import cohort_matrix, retention_by_age
 from metricloom.operators.funnels import events_of, funnel_conversion, funnel_progress
@@ -47,7 +54,8 @@ def purchase_funnel(spark: SparkSession, data_dir: str, within: timedelta = 72 *
     """The ordered funnel from opening the app to buying, with the conversion at each step, per OS."""
     events, users = read_tables(spark, data_dir, "app_events", "app_users")
     steps = {f"{event_type}_ts": event_type for event_type in SHOPPING_FUNNEL}
-    return funnel_conversion(enrich_users(funnel_progress(events, steps, within), users, ["os"]), steps, ["os"])
+    progress = enrich_users(funnel_progress(events, steps, within), users, ["os"], skewed=False)
+    return funnel_conversion(progress, steps, ["os"])
 
 
 def attribute_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.periods import HOUR, QUARTER_HOUR, WEEK, in_span
+from metricloom.functions.periods import HOUR, QUARTER_HOUR, WEEK
 from metricloom.jobs.alerts import WATCHED_METRICS, raise_alerts
 from metricloom.operators.activity import activity_log
 from metricloom.operators.anomalies import QuartileFence, SeasonalBand, SigmaBand, backtest, detect, explain_anomalies
@@ -16,7 +16,7 @@ from metricloom.operators.series import build_series
 from metricloom.operators.users import enrich_users
 from metricloom.plans.dates import AS_OF, FEED_START, LAST_MONTH
 from metricloom.runtime import new_workspace
-from metricloom.sources.files import read_tables
+from metricloom.sources.files import period_filter, read_table, read_tables
 
 _BOUNDS = ("lower_bound", "upper_bound", "is_anomaly")
 
@@ -32,14 +32,19 @@ def metric_alert_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_series(spark: SparkSession, data_dir: str, start: date = FEED_START, end: date = AS_OF) -> DataFrame:
     """Gap-free 15-minute series of the main metrics, in which an outage shows as zeros."""
-    return build_series(_both_services(spark, data_dir), WATCHED_METRICS, QUARTER_HOUR, start, end).select("bucket", "metric", "value")
+    return build_series(_both_services(spark, data_dir, start, end), WATCHED_METRICS, QUARTER_HOUR, start, end).select(
+        "bucket", "metric", "value"
+    )
 
 
 def anomaly_sigma(spark: SparkSession, data_dir: str, start: date = FEED_START, end: date = AS_OF) -> DataFrame:
     """Flag hours in which a feed metric of one OS leaves the three-sigma band of the preceding day."""
     series = _feed_series_by(spark, data_dir, "os", ("users", "views", "likes", "ctr"), start, end)
     return detect(series, SigmaBand(), ["os", "metric"]).select(
-        *series.columns, F.col("expected").alias("baseline_mean"), F.col("standard_deviation").alias("baseline_sd"), "is_anomaly"
+        *series.columns,
+        F.col("expected").alias("baseline_mean"),
+        F.col("standard_deviation").alias("baseline_sd"),
+        "is_anomaly",
     )
 
 
@@ -52,21 +57,27 @@ def anomaly_iqr(spark: SparkSession, data_dir: str, start: date = FEED_START, en
 def anomaly_seasonal(spark: SparkSession, data_dir: str, start: date = FEED_START, end: date = AS_OF) -> DataFrame:
     """Flag hours that differ from the same time of day in the previous week, so the daily rhythm raises no alarm."""
     metrics = ("feed_users", "views", "likes", "messages", "senders")
-    series = build_series(_both_services(spark, data_dir), metrics, HOUR, start, end)
+    series = build_series(_both_services(spark, data_dir, start, end), metrics, HOUR, start, end)
     return detect(series, SeasonalBand()).select(*series.columns, "expected", *_BOUNDS)
 
 
-def anomaly_slice_breakdown(spark: SparkSession, data_dir: str, start: date = FEED_START, end: date = AS_OF) -> DataFrame:
+def anomaly_slice_breakdown(
+    spark: SparkSession, data_dir: str, start: date = FEED_START, end: date = AS_OF
+) -> DataFrame:
     """Explain each anomalous hour of feed views after the first week by gender, OS and region."""
     feed, users = read_tables(spark, data_dir, "feed_actions", "app_users")
     dimensions = ("gender", "os", "region")
-    views = activity_log(feed.where((F.col("action") == "view") & in_span("ts", start, end)))
+    views = activity_log(period_filter(feed, start, end).where(F.col("action") == "view"))
     return explain_anomalies(enrich_users(views, users, dimensions), "views", dimensions, start + WEEK, end)
 
 
-def alert_threshold_backtest(spark: SparkSession, data_dir: str, start: date = FEED_START, end: date = AS_OF) -> DataFrame:
+def alert_threshold_backtest(
+    spark: SparkSession, data_dir: str, start: date = FEED_START, end: date = AS_OF
+) -> DataFrame:
     """Count the anomalies and alerts that each detector and threshold would have raised over the history."""
-    series = build_series(_both_services(spark, data_dir), ("feed_users", "views", "likes", "messages"), HOUR, start, end)
+    series = build_series(
+        _both_services(spark, data_dir, start, end), ("feed_users", "views", "likes", "messages"), HOUR, start, end
+    )
     detectors = [
         (f"{name}_{width}", kind(hours, width))
         for hours in (24, 168)
@@ -78,22 +89,25 @@ def alert_threshold_backtest(spark: SparkSession, data_dir: str, start: date = F
 
 def metric_forecast_bands(spark: SparkSession, data_dir: str, start: date = FEED_START, end: date = AS_OF) -> DataFrame:
     """Forecast the normal range of the last week's hours from the weeks before, and hold the actual counts to it."""
-    series = build_series(_both_services(spark, data_dir), ("views", "likes", "messages"), HOUR, start, end)
+    series = build_series(_both_services(spark, data_dir, start, end), ("views", "likes", "messages"), HOUR, start, end)
     return forecast_bands(series, end - WEEK)
 
 
 def joint_anomaly_scores(spark: SparkSession, data_dir: str, start: date = FEED_START, end: date = AS_OF) -> DataFrame:
     """Score each hour by how unusual the metrics of all genders, OSes and regions are in combination."""
-    feed, messages, users = read_tables(spark, data_dir, "feed_actions", "messages", "app_users")
+    log, users = _both_services(spark, data_dir, start, end), read_table(spark, data_dir, "app_users")
     metrics, dimensions = ("feed_users", "views", "likes", "messages"), ("gender", "os", "region")
-    return score_jointly(slice_series(activity_log(feed, messages), users, metrics, dimensions, start, end))
+    return score_jointly(slice_series(log, users, metrics, dimensions, start, end))
 
 
-def _both_services(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity_log(*read_tables(spark, data_dir, "feed_actions", "messages"))
+def _both_services(spark: SparkSession, data_dir: str, start: date, end: date) -> DataFrame:
+    logs = read_tables(spark, data_dir, "feed_actions", "messages")
+    return activity_log(*(period_filter(log, start, end) for log in logs))
 
 
-def _feed_series_by(spark: SparkSession, data_dir: str, attribute: str, metrics: Sequence[str], start: date, end: date) -> DataFrame:
+def _feed_series_by(
+    spark: SparkSession, data_dir: str, attribute: str, metrics: Sequence[str], start: date, end: date
+) -> DataFrame:
     feed, users = read_tables(spark, data_dir, "feed_actions", "app_users")
-    log = enrich_users(activity_log(feed.where(in_span("ts", start, end))), users, [attribute])
+    log = enrich_users(activity_log(period_filter(feed, start, end)), users, [attribute])
     return build_series(log, metrics, HOUR, start, end, [attribute])

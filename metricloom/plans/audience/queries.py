@@ -21,7 +21,7 @@ from metricloom.operators.cohorts import retention_by_age
 from metricloom.operators.users import select_segment
 from metricloom.plans.dates import AS_OF, FEED_START, LAST_DAY, LAST_MONTH, TRACKER_START
 from metricloom.runtime import new_workspace
-from metricloom.sources.files import read_table, read_tables
+from metricloom.sources.files import period_filter, read_table, read_tables
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +29,18 @@ def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_active_users(in_app(read_table(spark, data_dir, "app_events")))
 
 
-def rolling_active_users(spark: SparkSession, data_dir: str, first_day: date = FEED_START, last_day: date = LAST_DAY) -> DataFrame:
+def rolling_active_users(
+    spark: SparkSession, data_dir: str, first_day: date = FEED_START, last_day: date = LAST_DAY
+) -> DataFrame:
     """For every day, the users of feed or messenger over the trailing 1, 7 and 30 days, and stickiness."""
-    return trailing_audience(activity_log(*read_tables(spark, data_dir, "feed_actions", "messages")), first_day, last_day)
+    logs = read_tables(spark, data_dir, "feed_actions", "messages")
+    log = activity_log(*(period_filter(one, first_day - 29 * DAY, last_day + DAY) for one in logs))
+    return trailing_audience(log, first_day, last_day, spans=(7, 30))
 
 
-def approx_active_users(spark: SparkSession, data_dir: str, first_day: date = TRACKER_START, last_day: date = LAST_DAY) -> DataFrame:
+def approx_active_users(
+    spark: SparkSession, data_dir: str, first_day: date = TRACKER_START, last_day: date = LAST_DAY
+) -> DataFrame:
     """Estimates of the daily, 7-day and 30-day audience per OS, merged from small stored daily sketches."""
     events, users = read_tables(spark, data_dir, "app_events", "app_users")
     sketches = load_audience_sketches(events, users, first_day - 29 * DAY, last_day, new_workspace(spark, "audience"))
@@ -51,16 +57,20 @@ def audience_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience_turnover(activity_log(*read_tables(spark, data_dir, "feed_actions", "messages")), "week")
 
 
-def feed_retention_by_channel(spark: SparkSession, data_dir: str, first_day: date = FEED_START, last_day: date = LAST_DAY) -> DataFrame:
+def feed_retention_by_channel(
+    spark: SparkSession, data_dir: str, first_day: date = FEED_START, last_day: date = LAST_DAY
+) -> DataFrame:
     """Daily retention curves of new users in the feed, by the day they joined and their acquisition channel."""
     users, feed = read_tables(spark, data_dir, "app_users", "feed_actions")
     newcomers = users.where(in_span("created_at", first_day, last_day + DAY))
     anchors = newcomers.select("user_id", F.col("created_at").alias("ts"), or_unknown("channel").alias("channel"))
-    curves = retention_by_age(feed.where(in_span("ts", first_day, last_day + DAY)), "day", last_day, anchors, ["channel"])
+    curves = retention_by_age(period_filter(feed, first_day, last_day + DAY), "day", last_day, anchors, ["channel"])
     return curves.withColumnsRenamed({"cohort": "cohort_day", "age": "age_days"})
 
 
-def select_user_segment(spark: SparkSession, data_dir: str, lapsed_since: date = LAST_MONTH, as_of: date = AS_OF) -> DataFrame:
+def select_user_segment(
+    spark: SparkSession, data_dir: str, lapsed_since: date = LAST_MONTH, as_of: date = AS_OF
+) -> DataFrame:
     """Users aged 18 to 54 who paid for premium before ``lapsed_since`` but not since, and still read the feed."""
     users, payments, feed = read_tables(spark, data_dir, "app_users", "payments", "feed_actions")
     charges = payments.where((F.col("product") == "premium") & (F.col("amount_cents") > 0) & in_span("ts", end=as_of))
@@ -68,6 +78,6 @@ def select_user_segment(spark: SparkSession, data_dir: str, lapsed_since: date =
     lapsed = select_segment(
         subscribers,
         where=F.col("age").between(18, 54) & in_span("last_premium_ts", end=lapsed_since),
-        did=[feed.where(in_span("ts", lapsed_since, as_of))],
+        did=[period_filter(feed, lapsed_since, as_of)],
     )
     return lapsed.select("user_id", "age", or_unknown("region").alias("region"), "last_premium_ts")

@@ -21,7 +21,13 @@ from metricloom.operators.outcomes import (
 )
 from metricloom.operators.resampling import bootstrap_difference, resplit_tests
 from metricloom.operators.significance import compare_means, mann_whitney, side_of, with_t_test
-from metricloom.operators.splits import assign_arms, check_balance, check_independence, check_sample_ratio, first_assignments
+from metricloom.operators.splits import (
+    assign_arms,
+    check_balance,
+    check_independence,
+    check_sample_ratio,
+    first_assignments,
+)
 from metricloom.operators.users import enrich_users
 from metricloom.plans.dates import AS_OF, LAST_DAY
 from metricloom.runtime import new_workspace
@@ -47,7 +53,7 @@ def arm_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the arms of each experiment are alike in gender, OS, region and acquisition channel."""
     assignments, users = read_tables(spark, data_dir, "assignments", "app_users")
     attributes = ("gender", "os", "region", "channel")
-    return check_balance(enrich_users(first_assignments(assignments), users, attributes), attributes)
+    return check_balance(enrich_users(first_assignments(assignments), users, attributes, skewed=False), attributes)
 
 
 def experiment_independence_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +73,11 @@ def aa_resplit_replicates(spark: SparkSession, data_dir: str, replicates: int =
     viewers = measure(activity_log(feed), ["ctr"], ["user_id"]).dropna(subset="ctr")
     return resplit_tests(viewers, "ctr", replicates).select(
         "replicate",
-        *(F.col(f"{figure}_{side}").alias(f"{figure}_{group}") for figure in ("n", "mean") for group, side in enumerate(("control", "test"))),
+        *(
+            F.col(f"{figure}_{side}").alias(f"{figure}_{group}")
+            for figure in ("n", "mean")
+            for group, side in enumerate(("control", "test"))
+        ),
         "t_stat",
         "df",
         "p_value",
@@ -107,7 +117,9 @@ def post_effects_adjusted(spark: SparkSession, data_dir: str, end: date = AS_OF)
 def premium_price_experiment(spark: SparkSession, data_dir: str, end: date = AS_OF) -> DataFrame:
     """Judge whether the new premium price succeeded, from the assignment log and billing records to a verdict."""
     assignments, payments = read_tables(spark, data_dir, "assignments", "payments")
-    return judge_price_experiment(assignments, payments, PRICE_EXPERIMENT, end, new_workspace(spark, "price-experiment"))
+    return judge_price_experiment(
+        assignments, payments, PRICE_EXPERIMENT, end, new_workspace(spark, "price-experiment")
+    )
 
 
 def subscription_metrics(spark: SparkSession, data_dir: str, end: date = AS_OF) -> DataFrame:
@@ -134,16 +146,21 @@ def premium_conversion_test(spark: SparkSession, data_dir: str, end: date = AS_O
     return tests.select(*names, "diff", "z", "p_value", "ci_low", "ci_high").withColumnsRenamed(names)
 
 
-def premium_revenue_bootstrap(spark: SparkSession, data_dir: str, end: date = AS_OF, replicates: int = 1000) -> DataFrame:
+def premium_revenue_bootstrap(
+    spark: SparkSession, data_dir: str, end: date = AS_OF, replicates: int = 1000
+) -> DataFrame:
     """Bootstrap intervals for the new price's effect on premium revenue per user and per payer."""
     metrics = {"arpu": ("revenue_cents", F.lit(1)), "arppu": ("revenue_cents", "paid")}
-    return bootstrap_difference(_premium_outcomes(spark, data_dir, end), side_of(["control_1"], ["test"]), metrics, replicates)
+    return bootstrap_difference(
+        _premium_outcomes(spark, data_dir, end), side_of(["control_1"], ["test"]), metrics, replicates
+    )
 
 
 def premium_segment_effects(spark: SparkSession, data_dir: str, end: date = AS_OF) -> DataFrame:
     """The new price's effect on premium revenue within each gender, age band, OS and region, with Holm's correction."""
     dimensions = {"gender": "gender", "age": "age_band", "os": "os", "region": "region"}
-    outcomes = enrich_users(_premium_outcomes(spark, data_dir, end), read_table(spark, data_dir, "app_users"), [*dimensions.values()])
+    users = read_table(spark, data_dir, "app_users")
+    outcomes = enrich_users(_premium_outcomes(spark, data_dir, end), users, [*dimensions.values()], skewed=False)
     effects = segment_effects(outcomes, side_of(["control_1", "control_2"], ["test"]), "revenue_cents", dimensions)
     return effects.select("dimension", "segment", "n_control", "n_test", "diff", "lift", "p_value", "p_holm")
 
@@ -151,7 +168,9 @@ def premium_segment_effects(spark: SparkSession, data_dir: str, end: date = AS_O
 def experiment_daily_progress(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
     """How each arm's users, payers and premium revenue built up day by day during the price experiment."""
     assignments, payments = read_tables(spark, data_dir, "assignments", "payments")
-    return daily_progress(first_assignments(assignments, PRICE_EXPERIMENT), _premium(payments), last_day).drop("experiment")
+    return daily_progress(
+        first_assignments(assignments, PRICE_EXPERIMENT), _premium(payments), last_day
+    ).drop("experiment")
 
 
 def premium_conversion_model(spark: SparkSession, data_dir: str, end: date = AS_OF) -> DataFrame:

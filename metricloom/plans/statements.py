@@ -20,4 +20,6 @@ def statement_of(query: Callable) -> str | None:
 
 def _expanded(path: Path) -> str:
     template = Template(path.read_text(encoding="utf-8"))
-    return template.safe_substitute({name: _expanded(_FRAGMENTS / f"{name}.sql") for name in template.get_identifiers()})
+    return template.safe_substitute(
+        {name: _expanded(_FRAGMENTS / f"{name}.sql") for name in template.get_identifiers()}
+    )

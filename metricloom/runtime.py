@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,10 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Where a lookup's partitions turn out to be small, join by hashing them instead of sorting the facts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Streams and backfills run the same plans again and again, with more stages than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -66,6 +71,15 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def spread_over_tasks(rows: DataFrame, key: str) -> DataFrame:
+    """Share rows out among all tasks ahead of work that is heavy for their size.
+
+    Spark sizes partitions by their bytes, and would leave a narrow table that is about to be hashed
+    hundreds of times per row to a few tasks. ``key`` must have no hot value.
+    """
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(key))
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A small table of Python values that is part of the plan and needs no Python worker."""
     if isinstance(schema, str):

@@ -1,12 +1,19 @@
 """Raw tables in Parquet and CSV files, read at rest or as they arrive."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from metricloom.sources.schemas import check_table, schema_of
+from metricloom.functions.periods import MICROSECOND, Moment, as_datetime, day_of, in_span
+from metricloom.sources.schemas import DAY_PARTITION, check_table, schema_of
 
 UNPARSED = "unparsed_record"
 
+_LOSSLESS = {("int", "bigint"), ("float", "double"), ("timestamp", "timestamp_ntz")}
+
 # RFC 4180: a quote is escaped by doubling it, and spaces belong to the value.
 _CSV_DIALECT = {
     "header": True,
@@ -18,8 +25,20 @@ _CSV_DIALECT = {
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder, and hold it to its declared schema."""
-    return check_table(spark.read.parquet(f"{data_dir}/{table}.parquet"), table)
+    """Read ``<data_dir>/<table>.parquet``, a file or a folder, and hold it to its declared schema.
+
+    Columns stored with a narrower type are widened, and zoned timestamps are read as UTC times.
+    """
+    path = f"{data_dir}/{table}.parquet"
+    rows = spark.read.parquet(path)
+    declared = {field.name: field for field in schema_of(table)}
+
+    def as_declared(stored: StructField) -> StructField:
+        wanted = declared.get(stored.name, stored)
+        return wanted if (stored.dataType.simpleString(), wanted.dataType.simpleString()) in _LOSSLESS else stored
+
+    schema = StructType(list(map(as_declared, rows.schema)))
+    return check_table(rows if schema == rows.schema else spark.read.schema(schema).parquet(path), table)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -27,6 +46,26 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def period_filter(rows: DataFrame, start: Moment | None = None, end: Moment | None = None) -> DataFrame:
+    """The rows of a raw table whose ``ts`` lies in ``[start, end)``.
+
+    Parquet statistics do not let Spark skip by a timestamp without a zone. If the table is partitioned
+    by day, the filter is repeated on that column, so the other days' files are never opened.
+    """
+    rows = rows.where(in_span("ts", start, end))
+    if DAY_PARTITION in rows.columns and start is not None:
+        rows = rows.where(F.col(DAY_PARTITION) >= as_datetime(start).date())
+    if DAY_PARTITION in rows.columns and end is not None:
+        rows = rows.where(F.col(DAY_PARTITION) <= (as_datetime(end) - MICROSECOND).date())
+    return rows
+
+
+def days_filter(rows: DataFrame, days: Collection[date]) -> DataFrame:
+    """The rows of a raw table whose ``ts`` falls on one of ``days``, by its partitions if it has them."""
+    day = F.col(DAY_PARTITION) if DAY_PARTITION in rows.columns else day_of("ts")
+    return rows.where(day.isin(list(days)))
+
+
 def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that appear anywhere under ``inbox``, under a table's declared schema."""
     reader = spark.readStream.schema(schema_of(table)).option("recursiveFileLookup", True)

@@ -49,6 +49,10 @@ class KeyedTable:
     version: str | None = None
     merge_after: int = 8
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
     def applied(self) -> list[str]:
         """The labels of the finished increments, oldest first."""
         return [step.label for step in self._steps() if step.label != _SNAPSHOT and self._finished(step)]

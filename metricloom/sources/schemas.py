@@ -24,6 +24,9 @@ TABLES = {
     "payments": "payment_id bigint, user_id bigint, ts timestamp_ntz, product string, amount_cents bigint",
 }
 
+# A large log should be stored in a folder per date of ``ts``, under this partition column.
+DAY_PARTITION = "day"
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column or holds it with another type."""
@@ -50,5 +53,8 @@ def require_columns(rows: DataFrame, schema: StructType, source: str) -> DataFra
 
 
 def check_table(rows: DataFrame, table: str) -> DataFrame:
-    """Hold ``rows`` to the declared schema of a raw table."""
-    return require_columns(rows, schema_of(table), table)
+    """Hold ``rows`` to the declared schema of a raw table, keeping its partition column if it has one."""
+    schema = schema_of(table)
+    if (DAY_PARTITION, "date") in rows.dtypes:
+        schema.add(DAY_PARTITION, "date")
+    return require_columns(rows, schema, table)

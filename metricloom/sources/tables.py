@@ -74,17 +74,18 @@ class DailyTable:
             nothing = literal_table(self.spark, [], self.schema).drop(self.day_column)
             nothing.write.parquet(self._partition(day), mode="overwrite")
 
-    def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> list[date]:
-        """Append one copy of each row whose ``key`` is not stored yet; return the days of ``rows``.
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to their days. Repeating this repeats the rows."""
+        self._writer(rows).parquet(self.path, mode="append")
 
-        Copies of a row share its day, so only the key columns of those days are read. Rows that
-        an interrupted append left behind are skipped when it is repeated.
+    def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Append one copy of each row whose ``key`` is not stored yet; rows with equal keys must be copies.
+
+        Copies share their day, so only the key columns of the days that ``rows`` touch are read. Rows
+        that an interrupted append left behind are skipped when it is repeated.
         """
-        days = distinct_days(rows, self.day_column)
-        if days:
-            unseen = rows.distinct().join(self.read(days).select(*key), list(key), "left_anti")
-            self._writer(unseen).parquet(self.path, mode="append")
-        return days
+        if days := distinct_days(rows, self.day_column):
+            self.append(rows.dropDuplicates(list(key)).join(self.read(days).select(*key), list(key), "left_anti"))
 
     def _partition(self, day: date) -> str:
         return f"{self.path}/{self.day_column}={day.isoformat()}"

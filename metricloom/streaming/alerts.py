@@ -14,7 +14,7 @@ from metricloom.runtime import materialize
 from metricloom.sources.files import read_arrivals
 from metricloom.sources.outbox import post, read_outbox
 from metricloom.sources.tables import read_stored
-from metricloom.streaming.buckets import ClosedBuckets
+from metricloom.streaming.buckets import closed_buckets
 from metricloom.streaming.running import RunningJob, for_each_batch
 
 WATCHED_METRICS = ("users", "views", "likes")
@@ -47,16 +47,13 @@ class LiveAlerts:
     detector: Detector = QuartileFence()
     max_delay: timedelta = 2 * HOUR
 
-    @property
-    def buckets(self) -> ClosedBuckets:
-        return ClosedBuckets(self.spark, f"{self.output}/live_alert_heartbeats", HOUR, self.max_delay)
-
     def start(self, inbox: str) -> RunningJob:
-        closed = self.buckets.of(read_arrivals(self.spark, inbox, "feed_actions"))
+        feed = read_arrivals(self.spark, inbox, "feed_actions")
+        closed = closed_buckets(feed, self.output, WATCHED_METRICS, HOUR, self.max_delay)
         return for_each_batch(closed, self.output, "live_alerts", self.apply)
 
     def apply(self, closed: DataFrame, batch_id: int) -> None:
-        closed = materialize(closed.select("bucket", *WATCHED_METRICS))
+        closed = materialize(closed)
         (last_closed,) = closed.agg(F.max("bucket")).first()
         if last_closed is None:
             return
@@ -70,7 +67,9 @@ class LiveAlerts:
         hours = complete(bucket_grid(self.spark, HOUR, start, end), closed, WATCHED_METRICS)
         judged = detect(to_long(history.unionByName(hours), WATCHED_METRICS), self.detector)
         alerts = alert_runs(judged, HOUR).where(in_span("run_start", start))
-        notices = alerts.select(F.lit(_KIND).alias("kind"), day_of("run_start").alias("period"), *_ALERT_COLUMNS, alert_text().alias("body"))
+        notices = alerts.select(
+            F.lit(_KIND).alias("kind"), day_of("run_start").alias("period"), *_ALERT_COLUMNS, alert_text().alias("body")
+        )
         post(notices, self.outbox, ("kind", "metric", "run_start"))
         hours.repartition(1).write.parquet(f"{self.output}/hourly_history", mode="append")
 
@@ -81,4 +80,8 @@ class LiveAlerts:
     def read(self) -> DataFrame:
         """The alerts posted so far, each with the value and bounds of its first hour."""
         columns = ", ".join(f"{name} {kind}" for name, kind in _ALERT_COLUMNS.items())
-        return read_outbox(self.spark, self.outbox, columns).where(F.col("kind") == _KIND).select(*_ALERT_COLUMNS, "body")
+        return (
+            read_outbox(self.spark, self.outbox, columns)
+            .where(F.col("kind") == _KIND)
+            .select(*_ALERT_COLUMNS, "body")
+        )

@@ -9,14 +9,25 @@ outage unnoticed. Whoever delivers the files therefore also sends heartbeats, ea
 that everything received before a given time has been delivered.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.numbers import ratio
-from metricloom.functions.periods import HOUR, QUARTER_HOUR, Moment, as_datetime, bucket_window, floor_moment, interval_text, unzoned, zoned
+from metricloom.functions.periods import (
+    HOUR,
+    MICROSECOND,
+    QUARTER_HOUR,
+    Moment,
+    as_datetime,
+    bucket_window,
+    interval_text,
+    unzoned,
+    zoned,
+)
+from metricloom.operators.activity import activity_log, measure
 from metricloom.operators.cleaning import clock_fault
 from metricloom.runtime import literal_table
 from metricloom.sources import folders
@@ -25,50 +36,46 @@ from metricloom.sources.schemas import TABLES
 from metricloom.sources.tables import read_stored
 from metricloom.streaming.running import RunningJob, checkpointed
 
-_HEARTBEAT_SCHEMA = "ts timestamp_ntz"
+_HEARTBEAT_SCHEMA = "delivered_until timestamp_ntz"
 # Spark drops a row that lies exactly on the watermark, but a delay of exactly ``max_delay`` is on time.
 _WATERMARK_MARGIN = timedelta(seconds=1)
 
 
-@dataclass(frozen=True)
-class ClosedBuckets:
-    """Turns a stream of feed actions into a stream of closed buckets; ``heartbeats`` is a folder of its own."""
+def send_heartbeat(spark: SparkSession, output: str, delivered_until: Moment) -> None:
+    """Promise the jobs of an ``output`` folder that all rows received before a time are in their inbox."""
+    heartbeat = literal_table(spark, [(as_datetime(delivered_until),)], _HEARTBEAT_SCHEMA)
+    heartbeat.write.parquet(f"{output}/heartbeats", mode="append")
 
-    spark: SparkSession
-    heartbeats: str
-    step: timedelta
-    max_delay: timedelta
-
-    def heartbeat(self, delivered_until: Moment) -> None:
-        """Promise that all rows received before a time are in the inbox, which closes the buckets that are then final."""
-        now = as_datetime(delivered_until)
-        # The first marker moves the watermark. The second makes the last closed bucket appear even if it is empty.
-        last_closed = floor_moment(now - self.max_delay - _WATERMARK_MARGIN, self.step) - timedelta(microseconds=1)
-        markers = literal_table(self.spark, [(now,), (last_closed,)], _HEARTBEAT_SCHEMA)
-        markers.coalesce(1).write.parquet(self.heartbeats, mode="append")
-
-    def of(self, feed: DataFrame) -> DataFrame:
-        """``bucket`` with its ``actions``, exact ``users``, ``views`` and ``likes``; heartbeats leave rows of zeros.
-
-        Streams have no exact distinct count, so buckets are counted per user first. That keeps one
-        small state row per user and open bucket, however many actions the user has.
-        """
-        folders.create_folder(self.spark, self.heartbeats)
-        markers = self.spark.readStream.schema(_HEARTBEAT_SCHEMA).parquet(self.heartbeats)
-        on_time = feed.where(clock_fault(self.max_delay).isNull()).select("event_id", "ts", "user_id", "action")
-        action = F.col("action")
-        return (
-            markers.unionByName(on_time, allowMissingColumns=True)
-            .withColumn("ts", zoned("ts"))
-            .withWatermark("ts", interval_text(self.max_delay + _WATERMARK_MARGIN))
-            .groupBy(bucket_window("ts", self.step), "event_id", "user_id", action)
-            .agg(F.count("*"))
-            .groupBy("window", "user_id")
-            .agg(F.count("event_id").alias("actions"), F.count_if(action == "view").alias("views"), F.count_if(action == "like").alias("likes"))
-            .groupBy("window")
-            .agg(F.sum("actions").alias("actions"), F.count("user_id").alias("users"), F.sum("views").alias("views"), F.sum("likes").alias("likes"))
-            .select(unzoned("window.start").alias("bucket"), "actions", "users", "views", "likes")
-        )
+
+def closed_buckets(
+    feed: DataFrame, output: str, metrics: Sequence[str], step: timedelta, max_delay: timedelta
+) -> DataFrame:
+    """A stream of each closed ``bucket`` with its exact ``metrics``; a heartbeat may leave a row of zeros.
+
+    Streams have no distinct count of their own, but the batch metrics are two plain aggregates over
+    bitmaps of ids and work here unchanged. The state is the bitmap words of the open buckets.
+    """
+    lag = max_delay + _WATERMARK_MARGIN
+    log = (
+        _heartbeat_markers(feed.sparkSession, output, step, lag)
+        .unionByName(activity_log(feed.where(clock_fault(max_delay).isNull())), allowMissingColumns=True)
+        .withColumn("ts", zoned("ts"))
+        .withWatermark("ts", interval_text(lag))
+        .select("*", bucket_window("ts", step))
+    )
+    return measure(log, metrics, ["window"]).select(unzoned("window.start").alias("bucket"), *metrics)
+
+
+def _heartbeat_markers(spark: SparkSession, output: str, step: timedelta, lag: timedelta) -> DataFrame:
+    """Two times per heartbeat: one moves the watermark, one makes the last closed bucket appear even if empty."""
+    folders.create_folder(spark, f"{output}/heartbeats")
+    now = F.col("delivered_until")
+    return (
+        spark.readStream.schema(_HEARTBEAT_SCHEMA)
+        .parquet(f"{output}/heartbeats")
+        .withColumn("first_open", bucket_window(now - F.lit(lag), step).start)
+        .select(F.explode(F.array(now, F.col("first_open") - F.lit(MICROSECOND))).alias("ts"))
+    )
 
 
 @dataclass(frozen=True)
@@ -80,16 +87,19 @@ class LiveMetrics:
     step: timedelta = QUARTER_HOUR
     max_delay: timedelta = 2 * HOUR
 
-    @property
-    def buckets(self) -> ClosedBuckets:
-        return ClosedBuckets(self.spark, f"{self.output}/live_metric_heartbeats", self.step, self.max_delay)
-
     def start(self, inbox: str) -> RunningJob:
         feed = read_arrivals(self.spark, inbox, "feed_actions")
-        closed = self.buckets.of(feed).where(F.col("actions") > 0).drop("actions").withColumn("ctr", ratio("likes", "views"))
+        metrics = ("actions", "users", "views", "likes", "ctr")
+        closed = closed_buckets(feed, self.output, metrics, self.step, self.max_delay)
+        closed = closed.where(F.col("actions") > 0).drop("actions")
         set_aside = feed.withColumn("reject_reason", clock_fault(self.max_delay)).dropna(subset="reject_reason")
         tables = {"live_metrics": closed, "not_on_time": set_aside}
-        return RunningJob([checkpointed(rows, self.output, name).start(f"{self.output}/{name}", "parquet") for name, rows in tables.items()])
+        return RunningJob(
+            [
+                checkpointed(rows, self.output, name).start(f"{self.output}/{name}", "parquet")
+                for name, rows in tables.items()
+            ]
+        )
 
     def read(self) -> DataFrame:
         """The closed buckets so far."""

@@ -18,7 +18,7 @@ from metricloom.operators.cleaning import clock_fault
 from metricloom.operators.users import enrich_users
 from metricloom.sources.files import read_arrivals
 from metricloom.sources.schemas import TABLES, check_table
-from metricloom.sources.tables import DailyTable
+from metricloom.sources.tables import DailyTable, distinct_days
 from metricloom.streaming.running import RunningJob, for_each_batch
 
 _EVENT_SCHEMA = f"{TABLES['feed_actions']}, day date"
@@ -44,7 +44,9 @@ class FeedIngest:
 
     @property
     def quarantine(self) -> DailyTable:
-        return DailyTable(self.spark, f"{self.output}/feed_quarantine", StructType.fromDDL(_QUARANTINE_SCHEMA), "arrival_day")
+        return DailyTable(
+            self.spark, f"{self.output}/feed_quarantine", StructType.fromDDL(_QUARANTINE_SCHEMA), "arrival_day"
+        )
 
     def start(self, inbox: str, files_per_batch: int | None = None) -> RunningJob:
         feed = read_arrivals(self.spark, inbox, "feed_actions", files_per_batch)
@@ -63,7 +65,8 @@ class FeedIngest:
 class LiveSlices:
     """Keeps ``live_slices``, the daily feed metrics by gender and OS, equal to one pass over all rows so far.
 
-    Each batch is added to ``live_slice_events``, and the days that it touches are computed anew.
+    Each batch is added to ``live_slice_events``, and the days that it touches are computed anew. The
+    metrics count distinct ids, so copies, whether resent or from a replayed batch, need no removing.
     """
 
     spark: SparkSession
@@ -81,6 +84,7 @@ class LiveSlices:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         events = DailyTable(self.spark, f"{self.output}/live_slice_events", StructType.fromDDL(_EVENT_SCHEMA))
-        days = events.append_unseen(batch.withColumn("day", day_of("ts")), ["event_id"])
-        log = enrich_users(activity_log(events.read(days)), self.users, ["gender", "os"])
+        dated = batch.withColumn("day", day_of("ts"))
+        events.append(dated)
+        log = enrich_users(activity_log(events.read(distinct_days(dated))), self.users, ["gender", "os"])
         self.slices.replace_days(daily_metrics(log, ("users", "views", "likes", "ctr"), ["gender", "os"]))

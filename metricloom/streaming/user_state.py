@@ -36,7 +36,9 @@ class LiveFunnel:
     @property
     def progress(self) -> KeyedTable:
         times = ", ".join(f"{name} timestamp_ntz" for name in INSTALL_FUNNEL)
-        return KeyedTable(self.spark, f"{self.output}/funnel_progress", f"user_id bigint, {times}, steps_reached int", ["user_id"])
+        return KeyedTable(
+            self.spark, f"{self.output}/funnel_progress", f"user_id bigint, {times}, steps_reached int", ["user_id"]
+        )
 
     def start(self, inbox: str, files_per_batch: int | None = None) -> RunningJob:
         events = read_arrivals(self.spark, inbox, "app_events", files_per_batch)
@@ -44,6 +46,9 @@ class LiveFunnel:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         steps = batch.where(F.col("event_type").isin(*INSTALL_FUNNEL.values())).select("user_id", "event_type", "ts")
+        # The first install can only move earlier, so events past its time limit will never matter.
+        steps = spread_join(steps, self.progress.read().select("user_id", "install_ts"), ["user_id"], "left")
+        steps = steps.where(F.col("ts") <= F.coalesce("install_ts", "ts") + F.lit(self.within)).drop("install_ts")
         history = _history_of_users_in(self.spark, steps, batch_id, f"{self.output}/funnel_steps")
         reached = add_up(F.col(name).isNotNull().cast("int") for name in INSTALL_FUNNEL)
         users = funnel_progress(history, INSTALL_FUNNEL, self.within).withColumn("steps_reached", reached)
