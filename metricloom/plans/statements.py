@@ -15,11 +15,11 @@ _FRAGMENTS = Path(__file__).with_name("fragments")
 def statement_of(query: Callable) -> str | None:
     """The SQL in the file that lies beside a query and bears its name, or None if there is none."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    return _expanded(path) if path.exists() else None
+    return with_fragments(path.read_text(encoding="utf-8")) if path.exists() else None
 
 
-def _expanded(path: Path) -> str:
-    template = Template(path.read_text(encoding="utf-8"))
-    return template.safe_substitute(
-        {name: _expanded(_FRAGMENTS / f"{name}.sql") for name in template.get_identifiers()}
-    )
+def with_fragments(sql: str) -> str:
+    """The SQL with every fragment that it names spelled out."""
+    template = Template(sql)
+    texts = {name: (_FRAGMENTS / f"{name}.sql").read_text(encoding="utf-8") for name in template.get_identifiers()}
+    return template.safe_substitute({name: with_fragments(text) for name, text in texts.items()})

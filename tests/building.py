@@ -41,7 +41,11 @@ def write_rows(path: Path, table: str, rows: Sequence[tuple]) -> None:
     schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, TABLES[table].split(", ")))
     path.parent.mkdir(parents=True, exist_ok=True)
     hidden = path.with_name(f".{path.name}")
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), hidden)
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema),
+        hidden,
+        row_group_size=200,
+    )
     hidden.rename(path)
 
 

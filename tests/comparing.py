@@ -4,9 +4,10 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 
 import duckdb
+import pandas as pd
 from pyspark.sql import SparkSession
 
-from metricloom.plans.statements import statement_of
+from metricloom.plans.statements import statement_of, with_fragments
 from metricloom.sources.schemas import TABLES
 
 _SPARK_TYPES = {
@@ -29,6 +30,12 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_frame(data_dir: str, sql: str) -> pd.DataFrame:
+    """The result of SQL over the raw tables; it may name the statements' fragments."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(with_fragments(sql)).df()
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-8) -> None:
     """The rows are equal in any order, floats within a relative tolerance."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

@@ -1,6 +1,7 @@
 """Fixtures: one Spark session, and the folders of raw tables that the queries are tried on."""
 
 import os
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -58,3 +59,30 @@ def empty_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each kind of tables in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def no_broadcast(settings) -> None:
+    """Make Spark join small tables the way it joins large ones."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    """An output folder that does not exist yet."""
+    return str(tmp_path / "output")
