@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from metricloom.jobs import alerts, experiments, increments, marts, orders, prices, reports, warehouse
 from metricloom.jobs.product_study import study_product
-from metricloom.jobs.purchase_study import study_purchases
+from metricloom.jobs.purchase_study import learn_buyer_clusters, study_purchases
 from metricloom.plans.catalog import standard_queries
 from metricloom.runtime import build_session
 from metricloom.sources.files import read_table, read_tables
@@ -182,12 +182,25 @@ def judge_price_experiment(spark: SparkSession, data: str, experiment: str, end:
     experiments.judge_price_experiment(*read_tables(spark, data, "assignments", "payments"), experiment, end, output)
 
 
+@_command
+def model_conversion(spark: SparkSession, data: str, experiment: str, end: date, output: str) -> None:
+    """Model who buys premium in a price experiment."""
+    tables = read_tables(spark, data, "assignments", "payments", "app_users")
+    experiments.model_conversion(*tables, experiment, end, output)
+
+
 @_command
 def purchase_study(spark: SparkSession, files: str, as_of: date, output: str) -> None:
     """Write sales figures, buyer cohorts and RFM segments from CSV files of orders."""
     study_purchases(spark, files, as_of, output)
 
 
+@_command
+def cluster_buyers(spark: SparkSession, data: str, as_of: date, output: str, clusters: int = 5) -> None:
+    """Learn clusters of buyers from recency, frequency and spending."""
+    learn_buyer_clusters(read_table(spark, data, "purchases"), as_of, output, clusters)
+
+
 @_command
 def product_study(spark: SparkSession, data: str, output: str) -> None:
     """Write MAU, installs, cohorts, the funnel and the channel ranking."""

@@ -22,7 +22,10 @@ WATCHED_METRICS = ("feed_users", "views", "likes", "ctr", "messages", "senders")
 
 _SERIES_SCHEMA = "metric string, bucket timestamp_ntz, value double"
 _ALERT_KEY = ("metric", "run_start")
-_ALERT_SCHEMA = "metric string, run_start timestamp_ntz, run_end timestamp_ntz, direction string, max_deviation double, message string"
+_ALERT_SCHEMA = (
+    "metric string, run_start timestamp_ntz, run_end timestamp_ntz, direction string, max_deviation double, "
+    "message string"
+)
 
 
 def raise_alerts(

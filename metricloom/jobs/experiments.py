@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.periods import Moment
+from metricloom.operators.newton import fit_logistic
 from metricloom.operators.outcomes import feed_outcomes, judge_experiment, with_revenue
 from metricloom.operators.profiling import histogram
 from metricloom.operators.resampling import judge_replicates, subsample_tests
@@ -56,9 +57,7 @@ def judge_price_experiment(
 
     Writes ``user_revenue``, ``arm_sizes`` with the sample ratio check, and ``verdicts``.
     """
-    units = first_assignments(check_table(assignments, "assignments"), experiment)
-    billed = check_table(payments, "payments").where(F.col("product") == product)
-    outcomes = publish(with_revenue(units, billed, end), output, "user_revenue")
+    outcomes = publish(_product_outcomes(assignments, payments, experiment, product, end), output, "user_revenue")
 
     equal_shares = ((experiment, arm, 1) for arm in (*control_arms, test_arm))
     plan = literal_table(assignments.sparkSession, equal_shares, schema_of("experiment_arms"))
@@ -69,3 +68,38 @@ def judge_price_experiment(
         {"mean_control": "arpu_control", "mean_test": "arpu_test"}
     ).drop("diff", "df")
     return publish(verdicts, output, "verdicts")
+
+
+def model_conversion(
+    assignments: DataFrame,
+    payments: DataFrame,
+    users: DataFrame,
+    experiment: str,
+    end: Moment,
+    output: str,
+    product: str = "premium",
+    test_arm: str = "test",
+) -> DataFrame:
+    """Fit the log-odds of buying ``product`` to arm, gender, OS, age and the arm's interplay with age.
+
+    Only users with a complete profile take part. Writes ``conversion_model``, which also says whether
+    the fit ``converged``.
+    """
+    in_test = (F.col("arm") == test_arm).cast("int")
+    features = {
+        "test": in_test,
+        "male": (F.col("gender") == "male").cast("int"),
+        "ios": (F.col("os") == "iOS").cast("int"),
+        "age": F.col("age"),
+        "test_age": in_test * F.col("age"),
+    }
+    profiles = check_table(users, "app_users").dropna(subset=["gender", "os", "age"])
+    outcomes = _product_outcomes(assignments, payments, experiment, product, end).join(profiles, "user_id")
+    return publish(fit_logistic(outcomes.withColumns(features), "paid", list(features)), output, "conversion_model")
+
+
+def _product_outcomes(
+    assignments: DataFrame, payments: DataFrame, experiment: str, product: str, end: Moment
+) -> DataFrame:
+    units = first_assignments(check_table(assignments, "assignments"), experiment)
+    return with_revenue(units, check_table(payments, "payments").where(F.col("product") == product), end)

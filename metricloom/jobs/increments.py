@@ -20,7 +20,9 @@ from metricloom.sources.keyed_table import KeyedTable
 from metricloom.sources.schemas import check_table
 from metricloom.sources.tables import DailyTable, read_stored
 
-_DAILY_SCHEMA = "day date, events bigint, users bigint, views bigint, likes bigint, first_load_events bigint, writes bigint"
+_DAILY_SCHEMA = (
+    "day date, events bigint, users bigint, views bigint, likes bigint, first_load_events bigint, writes bigint"
+)
 _JOURNAL_SCHEMA = "until timestamp_ntz, day date, new_events bigint"
 _ACTIVITY_SCHEMA = (
     "user_id bigint, first_ts timestamp_ntz, last struct<ts: timestamp_ntz, event_id: bigint, post_id: bigint>, "

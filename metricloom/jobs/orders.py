@@ -10,40 +10,43 @@ from metricloom.runtime import materialize
 from metricloom.sources.files import UNPARSED, read_csv
 from metricloom.sources.keyed_table import DELETED, KeyedTable
 from metricloom.sources.schemas import check_table, schema_of
-from metricloom.sources.tables import DailyTable, distinct_days, publish
+from metricloom.sources.tables import DailyTable, distinct_days, publish_all
 
-_CURRENT_ORDER_SCHEMA = "order_id bigint, user_id bigint, ts timestamp_ntz, status string, amount_cents bigint, last_change_id bigint"
+_CURRENT_ORDER_SCHEMA = (
+    "order_id bigint, user_id bigint, ts timestamp_ntz, status string, amount_cents bigint, last_change_id bigint"
+)
 
 
 class Ingested(NamedTuple):
-    """Every input record is in exactly one of these; the rejected ones carry a ``reject_reason``."""
+    """The two stored tables of a load; the rejected records carry a ``reject_reason``."""
 
     accepted: DataFrame
     rejected: DataFrame
 
 
 def read_order_files(spark: SparkSession, files: str, **faults: Column) -> DataFrame:
-    """Parse CSV files of orders, once, adding as ``reject_reason`` either ``unreadable`` or the first of ``faults``."""
+    """Parse CSV files of orders, adding as ``reject_reason`` either ``unreadable`` or the first of ``faults``.
+
+    Spark parses only the columns that a query uses and would overlook faults in the others, so store
+    the result before selecting from it.
+    """
     unreadable = F.col(UNPARSED).isNotNull() | F.col("order_id").isNull() | F.col("ts").isNull()
     orders = read_csv(spark, files, schema_of("purchases"))
-    return materialize(orders.withColumn("reject_reason", first_reason(unreadable=unreadable, **faults)))
+    return orders.withColumn("reject_reason", first_reason(unreadable=unreadable, **faults))
 
 
 def ingest_order_files(spark: SparkSession, files: str, output: str) -> Ingested:
-    """Load CSV files of orders into ``orders``, and the unusable ones into ``order_quarantine``."""
+    """Load CSV files of orders: each record ends up either in ``orders`` or in ``order_quarantine``."""
     amount, rejected = F.col("amount_cents"), F.col("reject_reason").isNotNull()
-    orders = read_order_files(
-        spark,
-        files,
-        no_user=F.col("user_id").isNull(),
-        no_status=F.col("status").isNull(),
-        no_amount=amount.isNull(),
-        negative_amount=amount < 0,
-    )
-    return Ingested(
-        publish(orders.where(~rejected).drop(UNPARSED, "reject_reason"), output, "orders"),
-        publish(orders.where(rejected), output, "order_quarantine"),
-    )
+    faults = {
+        "no_user": F.col("user_id").isNull(),
+        "no_status": F.col("status").isNull(),
+        "no_amount": amount.isNull(),
+        "negative_amount": amount < 0,
+    }
+    records = materialize(read_order_files(spark, files, **faults))
+    accepted = records.where(~rejected).drop(UNPARSED, "reject_reason")
+    return Ingested(*publish_all(output, orders=accepted, order_quarantine=records.where(rejected)))
 
 
 def clean_changes(changes: DataFrame, output: str) -> Ingested:
@@ -52,7 +55,7 @@ def clean_changes(changes: DataFrame, output: str) -> Ingested:
     orphans = changes.where(F.col("order_id").isNull()).distinct().withColumn("reject_reason", F.lit("no_order_id"))
     records = changes.select("order_id", "change_id", "op", "user_id", "ts_text", "status_text", "amount_text")
     latest = clean_records(records, CHANGE_FIELDS, ["order_id"], ["change_id"])
-    return Ingested(publish(latest, output, "latest_changes"), publish(orphans, output, "orphan_changes"))
+    return Ingested(*publish_all(output, latest_changes=latest, orphan_changes=orphans))
 
 
 def merge_changes(orders: DataFrame, changes: DataFrame, output: str) -> DataFrame:

@@ -24,7 +24,7 @@ from metricloom.operators.regression import (
 from metricloom.operators.significance import ALPHA
 from metricloom.sources.files import read_table
 from metricloom.sources.schemas import check_table
-from metricloom.sources.tables import publish
+from metricloom.sources.tables import publish, publish_all
 
 _log = logging.getLogger(__name__)
 
@@ -32,26 +32,28 @@ _log = logging.getLogger(__name__)
 def study_prices(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Rank all features of ``cars`` by how much of the price they explain beyond the others.
 
-    Writes ``cars_left_out`` (a count per first reason), ``price_coefficients``, ``price_fit`` and ``price_drivers``.
+    Writes ``cars_left_out`` (a count per first reason), ``price_coefficients``, ``price_fit`` and ``feature_ranking``.
     """
     cars = with_folded_brand(read_table(spark, data_dir, "cars"))
     features = (*NUMBERS, *CATEGORIES)
     reason = first_reason(no_price=finite(PRICE).isNull(), **{f"no_{name}": F.col(name).isNull() for name in features})
-    publish(cars.groupBy(reason.alias("reason")).agg(F.count("*").alias("cars")).dropna(), output, "cars_left_out")
+    left_out = cars.groupBy(reason.alias("reason")).agg(F.count("*").alias("cars")).dropna()
 
     # Brands are typed by hand, so their spellings grow with the data and cannot each have a column.
     usable = complete_cases(cars, [*NUMBERS, PRICE], CATEGORIES)
     moments = absorb(gather_moments(usable, [*NUMBERS, PRICE], LISTED_CATEGORIES), usable, "brand")
     full = moments.fit(PRICE, features)
     brands = absorbed_effects(usable, PRICE, full, "brand")
-    publish(coefficient_table(spark, full).unionByName(brands, allowMissingColumns=True), output, "price_coefficients")
-    publish(fit_summary(spark, full), output, "price_fit")
-
     ranking = rank_features(spark, moments, PRICE, features)
-    ranking = ranking.withColumns(
-        {"affects_price": F.col("p_value") < ALPHA, "driver_rank": F.col("rank")}
-    ).drop("rank")
-    return publish(ranking, output, "price_drivers")
+    ranking = ranking.withColumns({"affects_price": F.col("p_value") < ALPHA, "driver_rank": F.col("rank")})
+    stored_ranking, *_ = publish_all(
+        output,
+        feature_ranking=ranking.drop("rank"),
+        price_coefficients=coefficient_table(spark, full).unionByName(brands, allowMissingColumns=True),
+        price_fit=fit_summary(spark, full),
+        cars_left_out=left_out,
+    )
+    return stored_ranking
 
 
 def encode_cars(cars: DataFrame, output: str) -> DataFrame:
@@ -73,12 +75,13 @@ def fit_price_model(cars: DataFrame, output: str, categories: Sequence[str] = LI
     fit = gather_moments(usable, [*NUMBERS, PRICE], categories).fit(PRICE, (*NUMBERS, *categories))
     if fit.n and fit.collinear:
         _log.warning("no unique price model; collinear terms: %s", ", ".join(term.name for term in fit.collinear))
-    publish(fit_summary(spark, fit), output, "price_fit")
-    return publish(coefficient_table(spark, fit).where(F.lit(fit.unique)), output, "price_coefficients")
+    coefficients = coefficient_table(spark, fit).where(F.lit(fit.unique))
+    saved, _ = publish_all(output, price_coefficients=coefficients, price_fit=fit_summary(spark, fit))
+    return saved
 
 
 def evaluate_price_model(cars: DataFrame, holdout_from: date, output: str) -> DataFrame:
-    """Fit the numeric features on the cars listed before ``holdout_from``; report the saved model's errors per ``split``."""
+    """Fit the numbers of the cars listed before ``holdout_from``; report the saved model's errors per ``split``."""
     in_training = F.col("listed_on") < holdout_from
     model = LinearModel.from_table(fit_price_model(cars.where(in_training), output, categories=()))
     scored = cars.withColumns(
@@ -96,9 +99,7 @@ def price_new_listings(cars: DataFrame, new_from: date, output: str) -> DataFram
     cars = check_table(cars, "cars")
     is_new = F.col("listed_on") >= new_from
     ranges, terms = PriceModel.train(cars.where(~is_new)).to_tables(cars.sparkSession)
-    model = PriceModel.from_tables(
-        publish(ranges, output, "price_model_ranges"), publish(terms, output, "price_model_terms")
-    )
+    model = PriceModel.from_tables(*publish_all(output, price_model_ranges=ranges, price_model_terms=terms))
     predicted = publish(
         model.score(cars.where(is_new)).select("car_id", PRICE, "predicted_price"), output, "predicted_prices"
     )

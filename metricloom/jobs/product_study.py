@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from metricloom.functions.numbers import ratio
 from metricloom.functions.periods import period_start
 from metricloom.operators.acquisition import INSTALL_FUNNEL, first_installs, in_app
-from metricloom.operators.activity import measure
 from metricloom.operators.cohorts import retention_by_age
 from metricloom.operators.funnels import follow_steps, funnel_conversion
 from metricloom.operators.grids import complete
 from metricloom.runtime import materialize
 from metricloom.sources.files import read_table
-from metricloom.sources.tables import publish
+from metricloom.sources.tables import publish, publish_all
 
 _STEP_COUNTS = {"viewed": "view_item", "carted": "add_to_cart", "bought": "purchase"}
 
@@ -28,19 +27,19 @@ def study_product(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     (start_ts, _), *steps = INSTALL_FUNNEL.items()
     users = follow_steps(first_installs(events), start_ts, events, dict(steps))
     users = materialize(users.withColumn("month", period_start(start_ts, "month")))
+    visits = materialize(in_app(events).select("user_id", period_start("ts", "month").alias("ts")).distinct())
+    (last_month,) = visits.agg(F.max("ts")).first()
 
-    active = measure(in_app(events).withColumn("month", period_start("ts", "month")), ["users"], ["month"])
+    active = visits.groupBy(F.col("ts").alias("month")).agg(F.count("*").alias("mau"))
     installs = users.groupBy("month").agg(F.count("*").alias("installs"))
-    audience = publish(
-        complete(active.withColumnRenamed("users", "mau"), installs, ["installs"]), output, "monthly_audience"
+    parts = publish_all(
+        output,
+        monthly_audience=complete(active, installs, ["installs"]),
+        install_cohorts=retention_by_age(visits, "month", last_month, users.withColumnRenamed(start_ts, "ts")),
+        install_funnel=funnel_conversion(users, INSTALL_FUNNEL, ["month"]),
+        channel_ranking=_rank_channels_by_month(users),
     )
-
-    (last_month,) = audience.agg(F.max("month")).first()
-    anchors = users.select("user_id", F.col(start_ts).alias("ts"))
-    cohorts = publish(retention_by_age(in_app(events), "month", last_month, anchors), output, "install_cohorts")
-    funnel = publish(funnel_conversion(users, INSTALL_FUNNEL, ["month"]), output, "install_funnel")
-    channels = publish(_rank_channels_by_month(users), output, "channel_ranking")
-    return publish(_overview(audience, cohorts, funnel, channels), output, "product_overview")
+    return publish(_overview(*parts), output, "product_overview")
 
 
 def _rank_channels_by_month(users: DataFrame) -> DataFrame:

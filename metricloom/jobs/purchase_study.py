@@ -9,28 +9,39 @@ from metricloom.functions.periods import DAY, in_span, period_start
 from metricloom.jobs.orders import read_order_files
 from metricloom.operators.cohorts import retention_by_age
 from metricloom.operators.purchases import buyers_orders, summarize_purchases
-from metricloom.operators.rfm import segment_buyers
-from metricloom.sources.tables import publish
+from metricloom.operators.rfm import cluster_buyers, segment_buyers
+from metricloom.sources.schemas import check_table
+from metricloom.sources.tables import publish, publish_all
 
 
 def study_purchases(spark: SparkSession, files: str, as_of: date, output: str) -> DataFrame:
     """Analyse the orders placed before ``as_of`` in a folder of CSV files; return the overview by cohort and segment.
 
-    Writes ``orders_set_aside``, ``purchase_summary``, ``cohort_retention``, ``rfm_segments`` and
-    ``purchase_overview``. Orders without a user count as sales, but are set aside from the rest.
+    Writes ``parsed_orders``, ``orders_set_aside``, ``purchase_summary``, ``cohort_retention``,
+    ``rfm_segments`` and ``purchase_overview``. Orders without a user count as sales, but are set aside
+    from the analyses of buyers.
     """
     reason = F.col("reject_reason")
-    orders = read_order_files(spark, files, no_user=F.col("user_id").isNull())
-    publish(orders.where(reason.isNotNull()), output, "orders_set_aside")
-
+    orders = publish(read_order_files(spark, files, no_user=F.col("user_id").isNull()), output, "parsed_orders")
     placed = orders.where(~reason.eqNullSafe("unreadable") & in_span("ts", end=as_of))
-    publish(summarize_purchases(placed), output, "purchase_summary")
     bought = buyers_orders(placed)
-    publish(retention_by_age(bought, "month", as_of - DAY), output, "cohort_retention")
-    segments = publish(segment_buyers(bought, as_of), output, "rfm_segments")
+    segments, *_ = publish_all(
+        output,
+        rfm_segments=segment_buyers(bought, as_of),
+        cohort_retention=retention_by_age(bought, "month", as_of - DAY),
+        purchase_summary=summarize_purchases(placed),
+        orders_set_aside=orders.where(reason.isNotNull()),
+    )
     return publish(_overview(bought, segments), output, "purchase_overview")
 
 
+def learn_buyer_clusters(orders: DataFrame, as_of: date, output: str, k: int = 5) -> DataFrame:
+    """Cluster the buyers by their RFM values. Writes ``buyer_clusters``, and ``cluster_centres`` with the sizes."""
+    members, centres = cluster_buyers(buyers_orders(check_table(orders, "purchases")), as_of, k)
+    stored_members, _ = publish_all(output, buyer_clusters=members, cluster_centres=centres)
+    return stored_members
+
+
 def _overview(orders: DataFrame, segments: DataFrame) -> DataFrame:
     cohort = F.array_min("months")
     buyers = orders.groupBy("user_id").agg(F.collect_set(period_start("ts", "month")).alias("months"))

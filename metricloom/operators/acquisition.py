@@ -112,7 +112,7 @@ def rank_channels(events: DataFrame, costs: DataFrame | None = None, rank_by: st
 
 
 def payback_by_age(events: DataFrame, costs: DataFrame, last_day: date, grain: Grain = "month") -> DataFrame:
-    """Per channel, install ``cohort`` and ``age``: revenue so far, and whether it covers the cohort period's spending."""
+    """Per channel, install ``cohort`` and ``age``: revenue so far, and whether it covers the cohort's costs."""
     installs = first_installs(events)
     purchases = _purchases_since(events, installs).select("user_id", "ts", "amount_cents")
     revenue = revenue_by_age(purchases, grain, last_day, installs.withColumnRenamed("install_ts", "ts"), ["channel"])

@@ -29,7 +29,7 @@ def retention_by_age(
 def revenue_by_age(
     orders: DataFrame, grain: Grain, last_day: date, anchors: DataFrame | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per ``cohort`` and ``age``: the period's ``amount_cents``, their running sum, and that sum per original member."""
+    """Per ``cohort`` and ``age``: the period's ``amount_cents``, their running sum, and that sum per member."""
     so_far = Window.partitionBy("cohort", *by).orderBy("age")
     return (
         _cohort_cells(orders, F.col("amount_cents"), grain, last_day, anchors, by)

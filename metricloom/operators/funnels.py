@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.numbers import ratio
 from metricloom.operators.joins import spread_join
+from metricloom.operators.ranking import QUARTILES, exact_quantile, value_ranks
 
 
 def events_of(events: DataFrame, event_type: str) -> DataFrame:
@@ -58,3 +60,18 @@ def funnel_conversion(progress: DataFrame, steps: Mapping[str, str], by: Sequenc
     )
     counts = progress.groupBy(*by).agg(*(F.count(name).alias(name) for name in steps))
     return counts.select(*by, F.inline(F.array(*rows)))
+
+
+def step_durations(progress: DataFrame, steps: Mapping[str, str]) -> DataFrame:
+    """Per later ``step`` that anyone reached: its ``users`` and the exact quartiles of the seconds it took them."""
+    waits = (
+        F.struct(
+            F.lit(number).alias("step"),
+            F.lit(steps[reached]).alias("step_name"),
+            (F.col(reached) - F.col(previous)).cast("decimal(20,6)").cast("double").alias("seconds"),
+        )
+        for number, (previous, reached) in enumerate(pairwise(steps), start=2)
+    )
+    ranks = value_ranks(progress.select(F.inline(F.array(*waits))), "seconds", ["step", "step_name"])
+    quartiles = (exact_quantile("seconds", share).alias(f"{name}_seconds") for name, share in QUARTILES.items())
+    return ranks.groupBy("step", "step_name").agg(F.sum("rows").alias("users"), *quartiles)

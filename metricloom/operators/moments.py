@@ -68,6 +68,10 @@ class LeastSquares:
     def r2(self) -> float | None:
         return 1 - self.residual_squares / self.total_squares if self.total_squares else None
 
+    @property
+    def rmse(self) -> float | None:
+        return (self.residual_squares / self.n) ** 0.5 if self.n else None
+
     def standard_errors(self) -> np.ndarray:
         """The classical standard errors of the intercept and then of each slope."""
         of_intercept = 1 / self.n + self.means @ self.inverse_scatter @ self.means

@@ -24,6 +24,8 @@ _MAX_PASSES = 60
 # kept there, so that the Hessian stays invertible.
 _HUBER_TAIL_CURVATURE = 1e-4
 _HUBER_TOLERANCE = 1e-11
+# A threshold under this share of the target's standard deviation is only rounding noise.
+_ZERO_THRESHOLD = 1e-9
 _LOGISTIC_TOLERANCE = 1e-9
 # When outcomes can be separated, the curvature along the separating direction dies away.
 _VANISHED_CURVATURE = 1e-11
@@ -102,7 +104,7 @@ def fit_huber(rows: DataFrame, target: str, features: Sequence[str], width: floa
         return literal_table(rows.sparkSession, [], schema)
     residuals = rows.select(F.abs(F.col(target) - LinearModel.of(plain).prediction()).alias("residual"))
     threshold = width * value_ranks(residuals, "residual").agg(exact_quantile("residual", 0.5)).first()[0]
-    if threshold <= 1e-12 * (plain.total_squares / plain.n) ** 0.5:
+    if threshold <= _ZERO_THRESHOLD * (plain.total_squares / plain.n) ** 0.5:
         return literal_table(rows.sparkSession, [], schema)
 
     def huber(prediction: Column) -> Loss:

@@ -14,6 +14,7 @@ from metricloom.functions.numbers import ratio, total
 from metricloom.functions.periods import DAY, Moment, day_of, in_span
 from metricloom.operators.counting import count_unique
 from metricloom.operators.grids import complete, each_dimension, fill_gaps
+from metricloom.operators.joins import spread_join
 from metricloom.operators.significance import ALPHA, adjust_p_values, t_test, with_proportion_test
 from metricloom.operators.splits import SAMPLE_RATIO_ALPHA
 from metricloom.operators.users import facts_since
@@ -41,6 +42,14 @@ def with_revenue(units: DataFrame, payments: DataFrame, end: Moment | None = Non
     return complete(units, spent, ["revenue_cents"]).fillna({"paid": False})
 
 
+def with_event_counts(units: DataFrame, events: DataFrame) -> DataFrame:
+    """Add how many of the user's ``events`` came before the assignment (``events_before``) and ``events_since``."""
+    identified = events.where(F.col("user_id").isNotNull()).select("user_id", "ts", "event_id")
+    since, event = F.col("ts") >= F.col("assigned_ts"), F.col("event_id")
+    ids = {"events_before": F.when(~since, event), "events_since": F.when(since, event)}
+    return complete(units, count_unique(spread_join(identified, units, ["user_id"]), ids, _UNIT), list(ids))
+
+
 def revenue_metrics(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     """From ``with_revenue``: users, payers, revenue, conversion, and revenue per user and per payer."""
     sums = outcomes.groupBy(*by).agg(
@@ -138,6 +147,33 @@ def daily_progress(units: DataFrame, payments: DataFrame, last_day: date) -> Dat
     )
 
 
+def renewal_curves(units: DataFrame, payments: DataFrame, end: date, cycle_days: int = 30) -> DataFrame:
+    """Per arm and billing ``cycle``: the ``subscribers`` who were due, those ``charged`` in it, and their share.
+
+    Cycle 0 is a user's first charge since the assignment, and each charge belongs to the cycle whose
+    due date is nearest. A later cycle counts for a user only if all of it lies before ``end``, so
+    recent subscribers do not look like quitters.
+    """
+    charges = _payments(units, payments.where(F.col("amount_cents") > 0), end)
+    subscribers = charges.groupBy(*_UNIT, "arm").agg(F.collect_set(day_of("ts")).alias("days"))
+
+    def cycle_of(day: Column) -> Column:
+        return F.floor(F.datediff(day, "first_day") / cycle_days + 0.5)
+
+    observed = F.sequence(F.lit(0), F.greatest(cycle_of(F.lit(end)) - 1, F.lit(0)))
+    return (
+        subscribers.withColumn("first_day", F.array_min("days"))
+        .withColumn("paid_cycles", F.transform("days", cycle_of))
+        .withColumn("cycle", F.explode(observed))
+        .groupBy("experiment", "arm", "cycle")
+        .agg(
+            F.count("*").alias("subscribers"),
+            F.count_if(F.array_contains("paid_cycles", F.col("cycle"))).alias("charged"),
+        )
+        .withColumn("renewal_rate", ratio("charged", "subscribers"))
+    )
+
+
 def judge_experiment(
     outcomes: DataFrame, value: str, control_arms: Sequence[str], test_arm: str, sample_ratio_p: float | None
 ) -> DataFrame:

@@ -1,14 +1,15 @@
 """The features of a car listing, and a model that puts a fair price on any car."""
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.numbers import finite
 from metricloom.functions.text import folded
-from metricloom.operators.moments import gather_moments
+from metricloom.operators.moments import LeastSquares, gather_moments
+from metricloom.operators.profiling import profile_columns
 from metricloom.operators.regression import LinearModel, complete_cases
 from metricloom.runtime import literal_table
 
@@ -21,7 +22,8 @@ CATEGORIES = ("brand", *LISTED_CATEGORIES)
 # A percent more of these adds a fixed percentage to the price; the other numbers act per unit.
 _PROPORTIONAL = ("horsepower", "engine_cc", "weight_kg", "length_mm")
 _MODELLED_LEVELS = 500
-_OUTLIER_MEDIANS = 6
+_FENCE_WIDTH = 8
+_OUTLIER_ERRORS = 2.5
 
 
 class PlausibleRange(NamedTuple):
@@ -54,13 +56,14 @@ class PriceModel:
         ranges = _plausible_ranges(priced)
         inputs = _pool_rare_levels(_model_inputs(priced, ranges)).withColumn(PRICE, F.asinh(PRICE))
 
-        def fitted(rows: DataFrame) -> LinearModel:
-            fit = gather_moments(rows, [*NUMBERS, PRICE], CATEGORIES).fit(PRICE, (*NUMBERS, *CATEGORIES))
-            return LinearModel.of(fit) if fit.n else LinearModel({})
+        def fitted(rows: DataFrame) -> LeastSquares:
+            return gather_moments(rows, [*NUMBERS, PRICE], CATEGORIES).fit(PRICE, (*NUMBERS, *CATEGORIES))
 
-        miss = F.abs(F.col(PRICE) - fitted(inputs).prediction())
-        (usual_miss,) = inputs.agg(F.percentile_approx(miss, 0.5)).first()
-        return cls(ranges, fitted(inputs.where(miss <= _OUTLIER_MEDIANS * F.lit(usual_miss))))
+        fit = fitted(inputs)
+        if fit.leaves_error:
+            miss = F.abs(F.col(PRICE) - LinearModel.of(fit).prediction())
+            fit = fitted(inputs.where(miss <= _OUTLIER_ERRORS * fit.rmse))
+        return cls(ranges, LinearModel.of(fit))
 
     @classmethod
     def from_tables(cls, ranges: DataFrame, coefficients: DataFrame) -> "PriceModel":
@@ -90,13 +93,15 @@ class PriceModel:
 
 
 def _plausible_ranges(cars: DataFrame) -> dict[str, PlausibleRange]:
-    """Each number's 1st to 99th percentile, widened on both sides by its own length."""
-    names = [*NUMBERS, PRICE]
-    percentiles = cars.agg(*(F.percentile_approx(finite(name), [0.01, 0.5, 0.99], 1000) for name in names)).first()
-    limits = (found or (0.0, 0.0, 0.0) for found in percentiles)
-    return {
-        name: PlausibleRange(2 * low - high, median, 2 * high - low) for name, (low, median, high) in zip(names, limits)
-    }
+    """Each number's observed range, cut back to far fences around its exact quartiles if these differ."""
+
+    def plausible(column: Row) -> PlausibleRange:
+        reach = _FENCE_WIDTH * (column.q3 - column.q1) or math.inf
+        low, high = max(column.q1 - reach, column.min_value), min(column.q3 + reach, column.max_value)
+        return PlausibleRange(low, column.median, high)
+
+    profile = profile_columns(cars, [*NUMBERS, PRICE]).fillna(0.0)
+    return {column.column_name: plausible(column) for column in profile.collect()}
 
 
 def _model_inputs(cars: DataFrame, ranges: dict[str, PlausibleRange]) -> DataFrame:

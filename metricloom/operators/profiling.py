@@ -9,11 +9,9 @@ from pyspark.sql.types import NumericType
 
 from metricloom.functions.numbers import finite, ratio, total, varies
 from metricloom.operators.grids import complete
-from metricloom.operators.ranking import exact_quantile, rank_counts
+from metricloom.operators.ranking import QUARTILES, exact_quantile, rank_counts
 from metricloom.runtime import literal_table, materialize
 
-QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``column_name``: present, missing and distinct values, and for numbers their exact distribution.

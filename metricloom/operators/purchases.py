@@ -76,7 +76,7 @@ def best_sellers(lines: DataFrame, orders: DataFrame, k: int = 10) -> DataFrame:
 def order_value_quantiles(
     orders: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), grain: Grain = "month", accuracy: int = 10_000
 ) -> DataFrame:
-    """Per period and ``percent``, an order value whose rank is off by at most ``orders / accuracy``; nothing is sorted."""
+    """Per period and ``percent``, an order value whose rank is off by at most ``orders / accuracy``."""
     quantiles = F.percentile_approx("amount_cents", [percent / 100 for percent in percents], accuracy)
     return (
         orders.dropna(subset="amount_cents")

@@ -12,7 +12,7 @@ from metricloom.operators.counting import bit_of, word_of
 
 
 def audit_log(log: DataFrame, user: str = "user_id", late_after: timedelta = 2 * HOUR) -> DataFrame:
-    """Per ``arrival_day``: rows, events and repeats, and the events that lack a user, came late or predate their time."""
+    """Per ``arrival_day``: rows, events and repeats, and the events with no user, a delay or a fast clock."""
     delay = F.col("delay")
     words = (
         log.withColumn("delay", F.col("received_at") - F.col("ts"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from metricloom.functions.distributions import f_p_value, t_p_value
 from metricloom.functions.numbers import add_up, finite, or_zero, ratio, varies
 from metricloom.operators.moments import LeastSquares, Moments, Term, category_levels
+from metricloom.operators.ranking import with_quantile_scores
 from metricloom.operators.significance import ALPHA
 from metricloom.runtime import literal_table
 
@@ -27,7 +28,8 @@ class LinearModel:
 
     @classmethod
     def of(cls, fit: LeastSquares) -> "LinearModel":
-        return cls(dict(zip([INTERCEPT, *fit.terms], [fit.intercept, *fit.slopes.tolist()])))
+        """The model of a fit; one fitted to no rows has no coefficients and predicts null."""
+        return cls(dict(zip([INTERCEPT, *fit.terms], [fit.intercept, *fit.slopes.tolist()])) if fit.n else {})
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "LinearModel":
@@ -80,7 +82,7 @@ def coefficient_table(spark: SparkSession, fit: LeastSquares) -> DataFrame:
 
     The last three are null if the terms are collinear or the fit leaves no error to measure them by.
     """
-    coefficients = LinearModel.of(fit).coefficients if fit.n else {}
+    coefficients = LinearModel.of(fit).coefficients
     errors = fit.standard_errors().tolist() if fit.unique and fit.leaves_error else [None] * len(coefficients)
     rows = (
         (term.name, *term, fit.n, coefficient, error)
@@ -104,13 +106,12 @@ def absorbed_effects(rows: DataFrame, target: str, fit: LeastSquares, category:
 
 def fit_summary(spark: SparkSession, fit: LeastSquares) -> DataFrame:
     """One row on how well a model fits, naming the terms that are exactly collinear."""
-    rmse = (fit.residual_squares / fit.n) ** 0.5 if fit.n else None
-    row = (fit.n, fit.rank, fit.r2, rmse, [term.name for term in fit.collinear])
+    row = (fit.n, fit.rank, fit.r2, fit.rmse, [term.name for term in fit.collinear])
     return literal_table(spark, [row], "n bigint, rank bigint, r2 double, rmse double, collinear_terms array<string>")
 
 
 def prediction_errors(scored: DataFrame, target: str, prediction: str, terms: int, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, over the ``n`` rows that have both values: RMSE, MAE, and R-squared plain and adjusted for ``terms``."""
+    """Per group, over the ``n`` rows with both values: RMSE, MAE, and R-squared, also adjusted for ``terms``."""
     error, n = F.col(target) - F.col(prediction), F.col("n")
     errors = (
         complete_cases(scored, [target, prediction])
@@ -125,6 +126,26 @@ def prediction_errors(scored: DataFrame, target: str, prediction: str, terms: in
     return errors.withColumn("adjusted_r2", F.when(n > terms, 1 - (1 - F.col("r2")) * ratio(n - 1, n - terms)))
 
 
+def residuals_by_band(rows: DataFrame, target: str, model: LinearModel, bands: int = 10) -> DataFrame:
+    """The residuals in each quantile ``band`` of the prediction.
+
+    Means that curve show that the target is not linear in the features; deviations that widen show
+    that classical standard errors are too optimistic.
+    """
+    scored = rows.select(model.prediction().alias("predicted"), target).dropna()
+    residual = F.col(target) - F.col("predicted")
+    return (
+        with_quantile_scores(scored, {"band": "predicted"}, bands)
+        .groupBy("band")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("predicted").alias("mean_predicted"),
+            F.avg(residual).alias("mean_residual"),
+            F.stddev_samp(residual).alias("residual_sd"),
+        )
+    )
+
+
 def variance_inflation(spark: SparkSession, moments: Moments, features: Sequence[str]) -> DataFrame:
     """How well the other numeric features explain each one (``r2``), and by what factor that inflates its variance."""
 

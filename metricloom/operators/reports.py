@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions import ColumnOrName, as_column
+from metricloom.functions import ColumnOrName
 from metricloom.functions.periods import DAY, day_of, in_span
 from metricloom.operators.series import DAY_AND_WEEK, bucket_metrics, compare_periods
 
@@ -82,7 +82,7 @@ def figures_text(service: str, **figures: ColumnOrName) -> Column:
 
 def number_text(value: ColumnOrName) -> Column:
     """A figure for people to read: whole numbers in full, others to four decimals, null as ``n/a``."""
-    value = as_column(value)
+    value = F.round(value, 4)
     return (
         F.when(value.isNull(), "n/a")
         .when(value == F.floor(value), value.cast("bigint").cast("string"))

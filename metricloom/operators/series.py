@@ -69,3 +69,9 @@ def compare_periods(daily: DataFrame, keys: Sequence[str], lags: Mapping[str, in
         .withColumns({f"diff_{name}": F.col("value") - F.col(f"{name}_before") for name in lags})
         .withColumns({f"change_{name}": ratio(f"diff_{name}", f"{name}_before") for name in lags})
     )
+
+
+def weekly_rhythm(series: DataFrame, keys: Sequence[str] = ("metric",)) -> DataFrame:
+    """The ``typical`` (median) and ``peak`` value of each series per ``weekday``, Monday being 1, and ``hour``."""
+    slots = series.groupBy(*keys, (F.weekday("bucket") + 1).alias("weekday"), F.hour("bucket").alias("hour"))
+    return slots.agg(F.median("value").alias("typical"), F.max("value").alias("peak"))

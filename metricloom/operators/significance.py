@@ -4,7 +4,8 @@ Two-sample tests take a boolean ``in_test``: true for the test side, false for t
 null for units outside the comparison. A statistic is null where the data cannot define it.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,17 @@ from metricloom.operators.ranking import make_monotone, value_ranks
 from metricloom.runtime import materialize
 
 ALPHA = 0.05
+# Normal quantiles for a two-sided 95% interval and for 80% power.
 Z_95 = 1.959964
+Z_POWER = 0.841621
+
+_ROUNDING_NOISE = 1e-14
+
+
+class _Sample(NamedTuple):
+    n: Column
+    mean: Column
+    variance: Column
 
 
 def side_of(control: Collection[str], test: Collection[str], arm: str = "arm") -> Column:
@@ -26,12 +37,47 @@ def side_of(control: Collection[str], test: Collection[str], arm: str = "arm") -
 
 def compare_means(units: DataFrame, in_test: Column, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group, ``n_``, ``mean_`` and ``variance_`` of ``control`` and ``test``, and the ``diff`` of the means."""
-    sides = units.select(
-        *by, F.when(~in_test, F.col(value)).alias("control"), F.when(in_test, F.col(value)).alias("test")
-    )
-    figures = {"n": F.count, "mean": F.avg, "variance": sample_variance}
-    moments = [figure(side).alias(f"{name}_{side}") for name, figure in figures.items() for side in ("control", "test")]
-    return sides.groupBy(*by).agg(*moments).withColumn("diff", F.col("mean_test") - F.col("mean_control"))
+
+    def moments(side: Column) -> _Sample:
+        observed = F.when(side, F.col(value))
+        return _Sample(F.count(observed), F.avg(observed), sample_variance(observed))
+
+    return _compare_sides(units, in_test, moments, by)
+
+
+def compare_ratios(
+    units: DataFrame, in_test: Column, numerator: str, denominator: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``compare_means`` for a ratio of two sums, such as all likes over all views.
+
+    A user's views are not independent trials, so the variance is that of the users' two totals,
+    carried over to the ratio by the delta method (Deng, Knoblich and Lu 2018).
+    """
+
+    def moments(side: Column) -> _Sample:
+        top, bottom = F.when(side, F.col(numerator)), F.when(side, F.col(denominator))
+        overall = ratio(F.sum(top), F.sum(bottom))
+        return _Sample(F.count(top), overall, ratio(_variance_beyond(top, overall, bottom), F.pow(F.avg(bottom), 2)))
+
+    return _compare_sides(units.dropna(subset=[numerator, denominator]), in_test, moments, by)
+
+
+def compare_adjusted_means(
+    units: DataFrame, in_test: Column, value: str, covariate: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``compare_means``, after subtracting what a ``covariate`` from before the experiment predicts.
+
+    The treatment cannot have moved the covariate, so the difference keeps its meaning and only its
+    variance shrinks (CUPED; Deng, Xu, Kohavi and Walker 2013).
+    """
+    slope = or_zero(ratio(F.covar_samp(value, covariate), sample_variance(covariate)))
+
+    def moments(side: Column) -> _Sample:
+        observed, earlier = F.when(side, F.col(value)), F.when(side, F.col(covariate))
+        adjusted = F.avg(observed) - slope * (F.avg(earlier) - F.avg(covariate))
+        return _Sample(F.count(observed), adjusted, _variance_beyond(observed, slope, earlier))
+
+    return _compare_sides(units.where(in_test.isNotNull()).dropna(subset=[value, covariate]), in_test, moments, by)
 
 
 def with_t_test(means: DataFrame, pooled: Column | bool = False) -> DataFrame:
@@ -62,6 +108,19 @@ def t_test(units: DataFrame, in_test: Column, value: str, by: Sequence[str] = ()
     return with_t_test(compare_means(units, in_test, value, by), pooled)
 
 
+def with_sensitivity(means: DataFrame, lift: float) -> DataFrame:
+    """Add to ``compare_means`` what its test can show at the 5% level with 80% power.
+
+    That is the ``detectable_diff`` with the present sides, its share of the control mean
+    (``detectable_lift``), and the ``users_per_side`` that a relative ``lift`` would take.
+    """
+    variance0, variance1, mean = F.col("variance_control"), F.col("variance_test"), F.abs("mean_control")
+    detectable = (Z_95 + Z_POWER) * F.sqrt(ratio(variance0, "n_control") + ratio(variance1, "n_test"))
+    needed = F.ceil(ratio((Z_95 + Z_POWER) ** 2 * (variance0 + variance1), F.pow(lift * mean, 2)))
+    figures = {"detectable_diff": detectable, "detectable_lift": ratio(detectable, mean), "users_per_side": needed}
+    return means.withColumns(figures).drop("variance_control", "variance_test")
+
+
 def with_proportion_test(counts: DataFrame, control: tuple[str, str], test: tuple[str, str]) -> DataFrame:
     """Compare two shares in each row, each given as the names of its ``(successes, trials)`` columns.
 
@@ -125,7 +184,8 @@ def independence_test(
         )
     )
     degrees = (F.count("*") - 1) * (F.sum("levels") - 1)
-    statistic = F.greatest(F.sum("in_arm") * (F.sum(F.col("weighted") / F.col("in_arm")) - 1), F.lit(0.0))
+    association = F.sum(F.col("weighted") / F.col("in_arm")) - 1
+    statistic = F.when(association > _ROUNDING_NOISE, F.sum("in_arm") * association).otherwise(0.0)
     return (
         arms.groupBy(*by)
         .agg(
@@ -180,3 +240,19 @@ def adjust_p_values(tests: DataFrame) -> DataFrame:
     )
     adjusted = make_monotone(scaled, "p_value", raised="p_holm", lowered="p_bh").select("p_value", "p_holm", "p_bh")
     return spread_join(tests, adjusted, ["p_value"], "left").select(*tests.columns, "p_holm", "p_bh")
+
+
+def _compare_sides(
+    units: DataFrame, in_test: Column, moments: Callable[[Column], _Sample], by: Sequence[str]
+) -> DataFrame:
+    sides = {"control": moments(~F.col("_in_test")), "test": moments(F.col("_in_test"))}
+    figures = (getattr(sides[side], name).alias(f"{name}_{side}") for name in _Sample._fields for side in sides)
+    compared = units.withColumn("_in_test", in_test).groupBy(*by).agg(*figures)
+    return compared.withColumn("diff", F.col("mean_test") - F.col("mean_control"))
+
+
+def _variance_beyond(value: Column, factor: Column, other: Column) -> Column:
+    """Aggregate: the sample variance of ``value - factor * other``, where ``factor`` is itself an aggregate."""
+    unrelated = sample_variance(value) + factor * factor * sample_variance(other)
+    variance = unrelated - 2 * factor * F.covar_samp(value, other)
+    return F.when((unrelated == 0) | (variance <= _ROUNDING_NOISE * unrelated), 0.0).otherwise(variance)

@@ -4,7 +4,8 @@ WITH members AS (
     FROM ($first_installs)
 ),
 spent AS (
-    SELECT $channel_name AS channel, date_trunc('month', cost_date)::DATE AS cohort, sum(cost_cents)::BIGINT AS cost_cents
+    SELECT $channel_name AS channel, date_trunc('month', cost_date)::DATE AS cohort,
+           sum(cost_cents)::BIGINT AS cost_cents
     FROM (SELECT DISTINCT * FROM channel_costs) GROUP BY ALL
 )
 SELECT channel, cohort, age_months, count(DISTINCT m.user_id) AS users, cost_cents,

@@ -9,7 +9,10 @@ installers AS (
 ),
 best AS (
     SELECT month, first(channel ORDER BY conversion DESC, installs DESC, channel) AS best_channel
-    FROM (SELECT month, channel, count(*) AS installs, count(purchase_ts) / count(*) AS conversion FROM installers GROUP BY ALL)
+    FROM (
+        SELECT month, channel, count(*) AS installs, count(purchase_ts) / count(*) AS conversion
+        FROM installers GROUP BY ALL
+    )
     GROUP BY month
 )
 SELECT month, mau, count(user_id) AS installs, count(retained_user) AS retained, count(view_ts) AS viewed,

@@ -1,18 +1,10 @@
-WITH starters AS (
-    SELECT user_id, coalesce(os, 'unknown') AS os, min(ts) AS opened, min(ts) + INTERVAL 72 HOUR AS deadline
-    FROM app_events LEFT JOIN app_users USING (user_id)
-    WHERE event_type = 'open' AND user_id IS NOT NULL GROUP BY ALL
-),
-counts AS (
-    SELECT os, [count(*), count(*) FILTER (s.ts <= deadline), count(*) FILTER (v.ts <= deadline),
-                count(*) FILTER (c.ts <= deadline), count(*) FILTER (p.ts <= deadline)] AS reached
-    FROM starters u
-    ASOF LEFT JOIN (FROM app_events WHERE event_type = 'search') s ON s.user_id = u.user_id AND opened < s.ts
-    ASOF LEFT JOIN (FROM app_events WHERE event_type = 'view_item') v ON v.user_id = u.user_id AND s.ts < v.ts
-    ASOF LEFT JOIN (FROM app_events WHERE event_type = 'add_to_cart') c ON c.user_id = u.user_id AND v.ts < c.ts
-    ASOF LEFT JOIN (FROM app_events WHERE event_type = 'purchase') p ON p.user_id = u.user_id AND c.ts < p.ts
-    GROUP BY os
+WITH counts AS (
+    SELECT coalesce(os, 'unknown') AS os, step,
+           ['open', 'search', 'view_item', 'add_to_cart', 'purchase'][step] AS step_name,
+           count(*) FILTER (times[step] <= deadline) AS users
+    FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS step FROM ($shopping_funnel)) LEFT JOIN app_users USING (user_id)
+    GROUP BY ALL
 )
-SELECT os, step, ['open', 'search', 'view_item', 'add_to_cart', 'purchase'][step] AS step_name, reached[step] AS users,
-       users / nullif(reached[step - 1], 0) AS from_previous, users / reached[1] AS from_start
-FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS step FROM counts)
+SELECT *, users / nullif(lag(users) OVER funnel, 0) AS from_previous, users / first(users) OVER funnel AS from_start
+FROM counts
+WINDOW funnel AS (PARTITION BY os ORDER BY step)

@@ -17,13 +17,13 @@ from metricloom.operators.acquisition import (
 )
 from metricloom.operators.attribution import attribute_conversions
 from metricloom.operators.cohorts import cohort_matrix, retention_by_age
-from metricloom.operators.funnels import events_of, funnel_conversion, funnel_progress
+from metricloom.operators.funnels import events_of, funnel_conversion, funnel_progress, step_durations
 from metricloom.operators.users import enrich_users
 from metricloom.plans.dates import AS_OF, LAST_DAY
 from metricloom.runtime import new_workspace
 from metricloom.sources.files import read_table, read_tables
 
-SHOPPING_FUNNEL = ("open", "search", "view_item", "add_to_cart", "purchase")
+SHOPPING_FUNNEL = {f"{step}_ts": step for step in ("open", "search", "view_item", "add_to_cart", "purchase")}
 
 
 def product_analytics_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +53,14 @@ def install_cohort_conversion(spark: SparkSession, data_dir: str, as_of: date =
 def purchase_funnel(spark: SparkSession, data_dir: str, within: timedelta = 72 * HOUR) -> DataFrame:
     """The ordered funnel from opening the app to buying, with the conversion at each step, per OS."""
     events, users = read_tables(spark, data_dir, "app_events", "app_users")
-    steps = {f"{event_type}_ts": event_type for event_type in SHOPPING_FUNNEL}
-    progress = enrich_users(funnel_progress(events, steps, within), users, ["os"], skewed=False)
-    return funnel_conversion(progress, steps, ["os"])
+    progress = enrich_users(funnel_progress(events, SHOPPING_FUNNEL, within), users, ["os"], skewed=False)
+    return funnel_conversion(progress, SHOPPING_FUNNEL, ["os"])
+
+
+def funnel_step_durations(spark: SparkSession, data_dir: str, within: timedelta = 72 * HOUR) -> DataFrame:
+    """How long users take for each step of the purchase funnel, to show where they hesitate."""
+    progress = funnel_progress(read_table(spark, data_dir, "app_events"), SHOPPING_FUNNEL, within)
+    return step_durations(progress, SHOPPING_FUNNEL)
 
 
 def attribute_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

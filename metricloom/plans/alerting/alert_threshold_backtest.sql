@@ -16,5 +16,8 @@ ranges AS (
 sides AS (SELECT *, CASE WHEN value > high + 1e-9 THEN 1 WHEN value < low - 1e-9 THEN -1 ELSE 0 END AS side FROM ranges)
 SELECT metric, baseline_hours, detector, count(*) AS scored, count(*) FILTER (side <> 0) AS anomalies,
        count(*) FILTER (side <> 0 AND side <> side_before) AS alerts
-FROM (SELECT *, lag(side, 1, 0) OVER (PARTITION BY metric, baseline_hours, detector ORDER BY bucket) AS side_before FROM sides)
+FROM (
+    SELECT *, lag(side, 1, 0) OVER (PARTITION BY metric, baseline_hours, detector ORDER BY bucket) AS side_before
+    FROM sides
+)
 GROUP BY ALL

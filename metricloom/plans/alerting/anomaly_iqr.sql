@@ -1,5 +1,6 @@
 WITH feed AS (
-    SELECT *, date_trunc('hour', ts) AS bucket FROM ($feed_with_profiles) WHERE day BETWEEN '2024-05-01' AND '2024-06-30'
+    SELECT *, date_trunc('hour', ts) AS bucket FROM ($feed_with_profiles)
+    WHERE day BETWEEN '2024-05-01' AND '2024-06-30'
 ),
 grid AS (SELECT region, unnest((SELECT list(bucket) FROM ($hours))) AS bucket FROM (SELECT DISTINCT region FROM feed)),
 series AS (

@@ -9,6 +9,9 @@ anomalous AS (
 )
 SELECT bucket, dimension, dimension_value, count(*) FILTER (days_back = 0) AS views,
        count(*) FILTER (days_back > 0) / 7 AS expected, (views - expected) / (actual - past / 7) AS contribution
-FROM (SELECT *, unnest(['gender', 'os', 'region']) AS dimension, unnest([gender, os, region]) AS dimension_value FROM counted)
+FROM (
+    SELECT *, unnest(['gender', 'os', 'region']) AS dimension, unnest([gender, os, region]) AS dimension_value
+    FROM counted
+)
 JOIN anomalous USING (bucket)
 GROUP BY bucket, dimension, dimension_value, actual, past

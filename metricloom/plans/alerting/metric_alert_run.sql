@@ -14,5 +14,6 @@ runs AS (
            list_append(arg_min([value, mean - 3 * sd, mean + 3 * sd], bucket), max_deviation) AS figures
     FROM anomalies GROUP BY metric, direction, run
 )
-SELECT metric, run_start, run_end, direction, max_deviation, $alert_text || '; largest deviation ' || shown[4] AS message
+SELECT metric, run_start, run_end, direction, max_deviation,
+       $alert_text || '; largest deviation ' || shown[4] AS message
 FROM (SELECT *, $figures_as_text AS shown FROM runs)

@@ -1,4 +1,6 @@
-WITH units AS (SELECT experiment, user_id, arm = 'a2' AS in_test, ctr AS value FROM ($viewer_ctr) WHERE arm IN ('a1', 'a2')),
+WITH units AS (
+    SELECT experiment, user_id, arm = 'a2' AS in_test, ctr AS value FROM ($viewer_ctr) WHERE arm IN ('a1', 'a2')
+),
 tests AS (
     SELECT experiment, $two_samples, welch_t ** 2 AS f_stat, 1 AS df1, welch_df AS df2
     FROM (SELECT *, unnest(range(200)) AS replicate FROM units)

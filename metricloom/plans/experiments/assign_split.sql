@@ -5,4 +5,5 @@ WITH plan AS (
 )
 SELECT experiment, user_id, ('0x' || md5(experiment || ':' || user_id)[:8])::BIGINT % buckets AS bucket, arm
 FROM app_users JOIN plan
-    ON ('0x' || md5(experiment || ':' || user_id)[:8])::BIGINT % buckets BETWEEN last_bucket - weight AND last_bucket - 1
+    ON ('0x' || md5(experiment || ':' || user_id)[:8])::BIGINT % buckets
+        BETWEEN last_bucket - weight AND last_bucket - 1

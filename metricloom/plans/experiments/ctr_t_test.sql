@@ -1,6 +1,9 @@
 WITH samples AS (
     SELECT $two_samples
-    FROM (SELECT arm = 'test' AS in_test, ctr AS value FROM ($viewer_ctr) WHERE experiment = 'feed_ranker' AND arm IN ('control', 'test'))
+    FROM (
+        SELECT arm = 'test' AS in_test, ctr AS value
+        FROM ($viewer_ctr) WHERE experiment = 'feed_ranker' AND arm IN ('control', 'test')
+    )
 ),
 methods AS (
     SELECT *, 'welch' AS method, welch_t AS t_stat, welch_df AS df2 FROM samples

@@ -10,8 +10,10 @@ grid AS (
 figures AS (
     SELECT arm, day,
            (SELECT count(*) FROM units WHERE arm = g.arm AND assigned_ts::DATE <= day) AS users,
-           (SELECT count(DISTINCT user_id) FROM billed WHERE arm = g.arm AND ts::DATE <= day AND amount_cents > 0) AS payers,
-           (SELECT coalesce(sum(amount_cents), 0) FROM billed WHERE arm = g.arm AND ts::DATE <= day)::BIGINT AS revenue_cents
+           (SELECT count(DISTINCT user_id) FROM billed WHERE arm = g.arm AND ts::DATE <= day AND amount_cents > 0)
+               AS payers,
+           (SELECT coalesce(sum(amount_cents), 0) FROM billed WHERE arm = g.arm AND ts::DATE <= day)::BIGINT
+               AS revenue_cents
     FROM grid g
 )
 SELECT *, revenue_cents / nullif(users, 0) AS arpu FROM figures

@@ -12,6 +12,8 @@ billed AS (
 SELECT experiment, user_id, arm, assigned_ts, arms_seen, coalesce(views, 0) AS views, coalesce(likes, 0) AS likes, ctr,
        coalesce(revenue, 0) AS revenue_cents, coalesce(positive, false) AS paid
 FROM units
-JOIN (SELECT experiment, user_id, count(DISTINCT arm) AS arms_seen FROM assignments GROUP BY ALL) USING (experiment, user_id)
+JOIN (
+    SELECT experiment, user_id, count(DISTINCT arm) AS arms_seen FROM assignments GROUP BY ALL
+) USING (experiment, user_id)
 LEFT JOIN in_feed USING (experiment, user_id)
 LEFT JOIN billed USING (experiment, user_id)

@@ -1,4 +1,6 @@
-WITH arms AS (SELECT arm, count(*) AS n, count(*) FILTER (paid) AS payers, payers / n AS rate FROM ($premium_users) GROUP BY arm),
+WITH arms AS (
+    SELECT arm, count(*) AS n, count(*) FILTER (paid) AS payers, payers / n AS rate FROM ($premium_users) GROUP BY arm
+),
 tests AS (
     SELECT base_arm, other_arm, coalesce(b.n, 0) AS n_base, coalesce(o.n, 0) AS n_other, b.rate AS rate_base,
            o.rate AS rate_other, o.rate - b.rate AS diff, (b.payers + o.payers) / (b.n + o.n) AS pooled,

@@ -16,7 +16,8 @@ comparisons AS (
     )
     SELECT *, (SELECT p_value FROM sample_ratio) AS srm_p FROM ($with_f_p_value)
 )
-SELECT control_arm, n0 AS n_control, n1 AS n_test, mean0 AS arpu_control, mean1 AS arpu_test, welch_t AS t_stat, p_value,
+SELECT control_arm, n0 AS n_control, n1 AS n_test, mean0 AS arpu_control, mean1 AS arpu_test, welch_t AS t_stat,
+       p_value,
        srm_p, CASE WHEN srm_p < 0.001 THEN 'invalid' WHEN p_value < 0.05 AND t_stat > 0 THEN 'success'
                    WHEN p_value < 0.05 THEN 'failure' ELSE 'inconclusive' END AS verdict
 FROM comparisons

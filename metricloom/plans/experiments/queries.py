@@ -5,22 +5,32 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.jobs.experiments import judge_price_experiment, validate_splitters
+from metricloom.jobs.experiments import judge_price_experiment, model_conversion, validate_splitters
 from metricloom.operators.activity import activity_log, measure
 from metricloom.operators.grids import complete
-from metricloom.operators.newton import fit_logistic
 from metricloom.operators.outcomes import (
     conversion_tests,
     daily_progress,
     feed_outcomes,
     post_effects,
+    renewal_curves,
     revenue_metrics,
     segment_effects,
+    with_event_counts,
     with_feed_outcomes,
     with_revenue,
 )
 from metricloom.operators.resampling import bootstrap_difference, resplit_tests
-from metricloom.operators.significance import compare_means, mann_whitney, side_of, with_t_test
+from metricloom.operators.series import to_long
+from metricloom.operators.significance import (
+    compare_adjusted_means,
+    compare_means,
+    compare_ratios,
+    mann_whitney,
+    side_of,
+    with_sensitivity,
+    with_t_test,
+)
 from metricloom.operators.splits import (
     assign_arms,
     check_balance,
@@ -31,8 +41,7 @@ from metricloom.operators.splits import (
 from metricloom.operators.users import enrich_users
 from metricloom.plans.dates import AS_OF, LAST_DAY
 from metricloom.runtime import new_workspace
-from metricloom.sources.files import read_table, read_tables
-from metricloom.sources.tables import publish
+from metricloom.sources.files import period_filter, read_table, read_tables
 
 PRICE_EXPERIMENT = "premium_price"
 FEED_EXPERIMENT = "feed_ranker"
@@ -86,7 +95,7 @@ def aa_resplit_replicates(spark: SparkSession, data_dir: str, replicates: int =
 
 
 def experiment_unit_metrics(spark: SparkSession, data_dir: str, end: date = AS_OF) -> DataFrame:
-    """Each user's outcomes in each experiment since their assignment, inactive users included: the input to any test."""
+    """Each user's outcomes in each experiment since their assignment, inactive users included."""
     assignments, feed, payments = read_tables(spark, data_dir, "assignments", "feed_actions", "payments")
     units = first_assignments(assignments)
     arms_seen = assignments.groupBy("experiment", "user_id").agg(F.count_distinct("arm").alias("arms_seen"))
@@ -108,6 +117,20 @@ def ctr_mann_whitney(spark: SparkSession, data_dir: str, end: date = AS_OF) -> D
     return mann_whitney(_feed_viewers(spark, data_dir, end), side_of(["control"], ["test"]), "ctr")
 
 
+def ctr_ratio_test(spark: SparkSession, data_dir: str, end: date = AS_OF) -> DataFrame:
+    """Compare the feed experiment's overall CTR, all likes over all views, with users as the independent units."""
+    viewers = _feed_viewers(spark, data_dir, end)
+    return with_t_test(compare_ratios(viewers, side_of(["control"], ["test"]), "likes", "views"))
+
+
+def likes_adjusted_test(spark: SparkSession, data_dir: str, end: date = AS_OF) -> DataFrame:
+    """Compare likes per user in the feed experiment, removing the noise that each user's earlier likes predict."""
+    assignments, feed = read_tables(spark, data_dir, "assignments", "feed_actions")
+    likes = period_filter(feed, end=end).where(F.col("action") == "like")
+    units = with_event_counts(first_assignments(assignments, FEED_EXPERIMENT), likes)
+    return with_t_test(compare_adjusted_means(units, side_of(["control"], ["test"]), "events_since", "events_before"))
+
+
 def post_effects_adjusted(spark: SparkSession, data_dir: str, end: date = AS_OF) -> DataFrame:
     """Find the posts whose like rate the feed experiment changed, correcting the whole family of tests."""
     assignments, feed = read_tables(spark, data_dir, "assignments", "feed_actions")
@@ -174,22 +197,26 @@ def experiment_daily_progress(spark: SparkSession, data_dir: str, last_day: date
 
 
 def premium_conversion_model(spark: SparkSession, data_dir: str, end: date = AS_OF) -> DataFrame:
-    """A logistic model of who buys premium, and of whether the new price deters some ages more than others.
-
-    The stored table ``conversion_model`` also says whether the fit converged.
-    """
-    profiles = read_table(spark, data_dir, "app_users").dropna(subset=["gender", "os", "age"])
-    in_test = (F.col("arm") == "test").cast("int")
-    features = {
-        "test": in_test,
-        "male": (F.col("gender") == "male").cast("int"),
-        "ios": (F.col("os") == "iOS").cast("int"),
-        "age": F.col("age"),
-        "test_age": in_test * F.col("age"),
-    }
-    users = _premium_outcomes(spark, data_dir, end).join(profiles, "user_id").withColumns(features)
-    model = fit_logistic(users, "paid", list(features))
-    return publish(model, new_workspace(spark, "conversion-model"), "conversion_model").drop("converged")
+    """A logistic model of who buys premium, and of whether the new price deters some ages more than others."""
+    tables = read_tables(spark, data_dir, "assignments", "payments", "app_users")
+    return model_conversion(*tables, PRICE_EXPERIMENT, end, new_workspace(spark, "conversion-model")).drop("converged")
+
+
+def premium_test_sensitivity(spark: SparkSession, data_dir: str, end: date = AS_OF, lift: float = 0.05) -> DataFrame:
+    """The smallest changes of ARPU and conversion that the price test can show, and the users a ``lift`` needs."""
+    outcomes = _premium_outcomes(spark, data_dir, end).select(
+        "arm", F.col("revenue_cents").alias("arpu"), F.col("paid").cast("bigint").alias("conversion")
+    )
+    means = compare_means(
+        to_long(outcomes, ["arpu", "conversion"]), side_of(["control_1", "control_2"], ["test"]), "value", ["metric"]
+    )
+    return with_sensitivity(means, lift).drop("mean_test", "diff")
+
+
+def premium_renewal_curves(spark: SparkSession, data_dir: str, end: date = AS_OF) -> DataFrame:
+    """Per arm of the price experiment, the share of subscribers who are still paying in each later billing cycle."""
+    assignments, payments = read_tables(spark, data_dir, "assignments", "payments")
+    return renewal_curves(first_assignments(assignments, PRICE_EXPERIMENT), _premium(payments), end).drop("experiment")
 
 
 def _premium(payments: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ shares AS (
     FROM sizes WINDOW whole AS (PARTITION BY experiment)
 ),
 tests AS (
-    SELECT *, CASE WHEN df > 0 THEN sum((users - expected) ** 2 / nullif(expected, 0)) OVER (PARTITION BY experiment) END
+    SELECT *, CASE WHEN df > 0 THEN sum((users - expected) ** 2 / nullif(expected,
+           0)) OVER (PARTITION BY experiment) END
            AS chi_square
     FROM shares
 )

@@ -1 +1 @@
-[CASE WHEN x = floor(x) THEN x::BIGINT::VARCHAR ELSE printf('%.4f', round(x, 4)) END FOR x IN figures]
+[regexp_replace(printf('%.4f', round(x, 4) + 0), '[.]0000', '') FOR x IN figures]

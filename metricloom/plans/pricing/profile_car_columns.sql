@@ -1,7 +1,8 @@
 WITH cells AS (
     $car_numbers
     UNION ALL BY NAME
-    SELECT car_id, unnest(['brand', 'body', 'fuel', 'drive']) AS name, unnest([brand, body, fuel, drive]) AS label FROM cars
+    SELECT car_id, unnest(['brand', 'body', 'fuel', 'drive']) AS name, unnest([brand, body, fuel, drive]) AS label
+    FROM cars
 )
 SELECT name AS column_name, count(number) + count(label) AS n_present, count(car_id) - n_present AS n_missing,
        count(DISTINCT number) + count(DISTINCT label) AS n_distinct, min(number) AS min_value,

@@ -10,7 +10,14 @@ from metricloom.operators.moments import gather_moments
 from metricloom.operators.newton import fit_huber
 from metricloom.operators.pricing import CATEGORIES, LISTED_CATEGORIES, NUMBERS, PRICE, with_folded_brand
 from metricloom.operators.profiling import correlation_matrix, profile_columns
-from metricloom.operators.regression import complete_cases, eliminate_backward, fit_per_group, variance_inflation
+from metricloom.operators.regression import (
+    LinearModel,
+    complete_cases,
+    eliminate_backward,
+    fit_per_group,
+    residuals_by_band,
+    variance_inflation,
+)
 from metricloom.operators.significance import one_way_anova
 from metricloom.operators.spelling import repair_spellings
 from metricloom.plans.dates import LAST_MONTH
@@ -68,6 +75,13 @@ def price_ols_evaluate(spark: SparkSession, data_dir: str, holdout_from: date =
     return evaluate_price_model(read_table(spark, data_dir, "cars"), holdout_from, new_workspace(spark, "price-model"))
 
 
+def price_residual_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data for checking the linear price model: its residuals in each tenth of the predicted price."""
+    cars = complete_cases(read_table(spark, data_dir, "cars"), [*NUMBERS, PRICE], LISTED_CATEGORIES)
+    fit = gather_moments(cars, [*NUMBERS, PRICE], LISTED_CATEGORIES).fit(PRICE, (*NUMBERS, *LISTED_CATEGORIES))
+    return residuals_by_band(cars, PRICE, LinearModel.of(fit))
+
+
 def price_models_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate price model per brand, to compare how power, age and mileage are priced."""
     slopes = {"horsepower": "per_horsepower", "age_years": "per_year", "mileage_km": "per_km"}

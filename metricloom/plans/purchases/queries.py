@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.periods import DAY
 from metricloom.jobs.orders import clean_changes, merge_changes
+from metricloom.jobs.purchase_study import learn_buyer_clusters
 from metricloom.operators.cohorts import retention_by_age, revenue_by_age
 from metricloom.operators.profiling import histogram
 from metricloom.operators.purchases import (
@@ -18,11 +19,10 @@ from metricloom.operators.purchases import (
     summarize_purchases,
 )
 from metricloom.operators.quality import reconcile_orders
-from metricloom.operators.rfm import cluster_buyers, segment_buyers, segment_migration
+from metricloom.operators.rfm import segment_buyers, segment_migration
 from metricloom.plans.dates import AS_OF, LAST_QUARTER
 from metricloom.runtime import new_workspace
 from metricloom.sources.files import read_table, read_tables
-from metricloom.sources.tables import publish
 
 
 def clean_purchase_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,6 @@ def rfm_migration(spark: SparkSession, data_dir: str, earlier: date = LAST_QUART
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str, as_of: date = AS_OF, k: int = 5) -> DataFrame:
-    """Learned clusters of buyers, as an alternative to rule-based segments; stores ``cluster_centres``."""
-    clustering = cluster_buyers(buyers_orders(read_table(spark, data_dir, "purchases")), as_of, k)
-    publish(clustering.centres, new_workspace(spark, "rfm-clusters"), "cluster_centres")
-    return clustering.members
+    """Clusters of buyers learned from recency, frequency and spending, as an alternative to rule-based segments."""
+    orders = read_table(spark, data_dir, "purchases")
+    return learn_buyer_clusters(orders, as_of, new_workspace(spark, "buyer-clusters"), k)

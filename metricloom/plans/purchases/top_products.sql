@@ -1,5 +1,6 @@
 WITH products AS (
-    SELECT coalesce(category, 'unknown') AS category, product_id, coalesce(sum(amount_cents), 0)::BIGINT AS revenue_cents,
+    SELECT coalesce(category, 'unknown') AS category, product_id,
+           coalesce(sum(amount_cents), 0)::BIGINT AS revenue_cents,
            coalesce(sum(quantity), 0)::BIGINT AS units, count(DISTINCT order_id) AS orders
     FROM purchase_items WHERE order_id IN (SELECT order_id FROM purchases WHERE status = 'delivered')
     GROUP BY ALL

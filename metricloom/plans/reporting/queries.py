@@ -5,14 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricloom.functions.periods import HOUR
 from metricloom.jobs.reports import backfill_reports, send_app_report, send_feed_report
 from metricloom.operators.activity import activity_log, daily_metrics, most_viewed_posts, period_metrics
 from metricloom.operators.grids import complete
-from metricloom.operators.series import compare_periods, to_long
+from metricloom.operators.series import build_series, compare_periods, to_long, weekly_rhythm
 from metricloom.operators.users import enrich_users
 from metricloom.plans.dates import AS_OF, FEED_START, LAST_DAY, LAST_MONTH
 from metricloom.runtime import new_workspace
-from metricloom.sources.files import read_table, read_tables
+from metricloom.sources.files import period_filter, read_table, read_tables
 from metricloom.sources.outbox import read_outbox
 
 
@@ -37,7 +38,7 @@ def daily_app_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 
 def report_outbox_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch up on the daily reports in two overlapping runs; return the outbox, with one message per day and service."""
+    """Catch up on the daily reports in two overlapping runs; return the one message per day and service."""
     feed, messages = read_tables(spark, data_dir, "feed_actions", "messages")
     outbox = f"{new_workspace(spark, 'report-backfill')}/outbox"
     backfill_reports(feed, messages, FEED_START, date(2024, 6, 15), outbox, run=1)
@@ -68,3 +69,10 @@ def metric_period_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_posts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The most viewed posts of each day, with reach, likes and their share of the day's views."""
     return most_viewed_posts(read_table(spark, data_dir, "feed_actions"), k)
+
+
+def activity_heatmap(spark: SparkSession, data_dir: str, start: date = FEED_START, end: date = AS_OF) -> DataFrame:
+    """Heat-map data: the typical and peak users, views, likes and messages in each hour of the week."""
+    logs = read_tables(spark, data_dir, "feed_actions", "messages")
+    log = activity_log(*(period_filter(one, start, end) for one in logs))
+    return weekly_rhythm(build_series(log, ("users", "views", "likes", "messages"), HOUR, start, end))

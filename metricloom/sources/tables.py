@@ -1,10 +1,17 @@
-"""Result tables: plain Parquet folders, written so that repeating a write changes nothing."""
+"""Result tables: plain Parquet folders, written so that repeating a write changes nothing.
 
+Contents are replaced through Spark's writer, and only in a folder that this library started. A marker
+file beside the folder records that, so a mistyped output path cannot cost anyone their files.
+"""
+
+import posixpath
 from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from metricloom.runtime import literal_table, materialize
@@ -21,10 +28,19 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 def publish(rows: DataFrame, output: str, name: str) -> DataFrame:
     """Make ``rows`` the contents of the table ``name`` in the folder ``output`` and return the stored copy."""
     path = f"{output}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    _claim(rows.sparkSession, path)
+    rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def publish_all(output: str, **tables: DataFrame) -> list[DataFrame]:
+    """``publish`` independent tables side by side, so that one's narrow stages do not leave the cluster idle."""
+    spark = next(iter(tables.values())).sparkSession
+    publish_one = inheritable_thread_target(spark)(lambda name: publish(tables[name], output, name))
+    with ThreadPoolExecutor(len(tables)) as pool:
+        return list(pool.map(publish_one, tables))
+
+
 def distinct_days(rows: DataFrame, column: str = "day") -> list[date]:
     """The dates that occur in a column, in order. The calendar bounds their number."""
     return sorted(day for (day,) in rows.select(column).distinct().collect())
@@ -90,10 +106,20 @@ class DailyTable:
     def _partition(self, day: date) -> str:
         return f"{self.path}/{self.day_column}={day.isoformat()}"
 
-    def _writer(self, rows: DataFrame):
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        _claim(self.spark, self.path)
         rows = rows.select(*self.schema.names)
         if self.summary:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, self.day_column)
         else:
             rows = rows.hint("rebalance", self.day_column)
         return rows.write.partitionBy(self.day_column)
+
+
+def _claim(spark: SparkSession, path: str) -> None:
+    parent, name = posixpath.split(path.rstrip("/"))
+    marker = posixpath.join(parent, f".{name}.table")
+    if not folders.exists(spark, marker):
+        if folders.child_names(spark, path):
+            raise FileExistsError(f"{path} holds files that this library did not write; choose another output folder")
+        folders.create_marker(spark, marker)

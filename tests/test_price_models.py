@@ -142,6 +142,18 @@ def test_errors_on_training_and_later_cars(spark, cars_dir):
     assert_same_rows(queries.price_ols_evaluate(spark, cars_dir).collect(), expected)
 
 
+def test_residuals_by_tenth_of_the_prediction(spark, cars_dir):
+    features = (*NUMBERS, *LISTED_CATEGORIES)
+    cars = complete_cars(cars_dir, "price", *features)
+    predicted = design(cars, features) @ least_squares(cars, features)[0]
+    bands = 1 + 10 * (predicted.rank(method="min").astype(int) - 1) // len(cars)
+    expected = [
+        (band, len(misses), predicted[misses.index].mean(), misses.mean(), misses.std())
+        for band, misses in (cars.price - predicted).groupby(bands)
+    ]
+    assert_same_rows(queries.price_residual_bands(spark, cars_dir).collect(), expected, 1e-6)
+
+
 def test_variance_inflation(spark, cars_dir):
     cars = complete_cars(cars_dir, *NUMBERS)
     unexplained = {
@@ -313,6 +325,7 @@ def test_nothing_is_predicted_without_training_cars(spark, awkward_dir, output):
         (queries.price_models_by_brand, 0),
         (queries.price_ols_evaluate, 0),
         (queries.price_ols_fit, 0),
+        (queries.price_residual_bands, 0),
         (queries.robust_price_fit, 0),
         (premium_conversion_model, 6),
     ],

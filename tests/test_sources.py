@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from metricloom.functions.periods import in_span
 from metricloom.runtime import literal_table, materialize, new_workspace, shared_folder
 from metricloom.sources import folders
 from metricloom.sources.files import period_filter, read_table
 from metricloom.sources.keyed_table import KeyedTable
 from metricloom.sources.outbox import post, read_outbox
 from metricloom.sources.schemas import SchemaError, check_table
-from metricloom.sources.tables import DailyTable
+from metricloom.sources.tables import DailyTable, publish
 from metricloom.sources.warehouse import Warehouse
 from tests.building import action, at, raw_table, write_rows
 from tests.comparing import assert_same_rows
@@ -63,6 +64,16 @@ def test_a_period_opens_only_its_own_days(spark, tmp_path):
     assert [row.event_id for row in period_filter(feed, at("05-01 06:00"), MAY_2).collect()] == [2]
 
 
+def test_only_a_table_that_the_library_started_is_replaced(spark, tmp_path):
+    for size in (3, 2):
+        assert publish(spark.range(size), str(tmp_path), "ours").count() == size
+    (tmp_path / "theirs").mkdir()
+    (tmp_path / "theirs/notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        publish(spark.range(1), str(tmp_path), "theirs")
+    assert (tmp_path / "theirs/notes.txt").read_text() == "keep"
+
+
 class TestDailyTable:
     @pytest.fixture
     def table(self, spark, output) -> DailyTable:
@@ -131,6 +142,12 @@ class TestWarehouse:
         assert Counter(key for key, _ in rows) == Counter(keys)
         assert max(Counter(task for _, task in rows).values()) <= 1.5 * len(keys) / warehouse.connections
 
+    def test_the_database_does_the_filtering(self, spark, warehouse, capsys):
+        warehouse.append(raw_table(spark, "app_users"), "app_users")
+        warehouse.read("app_users").where(in_span("created_at", end=MAY_1)).select("age").explain("formatted")
+        plan = capsys.readouterr().out
+        assert "*LessThan(created_at" in plan and "ReadSchema: struct<age:int>" in plan
+
     def test_a_load_replaces_its_days_even_if_a_task_commits_twice(self, spark, warehouse, monkeypatch):
         warehouse.replace_days(literal_table(spark, [(MAY_1, 1), (MAY_2, 2)], DATED), "loaded")
         append, repeats = Warehouse.append, [1]
