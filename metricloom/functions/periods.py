@@ -4,7 +4,7 @@ Times are ``timestamp_ntz`` values that mean UTC, so nothing here depends on the
 zone. Spans are half-open and weeks start on Monday.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, time, timedelta
 from typing import Literal, get_args
 
@@ -44,6 +44,11 @@ def instant(moment: Moment) -> Column:
     return F.lit(as_datetime(moment).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def is_one_of(day: ColumnOrName, days: Iterable[date]) -> Column:
+    """Whether a date is among ``days``, which may be of any year, as wrong clocks produce them."""
+    return as_column(day).isin([F.lit(one.isoformat()).cast("date") for one in days])
+
+
 def in_span(ts: ColumnOrName, start: Moment | None = None, end: Moment | None = None) -> Column:
     """Whether ``ts`` lies in ``[start, end)``. The test is on the raw column, so scans can use it."""
     inside = F.lit(True)

@@ -42,13 +42,13 @@ def raise_alerts(
     Stores the series with their bounds in ``alert_series``, keeps ``alerts`` up to date with one row
     per incident, and posts each incident once. An incident that goes on is extended, and one that late
     rows explain away is withdrawn. Only the hours that can have changed since the last run are recounted.
+    Keep ``start`` the same from run to run: its first hours only serve as the baseline.
     """
     spark = feed.sparkSession
     feed, messages = check_table(feed, "feed_actions"), check_table(messages, "messages")
-    stored = read_stored(spark, f"{output}/alert_series", _SERIES_SCHEMA).where(
-        in_span("bucket", start, floor_moment(as_of, HOUR))
-    )
-    recount_from = _first_unsettled_hour(stored, [feed, messages], as_datetime(start))
+    whole_hours = in_span("bucket", start, floor_moment(as_of, HOUR))
+    stored = read_stored(spark, f"{output}/alert_series", _SERIES_SCHEMA).where(whole_hours)
+    recount_from = _first_unsettled_hour(stored, feed, messages, as_datetime(start))
     log = activity_log(period_filter(feed, recount_from, as_of), period_filter(messages, recount_from, as_of))
     recounted = build_series(log, WATCHED_METRICS, HOUR, recount_from, as_of)
     series = stored.where(in_span("bucket", end=recount_from)).unionByName(recounted)
@@ -65,15 +65,18 @@ def raise_alerts(
     return current
 
 
-def _first_unsettled_hour(stored: DataFrame, logs: list[DataFrame], start: datetime) -> datetime:
+def _first_unsettled_hour(stored: DataFrame, feed: DataFrame, messages: DataFrame, start: datetime) -> datetime:
     """Where the stored series end, or the earliest hour that a row received since then belongs to."""
     points, last_hour = stored.agg(F.count("*"), F.max("bucket")).first()
     if not points or points != len(WATCHED_METRICS) * ((last_hour + HOUR - start) // HOUR):
         return start
     counted_until = last_hour + HOUR
-    came_late = in_span("received_at", start=counted_until)
-    feed_times, message_times = (period_filter(log, start, counted_until).where(came_late).select("ts") for log in logs)
-    (earliest,) = feed_times.union(message_times).agg(F.min("ts")).first()
+
+    def late_times(log: DataFrame) -> DataFrame:
+        received_since = period_filter(log, start=counted_until, time="received_at")
+        return period_filter(received_since, start, counted_until).select("ts")
+
+    (earliest,) = late_times(feed).union(late_times(messages)).agg(F.min("ts")).first()
     return floor_moment(earliest or counted_until, HOUR)
 
 

@@ -1,4 +1,4 @@
-"""Tables that follow the feed log by arrival time, doing work only for what arrived since the last load.
+"""Tables that follow the feed log by arrival time, rewriting only what the new arrivals change.
 
 Each load takes the rows received from where the previous one ended to before ``until``. Copies of an
 event share their arrival time, so no event falls into two loads. ``until`` must not lie in the
@@ -15,7 +15,7 @@ from metricloom.functions.numbers import or_zero, total
 from metricloom.functions.periods import MICROSECOND, Moment, as_datetime, day_of, in_span, instant
 from metricloom.operators.activity import activity_log, daily_metrics
 from metricloom.runtime import literal_table
-from metricloom.sources.files import days_filter
+from metricloom.sources.files import days_filter, period_filter
 from metricloom.sources.keyed_table import KeyedTable
 from metricloom.sources.schemas import check_table
 from metricloom.sources.tables import DailyTable, read_stored
@@ -48,7 +48,7 @@ def restate_feed_days(feed: DataFrame, output: str, until: Moment | None = None)
     if until is None:
         return table
 
-    arrived = activity_log(feed.where(in_span("received_at", since, until)))
+    arrived = activity_log(period_filter(feed, since, until, "received_at"))
     new_events = dict(daily_metrics(arrived, ["actions"]).collect())
     # A load without rows leaves an entry too, without a day, so that it counts as done.
     entries = literal_table(
@@ -76,7 +76,7 @@ def update_user_activity(feed: DataFrame, output: str, until: Moment | None = No
     since = max((datetime.strptime(label, _PROGRESS_LABEL) for label in table.applied()), default=None)
     until = _load_end(feed, since, until)
     if until is not None:
-        increment = _activity_by_user(feed.where(in_span("received_at", since, until)))
+        increment = _activity_by_user(period_filter(feed, since, until, "received_at"))
         table.upsert(until.strftime(_PROGRESS_LABEL), _added_to(table.read(), increment))
     return table.read().select(
         "user_id",
@@ -98,7 +98,11 @@ def _load_end(feed: DataFrame, since: datetime | None, until: Moment | None) ->
 
 
 def _activity_by_user(feed: DataFrame) -> DataFrame:
-    actions = feed.where(F.col("user_id").isNotNull()).drop("received_at").distinct()
+    actions = (
+        feed.where(F.col("user_id").isNotNull())
+        .select("event_id", "ts", "user_id", "post_id", "action")
+        .distinct()
+    )
     return actions.groupBy("user_id").agg(
         F.min("ts").alias("first_ts"),
         F.max(F.struct("ts", "event_id", "post_id")).alias("last"),

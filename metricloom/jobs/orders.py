@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricloom.functions.periods import is_one_of
 from metricloom.operators.cleaning import CHANGE_FIELDS, clean_records, first_reason, latest_per_key, with_fields
 from metricloom.runtime import materialize
 from metricloom.sources.files import UNPARSED, read_csv
@@ -72,7 +73,7 @@ def merge_changes(orders: DataFrame, changes: DataFrame, output: str) -> DataFra
 
     applied = set(table.applied())
     pending = {day: label for day in distinct_days(changes, "export_date") if (label := f"export-{day}") not in applied}
-    validated = _validate_changes(changes.where(F.col("export_date").isin(list(pending))))
+    validated = _validate_changes(changes.where(is_one_of("export_date", pending)))
 
     invalid = validated.dropna(subset="reject_reason").select(*changes.columns, "reject_reason").distinct()
     DailyTable(spark, f"{output}/change_quarantine", invalid.schema, "export_date").replace_days(invalid)

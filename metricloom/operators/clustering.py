@@ -37,16 +37,18 @@ def k_means(rows: DataFrame, features: Mapping[str, Column], k: int, seed: int =
     points = materialize(rows.withColumns(dict(features)))
     means, scales = _standardisation(points, names)
     axes = [f"_axis_{number}" for number in range(len(names))]
-    points = points.withColumns(
-        {axis: (F.col(name) - mean) / scale for axis, name, mean, scale in zip(axes, names, means, scales)}
-    )
+    standardised = ((F.col(name) - mean) / scale for name, mean, scale in zip(names, means, scales))
+    points = points.withColumns(dict(zip(axes, standardised)))
 
-    centres = _best_start(*_histogram(points, axes), k, np.random.default_rng(seed))
-    centres, clusters = _settle(points, axes, centres, k)
+    cells, weights = _histogram(points, axes)
+    cluster_id, clusters = F.lit(None).cast("int"), []
+    if len(cells):
+        centres, clusters = _settle(points, axes, _best_start(cells, weights, k, np.random.default_rng(seed)), k)
+        cluster_id = _nearest(axes, centres)
 
     described = ((one.cluster_id, one.size, *(np.array(one.mean) * scales + means).tolist()) for one in clusters)
     schema = ", ".join(["cluster_id int", "size bigint", *(f"{name} double" for name in names)])
-    members = points.select(*rows.columns, _nearest(axes, centres).alias("cluster_id"))
+    members = points.select(*rows.columns, cluster_id.alias("cluster_id"))
     return Clustering(members, literal_table(rows.sparkSession, described, schema))
 
 
@@ -61,10 +63,7 @@ def _histogram(points: DataFrame, axes: Sequence[str]) -> tuple[np.ndarray, np.n
     bins = max(int(_MAX_CELLS ** (1 / len(axes))) - 2, 1)
     cell = F.array(*(F.width_bucket(axis, F.lit(-_GRID_REACH), F.lit(_GRID_REACH), F.lit(bins)) for axis in axes))
     cells = sorted(points.groupBy(cell).agg(F.array(*map(F.avg, axes)), F.count("*")).collect())
-    if not cells:
-        return np.zeros((1, len(axes))), np.ones(1)
-    _, means, sizes = zip(*cells)
-    return np.round(means, _DECIMALS), np.array(sizes, dtype=float)
+    return np.round([mean for _, mean, _ in cells], _DECIMALS), np.array([size for _, _, size in cells], dtype=float)
 
 
 def _best_start(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
@@ -98,8 +97,6 @@ def _settle(points: DataFrame, axes: Sequence[str], centres: np.ndarray, k: int)
         same_number = len(centres) == len(clusters) == len(following)
         if same_number and sum(one.moved for one in regrouped) <= _SETTLED_SHARE * sum(one.size for one in regrouped):
             break
-        if not regrouped:
-            break
         centres, clusters = following, regrouped
     return centres, clusters
 
@@ -113,8 +110,7 @@ def _next_centres(clusters: Sequence[Row], k: int) -> np.ndarray:
 
 
 def _describe(points: DataFrame, axes: Sequence[str], centres: np.ndarray, former: np.ndarray) -> list[Row]:
-    if not len(centres):
-        return []
+    """Each cluster's size, mean and extreme points, and how many of its rows ``former`` centres put elsewhere."""
     labelled = points.withColumns({"cluster_id": _nearest(axes, centres), "_former": _nearest(axes, former)})
     clusters = labelled.groupBy("cluster_id").agg(
         F.count("*").alias("size"),

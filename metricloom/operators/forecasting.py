@@ -1,5 +1,6 @@
 """Forecasting the normal range of hourly counts from their daily and weekly rhythm."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,8 @@ MEDIANS_PER_DEVIATION = 1.4826
 # The standard deviation of the square root of a Poisson count: no count is steadier than that.
 ROOT_COUNT_NOISE = 0.5
 
-_SLOT_SHRINKAGE = 0.5
+# The median of normal values has this many times the variance of their mean.
+_MEDIAN_INEFFICIENCY = math.pi / 2
 _TREND_DAMPING = 0.8
 _WEEKLY_FORGETTING = 0.5
 
@@ -25,45 +27,59 @@ def forecast_bands(
 
     The logarithm of a count is split by medians into the level of its week and effects of the hour
     of day, the weekday and their combination (Tukey's median polish), so past bursts and outages do
-    not shape the rhythm. The level is carried forward from recent weeks along a damped trend. The
-    bounds lie ``width`` robust standard deviations from the forecast on the square-root scale, on
-    which quiet and busy hours are about equally noisy.
+    not shape the rhythm. The bounds lie ``width`` robust standard deviations from the forecast on the
+    square-root scale, on which quiet and busy hours are about equally noisy.
     """
-    past, rest, week = in_span("bucket", end=cutoff), F.col("_rest"), F.col("_week")
-
-    def over(*season: Column):
-        return Window.partitionBy(*keys, *season)
-
+    past = in_span("bucket", end=cutoff)
+    week = F.floor((F.col("bucket") - instant(cutoff)).cast("bigint") / WEEK.total_seconds())
+    # One shuffle by series serves every window below.
     model = series.repartition(*keys).withColumns(
-        {
-            "_rest": F.when(past, F.log1p("value")),
-            "_rhythm": F.lit(0.0),
-            "_week": F.floor((F.col("bucket") - instant(cutoff)).cast("bigint") / WEEK.total_seconds()),
-        }
+        {"_rest": F.when(past, F.log1p("value")), "_rhythm": F.lit(0.0), "_week": week}
     )
     hour, weekday = F.hour("bucket"), F.weekday("bucket")
-    for season, share in (((hour,), 1.0), ((weekday,), 1.0), ((hour, weekday), _SLOT_SHRINKAGE)):
-        model = model.withColumn("_effect", share * or_zero(F.median(rest).over(over(*season))))
-        model = model.withColumns({"_rest": rest - F.col("_effect"), "_rhythm": F.col("_rhythm") + F.col("_effect")})
+    for season in ([hour], [weekday], [hour, weekday]):
+        model = _move_into_rhythm(model, keys, season)
 
-    level, trend = F.col("_level"), F.col("_trend")
-    recency = F.when(past, F.pow(F.lit(_WEEKLY_FORGETTING), -week))
-    carried = or_zero(
-        ratio(F.sum(recency * (level - trend * week)).over(over()), F.sum(recency).over(over()))
-    ) + trend * week
-    miss = F.when(past, F.abs(F.sqrt("value") - F.sqrt("forecast")))
-    reach = width * F.greatest(MEDIANS_PER_DEVIATION * F.median(miss).over(over()), F.lit(ROOT_COUNT_NOISE))
+    root, reach = F.sqrt("forecast"), F.col("_reach")
+    usual_miss = F.median(F.when(past, F.abs(F.sqrt("value") - root))).over(Window.partitionBy(*keys))
     return (
-        model.withColumn("_level", F.median(rest).over(over(week)))
-        .withColumn("_trend", _TREND_DAMPING * or_zero(F.regr_slope(level, week).over(over())))
-        .withColumn("forecast", F.greatest(F.expm1(F.coalesce(level, carried) + F.col("_rhythm")), F.lit(0.0)))
-        .withColumn("_reach", reach)
+        _with_level(model, keys)
+        .withColumn("forecast", F.greatest(F.expm1(F.col("_level") + F.col("_rhythm")), F.lit(0.0)))
+        .withColumn("_reach", width * F.greatest(MEDIANS_PER_DEVIATION * usual_miss, F.lit(ROOT_COUNT_NOISE)))
         .where(~past)
         .select(
             *series.columns,
             "forecast",
-            F.pow(F.greatest(F.sqrt("forecast") - F.col("_reach"), F.lit(0.0)), 2).alias("lower_bound"),
-            F.pow(F.sqrt("forecast") + F.col("_reach"), 2).alias("upper_bound"),
+            F.pow(F.greatest(root - reach, F.lit(0.0)), 2).alias("lower_bound"),
+            F.pow(root + reach, 2).alias("upper_bound"),
         )
         .withColumn("is_anomaly", ~F.col("value").between(F.col("lower_bound"), F.col("upper_bound")))
     )
+
+
+def _move_into_rhythm(model: DataFrame, keys: Sequence[str], season: Sequence[Column]) -> DataFrame:
+    """Move each season's median from ``_rest`` to ``_rhythm``, less the share of it that noise would explain."""
+    whole, same_season = Window.partitionBy(*keys), Window.partitionBy(*keys, *season)
+    rest, median, effect = F.col("_rest"), F.col("_median"), F.col("_effect")
+    deviation = MEDIANS_PER_DEVIATION * F.median(F.abs(rest - median)).over(whole)
+    noise = ratio(_MEDIAN_INEFFICIENCY * F.pow(deviation, 2), "_observed")
+    signal_share = F.greatest(1 - ratio(noise, F.avg(median * median).over(whole)), F.lit(0.0))
+    return (
+        model.withColumns(
+            {"_median": or_zero(F.median(rest).over(same_season)), "_observed": F.count(rest).over(same_season)}
+        )
+        .withColumn("_effect", signal_share * median)
+        .withColumns({"_rest": rest - effect, "_rhythm": F.col("_rhythm") + effect})
+    )
+
+
+def _with_level(model: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each past week's median ``_level``; later weeks get that of recent ones, carried along a damped trend."""
+    whole, week, level, trend = Window.partitionBy(*keys), F.col("_week"), F.col("_level"), F.col("_trend")
+    recency = F.when(level.isNotNull(), F.pow(F.lit(_WEEKLY_FORGETTING), -week))
+    at_cutoff = or_zero(ratio(F.sum(recency * (level - trend * week)).over(whole), F.sum(recency).over(whole)))
+    return (
+        model.withColumn("_level", F.median("_rest").over(Window.partitionBy(*keys, week)))
+        .withColumn("_trend", _TREND_DAMPING * or_zero(F.regr_slope(level, week).over(whole)))
+        .withColumn("_level", F.coalesce(level, at_cutoff + trend * week))
+    )

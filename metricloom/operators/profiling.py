@@ -38,8 +38,9 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.when(varies(number), mean).otherwise(F.min(number)).alias("mean"),
     )
     ranks = rank_counts(counts.where(number.isNotNull()), "number", ["column_name"], ["rows"])
+    one_mean_per_column = F.broadcast(overview.select("column_name", "mean"))
     distribution = (
-        ranks.join(F.broadcast(overview.select("column_name", "mean")), "column_name")
+        ranks.join(one_mean_per_column, "column_name")
         .groupBy("column_name")
         .agg(
             F.min(number).alias("min_value"),

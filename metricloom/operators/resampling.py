@@ -42,9 +42,8 @@ def subsample_tests(
     drawn = _with_draws(units.select(*by, "user_id", value, in_test.alias("in_test")), replicates)
     subsamples = drawn.where(F.pmod("draw", F.lit(one_in)) == 0)
     tests = t_test(subsamples, F.col("in_test"), value, [*by, "replicate"])
-    return complete(
-        units.select(*by).distinct().select(*by, _replicate_numbers(replicates)), tests, ["n_control", "n_test"]
-    )
+    every_replicate = units.select(*by).distinct().select(*by, _replicate_numbers(replicates))
+    return complete(every_replicate, tests, ["n_control", "n_test"])
 
 
 def judge_replicates(tests: DataFrame, by: Sequence[str] = (), alpha: float = ALPHA) -> DataFrame:
@@ -83,36 +82,15 @@ def bootstrap_difference(
         )
     )
     figures = units.select(in_test.alias("in_test"), F.inline(parts)).dropna()
-    alike = figures.groupBy(*figures.columns).count().withColumn("seed", F.xxhash64(F.lit(seed), *figures.columns))
-
-    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[tuple[str, bool], np.ndarray] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                weights = np.random.default_rng(row["seed"] + 2**63).poisson(row["count"], replicates + 1)
-                weights[0] = row["count"]
-                side = row["metric"], row["in_test"]
-                sums[side] = sums.get(side, 0) + np.outer([row["numerator"], row["denominator"]], weights)
-        for (metric, is_test), (numerators, denominators) in sums.items():
-            columns = [
-                [metric] * len(numerators),
-                [is_test] * len(numerators),
-                np.arange(len(numerators)),
-                numerators,
-                denominators,
-            ]
-            yield pa.record_batch(columns, names=["metric", "in_test", "replicate", "numerator", "denominator"])
 
     def value_on(side: Column) -> Column:
         return ratio(F.sum(F.when(side, F.col("numerator"))), F.sum(F.when(side, F.col("denominator"))))
 
-    # Replicate 0 carries the observed figures.
+    difference = value_on(F.col("in_test")) - value_on(~F.col("in_test"))
     differences = (
-        alike.mapInArrow(
-            resample, "metric string, in_test boolean, replicate bigint, numerator double, denominator double"
-        )
+        _resampled_sums(figures, replicates, seed)
         .groupBy("metric", "replicate")
-        .agg((value_on(F.col("in_test")) - value_on(~F.col("in_test"))).alias("diff"))
+        .agg(difference.alias("diff"))
     )
     observed = F.col("replicate") == 0
     tail = (1 - confidence) / 2
@@ -124,6 +102,34 @@ def bootstrap_difference(
     return complete(literal_table(units.sparkSession, zip(metrics), "metric string"), intervals)
 
 
+def _resampled_sums(figures: DataFrame, replicates: int, seed: int) -> DataFrame:
+    """Each task's weighted sums per metric, side and replicate. Replicate 0 weighs every unit once."""
+    alike = figures.groupBy(*figures.columns).count().withColumn("seed", F.xxhash64(F.lit(seed), *figures.columns))
+
+    # Defined here so that it travels with the task, and executors do not need the package.
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple[str, bool], np.ndarray] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                weights = np.random.default_rng(row["seed"] + 2**63).poisson(row["count"], replicates + 1)
+                weights[0] = row["count"]
+                side = row["metric"], row["in_test"]
+                sums[side] = sums.get(side, 0) + np.outer([row["numerator"], row["denominator"]], weights)
+        for (metric, in_test), (numerators, denominators) in sums.items():
+            columns = {
+                "metric": [metric],
+                "in_test": [in_test],
+                "numerator": [numerators],
+                "denominator": [denominators],
+            }
+            yield pa.record_batch(columns)
+
+    schema = "metric string, in_test boolean, numerator array<double>, denominator array<double>"
+    by_replicate = F.posexplode(F.arrays_zip("numerator", "denominator")).alias("replicate", "sums")
+    sums = alike.mapInArrow(resample, schema).select("metric", "in_test", by_replicate)
+    return sums.select("metric", "in_test", "replicate", "sums.*")
+
+
 def _replicate_numbers(replicates: int) -> Column:
     if replicates < 1:
         raise ValueError("at least one replicate is needed")

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from metricloom.functions.periods import MICROSECOND, Moment, as_datetime, day_of, in_span
-from metricloom.sources.schemas import DAY_PARTITION, check_table, schema_of
+from metricloom.functions.periods import MICROSECOND, Moment, as_datetime, day_of, in_span, instant, is_one_of
+from metricloom.sources.schemas import DATE_PARTITIONS, check_table, schema_of
 
 UNPARSED = "unparsed_record"
 
@@ -46,24 +46,27 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def period_filter(rows: DataFrame, start: Moment | None = None, end: Moment | None = None) -> DataFrame:
-    """The rows of a raw table whose ``ts`` lies in ``[start, end)``.
+def period_filter(
+    rows: DataFrame, start: Moment | None = None, end: Moment | None = None, time: str = "ts"
+) -> DataFrame:
+    """The rows of a raw table whose column ``time`` lies in ``[start, end)``.
 
-    Parquet statistics do not let Spark skip by a timestamp without a zone. If the table is partitioned
-    by day, the filter is repeated on that column, so the other days' files are never opened.
+    Spark does not skip Parquet row groups by a timestamp without a zone. If the table is partitioned by
+    that time's date, the filter is repeated on the partition, so other days' files are never opened.
     """
-    rows = rows.where(in_span("ts", start, end))
-    if DAY_PARTITION in rows.columns and start is not None:
-        rows = rows.where(F.col(DAY_PARTITION) >= as_datetime(start).date())
-    if DAY_PARTITION in rows.columns and end is not None:
-        rows = rows.where(F.col(DAY_PARTITION) <= (as_datetime(end) - MICROSECOND).date())
+    rows = rows.where(in_span(time, start, end))
+    partition = DATE_PARTITIONS.get(time)
+    if partition in rows.columns and start is not None:
+        rows = rows.where(F.col(partition) >= day_of(instant(start)))
+    if partition in rows.columns and end is not None:
+        rows = rows.where(F.col(partition) <= day_of(instant(as_datetime(end) - MICROSECOND)))
     return rows
 
 
 def days_filter(rows: DataFrame, days: Collection[date]) -> DataFrame:
     """The rows of a raw table whose ``ts`` falls on one of ``days``, by its partitions if it has them."""
-    day = F.col(DAY_PARTITION) if DAY_PARTITION in rows.columns else day_of("ts")
-    return rows.where(day.isin(list(days)))
+    partition = DATE_PARTITIONS["ts"]
+    return rows.where(is_one_of(partition if partition in rows.columns else day_of("ts"), days))
 
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:

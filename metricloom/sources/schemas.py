@@ -24,8 +24,8 @@ TABLES = {
     "payments": "payment_id bigint, user_id bigint, ts timestamp_ntz, product string, amount_cents bigint",
 }
 
-# A large log should be stored in a folder per date of ``ts``, under this partition column.
-DAY_PARTITION = "day"
+# A large log should be stored in folders by the date of one or both of its times, under these names.
+DATE_PARTITIONS = {"ts": "day", "received_at": "arrival_day"}
 
 
 class SchemaError(ValueError):
@@ -53,8 +53,9 @@ def require_columns(rows: DataFrame, schema: StructType, source: str) -> DataFra
 
 
 def check_table(rows: DataFrame, table: str) -> DataFrame:
-    """Hold ``rows`` to the declared schema of a raw table, keeping its partition column if it has one."""
+    """Hold ``rows`` to the declared schema of a raw table, keeping its date partitions if it has any."""
     schema = schema_of(table)
-    if (DAY_PARTITION, "date") in rows.dtypes:
-        schema.add(DAY_PARTITION, "date")
+    for partition in DATE_PARTITIONS.values():
+        if (partition, "date") in rows.dtypes:
+            schema.add(partition, "date")
     return require_columns(rows, schema, table)

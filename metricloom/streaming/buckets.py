@@ -94,12 +94,8 @@ class LiveMetrics:
         closed = closed.where(F.col("actions") > 0).drop("actions")
         set_aside = feed.withColumn("reject_reason", clock_fault(self.max_delay)).dropna(subset="reject_reason")
         tables = {"live_metrics": closed, "not_on_time": set_aside}
-        return RunningJob(
-            [
-                checkpointed(rows, self.output, name).start(f"{self.output}/{name}", "parquet")
-                for name, rows in tables.items()
-            ]
-        )
+        writers = {name: checkpointed(rows, self.output, name) for name, rows in tables.items()}
+        return RunningJob([writer.start(f"{self.output}/{name}", "parquet") for name, writer in writers.items()])
 
     def read(self) -> DataFrame:
         """The closed buckets so far."""

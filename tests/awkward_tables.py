@@ -15,6 +15,7 @@ _LANDMARKS = [
     datetime(2020, 1, 1),
     *map(at, ("03-10 02:30", "04-01", "05-01", "05-08", "05-09", "06-01", "06-15", "06-23", "06-24", "06-30", "07-01")),
 ]
+_WRONG_CLOCKS = [datetime(1, 1, 1), datetime(1582, 10, 4), datetime(1970, 1, 1) - _TICK, datetime(9999, 1, 1)]
 _OFFSETS = [-_TICK, timedelta(0), timedelta(0), _TICK, *(timedelta(hours=hours) for hours in (0.25, 1, 2, 72, 168))]
 _DELAYS = [
     -_TICK,
@@ -138,11 +139,12 @@ def awkward_rows(seed: int, size: int = 600) -> dict[str, list[tuple]]:
         return draw.randint(-60, 60), draw.randint(1, 25), category, maybe(2), maybe(pick([0, -1, 1999, 2000]))
 
     quarter = size // 4 + 1
+    wrong_clocks = [(10**9 + number, ts, user(), 1, "view", at("06-10")) for number, ts in enumerate(_WRONG_CLOCKS)]
     weights = {"control_1": 1, "control_2": 1, "test": 2, "debug": 0, "control": 3, "a1": 2**31 - 1, "a2": 2**31 - 1}
     plan = [(name, arm, weights[arm]) for name, arms in _ARMS.items() for arm in sorted(set(arms) & set(weights))]
     return {
         "app_users": [profile(user_id) for user_id in _USERS if draw.random() < 0.9],
-        "feed_actions": log(2 * size, feed_details),
+        "feed_actions": log(2 * size, feed_details) + wrong_clocks,
         "messages": log(quarter, lambda: (user(), maybe(user()))),
         "app_events": log(2 * size, tracker_details),
         "channel_costs": with_copies(

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pandas as pd
@@ -41,16 +42,26 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for found, wanted in zip(actual, expected):
         assert _close(found, wanted, tolerance), f"found {found}, expected {wanted}"
-    assert len(actual) == len(expected)
-
-
-def assert_matches_statement(spark: SparkSession, query: Callable, data_dir: str) -> None:
-    """A query returns the columns, types and rows that its SQL statement does."""
-    result = query(spark, data_dir)
-    with duckdb_over(data_dir) as connection:
-        stated = connection.sql(statement_of(query))
-        assert result.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(stated.columns, stated.types)]
-        assert_same_rows(result.collect(), stated.fetchall())
+    assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
+
+
+def assert_matches_statement(spark: SparkSession, query: Callable, *data_dirs: str) -> None:
+    """A query returns the columns, types and rows that its SQL statement does; the folders are tried side by side."""
+
+    def compare(data_dir: str) -> None:
+        result = query(spark, data_dir)
+        with duckdb_over(data_dir) as connection:
+            stated = connection.sql(statement_of(query))
+            columns = [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(stated.columns, stated.types)]
+            assert result.dtypes == columns, f"found {result.dtypes}, expected {columns}"
+            assert_same_rows(result.collect(), stated.fetchall())
+
+    with ThreadPoolExecutor(len(data_dirs)) as pool:
+        outcomes = {data_dir: pool.submit(compare, data_dir) for data_dir in data_dirs}
+    for data_dir, outcome in outcomes.items():
+        if error := outcome.exception():
+            error.add_note(f"with the tables in {data_dir}")
+            raise error
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -101,7 +101,7 @@ def test_forecasts_ignore_the_forecast_week_and_past_outages(spark):
     history = week * 2 + [0] * 30 + week[30:] + week * 2
     series = hourly(spark, history + week, silent=history + [0] * 168)
     bands = forecast_bands(series, START + 5 * WEEK).toPandas().pivot(index="bucket", columns="metric")
-    assert list(bands.forecast.m) == list(bands.forecast.silent) == pytest.approx(week, rel=0.15)
+    assert list(bands.forecast.m) == list(bands.forecast.silent) == pytest.approx(week, rel=0.001)
     assert (bands.is_anomaly.silent.all(), bands.is_anomaly.m.any()) == (True, False)
 
 

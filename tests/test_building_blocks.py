@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from metricloom.operators.counting import RollUp, count_unique
@@ -64,6 +65,17 @@ def test_a_hot_key_is_shared_among_tasks(skewed_facts, lookup, settings):
     assert max(task.rows for task in heaviest) < 60_000 / 6
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_salted_join_survives_failing_tasks(skewed_facts, lookup):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 1:
+            raise ConnectionError("lost")
+
+    flaky = skewed_facts.coalesce(4).mapInArrow(fail_at_first, skewed_facts.schema)
+    assert Counter(spread_join(flaky, lookup, ["key"]).collect()) == Counter(skewed_facts.join(lookup, "key").collect())
+
+
 def test_ranks_and_quantiles_are_exact(spark):
     draw = random.Random(2)
     values = {"ties": [draw.choice([0.0, 0.0, -0.0, 1.5, -3.0]) for _ in range(200)], "one": [4.0]}

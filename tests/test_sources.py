@@ -52,16 +52,16 @@ def test_narrow_ids_and_zoned_times_are_read_as_declared(spark, tmp_path):
     assert_same_rows(read_table(spark, str(tmp_path), "assignments").collect(), [(1, "e", "a", at("05-01 10:00"))])
 
 
-def test_a_period_opens_only_its_own_days(spark, tmp_path):
-    table = tmp_path / "feed_actions.parquet"
-    write_rows(
-        table / "day=2024-05-01/a.parquet", "feed_actions", [action(1, at("05-01")), action(2, at("05-01 12:00"))]
-    )
+@pytest.mark.parametrize(("time", "partition"), [("ts", "day"), ("received_at", "arrival_day")])
+def test_a_period_opens_only_its_own_days(spark, tmp_path, time, partition):
+    first_day, second_day = (tmp_path / f"feed_actions.parquet/{partition}={day}" for day in (MAY_1, MAY_2))
+    write_rows(first_day / "a.parquet", "feed_actions", [action(1, at("05-01")), action(2, at("05-01 12:00"))])
     # A deliberately corrupt file: opening it would fail the query.
-    (table / "day=2024-05-02").mkdir()
-    (table / "day=2024-05-02/b.parquet").write_text("not parquet")
+    second_day.mkdir()
+    (second_day / "b.parquet").write_text("not parquet")
     feed = read_table(spark, str(tmp_path), "feed_actions")
-    assert [row.event_id for row in period_filter(feed, at("05-01 06:00"), MAY_2).collect()] == [2]
+    assert [row.event_id for row in period_filter(feed, at("05-01 06:00"), MAY_2, time).collect()] == [2]
+    assert period_filter(feed, end=MAY_2, time=time).count() == 2
 
 
 def test_only_a_table_that_the_library_started_is_replaced(spark, tmp_path):
@@ -87,6 +87,14 @@ class TestDailyTable:
         assert_same_rows(table.read().collect(), [(MAY_1, 1), (MAY_3, 4)])
         assert spark.read.parquet(table.path).count() == 2
 
+    def test_a_load_that_fails_halfway_changes_no_day(self, spark, table):
+        failing = spark.range(0, 4, numPartitions=4).select(
+            F.lit(MAY_1).alias("day"), (1 / F.col("id")).cast("int").alias("id")
+        )
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            table.replace_days(failing)
+        assert_same_rows(table.read().collect(), [(MAY_1, 1), (MAY_2, 2), (MAY_3, 3)])
+
     def test_rows_already_stored_are_not_appended_again(self, spark, table):
         table.append_unseen(literal_table(spark, [(MAY_1, 1), (MAY_1, 5), (MAY_1, 5)], DATED), ["id"])
         assert_same_rows(table.read([MAY_1]).collect(), [(MAY_1, 1), (MAY_1, 5)])
@@ -142,7 +150,23 @@ class TestWarehouse:
         assert Counter(key for key, _ in rows) == Counter(keys)
         assert max(Counter(task for _, task in rows).values()) <= 1.5 * len(keys) / warehouse.connections
 
-    def test_the_database_does_the_filtering(self, spark, warehouse, capsys):
+    @pytest.fixture
+    def set_jvm_zone(self, spark):
+        zones = spark._jvm.java.util.TimeZone
+        before = zones.getDefault()
+        yield lambda name: zones.setDefault(zones.getTimeZone(name))
+        zones.setDefault(before)
+
+    def test_times_do_not_shift_between_machines_in_different_zones(self, spark, warehouse, set_jvm_zone):
+        times = [at("06-30 23:59:59.999999"), at("07-01")]
+        set_jvm_zone("America/New_York")
+        warehouse.append(literal_table(spark, zip(times), "ts timestamp_ntz"), "times")
+        for zone in ("Asia/Tokyo", "UTC"):
+            set_jvm_zone(zone)
+            assert [row.ts for row in warehouse.read("times").where(in_span("ts", end=times[1])).collect()] == times[:1]
+
+    def test_the_database_does_the_filtering(self, spark, warehouse, set_jvm_zone, capsys):
+        set_jvm_zone("UTC")
         warehouse.append(raw_table(spark, "app_users"), "app_users")
         warehouse.read("app_users").where(in_span("created_at", end=MAY_1)).select("age").explain("formatted")
         plan = capsys.readouterr().out
@@ -161,6 +185,11 @@ class TestWarehouse:
         warehouse.replace_days(literal_table(spark, [(MAY_2, 3)], DATED), "loaded")
         assert_same_rows(warehouse.read("loaded").collect(), [(MAY_1, 1), (MAY_2, 3)])
 
+    @pytest.mark.xfail(strict=True, reason="JDBC dates lack the ten days that the Gregorian reform skipped")
+    def test_every_date_can_be_stored(self, spark, warehouse):
+        warehouse.append(literal_table(spark, [(date(1582, 10, 10), 1)], DATED), "ancient")
+        assert warehouse.read("ancient").first().day == date(1582, 10, 10)
+
     def test_a_failed_load_leaves_the_table_as_it_was(self, spark, warehouse):
         warehouse.replace_days(literal_table(spark, [(MAY_1, 1)], DATED), "loaded")
         with pytest.raises(Exception, match="outside the range"):

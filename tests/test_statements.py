@@ -10,5 +10,5 @@ STATED = {name: query for name, query in standard_queries().items() if statement
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, name, data_dir):
-    assert_matches_statement(spark, STATED[name], data_dir)
+def test_query_matches_its_statement(spark, name, sample_dir, awkward_dir, empty_dir):
+    assert_matches_statement(spark, STATED[name], sample_dir, awkward_dir, empty_dir)
