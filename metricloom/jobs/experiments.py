@@ -64,10 +64,8 @@ def judge_price_experiment(
     sample_ratio_p = publish(check_sample_ratio(outcomes, plan), output, "arm_sizes").first().p_value
 
     verdicts = judge_experiment(outcomes, "revenue_cents", control_arms, test_arm, sample_ratio_p)
-    verdicts = verdicts.withColumnsRenamed(
-        {"mean_control": "arpu_control", "mean_test": "arpu_test"}
-    ).drop("diff", "df")
-    return publish(verdicts, output, "verdicts")
+    verdicts = verdicts.withColumnsRenamed({"mean_control": "arpu_control", "mean_test": "arpu_test"})
+    return publish(verdicts.drop("diff", "df"), output, "verdicts")
 
 
 def model_conversion(

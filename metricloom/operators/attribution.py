@@ -1,17 +1,18 @@
 """Crediting conversions to the advertising touches that came before them: an as-of join."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.periods import HOUR, bucket_window
+from metricloom.functions.periods import zoned
 from metricloom.functions.text import or_unknown
 from metricloom.operators.joins import spread_join
+from metricloom.operators.ranking import with_value_range
 from metricloom.runtime import materialize
 
+_STRETCH = ["user_id", "value_range"]
+
 
-def attribute_conversions(conversions: DataFrame, touches: DataFrame, slot: timedelta = HOUR) -> DataFrame:
+def attribute_conversions(conversions: DataFrame, touches: DataFrame) -> DataFrame:
     """Add the user's first and last touch at or before each conversion, however old the touch is.
 
     Touches have ``user_id``, ``ts``, ``event_id`` and ``channel`` and are ordered by time, then id.
@@ -19,50 +20,46 @@ def attribute_conversions(conversions: DataFrame, touches: DataFrame, slot: time
     channels are ``'unknown'``.
 
     Pairing conversions with touches would be quadratic for a busy account, and one window per user
-    would sort its whole history in one task. Instead events are reduced to distinct instants, each
-    ``slot`` of time is searched on its own, and a one-row summary per slot carries the earlier past.
+    would sort its whole history in one task. Instead time is cut into ranges of equal traffic, so that
+    even a burst is divided. A user's stretch in each range is searched on its own, and a one-row
+    summary per stretch carries the earlier past.
     """
-    touch = F.col("touch")
-    timeline = touches.select("user_id", "ts", F.struct("ts", "event_id", "channel").alias("touch")).unionByName(
-        conversions.select("user_id", "ts"), allowMissingColumns=True
-    )
-    instants = (
-        timeline.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", "ts")
-        .agg(F.min(touch).alias("first"), F.max(touch).alias("last"), F.bool_or(touch.isNull()).alias("converts"))
-        .withColumn("slot", bucket_window("ts", slot).start)
-    )
-    in_slot = Window.partitionBy("user_id", "slot").orderBy("ts")
-    searched = instants.withColumns(
-        {
-            "first": F.min("first").over(in_slot),
-            "last": F.max("last").over(in_slot),
-            "ends_slot": F.lead("ts").over(in_slot).isNull(),
-        }
-    )
-    searched = materialize(searched.where("converts OR ends_slot"))
+    instants = with_value_range(materialize(_instants(conversions, touches)), "seconds")
 
-    earlier_slots = Window.partitionBy("user_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    carried = searched.where("ends_slot").select(
-        "user_id",
-        "slot",
-        F.min("first").over(earlier_slots).alias("earlier_first"),
-        F.max("last").over(earlier_slots).alias("earlier_last"),
+    earlier = Window.partitionBy("user_id").orderBy("value_range").rowsBetween(Window.unboundedPreceding, -1)
+    summaries = instants.groupBy(*_STRETCH).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    carried = summaries.select(
+        *_STRETCH, F.min("first").over(earlier).alias("past_first"), F.max("last").over(earlier).alias("past_last")
     )
-    first, last = F.coalesce("earlier_first", "first"), F.coalesce("last", "earlier_last")
-    credits = (
-        searched.where("converts")
-        .join(carried, ["user_id", "slot"])
-        .select(
+
+    so_far = Window.partitionBy(*_STRETCH).orderBy("ts")
+    first = F.coalesce("past_first", F.min("first").over(so_far))
+    last = F.coalesce(F.max("last").over(so_far), "past_last")
+    credited = (
+        instants.join(carried, _STRETCH)
+        .withColumns({"first": first, "last": last})
+        .where("converts")
+        .selectExpr(
             "user_id",
             "ts",
-            first.channel.alias("first_channel"),
-            last.channel.alias("last_channel"),
-            last.ts.alias("last_touch_ts"),
+            "first.channel AS first_channel",
+            "last.channel AS last_channel",
+            "last.ts AS last_touch_ts",
         )
     )
-    return spread_join(conversions, credits, ["user_id", "ts"], "left").select(
-        *conversions.columns,
-        *(or_unknown(name).alias(name) for name in ("first_channel", "last_channel")),
-        "last_touch_ts",
+    channels = (or_unknown(name).alias(name) for name in ("first_channel", "last_channel"))
+    attributed = spread_join(conversions, credited, ["user_id", "ts"], "left")
+    return attributed.select(*conversions.columns, *channels, "last_touch_ts")
+
+
+def _instants(conversions: DataFrame, touches: DataFrame) -> DataFrame:
+    """One row per user and time: the ``first`` and ``last`` touch at that time, and whether the user ``converts``."""
+    touch = F.col("touch")
+    touched = touches.select("user_id", "ts", F.struct("ts", "event_id", "channel").alias("touch"))
+    return (
+        touched.unionByName(conversions.select("user_id", "ts"), allowMissingColumns=True)
+        .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+        .groupBy("user_id", "ts")
+        .agg(F.min(touch).alias("first"), F.max(touch).alias("last"), F.bool_or(touch.isNull()).alias("converts"))
+        .withColumn("seconds", zoned("ts").cast("double"))
     )

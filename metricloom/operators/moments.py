@@ -207,7 +207,7 @@ def _sums_by_level(rows: DataFrame, numbers: Sequence[str], categories: Sequence
         sets = [list(group) for size in range(3) for group in combinations(categories, size)]
         sums = sums.groupingSets(sets, *categories).agg(*(F.expr(f"sum({name}) AS {name}") for name in summed))
 
-    def packed(prefix: str):
+    def packed(prefix: str) -> Column:
         return F.array(*(name for name in summed if name.startswith(prefix)))
 
     depth = F.size(F.array_compact(F.array(*categories)))

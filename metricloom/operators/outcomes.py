@@ -87,9 +87,8 @@ def segment_effects(outcomes: DataFrame, in_test: Column, value: str, dimensions
     segments = F.inline(each_dimension(dimensions))
     members = outcomes.where(in_test.isNotNull()).select(value, in_test.alias("in_test"), segments)
     tests = t_test(members, F.col("in_test"), value, ["dimension", "dimension_value"])
-    return adjust_p_values(tests.withColumn("lift", ratio("diff", "mean_control"))).withColumnRenamed(
-        "dimension_value", "segment"
-    )
+    effects = tests.withColumnRenamed("dimension_value", "segment").withColumn("lift", ratio("diff", "mean_control"))
+    return adjust_p_values(effects)
 
 
 def post_effects(units: DataFrame, feed: DataFrame, in_test: Column, end: Moment, min_viewers: int = 5) -> DataFrame:

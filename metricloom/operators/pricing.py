@@ -68,15 +68,13 @@ class PriceModel:
     @classmethod
     def from_tables(cls, ranges: DataFrame, coefficients: DataFrame) -> "PriceModel":
         rows = ranges.select("feature", *PlausibleRange._fields).collect()
-        return cls(
-            {feature: PlausibleRange(*limits) for feature, *limits in rows}, LinearModel.from_table(coefficients)
-        )
+        plausible = {feature: PlausibleRange(*limits) for feature, *limits in rows}
+        return cls(plausible, LinearModel.from_table(coefficients))
 
     def to_tables(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         rows = ((feature, *limits) for feature, limits in self.ranges.items())
-        return literal_table(
-            spark, rows, "feature string, low double, typical double, high double"
-        ), self.linear.to_table(spark)
+        ranges = literal_table(spark, rows, "feature string, low double, typical double, high double")
+        return ranges, self.linear.to_table(spark)
 
     def score(self, cars: DataFrame) -> DataFrame:
         """Add ``predicted_price``, which stays within the plausible prices and is null only for an untrained model."""

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -20,7 +20,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
 
-    def cell(name: str):
+    def cell(name: str) -> Column:
         is_number = isinstance(rows.schema[name].dataType, NumericType)
         number, text = (finite(name), no_text) if is_number else (no_number, F.col(name).cast("string"))
         return F.struct(F.lit(name).alias("column_name"), number.alias("number"), text.alias("text"))
@@ -62,14 +62,14 @@ def histogram(rows: DataFrame, value: str, low: float, high: float, bins: int, b
     Bin 0 takes the values below ``low`` and bin ``bins + 1`` those above ``high``.
     """
     number = F.col(value).cast("double")
-    position = F.when(number == high, bins).otherwise(
-        F.width_bucket(number, F.lit(float(low)), F.lit(float(high)), F.lit(bins))
-    )
-    occupied = rows.groupBy(*by, F.coalesce(position, F.lit(-1)).cast("int").alias("bin")).agg(
-        F.count(number).alias("count")
-    )
-    groups = occupied.groupBy(*by).agg(
-        F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"), F.sum("count").alias("all")
+    regular = F.width_bucket(number, F.lit(float(low)), F.lit(float(high)), F.lit(bins))
+    # Nulls get a bin that is never shown, so that a group of nothing but nulls keeps its rows.
+    position = F.when(number == high, bins).when(number.isNull(), -1).otherwise(regular).cast("int")
+    groups = (
+        rows.groupBy(*by, position.alias("bin"))
+        .agg(F.count(number).alias("count"))
+        .groupBy(*by)
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"), F.sum("count").alias("all"))
     )
     which = F.col("bin")
     count = F.coalesce(F.try_element_at("counts", which), F.lit(0))

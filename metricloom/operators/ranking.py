@@ -20,6 +20,19 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _MAX_RANGES = 10_000
 
 
+def with_value_range(rows: DataFrame, value: str) -> DataFrame:
+    """Add ``value_range``, which numbers ascending ranges of a non-null number with about equally many rows each.
+
+    ``rows`` are read once more to find the cuts, so they should be stored.
+    """
+    ranges = min(task_count(rows.sparkSession), _MAX_RANGES)
+    cuts = rows.approxQuantile(value, [number / ranges for number in range(1, ranges + 1)], 0.25 / ranges)
+    # Zero is a cut too, because even a table without rows must have two ranges.
+    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    ranged = Bucketizer(splits=splits, inputCol=value, outputCol="value_range").transform(rows)
+    return ranged.withColumn("value_range", F.col("value_range").cast("int"))
+
+
 def value_ranks(rows: DataFrame, value: str, by: Sequence[str] = (), **subsets: Column) -> DataFrame:
     """One row per group and distinct non-null ``value``, with its place in the group's ascending order.
 
@@ -34,7 +47,7 @@ def value_ranks(rows: DataFrame, value: str, by: Sequence[str] = (), **subsets:
 
 def rank_counts(counts: DataFrame, value: str, by: Sequence[str], weights: Sequence[str]) -> DataFrame:
     """Add ``<weight>_below`` and ``<weight>_total`` to a stored table with one row per group and value."""
-    ranged = _with_value_range(counts, value).withColumn("_group", F.struct(F.lit(0), *by))
+    ranged = with_value_range(counts, value).withColumn("_group", F.struct(F.lit(0), *by))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     earlier_ranges = earlier.partitionBy("_group").orderBy("value_range")
     earlier_values = earlier.partitionBy("_group", "value_range").orderBy(value)
@@ -56,12 +69,12 @@ def make_monotone(ranks: DataFrame, value: str, raised: str, lowered: str) -> Da
     ``raised`` becomes its maximum over this and all smaller values, and ``lowered`` its minimum over
     this and all larger ones.
     """
-    ranges = Window.orderBy("value_range")
-    carried = ranks.groupBy("value_range").agg(F.max(raised).alias(raised), F.min(lowered).alias(lowered))
-    carried = carried.select(
+    passed = Window.rowsBetween(Window.unboundedPreceding, -1)
+    one_row_per_range = ranks.groupBy("value_range").agg(F.max(raised).alias(raised), F.min(lowered).alias(lowered))
+    carried = one_row_per_range.select(
         "value_range",
-        F.max(raised).over(ranges.rowsBetween(Window.unboundedPreceding, -1)).alias("_floor"),
-        F.min(lowered).over(ranges.rowsBetween(1, Window.unboundedFollowing)).alias("_ceiling"),
+        F.max(raised).over(passed.orderBy("value_range")).alias("_floor"),
+        F.min(lowered).over(passed.orderBy(F.desc("value_range"))).alias("_ceiling"),
     )
     within = Window.partitionBy("value_range")
     monotone = {
@@ -109,20 +122,13 @@ def top_items(figures: DataFrame, item: str, measure: str, k: int, by: Sequence[
     order = [F.desc(measure), F.asc(item)]
     heat = Window.partitionBy(*by, F.pmod(F.xxhash64(item), F.lit(task_count(figures.sparkSession))))
     group = Window.partitionBy(*by)
-    finalists = figures.withColumns(
-        {"_heat_rank": F.row_number().over(heat.orderBy(*order)), "_heat_total": F.sum(measure).over(heat)}
-    ).where(F.col("_heat_rank") <= k)
     group_total = F.sum(F.when(F.col("_heat_rank") == 1, F.col("_heat_total"))).over(group)
-    return finalists.select(
-        *figures.columns,
-        F.row_number().over(group.orderBy(*order)).cast("bigint").alias("rank"),
-        ratio(measure, group_total).alias("share"),
-    ).where(F.col("rank") <= k)
-
-
-def _with_value_range(counts: DataFrame, value: str) -> DataFrame:
-    ranges = min(task_count(counts.sparkSession), _MAX_RANGES)
-    cuts = counts.approxQuantile(value, [number / ranges for number in range(1, ranges)], 0.25 / ranges)
-    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-    ranged = Bucketizer(splits=splits, inputCol=value, outputCol="value_range").transform(counts)
-    return ranged.withColumn("value_range", F.col("value_range").cast("int"))
+    return (
+        figures.withColumn("_heat_rank", F.row_number().over(heat.orderBy(*order)))
+        .withColumn("_heat_total", F.sum(measure).over(heat))
+        .where(F.col("_heat_rank") <= k)
+        .withColumn("share", ratio(measure, group_total))
+        .withColumn("rank", F.row_number().over(group.orderBy(*order)).cast("bigint"))
+        .where(F.col("rank") <= k)
+        .select(*figures.columns, "rank", "share")
+    )

@@ -49,8 +49,12 @@ def build_series(
 
 
 def to_long(wide: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Turn the ``metrics`` columns into rows of ``metric`` and ``value``."""
-    return wide.unpivot([name for name in wide.columns if name not in metrics], list(metrics), "metric", "value")
+    """Turn the ``metrics`` columns into rows of ``metric`` and ``value``.
+
+    Unlike ``unpivot`` this keeps the rows' partitioning, so a window per series needs no new shuffle.
+    """
+    points = F.array(*(F.struct(F.lit(name).alias("metric"), F.col(name).alias("value")) for name in metrics))
+    return wide.select(*(name for name in wide.columns if name not in metrics), F.inline(points))
 
 
 def compare_periods(daily: DataFrame, keys: Sequence[str], lags: Mapping[str, int] = DAY_AND_WEEK) -> DataFrame:

@@ -95,9 +95,8 @@ def with_t_test(means: DataFrame, pooled: Column | bool = False) -> DataFrame:
     squared_error = F.when(pooled, ratio(common_variance, n0) + ratio(common_variance, n1)).otherwise(share0 + share1)
     degrees = F.when(pooled, n0 + n1 - 2).otherwise(welch_degrees)
     return (
-        means.withColumns(
-            {"t_stat": ratio("diff", F.sqrt(squared_error)), "df": F.when(variance0 + variance1 > 0, degrees)}
-        )
+        means.withColumn("t_stat", ratio("diff", F.sqrt(squared_error)))
+        .withColumn("df", F.when(variance0 + variance1 > 0, degrees))
         .withColumn("p_value", t_p_value("t_stat", "df"))
         .drop("variance_control", "variance_test")
     )
@@ -135,9 +134,8 @@ def with_proportion_test(counts: DataFrame, control: tuple[str, str], test: tupl
 
     diff, margin = rate1 - rate0, Z_95 * standard_error(rate0, rate1)
     return (
-        counts.withColumns(
-            {"rate_control": rate0, "rate_test": rate1, "diff": diff, "z": diff / standard_error(common, common)}
-        )
+        counts.withColumns({"rate_control": rate0, "rate_test": rate1, "diff": diff})
+        .withColumn("z", diff / standard_error(common, common))
         .withColumns({"p_value": normal_p_value("z"), "ci_low": diff - margin, "ci_high": diff + margin})
     )
 

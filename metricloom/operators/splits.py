@@ -120,6 +120,5 @@ def _with_each_experiment(users: DataFrame, plan: DataFrame) -> DataFrame:
         return users.select("*", F.inline(F.from_json(F.lit(literal), ArrayType(plan.schema))))
     blocks = task_count(users.sparkSession)
     users = users.withColumn("_block", F.pmod(F.hash("user_id"), F.lit(blocks)))
-    return users.join(
-        plan.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))), "_block"
-    ).drop("_block")
+    plan = plan.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return users.join(plan, "_block").drop("_block")

@@ -191,9 +191,8 @@ def premium_segment_effects(spark: SparkSession, data_dir: str, end: date = AS_O
 def experiment_daily_progress(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
     """How each arm's users, payers and premium revenue built up day by day during the price experiment."""
     assignments, payments = read_tables(spark, data_dir, "assignments", "payments")
-    return daily_progress(
-        first_assignments(assignments, PRICE_EXPERIMENT), _premium(payments), last_day
-    ).drop("experiment")
+    units = first_assignments(assignments, PRICE_EXPERIMENT)
+    return daily_progress(units, _premium(payments), last_day).drop("experiment")
 
 
 def premium_conversion_model(spark: SparkSession, data_dir: str, end: date = AS_OF) -> DataFrame:

@@ -86,9 +86,8 @@ def price_models_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate price model per brand, to compare how power, age and mileage are priced."""
     slopes = {"horsepower": "per_horsepower", "age_years": "per_year", "mileage_km": "per_km"}
     cars = with_folded_brand(read_table(spark, data_dir, "cars")).fillna({"brand": "unknown"})
-    return fit_per_group(
-        complete_cases(cars, [*slopes, PRICE]), ["brand"], PRICE, list(slopes)
-    ).withColumnsRenamed(slopes)
+    fits = fit_per_group(complete_cases(cars, [*slopes, PRICE]), ["brand"], PRICE, list(slopes))
+    return fits.withColumnsRenamed(slopes)
 
 
 def price_backward_elimination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,9 +27,8 @@ from metricloom.sources.files import read_table, read_tables
 
 def clean_purchase_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest record of each order in the shop's raw change export, typed, with unreadable values flagged."""
-    return clean_changes(
-        read_table(spark, data_dir, "purchase_changes"), new_workspace(spark, "order-changes")
-    ).accepted
+    changes = read_table(spark, data_dir, "purchase_changes")
+    return clean_changes(changes, new_workspace(spark, "order-changes")).accepted
 
 
 def purchase_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

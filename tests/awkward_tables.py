@@ -109,9 +109,8 @@ def awkward_rows(seed: int, size: int = 600) -> dict[str, list[tuple]]:
 
     def order(order_id: int) -> tuple:
         status = pick(["delivered"] * 6 + [None, "", "Delivered", "canceled"])
-        return order_id, maybe(user()), moment(), status, pick(
-            [None, -1, 0, 1999, 2000, 49999, 50000, 50001]
-        ), pick(_NOTES)
+        amount = pick([None, -1, 0, 1999, 2000, 49999, 50000, 50001])
+        return order_id, maybe(user()), moment(), status, amount, pick(_NOTES)
 
     def change(change_id: int) -> tuple:
         export, op = date(2024, 7, draw.randint(1, 3)), pick(["upsert"] * 4 + ["delete", "UPSERT"])

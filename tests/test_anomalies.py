@@ -39,9 +39,8 @@ def hourly(spark, values, name="metric", **further):
     ],
 )
 def test_bounds_come_from_the_previous_points_only(spark, detector, value, bounds, is_anomaly):
-    *history, last = detect(
-        hourly(spark, [10, 12, 11, 13, 12, 11, 10, 13, value]), detector
-    ).orderBy("bucket").collect()
+    series = hourly(spark, [10, 12, 11, 13, 12, 11, 10, 13, value])
+    *history, last = detect(series, detector).orderBy("bucket").collect()
     assert {row.is_anomaly for row in history} == {None}
     assert ((last.lower_bound, last.upper_bound), last.is_anomaly) == (pytest.approx(bounds), is_anomaly)
 

@@ -51,9 +51,8 @@ def test_a_job_refuses_a_wrong_input_before_writing_anything(spark, output):
 
 
 def test_a_reload_clears_a_day_whose_actions_are_gone(spark, output):
-    feed, users = raw_table(
-        spark, "feed_actions", [action(1, at("05-01")), action(2, at("05-02"))]
-    ), raw_table(spark, "app_users")
+    feed = raw_table(spark, "feed_actions", [action(1, at("05-01")), action(2, at("05-02"))])
+    users = raw_table(spark, "app_users")
     load_slices(feed, users, MAY_1, MAY_2, output)
     slices = load_slices(feed.where("event_id = 1"), users, MAY_2, MAY_2, output).read()
     assert [row.day for row in slices.collect()] == [MAY_1] * 3

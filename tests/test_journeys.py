@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from metricloom.functions.periods import DAY, HOUR, MICROSECOND
+from metricloom.functions.periods import HOUR
 from metricloom.operators.attribution import attribute_conversions
 from metricloom.operators.audience import audience_turnover
 from metricloom.operators.cohorts import cohort_matrix, retention_by_age
@@ -52,8 +52,9 @@ def test_funnel_steps_must_be_in_order_and_in_time(spark):
     assert_same_rows(funnel.collect(), [(1, "a", 4, None, 1.0), (2, "b", 2, 0.5, 0.5), (3, "c", 1, 0.5, 0.25)])
 
 
-@pytest.mark.parametrize("slot", [MICROSECOND, HOUR, 400 * DAY])
-def test_attribution_does_not_depend_on_the_slot(spark, slot):
+@pytest.mark.parametrize("ranges", ["4", "50"])
+def test_attribution_does_not_depend_on_how_time_is_cut(spark, settings, ranges):
+    settings({"spark.sql.shuffle.partitions": ranges})
     clicks = [(1, at("01-01"), 9, "old"), (1, at("05-01 10:20"), 1, "tied"), (1, at("05-01 10:20"), 2, "last")]
     touches = literal_table(spark, clicks, "user_id int, ts timestamp_ntz, event_id int, channel string")
     expected = [
@@ -64,4 +65,4 @@ def test_attribution_does_not_depend_on_the_slot(spark, slot):
         (None, at("06-01"), "unknown", "unknown", None),
     ]
     conversions = literal_table(spark, [row[:2] for row in expected], "user_id int, ts timestamp_ntz")
-    assert_same_rows(attribute_conversions(conversions, touches, slot).collect(), expected)
+    assert_same_rows(attribute_conversions(conversions, touches).collect(), expected)

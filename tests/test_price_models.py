@@ -59,9 +59,8 @@ def f_tail(statistic: float, df1: int, df2: int) -> float:
     logs = np.arange(-70, 70, 0.05)
     points = statistic + np.exp(logs)
     scale = math.lgamma((df1 + df2) / 2) - math.lgamma(df1 / 2) - math.lgamma(df2 / 2) + df1 / 2 * math.log(df1 / df2)
-    tail = 0.05 * np.exp(
-        logs + scale + (df1 / 2 - 1) * np.log(points) - (df1 + df2) / 2 * np.log1p(df1 / df2 * points)
-    ).sum()
+    log_density = scale + (df1 / 2 - 1) * np.log(points) - (df1 + df2) / 2 * np.log1p(df1 / df2 * points)
+    tail = 0.05 * np.exp(logs + log_density).sum()
     return float(tail) if tail >= 1e-12 else 0.0
 
 
