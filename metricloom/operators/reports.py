@@ -95,4 +95,4 @@ def _percent_text(change: str) -> Column:
 
 
 def _heading(service: Column) -> Column:
-    return F.concat(F.initcap(service), F.lit(" report for "), F.col("day").cast("string"))
+    return F.format_string("Daily %s report for %s", service, F.col("day").cast("string"))

@@ -6,7 +6,7 @@ WITH days AS (
 )
 SELECT *, (day = '2024-06-30')::BIGINT AS outbox_messages,
        CASE WHEN day = '2024-06-30' THEN concat_ws(
-           chr(10), 'Feed report for ' || day, 'users: ' || users, 'views: ' || views, 'likes: ' || likes,
+           chr(10), 'Daily feed report for ' || day, 'users: ' || users, 'views: ' || views, 'likes: ' || likes,
            'ctr: ' || CASE WHEN ctr IS NULL THEN 'n/a' WHEN ctr = floor(ctr) THEN ctr::BIGINT::VARCHAR
                            ELSE printf('%.4f', round(ctr, 4)) END,
            'posts: ' || posts

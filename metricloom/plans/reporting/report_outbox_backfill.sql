@@ -1,5 +1,5 @@
 WITH reports AS (
-    SELECT unnest(['feed', 'messenger']) AS kind, unnest(['Feed', 'Messenger']) AS title, range::DATE AS period
+    SELECT unnest(['feed', 'messenger']) AS kind, range::DATE AS period
     FROM range(DATE '2024-05-01', DATE '2024-07-01', INTERVAL 1 DAY)
 ),
 activity AS (
@@ -10,6 +10,7 @@ activity AS (
 SELECT kind, period, count(DISTINCT user_id) AS users, count(event_id) AS events,
        CASE WHEN period <= '2024-06-15' THEN 1 ELSE 2 END AS posted_in_run,
        sha256('["' || kind || '","' || period || '"]') AS message_id,
-       concat_ws(chr(10), title || ' report for ' || period, 'users: ' || users, 'events: ' || events) AS body
+       concat_ws(chr(10), 'Daily ' || kind || ' report for ' || period,
+                 'users: ' || users, 'events: ' || events) AS body
 FROM reports LEFT JOIN activity USING (kind, period)
-GROUP BY kind, title, period
+GROUP BY kind, period

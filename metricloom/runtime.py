@@ -20,6 +20,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams and backfills run the same plans again and again, with more stages than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM's own lowercasing serves as well, and spares every JVM the slow loading of ICU's case tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -21,7 +21,7 @@ def test_a_job_gets_its_typed_options(spark, awkward_dir, output):
         ]
     )
     (message,) = read_outbox(spark, f"{output}/outbox").collect()
-    assert message.body.startswith("Feed report for 2024-06-30\n")
+    assert message.body.startswith("Daily feed report for 2024-06-30\n")
     assert spark.read.parquet(f"{output}/feed_chart").count() == 8
 
 

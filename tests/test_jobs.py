@@ -35,7 +35,7 @@ def test_the_app_report_posts_one_message_per_service(spark, output):
     posted = read_outbox(spark, f"{output}/outbox").orderBy("kind").collect()
     assert [row.kind for row in posted] == ["app_changes", "feed_changes", "messenger_changes"]
     assert posted[1].body.splitlines() == [
-        "Feed report for 2024-06-30",
+        "Daily feed report for 2024-06-30",
         "users: 1 (+0.0% on the day, +0.0% on the week)",
         "views: 3 (+50.0% on the day, +200.0% on the week)",
         "likes: 0 (n/a on the day, n/a on the week)",
