@@ -1,11 +1,4 @@
 """Preparing text corpora for language-model training: filtering, deduplication, scoring, mixing and packing.
 
-Nothing else in the library depends on this package. The functions that its tasks run travel with those
-tasks, so executors need NumPy, PyArrow, regex, tokenizers and xxhash, but not the library itself.
+Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -95,3 +95,23 @@ def scramble(values: np.ndarray) -> np.ndarray:
         mixed ^= mixed >> np.uint64(shift)
         mixed *= np.uint64(factor)
     return mixed ^ (mixed >> np.uint64(31))
+
+
+def dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many distinct keys are smaller than each key, and the order that sorts them."""
+    order = np.argsort(keys)
+    ordered, ranks = keys[order], np.zeros(len(keys), np.int64)
+    ranks[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+    return ranks, order
+
+
+def order_keys(*columns: np.ndarray) -> np.ndarray:
+    """One integer per row of non-negative ``columns`` that compares as the row does, and is much faster to sort."""
+    keys = columns[0].astype(np.int64)
+    for column in columns[1:]:
+        span = int(column.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * span >= 1 << 63:
+            keys, _ = dense_ranks(keys)
+        keys *= span
+        keys += column
+    return keys

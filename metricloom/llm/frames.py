@@ -1,12 +1,16 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricloom.runtime import new_workspace, task_count
+from metricloom.sources.folders import locate
+
+Store = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LOTS_PER_TASK = 8
@@ -17,22 +21,36 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
     Unlike a checkpoint, the table can be read by column and has a size that joins can be planned by.
     """
-    spark = rows.sparkSession
-    path = new_workspace(spark, purpose)
-    with _releasing_shuffles(spark):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return written(rows, new_workspace(rows.sparkSession, purpose))
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a job's shuffle files when it ends, instead of at some later garbage collection."""
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``stored`` whose tables lie in a new folder of their own, which is removed afterwards."""
+    folder, numbers = new_workspace(spark, "scratch"), count()
+    try:
+        yield lambda rows: written(rows, f"{folder}/{next(numbers)}")
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new table and read it back. The job's shuffle files are freed at once, not by garbage collection."""
+    spark = rows.sparkSession
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        yield
+        rows.write.parquet(path, compression="zstd")
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], limit: int = 1) -> DataFrame:
+    """The first rows of each group with their ``rank``. Spark cuts each task's share to ``limit`` before shuffling."""
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    return ranked.where(F.col("rank") <= limit)
 
 
 def text_or_empty(text: str | Column = "text") -> Column:
@@ -40,6 +58,11 @@ def text_or_empty(text: str | Column = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once; inside a lambda, Spark would compute it for every element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def uniform(*seeds: str | Column) -> Column:
     """A number in ``[0, 1)`` that looks random but depends on ``seeds`` alone."""
     return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(1 << 53)

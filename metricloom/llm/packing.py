@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from metricloom.llm.batches import binary_array, offsets_of, ranges, slices_by_size
 from metricloom.llm.frames import text_or_empty
+from metricloom.llm.shipping import ship_library
 from metricloom.llm.tokenizing import TextEncoder
 
 _PIECES = (
@@ -65,6 +66,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
+    ship_library(documents.sparkSession)
     encoder = documents.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

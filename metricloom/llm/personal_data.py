@@ -9,9 +9,10 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricloom.llm.shipping import ship_library
 from metricloom.llm.transducers import DEOBFUSCATION, Normalised, Transducer
 
 _SPANS = "array<struct<kind: string, start: long, end: long, disguised: boolean>>"
@@ -64,6 +65,7 @@ def personal_data_spans(text: str | Column = "text", transducers: Sequence[Trans
         fields = zip(Span._fields, (pa.string(), pa.int64(), pa.int64(), pa.bool_()), strict=True)
         return pa.array([find_spans(text.as_py() or "", transducers) for text in texts], pa.list_(pa.struct(fields)))
 
+    ship_library(SparkSession.active())
     return F.arrow_udf(spans, _SPANS)(F.make_valid_utf8(text))
 
 
@@ -77,6 +79,7 @@ def mask_personal_data(documents: DataFrame, transducers: Sequence[Transducer] =
     def masked(texts: pa.Array) -> pa.Array:
         return pa.array((_mask(text.as_py(), transducers) for text in texts), texts.type, size=len(texts))
 
+    ship_library(documents.sparkSession)
     return documents.withColumn("text", F.arrow_udf(masked, "string")(F.make_valid_utf8("text")))
 
 

@@ -3,11 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricloom.llm.frames import text_or_empty
+from metricloom.llm.languages import LanguageIdentifier
 from metricloom.llm.mixing import repetition_rates, replicate
+from metricloom.llm.near_duplicates import group_near_duplicates
+from metricloom.llm.ngram_model import NgramModel
 from metricloom.llm.packing import pack_documents
 from metricloom.llm.personal_data import KINDS, personal_data_spans
 from metricloom.llm.quality import judge_quality, learn_quality_rules
+from metricloom.llm.repeated_passages import remove_repeated_passages
+from metricloom.llm.search import integer_weights, top_k_search
+from metricloom.llm.sharding import shard_documents
 from metricloom.llm.tokenizing import tokenizer_file
+from metricloom.llm.vocabulary import encode_corpus
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -39,6 +47,43 @@ def piece_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *place, "ids")
 
 
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 16 shards of nearly equal bytes that keep equal texts together.
+
+    The assignment depends on the whole corpus, so there is no ``grown_shard`` to name for a 17th.
+    """
+    placed = shard_documents(read_corpus_table(spark, data_dir), shards=16)
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur again, and a digest of the rest."""
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return cleaned.select(
+        "doc_id",
+        F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model that learned from nine tenths of them."""
+    corpus = encode_corpus(read_corpus_table(spark, data_dir), learn_from=~_held_out(10, 0))
+    scores = NgramModel.train(corpus).score(corpus)
+    train_tokens = F.lit(corpus.vocabulary.classes.value.tokens).cast("long").alias("train_tokens")
+    held_out = (~F.col("learned")).alias("held_out")
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links between texts that share three quarters of their five-word shingles."""
+    return group_near_duplicates(read_corpus_table(spark, data_dir))
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of its plain identifiers, and the spans of all, disguised or not."""
     found = read_corpus_table(spark, data_dir).select("doc_id", personal_data_spans().alias("spans"))
@@ -56,3 +101,22 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(plain), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, as told by a network that learned from two thirds of the documents."""
+    documents = read_corpus_table(spark, data_dir).withColumn("held_out", _held_out(3, 1))
+    identifier = LanguageIdentifier.fit(documents.where(~F.col("held_out")))
+    return identifier.label(documents).select("doc_id", "held_out", "lang_pred", "score", "byte_share")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product in fixed-point arithmetic."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", integer_weights("embedding").alias("weights"))
+    return top_k_search(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document's id falls in the fold that is kept from training; a null id falls in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

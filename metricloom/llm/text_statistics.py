@@ -1,11 +1,9 @@
 """Counts and shares that describe a text's quality, as built-in column expressions."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from metricloom.llm.frames import text_or_empty
+from metricloom.llm.frames import let, text_or_empty
 
 REPEAT_WINDOW = 5
 
@@ -35,12 +33,12 @@ def text_statistics(text: str | Column = "text") -> Column:
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _CHARACTER_CLASSES.items()},
-            "n_dup_lines": _let(lines, _surplus),
-            "n_repeat_words": _let(_window_hashes(words), _words_in_repeats),
+            "n_dup_lines": let(lines, _surplus),
+            "n_repeat_words": let(_window_hashes(words), _words_in_repeats),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in columns.items()))
 
-    return _let(F.array_remove(F.split(text, f"[{_SPACE}]"), ""), counts)
+    return let(F.array_remove(F.split(text, f"[{_SPACE}]"), ""), counts)
 
 
 def quality_features(statistics: Column) -> dict[str, Column]:
@@ -61,11 +59,6 @@ def quality_features(statistics: Column) -> dict[str, Column]:
     }
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once; inside a lambda, Spark would compute it for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
@@ -90,4 +83,4 @@ def _words_in_repeats(hashes: Column) -> Column:
         return F.aggregate(fresh, F.lit(0), lambda total, words: total + words)
 
     windows = F.transform(hashes, lambda value, start: F.struct(value.alias("hash"), start.alias("start")))
-    return F.when(_surplus(hashes) > 0, _let(_let(F.sort_array(windows), starts_of_twins), covered)).otherwise(0)
+    return F.when(_surplus(hashes) > 0, let(let(F.sort_array(windows), starts_of_twins), covered)).otherwise(0)
