@@ -17,13 +17,12 @@ _MAX_LOW_BITS = 56
 
 
 class EliasFano(NamedTuple):
-    """The arrays of one sequence. ``ones`` and ``zeros`` count the bits before each word of ``high``."""
+    """The arrays of one sequence. ``ones`` counts the set bits before each word of ``high``."""
 
     low_bits: np.ndarray
     low: np.ndarray
     high: np.ndarray
     ones: np.ndarray
-    zeros: np.ndarray
 
     @classmethod
     def of(cls, values: np.ndarray) -> "EliasFano":
@@ -37,9 +36,7 @@ class EliasFano(NamedTuple):
         unary[positions] = True
         high = np.packbits(unary, bitorder="little").view("<u8")
         ones = np.append(0, np.cumsum(np.bitwise_count(high), dtype=np.int64))
-        counter = np.min_scalar_type(len(unary))
-        zeros = 64 * np.arange(len(ones)) - ones
-        return cls(np.array([low_bits]), np.pad(low, (0, 8)), high, ones.astype(counter), zeros.astype(counter))
+        return cls(np.array([low_bits]), np.pad(low, (0, 8)), high, ones.astype(np.min_scalar_type(len(values))))
 
     def at(self, indices: np.ndarray) -> np.ndarray:
         """The values at some indices."""
@@ -53,9 +50,10 @@ class EliasFano(NamedTuple):
         bits the successor.
         """
         high, low = targets >> self.low_bits[0], targets & (1 << self.low_bits[0]) - 1
-        inside = np.flatnonzero(high + 1 < self.zeros[-1])
+        zeros = 64 * np.arange(len(self.ones)) - self.ones.astype(np.int64)
+        inside = np.flatnonzero(high + 1 < zeros[-1])
         high, low = high[inside], low[inside]
-        first, end = (_select(self.high, self.zeros, high + side, True) - high - side for side in (0, 1))
+        first, end = (_select(self.high, zeros, high + side, True) - high - side for side in (0, 1))
         last, undecided = end.copy(), np.flatnonzero(first < end)
         while len(undecided):
             middle = (first[undecided] + last[undecided]) >> 1
