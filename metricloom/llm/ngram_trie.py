@@ -31,7 +31,7 @@ class Level(NamedTuple):
     @classmethod
     def of(cls, pointers: np.ndarray, words: np.ndarray) -> "Level":
         """Encode children whose ``words`` ascend between each two ``pointers``; no parent is without children."""
-        bases = np.cumsum(words[pointers[1:] - 1] + 1) - words[pointers[1:] - 1] if len(words) else 0
+        bases = np.cumsum(np.append(0, words)[pointers[:-1]] + 1)
         return cls(EliasFano.of(pointers), EliasFano.of(np.append(0, np.repeat(bases, np.diff(pointers)) + words)))
 
     def children(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
