@@ -44,8 +44,8 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity(), tile: int = 256) -> DataFrame:
     """Exactly one row of each group of ``group_near_duplicates``, one with its smallest id, with all its columns."""
     keepers = _with_keepers(documents, similarity, tile).where("key = keeper").select("key").distinct()
-    others = F.struct(F.lit(0), *(documents[place] for place, name in enumerate(documents.columns) if name != "text"))
-    keyed = documents.select(_row_key(), others.cast("string").alias("others"), F.struct("*").alias("row"))
+    keyed = documents.select(_row_key(), F.struct("*").alias("row"))
+    keyed = keyed.withColumn("others", F.col("row").dropFields("text").cast("string"))
     return first_rows(keyed, ["key"], ["others"]).join(keepers, "key", "left_semi").select("row.*")
 
 
