@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 # The range of doubles bounds the number of such bins, whatever the number of examples.
 _BINS_PER_DOUBLING = 8
 _RESOLUTION = 1e-4
+# Later rules can make up for a miss but not for a false alarm, so that counts as so many misses.
+_FALSE_ALARM_COST = 2
 
 
 @dataclass(frozen=True)
@@ -63,8 +65,8 @@ def first_match(rules: Sequence[Rule], features: Mapping[str, Column]) -> Column
 def learn_rules(examples: DataFrame, features: Sequence[str], target: str, min_support: int = 3) -> list[Rule]:
     """Rules that cover the examples whose boolean ``target`` is true.
 
-    Learning ends when the next rule covers fewer than ``min_support`` such examples, or is wrong at least
-    as often as right on those that it was not grown on. Examples with a null target are ignored, and
+    Learning ends when the next rule covers fewer than ``min_support`` such examples, or is wrong on over a
+    third of those that it covers and was not grown on. Examples with a null target are ignored, and
     without any the list is empty. ``examples`` are read many times, so they should be stored.
     """
     columns = {name: F.col(name).cast("double") for name in features}
@@ -141,16 +143,15 @@ def _prune(
     for_pruning: Column,
     min_support: int,
 ) -> Rule | None:
-    """The shortest start of a rule that is most precise on the pruning examples, or None if none is worth keeping."""
+    """The shortest start of a rule that does best on the pruning examples, or None if none is worth keeping."""
     starts = [Rule(grown.conditions[:length]) for length in range(1, len(grown.conditions) + 1)]
     if not starts:
         return None
     kinds = positive, ~positive, positive & for_pruning, ~positive & for_pruning
     tallies = examples.agg(*(F.array(*(F.count_if(rule.covers(features) & kind) for kind in kinds)) for rule in starts))
-    precision = {}
+    worth = {}
     for rule, (right, wrong, unseen_right, unseen_wrong) in zip(starts, tallies.first(), strict=True):
-        if right >= min_support and right > wrong:
-            unseen = unseen_right + unseen_wrong
-            precision[rule] = unseen_right / unseen if unseen else right / (right + wrong)
-    best = max(precision, key=precision.get, default=None)
-    return best if best and precision[best] > 0.5 else None
+        if right >= min_support and right > _FALSE_ALARM_COST * wrong:
+            worth[rule] = unseen_right - _FALSE_ALARM_COST * unseen_wrong
+    best = max(worth, key=worth.get, default=None)
+    return best if best and worth[best] >= 0 else None
