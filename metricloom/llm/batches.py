@@ -1,6 +1,7 @@
 """Moving between the Arrow batches that a task receives and flat NumPy arrays."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +11,7 @@ import pyarrow.compute as pc
 def slices_by_size(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in slices that hold about ``size`` bytes of ``column``; no row is cut."""
     for batch in batches:
-        if batch.num_rows:
-            starts = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
-            cuts = np.append(run_starts(starts // size), batch.num_rows)
-            for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-                yield batch.slice(start, end - start)
+        yield from _sliced(batch, np.arange(batch.num_rows), column, size)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -33,6 +30,18 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(held)
 
 
+def groups_by_size(batches: Iterable[pa.RecordBatch], key: str, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Like ``slices_by_size`` for rows that are sorted by an integer ``key``, but no group is cut either."""
+    for batch in whole_groups(batches, key):
+        yield from _sliced(batch, run_starts(batch[key].to_numpy()), column, size)
+
+
+def _sliced(batch: pa.RecordBatch, possible_cuts: np.ndarray, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    starts = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[possible_cuts]
+    cuts = [*possible_cuts[run_starts(starts // size)], batch.num_rows]
+    return (batch.slice(start, end - start) for start, end in pairwise(cuts))
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts end to end, and the ``len(values) + 1`` borders between them."""
     values = values.cast(pa.large_binary())

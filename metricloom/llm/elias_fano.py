@@ -11,7 +11,7 @@ import numpy as np
 _EVERY_BYTE = np.uint64(0x0101010101010101)
 _TOP_OF_BYTES = np.uint64(0x8080808080808080)
 # At 8 * byte + n, the position of that byte's n-th set bit.
-_SELECT_IN_BYTE = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, axis=1, kind="stable").astype(np.uint8).ravel()
+_SELECT_IN_BYTE = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, kind="stable").astype(np.uint8).ravel()
 # Low parts are fetched as one unaligned 64-bit word, of which up to seven bits are lost.
 _MAX_LOW_BITS = 56
 

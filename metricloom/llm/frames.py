@@ -53,6 +53,19 @@ def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]
     return ranked.where(F.col("rank") <= limit)
 
 
+def grouped_by(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """Deal many small groups to all tasks, each group in one piece, for a function that takes several at a time."""
+    return rows.repartition(task_count(rows.sparkSession), key).sortWithinPartitions(key, *order)
+
+
+def unpack_row(rows: DataFrame, **added: Column) -> DataFrame:
+    """The input columns that an operator kept out of its way in the struct ``row``, with others added or replaced."""
+    row = F.col("row")
+    for name, value in added.items():
+        row = row.withField(name, value)
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def text_or_empty(text: str | Column = "text") -> Column:
     """A text, with null read as the empty text."""
     return F.coalesce(text, F.lit(""))

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.llm.frames import stored, text_or_empty, uniform
+from metricloom.llm.frames import stored, text_or_empty, uniform, unpack_row
 from metricloom.operators.joins import spread_join
 from metricloom.runtime import task_count
 
@@ -68,8 +68,7 @@ def replicate(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFram
         .repartitionById(tasks, F.floor(F.col("shuffle_key") * tasks).cast("int"))
         .sortWithinPartitions("shuffle_key")
     )
-    row = F.col("row").withField("copy", F.col("copy")).withField("shuffle_key", F.col("shuffle_key"))
-    return shuffled.select(row.alias("row")).select("row.*")
+    return unpack_row(shuffled, copy=F.col("copy"), shuffle_key=F.col("shuffle_key"))
 
 
 def _stated_weight(weights: Mapping[str | None, float]) -> Column:

@@ -62,7 +62,8 @@ class NgramModel:
         # An empty parcel gives every shard its files, so that a missing one is an error and not a gap in the model.
         orders = F.explode(F.sequence(F.lit(2), F.lit(order)).cast("array<long>")).alias("order")
         summaries = spark.range(shards.count).select(orders, F.col("id").alias("shard"), F.lit(b"").alias("parcel"))
-        parcels = corpus.blocks.select("learned", "lengths", "end_id", "tokens").mapInArrow(shards.send_counts, _PARCELS)
+        blocks = corpus.blocks.select("learned", "lengths", "end_id", "tokens")
+        parcels = blocks.mapInArrow(shards.send_counts, _PARCELS)
         with scratch_tables(spark) as store:
             for length in range(order, 1, -1):
                 counted = store(_per_shard(parcels, shards.add_up, _PARCELS))
@@ -93,7 +94,8 @@ class NgramModel:
         by_shard = questions.hint("rebalance", F.col("shard")).sortWithinPartitions("shard")
         answers = by_shard.mapInArrow(shards.answer, "block long, documents array<long>, gains array<long>")
         schema = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
-        return corpus.blocks.drop("tokens").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_totals, schema)
+        by_block = corpus.blocks.drop("tokens").groupBy("block").cogroup(answers.groupBy("block"))
+        return by_block.applyInArrow(_totals, schema)
 
     def _shards(self) -> "_Shards":
         return _Shards(f"{self.folder}/tries", self.order, self.shard_tokens, self.vocabulary.classes)
@@ -175,7 +177,8 @@ class _Shards:
             borders = record_borders(batch["parcel"], self.order + 1)
             firsts = np.union1d(run_starts(asked[-1]), borders[:-1])
             borders = np.searchsorted(firsts, borders)
-            documents, sums = list_array(asked[-1][firsts], borders), list_array(np.add.reduceat(gains, firsts), borders)
+            documents = list_array(asked[-1][firsts], borders)
+            sums = list_array(np.add.reduceat(gains, firsts), borders)
             yield pa.record_batch({"block": batch["block"], "documents": documents, "gains": sums})
 
     def _interpolate(self, ngrams: np.ndarray, lower: np.ndarray) -> np.ndarray:
@@ -263,7 +266,13 @@ def _parcels(records: np.ndarray, shards: np.ndarray, **labels: int) -> pa.Recor
 
 
 def _totals(block: pa.Table, answers: pa.Table) -> pa.Table:
-    names = {"doc_id": "doc_ids", "learned": "learned", "n_tokens": "lengths", "n_known": "known", "base_score": "unigram_scores"}
+    names = {
+        "doc_id": "doc_ids",
+        "learned": "learned",
+        "n_tokens": "lengths",
+        "n_known": "known",
+        "base_score": "unigram_scores",
+    }
     columns = {name: block[source][0].values for name, source in names.items()}
     gains = np.zeros(len(columns["doc_id"]), np.int64)
     np.add.at(gains, *(answers[name].combine_chunks().flatten().to_numpy() for name in ("documents", "gains")))

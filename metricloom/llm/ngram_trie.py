@@ -78,7 +78,8 @@ class NgramTrie(NamedTuple):
     def save(self, uri: str) -> None:
         """Write an Arrow file that appears whole or not at all, so a task that is tried twice does no harm."""
         file_system, path = _file_system(uri)
-        arrays = [self.probabilities, self.backoffs, *(array for level in self.levels for part in level for array in part)]
+        of_levels = (array for level in self.levels for sequence in level for array in sequence)
+        arrays = [self.probabilities, self.backoffs, *of_levels]
         row = pa.record_batch(
             {str(number): pa.LargeListArray.from_arrays([0, len(array)], array) for number, array in enumerate(arrays)}
         )
@@ -91,7 +92,8 @@ class NgramTrie(NamedTuple):
     def open(cls, uri: str) -> "NgramTrie":
         """Map a saved trie into memory, or fetch it if its file system is not mounted."""
         file_system, path = _file_system(uri)
-        source = pa.memory_map(path) if isinstance(file_system, fs.LocalFileSystem) else file_system.open_input_file(path)
+        mounted = isinstance(file_system, fs.LocalFileSystem)
+        source = pa.memory_map(path) if mounted else file_system.open_input_file(path)
         with source:
             row = pa.ipc.open_file(source).get_batch(0)
         probabilities, backoffs, *arrays = (column.values.to_numpy() for column in row.columns)

@@ -15,12 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.llm.anchors import anchor_runs
-from metricloom.llm.batches import flat_bytes, run_starts, slices_by_size, whole_groups
+from metricloom.llm.batches import flat_bytes, groups_by_size, run_starts, slices_by_size
 from metricloom.llm.difference_cover import repeated_windows
-from metricloom.llm.frames import Store, let, scratch_tables, stored, text_or_empty
+from metricloom.llm.frames import Store, grouped_by, let, scratch_tables, stored, text_or_empty, unpack_row
 from metricloom.llm.shipping import ship_library
 from metricloom.operators.joins import spread_join
-from metricloom.runtime import task_count
 
 _ANCHORS_PER_WIDTH = 4
 _TEXT_BYTES_AT_ONCE = 4 << 20
@@ -45,11 +44,12 @@ def remove_repeated_passages(documents: DataFrame, width: int = 200, partition_b
     body = text_or_empty().cast("binary")
     with scratch_tables(documents.sparkSession) as store:
         anchor = max(width // _ANCHORS_PER_WIDTH, 1)
-        found = stored(_spans_by_text(documents.select(body.alias("body")), width, anchor, partition_bytes, store), "repeats")
+        bodies = documents.select(body.alias("body"))
+        found = stored(_spans_by_text(bodies, width, anchor, partition_bytes, store), "repeats")
     rows = spread_join(documents.select(_digest(body), F.struct("*").alias("row")), found, ["digest"], "left")
     spans = F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))
     rest = _without(text_or_empty("row.text").cast("binary"), spans)
-    return rows.select(F.col("row").withField("removed_spans", spans).withField("kept_bytes", rest).alias("row")).select("row.*")
+    return unpack_row(rows, removed_spans=spans, kept_bytes=rest)
 
 
 def _digest(body: str | Column) -> Column:
@@ -59,7 +59,8 @@ def _digest(body: str | Column) -> Column:
 def _spans_by_text(bodies: DataFrame, width: int, anchor: int, partition_bytes: int, store: Store) -> DataFrame:
     """The ``digest`` and the merged ``spans`` of repeated bytes of each distinct ``body`` that has any."""
     distinct = bodies.where(F.length("body") >= width).groupBy("body").agg(F.count("*").alias("copies"))
-    texts = store(distinct.select("*", F.monotonically_increasing_id().alias("text"), F.length("body").alias("size"), _digest("body")))
+    described = {"text": F.monotonically_increasing_id(), "size": F.length("body"), "digest": _digest("body")}
+    texts = store(distinct.withColumns(described))
     runs = store(_partitioned(store(_runs(texts, width, anchor)), width, partition_bytes))
     roomy, crowded = runs.where(F.isnotnull("partition")), runs.where(F.isnull("partition"))
     stretches = _merged(roomy, ["text", "partition"])
@@ -79,7 +80,8 @@ def _spans_by_text(bodies: DataFrame, width: int, anchor: int, partition_bytes:
         shifted = placed.select("text", "offset", F.inline("spans"))
         spans = spans.unionByName(shifted.selectExpr("text", "offset + start AS start", "offset + end AS end"))
 
-    listed = _merged(spans, ["text"]).groupBy("text").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
+    listed = _merged(spans, ["text"]).groupBy("text").agg(in_order.alias("spans"))
     return listed.join(texts.select("text", "digest"), "text").drop("text")
 
 
@@ -89,7 +91,8 @@ def _runs(texts: DataFrame, width: int, anchor: int) -> DataFrame:
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices_by_size(batches, "body", _TEXT_BYTES_AT_ONCE):
             text, *figures = np.hstack(list(anchor_runs(*flat_bytes(batch["body"]), width, anchor)))
-            yield pa.record_batch([batch["text"].take(text), *figures], names=["text", "start", "end", "anchor", "places"])
+            names = ["text", "start", "end", "anchor", "places"]
+            yield pa.record_batch([batch["text"].take(text), *figures], names=names)
 
     return texts.select("text", "body").mapInArrow(scan, "text long, start long, end long, anchor long, places long")
 
@@ -108,7 +111,8 @@ def _partitioned(runs: DataFrame, width: int, partition_bytes: int) -> DataFrame
     )
     copies = F.pow(_CROWD_CLASS, F.ceil(F.log(_CROWD_CLASS, F.col("bytes") / width)))
     reach = F.ceil(partition_bytes / copies)
-    partition = F.when(F.col("bytes") <= partition_bytes, F.xxhash64(reach, F.col("address") - F.col("address") % reach))
+    range_start = F.col("address") - F.col("address") % reach
+    partition = F.when(F.col("bytes") <= partition_bytes, F.xxhash64(reach, range_start))
     shared = crowds.where("places > 1").select("anchor", partition.alias("partition"))
     return spread_join(runs.drop("places"), shared, ["anchor"]).drop("anchor")
 
@@ -141,14 +145,10 @@ def _sort_and_compare(pieces: DataFrame, width: int) -> DataFrame:
     """The spans of bytes that repeat within a partition. Small partitions share one suffix array."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "partition"):
-            firsts = run_starts(batch["partition"].to_numpy())
-            firsts = firsts[run_starts(flat_bytes(batch["body"])[1][firsts] // _SORTED_BYTES_AT_ONCE)]
-            for first, rows in zip(firsts, np.diff(firsts, append=batch.num_rows), strict=True):
-                yield _repeats_among(batch.slice(first, rows), width)
+        for batch in groups_by_size(batches, "partition", "body", _SORTED_BYTES_AT_ONCE):
+            yield _repeats_among(batch, width)
 
-    grouped = pieces.repartition(task_count(pieces.sparkSession), "partition").sortWithinPartitions("partition")
-    return grouped.mapInArrow(compare, "text long, start long, end long")
+    return grouped_by(pieces, "partition").mapInArrow(compare, "text long, start long, end long")
 
 
 def _repeats_among(pieces: pa.RecordBatch, width: int) -> pa.RecordBatch:
@@ -169,6 +169,8 @@ def _bytes_between(body: Column, start: Column, end: Column) -> Column:
 def _without(body: Column, spans: Column) -> Column:
     def gaps(whole: Column) -> Column:
         starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(whole))
-        return F.array_join(F.zip_with(starts, ends, lambda start, end: _bytes_between(whole, start, end).cast("string")), "")
+        kept = F.zip_with(starts, ends, lambda start, end: _bytes_between(whole, start, end))
+        # Only strings can be joined, but the casts leave the bytes as they are.
+        return F.array_join(kept.cast("array<string>"), "")
 
     return let(body, gaps).cast("binary")

@@ -60,7 +60,8 @@ def top_k_search(
     def search(tiles: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in (row for rows in tiles for row in rows.to_pylist()):
             query_ids, weights = _unpacked(tile["batch_arrays"])
-            ids, scores = zip(*BlockIndex(*_unpacked(tile["segment_arrays"])).search(query_ids, weights, k), strict=True)
+            segment = BlockIndex(*_unpacked(tile["segment_arrays"]))
+            ids, scores = zip(*segment.search(query_ids, weights, k), strict=True)
             query = np.repeat(np.arange(len(ids)), list(map(len, ids)))
             columns = query_ids[query], (tile["batch"] << 32) + query, np.concatenate(ids), np.concatenate(scores)
             yield pa.record_batch(list(columns), names=["query_id", "query", "vec_id", "score"])

@@ -12,7 +12,15 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.llm.frames import Store, first_rows, scratch_tables, stored, text_or_empty, with_total_before
+from metricloom.llm.frames import (
+    Store,
+    first_rows,
+    scratch_tables,
+    stored,
+    text_or_empty,
+    unpack_row,
+    with_total_before,
+)
 from metricloom.operators.joins import spread_join
 from metricloom.runtime import literal_table
 
@@ -54,7 +62,7 @@ def assign_shards(nodes: DataFrame, links: DataFrame, shards: int, slack: float
     if shards < 1:
         raise ValueError("there must be at least one shard")
     with scratch_tables(nodes.sparkSession) as store:
-        ends = F.struct("node", "neighbour"), F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
+        ends = F.struct("node", "neighbour"), F.expr("struct(neighbour AS node, node AS neighbour)")
         edges = store(links.where("node != neighbour").select(F.inline(F.array(*ends))).distinct())
         degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
         graph = store(nodes.select("node", "size", F.struct("*").alias("row")).join(degrees, "node", "left"))
@@ -66,8 +74,7 @@ def assign_shards(nodes: DataFrame, links: DataFrame, shards: int, slack: float
         for tier in (F.col("size") > mean, F.col("size") <= mean):
             placed = placed.unionByName(store(_level(graph.where(F.isnull("degree") & tier), _loads(placed, shards))))
         slotted = with_total_before(placed, "slot", F.lit(1), "node", by=["shard"])
-        row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
-        return stored(slotted.select(row.alias("row")).select("row.*"), "shards")
+        return stored(unpack_row(slotted, shard=F.col("shard"), slot=F.col("slot")), "shards")
 
 
 def _loads(placed: DataFrame, shards: int) -> list[int]:
@@ -85,7 +92,9 @@ def _level(nodes: DataFrame, loads: Sequence[int]) -> DataFrame:
     return queued.withColumn("shard", F.size(F.filter(borders, lambda border: border <= middle))).drop("ahead")
 
 
-def _propagate(placed: DataFrame, edges: DataFrame, shards: int, capacity: float, passes: int, store: Store) -> DataFrame:
+def _propagate(
+    placed: DataFrame, edges: DataFrame, shards: int, capacity: float, passes: int, store: Store
+) -> DataFrame:
     loads, crowded = _loads(placed, shards), set()
     for attempt in range(passes):
         moves = store(_wishes(placed, edges, crowded, attempt))
@@ -125,7 +134,8 @@ def _wishes(placed: DataFrame, edges: DataFrame, crowded: Collection[int], attem
     def wish_of(end: str, name: str) -> DataFrame:
         return wishes.select(F.col("node").alias(end), F.struct("shard", "target", "turn").alias(name))
 
-    pairs = spread_join(spread_join(edges, wish_of("node", "own"), ["node"]), wish_of("neighbour", "other"), ["neighbour"])
+    from_wishers = spread_join(edges, wish_of("node", "own"), ["node"])
+    pairs = spread_join(from_wishers, wish_of("neighbour", "other"), ["neighbour"])
     waiting = pairs.where("(own.target = other.shard OR other.target = own.shard) AND other.turn < own.turn")
     return wishes.join(waiting.select("node").distinct(), "node", "left_anti").drop("turn")
 

@@ -1,7 +1,6 @@
 """Rewriting disguised text into plain text while remembering where every character came from."""
 
 import re
-import sys
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -38,7 +37,7 @@ _FOLDED = {ord(odd): plain for odds, plains in _LOOK_ALIKES for odd, plain in zi
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
 
 # Everything but ASCII and the accented Latin letters, which disguise nothing.
-_UNUSUAL = re.compile(f"[\x80-\xbfƀ-{chr(sys.maxunicode)}]")
+_UNUSUAL = re.compile(r"[^\x00-\x7F\xC0-\N{LATIN SMALL LETTER LONG S}]")
 
 _NAME = "|".join(_DIGITS)
 _NUMERAL = rf"(?:{_NAME}|[0-9]++)\b"

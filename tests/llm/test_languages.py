@@ -42,7 +42,7 @@ def test_backpropagation_equals_numerical_derivatives():
 
 
 def test_held_out_texts_are_identified(spark, identifier):
-    rows = [(seed, speech(language, seed, 5 + seed % 60), language) for seed in range(1000, 1100) for language in SYLLABLES]
+    rows = [(seed, speech(name, seed, 5 + seed % 60), name) for seed in range(1000, 1100) for name in SYLLABLES]
     labelled = identifier.label(corpus(spark, rows).withColumnRenamed("lang", "truth")).collect()
     assert identifier.languages == ("closed", "open", "other")
     assert np.mean([row.lang_pred == row.truth for row in labelled]) > 0.98

@@ -17,7 +17,8 @@ from tests.llm.corpora import corpus, prose, with_clashing_columns, with_odd_row
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_those_of_the_tokenizers_library(name):
     draw = random.Random(0)
-    parts = ["the", "ing", "'s", "'", " ", "  ", "\n", "\t", "\xa0", "　", "\x85", "é", "字", "🙂", "42", "!", "<|endoftext|>"]
+    parts = ["the", "ing", "'s", "'", "é", "字", "🙂", "42", "!", "<|endoftext|>"]
+    parts += [" ", "  ", "\n", "\t", "\xa0", "\N{IDEOGRAPHIC SPACE}", "\x85"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(9))) for _ in range(3000)]
     characters = [chr(code) for code in (*range(0x3100), *range(0x3100, sys.maxunicode, 211)) if code >> 11 != 0x1B]
     texts += [f"a{character}a {character}'s 1{character}  {character}" for character in characters]
@@ -49,7 +50,8 @@ def test_costs_are_more_level_than_those_of_plain_concatenation():
 
 
 def test_every_row_can_be_put_together_again_from_gapless_sequences(spark):
-    rows = with_odd_rows([(doc_id, prose(doc_id, 1 + doc_id * 7 % 90)) for doc_id in range(200)] + [(500, prose(0, 20_000))])
+    rows = [(doc_id, prose(doc_id, 1 + doc_id * 7 % 90)) for doc_id in range(200)]
+    rows = with_odd_rows([*rows, (500, prose(0, 20_000))])
     documents = with_clashing_columns(corpus(spark, rows))
     pieces = pack_documents(documents, tokenizer_file(), capacity=128, pool_tokens=5000).collect()
 

@@ -37,7 +37,7 @@ def plain_spans_by_hand(text: str) -> list[tuple]:
 def test_plain_spans_equal_the_plain_patterns_whatever_deobfuscation_adds():
     draw = random.Random(0)
     parts = ["a", "_", "@", "b.c", ".", "1", "256", "0007", "1.2", "+4", " ", "-", "(", "4111 1111 1111 1111", "🙂", "３"]
-    parts += [" at ", " dot ", "[at]", "(.)", "com", " one", " two", "plus ", "​", "İ", "ſix "]
+    parts += [" at ", " dot ", "[at]", "(.)", "com", " one", " two", "plus ", "\N{ZERO WIDTH SPACE}", "İ", "ſix "]
     for _ in range(10_000):
         text = "".join(draw.choices(parts, k=draw.randrange(16)))
         spans = find_spans(text)
@@ -54,7 +54,7 @@ def test_plain_spans_equal_the_plain_patterns_whatever_deobfuscation_adds():
         ("email", "ann.lee42 at example.com"),
         ("email", "ann @ example . com"),
         ("email", "ann＠ехаmple。com"),
-        ("email", "ann@exa​mple.com"),
+        ("email", "ann@exa\N{ZERO WIDTH SPACE}mple.com"),
         ("ip", "192 dot 0 dot two dot 17"),
         ("ip", "192[.]0[.]2[.]17"),
         ("card", "four" + " one" * 15),
@@ -65,8 +65,9 @@ def test_plain_spans_equal_the_plain_patterns_whatever_deobfuscation_adds():
     ],
 )
 def test_a_disguised_identifier_is_mapped_back_to_its_own_characters(kind, disguise):
-    text = f"ﬁrst 🙂 İ ​(dot) write to {disguise}, thanks"
-    assert [(span.kind, text[span.start : span.end], span.disguised) for span in find_spans(text)] == [(kind, disguise, True)]
+    text = f"ﬁrst 🙂 İ \N{ZERO WIDTH SPACE}(dot) write to {disguise}, thanks"
+    (span,) = find_spans(text)
+    assert (span.kind, text[span.start : span.end], span.disguised) == (kind, disguise, True)
 
 
 @pytest.mark.parametrize(

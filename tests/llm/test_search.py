@@ -16,7 +16,8 @@ def searched_by_hand(queries: list, vectors: list, k: int) -> list[tuple]:
     results = []
     for query_id, query in queries:
         products = ((sum(a * b for a, b in zip(query, weights)), vec_id) for vec_id, weights in vectors)
-        best = sorted((-min(max(score, -(2**63)), 2**63 - 1), vec_id) for score, vec_id in products if vec_id != query_id)
+        scores = ((min(max(score, -(2**63)), 2**63 - 1), vec_id) for score, vec_id in products)
+        best = sorted((-score, vec_id) for score, vec_id in scores if vec_id != query_id)
         results += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(best[:k], 1)]
     return sorted(results)
 
@@ -31,7 +32,7 @@ def test_weights_are_floored_and_unusable_vectors_become_null(spark):
 def test_results_equal_brute_force_across_segments_with_ties_and_odd_rows(spark):
     vectors = list(enumerate(np.random.default_rng(0).integers(-3, 4, size=(400, 4)).tolist()))
     vectors += [(vec_id, [3, 3, 3, 3]) for vec_id in range(400, 600)]
-    vectors += [vectors[0], (610, [0, 0, 0, 0]), (620, []), (630, [128]), (631, [-9, 1, 1, 1, 7]), (631, [-9, 1, 1, 1, 7])]
+    vectors += [vectors[0], (610, [0, 0, 0, 0]), (620, []), (630, [128]), *[(631, [-9, 1, 1, 1, 7])] * 2]
     table = with_clashing_columns(literal_table(spark, [*vectors, (None, [9, 9, 9, 9]), (640, None)], VECTORS))
     found = top_k_search(table.where("vec_id % 10 = 0"), table, 5, block_size=4, segment_size=150, batch_size=25)
     queries = [(vec_id, weights) for vec_id, weights in dict(vectors).items() if vec_id % 10 == 0]
@@ -46,7 +47,8 @@ def test_huge_weights_stay_exact_and_fewer_than_k_are_all_returned(spark):
 
 def test_most_blocks_of_clustered_vectors_are_never_scored(monkeypatch):
     draw = np.random.default_rng(0)
-    weights = draw.integers(-100, 100, size=(40, 16))[draw.integers(40, size=4000)] + draw.integers(-3, 4, size=(4000, 16))
+    centres = draw.integers(-100, 100, size=(40, 16))
+    weights = centres[draw.integers(40, size=4000)] + draw.integers(-3, 4, size=(4000, 16))
     index, scored, score_blocks = BlockIndex.build(np.arange(4000), weights, 16), [], search.score_blocks
 
     def recording(forward, blocks, query):
