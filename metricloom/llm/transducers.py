@@ -130,9 +130,15 @@ def unbracket_signs(text: str) -> Iterator[Edit]:
 
 
 def write_digits(text: str) -> Iterator[Edit]:
-    """Turn the words in a row of three or more numerals into digits, dots and a leading plus."""
+    """Turn the words in a row of three or more numerals into digits, dots and a leading plus.
+
+    A single number word at the edge of figures, as in ``555 0143 one day``, is taken for part of the sentence.
+    """
     for number in _NUMBER.finditer(text):
-        for word in _NUMBER_WORD.finditer(text, *number.span()):
+        words = list(_NUMBER_WORD.finditer(text, *number.span()))
+        if len(words) == 1 and words[0][3] and {*words[0].span()} & {*number.span()}:
+            continue
+        for word in words:
             plus, dot, name = word.groups()
             yield word.start(), word.end(), "+" if plus else "." if dot else _DIGITS.get(name.lower(), name)
 

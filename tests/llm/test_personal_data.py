@@ -83,6 +83,10 @@ def test_ordinary_sentences_are_left_alone(text):
     assert find_spans(text) == []
 
 
+def test_a_number_word_after_a_phone_number_is_not_part_of_it():
+    assert find_spans("+1 202 555 0143 one day") == [("phone", 0, 15, False)]
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1.", "a.", "+1", "one ", "(", " at a", "a dot ", "a@"])
 def test_long_runs_take_linear_time(unit):
     text = unit * 100_000 + ", ann@example.com"
