@@ -73,7 +73,8 @@ class NgramTrie(NamedTuple):
         mixed[known] *= _PROBABILITIES[self.backoffs[nodes]]
         leaves = self.levels[-1].children(nodes, ngrams[-1][known])
         mixed[known[leaves >= 0]] += _PROBABILITIES[self.probabilities[leaves[leaves >= 0]]]
-        return mixed
+        # Rounding can lift an almost certain word above certainty.
+        return np.minimum(mixed, 1)
 
     def save(self, uri: str) -> None:
         """Write an Arrow file that appears whole or not at all, so a task that is tried twice does no harm."""

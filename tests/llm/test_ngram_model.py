@@ -41,7 +41,8 @@ class DictionaryModel:
         lower, seen = self.probability(ngram[1:]), self.successors.get(ngram[:-1])
         if not seen:
             return lower
-        return quantised(max(seen[ngram[-1]] - 1, 0) / seen.total()) + quantised(len(seen) / seen.total()) * lower
+        kept, left = max(seen[ngram[-1]] - 1, 0) / seen.total(), len(seen) / seen.total()
+        return min(quantised(kept) + quantised(left) * lower, 1)
 
     def figures(self, text: str | None) -> tuple:
         ngrams = self.ngrams(text)
