@@ -1,5 +1,6 @@
 """Arithmetic that gives null, not an error or a rounding artefact, where a figure is undefined."""
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import pairwise
@@ -24,6 +25,11 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested list or dictionary as one literal; ``F.lit`` would make an expression of every element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def add_up(terms: Iterable[Column]) -> Column:
     """The sum of several expressions of one row."""
     return reduce(add, terms)

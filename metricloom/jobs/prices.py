@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.numbers import finite
 from metricloom.operators.cleaning import first_reason
-from metricloom.operators.moments import absorb, gather_moments
+from metricloom.operators.moments import gather_moments
 from metricloom.operators.pricing import CATEGORIES, LISTED_CATEGORIES, NUMBERS, PRICE, PriceModel, with_folded_brand
 from metricloom.operators.regression import (
     LinearModel,
-    absorbed_effects,
     coefficient_table,
     complete_cases,
     encode_features,
@@ -39,18 +38,15 @@ def study_prices(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     reason = first_reason(no_price=finite(PRICE).isNull(), **{f"no_{name}": F.col(name).isNull() for name in features})
     left_out = cars.groupBy(reason.alias("reason")).agg(F.count("*").alias("cars")).dropna()
 
-    # Brands are typed by hand, so their spellings grow with the data and cannot each have a column.
     usable = complete_cases(cars, [*NUMBERS, PRICE], CATEGORIES)
-    moments = absorb(gather_moments(usable, [*NUMBERS, PRICE], LISTED_CATEGORIES), usable, "brand")
-    full = moments.fit(PRICE, features)
-    brands = absorbed_effects(usable, PRICE, full, "brand")
+    moments = gather_moments(usable, [*NUMBERS, PRICE], CATEGORIES)
     ranking = rank_features(spark, moments, PRICE, features)
     ranking = ranking.withColumns({"affects_price": F.col("p_value") < ALPHA, "driver_rank": F.col("rank")})
     stored_ranking, *_ = publish_all(
         output,
         feature_ranking=ranking.drop("rank"),
-        price_coefficients=coefficient_table(spark, full).unionByName(brands, allowMissingColumns=True),
-        price_fit=fit_summary(spark, full),
+        price_coefficients=coefficient_table(spark, moments, PRICE, features),
+        price_fit=fit_summary(spark, moments.fit(PRICE, features)),
         cars_left_out=left_out,
     )
     return stored_ranking
@@ -72,10 +68,11 @@ def fit_price_model(cars: DataFrame, output: str, categories: Sequence[str] = LI
     """
     spark = cars.sparkSession
     usable = complete_cases(check_table(cars, "cars"), [*NUMBERS, PRICE], categories)
-    fit = gather_moments(usable, [*NUMBERS, PRICE], categories).fit(PRICE, (*NUMBERS, *categories))
+    moments, features = gather_moments(usable, [*NUMBERS, PRICE], categories), (*NUMBERS, *categories)
+    fit = moments.fit(PRICE, features)
     if fit.n and fit.collinear:
         _log.warning("no unique price model; collinear terms: %s", ", ".join(term.name for term in fit.collinear))
-    coefficients = coefficient_table(spark, fit).where(F.lit(fit.unique))
+    coefficients = coefficient_table(spark, moments, PRICE, features).where(F.lit(fit.unique))
     saved, _ = publish_all(output, price_coefficients=coefficients, price_fit=fit_summary(spark, fit))
     return saved
 
@@ -104,7 +101,7 @@ def price_new_listings(cars: DataFrame, new_from: date, output: str) -> DataFram
         model.score(cars.where(is_new)).select("car_id", PRICE, "predicted_price"), output, "predicted_prices"
     )
     publish(
-        prediction_errors(predicted, PRICE, "predicted_price", len(model.linear.coefficients)),
+        prediction_errors(predicted, PRICE, "predicted_price", model.coefficients.count()),
         output,
         "prediction_errors",
     )

@@ -18,7 +18,7 @@ from metricloom.runtime import literal_table, materialize
 _MAX_CELLS = 32_768
 _GRID_REACH = 4.0
 _RESTARTS = 10
-_MAX_PASSES = 100
+_WARM_UP_STEPS = 100
 _SETTLED_SHARE = 0.005
 # Sums differ in their last digits with the order of the rows; this many decimals do not.
 _DECIMALS = 9
@@ -77,7 +77,7 @@ def _best_start(cells: np.ndarray, weights: np.ndarray, k: int, random: np.rando
         while len(centres) < k and odds.any():
             centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
             odds = weights * distances(centres).min(axis=1)
-        for _ in range(_MAX_PASSES):
+        for _ in range(_WARM_UP_STEPS):
             labels = distances(centres).argmin(axis=1)
             moved = np.array([np.average(cells[labels == one], 0, weights[labels == one]) for one in np.unique(labels)])
             if np.array_equal(moved, centres):
@@ -90,15 +90,16 @@ def _best_start(cells: np.ndarray, weights: np.ndarray, k: int, random: np.rando
 
 def _settle(points: DataFrame, axes: Sequence[str], centres: np.ndarray, k: int) -> tuple[np.ndarray, list[Row]]:
     """Run Lloyd's algorithm until hardly any row is nearer to another cluster's mean than to its own."""
-    clusters = _describe(points, axes, centres, centres)
-    for _ in range(_MAX_PASSES):
+    clusters, tried = _describe(points, axes, centres, centres), set()
+    while centres.tobytes() not in tried:
+        tried.add(centres.tobytes())
         following = _next_centres(clusters, k)
         regrouped = _describe(points, axes, following, centres)
         same_number = len(centres) == len(clusters) == len(following)
         if same_number and sum(one.moved for one in regrouped) <= _SETTLED_SHARE * sum(one.size for one in regrouped):
-            break
+            return centres, clusters
         centres, clusters = following, regrouped
-    return centres, clusters
+    raise ArithmeticError("k-means goes round in circles; the points differ by little more than rounding noise")
 
 
 def _next_centres(clusters: Sequence[Row], k: int) -> np.ndarray:

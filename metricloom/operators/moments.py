@@ -2,7 +2,8 @@
 
 Spark reduces a table of any size to the means and cross-products of the model's terms. That matrix
 depends only on the number of terms, and every sub-model is solved from it without another pass.
-Indicator columns are never built: their cross-products are counts and sums per category level.
+Indicator columns are never built: their cross-products are counts and sums per category level. The
+category with the most levels gets no terms at all, so its levels may be as many as the rows.
 """
 
 from collections.abc import Collection, Sequence
@@ -14,7 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-MAX_LEVELS = 2000
+from metricloom.functions.numbers import constant
+from metricloom.runtime import materialize
 
 # Directions with less than this share of the largest variance are taken for exact collinearity.
 _RANK_TOLERANCE = 1e-12
@@ -32,10 +34,6 @@ class Term(NamedTuple):
     def name(self) -> str:
         return self.feature if self.level is None else f"{self.feature}={self.level}"
 
-    def value(self) -> Column:
-        """The term's value in a row."""
-        return (F.col(self.feature) if self.level is None else F.col(self.feature) == self.level).cast("double")
-
 
 @dataclass(frozen=True)
 class LeastSquares:
@@ -81,11 +79,17 @@ class LeastSquares:
 
 
 class Absorbed(NamedTuple):
-    """A category that has no terms: its number of ``levels``, and the terms' ``scatter`` within those levels."""
+    """A category that has no terms: its number of ``levels``, and the terms' ``scatter`` within those levels.
+
+    ``table`` has each ``level`` with its ``n`` rows and the terms' ``means`` in it, as a sparse array of
+    ``(position, offset)`` from ``origin``.
+    """
 
     feature: str
     levels: int
     scatter: np.ndarray
+    table: DataFrame
+    origin: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -104,7 +108,7 @@ class Moments:
         outcome = self.terms.index(Term(target))
         intercepts, scatter = min(self.n, 1), self.scatter
         if self.absorbed and self.absorbed.feature in features:
-            _, intercepts, scatter = self.absorbed
+            intercepts, scatter = self.absorbed.levels, self.absorbed.scatter
 
         # On the scale of correlations, the rank does not depend on the features' units.
         scales = np.sqrt(np.diag(self.scatter)[chosen].clip(min=0))
@@ -132,16 +136,23 @@ class Moments:
 
 
 def gather_moments(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str] = ()) -> Moments:
-    """The moments of finite ``numbers`` and of an indicator for each level of ``categories`` but the first by name.
+    """The moments of finite ``numbers`` and of ``categories``; none of the columns may hold nulls.
 
-    The columns must not hold nulls. Numbers are summed as distances from one of the rows, which
-    keeps the sums small enough to centre afterwards and gives a constant exactly zero variance.
+    The category with the most levels is absorbed. Each other one gets an indicator for every level but
+    its first by name.
     """
+    if not categories:
+        return _moments_of_terms(rows, numbers, ())
+    sizes = rows.agg(*map(F.approx_count_distinct, categories)).first()
+    _, largest = max(zip(sizes, categories, strict=True))
+    return _absorb(_moments_of_terms(rows, numbers, [name for name in categories if name != largest]), rows, largest)
+
+
+def _moments_of_terms(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> Moments:
+    """Numbers are summed as distances from one of the rows, which keeps the sums small and a constant's exactly 0."""
     origin = np.array(rows.select(*numbers).first() or [0] * len(numbers), dtype=float)
     sums = _sums_by_level(rows, numbers, categories, origin)
     levels = {Term(name, row[name]) for row in sums for name in categories if row[name] is not None}
-    if len(levels) > MAX_LEVELS:
-        raise ValueError(f"{list(categories)} have over {MAX_LEVELS} levels; repair or pool the rare ones first")
     terms = [Term(name) for name in numbers]
     for name in categories:
         terms += sorted(term for term in levels if term.feature == name)[1:]
@@ -166,35 +177,43 @@ def gather_moments(rows: DataFrame, numbers: Sequence[str], categories: Sequence
     return Moments(n, terms, means, scatter)
 
 
-def absorb(moments: Moments, rows: DataFrame, category: str) -> Moments:
+def _absorb(moments: Moments, rows: DataFrame, category: str) -> Moments:
     """Add one more category to the moments of ``rows``, however many levels it has.
 
     A model with an intercept per level has the same slopes and residuals as one fitted to the
     deviations from each level's means (Frisch and Waugh 1933). So the levels stay in Spark, and only
     the scatter between them is subtracted here.
     """
-    offsets = F.array(*(F.avg(term.value() - mean) for term, mean in zip(moments.terms, moments.means.tolist())))
-    products = (
-        rows.groupBy(category)
-        .agg(F.count("*").alias("n"), offsets.alias("offsets"))
-        .select("n", "offsets", F.posexplode("offsets").alias("row", "left"))
-        .select("n", "row", "left", F.posexplode("offsets").alias("column", "right"))
-        .groupBy("row", "column")
-        .agg(F.sum(F.col("n") * F.col("left") * F.col("right")).alias("between"), F.count("*").alias("levels"))
-        .collect()
+    origin = np.where([term.level is None for term in moments.terms], moments.means, 0)
+    table = materialize(_level_means(rows, category, moments.terms, origin))
+    cells = table.selectExpr("n", "means", "explode(means) AS a").selectExpr("n", "a", "explode(means) AS b")
+    products = cells.groupBy("a.position", "b.position").agg(F.expr("sum(n * a.offset * b.offset)"))
+    within = moments.scatter + moments.n * np.outer(moments.means - origin, moments.means - origin)
+    for row, column, product in products.collect():
+        within[row, column] -= product
+    return replace(moments, absorbed=Absorbed(category, table.count(), within, table, origin))
+
+
+def _level_means(rows: DataFrame, category: str, terms: Sequence[Term], origin: np.ndarray) -> DataFrame:
+    entries, positions = [], {}
+    for position, term in enumerate(terms):
+        if term.level is None:
+            entries.append((F.lit(position), F.col(term.feature) - float(origin[position])))
+        else:
+            positions.setdefault(term.feature, {})[term.level] = position
+    for name, by_level in positions.items():
+        entries.append((F.try_element_at(constant(by_level, "map<string, int>"), name), F.lit(1.0)))
+    values = F.array(*(F.struct(position.alias("position"), value.alias("value")) for position, value in entries))
+    totals = (
+        rows.select(F.col(category).alias("level"), F.inline(values))
+        .dropna(subset="position")
+        .groupBy("level", "position")
+        .agg(F.count("*").alias("n"), F.sum("value").alias("total"))
+        .groupBy("level")
+        .agg(F.max("n").alias("n"), F.collect_list(F.struct("position", "total")).alias("totals"))
     )
-    within = moments.scatter.copy()
-    for cell in products:
-        within[cell.row, cell.column] -= cell.between
-    return replace(moments, absorbed=Absorbed(category, products[0].levels if products else 0, within))
-
-
-def category_levels(rows: DataFrame, categories: Sequence[str]) -> dict[str, list[str]]:
-    """The sorted non-null levels of each category."""
-    found = rows.unpivot([], list(categories), "feature", "level").dropna().distinct().take(MAX_LEVELS + 1)
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"{list(categories)} have over {MAX_LEVELS} levels; repair or pool the rare ones first")
-    return {name: sorted(level for feature, level in found if feature == name) for name in categories}
+    means = "transform(totals, term -> (term.position AS position, term.total / n AS offset)) AS means"
+    return totals.selectExpr("level", "n", means)
 
 
 def _sums_by_level(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], origin: np.ndarray) -> list[Row]:
@@ -217,5 +236,4 @@ def _sums_by_level(rows: DataFrame, numbers: Sequence[str], categories: Sequence
         F.when(depth < 2, packed("total_")).alias("totals"),
         F.when(depth == 0, packed("product_")).alias("products"),
     )
-    # This many rows can only come from too many levels, which the caller then refuses.
-    return needed.take(MAX_LEVELS * (MAX_LEVELS + 1) // 2 + 2)
+    return needed.collect()

@@ -19,7 +19,9 @@ from metricloom.operators.ranking import exact_quantile, value_ranks
 from metricloom.operators.regression import INTERCEPT, LinearModel
 from metricloom.runtime import literal_table, materialize
 
-_MAX_PASSES = 60
+# After so many passes in a row that leave the loss as it was, only rounding noise is moving the weights.
+_IDLE_PASSES = 60
+_LOSS_NOISE = 1e-12
 # Beyond its threshold the Huber loss is flat in curvature. This share of the usual reweighting is
 # kept there, so that the Hessian stays invertible.
 _HUBER_TAIL_CURVATURE = 1e-4
@@ -74,14 +76,16 @@ class _Objective:
         hessian[np.triu_indices(len(axes))] = sums[len(axes) :]
         return _Point(weights, loss, np.array(sums[: len(axes)]), hessian + np.triu(hessian, 1).T)
 
-    def descend(self, start: np.ndarray, finished: Callable[[_Point], bool]) -> _Point:
-        """Take Newton steps until ``finished``, halving any step that would raise the loss."""
-        point, length = self.at(start), 1.0
-        for _ in range(_MAX_PASSES):
-            if finished(point):
-                break
+    def descend(self, start: np.ndarray, finished: Callable[[_Point], bool]) -> _Point | None:
+        """Take Newton steps until ``finished``, halving any that would raise the loss; None if they stall first."""
+        point, length, idle = self.at(start), 1.0, 0
+        record = point.loss
+        while not finished(point):
+            if idle == _IDLE_PASSES:
+                return None
             trial = self.at(point.weights + length * point.step)
-            point, length = (trial, 1.0) if trial.loss <= point.loss * (1 + 1e-12) else (point, length / 2)
+            record, idle = (trial.loss, 0) if trial.loss < record * (1 - _LOSS_NOISE) else (record, idle + 1)
+            point, length = (trial, 1.0) if trial.loss <= point.loss * (1 + _LOSS_NOISE) else (point, length / 2)
         return point
 
     def uncentring(self) -> np.ndarray:
@@ -116,6 +120,8 @@ def fit_huber(rows: DataFrame, target: str, features: Sequence[str], width: floa
     objective = _Objective(rows, features, plain.means, huber)
     start = np.r_[plain.intercept + plain.slopes @ plain.means, plain.slopes]
     best = objective.descend(start, lambda point: -point.gradient @ point.step <= _HUBER_TOLERANCE * point.loss)
+    if best is None:
+        raise ArithmeticError("the robust fit stalled before it converged; the features may be nearly collinear")
     terms = zip([INTERCEPT.name, *features], (objective.uncentring() @ best.weights).tolist())
     return literal_table(rows.sparkSession, ((*term, plain.n, threshold) for term in terms), schema)
 
@@ -167,7 +173,7 @@ def _maximise_likelihood(
 
     objective = _Objective(patterns, features, moments.means[:width], deviance)
     best = objective.descend(np.r_[base_log_odds, np.zeros(width)], lambda point: separated(point) or settled(point))
-    if separated(best) or not settled(best):
+    if best is None or separated(best):
         return None
     uncentring = objective.uncentring()
     errors = np.sqrt(np.diag(uncentring @ np.linalg.inv(best.hessian) @ uncentring.T))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from metricloom.functions.text import folded
 from metricloom.operators.moments import LeastSquares, gather_moments
 from metricloom.operators.profiling import profile_columns
-from metricloom.operators.regression import LinearModel, complete_cases
-from metricloom.runtime import literal_table
+from metricloom.operators.regression import LinearModel, absorbed_effects, complete_cases, predict
+from metricloom.runtime import literal_table, materialize
 
 PRICE = "price"
 NUMBERS = ("horsepower", "engine_cc", "weight_kg", "length_mm", "doors", "age_years", "mileage_km")
@@ -21,7 +21,8 @@ CATEGORIES = ("brand", *LISTED_CATEGORIES)
 
 # A percent more of these adds a fixed percentage to the price; the other numbers act per unit.
 _PROPORTIONAL = ("horsepower", "engine_cc", "weight_kg", "length_mm")
-_MODELLED_LEVELS = 500
+# No level moves a price by more of its standard deviations, or a lone car could explain its own absurd price.
+_LARGEST_EFFECT = 4
 _FENCE_WIDTH = 8
 _OUTLIER_ERRORS = 2.5
 
@@ -47,47 +48,51 @@ class PriceModel:
     """
 
     ranges: dict[str, PlausibleRange]
-    linear: LinearModel
+    coefficients: DataFrame
 
     @classmethod
     def train(cls, cars: DataFrame) -> "PriceModel":
         """Fit to all priced cars, then once more without those that the first fit shows to be absurdly priced."""
         priced = complete_cases(cars, [PRICE])
         ranges = _plausible_ranges(priced)
-        inputs = _pool_rare_levels(_model_inputs(priced, ranges)).withColumn(PRICE, F.asinh(PRICE))
-
-        def fitted(rows: DataFrame) -> LeastSquares:
-            return gather_moments(rows, [*NUMBERS, PRICE], CATEGORIES).fit(PRICE, (*NUMBERS, *CATEGORIES))
-
-        fit = fitted(inputs)
+        inputs = _model_inputs(priced, ranges).select(*NUMBERS, *CATEGORIES, F.asinh(PRICE).alias(PRICE))
+        fit, coefficients = _fitted(inputs)
         if fit.leaves_error:
-            miss = F.abs(F.col(PRICE) - LinearModel.of(fit).prediction())
-            fit = fitted(inputs.where(miss <= _OUTLIER_ERRORS * fit.rmse))
-        return cls(ranges, LinearModel.of(fit))
+            miss = F.abs(F.col(PRICE) - F.col("predicted"))
+            sound = predict(inputs, coefficients, CATEGORIES).where(miss <= _OUTLIER_ERRORS * fit.rmse)
+            refit, refitted = _fitted(materialize(sound))
+            coefficients = refitted if refit.n else coefficients
+        return cls(ranges, coefficients)
 
     @classmethod
     def from_tables(cls, ranges: DataFrame, coefficients: DataFrame) -> "PriceModel":
         rows = ranges.select("feature", *PlausibleRange._fields).collect()
-        plausible = {feature: PlausibleRange(*limits) for feature, *limits in rows}
-        return cls(plausible, LinearModel.from_table(coefficients))
+        return cls({feature: PlausibleRange(*limits) for feature, *limits in rows}, coefficients)
 
     def to_tables(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         rows = ((feature, *limits) for feature, limits in self.ranges.items())
-        ranges = literal_table(spark, rows, "feature string, low double, typical double, high double")
-        return ranges, self.linear.to_table(spark)
+        return literal_table(spark, rows, "feature string, low double, typical double, high double"), self.coefficients
 
     def score(self, cars: DataFrame) -> DataFrame:
         """Add ``predicted_price``, which stays within the plausible prices and is null only for an untrained model."""
         low, _, high = self.ranges[PRICE]
-        estimate = F.col("_estimate")
-        return (
-            _model_inputs(cars.withColumn("_car", F.struct(*cars.columns)), self.ranges)
-            .withColumn("_estimate", F.sinh(self.linear.prediction()))
-            .select(
-                "_car.*",
-                F.when(estimate < low, low).when(estimate > high, high).otherwise(estimate).alias("predicted_price"),
-            )
-        )
+        inputs = _model_inputs(cars.withColumn("_car", F.struct(*cars.columns)), self.ranges)
+        estimate = F.sinh("_estimate")
+        price = F.when(estimate < low, low).when(estimate > high, high).otherwise(estimate)
+        scored = predict(inputs, self.coefficients, CATEGORIES, "_estimate")
+        return scored.select("_car.*", price.alias("predicted_price"))
+
+
+def _fitted(inputs: DataFrame) -> tuple[LeastSquares, DataFrame]:
+    """A fit and its coefficients. Every level of every category has its own."""
+    moments = gather_moments(inputs, [*NUMBERS, PRICE], CATEGORIES)
+    fit = moments.fit(PRICE, (*NUMBERS, *CATEGORIES))
+    terms = ((*term, coefficient) for term, coefficient in LinearModel.of(fit).coefficients.items())
+    reach = _LARGEST_EFFECT * math.sqrt(fit.total_squares / max(fit.n, 1))
+    effect = F.greatest(F.least("effect", F.lit(reach)), F.lit(-reach))
+    levels = absorbed_effects(moments, PRICE, fit).select("feature", "level", effect)
+    table = literal_table(inputs.sparkSession, terms, "feature string, level string, coefficient double")
+    return fit, table.union(levels)
 
 
 def _plausible_ranges(cars: DataFrame) -> dict[str, PlausibleRange]:
@@ -108,15 +113,4 @@ def _model_inputs(cars: DataFrame, ranges: dict[str, PlausibleRange]) -> DataFra
         value = F.when(F.col(name).between(low, high), F.col(name)).otherwise(typical)
         return F.asinh(value) if name in _PROPORTIONAL else value
 
-    return with_folded_brand(cars).withColumns({name: usable(name) for name in NUMBERS})
-
-
-def _pool_rare_levels(cars: DataFrame) -> DataFrame:
-    """Pool missing and rare levels as the empty text. It sorts first, so unseen levels are priced like it."""
-    levels = cars.unpivot([], list(CATEGORIES), "feature", "level").dropna().groupBy("feature", "level").count()
-    common = levels.orderBy(F.desc("count"), "feature", "level").take(_MODELLED_LEVELS)
-
-    def pooled(name: str) -> Column:
-        return F.when(F.col(name).isin([row.level for row in common if row.feature == name]), F.col(name)).otherwise("")
-
-    return cars.withColumns({name: pooled(name) for name in CATEGORIES})
+    return with_folded_brand(cars).withColumns({name: usable(name) for name in NUMBERS}).fillna("", CATEGORIES)

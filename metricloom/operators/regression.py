@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain, combinations_with_replacement
+from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.distributions import f_p_value, t_p_value
-from metricloom.functions.numbers import add_up, finite, or_zero, ratio, varies
-from metricloom.operators.moments import LeastSquares, Moments, Term, category_levels
+from metricloom.functions.numbers import add_up, constant, finite, or_zero, ratio, varies
+from metricloom.operators.joins import spread_join
+from metricloom.operators.moments import LeastSquares, Moments, Term
 from metricloom.operators.ranking import with_quantile_scores
 from metricloom.operators.significance import ALPHA
-from metricloom.runtime import literal_table
+from metricloom.runtime import literal_table, materialize
 
 INTERCEPT = Term("intercept")
 
@@ -22,7 +24,7 @@ _PIVOT_TOLERANCE = 1e-11
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Coefficients by term, the intercept among them."""
+    """The intercept and the numeric features' coefficients. Those of levels stay in tables; see ``predict``."""
 
     coefficients: dict[Term, float]
 
@@ -33,28 +35,31 @@ class LinearModel:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "LinearModel":
-        """Load a model from a table with ``feature``, ``level`` and ``coefficient``."""
-        rows = table.select("feature", "level", "coefficient").collect()
-        return cls({Term(feature, level): coefficient for feature, level, coefficient in rows})
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        rows = ((term.name, *term, coefficient) for term, coefficient in self.coefficients.items())
-        return literal_table(spark, rows, "term string, feature string, level string, coefficient double")
+        """Load the numeric part of a table with ``feature``, ``level`` and ``coefficient``."""
+        rows = table.where(F.isnull("level")).select("feature", "coefficient").collect()
+        return cls({Term(feature): coefficient for feature, coefficient in rows})
 
     def prediction(self) -> Column:
-        """The model as an expression. An unseen or null level counts like the category's omitted one."""
-        parts, effects = [], {}
-        for term, coefficient in sorted(self.coefficients.items(), key=lambda item: item[0].name):
-            if term.level is not None:
-                effects.setdefault(term.feature, {})[term.level] = coefficient
-            else:
-                parts.append(F.lit(coefficient) if term == INTERCEPT else coefficient * F.col(term.feature))
-        for feature, by_level in effects.items():
-            lookup = F.create_map(*map(F.lit, chain.from_iterable(by_level.items())))
-            parts.append(or_zero(F.try_element_at(lookup, F.col(feature))))
+        """The model as an expression."""
+        terms = sorted(self.coefficients.items())
+        parts = [F.lit(weight) if term == INTERCEPT else weight * F.col(term.feature) for term, weight in terms]
         return add_up(parts) if parts else F.lit(None).cast("double")
 
 
+def predict(rows: DataFrame, coefficients: DataFrame, categories: Sequence[str], name: str = "predicted") -> DataFrame:
+    """Add the prediction of a stored table of ``feature``, ``level`` and ``coefficient``.
+
+    The levels of ``categories`` are joined, so there may be any number of them. One that is not listed adds nothing.
+    """
+    scored = rows.withColumn(name, LinearModel.from_table(coefficients).prediction())
+    for category in categories:
+        effects = coefficients.where(F.col("feature") == category)
+        effects = effects.select(F.col("level").alias(category), F.col("coefficient").alias("_effect"))
+        joined = spread_join(scored, effects, [category], "left")
+        scored = joined.withColumn(name, F.col(name) + or_zero("_effect")).drop("_effect")
+    return scored
+
+
 def complete_cases(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str] = ()) -> DataFrame:
     """The rows in which all ``numbers`` are finite and no category is null."""
     for name in numbers:
@@ -67,41 +72,85 @@ def encode_features(rows: DataFrame, numbers: Sequence[str], categories: Sequenc
 
     Also returns the layout: each term with its ``position`` from 0, which is null for an ``omitted`` level.
     """
-    levels = category_levels(rows, categories)
-    terms = [Term(name) for name in numbers] + [Term(name, level) for name in categories for level in levels[name][1:]]
-    layout = [(position, term.name, False) for position, term in enumerate(terms)]
-    layout += [(None, Term(name, found[0]).name, True) for name, found in levels.items() if found]
-    return (
-        rows.withColumn("features", F.array(*(term.value() for term in terms))),
-        literal_table(rows.sparkSession, layout, "position int, term string, omitted boolean"),
-    )
-
-
-def coefficient_table(spark: SparkSession, fit: LeastSquares) -> DataFrame:
-    """Each term's ``coefficient`` with its standard error and t test.
+    levels = rows.unpivot([], list(categories), "feature", "level").distinct()
+    # Every encoded row has a place for each level, so a category's levels are no more than one row holds.
+    by_name = Window.partitionBy("feature").orderBy("level")
+    levels = materialize(levels.withColumn("number", F.row_number().over(by_name) - 1))
+    widths = dict(levels.groupBy("feature").agg(F.max("number")).collect())
+
+    encoded = rows.withColumn("features", F.array(*numbers).cast("array<double>"))
+    layout = literal_table(rows.sparkSession, enumerate(numbers), "position int, term string")
+    number, taken = F.col("_number"), len(numbers)
+    for name in categories:
+        numbered = levels.where(F.col("feature") == name).select("level", "number").toDF(name, "_number")
+        width = widths.get(name, 0)
+        indicators = F.slice(F.array_insert(F.array_repeat(F.lit(0.0), width), number + 1, 1.0), 2, width)
+        encoded = spread_join(encoded, numbered, [name])
+        encoded = encoded.withColumn("features", F.concat("features", indicators)).drop(number)
+        position = F.when(number > 0, number + taken - 1)
+        layout, taken = layout.union(numbered.select(position, F.concat(F.lit(f"{name}="), name))), taken + width
+    return encoded.select(*rows.columns, "features"), layout.withColumn("omitted", F.isnull("position"))
+
+
+def coefficient_table(spark: SparkSession, moments: Moments, target: str, features: Sequence[str]) -> DataFrame:
+    """Each term's ``coefficient`` with its standard error and t test; levels are measured from their category's first.
 
     The last three are null if the terms are collinear or the fit leaves no error to measure them by.
     """
+    fit = moments.fit(target, features)
+    testable = fit.unique and fit.leaves_error
     coefficients = LinearModel.of(fit).coefficients
-    errors = fit.standard_errors().tolist() if fit.unique and fit.leaves_error else [None] * len(coefficients)
-    rows = (
-        (term.name, *term, fit.n, coefficient, error)
-        for (term, coefficient), error in zip(coefficients.items(), errors)
-    )
-    table = literal_table(
-        spark, rows, "term string, feature string, level string, n bigint, coefficient double, std_error double"
-    )
-    tested = table.withColumn("t_stat", ratio("coefficient", "std_error"))
+    errors = fit.standard_errors().tolist() if testable else [None] * len(coefficients)
+    rows = ((*term, coefficient, error) for (term, coefficient), error in zip(coefficients.items(), errors))
+    table = literal_table(spark, rows, "feature string, level string, coefficient double, std_error double")
+    if fit.n and moments.absorbed and moments.absorbed.feature in features:
+        noise = F.lit(fit.residual_squares / fit.residual_degrees if testable else None)
+        contrasts = _level_contrasts(moments, target, fit).withColumn("std_error", F.sqrt(noise * F.col("leverage")))
+        table = table.where(F.col("feature") != INTERCEPT.feature).unionByName(contrasts.drop("leverage"))
+    term = F.concat_ws("=", "feature", "level")
+    named = table.select(term.alias("term"), F.lit(fit.n).cast("bigint").alias("n"), "*")
+    tested = named.withColumn("t_stat", ratio("coefficient", "std_error"))
     return tested.withColumn("p_value", t_p_value("t_stat", F.lit(fit.residual_degrees)))
 
 
-def absorbed_effects(rows: DataFrame, target: str, fit: LeastSquares, category: str) -> DataFrame:
-    """The ``coefficient`` of each level of a category that ``fit`` absorbed: the mean residual of its ``n`` rows."""
-    residual = F.col(target) - LinearModel.of(fit).prediction()
-    levels = rows.groupBy(F.col(category).alias("level")).agg(
-        F.count("*").alias("n"), F.avg(residual).alias("coefficient")
+def absorbed_effects(moments: Moments, target: str, fit: LeastSquares) -> DataFrame:
+    """Add to the table of absorbed levels each one's ``effect``: the mean by which the fit's other terms miss it."""
+    slopes = dict(zip(fit.terms, fit.slopes.tolist()))
+    weights = np.array([1.0 if term == Term(target) else -slopes.get(term, 0.0) for term in moments.terms])
+    at_origin = float(weights @ moments.absorbed.origin) - fit.intercept
+    effect = at_origin + _weighted_means(constant(weights.tolist(), "array<double>"))
+    return moments.absorbed.table.withColumns({"feature": F.lit(moments.absorbed.feature), "effect": effect})
+
+
+def _level_contrasts(moments: Moments, target: str, fit: LeastSquares) -> DataFrame:
+    """The first absorbed level as the intercept, and the others' differences from it.
+
+    A coefficient's variance is the residual variance times its ``leverage``.
+    """
+    levels = absorbed_effects(moments, target, fit)
+    first = levels.orderBy("level").first()
+    first_means, inverse = np.zeros(len(moments.terms)), np.zeros_like(moments.scatter)
+    for position, offset in first.means:
+        first_means[position] = offset
+    chosen = [moments.terms.index(term) for term in fit.terms]
+    inverse[np.ix_(chosen, chosen)] = fit.inverse_scatter
+
+    matrix = constant(inverse.tolist(), "array<array<double>>")
+    own = F.aggregate("means", F.lit(0.0), lambda so_far, x: so_far + x.offset * _weighted_means(matrix[x.position]))
+    shared = _weighted_means(constant((inverse @ first_means).tolist(), "array<double>"))
+    apart = 1 / F.col("n") + own - 2 * shared + float(first_means @ inverse @ first_means)
+    from_zero = first_means + moments.absorbed.origin
+    is_first = F.col("level") == first.level
+    return levels.select(
+        F.when(is_first, INTERCEPT.feature).otherwise(F.col("feature")).alias("feature"),
+        F.when(~is_first, F.col("level")).alias("level"),
+        (F.col("effect") + F.when(is_first, fit.intercept).otherwise(-first.effect)).alias("coefficient"),
+        (1 / first.n + F.when(is_first, float(from_zero @ inverse @ from_zero)).otherwise(apart)).alias("leverage"),
     )
-    return levels.select(F.concat(F.lit(f"{category}="), "level").alias("term"), F.lit(category).alias("feature"), "*")
+
+
+def _weighted_means(weights: Column) -> Column:
+    return F.aggregate("means", F.lit(0.0), lambda so_far, mean: so_far + mean.offset * weights[mean.position])
 
 
 def fit_summary(spark: SparkSession, fit: LeastSquares) -> DataFrame:
@@ -126,13 +175,13 @@ def prediction_errors(scored: DataFrame, target: str, prediction: str, terms: in
     return errors.withColumn("adjusted_r2", F.when(n > terms, 1 - (1 - F.col("r2")) * ratio(n - 1, n - terms)))
 
 
-def residuals_by_band(rows: DataFrame, target: str, model: LinearModel, bands: int = 10) -> DataFrame:
-    """The residuals in each quantile ``band`` of the prediction.
+def residuals_by_band(rows: DataFrame, target: str, bands: int = 10) -> DataFrame:
+    """The residuals in each quantile ``band`` of the column ``predicted``.
 
     Means that curve show that the target is not linear in the features; deviations that widen show
     that classical standard errors are too optimistic.
     """
-    scored = rows.select(model.prediction().alias("predicted"), target).dropna()
+    scored = materialize(rows.select("predicted", target).dropna())
     residual = F.col(target) - F.col("predicted")
     return (
         with_quantile_scores(scored, {"band": "predicted"}, bands)

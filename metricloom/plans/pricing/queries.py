@@ -11,17 +11,18 @@ from metricloom.operators.newton import fit_huber
 from metricloom.operators.pricing import CATEGORIES, LISTED_CATEGORIES, NUMBERS, PRICE, with_folded_brand
 from metricloom.operators.profiling import correlation_matrix, profile_columns
 from metricloom.operators.regression import (
-    LinearModel,
+    coefficient_table,
     complete_cases,
     eliminate_backward,
     fit_per_group,
+    predict,
     residuals_by_band,
     variance_inflation,
 )
 from metricloom.operators.significance import one_way_anova
 from metricloom.operators.spelling import repair_spellings
 from metricloom.plans.dates import LAST_MONTH
-from metricloom.runtime import literal_table, new_workspace
+from metricloom.runtime import literal_table, materialize, new_workspace
 from metricloom.sources.files import read_table
 
 
@@ -78,8 +79,9 @@ def price_ols_evaluate(spark: SparkSession, data_dir: str, holdout_from: date =
 def price_residual_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data for checking the linear price model: its residuals in each tenth of the predicted price."""
     cars = complete_cases(read_table(spark, data_dir, "cars"), [*NUMBERS, PRICE], LISTED_CATEGORIES)
-    fit = gather_moments(cars, [*NUMBERS, PRICE], LISTED_CATEGORIES).fit(PRICE, (*NUMBERS, *LISTED_CATEGORIES))
-    return residuals_by_band(cars, PRICE, LinearModel.of(fit))
+    moments = gather_moments(cars, [*NUMBERS, PRICE], LISTED_CATEGORIES)
+    coefficients = materialize(coefficient_table(spark, moments, PRICE, (*NUMBERS, *LISTED_CATEGORIES)))
+    return residuals_by_band(predict(cars, coefficients, LISTED_CATEGORIES), PRICE)
 
 
 def price_models_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,20 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from metricloom.jobs.prices import encode_cars, fit_price_model, price_new_listings, study_prices
-from metricloom.operators import moments
+from metricloom.operators import moments, newton
 from metricloom.operators.newton import fit_huber, fit_logistic
 from metricloom.operators.pricing import CATEGORIES, LISTED_CATEGORIES, NUMBERS
-from metricloom.operators.regression import (
-    LinearModel,
-    coefficient_table,
-    fit_per_group,
-    rank_features,
-    variance_inflation,
-)
+from metricloom.operators.regression import coefficient_table, fit_per_group, predict, rank_features, variance_inflation
 from metricloom.plans.experiments.queries import premium_conversion_model
 from metricloom.plans.pricing import queries
 from metricloom.runtime import literal_table
 from metricloom.sources.files import read_table
+from tests.building import write_tables
 from tests.comparing import assert_same_rows, sql_frame
 
 
@@ -74,8 +69,8 @@ def drop_test(cars: pd.DataFrame, features, dropped: str) -> tuple[int, float, f
 
 def test_a_line_through_five_points(spark):
     points = literal_table(spark, zip((1, 2, 3, 4, 5), (2, 4, 5, 4, 5)), "x int, y int")
-    fit = moments.gather_moments(points, ["x", "y"]).fit("y", ["x"])
-    intercept, slope = coefficient_table(spark, fit).collect()
+    gathered = moments.gather_moments(points, ["x", "y"])
+    fit, (intercept, slope) = gathered.fit("y", ["x"]), coefficient_table(spark, gathered, "y", ["x"]).collect()
     found = intercept.coefficient, intercept.std_error, slope.coefficient, slope.std_error, slope.p_value, fit.r2
     assert found == pytest.approx((2.2, 0.938083, 0.6, 0.282843, 0.124027, 0.6), abs=1e-6)
 
@@ -111,8 +106,9 @@ def test_the_study_ranks_features_and_accounts_for_every_car(spark, cars_dir, ou
 
     left_out = spark.read.parquet(f"{output}/cars_left_out").agg(F.sum("cars")).first()[0]
     assert left_out + len(cars) == read_table(spark, cars_dir, "cars").count()
-    saved = LinearModel.from_table(spark.read.parquet(f"{output}/price_coefficients"))
-    misses = spark.createDataFrame(cars[["price", *features]]).agg(F.sum((F.col("price") - saved.prediction()) ** 2))
+    saved = spark.read.parquet(f"{output}/price_coefficients")
+    scored = predict(spark.createDataFrame(cars[["price", *features]]), saved, CATEGORIES)
+    misses = scored.agg(F.sum((F.col("price") - F.col("predicted")) ** 2))
     assert misses.first()[0] == pytest.approx(error)
 
 
@@ -264,18 +260,14 @@ def test_features_that_add_no_rank_have_no_test_and_no_inflation_factor(spark):
 
 
 def test_a_category_too_large_for_columns_is_absorbed(spark):
-    levels = moments.MAX_LEVELS + 500
+    levels = 2500
     rows = spark.range(4 * levels).selectExpr(
         f"string(id % {levels}) AS label",
         "id % 7 AS x",
         f"id % {levels} AS of_label",
         "2 * x + pow(of_label, 0.5) AS y",
     )
-    with pytest.raises(ValueError, match="levels"):
-        moments.gather_moments(rows, ["x", "y"], ["label"])
-    fit = moments.absorb(moments.gather_moments(rows, ["x", "of_label", "y"]), rows, "label").fit(
-        "y", ["x", "of_label", "label"]
-    )
+    fit = moments.gather_moments(rows, ["x", "of_label", "y"], ["label"]).fit("y", ["x", "of_label", "label"])
     assert (fit.rank, fit.slopes[0], [term.name for term in fit.collinear]) == (
         levels + 1,
         pytest.approx(2),
@@ -283,6 +275,53 @@ def test_a_category_too_large_for_columns_is_absorbed(spark):
     )
 
 
+def write_market(folder, cars: int, brands: int, bodies: int) -> str:
+    """Made-up cars whose price is a product of planted effects, one for every brand and every body."""
+    draw = np.random.default_rng(3)
+    of_brand, of_body = draw.normal(0, 0.3, brands), draw.normal(0, 0.1, bodies)
+
+    def car(number: int) -> tuple:
+        brand, body, figures = number % brands, number // 3 % bodies, draw.integers(100, 200, len(NUMBERS)).tolist()
+        price = 100 * figures[0] * math.exp(of_brand[brand] + of_body[body] + draw.normal(0, 0.02))
+        labels = f"brand {brand}", f"body {body}", *(str(draw.integers(3)) for _ in range(2))
+        return number, date(2024, 5 if number < 0.8 * cars else 6, 1), *labels, *figures, price, None
+
+    return write_tables(folder, {"cars": list(map(car, range(cars)))})
+
+
+def test_each_of_many_brands_is_priced_by_its_own_effect(spark, tmp_path):
+    predicted = queries.car_price_prediction(spark, write_market(tmp_path, 8000, brands=800, bodies=5)).toPandas()
+    errors = (predicted.predicted_price / predicted.price - 1).abs()
+    assert errors.mean() < 0.025 and errors.max() < 0.12
+
+
+def test_thousands_of_bodies_are_fitted_like_any_other_number(spark, tmp_path):
+    folder, features = write_market(tmp_path, 6300, brands=1, bodies=2100), (*NUMBERS, *LISTED_CATEGORIES)
+    cars = complete_cars(folder)
+    matrix = design(cars, features)
+    inverse = np.linalg.inv(matrix.T @ matrix)
+    coefficients = inverse @ (matrix.T @ cars.price)
+    error = ((cars.price - matrix @ coefficients) ** 2).sum()
+    errors = np.sqrt(error / (len(cars) - len(inverse)) * np.diag(inverse))
+
+    fitted = queries.price_ols_fit(spark, folder).toPandas().set_index("term").loc[matrix.columns]
+    np.testing.assert_allclose(fitted[["coefficient", "std_error"]].T, [coefficients, errors], rtol=1e-6, atol=1e-4)
+    body = queries.car_price_study(spark, folder).where("feature = 'body'").first()
+    assert (body.df, body.r2_full) == (2099, pytest.approx(1 - error / variation(cars.price)))
+    assert queries.price_backward_elimination(spark, folder).where("feature = 'body'").first().kept
+    top = queries.price_residual_bands(spark, folder).where("band = 10").first()
+    assert top.mean_predicted == pytest.approx((matrix @ coefficients).nlargest(630).mean())
+    encoded = queries.encode_car_features(spark, folder).where("car_id = 4321").first().features
+    assert encoded == matrix.drop(columns="intercept")[cars.car_id == 4321].iloc[0].tolist()
+
+
+def test_a_robust_fit_that_stalls_is_not_returned(spark, monkeypatch):
+    monkeypatch.setattr(newton, "_HUBER_TOLERANCE", -1)
+    monkeypatch.setattr(newton, "_IDLE_PASSES", 2)
+    with pytest.raises(ArithmeticError):
+        fit_huber(spark.range(30).selectExpr("id", "id + id * id % 7 AS y"), "y", ["id"])
+
+
 def test_the_layout_names_each_position_and_omitted_level(spark, awkward_dir, output):
     width = len(encode_cars(read_table(spark, awkward_dir, "cars"), output).first().features)
     layout = spark.read.parquet(f"{output}/feature_layout").orderBy("position", "term").collect()
