@@ -7,7 +7,7 @@ Replicates are aggregated in the task that generates them; only their sums are s
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +18,13 @@ from metricloom.operators.grids import complete
 from metricloom.operators.significance import ALPHA, t_test
 from metricloom.runtime import literal_table, spread_over_tasks
 
+_WEIGHTS_AT_ONCE = 1 << 18
+# Beyond so many standard deviations, and as many counts again, lies less probability than a 53-bit draw resolves.
+_POISSON_TAIL = 12
+# The constants of the SplitMix64 generator (Steele, Lea and Flood 2014).
+_SPLITMIX_STEP = 0x9E3779B97F4A7C15
+_SPLITMIX_MIXERS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+
 
 def resplit_tests(units: DataFrame, value: str, replicates: int = 200) -> DataFrame:
     """Split the users in two by a fresh salt per ``replicate`` and test each split.
@@ -106,27 +113,33 @@ def _resampled_sums(figures: DataFrame, replicates: int, seed: int) -> DataFrame
     """Each task's weighted sums per metric, side and replicate. Replicate 0 weighs every unit once."""
     alike = figures.groupBy(*figures.columns).count().withColumn("seed", F.xxhash64(F.lit(seed), *figures.columns))
 
-    # Defined here so that it travels with the task, and executors do not need the package.
-    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Defined here so that they travel with the task, and executors do not need the package.
+    def poisson_weights(seeds: np.ndarray, mean: int) -> np.ndarray:
+        """A row of weights per seed: the distribution function inverted at hashes of seed and replicate."""
+        hashes = seeds.astype(np.uint64)[:, None] + np.arange(replicates + 1, dtype=np.uint64) * _SPLITMIX_STEP
+        for shift, factor in _SPLITMIX_MIXERS:
+            hashes = (hashes ^ hashes >> shift) * factor
+        reach = int(_POISSON_TAIL * (mean**0.5 + 1))
+        values = np.arange(max(mean - reach, 0), mean + reach)
+        cumulative = np.cumsum(np.cumprod(np.append(1.0, mean / values[1:])))
+        weights = values[0] + np.searchsorted(cumulative / cumulative[-1], (hashes >> 11) / 2.0**53, "right")
+        weights[:, 0] = mean
+        return weights
+
+    def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[tuple[str, bool], np.ndarray] = {}
         for batch in batches:
-            for row in batch.to_pylist():
-                weights = np.random.default_rng(row["seed"] + 2**63).poisson(row["count"], replicates + 1)
-                weights[0] = row["count"]
-                side = row["metric"], row["in_test"]
-                sums[side] = sums.get(side, 0) + np.outer([row["numerator"], row["denominator"]], weights)
-        for (metric, in_test), (numerators, denominators) in sums.items():
-            columns = {
-                "metric": [metric],
-                "in_test": [in_test],
-                "numerator": [numerators],
-                "denominator": [denominators],
-            }
-            yield pa.record_batch(columns)
+            part = np.arange(len(batch)) * (replicates + 1) // _WEIGHTS_AT_ONCE
+            for (metric, in_test, count, _), rows in batch.groupby(["metric", "in_test", "count", part]):
+                weights = poisson_weights(rows.seed.to_numpy(), count)
+                weighted = rows[["numerator", "denominator"]].to_numpy().T @ weights
+                sums[metric, in_test] = sums.get((metric, in_test), 0) + weighted
+        for side, totals in sums.items():
+            yield pd.DataFrame([(*side, *totals)], columns=["metric", "in_test", "numerator", "denominator"])
 
     schema = "metric string, in_test boolean, numerator array<double>, denominator array<double>"
     by_replicate = F.posexplode(F.arrays_zip("numerator", "denominator")).alias("replicate", "sums")
-    sums = alike.mapInArrow(resample, schema).select("metric", "in_test", by_replicate)
+    sums = spread_over_tasks(alike, "seed").mapInPandas(resample, schema).select("metric", "in_test", by_replicate)
     return sums.select("metric", "in_test", "replicate", "sums.*")
 
 

@@ -1,5 +1,7 @@
 """Repairing rare misspellings of a hand-typed label, without comparing every spelling with every other."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from metricloom.runtime import materialize
 
 # Up to this length spellings are matched by deleting characters, beyond it by shared pieces.
 _SHORT = 24
+# Beyond this, pairing a signature's spellings costs more than giving each of them new signatures.
+_PAIRS_PER_MEMBER = 50
 
 
 def repair_spellings(rows: DataFrame, label: str, max_edits: int = 2, dominance: int = 10) -> DataFrame:
@@ -30,27 +34,10 @@ def repair_spellings(rows: DataFrame, label: str, max_edits: int = 2, dominance:
 
 
 def find_repairs(frequencies: DataFrame, max_edits: int, dominance: int) -> DataFrame:
-    """The ``target`` of each ``spelling`` that has one.
-
-    Spellings meet through signatures that any two within ``max_edits`` must share, so no candidate
-    is missed. Short ones have a common remainder once that many characters are deleted from each.
-    Long ones would have too many remainders; but if one is cut into ``max_edits + 1`` pieces, some
-    piece appears unchanged, and barely moved, in the other (Li et al. 2011, Pass-Join).
-    """
-    length = F.length("spelling")
-    common = frequencies.where(F.col("frequency") >= dominance)
-    targets = _remainders(common.where(length <= _SHORT), max_edits).unionByName(
-        _pieces(common.where(length > _SHORT), max_edits, reach=0)
-    )
-    probes = _remainders(frequencies.where(length <= _SHORT + max_edits), max_edits).unionByName(
-        _pieces(frequencies.where(length > _SHORT - max_edits), max_edits, reach=max_edits)
-    )
-    targets = targets.withColumnsRenamed({"spelling": "target", "frequency": "target_frequency"})
+    """The ``target`` of each ``spelling`` that has one."""
     return (
-        probes.join(targets, "signature")
+        candidate_pairs(frequencies, max_edits, dominance)
         .where((F.col("target_frequency") >= dominance * F.col("frequency")) & (F.col("target") != F.col("spelling")))
-        .select("spelling", "target", "target_frequency")
-        .distinct()
         .withColumn("edits", F.levenshtein("spelling", "target", max_edits))
         .where(F.col("edits") >= 0)
         .groupBy("spelling")
@@ -58,26 +45,68 @@ def find_repairs(frequencies: DataFrame, max_edits: int, dominance: int) -> Data
     )
 
 
+def candidate_pairs(frequencies: DataFrame, max_edits: int, min_target_frequency: int) -> DataFrame:
+    """Pairs of a ``spelling`` and a ``target``, with their frequencies, among which are all within ``max_edits``.
+
+    Spellings meet through signatures that any two so close must share. Short ones have a common remainder
+    once that many characters are deleted from each. Long ones would have too many remainders; but if one is
+    cut into ``max_edits + 1`` pieces, some piece appears unchanged, and barely moved, in the other (Li et
+    al. 2011, Pass-Join). Where a crowd shares that piece, the rest of their texts is just as close, and
+    they are told apart by the signatures of that ``rest``.
+    """
+    roles = F.when(F.col("frequency") >= min_target_frequency, F.lit([False, True])).otherwise(F.lit([False]))
+    start = {"is_target": F.explode(roles), "signature": F.lit(0).cast("bigint"), "rest": F.col("spelling")}
+    waiting, pairs = frequencies.withColumns(start), []
+    while True:
+        signed = materialize(_signatures(waiting, max_edits))
+        probes, targets = F.count_if(~F.col("is_target")), F.count_if("is_target")
+        is_crowded = (probes.cast("double") * targets > _PAIRS_PER_MEMBER * F.count("*")) & (F.count("rest") > 0)
+        groups = signed.groupBy("signature").agg(is_crowded.alias("crowded"), F.least(probes, targets).alias("met"))
+        members = materialize(spread_join(signed, groups.where("met > 0").drop("met"), ["signature"]))
+        settled = members.where("NOT crowded")
+        wanted = settled.where("is_target").select("signature", "spelling", "frequency")
+        wanted = wanted.toDF("signature", "target", "target_frequency")
+        pairs.append(spread_join(settled.where("NOT is_target"), wanted, ["signature"]))
+        waiting = members.where("crowded").drop("crowded")
+        if waiting.isEmpty():
+            return reduce(DataFrame.unionByName, pairs).select("spelling", "frequency", "target", "target_frequency")
+
+
+def _signatures(members: DataFrame, max_edits: int) -> DataFrame:
+    """Refine each member's ``signature`` by its ``rest``, which shrinks by the piece used or else becomes null."""
+    length, reach = F.length("rest"), F.when(F.col("is_target"), 0).otherwise(max_edits)
+    short, long = members.where(length <= _SHORT + reach), members.where(length > _SHORT - reach)
+    return _remainders(short, max_edits).unionByName(_pieces(long, max_edits, reach))
+
+
 def _remainders(spellings: DataFrame, deletions: int) -> DataFrame:
     def with_one_less(text: Column) -> Column:
         positions = F.sequence(F.lit(0), F.length(text))
         return F.transform(positions, lambda kept: F.concat(F.left(text, kept), F.substr(text, kept + 2)))
 
-    remainders = F.array("spelling")
+    remainders = F.array("rest")
     for _ in range(deletions):
         remainders = F.array_distinct(F.flatten(F.transform(remainders, with_one_less)))
-    return spellings.withColumn("signature", F.explode(remainders)).withColumn("signature", F.xxhash64("signature"))
+    final = {"signature": F.xxhash64("signature", "rest"), "rest": F.lit(None).cast("string")}
+    return spellings.withColumn("rest", F.explode(remainders)).withColumns(final)
 
 
-def _pieces(spellings: DataFrame, max_edits: int, reach: int) -> DataFrame:
+def _pieces(spellings: DataFrame, max_edits: int, reach: Column) -> DataFrame:
     """The pieces that a target up to ``reach`` longer or shorter would have, looked for up to ``reach`` away."""
-    offsets = F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
-    piece, target_length = F.col("piece"), F.length("spelling") + F.col("longer_by")
-    begin, end = ((edge * target_length / (max_edits + 1)).cast("int") for edge in (piece, piece + 1))
-    text = F.substr(F.col("spelling"), F.greatest(begin + F.col("moved_by") + 1, F.lit(1)), end - begin)
+    offsets = F.explode(F.sequence(-reach, reach))
+    rest, piece, target_length = F.col("rest"), F.col("piece"), F.length("rest") + F.col("longer_by")
+    cuts = ((edge * target_length / (max_edits + 1)).cast("int") for edge in (piece, piece + 1))
+    begin, end = (cut + F.col("moved_by") for cut in cuts)
+    refined = {
+        "signature": F.xxhash64("signature", target_length, piece, F.substr(rest, begin + 1, end - begin)),
+        "rest": F.concat(F.left(rest, begin), F.substr(rest, end + 1)),
+    }
     return (
         spellings.withColumn("longer_by", offsets)
         .withColumn("moved_by", offsets)
         .withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
-        .select(*spellings.columns, F.xxhash64(target_length, piece, text).alias("signature"))
+        .where((begin >= 0) & (end <= F.length(rest)))
+        .withColumns(refined)
+        .select(*spellings.columns)
+        .distinct()
     )

@@ -2,8 +2,11 @@
 
 import random
 from collections import Counter
+from string import ascii_lowercase
 
-from metricloom.operators.spelling import find_repairs
+from pyspark.sql import functions as F
+
+from metricloom.operators.spelling import candidate_pairs, find_repairs
 from metricloom.plans.pricing.queries import brand_spelling_repair
 from metricloom.runtime import literal_table
 from metricloom.sources.files import read_table
@@ -55,3 +58,15 @@ def test_no_candidate_is_missed_at_any_length(spark):
         frequencies[word] = 100
     table = literal_table(spark, frequencies.items(), "spelling string, frequency bigint")
     assert dict(find_repairs(table, max_edits=2, dominance=10).collect()) == repairs(frequencies)
+
+
+def test_spellings_with_a_common_start_are_not_all_compared(spark):
+    draw = random.Random(7)
+    # Made-up names, each with a deliberately mistyped variant.
+    names = ["common-start-of-" + "".join(draw.choices(ascii_lowercase, k=14)) for _ in range(300)]
+    typos = {name[:place] + "?" + name[place + place % 2 :]: name for name in names for place in [draw.randrange(30)]}
+    rows = [(name, 10) for name in names] + [(typo, 1) for typo in typos]
+    table = literal_table(spark, rows, "spelling string, frequency bigint")
+    pairs = candidate_pairs(table, max_edits=2, min_target_frequency=10).where("spelling != target")
+    assert pairs.distinct().count() < 2 * len(rows)
+    assert dict(pairs.where(F.levenshtein("spelling", "target") <= 2).select("spelling", "target").collect()) == typos
