@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from metricloom.functions.text import folded, parse_cents, parse_timestamp, trimmed
 
 _LOAD_MS_FORM = r"\A[0-9]{1,9}\z"
-_NEGATIVE_LOAD_MS = r'"load_ms"\s*:\s*-'
+# A JSON string, or outside strings the digits of a number after its twentieth.
+_STRING_OR_SURPLUS_DIGITS = r'("(?:[^"\\]++|\\.)*+"?)|(?<=[0-9]{20})[0-9]+'
 
 
 class TextField(NamedTuple):
@@ -80,10 +81,13 @@ def typed_payloads(events: DataFrame) -> DataFrame:
     state = F.when(payload.isNotNull(), "ok").when(props != "", "malformed").otherwise("missing")
     fields = {"app_version": "$.app_version", "locale": "$.device.locale", "load_text": "$.load_ms"}
     # Parsing turns 12.0 into 12 and -0 into 0, so the digits alone do not show how a number was written.
+    # A zero had a sign if it changes when every "-0" of the text does.
+    probe = F.try_parse_json(F.replace(_with_short_numbers(props), F.lit("-0"), F.lit("-1")))
+    signed_zero = F.when(load_text == "0", F.try_variant_get(probe, "$.load_ms", "string") != "0").otherwise(False)
     plainly_written = (
         load_text.rlike(_LOAD_MS_FORM)
         & F.schema_of_variant(F.variant_get(payload, "$.load_ms", "variant")).isin("BIGINT", "STRING")
-        & ~((load_text == "0") & props.rlike(_NEGATIVE_LOAD_MS))
+        & ~signed_zero
     )
     return (
         with_json_object(events, "props", "payload")
@@ -102,6 +106,11 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     anything trailing, because the hash then fails to come back as the second element.
     """
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.try_parse_json(F.concat(F.lit("["), _with_short_numbers(F.col(text)), F.lit(","), seal, F.lit("]")))
     is_object = F.col(text).rlike(r"\A\s*\{") & (F.try_variant_get(name, "$[1]", "bigint") == seal)
     return rows.withColumn(name, sealed).withColumn(name, F.when(is_object, F.variant_get(name, "$[0]", "variant")))
+
+
+def _with_short_numbers(json: Column) -> Column:
+    """The parser refuses numbers of a thousand digits, although they are valid, so such giants are cut short."""
+    return F.when(json.rlike("[0-9]{100}"), F.regexp_replace(json, _STRING_OR_SURPLUS_DIGITS, "$1")).otherwise(json)
