@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from metricloom.functions.numbers import or_zero, total
 from metricloom.functions.periods import MICROSECOND, Moment, as_datetime, day_of, in_span, instant
 from metricloom.operators.activity import activity_log, daily_metrics
-from metricloom.runtime import literal_table
+from metricloom.operators.joins import IdSet
+from metricloom.runtime import literal_table, materialize
 from metricloom.sources.files import days_filter, period_filter
 from metricloom.sources.keyed_table import KeyedTable
 from metricloom.sources.schemas import check_table
@@ -76,8 +77,9 @@ def update_user_activity(feed: DataFrame, output: str, until: Moment | None = No
     since = max((datetime.strptime(label, _PROGRESS_LABEL) for label in table.applied()), default=None)
     until = _load_end(feed, since, until)
     if until is not None:
-        increment = _activity_by_user(period_filter(feed, since, until, "received_at"))
-        table.upsert(until.strftime(_PROGRESS_LABEL), _added_to(table.read(), increment))
+        increment = materialize(_activity_by_user(period_filter(feed, since, until, "received_at")))
+        stored = table.read(IdSet(increment, "user_id").pick)
+        table.upsert(until.strftime(_PROGRESS_LABEL), _added_to(stored, increment))
     return table.read().select(
         "user_id",
         "first_ts",

@@ -8,12 +8,14 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.runtime import task_count
+from metricloom.operators.counting import bit_of, word_of
+from metricloom.runtime import materialize, task_count
 
 _PROBE_FRACTION = 0.01
 _MIN_PROBED_ROWS = 10
 _MAX_HOT_KEYS = 1000
 _SALTS_PER_TASK = 4
+_BYTES_PER_WORD = 16
 
 
 def spread_join(
@@ -47,9 +49,38 @@ def spread_join(
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
+class IdSet:
+    """The integer ids in one ``column`` of a batch, for picking their rows out of a table that is far larger.
+
+    The ids are kept as bitmap words. If these are counted to fit the session's broadcast limit, the table is
+    only scanned, and in any case its scan may skip whatever lies outside the range of the ids.
+    """
+
+    def __init__(self, batch: DataFrame, column: str):
+        self._column = column
+        words = batch.dropna(subset=column).groupBy(word_of(column).alias("_word"))
+        self._words = materialize(words.agg(F.bit_or(bit_of(column)).alias("_bits")))
+        self._size, self._first, self._last = self._words.agg(F.count("*"), F.min("_word"), F.max("_word")).first()
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the ids in the column of the same name."""
+        if not self._size:
+            return rows.limit(0)
+        in_range = rows.where(F.col(self._column).between(64 * self._first, 64 * self._last + 63))
+        worded = in_range.withColumn("_word", word_of(self._column))
+        if self._size * _BYTES_PER_WORD <= _broadcast_limit(rows):
+            joined = worded.join(F.broadcast(self._words), "_word")
+        else:
+            joined = spread_join(worded, self._words, ["_word"])
+        return joined.where(F.col("_bits").bitwiseAND(bit_of(self._column)) != 0).drop("_word", "_bits")
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _broadcast_limit(rows)
 
 
 def _hot_keys(facts: DataFrame, fingerprint: Column) -> dict[int, int]:

@@ -39,3 +39,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; it is an error if the path is taken."""
     file_system, location = locate(spark, path)
     file_system.create(location, False).close()
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a name that is not taken."""
+    file_system, location = locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")

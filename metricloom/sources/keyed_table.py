@@ -2,20 +2,22 @@
 
 Rewriting a large table for each small increment would cost too much, and rewriting it in place
 would lose rows if the job stopped halfway. So each increment goes into a numbered folder of its
-own and counts once its marker file exists. Reading keeps the latest version of every key. When
-increments pile up they are merged into a new snapshot, after which readers ignore the older
-folders; nothing is ever deleted here.
+own and counts once its marker file exists. Reading joins the increments to the snapshot, which is
+not shuffled while they are small. When they pile up they are folded into one, and only when they have
+grown to a fair share of the snapshot is that written anew. Readers then ignore the older folders;
+nothing is ever deleted here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from metricloom.operators.cleaning import latest_per_key
 from metricloom.runtime import literal_table
 from metricloom.sources import folders
 
@@ -23,6 +25,8 @@ DELETED = "deleted"
 
 _MARKER = "_APPLIED"
 _SNAPSHOT = "snapshot"
+_FOLDED = "folded"
+_SHARE_WORTH_A_SNAPSHOT = 0.25
 
 
 class _Step(NamedTuple):
@@ -55,7 +59,7 @@ class KeyedTable:
 
     def applied(self) -> list[str]:
         """The labels of the finished increments, oldest first."""
-        return [step.label for step in self._steps() if step.label != _SNAPSHOT and self._finished(step)]
+        return [step.label for step in self._steps() if step.label not in (_SNAPSHOT, _FOLDED) and self._finished(step)]
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from rows that are unique by key, unless it has been started already."""
@@ -70,8 +74,18 @@ class KeyedTable:
         if any(step.label == label and self._finished(step) for step in self._steps()):
             return
         self._write(label, rows)
-        if len(self._live_steps()) > self.merge_after:
-            self.merge()
+        if len(live := self._live_steps()) > self.merge_after:
+            sizes = {step: folders.size_of(self.spark, f"{self.path}/{step.folder}") for step in live}
+            settled = sum(size for step, size in sizes.items() if step.label == _SNAPSHOT)
+            if sum(sizes.values()) - settled < _SHARE_WORTH_A_SNAPSHOT * settled:
+                self._write(_FOLDED, self._newest(self._versions(live[:-1])))
+            else:
+                self.merge()
+
+    def add(self, label: str, changes: DataFrame) -> None:
+        """In a small table of totals, add ``changes`` to all columns but the key, unless this label was applied."""
+        rows = self.read().unionByName(changes).groupBy(*self.key)
+        self.upsert(label, rows.agg(*(F.sum(name).alias(name) for name in self.columns if name not in self.key)))
 
     def merge(self) -> None:
         """Fold the increments into a new snapshot, so that reading is a plain scan again."""
@@ -80,25 +94,39 @@ class KeyedTable:
             # A version that arrives late must still lose against the deletion that followed it.
             self._write(_SNAPSHOT, latest if self.version else latest.where(~F.col(DELETED)))
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._latest().where(~F.col(DELETED)).drop(DELETED)
+    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows, or those that ``only`` picks by their key. It picks before any versions are compared."""
+        rows = self._latest() if only is None else self._newest(only(self._versions(self._live_steps())))
+        return rows.where(~F.col(DELETED)).drop(DELETED)
 
     def _latest(self) -> DataFrame:
-        schema = self._stored_schema()
-        parts = [
-            self.spark.read.schema(schema).parquet(f"{self.path}/{step.folder}").withColumn("_step", F.lit(step.number))
-            for step in self._live_steps()
-        ]
+        live = self._live_steps()
+        snapshot = self._versions([step for step in live if step.label == _SNAPSHOT]).drop("_step").alias("old")
+        if not (pending := [step for step in live if step.label != _SNAPSHOT]):
+            return snapshot
+        changes = self._versions(pending).alias("new")
+        same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.key]
+        untouched = snapshot.join(changes, [*same_key, ~self._comes_too_late()], "left_anti")
+        newest = self._newest(self._versions(pending)).alias("new")
+        if self.version:
+            beaten = snapshot.join(newest, [*same_key, self._comes_too_late()], "left_semi").select(*self.key)
+            newest = self._newest(self._versions(pending)).join(beaten, list(self.key), "left_anti")
+        return untouched.unionByName(newest)
+
+    def _comes_too_late(self) -> Column:
+        """Whether the snapshot's row is newer than a change; as in a struct, null is the oldest version."""
+        return F.expr(f"struct(old.{self.version}) > struct(new.{self.version})") if self.version else F.lit(False)
+
+    def _versions(self, steps: Sequence[_Step]) -> DataFrame:
+        reader = self.spark.read.schema(self._stored_schema())
+        parts = [reader.parquet(f"{self.path}/{step.folder}").withColumn("_step", F.lit(step.number)) for step in steps]
         if not parts:
-            return literal_table(self.spark, [], schema)
-        rows = reduce(DataFrame.unionByName, parts)
-        if len(parts) > 1:
-            order = [self.version, "_step"] if self.version else ["_step"]
-            others = [name for name in schema.names if name not in (*self.key, *order)]
-            rows = rows.groupBy(*self.key).agg(F.max(F.struct(*order, *others)).alias("_latest"))
-            rows = rows.select(*self.key, "_latest.*")
-        return rows.select(*schema.names)
+            return literal_table(self.spark, [], self._stored_schema().add("_step", "integer"))
+        return reduce(DataFrame.unionByName, parts)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        order = [self.version, "_step"] if self.version else ["_step"]
+        return latest_per_key(versions, self.key, order).select(*self._stored_schema().names)
 
     def _stored_schema(self) -> StructType:
         return StructType.fromDDL(f"{self.schema}, {DELETED} boolean")
@@ -108,7 +136,8 @@ class KeyedTable:
             rows = rows.withColumn(DELETED, F.lit(False))
         number = max((step.number for step in self._steps()), default=0) + 1
         folder = f"{self.path}/{_Step(number, label).folder}"
-        rows.select(*self._stored_schema().names).write.parquet(folder)
+        # In sorted files, a reader that wants a range of keys can skip the pages of all others.
+        rows.select(*self._stored_schema().names).sortWithinPartitions(*self.key).write.parquet(folder)
         folders.create_marker(self.spark, f"{folder}/{_MARKER}")
 
     def _steps(self) -> list[_Step]:

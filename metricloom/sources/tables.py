@@ -1,11 +1,12 @@
 """Result tables: plain Parquet folders, written so that repeating a write changes nothing.
 
-Contents are replaced through Spark's writer, and only in a folder that this library started. A marker
-file beside the folder records that, so a mistyped output path cannot cost anyone their files.
+Contents are replaced only in a folder that this library started. A marker file beside the folder
+records that, so a mistyped output path cannot cost anyone their files.
 """
 
 import posixpath
-from collections.abc import Collection, Sequence
+import uuid
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
@@ -14,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from metricloom.operators.joins import IdSet
 from metricloom.runtime import literal_table, materialize
 from metricloom.sources import folders
 
@@ -26,11 +28,19 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 
 def publish(rows: DataFrame, output: str, name: str) -> DataFrame:
-    """Make ``rows`` the contents of the table ``name`` in the folder ``output`` and return the stored copy."""
-    path = f"{output}/{name}"
-    _claim(rows.sparkSession, path)
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Make ``rows`` the contents of the table ``name`` in the folder ``output`` and return the stored copy.
+
+    The new version is written aside and takes the table's place only once it is whole. So a failed write
+    leaves the previous one in use, and ``rows`` may be computed from it. Earlier versions stay in ``_versions``.
+    """
+    spark, path = rows.sparkSession, f"{output}/{name}"
+    _claim(spark, path)
+    version = f"{output}/_versions/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{version}-draft")
+    if folders.exists(spark, path):
+        folders.rename(spark, path, f"{version}-replaced")
+    folders.rename(spark, f"{version}-draft", path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def publish_all(output: str, **tables: DataFrame) -> list[DataFrame]:
@@ -94,14 +104,15 @@ class DailyTable:
         """Add rows to their days. Repeating this repeats the rows."""
         self._writer(rows).parquet(self.path, mode="append")
 
-    def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append one copy of each row whose ``key`` is not stored yet; rows with equal keys must be copies.
+    def append_unseen(self, rows: DataFrame, key: str) -> None:
+        """Append one copy of each row whose integer ``key`` is not stored yet; rows with equal keys must be copies.
 
-        Copies share their day, so only the key columns of the days that ``rows`` touch are read. Rows
-        that an interrupted append left behind are skipped when it is repeated.
+        Copies share their day, so only the keys of the days that ``rows`` touch are read, and only those that
+        ``rows`` have too are shuffled. Rows that an interrupted append left behind are skipped when it is repeated.
         """
         if days := distinct_days(rows, self.day_column):
-            self.append(rows.dropDuplicates(list(key)).join(self.read(days).select(*key), list(key), "left_anti"))
+            seen = IdSet(rows, key).pick(self.read(days).select(key))
+            self.append(rows.dropDuplicates([key]).join(seen, key, "left_anti"))
 
     def _partition(self, day: date) -> str:
         return f"{self.path}/{self.day_column}={day.isoformat()}"

@@ -20,6 +20,7 @@ from metricloom.sources.tables import DailyTable, publish
 from metricloom.sources.warehouse import Warehouse
 from tests.building import action, at, raw_table, write_rows
 from tests.comparing import assert_same_rows
+from tests.measuring import work_of
 
 MAY_1, MAY_2, MAY_3 = (date(2024, 5, day) for day in (1, 2, 3))
 DATED = "day date, id int"
@@ -74,6 +75,14 @@ def test_only_a_table_that_the_library_started_is_replaced(spark, tmp_path):
     assert (tmp_path / "theirs/notes.txt").read_text() == "keep"
 
 
+def test_a_failed_publication_leaves_the_previous_table_readable(spark, output):
+    stored = publish(spark.range(3), output, "numbers")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        publish(spark.range(0, 4, numPartitions=4).selectExpr("6 DIV id AS id"), output, "numbers")
+    assert_same_rows(spark.read.parquet(f"{output}/numbers").collect(), zip(range(3)))
+    assert_same_rows(publish(stored.where("id > 0"), output, "numbers").collect(), [(1,), (2,)])
+
+
 class TestDailyTable:
     @pytest.fixture
     def table(self, spark, output) -> DailyTable:
@@ -96,7 +105,7 @@ class TestDailyTable:
         assert_same_rows(table.read().collect(), [(MAY_1, 1), (MAY_2, 2), (MAY_3, 3)])
 
     def test_rows_already_stored_are_not_appended_again(self, spark, table):
-        table.append_unseen(literal_table(spark, [(MAY_1, 1), (MAY_1, 5), (MAY_1, 5)], DATED), ["id"])
+        table.append_unseen(literal_table(spark, [(MAY_1, 1), (MAY_1, 5), (MAY_1, 5)], DATED), "id")
         assert_same_rows(table.read([MAY_1]).collect(), [(MAY_1, 1), (MAY_1, 5)])
 
 
@@ -128,6 +137,18 @@ class TestKeyedTable:
         assert_same_rows(table.read().collect(), [(2, 3, "changed")])
         assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
+    def test_small_increments_neither_shuffle_nor_rewrite_the_snapshot(self, spark, output, tmp_path):
+        table = KeyedTable(spark, output, self.SCHEMA, ["id"], version="version", merge_after=2)
+        table.seed(spark.range(20_000).selectExpr("int(id) AS id", "3 AS version", "md5(string(id)) AS label"))
+        table.upsert("a", self.rows(spark, (1, 5, None, True), (2, 2, "stale", False)))
+        table.upsert("b", self.rows(spark, (3, 4, "changed", False), (-1, 1, "added", False)))
+        table.upsert("c", self.rows(spark, (1, 4, "revived", False)))
+        assert work_of(spark, table.read().collect, tmp_path).shuffled_rows < 100
+        assert len(list(Path(output).glob("*-snapshot"))) == 1 and table.applied() == ["a", "b", "c"]
+        expected = {-1: 1, 0: 3, 2: 3, 3: 4}
+        assert dict(table.read().where("id < 4").drop("label").collect()) == expected
+        assert dict(table.read(lambda rows: rows.where("id < 4")).drop("label").collect()) == expected
+
     def test_an_interrupted_increment_is_invisible_and_can_be_repeated(self, spark, output, monkeypatch):
         table = KeyedTable(spark, output, self.SCHEMA, ["id"])
         with monkeypatch.context() as patch:
