@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from metricloom.functions.periods import DAY, WEEK
 from metricloom.operators.activity import FEED_METRICS, activity_log
 from metricloom.operators.reports import app_report, app_report_messages, figures_by_day, figures_text
-from metricloom.sources.files import period_filter
+from metricloom.sources.files import days_filter, period_filter
 from metricloom.sources.outbox import post, read_outbox
 from metricloom.sources.schemas import check_table
 from metricloom.sources.tables import DailyTable
@@ -37,7 +37,8 @@ def send_feed_report(feed: DataFrame, as_of: date, output: str, outbox: str) ->
 def send_app_report(feed: DataFrame, messages: DataFrame, as_of: date, output: str, outbox: str) -> DataFrame:
     """Report feed and messenger for the day before ``as_of``: store ``app_report`` and post a message per service."""
     day = as_of - DAY
-    report = app_report(_activity(feed, messages, day - WEEK, day), day)
+    logs = check_table(feed, "feed_actions"), check_table(messages, "messages")
+    report = app_report(activity_log(*(days_filter(log, [day, day - DAY, day - WEEK]) for log in logs)), day)
     reports = DailyTable(feed.sparkSession, f"{output}/app_report", report.schema, summary=True)
     reports.replace_days(report)
     stored = reports.read([day])

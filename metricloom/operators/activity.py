@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.numbers import ratio
@@ -61,12 +61,16 @@ def count_metrics(
     log: DataFrame, metrics: Sequence[str], by: Sequence[str], roll_up: RollUp | None = None
 ) -> DataFrame:
     """Per group, the counts that ``metrics`` name or are ratios of. Repeated rows count once."""
+    return count_unique(log, counted_ids(metrics), by, roll_up)
+
+
+def counted_ids(metrics: Sequence[str]) -> dict[str, Column]:
+    """For each count that ``metrics`` name or are ratios of, the id that a log row adds to it, or null."""
     unknown = [name for name in metrics if name not in COUNTS and name not in RATIOS]
     if unknown:
         raise ValueError(f"unknown metrics {unknown}; choose from {[*COUNTS, *RATIOS]}")
     needed = {part: COUNTS[part] for name in metrics for part in RATIOS.get(name, (name,))}
-    ids = {name: F.when(F.expr(condition), F.col(column)) for name, (column, condition) in needed.items()}
-    return count_unique(log, ids, by, roll_up)
+    return {name: F.when(F.expr(condition), F.col(column)) for name, (column, condition) in needed.items()}
 
 
 def with_ratios(counts: DataFrame, metrics: Sequence[str]) -> DataFrame:

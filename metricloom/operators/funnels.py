@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from metricloom.functions.numbers import ratio
 from metricloom.operators.joins import spread_join
 from metricloom.operators.ranking import QUARTILES, exact_quantile, value_ranks
+from metricloom.runtime import materialize
 
 
-def events_of(events: DataFrame, event_type: str) -> DataFrame:
-    """The events of one type that have a user."""
-    return events.where((F.col("event_type") == event_type) & F.col("user_id").isNotNull())
+def events_of(events: DataFrame, *event_types: str) -> DataFrame:
+    """The events of some types that have a user."""
+    return events.where(F.col("event_type").isin(*event_types) & F.col("user_id").isNotNull())
 
 
 def follow_steps(
@@ -23,18 +24,22 @@ def follow_steps(
     """Add to ``starts``, which hold one row per user, the time at which each further step was reached.
 
     ``steps`` maps each new column to an event type. A step is the earliest such event strictly after
-    the previous step and at most ``within`` after the start; a missed step ends the funnel. Each step
-    is a join and a minimum, so no user's events are ever gathered or sorted in one place.
+    the previous step and at most ``within`` after the start; a missed step ends the funnel. The log is
+    joined to the starts once. Each step is then a join and a minimum over the few events that were in
+    time, so no user's events are ever gathered or sorted in one place.
     """
-    progress, previous = starts, start_ts
+    progress, previous = materialize(starts), start_ts
     moment = F.col("_step_ts")
+    in_time = moment > F.col(start_ts)
+    if within is not None:
+        in_time &= moment <= F.col(start_ts) + F.lit(within)
+    taken = events_of(events, *steps.values()).select("user_id", "event_type", F.col("ts").alias("_step_ts"))
+    taken = spread_join(taken, progress.select("user_id", start_ts), ["user_id"])
+    taken = materialize(taken.where(in_time).drop(start_ts))
     for name, event_type in steps.items():
-        advances = moment > F.col(previous)
-        if within is not None:
-            advances &= moment <= F.col(start_ts) + F.lit(within)
-        candidates = events_of(events, event_type).select("user_id", F.col("ts").alias("_step_ts"))
-        paired = spread_join(candidates, progress, ["user_id"], "right")
-        progress, previous = paired.groupBy(*progress.columns).agg(F.min(F.when(advances, moment)).alias(name)), name
+        paired = spread_join(events_of(taken, event_type).drop("event_type"), progress, ["user_id"], "right")
+        reached = F.min(F.when(moment > F.col(previous), moment))
+        progress, previous = paired.groupBy(*progress.columns).agg(reached.alias(name)), name
     return progress
 
 

@@ -19,6 +19,8 @@ from metricloom.operators.significance import ALPHA, adjust_p_values, t_test, wi
 from metricloom.operators.splits import SAMPLE_RATIO_ALPHA
 from metricloom.operators.users import facts_since
 from metricloom.runtime import literal_table
+from metricloom.sources.files import period_filter
+from metricloom.sources.schemas import DATE_PARTITIONS
 
 _UNIT = ["experiment", "user_id"]
 
@@ -55,6 +57,11 @@ def revenue_metrics(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     sums = outcomes.groupBy(*by).agg(
         F.count("*").alias("users"), F.count_if("paid").alias("payers"), F.sum("revenue_cents").alias("revenue_cents")
     )
+    return with_revenue_ratios(sums)
+
+
+def with_revenue_ratios(sums: DataFrame) -> DataFrame:
+    """Add ``conversion``, ``arpu`` and ``arppu`` to sums of ``users``, ``payers`` and ``revenue_cents``."""
     return sums.withColumns(
         {
             "conversion": ratio("payers", "users"),
@@ -173,6 +180,21 @@ def renewal_curves(units: DataFrame, payments: DataFrame, end: date, cycle_days:
     )
 
 
+def trial_conversion(units: DataFrame, payments: DataFrame, end: Moment, product: str = "premium") -> DataFrame:
+    """Per arm: its ``users``, those with ``trials``, and those ``converted`` by then paying for ``product``."""
+    is_trial, ts = F.col("product") == "trial", F.col("ts")
+    is_charge = (F.col("product") == product) & (F.col("amount_cents") > 0)
+    relevant = payments.where(in_span(ts, end=end) & (is_trial | is_charge))
+    histories = facts_since(relevant.select("user_id", "ts", "product"), units, "assigned_ts").groupBy(*_UNIT)
+    histories = histories.agg(F.min(F.when(is_trial, ts)).alias("tried"), F.max(F.when(~is_trial, ts)).alias("charged"))
+    arms = complete(units, histories).groupBy("experiment", "arm").agg(
+        F.count("*").alias("users"),
+        F.count("tried").alias("trials"),
+        F.count_if(F.col("charged") >= F.col("tried")).alias("converted"),
+    )
+    return arms.withColumn("conversion", ratio("converted", "trials"))
+
+
 def judge_experiment(
     outcomes: DataFrame, value: str, control_arms: Sequence[str], test_arm: str, sample_ratio_p: float | None
 ) -> DataFrame:
@@ -185,21 +207,27 @@ def judge_experiment(
     compared_with = F.when(in_test, F.lit(list(control_arms))).otherwise(F.array("arm"))
     tests = t_test(outcomes.withColumn("control_arm", F.explode(compared_with)), in_test, value, ["control_arm"])
     controls = literal_table(outcomes.sparkSession, zip(control_arms), "control_arm string")
-    verdict = (
-        F.when(F.col("srm_p") < SAMPLE_RATIO_ALPHA, "invalid")
-        .when(F.col("p_value") < ALPHA, F.when(F.col("t_stat") > 0, "success").otherwise("failure"))
-        .otherwise("inconclusive")
-    )
     return (
         complete(controls, tests, ["n_control", "n_test"])
         .withColumn("srm_p", F.lit(sample_ratio_p).cast("double"))
-        .withColumn("verdict", verdict)
+        .withColumn("verdict", verdict_by("p_value"))
+    )
+
+
+def verdict_by(p_value: str) -> Column:
+    """The verdict on a test with that p-value, a ``diff`` and the p-value ``srm_p`` of its arms' sizes."""
+    return (
+        F.when(F.col("srm_p") < SAMPLE_RATIO_ALPHA, "invalid")
+        .when(F.col(p_value) < ALPHA, F.when(F.col("diff") > 0, "success").otherwise("failure"))
+        .otherwise("inconclusive")
     )
 
 
 def _views_and_likes(units: DataFrame, feed: DataFrame, end: Moment | None, column: str) -> DataFrame:
     action = F.col("action")
-    actions = feed.where(action.isin("view", "like") & in_span("ts", end=end))
+    # Only a log that is stored by day gains from knowing when the first unit joined.
+    start = units.agg(F.min("assigned_ts")).first()[0] if DATE_PARTITIONS["ts"] in feed.columns else None
+    actions = period_filter(feed, start, end).where(action.isin("view", "like"))
     actions = actions.select("user_id", "ts", column, (action == "like").alias("liked"))
     return facts_since(actions, units.select(*_UNIT, "arm", "assigned_ts"), "assigned_ts")
 

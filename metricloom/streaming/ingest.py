@@ -12,18 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metricloom.functions.periods import WEEK, day_of
-from metricloom.operators.activity import activity_log, daily_metrics
+from metricloom.functions.numbers import or_zero, total
+from metricloom.functions.periods import WEEK, day_of, is_one_of
+from metricloom.operators.activity import activity_log, counted_ids, with_ratios
 from metricloom.operators.cleaning import clock_fault
+from metricloom.operators.counting import bit_of, word_of
+from metricloom.operators.joins import IdSet
 from metricloom.operators.users import enrich_users
+from metricloom.runtime import materialize
 from metricloom.sources.files import read_arrivals
+from metricloom.sources.keyed_table import KeyedTable
 from metricloom.sources.schemas import TABLES, check_table
 from metricloom.sources.tables import DailyTable, distinct_days
 from metricloom.streaming.running import RunningJob, for_each_batch
 
 _EVENT_SCHEMA = f"{TABLES['feed_actions']}, day date"
 _QUARANTINE_SCHEMA = f"{TABLES['feed_actions']}, reject_reason string, arrival_day date"
-_SLICE_SCHEMA = "day date, gender string, os string, users bigint, views bigint, likes bigint, ctr double"
+_SLICE, _COUNTS = ("day", "gender", "os"), ("users", "views", "likes")
+_COUNT_SCHEMA = "day date, gender string, os string, users bigint, views bigint, likes bigint"
+_SLICE_SCHEMA = f"{_COUNT_SCHEMA}, ctr double"
+_WORD = ("day", "word", "counter", "gender", "os")
+_WORD_SCHEMA = "day date, word bigint, counter string, gender string, os string, bits bigint"
 
 
 @dataclass(frozen=True)
@@ -57,16 +66,16 @@ class FeedIngest:
             {"reject_reason": clock_fault(self.max_age), "day": day_of("ts"), "arrival_day": day_of("received_at")}
         )
         rejected = F.col("reject_reason").isNotNull()
-        self.events.append_unseen(judged.where(~rejected), ["event_id"])
-        self.quarantine.append_unseen(judged.where(rejected), ["event_id"])
+        self.events.append_unseen(judged.where(~rejected), "event_id")
+        self.quarantine.append_unseen(judged.where(rejected), "event_id")
 
 
 @dataclass(frozen=True)
 class LiveSlices:
     """Keeps ``live_slices``, the daily feed metrics by gender and OS, equal to one pass over all rows so far.
 
-    Each batch is added to ``live_slice_events``, and the days that it touches are computed anew. The
-    metrics count distinct ids, so copies, whether resent or from a replayed batch, need no removing.
+    ``live_slice_ids`` holds each slice's users, views and likes as bitmap words. A batch looks up only its
+    own words, and the bits that it is the first to set are added to ``live_slice_counts``. Copies set no new bit.
     """
 
     spark: SparkSession
@@ -83,8 +92,22 @@ class LiveSlices:
         return for_each_batch(feed, self.output, "live_slices", self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        events = DailyTable(self.spark, f"{self.output}/live_slice_events", StructType.fromDDL(_EVENT_SCHEMA))
-        dated = batch.withColumn("day", day_of("ts"))
-        events.append(dated)
-        log = enrich_users(activity_log(events.read(distinct_days(dated))), self.users, ["gender", "os"])
-        self.slices.replace_days(daily_metrics(log, ("users", "views", "likes", "ctr"), ["gender", "os"]))
+        ids = KeyedTable(self.spark, f"{self.output}/live_slice_ids", _WORD_SCHEMA, _WORD)
+        counts = KeyedTable(self.spark, f"{self.output}/live_slice_counts", _COUNT_SCHEMA, _SLICE)
+        arrived = materialize(self._words_of(batch))
+        touched, words = is_one_of("day", distinct_days(arrived)), IdSet(arrived, "word")
+        known = ids.read(lambda rows: words.pick(rows.where(touched))).withColumnRenamed("bits", "known")
+        merged = materialize(arrived.join(known, list(_WORD), "left"))
+        fresh = F.col("bits").bitwiseAND(F.bitwise_not(or_zero("known")))
+        gains = (total(F.when(F.col("counter") == name, F.bit_count(fresh))).alias(name) for name in _COUNTS)
+
+        # The counts go first: were the ids stored and the job then stopped, a second try would find no bit new.
+        counts.add(f"batch-{batch_id}", merged.groupBy(*_SLICE).agg(*gains))
+        ids.upsert(f"batch-{batch_id}", merged.where(fresh != 0).withColumn("bits", fresh.bitwiseOR(or_zero("known"))))
+        self.slices.replace_days(with_ratios(counts.read(lambda rows: rows.where(touched)), [*_COUNTS, "ctr"]))
+
+    def _words_of(self, batch: DataFrame) -> DataFrame:
+        """The batch's ids by slice. A null word stands for rows without an id, whose slice must appear too."""
+        log = enrich_users(activity_log(batch), self.users, ["gender", "os"]).withColumn("day", day_of("ts"))
+        marks = log.withColumns(counted_ids(_COUNTS)).unpivot(list(_SLICE), list(_COUNTS), "counter", "id")
+        return marks.withColumn("word", word_of("id")).groupBy(*_WORD).agg(F.bit_or(bit_of("id")).alias("bits"))

@@ -2,7 +2,8 @@
 
 An earlier install or assignment that arrives late changes the meaning of rows seen long before, so
 those rows must be kept, and a busy account's would not fit in one state entry. They go to a table
-instead. After each batch, only the users that it mentions are computed anew and upserted.
+instead. After each batch, only the rows of the users that it mentions are picked out, and only
+those users are computed anew and upserted.
 """
 
 from dataclasses import dataclass
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from metricloom.functions.numbers import add_up
 from metricloom.functions.periods import HOUR
 from metricloom.operators.acquisition import INSTALL_FUNNEL
-from metricloom.operators.funnels import funnel_progress
-from metricloom.operators.joins import spread_join
-from metricloom.operators.outcomes import revenue_metrics, with_revenue
+from metricloom.operators.funnels import events_of, funnel_progress
+from metricloom.operators.joins import IdSet, spread_join
+from metricloom.operators.outcomes import with_revenue, with_revenue_ratios
 from metricloom.operators.splits import first_assignments
 from metricloom.runtime import materialize
 from metricloom.sources.files import read_arrivals
@@ -24,6 +25,13 @@ from metricloom.sources.keyed_table import KeyedTable
 from metricloom.sources.tables import publish, read_stored
 from metricloom.streaming.running import RunningJob, for_each_batch
 
+_STEP_SCHEMA = "user_id bigint, event_type string, ts timestamp_ntz"
+_PAYMENT_SCHEMA = "user_id bigint, payment_id bigint, ts timestamp_ntz, amount_cents bigint"
+_UNIT_SCHEMA = (
+    "user_id bigint, experiment string, arm string, assigned_ts timestamp_ntz, revenue_cents bigint, paid boolean"
+)
+_ARM_SCHEMA = "experiment string, arm string, users bigint, payers bigint, revenue_cents bigint"
+
 
 @dataclass(frozen=True)
 class LiveFunnel:
@@ -45,14 +53,18 @@ class LiveFunnel:
         return for_each_batch(events, self.output, "live_funnel", self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        steps = batch.where(F.col("event_type").isin(*INSTALL_FUNNEL.values())).select("user_id", "event_type", "ts")
+        key = ["user_id", "event_type", "ts"]
+        history = KeyedTable(self.spark, f"{self.output}/funnel_steps", _STEP_SCHEMA, key)
+        steps = events_of(batch, *INSTALL_FUNNEL.values()).select(*key)
+        installs = self.progress.read(IdSet(steps, "user_id").pick).select("user_id", "install_ts")
         # The first install can only move earlier, so events past its time limit will never matter.
-        steps = spread_join(steps, self.progress.read().select("user_id", "install_ts"), ["user_id"], "left")
-        steps = steps.where(F.col("ts") <= F.coalesce("install_ts", "ts") + F.lit(self.within)).drop("install_ts")
-        history = _history_of_users_in(self.spark, steps, batch_id, f"{self.output}/funnel_steps")
+        in_time = F.col("ts") <= F.coalesce("install_ts", "ts") + F.lit(self.within)
+        steps = materialize(spread_join(steps, installs, ["user_id"], "left").where(in_time).select(*key).distinct())
+        history.upsert(f"batch-{batch_id}", steps)
+
+        users = funnel_progress(history.read(IdSet(steps, "user_id").pick), INSTALL_FUNNEL, self.within)
         reached = add_up(F.col(name).isNotNull().cast("int") for name in INSTALL_FUNNEL)
-        users = funnel_progress(history, INSTALL_FUNNEL, self.within).withColumn("steps_reached", reached)
-        self.progress.upsert(f"batch-{batch_id}", users)
+        self.progress.upsert(f"batch-{batch_id}", users.withColumn("steps_reached", reached))
 
 
 @dataclass(frozen=True)
@@ -68,8 +80,7 @@ class ExperimentMonitor:
 
     @property
     def units(self) -> KeyedTable:
-        schema = "experiment string, user_id bigint, arm string, revenue_cents bigint, paid boolean"
-        return KeyedTable(self.spark, f"{self.output}/unit_revenue", schema, ["experiment", "user_id"])
+        return KeyedTable(self.spark, f"{self.output}/unit_revenue", _UNIT_SCHEMA, ["user_id", "experiment"])
 
     def start(self, assignment_inbox: str, payment_inbox: str, files_per_batch: int | None = None) -> RunningJob:
         assignments = read_arrivals(self.spark, assignment_inbox, "assignments", files_per_batch)
@@ -78,19 +89,26 @@ class ExperimentMonitor:
         return for_each_batch(both, self.output, "experiment_monitor", self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        history = _history_of_users_in(self.spark, batch, batch_id, f"{self.output}/experiment_records")
-        payments = history.where(F.col("payment_id").isNotNull())
-        self.units.upsert(f"batch-{batch_id}", with_revenue(first_assignments(history), payments))
-        publish(revenue_metrics(self.units.read(), ["experiment", "arm"]), self.output, "arm_totals")
+        ledger = KeyedTable(self.spark, f"{self.output}/user_payments", _PAYMENT_SCHEMA, ["user_id", "payment_id"])
+        sums = KeyedTable(self.spark, f"{self.output}/arm_sums", _ARM_SCHEMA, ["experiment", "arm"])
+        label, users = f"batch-{batch_id}", IdSet(batch, "user_id")
+        ledger.upsert(label, batch.select(*ledger.columns).dropna().distinct())
+
+        before = materialize(self.units.read(users.pick))
+        assignments = first_assignments(batch.unionByName(before, allowMissingColumns=True))
+        after = materialize(with_revenue(assignments, materialize(ledger.read(users.pick))))
+        # The sums go first: were the units stored and the job then stopped, a second try would see no change.
+        sums.add(label, _contributions(after, 1).unionByName(_contributions(before, -1)))
+        self.units.upsert(label, after)
+        publish(with_revenue_ratios(sums.read().where("users > 0")), self.output, "arm_totals")
 
     def read(self) -> DataFrame:
         """The totals as of the last finished batch."""
-        schema = "experiment string, arm string, users bigint, payers bigint, revenue_cents bigint, arpu double"
-        return read_stored(self.spark, f"{self.output}/arm_totals", schema)
+        return read_stored(self.spark, f"{self.output}/arm_totals", f"{_ARM_SCHEMA}, arpu double")
 
 
-def _history_of_users_in(spark: SparkSession, rows: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """Store a batch's rows, replacing an earlier attempt at it, and return all stored rows of its users."""
-    stored = publish(rows.where(F.col("user_id").isNotNull()).distinct(), path, f"batch={batch_id}")
-    history = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
-    return materialize(spread_join(history, stored.select("user_id").distinct(), ["user_id"], "left_semi"))
+def _contributions(units: DataFrame, sign: int) -> DataFrame:
+    """What each unit adds to the sums of its arm, or with a negative ``sign`` takes back."""
+    figures = {"users": F.lit(1), "payers": F.col("paid"), "revenue_cents": F.col("revenue_cents")}
+    signed = ((sign * value.cast("bigint")).alias(name) for name, value in figures.items())
+    return units.select("experiment", "arm", *signed)

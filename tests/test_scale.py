@@ -7,6 +7,7 @@ import pytest
 from metricloom.operators import joins
 from metricloom.plans.catalog import standard_queries
 from tests.comparing import assert_matches_statement
+from tests.measuring import work_of
 
 QUERIES = standard_queries()
 
@@ -42,13 +43,13 @@ def test_one_scan_serves_all_the_figures_of_a_query(spark, sample_dir, name, cap
     assert plan_of(spark, name, sample_dir, capsys).count("ReadSchema") == 1
 
 
-def test_filters_and_columns_reach_the_scan(spark, sample_dir, capsys):
-    plan = plan_of(spark, "purchase_funnel", sample_dir, capsys)
-    assert "EqualTo(event_type,add_to_cart)" in plan
-    assert set(re.findall("ReadSchema: struct<(.*)>", plan)) == {
-        "ts:timestamp_ntz,user_id:bigint,event_type:string",
-        "user_id:bigint,os:string",
-    }
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_funnel_takes_two_narrow_scans_and_one_probe_of_the_log(spark, sample_dir, tmp_path):
+    work = work_of(spark, lambda: QUERIES["purchase_funnel"](spark, sample_dir).collect(), tmp_path)
+    scans = [scan for scan in work.scans if "app_events" in scan["Location"]]
+    assert len(scans) == 3 and all("event_type," in scan["PushedFilters"] for scan in scans)
+    columns = {column for scan in scans for column in re.findall(r"(\w+):", scan["ReadSchema"])}
+    assert columns == {"ts", "user_id", "event_type"}
 
 
 @pytest.mark.parametrize(

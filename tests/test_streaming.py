@@ -7,12 +7,14 @@ import pytest
 
 from metricloom.functions.periods import DAY, HOUR, MICROSECOND
 from metricloom.runtime import literal_table
+from metricloom.sources.keyed_table import KeyedTable
 from metricloom.streaming.alerts import LiveAlerts
 from metricloom.streaming.buckets import LiveMetrics, send_heartbeat
 from metricloom.streaming.ingest import FeedIngest, LiveSlices
 from metricloom.streaming.user_state import ExperimentMonitor, LiveFunnel
 from tests.building import action, at, raw_table, write_rows
 from tests.comparing import assert_same_rows
+from tests.measuring import work_of
 
 
 class Inbox:
@@ -150,3 +152,42 @@ def test_payments_may_precede_assignments_and_users_may_change_arms(spark, tmp_p
     payments.deliver(*charges)
     run_once(job, assignments, payments)
     assert_same_rows(job.read().collect(), [("price", "control", 2, 1, 70, 35.0)])
+
+
+def job_and_batch(spark, kind: type, output: str, ids: range) -> tuple:
+    """A streaming job, and a batch for it in which each of ``ids`` is a user and their one row."""
+    now = at("05-01")
+    if kind is LiveFunnel:
+        installs = [(i, now, i, "install", None, None, None, now) for i in ids]
+        return kind(spark, output), raw_table(spark, "app_events", installs)
+    if kind is ExperimentMonitor:
+        assignments = raw_table(spark, "assignments", [(i, "price", "test", now) for i in ids])
+        payments = raw_table(spark, "payments", [(i, i, now, None, 5) for i in ids]).drop("product")
+        return kind(spark, output), assignments.unionByName(payments, allowMissingColumns=True)
+    job = kind(spark, output, raw_table(spark, "app_users")) if kind is LiveSlices else kind(spark, output)
+    return job, raw_table(spark, "feed_actions", [action(i, now, i) for i in ids])
+
+
+@pytest.mark.parametrize("kind", [FeedIngest, LiveSlices, LiveFunnel, ExperimentMonitor])
+def test_a_small_batch_shuffles_little_however_large_the_history(spark, settings, tmp_path, output, kind):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    job, history = job_and_batch(spark, kind, output, range(0, 2_000_000, 100))
+    job.apply(history, batch_id=0)
+    _, batch = job_and_batch(spark, kind, output, range(0, 2_000_000, 199_950))
+    assert work_of(spark, lambda: job.apply(batch, batch_id=1), tmp_path).shuffled_rows < 500
+
+
+@pytest.mark.parametrize(("kind", "last_table"), [(LiveSlices, "live_slice_ids"), (ExperimentMonitor, "unit_revenue")])
+def test_a_batch_that_stops_between_its_tables_counts_once(spark, output, monkeypatch, kind, last_table):
+    (job, batch), upsert = job_and_batch(spark, kind, output, range(3)), KeyedTable.upsert
+
+    def stop_at_the_last_table(self, label, rows):
+        if self.path.endswith(last_table):
+            raise ConnectionError
+        upsert(self, label, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(KeyedTable, "upsert", stop_at_the_last_table)
+        job.apply(batch, batch_id=0)
+    job.apply(batch, batch_id=0)
+    assert [row.users for row in (job.slices if kind is LiveSlices else job).read().collect()] == [3]
