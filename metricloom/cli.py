@@ -7,14 +7,15 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from metricloom.jobs import alerts, experiments, increments, marts, orders, prices, reports, warehouse
+from metricloom.jobs import alerts, dashboards, experiments, increments, marts, orders, prices, reports, warehouse
 from metricloom.jobs.product_study import study_product
 from metricloom.jobs.purchase_study import learn_buyer_clusters, study_purchases
+from metricloom.operators.anomalies import SeasonalBand
 from metricloom.plans.catalog import standard_queries
 from metricloom.runtime import build_session
 from metricloom.sources.files import read_table, read_tables
@@ -26,7 +27,7 @@ from metricloom.streaming.ingest import FeedIngest, LiveSlices
 from metricloom.streaming.user_state import ExperimentMonitor, LiveFunnel
 
 _COMMANDS: list[Callable] = []
-_PARSERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -100,6 +101,32 @@ def raise_alerts(spark: SparkSession, data: str, start: date, as_of: datetime, o
     alerts.raise_alerts(*read_tables(spark, data, "feed_actions", "messages"), start, as_of, output, outbox)
 
 
+@_command
+def raise_slice_alerts(
+    spark: SparkSession,
+    data: str,
+    start: date,
+    as_of: datetime,
+    output: str,
+    outbox: str,
+    minutes: int = 15,
+    dimensions: str = "gender,os,region",
+    min_share: float = 0.5,
+    min_change: float = 15,
+) -> None:
+    """Judge every user slice up to as-of and post one alert per incident."""
+    tables = read_tables(spark, data, "feed_actions", "messages", "app_users")
+    settings = timedelta(minutes=minutes), dimensions.split(","), SeasonalBand(width=min_share, min_change=min_change)
+    alerts.raise_slice_alerts(*tables, start, as_of, output, outbox, *settings)
+
+
+@_command
+def load_sessions(spark: SparkSession, data: str, output: str, gap_minutes: int = 30) -> None:
+    """Cut the event logs into sessions and publish the time spent per day."""
+    logs = read_tables(spark, data, "feed_actions", "messages", "app_events")
+    marts.load_sessions(*logs, output, timedelta(minutes=gap_minutes))
+
+
 @_command
 def load_slices(spark: SparkSession, data: str, first_day: date, last_day: date, output: str) -> None:
     """Load the feed's daily metrics by gender, age and OS for a date range."""
@@ -121,7 +148,14 @@ def load_audience_sketches(spark: SparkSession, data: str, first_day: date, last
 @_command
 def refresh_dashboard(spark: SparkSession, data: str, output: str) -> None:
     """Publish the weekly key metrics for every combination of gender, OS and region."""
-    marts.refresh_dashboard(*read_tables(spark, data, "feed_actions", "messages", "app_users"), output)
+    dashboards.refresh_dashboard(*read_tables(spark, data, "feed_actions", "messages", "app_users"), output)
+
+
+@_command
+def refresh_daily_page(spark: SparkSession, data: str, since: datetime, until: datetime, output: str) -> None:
+    """Update the daily audience and engagement by age band with the rows received in a span."""
+    tables = read_tables(spark, data, "feed_actions", "messages", "app_users")
+    dashboards.refresh_daily_page(*tables, output, since, until)
 
 
 @_command
@@ -179,7 +213,16 @@ def validate_splitters(spark: SparkSession, data: str, end: date, output: str, r
 @_command
 def judge_price_experiment(spark: SparkSession, data: str, experiment: str, end: date, output: str) -> None:
     """Give a verdict on a change of the premium price."""
-    experiments.judge_price_experiment(*read_tables(spark, data, "assignments", "payments"), experiment, end, output)
+    *tables, arms = read_tables(spark, data, "assignments", "payments", "experiment_arms")
+    weights = dict(arms.where(arms.experiment == experiment).select("arm", "weight").collect())
+    experiments.judge_price_experiment(*tables, experiment, end, output, weights=weights)
+
+
+@_command
+def judge_all_experiments(spark: SparkSession, data: str, end: date, output: str) -> None:
+    """Give every arm of every planned experiment a verdict on revenue and likes."""
+    tables = read_tables(spark, data, "experiment_arms", "assignments", "payments", "feed_actions")
+    experiments.judge_all_experiments(*tables, end, output)
 
 
 @_command

@@ -93,6 +93,11 @@ def bucket_window(ts: ColumnOrName, step: timedelta) -> Column:
     return F.window(ts, interval_text(step))
 
 
+def bucket_number(ts: ColumnOrName, start: Moment, step: timedelta) -> Column:
+    """How many whole steps lie between ``start`` and a later time."""
+    return F.call_function("div", as_column(ts) - instant(start), F.lit(step))
+
+
 def interval_text(length: timedelta) -> str:
     """A duration in the words that Spark's windows and watermarks take."""
     return f"{length // MICROSECOND} microseconds"

@@ -1,31 +1,44 @@
-"""The scheduled alert system for the app's main hourly metrics."""
+"""The scheduled alert systems, for the app as a whole and for each slice of its users.
+
+A run stores the series with their bounds, keeps a table with one row per incident, and posts each incident
+once. An incident that goes on is extended, and one that late rows explain away is withdrawn. Only the new
+buckets and those that late rows fall in are counted. Keep ``start`` and the other settings the same from run
+to run, and never let ``as_of`` lie in the future.
+"""
 
 import uuid
-from datetime import datetime
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.periods import HOUR, Moment, as_datetime, day_of, floor_moment, in_span
+from metricloom.functions.periods import (
+    HOUR,
+    QUARTER_HOUR,
+    Moment,
+    as_datetime,
+    bucket_number,
+    day_of,
+    floor_moment,
+    in_span,
+)
 from metricloom.operators.activity import activity_log
-from metricloom.operators.anomalies import Detector, SigmaBand, alert_runs, alert_text, detect
+from metricloom.operators.anomalies import Detector, SeasonalBand, SigmaBand, alert_runs, alert_text, detect
 from metricloom.operators.reports import number_text
-from metricloom.operators.series import build_series
+from metricloom.operators.series import EVERYONE, SLICE, build_series, fill_series, slice_counts
 from metricloom.runtime import materialize
 from metricloom.sources.files import period_filter
 from metricloom.sources.keyed_table import DELETED, KeyedTable
-from metricloom.sources.outbox import post
+from metricloom.sources.outbox import post, read_outbox
 from metricloom.sources.schemas import check_table
 from metricloom.sources.tables import publish, read_stored
 
 WATCHED_METRICS = ("feed_users", "views", "likes", "ctr", "messages", "senders")
+WATCHED_COUNTS = ("feed_users", "views", "likes", "messages")
 
-_SERIES_SCHEMA = "metric string, bucket timestamp_ntz, value double"
-_ALERT_KEY = ("metric", "run_start")
-_ALERT_SCHEMA = (
-    "metric string, run_start timestamp_ntz, run_end timestamp_ntz, direction string, max_deviation double, "
-    "message string"
-)
+_POINT_SCHEMA = "metric string, bucket timestamp_ntz"
 
 
 def raise_alerts(
@@ -37,56 +50,114 @@ def raise_alerts(
     outbox: str,
     detector: Detector = SigmaBand(),
 ) -> DataFrame:
-    """Judge the whole hours from ``start`` to ``as_of``, which must not lie in the future; return all stored alerts.
+    """Judge the app's whole hours from ``start`` to ``as_of``; write ``alert_series`` and return all ``alerts``."""
+    logs = check_table(feed, "feed_actions"), check_table(messages, "messages")
+    stored = read_stored(feed.sparkSession, f"{output}/alert_series", f"{_POINT_SCHEMA}, value double")
+    stale = _StaleBuckets.of(stored, logs, HOUR, start, as_of)
+    recounted = build_series(stale.activity(logs), WATCHED_METRICS, HOUR, start, as_of)
+    judged = publish(detect(stale.replace(stored, recounted), detector), output, "alert_series")
+    runs = alert_runs(judged, HOUR).withColumn("message", _message())
+    found = runs.select("metric", "run_start", "run_end", "direction", "max_deviation", "message")
+    return _record(found, ["metric"], start, "alert", f"{output}/alerts", outbox)
+
+
+def raise_slice_alerts(
+    feed: DataFrame,
+    messages: DataFrame,
+    users: DataFrame,
+    start: Moment,
+    as_of: Moment,
+    output: str,
+    outbox: str,
+    step: timedelta = QUARTER_HOUR,
+    dimensions: Sequence[str] = ("gender", "os", "region"),
+    detector: Detector = SeasonalBand(min_change=15),
+) -> DataFrame:
+    """Judge each value of each profile dimension and the whole app; write ``slice_series``, return ``slice_alerts``.
+
+    An alert is ``app_wide`` if the whole app's metric left its range the same way when the alert began.
+    """
+    logs = check_table(feed, "feed_actions"), check_table(messages, "messages")
+    users, keys = check_table(users, "app_users"), [*SLICE, "metric"]
+    schema = f"dimension string, dimension_value string, {_POINT_SCHEMA}, value bigint"
+    stored = read_stored(feed.sparkSession, f"{output}/slice_series", schema)
+    stale = _StaleBuckets.of(stored, logs, step, start, as_of)
+    recounted = slice_counts(stale.activity(logs), users, WATCHED_COUNTS, [*dimensions, EVERYONE], step)
+    series = fill_series(stale.replace(stored, recounted), step, start, as_of)
+    judged = publish(detect(series, detector, keys), output, "slice_series")
+
+    whole_app = judged.where(F.col("is_anomaly") & (F.col("dimension") == EVERYONE))
+    whole_app = whole_app.selectExpr("metric", "bucket AS run_start", "direction", "true AS app_wide")
+    runs = alert_runs(judged, step, keys).join(whole_app, ["metric", "run_start", "direction"], "left")
+    reach = F.when(F.col("app_wide"), "like the whole app").otherwise("unlike the whole app")
+    message = F.format_string("%s %s, %s: %s", *SLICE, reach, _message()).alias("message")
+    found = runs.select(*keys, "run_start", "run_end", "direction", "value", "expected", "app_wide", message)
+    return _record(found.fillna({"app_wide": False}), keys, start, "slice_alert", f"{output}/slice_alerts", outbox)
 
-    Stores the series with their bounds in ``alert_series``, keeps ``alerts`` up to date with one row
-    per incident, and posts each incident once. An incident that goes on is extended, and one that late
-    rows explain away is withdrawn. Only the hours that can have changed since the last run are recounted.
-    Keep ``start`` the same from run to run: its first hours only serve as the baseline.
+
+@dataclass(frozen=True)
+class _StaleBuckets:
+    """The buckets of ``[start, end)`` to be counted: all from ``counted_until`` on, and the ``late`` ones by number."""
+
+    step: timedelta
+    start: datetime
+    end: datetime
+    counted_until: datetime
+    late: list[int]
+
+    @classmethod
+    def of(cls, stored: DataFrame, logs: Sequence[DataFrame], step: timedelta, start: Moment, as_of: Moment):
+        start, end = as_datetime(start), floor_moment(as_of, step)
+        counted = stored.where(in_span("bucket", start, end))
+        buckets, last = counted.agg(F.count_distinct("bucket"), F.max("bucket")).first()
+        if not buckets or last + step != start + buckets * step:
+            return cls(step, start, end, start, [])
+        received_since = (period_filter(log, start=last + step, time="received_at") for log in logs)
+        late = activity_log(*(period_filter(log, start, last + step) for log in received_since))
+        numbers = late.select(bucket_number("ts", start, step)).distinct().collect()
+        return cls(step, start, end, last + step, sorted(number for (number,) in numbers))
+
+    def activity(self, logs: Sequence[DataFrame]) -> DataFrame:
+        earliest = self.start + self.late[0] * self.step if self.late else self.counted_until
+        return activity_log(*(period_filter(log, earliest, self.end) for log in logs)).where(self._holds("ts"))
+
+    def replace(self, stored: DataFrame, recounted: DataFrame) -> DataFrame:
+        settled = stored.where(in_span("bucket", self.start, self.end) & ~self._holds("bucket"))
+        return settled.unionByName(recounted.where(self._holds("bucket")))
+
+    def _holds(self, time: str) -> Column:
+        return in_span(time, self.counted_until) | bucket_number(time, self.start, self.step).isin(self.late)
+
+
+def _message() -> Column:
+    return F.concat(alert_text(), F.lit("; largest deviation "), number_text("max_deviation"))
+
+
+def _record(found: DataFrame, series: Sequence[str], start: Moment, kind: str, path: str, outbox: str) -> DataFrame:
+    """Post the new incidents among those ``found``, make the stored ones since ``start`` equal them, and return all.
+
+    Late rows can move an incident's start or end. So a run is not new if it overlaps one of its series and
+    direction that was posted or stored before. Posting comes first, so that all stored runs have been posted.
     """
-    spark = feed.sparkSession
-    feed, messages = check_table(feed, "feed_actions"), check_table(messages, "messages")
-    whole_hours = in_span("bucket", start, floor_moment(as_of, HOUR))
-    stored = read_stored(spark, f"{output}/alert_series", _SERIES_SCHEMA).where(whole_hours)
-    recount_from = _first_unsettled_hour(stored, feed, messages, as_datetime(start))
-    log = activity_log(period_filter(feed, recount_from, as_of), period_filter(messages, recount_from, as_of))
-    recounted = build_series(log, WATCHED_METRICS, HOUR, recount_from, as_of)
-    series = stored.where(in_span("bucket", end=recount_from)).unionByName(recounted)
-    judged = publish(materialize(detect(series, detector)), output, "alert_series")
-
-    message = F.concat(alert_text(), F.lit("; largest deviation "), number_text("max_deviation"))
-    alerts = KeyedTable(spark, f"{output}/alerts", _ALERT_SCHEMA, _ALERT_KEY)
-    _reconcile(alerts, alert_runs(judged, HOUR).withColumn("message", message), start)
-    current = alerts.read()
-    notices = current.select(
-        F.lit("alert").alias("kind"), day_of("run_start").alias("period"), *_ALERT_KEY, F.col("message").alias("body")
-    )
-    post(notices, outbox, ("kind", *_ALERT_KEY))
-    return current
-
-
-def _first_unsettled_hour(stored: DataFrame, feed: DataFrame, messages: DataFrame, start: datetime) -> datetime:
-    """Where the stored series end, or the earliest hour that a row received since then belongs to."""
-    points, last_hour = stored.agg(F.count("*"), F.max("bucket")).first()
-    if not points or points != len(WATCHED_METRICS) * ((last_hour + HOUR - start) // HOUR):
-        return start
-    counted_until = last_hour + HOUR
-
-    def late_times(log: DataFrame) -> DataFrame:
-        received_since = period_filter(log, start=counted_until, time="received_at")
-        return period_filter(received_since, start, counted_until).select("ts")
-
-    (earliest,) = late_times(feed).union(late_times(messages)).agg(F.min("ts")).first()
-    return floor_moment(earliest or counted_until, HOUR)
-
-
-def _reconcile(alerts: KeyedTable, found: DataFrame, start: Moment) -> None:
-    """Upsert the alerts that are new or changed, and withdraw those since ``start`` that were not found again."""
-    known = alerts.read().where(in_span("run_start", start))
-    details = [name for name in known.columns if name not in _ALERT_KEY]
-    before = known.select(*_ALERT_KEY, F.struct(*details).alias("before"))
-    after = found.select(*_ALERT_KEY, F.struct(*details).alias("after"))
-    changes = before.join(after, list(_ALERT_KEY), "full").where(~F.col("before").eqNullSafe(F.col("after")))
-    alerts.upsert(
-        f"run-{uuid.uuid4().hex}", changes.select(*_ALERT_KEY, "after.*", F.col("after").isNull().alias(DELETED))
-    )
+    spark, key, span = found.sparkSession, [*series, "run_start"], [*series, "direction", "run_start", "run_end"]
+    table = KeyedTable(spark, path, _declaration(found), key)
+    found, known = materialize(found), materialize(table.read().where(in_span("run_start", start)))
+
+    posted = read_outbox(spark, outbox, _declaration(found.select(*span))).where(F.col("kind") == kind)
+    told = known.select(*span).union(posted.select(*span)).select(F.struct("*").alias("told"))
+    alike = [F.col(name) == F.col(f"told.{name}") for name in (*series, "direction")]
+    new = found.join(told, [*alike, F.expr("run_start < told.run_end AND told.run_start < run_end")], "left_anti")
+    heading = F.lit(kind).alias("kind"), day_of("run_start").alias("period")
+    notices = new.select(*heading, *span, F.col("message").alias("body"))
+    post(notices, outbox, ["kind", *key, "direction"])
+
+    details = F.struct(*(name for name in found.columns if name not in key))
+    before, after = known.select(*key, details.alias("before")), found.select(*key, details.alias("after"))
+    changes = materialize(before.join(after, key, "full").where("before IS DISTINCT FROM after"))
+    if not changes.isEmpty():
+        table.upsert(f"run-{uuid.uuid4().hex}", changes.select(*key, "after.*", F.isnull("after").alias(DELETED)))
+    return table.read()
+
+
+def _declaration(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)

@@ -1,15 +1,16 @@
 """Judging the splitting system by A/A tests, and judging a price experiment."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.periods import Moment
 from metricloom.operators.newton import fit_logistic
-from metricloom.operators.outcomes import feed_outcomes, judge_experiment, with_revenue
+from metricloom.operators.outcomes import feed_outcomes, judge_experiment, with_feed_outcomes, with_revenue
 from metricloom.operators.profiling import histogram
 from metricloom.operators.resampling import judge_replicates, subsample_tests
+from metricloom.operators.scorecards import scorecard
 from metricloom.operators.significance import side_of
 from metricloom.operators.splits import check_sample_ratio, first_assignments
 from metricloom.runtime import literal_table, materialize
@@ -52,15 +53,17 @@ def judge_price_experiment(
     product: str = "premium",
     test_arm: str = "test",
     control_arms: Sequence[str] = ("control_1", "control_2"),
+    weights: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Judge a price change by revenue per user from ``product``, against each of the equally sized control arms.
+    """Judge a price change by revenue per user from ``product``, against each of the control arms.
 
+    ``weights`` are the arms' planned shares, which are equal by default.
     Writes ``user_revenue``, ``arm_sizes`` with the sample ratio check, and ``verdicts``.
     """
     outcomes = publish(_product_outcomes(assignments, payments, experiment, product, end), output, "user_revenue")
 
-    equal_shares = ((experiment, arm, 1) for arm in (*control_arms, test_arm))
-    plan = literal_table(assignments.sparkSession, equal_shares, schema_of("experiment_arms"))
+    shares = ((experiment, *share) for share in (weights or dict.fromkeys((*control_arms, test_arm), 1)).items())
+    plan = literal_table(assignments.sparkSession, shares, schema_of("experiment_arms"))
     sample_ratio_p = publish(check_sample_ratio(outcomes, plan), output, "arm_sizes").first().p_value
 
     verdicts = judge_experiment(outcomes, "revenue_cents", control_arms, test_arm, sample_ratio_p)
@@ -68,6 +71,23 @@ def judge_price_experiment(
     return publish(verdicts.drop("diff", "df"), output, "verdicts")
 
 
+def judge_all_experiments(
+    arms: DataFrame, assignments: DataFrame, payments: DataFrame, feed: DataFrame, end: Moment, output: str
+) -> DataFrame:
+    """Judge every planned arm by its users' revenue and likes.
+
+    Writes ``planned_arm_sizes``, which holds the arms to their weights, and then the verdicts in ``scorecard``.
+    """
+    arms, assignments = check_table(arms, "experiment_arms"), check_table(assignments, "assignments")
+    payments, feed = check_table(payments, "payments"), check_table(feed, "feed_actions")
+    units = materialize(first_assignments(assignments))
+    sizes = publish(check_sample_ratio(units, arms), output, "planned_arm_sizes")
+    likes = with_feed_outcomes(units, feed.where(F.col("action") == "like"), end).drop("arm", "assigned_ts")
+    outcomes = with_revenue(units, payments, end).withColumnRenamed("revenue_cents", "revenue")
+    verdicts = scorecard(outcomes.join(likes, ["experiment", "user_id"]), sizes, ["revenue", "likes"])
+    return publish(verdicts, output, "scorecard")
+
+
 def model_conversion(
     assignments: DataFrame,
     payments: DataFrame,

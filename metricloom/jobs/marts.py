@@ -1,7 +1,6 @@
-"""The ETL jobs behind the dashboards: sliced daily metrics, the KPI cube and their base tables."""
+"""The ETL jobs behind the dashboards: sliced daily metrics, sessions and their base tables."""
 
-from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,9 +8,10 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.periods import DAY
 from metricloom.operators.acquisition import in_app
-from metricloom.operators.activity import activity_log, kpi_cube, slice_metrics, user_days
+from metricloom.operators.activity import activity_log, slice_metrics, user_days
 from metricloom.operators.audience import daily_sketches
 from metricloom.operators.quality import audit_log
+from metricloom.operators.sessions import cut_sessions, session_events, time_spent
 from metricloom.operators.users import enrich_users
 from metricloom.sources.files import period_filter
 from metricloom.sources.schemas import check_table
@@ -31,16 +31,14 @@ def load_slices(feed: DataFrame, users: DataFrame, first_day: date, last_day: da
     return table
 
 
-def refresh_dashboard(
-    feed: DataFrame,
-    messages: DataFrame,
-    users: DataFrame,
-    output: str,
-    dimensions: Sequence[str] = ("gender", "os", "region"),
+def load_sessions(
+    feed: DataFrame, messages: DataFrame, events: DataFrame, output: str, gap: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
-    """Replace ``dashboard`` with the weekly key metrics for every combination of ``dimensions``."""
-    log = activity_log(check_table(feed, "feed_actions"), check_table(messages, "messages"))
-    return publish(kpi_cube(log, check_table(users, "app_users"), dimensions), output, "dashboard")
+    """Cut the three logs into ``sessions`` at every pause longer than ``gap``, and sum them up in ``time_spent``."""
+    logs = check_table(feed, "feed_actions"), check_table(messages, "messages"), check_table(events, "app_events")
+    sessions = publish(cut_sessions(session_events(*logs), gap), output, "sessions")
+    publish(time_spent(sessions), output, "time_spent")
+    return sessions
 
 
 def load_user_days(

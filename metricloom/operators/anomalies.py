@@ -76,17 +76,22 @@ class QuartileFence:
 
 @dataclass(frozen=True)
 class SeasonalBand:
-    """Within a share ``width`` of the median of the same time of day on the previous ``points`` days."""
+    """Within a share ``width`` of the median of the same time of day on the previous ``points`` days.
+
+    A difference of up to ``min_change`` is normal in any case, which keeps small counts from raising alarms.
+    """
 
     points: int = 7
     width: float = 0.5
+    min_change: float = 0.0
 
     def baseline(self, keys: Sequence[str]) -> Column:
         return _sorted_values(_previous(self.points, *keys, F.hour("bucket"), F.minute("bucket")), self.points)
 
     def limits(self, baseline: Column) -> dict[str, Column]:
         median = _quantile(baseline, self.points, 0.5)
-        return {"expected": median, "lower_bound": (1 - self.width) * median, "upper_bound": (1 + self.width) * median}
+        reach = F.greatest(self.width * median, F.lit(self.min_change))
+        return {"expected": median, "lower_bound": median - reach, "upper_bound": median + reach}
 
 
 def detect(series: DataFrame, detector: Detector, keys: Sequence[str] = ("metric",)) -> DataFrame:
@@ -102,22 +107,27 @@ def detect(series: DataFrame, detector: Detector, keys: Sequence[str] = ("metric
     )
 
 
+def with_run_start(judged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``run_start``: for an anomaly, the first bucket of its unbroken run in one ``direction``."""
+    along = Window.partitionBy(*keys).orderBy("bucket")
+    opened = judged.withColumn("run_start", F.when(_opens_run(along), F.col("bucket")))
+    return opened.withColumn("run_start", F.max("run_start").over(along))
+
+
 def alert_runs(judged: DataFrame, step: timedelta, keys: Sequence[str] = ("metric",)) -> DataFrame:
     """One alert per unbroken run of anomalies in one direction, from the output of ``detect``.
 
     An alert has ``run_start``, ``run_end`` (exclusive), the run's ``max_deviation`` from the expected
-    value, and the ``value`` and bounds of its first bucket.
+    value, and the ``value`` and limits of its first bucket.
     """
-    along = Window.partitionBy(*keys).orderBy("bucket")
     return (
-        judged.withColumn("_opened", F.when(_opens_run(along), F.col("bucket")))
-        .withColumn("run_start", F.max("_opened").over(along))
+        with_run_start(judged, keys)
         .where("is_anomaly")
         .groupBy(*keys, "run_start", "direction")
         .agg(
             (F.max("bucket") + F.lit(step)).alias("run_end"),
             F.max(F.abs(F.col("value") - F.col("expected"))).alias("max_deviation"),
-            *(F.min_by(name, "bucket").alias(name) for name in ("value", "lower_bound", "upper_bound")),
+            *(F.min_by(name, "bucket").alias(name) for name in ("value", "expected", "lower_bound", "upper_bound")),
         )
     )
 

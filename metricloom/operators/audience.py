@@ -6,14 +6,17 @@ busiest account weighs no more than the calendar is long.
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.numbers import ratio, total
 from metricloom.functions.periods import DAY, GRAINS, Grain, day_of, in_span, period_start, periods_between
-from metricloom.operators.activity import period_metrics
+from metricloom.operators.activity import daily_metrics, period_metrics
 from metricloom.operators.grids import complete
+from metricloom.operators.users import enrich_users
+from metricloom.runtime import materialize
 
 # 2**14 registers take at most 16 KB and give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -53,6 +56,40 @@ def trailing_audience(events: DataFrame, first_day: date, last_day: date, spans:
     return complete(days, audience, list(columns)).withColumns(stickiness)
 
 
+def daily_audience(log: DataFrame, first_days: DataFrame, users: DataFrame, attribute: str) -> DataFrame:
+    """Per day and value of a profile ``attribute`` with any activity, and for ``'all'``: audience and engagement.
+
+    Of the ``active_users``, the ``new_users`` have that ``day`` in ``first_days``, and the ``retained_users`` were
+    active the day before. ``users_7d`` also counts those of the six days before, which ``log`` must hold too.
+    """
+
+    def grouped(rows: DataFrame, *further: Column) -> DataFrame:
+        return enrich_users(rows, users, [attribute], skewed=False).groupBy("day", attribute, *further).count()
+
+    next_day = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
+    active = _user_periods(log, "day").withColumnRenamed("period", "day")
+    active = active.withColumn("away", F.datediff(next_day, "day"))
+    # A user's active day stands for them until their next one, but for no more than a week.
+    standing = materialize(grouped(active, F.least("away", F.lit(7)).alias("days")))
+    parts = (
+        daily_metrics(enrich_users(log, users, [attribute]), ("views", "likes", "messages"), [attribute]),
+        grouped(first_days).withColumnRenamed("count", "new_users"),
+        standing.selectExpr("day", attribute, "count AS active_users"),
+        standing.where("days = 1").selectExpr("day + 1 AS day", attribute, "count AS retained_users"),
+        standing.selectExpr("explode(sequence(day, day + days - 1)) AS day", attribute, "count AS users_7d"),
+    )
+    audience = ("active_users", "new_users", "retained_users", "users_7d")
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .withColumn(attribute, F.explode(F.array(attribute, F.lit("all"))))
+        .groupBy("day", attribute)
+        .agg(*(F.sum(name).alias(name) for name in (*audience, "views", "likes", "messages")))
+        .fillna(0, audience)
+        .dropna(subset="views")
+        .select("day", attribute, *audience, "views", "likes", ratio("likes", "views").alias("ctr"), "messages")
+    )
+
+
 def overlap_of_services(log: DataFrame, grains: Sequence[Grain] = ("day", "week")) -> DataFrame:
     """Per period, the users of only the feed, only the messenger, both and either."""
     counts = period_metrics(log.where(F.col("user_id").isNotNull()), ("users", "feed_users", "senders"), grains)

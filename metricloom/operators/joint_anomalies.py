@@ -1,121 +1,93 @@
-"""Finding hours that are unusual only when all the metrics of all the user slices are seen together."""
+"""Finding hours in which the metrics of some user slice are unusual only in combination.
 
-import json
-from collections.abc import Sequence
+The model is low-rank plus block-diagonal: all slices move with the app as a whole, and beyond that each
+slice's metrics move with each other. Every slice is fitted by a task of its own from a table as long as the
+calendar, so there may be any number of them, and a fault in the smallest is not diluted by the others.
+"""
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.distributions import chi_square_p_value, normal_p_value
 from metricloom.functions.numbers import or_zero, ratio
-from metricloom.functions.periods import HOUR, Moment, bucket_window, floor_moment, in_span, instant
-from metricloom.operators.activity import count_metrics, into_slices
 from metricloom.operators.forecasting import MEDIANS_PER_DEVIATION, ROOT_COUNT_NOISE
-from metricloom.operators.grids import fill_gaps
-from metricloom.operators.series import to_long
-from metricloom.operators.users import enrich_users
 from metricloom.runtime import materialize
 
-MAX_SERIES = 1000
-
 _CALM_DEVIATIONS = 4.0
 _MIN_SHRINKAGE = 0.02
 
 
-def slice_series(
-    log: DataFrame,
-    users: DataFrame,
-    metrics: Sequence[str],
-    dimensions: Sequence[str],
-    start: Moment,
-    end: Moment,
-    named_slices: int = 40,
-) -> DataFrame:
-    """Gap-free hourly counts per slice, as ``(series, bucket, value)`` with names like ``os=iOS views``.
-
-    The ``named_slices`` profile values with the most users get series of their own. Smaller ones are
-    pooled as ``other`` within their dimension, which bounds the number of series.
-    """
-    sizes = users.unpivot([], list(dimensions), "dimension", "value").dropna().groupBy("dimension", "value").count()
-    largest = sizes.orderBy(F.desc("count"), "dimension", "value").take(named_slices)
-
-    def pooled(name: str) -> Column:
-        named = F.col(name).isin([row.value for row in largest if row.dimension == name])
-        return F.when(F.col(name).isNull() | named, F.col(name)).otherwise("other")
-
-    profiles = users.withColumns({name: pooled(name) for name in dimensions})
-    end = floor_moment(end, HOUR)
-    enriched = enrich_users(log.where(in_span("ts", start, end)), profiles, dimensions)
-    hourly = enriched.withColumn("bucket", bucket_window("ts", HOUR).start)
-    counts = count_metrics(
-        hourly, metrics, ["bucket", *dimensions], into_slices("bucket", {name: name for name in dimensions})
-    )
-    filled = fill_gaps(
-        counts, ["dimension", "dimension_value"], "bucket", instant(start), instant(end - HOUR), F.lit(HOUR)
-    )
-    name = F.format_string("%s=%s %s", "dimension", "dimension_value", "metric")
-    return to_long(filled, metrics).select(name.alias("series"), "bucket", "value")
-
-
 def score_jointly(series: DataFrame, alpha: float = 1e-4) -> DataFrame:
-    """Score every hour of some count ``series`` by how badly it fits the way they normally move together.
+    """Score every hour of gap-free counts ``(slice, metric, bucket, value)`` by its most unusual slice.
 
-    Each count becomes a z-score against its usual value at that time of a working day or weekend.
-    ``score`` is the squared Mahalanobis distance of the hour's z-scores under their learned
-    correlations, and ``is_anomaly`` says that its chi-square ``p_value`` is under ``alpha``.
-    ``only_jointly`` marks anomalies in which even the largest single z-score (``max_abs_z``) would
-    raise no alarm at that level. ``top_series`` is the one that adds most to the score.
+    Each count becomes a z-score against its usual value at that time of a working day or weekend. A
+    slice's ``score`` is the squared Mahalanobis distance of its z-scores from what the other slices lead one
+    to expect. ``is_anomaly`` says that the chi-square ``p_value``, corrected for the number of slices, is
+    under ``alpha``. ``only_jointly`` marks anomalies in which even the hour's largest z-score (``max_abs_z``)
+    would raise no alarm at that level. ``top_series`` names the slice and the metric that add most.
     """
     scores = materialize(_z_scores(series))
-    names = sorted(name for (name,) in scores.select("series").distinct().take(MAX_SERIES + 1))
-    if len(names) > MAX_SERIES:
-        raise ValueError(f"over {MAX_SERIES} series; pool the small slices")
-    hours = scores.groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("series", "z"))).z.alias("z"))
-
-    def dot(left: Column, right: Column) -> Column:
-        return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda so_far, term: so_far + term)
-
-    z, pull = F.col("z"), F.col("pull")
-    precision = F.from_json(F.lit(json.dumps(_precision(hours, len(names)).tolist())), "array<array<double>>")
-    shares = F.zip_with(z, pull, lambda a, b: a * b)
-    top = F.array_position(shares, F.array_max(shares)).cast("int")
-    scored = hours.withColumn("pull", F.transform(precision, lambda row: dot(row, z))).select(
-        "bucket",
-        dot(z, pull).alias("score"),
-        F.greatest(F.array_max(z), -F.array_min(z)).alias("max_abs_z"),
-        F.element_at(F.lit(names).cast("array<string>"), top).alias("top_series"),
+    totals = scores.groupBy("metric", "bucket").agg(F.sum("z").alias("total"), F.count("*").alias("slices"))
+    elsewhere = or_zero(ratio(F.col("total") - F.col("z"), F.col("slices") - 1)).alias("elsewhere")
+    fitted = _fit_each_slice(scores.join(totals, ["metric", "bucket"]).select(*scores.columns, elsewhere))
+    hours = fitted.groupBy("bucket").agg(
+        F.max(F.struct("score", "top_series", "metrics")).alias("worst"),
+        F.max("max_abs_z").alias("max_abs_z"),
+        F.count("*").alias("slices"),
+        F.sum("metrics").alias("series"),
     )
+    p_value = F.least(chi_square_p_value("worst.score", "worst.metrics") * F.col("slices"), F.lit(1.0))
     return (
-        scored.withColumn("p_value", chi_square_p_value("score", F.lit(len(names))))
+        hours.withColumn("p_value", p_value)
         .withColumn("is_anomaly", F.col("p_value") < alpha)
-        .withColumn("only_jointly", F.col("is_anomaly") & (normal_p_value("max_abs_z") * len(names) >= alpha))
+        .withColumn("only_jointly", F.col("is_anomaly") & (normal_p_value("max_abs_z") * F.col("series") >= alpha))
+        .select("bucket", "worst.score", "max_abs_z", "worst.top_series", "p_value", "is_anomaly", "only_jointly")
     )
 
 
 def _z_scores(series: DataFrame) -> DataFrame:
     """Deviations of the counts' square roots from their seasonal median, in units of their spread in calm hours."""
-    whole = Window.partitionBy("series")
-    season = Window.partitionBy("series", F.hour("bucket"), F.weekday("bucket") >= 5)
+    whole = Window.partitionBy("slice", "metric")
+    season = Window.partitionBy("slice", "metric", F.hour("bucket"), F.weekday("bucket") >= 5)
     deviation = F.col("deviation")
     rough_spread = F.greatest(MEDIANS_PER_DEVIATION * F.median(F.abs(deviation)).over(whole), F.lit(ROOT_COUNT_NOISE))
     spread = F.sqrt(F.avg(F.when(F.col("calm"), deviation * deviation)).over(whole))
+    z = or_zero(ratio(deviation, F.greatest(spread, F.lit(ROOT_COUNT_NOISE))))
     return (
-        series.repartition("series")
+        series.repartition("slice", "metric")
         .withColumn("deviation", F.sqrt("value") - F.median(F.sqrt("value")).over(season))
         .withColumn("calm", F.abs(deviation) <= _CALM_DEVIATIONS * rough_spread)
-        .select("series", "bucket", or_zero(ratio(deviation, F.greatest(spread, F.lit(ROOT_COUNT_NOISE)))).alias("z"))
+        .select("slice", "metric", "bucket", z.alias("z"))
     )
 
 
-def _precision(hours: DataFrame, width: int) -> np.ndarray:
-    """The inverse correlation matrix of the calm hours, shrunk towards independence the fewer they are."""
-    calm = hours.where(F.forall("z", lambda z: F.abs(z) <= _CALM_DEVIATIONS))
-    observed = calm.count()
-    if observed < 2:
-        return np.eye(width)
-    (matrix,) = Correlation.corr(calm.select(array_to_vector("z").alias("z")), "z").first()
-    shrinkage = max(width / (width + observed), _MIN_SHRINKAGE)
-    return np.linalg.inv((1 - shrinkage) * np.nan_to_num(matrix.toArray()) + shrinkage * np.eye(width))
+def _fit_each_slice(scores: DataFrame) -> DataFrame:
+    """Learn from a slice's calm hours how its metrics covary with each other and with their means ``elsewhere``."""
+
+    # Defined here so that it travels with the task, and executors do not need the package.
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        hours = rows.pivot(index="bucket", columns="metric", values=["z", "elsewhere"])
+        values, metrics = hours.to_numpy(), hours["z"].columns
+        own, width = len(metrics), values.shape[1]
+        calm = values[(np.abs(values) <= _CALM_DEVIATIONS).all(axis=1)]
+        shrinkage = max(width / (width + len(calm)), _MIN_SHRINKAGE)
+        covariance = (1 - shrinkage) * calm.T @ calm / max(len(calm), 1) + shrinkage * np.eye(width)
+        # Counts are never taken to be steadier than chance alone would make them.
+        covariance[np.diag_indices(own)] = 1
+        precision = np.linalg.inv(covariance)
+        pulls = values @ precision[:, :own]
+        shares = pulls * np.linalg.solve(precision[:own, :own], pulls.T).T
+        return pd.DataFrame(
+            {
+                "bucket": hours.index,
+                "score": shares.sum(axis=1),
+                "top_series": f"{rows['slice'].iloc[0]} " + metrics[shares.argmax(axis=1)],
+                "max_abs_z": np.abs(values[:, :own]).max(axis=1),
+                "metrics": own,
+            }
+        )
+
+    schema = "bucket timestamp_ntz, score double, top_series string, max_abs_z double, metrics bigint"
+    return scores.groupBy("slice").applyInPandas(fit, schema)

@@ -1,17 +1,21 @@
 """Metrics as time series in long form: ``(keys..., metric, bucket, value)``."""
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.numbers import ratio
 from metricloom.functions.periods import Moment, as_datetime, bucket_window, floor_moment, in_span, instant
-from metricloom.operators.activity import count_metrics, with_ratios
+from metricloom.operators.activity import count_metrics, into_slices, with_ratios
 from metricloom.operators.grids import complete, fill_gaps
+from metricloom.operators.users import enrich_users
 
 DAY_AND_WEEK = {"day": 1, "week": 7}
+SLICE = ("dimension", "dimension_value")
+# The name and the only value of a dimension in which all users are alike.
+EVERYONE = "all"
 
 
 def bucket_grid(spark: SparkSession, step: timedelta, start: Moment, end: Moment) -> DataFrame:
@@ -28,9 +32,7 @@ def bucket_metrics(
     An empty bucket has counts of 0 and null ratios, so an outage shows instead of vanishing. A
     bucket that ``end`` cuts short is left out, since it would look like a drop.
     """
-    if floor_moment(start, step) != as_datetime(start):
-        raise ValueError(f"{start} is not the start of a bucket of {step}")
-    end = floor_moment(end, step)
+    end = _end_of_whole_buckets(step, start, end)
     bucketed = log.where(in_span("ts", start, end)).withColumn("bucket", bucket_window("ts", step).start)
     counts = count_metrics(bucketed, metrics, [*by, "bucket"])
     if by:
@@ -48,6 +50,24 @@ def build_series(
     return to_long(wide, metrics).select(*by, "metric", "bucket", "value")
 
 
+def slice_counts(
+    log: DataFrame, users: DataFrame, counts: Sequence[str], dimensions: Sequence[str], step: timedelta
+) -> DataFrame:
+    """Series for every ``dimension_value`` of each profile ``dimension``, without the buckets in which it was idle."""
+    enriched = enrich_users(log, users, [name for name in dimensions if name != EVERYONE])
+    bucketed = enriched.withColumns({"bucket": bucket_window("ts", step).start, EVERYONE: F.lit(EVERYONE)})
+    slices = into_slices("bucket", {name: name for name in dimensions})
+    return to_long(count_metrics(bucketed, counts, ["bucket", *dimensions], slices), counts)
+
+
+def fill_series(series: DataFrame, step: timedelta, start: Moment, end: Moment) -> DataFrame:
+    """Give each series of counts exactly the whole buckets of ``[start, end)``, with 0 in those that it lacks."""
+    end = _end_of_whole_buckets(step, start, end)
+    keys = [name for name in series.columns if name not in ("bucket", "value")]
+    inside = series.where(in_span("bucket", start, end))
+    return fill_gaps(inside, keys, "bucket", instant(start), instant(end - step), F.lit(step))
+
+
 def to_long(wide: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Turn the ``metrics`` columns into rows of ``metric`` and ``value``.
 
@@ -79,3 +99,9 @@ def weekly_rhythm(series: DataFrame, keys: Sequence[str] = ("metric",)) -> DataF
     """The ``typical`` (median) and ``peak`` value of each series per ``weekday``, Monday being 1, and ``hour``."""
     slots = series.groupBy(*keys, (F.weekday("bucket") + 1).alias("weekday"), F.hour("bucket").alias("hour"))
     return slots.agg(F.median("value").alias("typical"), F.max("value").alias("peak"))
+
+
+def _end_of_whole_buckets(step: timedelta, start: Moment, end: Moment) -> datetime:
+    if floor_moment(start, step) != as_datetime(start):
+        raise ValueError(f"{start} is not the start of a bucket of {step}")
+    return floor_moment(end, step)

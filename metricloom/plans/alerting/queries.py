@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.periods import HOUR, QUARTER_HOUR, WEEK
-from metricloom.jobs.alerts import WATCHED_METRICS, raise_alerts
+from metricloom.jobs.alerts import WATCHED_COUNTS, WATCHED_METRICS, raise_alerts, raise_slice_alerts
 from metricloom.operators.activity import activity_log
 from metricloom.operators.anomalies import QuartileFence, SeasonalBand, SigmaBand, backtest, detect, explain_anomalies
 from metricloom.operators.forecasting import forecast_bands
-from metricloom.operators.joint_anomalies import score_jointly, slice_series
-from metricloom.operators.series import build_series
+from metricloom.operators.incidents import review_detectors
+from metricloom.operators.joint_anomalies import score_jointly
+from metricloom.operators.series import SLICE, build_series, fill_series, slice_counts
 from metricloom.operators.users import enrich_users
 from metricloom.plans.dates import AS_OF, FEED_START, LAST_MONTH
 from metricloom.runtime import new_workspace
@@ -30,6 +31,16 @@ def metric_alert_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return raise_alerts(feed, messages, FEED_START, AS_OF, output, f"{output}/outbox")
 
 
+def slice_alert_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored quarter-hourly alerts of all user slices, after a run on the first month's arrivals and two on all."""
+    *logs, users = read_tables(spark, data_dir, "feed_actions", "messages", "app_users")
+    output = new_workspace(spark, "slice-alerts")
+    early = [period_filter(log, end=LAST_MONTH, time="received_at") for log in logs]
+    for known, as_of in ((early, LAST_MONTH), (logs, AS_OF), (logs, AS_OF)):
+        alerts = raise_slice_alerts(*known, users, FEED_START, as_of, output, f"{output}/outbox")
+    return alerts.drop("message")
+
+
 def metric_series(spark: SparkSession, data_dir: str, start: date = FEED_START, end: date = AS_OF) -> DataFrame:
     """Gap-free 15-minute series of the main metrics, in which an outage shows as zeros."""
     return build_series(_both_services(spark, data_dir, start, end), WATCHED_METRICS, QUARTER_HOUR, start, end).select(
@@ -75,9 +86,7 @@ def alert_threshold_backtest(
     spark: SparkSession, data_dir: str, start: date = FEED_START, end: date = AS_OF
 ) -> DataFrame:
     """Count the anomalies and alerts that each detector and threshold would have raised over the history."""
-    series = build_series(
-        _both_services(spark, data_dir, start, end), ("feed_users", "views", "likes", "messages"), HOUR, start, end
-    )
+    series = build_series(_both_services(spark, data_dir, start, end), WATCHED_COUNTS, HOUR, start, end)
     detectors = [
         (f"{name}_{width}", kind(hours, width))
         for hours in (24, 168)
@@ -87,6 +96,13 @@ def alert_threshold_backtest(
     return backtest(series, detectors).withColumnRenamed("points", "baseline_hours")
 
 
+def alert_incident_review(spark: SparkSession, data_dir: str, start: date = FEED_START, end: date = AS_OF) -> DataFrame:
+    """The precision, recall and delay of each detector on each hourly metric, against the on-call tickets."""
+    series = build_series(_both_services(spark, data_dir, start, end), WATCHED_COUNTS, HOUR, start, end)
+    detectors = {"sigma": SigmaBand(), "iqr": QuartileFence(), "seasonal": SeasonalBand()}
+    return review_detectors(series, HOUR, detectors, read_table(spark, data_dir, "incidents"))
+
+
 def metric_forecast_bands(spark: SparkSession, data_dir: str, start: date = FEED_START, end: date = AS_OF) -> DataFrame:
     """Forecast the normal range of the last week's hours from the weeks before, and hold the actual counts to it."""
     series = build_series(_both_services(spark, data_dir, start, end), ("views", "likes", "messages"), HOUR, start, end)
@@ -96,8 +112,9 @@ def metric_forecast_bands(spark: SparkSession, data_dir: str, start: date = FEED
 def joint_anomaly_scores(spark: SparkSession, data_dir: str, start: date = FEED_START, end: date = AS_OF) -> DataFrame:
     """Score each hour by how unusual the metrics of all genders, OSes and regions are in combination."""
     log, users = _both_services(spark, data_dir, start, end), read_table(spark, data_dir, "app_users")
-    metrics, dimensions = ("feed_users", "views", "likes", "messages"), ("gender", "os", "region")
-    return score_jointly(slice_series(log, users, metrics, dimensions, start, end))
+    counts = slice_counts(log, users, WATCHED_COUNTS, ("gender", "os", "region"), HOUR)
+    named = counts.withColumn("slice", F.concat_ws("=", *SLICE)).drop(*SLICE)
+    return score_jointly(fill_series(named, HOUR, start, end))
 
 
 def _both_services(spark: SparkSession, data_dir: str, start: date, end: date) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.periods import DAY, in_span
 from metricloom.functions.text import or_unknown
-from metricloom.jobs.marts import load_audience_sketches
+from metricloom.jobs.marts import load_audience_sketches, load_sessions
 from metricloom.operators.acquisition import in_app
 from metricloom.operators.activity import activity_log
 from metricloom.operators.audience import (
@@ -68,6 +68,12 @@ def feed_retention_by_channel(
     return curves.withColumnsRenamed({"cohort": "cohort_day", "age": "age_days"})
 
 
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's sessions across feed, messenger and tracker; a pause of over half an hour ends one."""
+    logs = read_tables(spark, data_dir, "feed_actions", "messages", "app_events")
+    return load_sessions(*logs, new_workspace(spark, "sessions"))
+
+
 def select_user_segment(
     spark: SparkSession, data_dir: str, lapsed_since: date = LAST_MONTH, as_of: date = AS_OF
 ) -> DataFrame:

@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metricloom.jobs.dashboards import refresh_daily_page, refresh_dashboard
 from metricloom.jobs.increments import restate_feed_days, update_user_activity
-from metricloom.jobs.marts import audit_logs, load_slices, load_user_days, refresh_dashboard
+from metricloom.jobs.marts import audit_logs, load_slices, load_user_days
 from metricloom.jobs.warehouse import load_feed_by_os
 from metricloom.operators.cleaning import typed_payloads
 from metricloom.operators.users import enrich_users
@@ -31,6 +32,15 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(*tables, output)
 
 
+def daily_age_dashboard(spark: SparkSession, data_dir: str, first_load: date = date(2024, 6, 15)) -> DataFrame:
+    """The dashboard's daily page by age band, loaded as of ``first_load`` and twice refreshed with later arrivals."""
+    tables = read_tables(spark, data_dir, "feed_actions", "messages", "app_users")
+    output = new_workspace(spark, "daily-page")
+    refresh_daily_page(*tables, output, until=first_load)
+    refresh_daily_page(*tables, output, since=first_load)
+    return refresh_daily_page(*tables, output, since=first_load)
+
+
 def user_day_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base table for slices and dashboards: each user's views, likes and messages per day."""
     feed, messages = read_tables(spark, data_dir, "feed_actions", "messages")

@@ -5,7 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.jobs.experiments import judge_price_experiment, model_conversion, validate_splitters
+from metricloom.jobs.experiments import (
+    judge_all_experiments,
+    judge_price_experiment,
+    model_conversion,
+    validate_splitters,
+)
 from metricloom.operators.activity import activity_log, measure
 from metricloom.operators.grids import complete
 from metricloom.operators.outcomes import (
@@ -16,6 +21,7 @@ from metricloom.operators.outcomes import (
     renewal_curves,
     revenue_metrics,
     segment_effects,
+    trial_conversion,
     with_event_counts,
     with_feed_outcomes,
     with_revenue,
@@ -40,7 +46,7 @@ from metricloom.operators.splits import (
 )
 from metricloom.operators.users import enrich_users
 from metricloom.plans.dates import AS_OF, LAST_DAY
-from metricloom.runtime import new_workspace
+from metricloom.runtime import materialize, new_workspace
 from metricloom.sources.files import period_filter, read_table, read_tables
 
 PRICE_EXPERIMENT = "premium_price"
@@ -97,7 +103,7 @@ def aa_resplit_replicates(spark: SparkSession, data_dir: str, replicates: int =
 def experiment_unit_metrics(spark: SparkSession, data_dir: str, end: date = AS_OF) -> DataFrame:
     """Each user's outcomes in each experiment since their assignment, inactive users included."""
     assignments, feed, payments = read_tables(spark, data_dir, "assignments", "feed_actions", "payments")
-    units = first_assignments(assignments)
+    units = materialize(first_assignments(assignments))
     arms_seen = assignments.groupBy("experiment", "user_id").agg(F.count_distinct("arm").alias("arms_seen"))
     revenue = with_revenue(units, payments, end).drop("arm", "assigned_ts")
     return complete(complete(with_feed_outcomes(units, feed, end), arms_seen), revenue).select(
@@ -119,8 +125,9 @@ def ctr_mann_whitney(spark: SparkSession, data_dir: str, end: date = AS_OF) -> D
 
 def ctr_ratio_test(spark: SparkSession, data_dir: str, end: date = AS_OF) -> DataFrame:
     """Compare the feed experiment's overall CTR, all likes over all views, with users as the independent units."""
-    viewers = _feed_viewers(spark, data_dir, end)
-    return with_t_test(compare_ratios(viewers, side_of(["control"], ["test"]), "likes", "views"))
+    assignments, feed = read_tables(spark, data_dir, "assignments", "feed_actions")
+    units = with_feed_outcomes(first_assignments(assignments, FEED_EXPERIMENT), feed, end)
+    return with_t_test(compare_ratios(units, side_of(["control"], ["test"]), "likes", "views"))
 
 
 def likes_adjusted_test(spark: SparkSession, data_dir: str, end: date = AS_OF) -> DataFrame:
@@ -145,10 +152,22 @@ def premium_price_experiment(spark: SparkSession, data_dir: str, end: date = AS_
     )
 
 
+def experiment_scorecard(spark: SparkSession, data_dir: str, end: date = AS_OF) -> DataFrame:
+    """A verdict on revenue and likes for every arm of every planned experiment, after checking the arms' sizes."""
+    tables = read_tables(spark, data_dir, "experiment_arms", "assignments", "payments", "feed_actions")
+    return judge_all_experiments(*tables, end, new_workspace(spark, "scorecard"))
+
+
+def trial_to_premium_conversion(spark: SparkSession, data_dir: str, end: date = AS_OF) -> DataFrame:
+    """Per arm of the price experiment, the share of free trials that turn into a premium charge."""
+    assignments, payments = read_tables(spark, data_dir, "assignments", "payments")
+    return trial_conversion(first_assignments(assignments, PRICE_EXPERIMENT), payments, end).drop("experiment")
+
+
 def subscription_metrics(spark: SparkSession, data_dir: str, end: date = AS_OF) -> DataFrame:
     """Conversion, revenue, ARPU and ARPPU per arm of the price experiment, for premium and for all products."""
     assignments, payments = read_tables(spark, data_dir, "assignments", "payments")
-    units = first_assignments(assignments, PRICE_EXPERIMENT)
+    units = materialize(first_assignments(assignments, PRICE_EXPERIMENT))
     premium = with_revenue(units, _premium(payments), end).withColumn("scope", F.lit("premium"))
     everything = with_revenue(units, payments, end).withColumn("scope", F.lit("all"))
     return revenue_metrics(premium.unionByName(everything), ["arm", "scope"])

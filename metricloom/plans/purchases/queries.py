@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from metricloom.functions.periods import DAY
 from metricloom.jobs.orders import clean_changes, merge_changes
 from metricloom.jobs.purchase_study import learn_buyer_clusters
+from metricloom.operators.baskets import association_rules
 from metricloom.operators.cohorts import retention_by_age, revenue_by_age
 from metricloom.operators.profiling import histogram
 from metricloom.operators.purchases import (
@@ -75,6 +76,12 @@ def top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return best_sellers(lines, orders.where(is_completed()), k)
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of products that share at least three completed orders, with support, confidence and lift."""
+    orders, lines = read_tables(spark, data_dir, "purchases", "purchase_items")
+    return association_rules(orders.where(is_completed()), lines)
+
+
 def purchase_cohort_retention(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The share of each month's first-time buyers who buy again in each later month."""
     orders = buyers_orders(read_table(spark, data_dir, "purchases"), as_of)

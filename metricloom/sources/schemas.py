@@ -22,6 +22,7 @@ TABLES = {
     "experiment_arms": "experiment string, arm string, weight int",
     "assignments": "user_id bigint, experiment string, arm string, assigned_ts timestamp_ntz",
     "payments": "payment_id bigint, user_id bigint, ts timestamp_ntz, product string, amount_cents bigint",
+    "incidents": "incident_id bigint, metric string, kind string, start_ts timestamp_ntz, end_ts timestamp_ntz",
 }
 
 # A large log should be stored in folders by the date of one or both of its times, under these names.

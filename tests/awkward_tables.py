@@ -137,6 +137,11 @@ def awkward_rows(seed: int, size: int = 600) -> dict[str, list[tuple]]:
         category = pick([None, "unknown", "книги", ""])
         return draw.randint(-60, 60), draw.randint(1, 25), category, maybe(2), maybe(pick([0, -1, 1999, 2000]))
 
+    def ticket(incident_id: int) -> tuple:
+        metric = pick([None, "views", "likes", "messages", "ctr"])
+        kind = pick([None, "outage", "burst", "burst", "Burst"])
+        return incident_id, metric, kind, (start := moment()), start + pick(_OFFSETS)
+
     quarter = size // 4 + 1
     wrong_clocks = [(10**9 + number, ts, user(), 1, "view", at("06-10")) for number, ts in enumerate(_WRONG_CLOCKS)]
     weights = {"control_1": 1, "control_2": 1, "test": 2, "debug": 0, "control": 3, "a1": 2**31 - 1, "a2": 2**31 - 1}
@@ -159,4 +164,5 @@ def awkward_rows(seed: int, size: int = 600) -> dict[str, list[tuple]]:
         "experiment_arms": [*plan, ("feed_ranker", "empty", 1), ("never_run", "a", 1), ("retired", "a", -1)],
         "assignments": with_copies([assignment() for _ in range(size)]),
         "payments": with_copies(list(map(payment, ids(quarter)))),
+        "incidents": with_copies(list(map(ticket, ids(80)))),
     }

@@ -10,23 +10,23 @@ from metricloom.functions.periods import HOUR, WEEK
 from metricloom.operators.activity import activity_log
 from metricloom.operators.anomalies import QuartileFence, SeasonalBand, SigmaBand, alert_runs, detect
 from metricloom.operators.forecasting import forecast_bands
-from metricloom.operators.joint_anomalies import score_jointly, slice_series
+from metricloom.operators.joint_anomalies import score_jointly
 from metricloom.operators.series import build_series
 from metricloom.plans.alerting.queries import joint_anomaly_scores, metric_forecast_bands
 from metricloom.runtime import literal_table
-from tests.building import action, at, raw_table
+from tests.building import action, at, raw_table, write_tables
 from tests.comparing import assert_same_rows, sql_frame
 
 START = at("05-01")
 
 
-def hourly(spark, values, name="metric", **further):
+def hourly(spark, values, **further):
     rows = [
         (key, START + hour * HOUR, value)
         for key, series in ({"m": values} | further).items()
         for hour, value in enumerate(series)
     ]
-    return literal_table(spark, rows, f"{name} string, bucket timestamp_ntz, value double")
+    return literal_table(spark, rows, "metric string, bucket timestamp_ntz, value double")
 
 
 @pytest.mark.parametrize(
@@ -110,18 +110,30 @@ def test_series_that_part_ways_are_unusual_only_jointly(spark):
     views, likes = (100 + common + draw.normal(0, 0.5, 1500) for _ in range(2))
     views[700], likes[700] = 110, 90
     views[900], likes[900] = 110, 110
-    scores = score_jointly(hourly(spark, (views**2).tolist(), "series", likes=(likes**2).tolist()))
+    series = hourly(spark, (views**2).tolist(), likes=(likes**2).tolist())
+    scores = score_jointly(series.withColumn("slice", F.lit("all")))
     anomalies = scores.where("is_anomaly").select("bucket", "only_jointly")
     assert_same_rows(anomalies.collect(), [(START + timedelta(hours=700), True)])
 
 
-def test_small_slices_are_pooled_not_dropped(spark):
-    regions = ["north", "north", "south", "east", None]
-    users = literal_table(spark, enumerate(regions), "user_id bigint, region string")
-    log = activity_log(raw_table(spark, "feed_actions", [action(user, START, user) for user in range(6)]))
-    series = slice_series(log, users, ["views"], ["region"], START, START + HOUR, named_slices=1)
-    expected = {"region=north views": 2, "region=other views": 2, "region=unknown views": 2}
-    assert dict(series.select("series", "value").collect()) == expected
+def test_a_joint_anomaly_in_the_smallest_of_many_regions_is_found_and_named(spark, tmp_path):
+    # One user makes up region 0 and normally likes half of what they view. In hour 200 a busy hour's views
+    # come with a quiet hour's likes.
+    draw = np.random.default_rng(4)
+    users = [(user, "female", 30, "iOS", None, f"r{(user + 1) // 2}", START) for user in range(199)]
+    deeds = []
+    for hour in range(336):
+        views = int(draw.integers(20, 200))
+        views, likes = (190, 12) if hour == 200 else (views, views // 2)
+        others = draw.integers(1, 199, size=draw.integers(100, 500)).tolist()
+        liked = draw.integers(len(others))
+        deeds += [(hour, 0, "view")] * views + [(hour, 0, "like")] * likes
+        deeds += [(hour, user, "like" if place < liked else "view") for place, user in enumerate(others)]
+    feed = [action(number, START + hour * HOUR, user, kind) for number, (hour, user, kind) in enumerate(deeds)]
+    folder = write_tables(tmp_path, {"app_users": users, "feed_actions": feed})
+    (anomaly,) = joint_anomaly_scores(spark, folder, START, START + 2 * WEEK).where("is_anomaly").collect()
+    assert (anomaly.bucket, anomaly.only_jointly) == (START + 200 * HOUR, True)
+    assert anomaly.top_series.startswith("region=r0 ")
 
 
 def test_few_real_hours_are_joint_anomalies(spark, large_sample_dir, empty_dir):

@@ -1,18 +1,20 @@
 """What the batch jobs store and post, and how they behave on reruns, late rows and interruptions."""
 
 from datetime import date
+from itertools import product
+from math import log
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from metricloom.functions.periods import HOUR
-from metricloom.jobs.alerts import raise_alerts
+from metricloom.jobs.alerts import raise_alerts, raise_slice_alerts
 from metricloom.jobs.experiments import judge_price_experiment, validate_splitters
 from metricloom.jobs.increments import restate_feed_days
 from metricloom.jobs.marts import load_slices
 from metricloom.jobs.orders import clean_changes, ingest_order_files, merge_changes
-from metricloom.jobs.purchase_study import study_purchases
+from metricloom.jobs.purchase_study import learn_buyer_clusters, study_purchases
 from metricloom.jobs.reports import send_app_report
 from metricloom.jobs.warehouse import SNAPSHOT_COLUMNS, extract_users
 from metricloom.sources.files import read_table, read_tables, write_csv
@@ -77,6 +79,31 @@ def test_alerts_are_extended_and_withdrawn_but_posted_once(spark, output):
     assert read_outbox(spark, f"{output}/outbox", "metric string").where("metric = 'views'").count() == 2
 
 
+@pytest.mark.parametrize("sliced", [False, True])
+def test_an_incident_whose_start_late_rows_move_is_posted_once(spark, output, sliced):
+    start, outbox, messages = at("05-01"), f"{output}/outbox", raw_table(spark, "messages")
+    users = raw_table(spark, "app_users", [(1, None, None, "iOS", None, None, start)])
+
+    def view_alerts(rows: list[tuple], as_of: str) -> list[tuple]:
+        logs = raw_table(spark, "feed_actions", rows), messages
+        if sliced:
+            alerts = raise_slice_alerts(*logs, users, start, at(as_of), output, outbox, HOUR, ["os"])
+        else:
+            alerts = raise_alerts(*logs, start, at(as_of), output, outbox)
+        return alerts.where("metric = 'views'").select("run_start", "run_end").distinct().collect()
+
+    burst = [action(number, at("05-09 07:00")) for number in range(100)]
+    assert view_alerts(burst, "05-09 08:00") == [(at("05-09 07:00"), at("05-09 08:00"))]
+    late = [action(number, at("05-09 06:00"), received_at=at("05-09 08:30")) for number in range(100, 120)]
+    assert view_alerts(burst + late, "05-09 09:00") == [(at("05-09 06:00"), at("05-09 08:00"))]
+    # Sliced, the whole app and its only slice each have the incident.
+    assert read_outbox(spark, outbox, "metric string").where("metric = 'views'").count() == 1 + sliced
+
+    chart = spark.read.parquet(f"{output}/{'slice' if sliced else 'alert'}_series")
+    chart = chart.where("metric = 'views' AND value > 0")
+    assert set(chart.select("value", F.col("value") > F.col("upper_bound")).collect()) == {(20, True), (100, True)}
+
+
 def test_a_restatement_rewrites_only_the_days_it_touches(spark, output):
     rows = [action(1, at("05-01")), action(2, at("05-02")), action(3, at("05-02"), received_at=at("05-09"))]
     feed = raw_table(spark, "feed_actions", rows)
@@ -140,6 +167,15 @@ def test_awkward_text_survives_the_trip_through_csv(spark, awkward_dir, output):
     assert {row.reject_reason for row in rejected.collect()} == {"no_user", "no_status", "no_amount", "negative_amount"}
 
 
+def test_a_nul_beside_quotes_and_line_breaks_survives_the_trip_through_csv(spark, output):
+    notes = ["".join(characters) for characters in product('x\0"\n,\\', repeat=4)]
+    rows = [(number, 7, at("05-01"), "shipped", 5, note) for number, note in enumerate(notes)]
+    orders = raw_table(spark, "purchases", rows)
+    write_csv(orders, f"{output}/files")
+    accepted, _ = ingest_order_files(spark, f"{output}/files", output)
+    assert dict(accepted.select("order_id", "note").collect()) == dict(enumerate(notes))
+
+
 def test_unreadable_records_are_quarantined_with_their_text(spark, tmp_path, output):
     # The second and third records are deliberately corrupt.
     records = ["1,7,2024-05-01 10:00:00,shipped,5,", "2,seven,2024-05-01 10:00:00,shipped,5,", "3,7"]
@@ -203,3 +239,25 @@ def test_a_price_experiment_is_judged_by_revenue_if_its_arms_are_even(spark, out
     charges = [(user, user, at("05-01"), "premium", price if arm == "test" else 100) for user, arm in enumerate(arms)]
     verdicts = judge_price_experiment(assignments, raw_table(spark, "payments", charges[::2]), "price", JULY_1, output)
     assert [row.verdict for row in verdicts.collect()] == [verdict] * 2
+
+
+def test_unequal_arms_are_held_to_their_planned_weights(spark, output):
+    arms = ["control"] * 180 + ["test"] * 20
+    assignments = raw_table(spark, "assignments", [(user, "price", arm, at("05-01")) for user, arm in enumerate(arms)])
+    payments = raw_table(spark, "payments", [(user, user, at("05-01"), "premium", 100) for user in range(170, 195)])
+    settings = {"control_arms": ["control"], "weights": {"control": 9, "test": 1}}
+    verdicts = judge_price_experiment(assignments, payments, "price", JULY_1, output, **settings)
+    assert verdicts.first().verdict == "success"
+    sizes = spark.read.parquet(f"{output}/arm_sizes").select("arm", "users", "expected")
+    assert_same_rows(sizes.collect(), [("control", 180, 180.0), ("test", 20, 20.0)])
+    revenue = spark.read.parquet(f"{output}/user_revenue").groupBy("arm").sum("revenue_cents")
+    assert dict(revenue.collect()) == {"control": 1000, "test": 1500}
+
+
+def test_the_stored_centres_describe_the_clusters(spark, output):
+    amounts = [99, 99, 99, 9999]
+    rows = [(number, number, at("06-01"), "delivered", cents, None) for number, cents in enumerate(amounts)]
+    orders = raw_table(spark, "purchases", rows)
+    learn_buyer_clusters(orders, JULY_1, output)
+    centres = spark.read.parquet(f"{output}/cluster_centres").drop("cluster_id")
+    assert_same_rows(centres.collect(), [(3, log(31), log(2), log(100)), (1, log(31), log(2), log(10_000))], 1e-6)
