@@ -26,6 +26,8 @@ _PIECES = (
 )
 _TEXT_BYTES_AT_ONCE = 2 << 20
 _PIECES_PER_BATCH = 1024
+# A pool of tiny documents closes early, because each one costs more memory than its tokens do.
+_DOCUMENTS_PER_POOL = 1 << 17
 _NUMBERS_PER_TASK = 1 << 33
 
 
@@ -135,18 +137,19 @@ def _pools(
     batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int, pool_tokens: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Groups of whole documents: their ids, their tokens end to end and their numbers of tokens."""
-
-    def joined(parts: list[tuple]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        doc_ids, ids, sizes = zip(*parts, strict=True)
-        return pa.concat_arrays(doc_ids), np.concatenate(ids), np.concatenate(sizes)
-
-    parts, tokens = [], 0
-    for batch in slices_by_size(batches, "text", min(_TEXT_BYTES_AT_ONCE, pool_tokens)):
-        ids, borders = encoder.encode(batch["text"])
-        parts.append((batch["doc_id"], np.insert(ids, borders[1:], end_id), np.diff(borders) + 1))
-        tokens += len(ids) + batch.num_rows
-        if tokens >= pool_tokens:
-            pool, parts, tokens = joined(parts), [], 0
-            yield pool
-    if parts:
-        yield joined(parts)
+    doc_ids, documents, tokens = [], [], 0
+
+    def pool() -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        sizes = np.array([len(ids) for ids in documents])
+        return pa.array(doc_ids, pa.int64()), np.insert(np.concatenate(documents), sizes.cumsum(), end_id), sizes + 1
+
+    for batch in slices_by_size(batches, "text", _TEXT_BYTES_AT_ONCE):
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
+            doc_ids.append(doc_id)
+            documents.append(ids)
+            tokens += len(ids) + 1
+            if tokens >= pool_tokens or len(documents) == _DOCUMENTS_PER_POOL:
+                yield pool()
+                doc_ids, documents, tokens = [], [], 0
+    if documents:
+        yield pool()

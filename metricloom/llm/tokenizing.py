@@ -1,20 +1,29 @@
-"""Turning many texts into token ids, encoding each distinct word only once."""
+"""Turning texts into the token ids of a ``tokenizers`` definition."""
 
 import json
 import os
-from itertools import chain
+import re
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from metricloom.llm.batches import binary_array, flat_bytes, offsets_of, ranges
-
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 4096
+# How byte-level tokenizers split a text before they merge bytes.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The bytes that a byte-level vocabulary writes as themselves. The others follow in order from U+0100.
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# Characters that all Unicode versions classify alike: Latin, Greek, Cyrillic, punctuation, kana, Han and Hangul.
+_SETTLED_CHARACTERS = (
+    r"\t\n\r\x20-\x7E\xA0-\x{24F}\x{391}-\x{3C9}\x{400}-\x{4FF}\x{2010}-\x{2027}"
+    r"\x{3001}-\x{30FE}\x{4E00}-\x{9FA5}\x{AC00}-\x{D7A3}"
+)
+_VERY_LONG_RUN = r"\S{500}|\s{500}"
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -25,66 +34,52 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 class TextEncoder:
     """Gives exactly the ids that a ``tokenizers`` definition gives, without added special tokens.
 
-    The definition is read where the encoder is made and travels with it, so executors need no file.
+    A plain byte-level BPE vocabulary is applied by ``tiktoken``, which is several times faster, except to texts
+    on which the two libraries could differ. The definition travels with the encoder, so executors need no file.
     """
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._by_word = _keeps_words_apart(json.loads(self._definition))
-        self._tokenizer: Tokenizer | None = None
-        self._remembered: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-null texts end to end, and the borders between the texts."""
-        data, text_borders = flat_bytes(texts)
-        is_cut = _word_cuts(data) if self._by_word else np.zeros(len(data) + 1, bool)
-        is_cut[text_borders] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        encoded = self._look_up(words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False))
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN_ID.itemsize
-        codes = words.indices.to_numpy()
-        lengths = sizes[codes]
-        ids = np.frombuffer(b"".join(encoded), TOKEN_ID)[ranges(offsets_of(sizes)[codes], lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, text_borders)]
-
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        if self._tokenizer is None:
-            # Spark already runs one task per core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        remembered = self._remembered
-        if len(remembered) > _REMEMBERED_WORDS or not self._by_word:
-            remembered.clear()
-        unknown = [word for word in words if word not in remembered]
-        calls = (unknown[start : start + _WORDS_PER_CALL] for start in range(0, len(unknown), _WORDS_PER_CALL))
-        results = chain.from_iterable(self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
-        remembered.update(zip(unknown, (np.array(result.ids, TOKEN_ID).tobytes() for result in results), strict=True))
-        return list(map(remembered.__getitem__, words))
-
-
-def _keeps_words_apart(definition: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, none of whose tokens can span one of the ``_word_cuts``."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        not definition.get("normalizer")
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and all(
-            token["content"].startswith("<") and len(token["content"].split()) == 1
-            and not (token.get("lstrip") or token.get("rstrip"))
-            for token in definition.get("added_tokens", [])
-        )
-    )
-
-
-def _word_cuts(data: np.ndarray) -> np.ndarray:
-    """Mark white space that follows a visible ASCII character, and spaces that precede an ASCII letter."""
-    is_cut = np.zeros(len(data) + 1, bool)
-    space, folded = data == ord(" "), data | 0x20
-    is_cut[1:-1] = ((data > ord(" ")) & (data <= ord("~")))[:-1] & (space | (data == ord("\n")))[1:]
-    is_cut[:-2] |= space[:-1] & ((folded >= ord("a")) & (folded <= ord("z")))[1:]
-    return is_cut
+        settings = json.loads(self._definition)
+        self._ranks = _merge_ranks(settings, Tokenizer.from_str(self._definition))
+        special = (re.escape(token["content"]) for token in settings["added_tokens"])
+        self._delicate = "|".join([f"[^{_SETTLED_CHARACTERS}]", _VERY_LONG_RUN, *special])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each non-null text."""
+        delicate = pc.match_substring_regex(texts, self._delicate).to_pylist()
+        ids = (self._ids(text.as_py(), careful) for text, careful in zip(texts, delicate, strict=True))
+        return [np.array(of_text, TOKEN_ID) for of_text in ids]
+
+    def _ids(self, text: str, careful: bool) -> list[int]:
+        if careful or self._ranks is None:
+            return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._fast_tokenizer.encode_ordinary(text)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _fast_tokenizer(self) -> Encoding:
+        return Encoding("byte_level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens={})
+
+
+def _merge_ranks(settings: dict, tokenizer: Tokenizer) -> dict[bytes, int] | None:
+    """Each token's id by its bytes, if always merging into the lowest id is what the definition does."""
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    if settings["normalizer"] or model.get("dropout") or "merges" not in model:
+        return None
+    if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
+        return None
+    hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
+    byte_of = {chr(byte): byte for byte in _VISIBLE_BYTES} | {chr(code): byte for code, byte in enumerate(hidden, 256)}
+    merged, ids = ["".join(pair).replace(" ", "") for pair in model["merges"]], model["vocab"]
+    if not ids.keys() >= {*byte_of, *merged} or merged != sorted(set(merged), key=ids.get):
+        return None
+    if any(len(tokenizer.model.tokenize(token)) > 1 for token in merged):
+        return None
+    return {bytes(map(byte_of.get, token)): ids[token] for token in (*byte_of, *merged)}
