@@ -23,7 +23,8 @@ def text_statistics(text: str | Column = "text") -> Column:
 
     Words are separated by ASCII white space, and ``word_chars`` counts their code points.
     ``n_dup_lines`` counts the lines that have a word and equal an earlier line. ``n_repeat_words`` counts
-    the words that lie in a run of five words which the text has more than once.
+    the words that lie in a run of five words which the text has more than once, and ``n_doubled_words``
+    those that equal the word before.
     """
     text = text_or_empty(text)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
@@ -33,6 +34,7 @@ def text_statistics(text: str | Column = "text") -> Column:
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _CHARACTER_CLASSES.items()},
+            "n_doubled_words": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
             "n_dup_lines": let(lines, _surplus),
             "n_repeat_words": let(_window_hashes(words), _words_in_repeats),
         }
@@ -55,6 +57,7 @@ def quality_features(statistics: Column) -> dict[str, Column]:
         "digit_share": per("n_digits", "word_chars"),
         "exclamations_per_word": per("n_exclamations", "n_words"),
         "duplicate_lines_per_word": per("n_dup_lines", "n_words"),
+        "doubled_word_share": per("n_doubled_words", "n_words"),
         "repeated_word_share": per("n_repeat_words", "n_words"),
     }
 

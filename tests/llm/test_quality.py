@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from metricloom.llm.decision_lists import Condition, Rule, first_match, learn_rules
 from metricloom.llm.frames import stored, uniform
 from metricloom.llm.quality import REPORTED_COUNTS, judge_quality, learn_quality_rules
+from metricloom.llm.text_statistics import quality_features, text_statistics
 from metricloom.runtime import literal_table
 from tests.llm.corpora import CLASHING, corpus, prose, runs_python, with_clashing_columns, with_odd_rows, words_of
 
@@ -38,6 +39,21 @@ def test_statistics_equal_brute_force(spark):
         assert all(row[name] == name for name in CLASHING)
 
 
+def test_features_by_hand(spark):
+    features = quality_features(text_statistics(F.lit("No no no!\n42 42\n42 42")))
+    assert spark.range(1).withColumns(features).drop("id").first().asDict() == {
+        "n_words": 7,
+        "mean_word_length": 15 / 7,
+        "symbol_share": 0,
+        "capital_share": 1 / 15,
+        "digit_share": 8 / 15,
+        "exclamations_per_word": 1 / 7,
+        "duplicate_lines_per_word": 1 / 7,
+        "doubled_word_share": 3 / 7,
+        "repeated_word_share": 0,
+    }
+
+
 def test_a_planted_list_with_a_conjunction_is_recovered_from_noisy_labels(spark):
     points = spark.range(8000).withColumns({name: uniform(F.lit(name), "id") for name in ("x", "y", "z", "noise")})
     points = points.withColumn("truth", F.expr("x > 0.5 AND y <= 0.3 OR z <= 0.1"))
