@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from metricloom.llm.batches import offsets_of, ranges, scramble, split_words
+from metricloom.llm.batches import offsets_of, ranges, run_starts, scramble, split_words
 
 # How many standard deviations a pair's sketches may differ beyond what the threshold leads one to expect.
 _SKETCH_MARGIN = 5
+_SHINGLES_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -92,13 +93,21 @@ class Similarity:
         parities = np.bincount(bits.ravel(), minlength=self.sketch_bits * len(samples)).astype(np.uint8) & 1
         return np.packbits(parities).view(np.int64).reshape(-1, self.sketch_bits // 64)
 
-    def holds(self, left: pa.Array, right: pa.Array) -> np.ndarray:
-        """Whether each pair of texts is similar enough, judged on their full shingle sets."""
-        shingles, borders = self.shingle_sets(pa.concat_arrays([left, right]))
-        sets, sizes = np.split(shingles, borders[1:-1]), np.diff(borders)
-        pairs = zip(sets[: len(left)], sets[len(left) :], strict=True)
-        common = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs])
-        return (common > 0) & (100 * common >= self.percent * (sizes[: len(left)] + sizes[len(left) :] - common))
+    def links_among(self, shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The matrix that says which of a few full, non-empty sets are similar enough to each other."""
+        order = np.argsort(shingles)
+        holders = np.diff(run_starts(shingles[order]), append=len(order))
+        # Only shingles that several sets hold add to an intersection. Each is one column of an incidence matrix.
+        rows = np.repeat(np.arange(len(sizes)), sizes)[order][np.repeat(holders > 1, holders)]
+        holders, common, read = holders[holders > 1], np.zeros((len(sizes), len(sizes))), 0
+        for first in range(0, len(holders), _SHINGLES_AT_ONCE):
+            some = holders[first : first + _SHINGLES_AT_ONCE]
+            columns, incidence = np.repeat(np.arange(len(some)), some), np.zeros((len(sizes), len(some)), np.float32)
+            incidence[rows[read : read + len(columns)], columns] = 1
+            common += incidence @ incidence.T
+            read += len(columns)
+        np.fill_diagonal(common, sizes)
+        return 100 * common >= self.percent * (sizes[:, None] + sizes - common)
 
 
 def _odd_factors(count: int) -> np.ndarray:
