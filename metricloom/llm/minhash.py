@@ -9,6 +9,9 @@ import xxhash
 
 from metricloom.llm.batches import offsets_of, ranges, run_starts, scramble, split_words
 
+# The shingles of so much text stay in the processor's cache while all samples are drawn from them.
+TEXT_BYTES_AT_ONCE = 1 << 19
+
 # How many standard deviations a pair's sketches may differ beyond what the threshold leads one to expect.
 _SKETCH_MARGIN = 5
 _SHINGLES_AT_ONCE = 2048

@@ -1,33 +1,24 @@
 """Grouping near-duplicate documents by MinHash bands, odd sketches and an exact confirmation.
 
-Documents with the same shingle set become one node. Nodes that share a band fall in one bucket, but a
-bucket's pairs are never listed. First each node tries its buckets' leaders, which joins a large family of
-copies with a link or two per member. Only buckets that then still hold several components are searched,
-tile by tile, for links between those components. In both steps the odd sketches decide which nodes are
-worth comparing. These meet in small panels, which confirm links on the full sets and pass on only as
-many as it takes to connect their members.
+Documents with the same shingle set become one node, and nodes that share a band fall in one bucket. The
+links within the buckets are found by ``link_search``, and their connected components are the groups.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.llm.batches import groups_by_size, list_array, run_starts, scramble, slices_by_size, whole_groups
+from metricloom.llm.batches import list_array, scramble, slices_by_size
 from metricloom.llm.components import connected_components, with_component
-from metricloom.llm.frames import Store, first_rows, grouped_by, scratch_tables, stored, text_or_empty
-from metricloom.llm.minhash import Similarity
+from metricloom.llm.frames import first_rows, scratch_tables, stored, text_or_empty
+from metricloom.llm.link_search import LinkSearch
+from metricloom.llm.minhash import TEXT_BYTES_AT_ONCE, Similarity
 from metricloom.llm.shipping import ship_library
 from metricloom.operators.joins import spread_join
 
-_TEXT_BYTES_AT_ONCE = 1 << 19
-_LEADERS_TRIED = 2
-_SHINGLES_PER_BLOCK = 1 << 19
-
 
 def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity(), tile: int = 256) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
@@ -74,7 +65,7 @@ def _with_keepers(documents: DataFrame, similarity: Similarity, tile: int) -> Da
         # The text that others were copied from has the most company, which makes it the best leader.
         company = members.groupBy("node").agg(F.sum("members").alias("company"))
         candidates = nodes.select("node", "key", "n_shingles", "sketch").join(company, "node").join(texts, "key")
-        search = _LinkSearch(store(candidates.dropDuplicates(["key"])), members, similarity, store)
+        search = LinkSearch(store(candidates.dropDuplicates(["key"])), members, similarity, store)
         families = connected_components(search.links_to_leaders(), store)
         known = families.select(F.col("node").alias("a"), F.col("component").alias("b"))
         components = connected_components(known.unionByName(search.links_between(families, tile)), store)
@@ -90,7 +81,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Reduce each text to its set's size, a 128-bit ``fingerprint`` of the whole set, its bands and its sketch."""
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices_by_size(batches, "text", _TEXT_BYTES_AT_ONCE):
+        for batch in slices_by_size(batches, "text", TEXT_BYTES_AT_ONCE):
             shingles, borders = similarity.shingle_sets(batch["text"])
             sizes = np.diff(borders)
             starts = borders[:-1][sizes > 0]
@@ -105,115 +96,3 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(
         sketch, f"key {key}, n_shingles long, fingerprint array<long>, bands array<long>, sketch array<long>"
     )
-
-
-@dataclass(frozen=True)
-class _LinkSearch:
-    """The ``candidates`` that share a bucket with any other node, and the ``members`` of those buckets."""
-
-    candidates: DataFrame
-    members: DataFrame
-    similarity: Similarity
-    store: Store
-
-    def links_to_leaders(self) -> DataFrame:
-        """Confirmed links ``(a, b)`` from each node to the leaders of its buckets that it most resembles."""
-        ranked = self.members.join(self.candidates.select("node", "company"), "node")
-        leaders = ranked.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("b"))
-        led = spread_join(self.members, leaders, ["bucket"]).select(F.col("node").alias("a"), "b")
-        pairs = self.store(led.where("a != b").distinct())
-        for end in ("a", "b"):
-            sketches = self.candidates.select(F.col("node").alias(end), F.col("sketch").alias(f"sketch_{end}"))
-            pairs = spread_join(pairs, sketches, [end])
-        flipped = F.zip_with("sketch_a", "sketch_b", lambda left, right: F.bit_count(left.bitwiseXOR(right)))
-        distance = F.aggregate(flipped, F.lit(0), lambda total, bits: total + bits).alias("distance")
-        close = pairs.select("a", "b", distance).where(F.col("distance") <= self.similarity.max_distance)
-        nearest = first_rows(close, ["a"], ["distance", "b"], _LEADERS_TRIED)
-        return self._confirmed(nearest.selectExpr("xxhash64(a, b) AS panel", "explode(array(a, b)) AS node"))
-
-    def links_between(self, components: DataFrame, tile: int) -> DataFrame:
-        """Confirmed links ``(a, b)`` that connect all similar nodes which share a bucket but not yet a component."""
-        similarity = self.similarity
-
-        def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_panels(batch, similarity) for batch in whole_groups(batches, "tile"))
-
-        sized = with_component(self.candidates.select("node", "n_shingles"), components)
-        seated = _seat_in_blocks(self.store(self.members.join(sized, "node")), tile)
-        sketches = seated.join(self.candidates.select("node", "sketch"), "node")
-        tiles = sketches.select(F.explode(_tiles_of_block()).alias("tile"), "node", "component", "n_shingles", "sketch")
-        panels = grouped_by(tiles, "tile", "n_shingles").mapInArrow(compare, "panel long, node long")
-        return self._confirmed(panels.distinct())
-
-    def _confirmed(self, panels: DataFrame) -> DataFrame:
-        similarity = self.similarity
-
-        def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in groups_by_size(batches, "panel", "text", _TEXT_BYTES_AT_ONCE):
-                yield _spanning_links(batch, similarity)
-
-        texts = spread_join(self.store(panels), self.candidates.select("node", "text"), ["node"])
-        return grouped_by(texts, "panel").mapInArrow(confirm, "a long, b long")
-
-
-def _seat_in_blocks(members: DataFrame, tile: int) -> DataFrame:
-    """Deal the members of each bucket that has several components into blocks of about ``tile``, fewer if long.
-
-    The bucket's largest component sits apart, in the blocks from ``mixed_blocks`` on.
-    """
-    counts = members.groupBy("bucket", "component").agg(F.count("*").alias("count"), F.avg("n_shingles").alias("mean"))
-    buckets = counts.groupBy("bucket").agg(
-        F.max(F.struct("count", "component")).alias("largest"),
-        F.count("*").alias("parts"),
-        F.max("mean").alias("length"),
-    )
-    size, largest = F.least(F.ceil(_SHINGLES_PER_BLOCK / F.col("length")), F.lit(tile)), F.col("largest")
-    mixed, settled = F.ceil((F.col("members") - largest["count"]) / size), F.ceil(largest["count"] / size)
-    seat, is_settled = F.xxhash64("node"), F.col("component") == largest["component"]
-    block = F.when(is_settled, mixed + F.pmod(seat, settled)).otherwise(F.pmod(seat, mixed))
-    open_members = spread_join(members, buckets.where("parts > 1"), ["bucket"])
-    return open_members.withColumns({"block": block, "mixed_blocks": mixed, "blocks": mixed + settled})
-
-
-def _tiles_of_block() -> Column:
-    """A tile is two different blocks of a bucket, of which at least one is mixed."""
-    block = F.col("block")
-    partners = F.when(block < F.col("mixed_blocks"), F.col("blocks")).otherwise(F.col("mixed_blocks"))
-    return F.transform(
-        F.array_remove(F.sequence(F.lit(0), partners - 1), block),
-        lambda partner: F.xxhash64("bucket", F.least(block, partner), F.greatest(block, partner)),
-    )
-
-
-def _panels(tiles: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
-    """Of each tile, sorted by set size, the nodes whose size and sketch allow a link to another component.
-
-    A panel is named after its members, so that those who meet in several bands are compared only once.
-    """
-    tile, node, component, size = (tiles[name].to_numpy() for name in ("tile", "node", "component", "n_shingles"))
-    sketches = tiles["sketch"].flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
-    left, step, chosen = np.arange(len(node)), 0, np.zeros(len(node), bool)
-    while len(left):
-        step += 1
-        left = left[left + step < len(node)]
-        left = left[(tile[left] == tile[left + step]) & (100 * size[left] >= similarity.percent * size[left + step])]
-        unsure = left[(component[left] != component[left + step]) & ~(chosen[left] & chosen[left + step])]
-        distances = np.bitwise_count(sketches[unsure] ^ sketches[unsure + step]).sum(axis=1)
-        close = unsure[distances <= similarity.max_distance]
-        chosen[close] = chosen[close + step] = True
-    firsts = run_starts(tile[chosen])
-    names = np.add.reduceat(scramble(node[chosen]), firsts).astype(np.int64)
-    return pa.record_batch({"panel": np.repeat(names, np.diff(firsts, append=chosen.sum())), "node": node[chosen]})
-
-
-def _spanning_links(panels: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
-    """Within each panel, one link from every node to the smallest that confirmed links lead it to."""
-    shingles, borders = similarity.shingle_sets(panels["text"])
-    nodes = panels["node"].to_numpy()
-    roots = nodes.copy()
-    for first, end in pairwise([*run_starts(panels["panel"].to_numpy()), len(nodes)]):
-        linked = similarity.links_among(shingles[borders[first] : borders[end]], np.diff(borders[first : end + 1]))
-        reached = roots[first:end]
-        while not np.array_equal(reached, nearer := np.where(linked, reached, reached.max()).min(axis=1)):
-            reached[:] = nearer
-    return pa.record_batch({"a": nodes[nodes != roots], "b": roots[nodes != roots]})

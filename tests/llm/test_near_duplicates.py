@@ -7,8 +7,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
+from metricloom.llm.link_search import LinkSearch
 from metricloom.llm.minhash import Similarity
 from metricloom.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from metricloom.llm.shipping import ship_library
+from metricloom.runtime import literal_table, materialize
 from tests.llm.corpora import CLASHING, corpus, prose, with_clashing_columns, with_odd_rows, words_of
 
 
@@ -59,6 +62,7 @@ def test_groups_equal_brute_force(spark, no_broadcast):
     texts = [prose(seed, 40) for seed in range(20)]
     texts += [original] * 150 + [edited(original, seed, 1 + seed % 6) for seed in range(100)]
     texts += [f"{passage} {prose(600 + seed // 2, 14)} end{seed}" for seed in range(80)]
+    texts += [f"{passage} {prose(700 + seed, 5 + seed)}" for seed in range(30)]
     texts += [numbered("chain", first, first + 60) for first in range(0, 140, 7)]
     texts += [numbered("on", 0, 104), numbered("on", 0, 79), numbered("under", 0, 104), numbered("under", 0, 78)]
     texts += ["Few  WORDS", "few\twords", "few words more", "É", "é", prose(502, 30_000), prose(502, 29_000)]
@@ -68,6 +72,16 @@ def test_groups_equal_brute_force(spark, no_broadcast):
     assert Counter(map(tuple, found)) == grouped_by_hand(rows)
 
 
+def test_only_texts_that_cannot_reach_the_threshold_are_taken_out_of_a_crowded_bucket(spark):
+    # Each text has the passage's 75 shingles and as many of its own as its number says.
+    texts = [(own, f"{numbered('passage', 0, 79)} {numbered(f'own{own}-', 0, own)}") for own in (0, 25, 26, 200)]
+    candidates = literal_table(spark, texts, "node long, text string")
+    members = candidates.selectExpr("0 AS bucket", "node", "75 + node AS n_shingles", "75 AS shortest")
+    ship_library(spark)
+    misfits = LinkSearch(candidates, members, Similarity(), materialize).misfits(members)
+    assert {row.node for row in misfits.collect()} == {26, 200}
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text, other = prose(0, 100), prose(1, 100)
     rows = [(7, text), (3, edited(text, 0, 1)), (3, edited(text, 0, 1)), (None, text), (None, other), (None, other)]
