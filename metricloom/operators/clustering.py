@@ -99,7 +99,7 @@ def _settle(points: DataFrame, axes: Sequence[str], centres: np.ndarray, k: int)
         if same_number and sum(one.moved for one in regrouped) <= _SETTLED_SHARE * sum(one.size for one in regrouped):
             return centres, clusters
         centres, clusters = following, regrouped
-    raise ArithmeticError("k-means goes round in circles; the points differ by little more than rounding noise")
+    raise ArithmeticError("k-means does not settle; the points differ by little more than rounding noise")
 
 
 def _next_centres(clusters: Sequence[Row], k: int) -> np.ndarray:

@@ -82,7 +82,7 @@ class Absorbed(NamedTuple):
     """A category that has no terms: its number of ``levels``, and the terms' ``scatter`` within those levels.
 
     ``table`` has each ``level`` with its ``n`` rows and the terms' ``means`` in it, as a sparse array of
-    ``(position, offset)`` from ``origin``.
+    ``(position, offset)`` from ``origin``. ``pairs`` are the positions that meet in any level.
     """
 
     feature: str
@@ -90,6 +90,7 @@ class Absorbed(NamedTuple):
     scatter: np.ndarray
     table: DataFrame
     origin: np.ndarray
+    pairs: tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -186,29 +187,39 @@ def _absorb(moments: Moments, rows: DataFrame, category: str) -> Moments:
     """
     origin = np.where([term.level is None for term in moments.terms], moments.means, 0)
     table = materialize(_level_means(rows, category, moments.terms, origin))
-    cells = table.selectExpr("n", "means", "explode(means) AS a").selectExpr("n", "a", "explode(means) AS b")
-    products = cells.groupBy("a.position", "b.position").agg(F.expr("sum(n * a.offset * b.offset)"))
+    cells = mean_products(table).groupBy("row", "column")
+    cells = cells.agg(F.expr("sum(n * product) AS between"), F.count("*").alias("levels")).toArrow()
+    row, column, between, levels = (figures.to_numpy() for figures in cells.columns)
     within = moments.scatter + moments.n * np.outer(moments.means - origin, moments.means - origin)
-    for row, column, product in products.collect():
-        within[row, column] -= product
-    return replace(moments, absorbed=Absorbed(category, table.count(), within, table, origin))
+    within[row, column] -= between
+    absorbed = Absorbed(category, int(levels.max(initial=0)), within, table, origin, (row, column))
+    return replace(moments, absorbed=absorbed)
+
+
+def mean_products(levels: DataFrame) -> DataFrame:
+    """Repeat each absorbed level for every two of its means, with their positions and their ``product``."""
+    pairs = levels.selectExpr("*", "explode(means) AS a").selectExpr("*", "explode(means) AS b")
+    figures = "a.position AS row", "b.position AS column", "a.offset * b.offset AS product"
+    return pairs.selectExpr("* EXCEPT (means, a, b)", *figures)
 
 
 def _level_means(rows: DataFrame, category: str, terms: Sequence[Term], origin: np.ndarray) -> DataFrame:
     entries, positions = [], {}
     for position, term in enumerate(terms):
         if term.level is None:
-            entries.append((F.lit(position), F.col(term.feature) - float(origin[position])))
+            entries.append((F.lit(position), F.sum(F.col(term.feature) - float(origin[position]))))
         else:
             positions.setdefault(term.feature, {})[term.level] = position
     for name, by_level in positions.items():
-        entries.append((F.try_element_at(constant(by_level, "map<string, int>"), name), F.lit(1.0)))
-    values = F.array(*(F.struct(position.alias("position"), value.alias("value")) for position, value in entries))
+        entries.append((F.try_element_at(constant(by_level, "map<string, int>"), name), F.count("*").cast("double")))
+    sums = F.array(*(F.struct(position.alias("position"), total.alias("total")) for position, total in entries))
     totals = (
-        rows.select(F.col(category).alias("level"), F.inline(values))
+        rows.groupBy(F.col(category).alias("level"), *positions)
+        .agg(F.count("*").alias("n"), sums.alias("sums"))
+        .select("level", "n", F.inline("sums"))
         .dropna(subset="position")
         .groupBy("level", "position")
-        .agg(F.count("*").alias("n"), F.sum("value").alias("total"))
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
         .groupBy("level")
         .agg(F.max("n").alias("n"), F.collect_list(F.struct("position", "total")).alias("totals"))
     )

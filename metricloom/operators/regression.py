@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from metricloom.functions.distributions import f_p_value, t_p_value
 from metricloom.functions.numbers import add_up, constant, finite, or_zero, ratio, varies
 from metricloom.operators.joins import spread_join
-from metricloom.operators.moments import LeastSquares, Moments, Term
+from metricloom.operators.moments import LeastSquares, Moments, Term, mean_products
 from metricloom.operators.ranking import with_quantile_scores
 from metricloom.operators.significance import ALPHA
 from metricloom.runtime import literal_table, materialize
@@ -135,10 +135,12 @@ def _level_contrasts(moments: Moments, target: str, fit: LeastSquares) -> DataFr
     chosen = [moments.terms.index(term) for term in fit.terms]
     inverse[np.ix_(chosen, chosen)] = fit.inverse_scatter
 
-    matrix = constant(inverse.tolist(), "array<array<double>>")
-    own = F.aggregate("means", F.lit(0.0), lambda so_far, x: so_far + x.offset * _weighted_means(matrix[x.position]))
-    shared = _weighted_means(constant((inverse @ first_means).tolist(), "array<double>"))
-    apart = 1 / F.col("n") + own - 2 * shared + float(first_means @ inverse @ first_means)
+    needed = zip(*(values.tolist() for values in (*moments.absorbed.pairs, inverse[moments.absorbed.pairs])))
+    entries = literal_table(levels.sparkSession, needed, "row int, column int, entry double")
+    levels = levels.withColumn("shared", _weighted_means(constant((inverse @ first_means).tolist(), "array<double>")))
+    weighted = spread_join(mean_products(levels), entries, ["row", "column"])
+    levels = weighted.groupBy("feature", "level", "n", "effect", "shared").agg(F.expr("sum(product * entry) AS own"))
+    apart = F.expr("1 / n + own - 2 * shared") + float(first_means @ inverse @ first_means)
     from_zero = first_means + moments.absorbed.origin
     is_first = F.col("level") == first.level
     return levels.select(

@@ -110,9 +110,11 @@ class DailyTable:
         Copies share their day, so only the keys of the days that ``rows`` touch are read, and only those that
         ``rows`` have too are shuffled. Rows that an interrupted append left behind are skipped when it is repeated.
         """
-        if days := distinct_days(rows, self.day_column):
-            seen = IdSet(rows, key).pick(self.read(days).select(key))
-            self.append(rows.dropDuplicates([key]).join(seen, key, "left_anti"))
+        days, unseen = distinct_days(rows, self.day_column), rows.dropDuplicates([key])
+        if set(days) & set(self.days()):
+            unseen = unseen.join(IdSet(rows, key).pick(self.read(days).select(key)), key, "left_anti")
+        if days:
+            self.append(unseen)
 
     def _partition(self, day: date) -> str:
         return f"{self.path}/{self.day_column}={day.isoformat()}"
