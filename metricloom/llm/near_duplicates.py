@@ -64,8 +64,9 @@ def _with_keepers(documents: DataFrame, similarity: Similarity, tile: int) -> Da
 
         # The text that others were copied from has the most company, which makes it the best leader.
         company = members.groupBy("node").agg(F.sum("members").alias("company"))
-        candidates = nodes.select("node", "key", "n_shingles", "sketch").join(company, "node").join(texts, "key")
-        search = LinkSearch(store(candidates.dropDuplicates(["key"])), members, similarity, store)
+        candidates = nodes.select("node", "key", "n_shingles", "sketch").join(company, "node")
+        candidates = store(candidates.join(first_rows(texts, ["key"], ["key"]), "key"))
+        search = LinkSearch(candidates, members, similarity, store)
         families = connected_components(search.links_to_leaders(), store)
         known = families.select(F.col("node").alias("a"), F.col("component").alias("b"))
         components = connected_components(known.unionByName(search.links_between(families, tile)), store)
