@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.llm.batches import list_array, offsets_of, order_keys, run_starts, scramble, slices_by_size
+from metricloom.llm.batches import offsets_of, order_keys, run_starts, scramble, slices_by_size
 from metricloom.llm.frames import scratch_tables, written
 from metricloom.llm.ngram_trie import NgramTrie
 from metricloom.llm.varints import pack_rows, record_borders, unpack_rows
@@ -92,7 +92,7 @@ class NgramModel:
         questions = blocks.mapInArrow(shards.send_questions, "shard long, parcel binary, block long")
         # Any task can open any shard, so Spark is free to split one that is asked too much.
         by_shard = questions.hint("rebalance", F.col("shard")).sortWithinPartitions("shard")
-        answers = by_shard.mapInArrow(shards.answer, "block long, documents array<long>, gains array<long>")
+        answers = by_shard.mapInArrow(shards.answer, "block long, parcel binary")
         schema = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
         by_block = corpus.blocks.drop("tokens").groupBy("block").cogroup(answers.groupBy("block"))
         return by_block.applyInArrow(_totals, schema)
@@ -143,7 +143,7 @@ class _Shards:
         singles[-2], singles[-1] = self.classes.unknown_id, np.add.reduceat(counts == 1, firsts, dtype=np.int64)
         matter = (singles[-1] < np.diff(firsts, append=len(counts))) | self._is_crowded(singles[:-2])
         summary = np.hstack([counted[:, counts > 1], singles[:, matter & (singles[-1] > 0)]])
-        yield _parcels(summary, self._homes(summary[:-2]), order=order)
+        yield _parcels(summary, self._homes(summary[:-2]), order)
 
     def write_trie(self, order: int, shard: int, parcels: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Smooth the counts of one order and shard, and save them as a trie."""
@@ -163,7 +163,13 @@ class _Shards:
         for block in _each_row(blocks):
             ngrams, document = self._ngrams(block)
             asked = np.vstack([ngrams, document]).compress(ngrams[0] < self.classes.words_above(1), axis=1)
-            yield _parcels(asked, self._homes(asked[:-2]), block=block["block"][0].as_py())
+            asked, shards, borders = _by_shard(asked, self._homes(asked[:-2]))
+            # Within a parcel, a token's document is told by the step from the previous token's, which is small.
+            firsts = asked[-1, borders[:-1]]
+            asked[-1, 1:] = np.diff(asked[-1])
+            asked[-1, borders[:-1]] = firsts
+            sender = np.full(len(shards), block["block"][0].as_py())
+            yield pa.record_batch({"shard": shards, "parcel": pack_rows(asked, borders), "block": sender})
 
     def answer(self, questions: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each parcel of questions, by how much each of its documents scores higher than under the unigrams."""
@@ -175,11 +181,13 @@ class _Shards:
             gains = np.rint(np.log10(probability / unigram) / _SCORE_UNIT).astype(np.int64)
 
             borders = record_borders(batch["parcel"], self.order + 1)
-            firsts = np.union1d(run_starts(asked[-1]), borders[:-1])
-            borders = np.searchsorted(firsts, borders)
-            documents = list_array(asked[-1][firsts], borders)
-            sums = list_array(np.add.reduceat(gains, firsts), borders)
-            yield pa.record_batch({"block": batch["block"], "documents": documents, "gains": sums})
+            opens_document = asked[-1] > 0
+            opens_document[borders[:-1]] = True
+            firsts = np.flatnonzero(opens_document)
+            sums = np.add.reduceat(gains, firsts)
+            answers = np.stack([asked[-1][firsts], 2 * np.abs(sums) + (sums < 0)])
+            packed = pack_rows(answers, np.searchsorted(firsts, borders))
+            yield pa.record_batch({"block": batch["block"], "parcel": packed})
 
     def _interpolate(self, ngrams: np.ndarray, lower: np.ndarray) -> np.ndarray:
         homes, mixed = self._homes(ngrams[:-1]), np.empty_like(lower)
@@ -218,7 +226,7 @@ class _Shards:
         shards, crowded = self._homes(ngrams[:-1]), np.flatnonzero(self._is_crowded(ngrams[:-1]))
         choice = reduce(lambda mixed, words: scramble(mixed) ^ words, ngrams[1:, crowded].astype(np.uint64))
         shards[crowded] = self._shard_of(ngrams[0, crowded], choice)
-        return _parcels(counted, shards, order=len(ngrams))
+        return _parcels(counted, shards, len(ngrams))
 
     def _file(self, order: int, shard: int) -> str:
         return f"{self.folder}/{order}-{shard}.arrow"
@@ -256,13 +264,17 @@ def _merged(parcels: Iterable[pa.RecordBatch], order: int) -> np.ndarray:
     return counted
 
 
-def _parcels(records: np.ndarray, shards: np.ndarray, **labels: int) -> pa.RecordBatch:
-    """One row per shard, with the columns of ``records`` that are bound for it in their given order."""
+def _by_shard(records: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The columns of ``records`` grouped by shard but otherwise in order, the distinct shards, and their borders."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     firsts = run_starts(shards[order])
-    packed = pack_rows(records.take(order, axis=1), np.append(firsts, len(order)))
-    constants = {name: np.full(len(firsts), value) for name, value in labels.items()}
-    return pa.record_batch({"shard": shards[order[firsts]], "parcel": packed, **constants})
+    return records.take(order, axis=1), shards[order[firsts]], np.append(firsts, len(order))
+
+
+def _parcels(counted: np.ndarray, shards: np.ndarray, order: int) -> pa.RecordBatch:
+    counted, shards, borders = _by_shard(counted, shards)
+    columns = shards, pack_rows(counted, borders), np.full(len(shards), order)
+    return pa.record_batch(list(columns), names=["shard", "parcel", "order"])
 
 
 def _totals(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -275,5 +287,9 @@ def _totals(block: pa.Table, answers: pa.Table) -> pa.Table:
     }
     columns = {name: block[source][0].values for name, source in names.items()}
     gains = np.zeros(len(columns["doc_id"]), np.int64)
-    np.add.at(gains, *(answers[name].combine_chunks().flatten().to_numpy() for name in ("documents", "gains")))
+    parcels = answers["parcel"].combine_chunks()
+    (steps, signed), borders = unpack_rows(parcels, 2), record_borders(parcels, 2)
+    walked = offsets_of(steps)
+    documents = walked[1:] - np.repeat(walked[borders[:-1]], np.diff(borders))
+    np.add.at(gains, documents, np.where(signed & 1, -1, 1) * (signed >> 1))
     return pa.table({**columns, "score": columns["base_score"].to_numpy() + _SCORE_UNIT * gains})
