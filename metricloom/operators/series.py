@@ -11,6 +11,7 @@ from metricloom.functions.periods import Moment, as_datetime, bucket_window, flo
 from metricloom.operators.activity import count_metrics, into_slices, with_ratios
 from metricloom.operators.grids import complete, fill_gaps
 from metricloom.operators.users import enrich_users
+from metricloom.runtime import task_count
 
 DAY_AND_WEEK = {"day": 1, "week": 7}
 SLICE = ("dimension", "dimension_value")
@@ -64,7 +65,8 @@ def fill_series(series: DataFrame, step: timedelta, start: Moment, end: Moment)
     """Give each series of counts exactly the whole buckets of ``[start, end)``, with 0 in those that it lacks."""
     end = _end_of_whole_buckets(step, start, end)
     keys = [name for name in series.columns if name not in ("bucket", "value")]
-    inside = series.where(in_span("bucket", start, end))
+    # Sparse series grow many times when filled, so Spark must not choose the number of tasks by their size.
+    inside = series.where(in_span("bucket", start, end)).repartition(task_count(series.sparkSession), *keys)
     return fill_gaps(inside, keys, "bucket", instant(start), instant(end - step), F.lit(step))
 
 
