@@ -2,17 +2,18 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metricloom.functions.numbers import constant
 from metricloom.llm.batches import flat_bytes, ranges, run_starts
-from metricloom.llm.frames import stored, uniform
+from metricloom.llm.frames import uniform
 from metricloom.llm.recurrent import ByteTagger, train
 from metricloom.llm.shipping import ship_library
-from metricloom.operators.joins import spread_join
 
 UNDETERMINED = "und"
 
@@ -94,17 +95,19 @@ class LanguageIdentifier:
 
 
 def _training_examples(documents: DataFrame, max_examples: int, seed: int) -> list[tuple[str, str]]:
-    """Each text draws a place in its language's queue, and the texts with the first places are taken."""
+    """Each text draws a place in its language's queue, and all queues are served equally far."""
     labelled = documents.select("lang", "text").dropna()
-    sizes = stored(documents.groupBy("lang").count(), "language-sizes")
+    sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_examples))
+    # What the small languages leave of their equal shares goes to the larger ones.
+    taken = accumulate(sorted(sizes.values()), initial=0)
+    served = max(((max_examples - rows) / left for left, rows in zip(range(len(sizes), 0, -1), taken)), default=0)
+
+    place = uniform(F.lit(seed), "text") * F.try_element_at(constant(sizes, "map<string, long>"), "lang")
     spare = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0))
     excerpt = F.substring(F.make_valid_utf8("text"), 1 + (uniform("text") * spare).cast("int"), _EXCERPT_CHARACTERS)
-    drawn = labelled.where(F.col("text").rlike(_LETTER)).select(
-        "lang", uniform(F.lit(seed), "text").alias("draw"), excerpt.alias("excerpt")
-    )
-    queued = spread_join(drawn, sizes, ["lang"]).withColumn("place", F.col("draw") * F.col("count"))
-    front = queued.where(F.col("place") < max_examples).distinct().orderBy("place", "lang", "excerpt")
-    return [(row.lang, row.excerpt) for row in front.take(max_examples)]
+    front = labelled.where((place < served) & F.col("text").rlike(_LETTER))
+    examples = front.select(place.alias("place"), "lang", excerpt.alias("excerpt")).distinct()
+    return [(row.lang, row.excerpt) for row in examples.orderBy(*examples.columns).take(max_examples)]
 
 
 def _training_batches(excerpts: pa.Array, labels: np.ndarray, random: np.random.Generator) -> Iterator[tuple]:
