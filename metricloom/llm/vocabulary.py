@@ -109,11 +109,11 @@ def encode_corpus(
     with scratch_tables(documents.sparkSession) as store:
         blocks = store(_local_blocks(texts, block_bytes).withColumn("block", F.monotonically_increasing_id()))
         entries = blocks.select("block", F.posexplode("dictionary").alias("code", "entry"))
-        entries = entries.select(F.col("block").alias("block"), "code", "entry.*")
+        entries = entries.select("block", "code", "entry.*")
         if vocabulary is None:
             counts = store(entries.where("count > 0").groupBy("word").agg(F.sum("count").alias("count")))
             vocabulary = Vocabulary.of(stored(with_total_before(counts, "place", F.lit(1), "word", ["count"]), "words"))
-        known = entries.drop("count").join(vocabulary.words, "word").drop("word")
+        known = store(entries.drop("count").join(vocabulary.words, "word").drop("word"))
         encoded = _with_global_ids(blocks.drop("dictionary"), known, vocabulary.classes)
         return EncodedCorpus(stored(encoded, "encoded-corpus"), vocabulary)
 
