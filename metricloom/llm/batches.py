@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 
 def slices_by_size(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
@@ -77,6 +78,24 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy(), counts
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each word, which stands for it from then on."""
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words))
+
+
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of one."""
+    return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
+
+
+def grouping(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stable order of small non-negative keys, the distinct keys, and the borders of their groups."""
+    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
+    firsts = run_starts(keys[order])
+    return order, keys[order[firsts]], np.append(firsts, len(order))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The borders of consecutive stretches with the given lengths, from 0 to their sum."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -5,9 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
-from metricloom.llm.batches import offsets_of, ranges, run_starts, scramble, split_words
+from metricloom.llm.batches import offsets_of, ranges, run_starts, scramble, split_words, word_hashes
 
 # The shingles of so much text stay in the processor's cache while all samples are drawn from them.
 TEXT_BYTES_AT_ONCE = 1 << 19
@@ -58,12 +57,10 @@ class Similarity:
         A text with fewer words than a shingle has one shingle of them all, and one without words has none.
         """
         words, codes, counts = split_words(texts)
-        spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words))
         gap = self.shingle_words - 1
         starts = offsets_of(counts + gap)
         spaced = np.zeros(starts[-1] + gap, np.uint64)
-        spaced[ranges(starts[:-1], counts)] = hashes[codes]
+        spaced[ranges(starts[:-1], counts)] = word_hashes(words)[codes]
         rolled = np.zeros(starts[-1], np.uint64)
         for place, factor in enumerate(_odd_factors(self.shingle_words)):
             rolled += spaced[place : place + len(rolled)] * factor

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.llm.batches import offsets_of, order_keys, run_starts, scramble, slices_by_size
+from metricloom.llm.batches import each_row, grouping, offsets_of, order_keys, run_starts, scramble, slices_by_size
 from metricloom.llm.frames import scratch_tables, written
 from metricloom.llm.ngram_trie import NgramTrie
 from metricloom.llm.varints import pack_rows, record_borders, unpack_rows
@@ -125,7 +125,7 @@ class _Shards:
 
     def send_counts(self, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Count the n-grams of each block's training documents, and address them."""
-        for block in _each_row(blocks):
+        for block in each_row(blocks):
             ngrams, document = self._ngrams(block)
             ngrams = ngrams.compress(block["learned"].flatten().to_numpy(zero_copy_only=False)[document], axis=1)
             yield self._for_counting(_summed(ngrams))
@@ -160,7 +160,7 @@ class _Shards:
 
     def send_questions(self, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Address each token to its context's shard. After a word seen once or never, the unigram is all there is."""
-        for block in _each_row(blocks):
+        for block in each_row(blocks):
             ngrams, document = self._ngrams(block)
             asked = np.vstack([ngrams, document]).compress(ngrams[0] < self.classes.words_above(1), axis=1)
             asked, shards, borders = _by_shard(asked, self._homes(asked[:-2]))
@@ -242,10 +242,6 @@ def _per_shard(parcels: DataFrame, work: Callable[..., Iterator[pa.RecordBatch]]
     return dealt.groupBy("order", "shard").applyInArrow(apply, schema)
 
 
-def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
-
-
 def _summed(ngrams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
     """The sorted distinct columns, with a further row of their total counts, which are 1 each by default."""
     keys = order_keys(*ngrams)
@@ -266,9 +262,8 @@ def _merged(parcels: Iterable[pa.RecordBatch], order: int) -> np.ndarray:
 
 def _by_shard(records: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The columns of ``records`` grouped by shard but otherwise in order, the distinct shards, and their borders."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    firsts = run_starts(shards[order])
-    return records.take(order, axis=1), shards[order[firsts]], np.append(firsts, len(order))
+    order, shards, borders = grouping(shards)
+    return records.take(order, axis=1), shards, borders
 
 
 def _parcels(counted: np.ndarray, shards: np.ndarray, order: int) -> pa.RecordBatch:

@@ -36,8 +36,7 @@ class Level(NamedTuple):
 
     def children(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The node that each parent has for each word, or -1. Equal questions are answered once."""
-        question, order = dense_ranks(order_keys(parents, words))
-        asked = order[run_starts(question[order])]
+        asked, question = _distinct(order_keys(parents, words))
         parents, words = parents[asked], words[asked]
         firsts = run_starts(parents)
         siblings = np.diff(firsts, append=len(parents))
@@ -102,6 +101,16 @@ class NgramTrie(NamedTuple):
         return cls([Level(*parts) for parts in _in_groups(sequences, len(Level._fields))], probabilities, backoffs)
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A position of each distinct key, by ascending key, and each key's rank. Keys that lie close need no sorting."""
+    if len(keys) and np.ptp(keys) < len(keys):
+        keys, positions = keys - keys.min(), np.full(np.ptp(keys) + 1, -1)
+        positions[keys] = np.arange(len(keys))
+        return positions[positions >= 0], (np.cumsum(positions >= 0) - 1)[keys]
+    ranks, order = dense_ranks(keys)
+    return order[run_starts(keys[order])], ranks
+
+
 def _quantised(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(-_STEPS_PER_DECADE * np.log10(probabilities)).clip(0, 255).astype(np.uint8)
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 
 from metricloom.llm.batches import binary_array, flat_bytes, offsets_of
 
-_VALUES_AT_ONCE = 1 << 16
+_VALUES_AT_ONCE = 1 << 13
 
 
 def pack_rows(columns: np.ndarray, borders: np.ndarray) -> pa.Array:
@@ -52,8 +52,9 @@ def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _decode(data: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-    values, sizes = data[lasts].astype(np.int64), np.diff(lasts, prepend=-1)
+    values, sizes = data.take(lasts).astype(np.int64), np.diff(lasts, prepend=-1)
+    longer = np.flatnonzero(sizes > 1)
     for back in range(1, sizes.max()):
-        longer = np.flatnonzero(sizes > back)
-        values[longer] = values[longer] << 7 | data[lasts[longer] - back] & 0x7F
+        values[longer] = values[longer] << 7 | data.take(lasts[longer] - back) & 0x7F
+        longer = longer.compress(sizes[longer] > back + 1)
     return values

@@ -1,7 +1,7 @@
 """Turning a corpus into word ids ranked by frequency, without holding its vocabulary in any one place.
 
-Documents are gathered in blocks, each with a small dictionary of its own. Only those dictionaries are
-counted and joined to the vocabulary, so a word costs one row per block however often it occurs.
+Documents are gathered in blocks, each with a small dictionary of its own. Only those dictionaries
+travel, in one parcel per part of the vocabulary, so a word costs one entry per block however often it occurs.
 """
 
 from collections.abc import Iterable, Iterator
@@ -10,11 +10,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from metricloom.llm.batches import offsets_of, slices_by_size, split_words
+from metricloom.llm.batches import (
+    binary_array,
+    each_row,
+    flat_bytes,
+    grouping,
+    offsets_of,
+    slices_by_size,
+    split_words,
+    word_hashes,
+)
 from metricloom.llm.frames import scratch_tables, stored, text_or_empty, with_total_before
 from metricloom.llm.shipping import ship_library
 from metricloom.llm.varints import pack_rows, unpack_rows
@@ -26,6 +36,8 @@ END = ""
 PSEUDOCOUNT = 0.1
 
 _DOCUMENTS = "doc_ids array<long>, learned array<boolean>, lengths array<long>"
+_ENTRY = np.dtype([("word", "<i8"), ("code", "<u4"), ("count", "<u4")])
+_ENTRIES_PER_PART = 1 << 18
 
 
 class CountClasses(NamedTuple):
@@ -51,6 +63,11 @@ class CountClasses(NamedTuple):
 
     def occurrences(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each word's tokens begin if all tokens are lined up by id, and how many it has."""
+        if len(ids) and 2 * (np.ptp(ids) + 1) < len(ids):
+            # The words of one shard are few and close together, so each is worked out once.
+            places = ids - ids.min()
+            firsts, counts = self.occurrences(np.arange(ids.min(), ids.max() + 1))
+            return firsts[places], counts[places]
         kind = np.searchsorted(self.first_ids, ids, "right") - 1
         counts = self.counts[kind]
         return self.tokens_before[kind] + (ids - self.first_ids[kind]) * counts, counts
@@ -66,7 +83,7 @@ class CountClasses(NamedTuple):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A table of each ``word`` with its ``count`` and its ``place`` among the words of that count."""
+    """A table of each ``word``, as its hash, with its ``count`` and its ``place`` among the words of that count."""
 
     words: DataFrame
     classes: Broadcast
@@ -108,12 +125,13 @@ def encode_corpus(
     texts = documents.select(F.col("doc_id").cast("long"), learned.alias("learned"), text_or_empty().alias("text"))
     with scratch_tables(documents.sparkSession) as store:
         blocks = store(_local_blocks(texts, block_bytes).withColumn("block", F.monotonically_increasing_id()))
-        entries = blocks.select("block", F.posexplode("dictionary").alias("code", "entry"))
-        entries = entries.select("block", "code", "entry.*")
+        entries = (blocks.agg(F.sum(F.length("dictionary"))).first()[0] or 0) // _ENTRY.itemsize
+        parts = entries // _ENTRIES_PER_PART + 1
         if vocabulary is None:
-            counts = store(entries.where("count > 0").groupBy("word").agg(F.sum("count").alias("count")))
+            counts = store(_by_part(blocks, parts).applyInArrow(_word_counts, "word long, count long"))
             vocabulary = Vocabulary.of(stored(with_total_before(counts, "place", F.lit(1), "word", ["count"]), "words"))
-        known = store(entries.drop("count").join(vocabulary.words, "word").drop("word"))
+        parts = max(parts, vocabulary.classes.value.unknown_id // _ENTRIES_PER_PART)
+        known = store(_look_up(blocks, vocabulary, parts))
         encoded = _with_global_ids(blocks.drop("dictionary"), known, vocabulary.classes)
         return EncodedCorpus(stored(encoded, "encoded-corpus"), vocabulary)
 
@@ -130,28 +148,74 @@ def _local_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
             words, codes, lengths = split_words(batch["text"])
             codes = np.insert(codes, np.cumsum(lengths), len(words))
             learned = np.repeat(batch["learned"].to_numpy(zero_copy_only=False), lengths + 1)
-            words = pa.concat_arrays([words.cast(pa.string()), pa.array([END])])
-            counts = np.bincount(codes[learned], minlength=len(words))
+            dictionary = np.empty(len(words) + 1, _ENTRY)
+            dictionary["word"] = word_hashes(pa.concat_arrays([words, pa.array([END], words.type)])).view(np.int64)
+            dictionary["code"] = np.arange(len(dictionary))
+            dictionary["count"] = np.bincount(codes[learned], minlength=len(dictionary))
             yield pa.record_batch(
                 {
                     "doc_ids": _one_row(batch["doc_id"]),
                     "learned": _one_row(batch["learned"]),
                     "lengths": _one_row(lengths + 1),
                     "codes": pack_rows(codes[None], np.array([0, len(codes)])),
-                    "dictionary": _one_row(pa.StructArray.from_arrays([words, counts], ["word", "count"])),
+                    "dictionary": [dictionary.tobytes()],
                 }
             )
 
-    return texts.mapInArrow(gather, f"{_DOCUMENTS}, codes binary, dictionary array<struct<word: string, count: long>>")
+    return texts.mapInArrow(gather, f"{_DOCUMENTS}, codes binary, dictionary binary")
+
+
+def _in_groups(rows: DataFrame, key: str) -> GroupedData:
+    return rows.repartition(task_count(rows.sparkSession), key).groupBy(key)
+
+
+def _by_part(blocks: DataFrame, parts: int) -> GroupedData:
+    """The blocks' dictionaries, cut into parcels of ``entries`` and grouped by their part of the vocabulary."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in each_row(batches):
+            entries = flat_bytes(block["dictionary"])[0].view(_ENTRY)
+            order, part, borders = grouping(entries["word"] % parts)
+            sender = np.full(len(part), block["block"][0].as_py())
+            parcels = binary_array(entries.take(order), borders)
+            yield pa.record_batch({"part": part, "block": sender, "entries": parcels})
+
+    dictionaries = blocks.select("block", "dictionary")
+    return _in_groups(dictionaries.mapInArrow(cut, "part long, block long, entries binary"), "part")
+
+
+def _word_counts(parcels: pa.Table) -> pa.Table:
+    entries = flat_bytes(parcels["entries"].combine_chunks())[0].view(_ENTRY)
+    words = pa.array(entries["word"]).dictionary_encode()
+    counts = np.bincount(words.indices.to_numpy(), entries["count"]).astype(np.int64)
+    return pa.table({"word": words.dictionary, "count": counts}).filter(counts > 0)
+
+
+def _look_up(blocks: DataFrame, vocabulary: Vocabulary, parts: int) -> DataFrame:
+    """For each block and part, the packed ``codes`` and ids of the words that the vocabulary knows."""
+    shared_classes = vocabulary.classes
+
+    def reply(parcels: pa.Table, words: pa.Table) -> pa.Table:
+        classes, (data, borders) = shared_classes.value, flat_bytes(parcels["entries"].combine_chunks())
+        entries, counts, places = data.view(_ENTRY), words["count"].to_numpy(), words["place"].to_numpy()
+        ids = classes.first_ids[np.searchsorted(-classes.counts, -counts)] + places
+        found = pc.index_in(pa.array(entries["word"]), words["word"].combine_chunks()).fill_null(-1).to_numpy()
+        known = np.flatnonzero(found >= 0)
+        records = np.stack([entries["code"][known], ids[found[known]]])
+        packed = pack_rows(records, np.searchsorted(known, borders // _ENTRY.itemsize))
+        return pa.table({"block": parcels["block"], "codes": packed})
+
+    words = _in_groups(vocabulary.words.withColumn("part", F.pmod("word", F.lit(parts))), "part")
+    return _by_part(blocks, parts).cogroup(words).applyInArrow(reply, "block long, codes binary")
 
 
 def _with_global_ids(blocks: DataFrame, known: DataFrame, shared_classes: Broadcast) -> DataFrame:
-    def translate(block: pa.Table, entries: pa.Table) -> pa.Table:
+    def translate(block: pa.Table, replies: pa.Table) -> pa.Table:
         classes = shared_classes.value
         (codes,) = unpack_rows(block["codes"].combine_chunks(), 1)
-        code, count, place = (entries[name].to_numpy() for name in ("code", "count", "place"))
-        ids, counts = np.full(codes[-1] + 1, classes.unknown_id), np.zeros(codes[-1] + 1, np.int64)
-        ids[code], counts[code] = classes.first_ids[np.searchsorted(-classes.counts, -count)] + place, count
+        ids = np.full(codes[-1] + 1, classes.unknown_id)
+        ids.put(*unpack_rows(replies["codes"].combine_chunks(), 2))
+        _, counts = classes.occurrences(ids)
         starts = offsets_of(block["lengths"][0].values.to_numpy())[:-1]
         return pa.table(
             {
@@ -163,7 +227,5 @@ def _with_global_ids(blocks: DataFrame, known: DataFrame, shared_classes: Broadc
             }
         )
 
-    tasks = task_count(blocks.sparkSession)
-    left, right = (table.repartition(tasks, "block").groupBy("block") for table in (blocks, known))
     schema = f"block long, {_DOCUMENTS}, known array<long>, unigram_scores array<double>, end_id long, tokens binary"
-    return left.cogroup(right).applyInArrow(translate, schema)
+    return _in_groups(blocks, "block").cogroup(_in_groups(known, "block")).applyInArrow(translate, schema)
