@@ -40,20 +40,22 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity(), tile: int = 256) -> DataFrame:
     """Exactly one row of each group of ``group_near_duplicates``, one with its smallest id, with all its columns."""
     keepers = _with_keepers(documents, similarity, tile).where("key = keeper").select("key").distinct()
-    keyed = documents.select(_row_key(), F.struct("*").alias("row"))
+    keyed = documents.select(_row_key(documents), F.struct("*").alias("row"))
     keyed = keyed.withColumn("others", F.col("row").dropFields("text").cast("string"))
     return first_rows(keyed, ["key"], ["others"]).join(keepers, "key", "left_semi").select("row.*")
 
 
-def _row_key() -> Column:
+def _row_key(documents: DataFrame) -> Column:
     """Tells rows apart unless their id and text are the same, and orders them by their claim to be kept."""
-    return F.struct(F.isnull("doc_id").alias("anonymous"), "doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    # Stored keys have nullable fields. Were these different, a join would cast them and shuffle the texts again.
+    as_stored = f"struct<anonymous: boolean, doc_id: {dict(documents.dtypes)['doc_id']}, text_hash: bigint>"
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(as_stored).alias("key")
 
 
 def _with_keepers(documents: DataFrame, similarity: Similarity, tile: int) -> DataFrame:
     """Each row's ``key`` and ``n_shingles``, and the key of its group's ``keeper``."""
     ship_library(documents.sparkSession)
-    texts = documents.select(_row_key(), text_or_empty().alias("text"))
+    texts = documents.select(_row_key(documents), text_or_empty().alias("text"))
     with scratch_tables(documents.sparkSession) as store:
         sketched = store(_sketch(texts, similarity))
         distinct = first_rows(sketched.where("n_shingles > 0"), ["fingerprint"], ["key"])
