@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.periods import DAY, in_span, period_start
 from metricloom.jobs.orders import read_order_files
-from metricloom.operators.cohorts import retention_by_age
+from metricloom.operators.cohorts import retention_of_histories
 from metricloom.operators.purchases import buyers_orders, summarize_purchases
-from metricloom.operators.rfm import cluster_buyers, segment_buyers
+from metricloom.operators.rfm import cluster_buyers, rfm_values, with_segments
+from metricloom.runtime import materialize
 from metricloom.sources.schemas import check_table
 from metricloom.sources.tables import publish, publish_all
 
@@ -24,15 +25,18 @@ def study_purchases(spark: SparkSession, files: str, as_of: date, output: str) -
     reason = F.col("reject_reason")
     orders = publish(read_order_files(spark, files, no_user=F.col("user_id").isNull()), output, "parsed_orders")
     placed = orders.where(~reason.eqNullSafe("unreadable") & in_span("ts", end=as_of))
-    bought = buyers_orders(placed)
-    segments, *_ = publish_all(
+    # One row per buyer serves segments, cohorts and overview alike, so the orders are shuffled by user only once.
+    months = F.collect_set(period_start("ts", "month")).alias("months")
+    buyers = with_segments(materialize(rfm_values(buyers_orders(placed), as_of, months)))
+    overview, *_ = publish_all(
         output,
-        rfm_segments=segment_buyers(bought, as_of),
-        cohort_retention=retention_by_age(bought, "month", as_of - DAY),
+        purchase_overview=_overview(buyers),
+        rfm_segments=buyers.drop("months"),
+        cohort_retention=retention_of_histories(buyers, "months", "month", as_of - DAY),
         purchase_summary=summarize_purchases(placed),
         orders_set_aside=orders.where(reason.isNotNull()),
     )
-    return publish(_overview(bought, segments), output, "purchase_overview")
+    return overview
 
 
 def learn_buyer_clusters(orders: DataFrame, as_of: date, output: str, k: int = 5) -> DataFrame:
@@ -42,17 +46,12 @@ def learn_buyer_clusters(orders: DataFrame, as_of: date, output: str, k: int = 5
     return stored_members
 
 
-def _overview(orders: DataFrame, segments: DataFrame) -> DataFrame:
+def _overview(buyers: DataFrame) -> DataFrame:
     cohort = F.array_min("months")
-    buyers = orders.groupBy("user_id").agg(F.collect_set(period_start("ts", "month")).alias("months"))
-    return (
-        buyers.join(segments, "user_id")
-        .groupBy(cohort.alias("cohort"), "segment")
-        .agg(
-            F.count("*").alias("users"),
-            F.sum("frequency").alias("orders"),
-            F.sum("monetary_cents").alias("revenue_cents"),
-            F.count_if(F.col("frequency") == 1).alias("one_time_buyers"),
-            F.count_if(F.array_contains("months", F.add_months(cohort, 1))).alias("retained_next_month"),
-        )
+    return buyers.groupBy(cohort.alias("cohort"), "segment").agg(
+        F.count("*").alias("users"),
+        F.sum("frequency").alias("orders"),
+        F.sum("monetary_cents").alias("revenue_cents"),
+        F.count_if(F.col("frequency") == 1).alias("one_time_buyers"),
+        F.count_if(F.array_contains("months", F.add_months(cohort, 1))).alias("retained_next_month"),
     )

@@ -13,7 +13,9 @@ from metricloom.operators.cohorts import revenue_by_age
 from metricloom.operators.counting import count_unique
 from metricloom.operators.funnels import events_of
 from metricloom.operators.grids import complete
+from metricloom.operators.ranking import with_dense_rank
 from metricloom.operators.users import facts_since
+from metricloom.runtime import materialize
 
 # From install to purchase: the column for the time of each step, and the step's event type.
 INSTALL_FUNNEL = {"install_ts": "install", "view_ts": "view_item", "cart_ts": "add_to_cart", "purchase_ts": "purchase"}
@@ -102,13 +104,8 @@ def rank_channels(events: DataFrame, costs: DataFrame | None = None, rank_by: st
             "cost_per_user": ratio(cost, "users"),
             "roi": ratio(F.col("revenue_cents") - cost, cost),
         }
-    rank = F.dense_rank().over(Window.orderBy(F.desc_nulls_last(rank_by))).cast("bigint")
-    return (
-        channels.withColumns({name: or_zero(name) for name in ("users", "buyers", "revenue_cents")})
-        .withColumns(figures)
-        .withColumn("channel_rank", F.when(F.col(rank_by).isNotNull(), rank))
-        .drop("_cost")
-    )
+    channels = channels.withColumns({name: or_zero(name) for name in ("users", "buyers", "revenue_cents")})
+    return with_dense_rank(materialize(channels.withColumns(figures).drop("_cost")), rank_by, "channel_rank")
 
 
 def payback_by_age(events: DataFrame, costs: DataFrame, last_day: date, grain: Grain = "month") -> DataFrame:

@@ -20,10 +20,17 @@ def retention_by_age(
     events: DataFrame, grain: Grain, last_day: date, anchors: DataFrame | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """Per ``cohort`` and ``age``: its size, the members ``active`` in exactly that period, and their share."""
-    cells = _cohort_cells(events, F.lit(0), grain, last_day, anchors, by)
-    return cells.select(
-        "cohort", *by, "age", "cohort_size", "active", ratio("active", "cohort_size").alias("retention")
-    )
+    return _retention(_cohort_cells(_activity(events, F.lit(0), grain, anchors, by), grain, last_day, by), by)
+
+
+def retention_of_histories(users: DataFrame, periods: str, grain: Grain, last_day: date) -> DataFrame:
+    """``retention_by_age`` from one row per user, with an array of the distinct ``periods`` that they were active in.
+
+    Each row knows its own cohort, so nothing is shuffled by user.
+    """
+    activity = users.select(F.array_min(periods).alias("cohort"), F.explode(periods).alias("period"))
+    activity = activity.withColumns({"joins": F.col("period") == F.col("cohort"), "amount": F.lit(0)})
+    return _retention(_cohort_cells(activity, grain, last_day, ()), ())
 
 
 def revenue_by_age(
@@ -32,7 +39,7 @@ def revenue_by_age(
     """Per ``cohort`` and ``age``: the period's ``amount_cents``, their running sum, and that sum per member."""
     so_far = Window.partitionBy("cohort", *by).orderBy("age")
     return (
-        _cohort_cells(orders, F.col("amount_cents"), grain, last_day, anchors, by)
+        _cohort_cells(_activity(orders, F.col("amount_cents"), grain, anchors, by), grain, last_day, by)
         .select("cohort", *by, "age", "cohort_size", F.col("amount").alias("revenue_cents"))
         .withColumn("cumulative_cents", F.sum("revenue_cents").over(so_far))
         .withColumn("cumulative_per_user", ratio("cumulative_cents", "cohort_size"))
@@ -47,8 +54,13 @@ def cohort_matrix(
     return cohorts.groupBy("cohort", *by, "cohort_size").agg(*ages)
 
 
-def _cohort_cells(
-    events: DataFrame, amount: Column, grain: Grain, last_day: date, anchors: DataFrame | None, by: Sequence[str]
+def _retention(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    retention = ratio("active", "cohort_size").alias("retention")
+    return cells.select("cohort", *by, "age", "cohort_size", "active", retention)
+
+
+def _activity(
+    events: DataFrame, amount: Column, grain: Grain, anchors: DataFrame | None, by: Sequence[str]
 ) -> DataFrame:
     """Events shrink to one row per user and period first, so a user's history is never longer than the calendar."""
     period = period_start("ts", grain)
@@ -62,7 +74,10 @@ def _cohort_cells(
         activity = identified.groupBy("user_id", period.alias("period")).agg(F.sum(amount).alias("amount"))
         activity = activity.join(members, "user_id")
         activity = activity.unionByName(members.withColumn("joins", F.lit(True)), allowMissingColumns=True)
+    return activity
+
 
+def _cohort_cells(activity: DataFrame, grain: Grain, last_day: date, by: Sequence[str]) -> DataFrame:
     cohort = ["cohort", *by]
     age = periods_between("cohort", F.coalesce("period", "cohort"), grain)
     last_age = periods_between("cohort", F.lit(last_day), grain)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.numbers import add_up, or_zero, ratio
+from metricloom.operators.joins import spread_join
 from metricloom.runtime import materialize, task_count
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -63,6 +64,17 @@ def rank_counts(counts: DataFrame, value: str, by: Sequence[str], weights: Seque
     return ranged.join(offsets, ["_group", "value_range"]).withColumns(below).drop("_group")
 
 
+def with_dense_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Add as ``name`` one more than the number of distinct larger values; a null gets no rank.
+
+    ``rows`` are read several times, so they should be stored.
+    """
+    distinct = materialize(rows.select(value).dropna().distinct().withColumn("_levels", F.lit(1)))
+    rank = (F.col("_levels_total") - F.col("_levels_below")).alias(name)
+    ranks = rank_counts(distinct, value, (), ["_levels"]).select(value, rank)
+    return spread_join(rows, ranks, [value], "left").select(*rows.columns, name)
+
+
 def make_monotone(ranks: DataFrame, value: str, raised: str, lowered: str) -> DataFrame:
     """Make two columns of ungrouped ``value_ranks`` non-decreasing in ``value``.
 

@@ -27,17 +27,24 @@ SEGMENT_RULES = (
 Rules = Sequence[tuple[str, str]]
 
 
-def rfm_values(orders: DataFrame, as_of: date) -> DataFrame:
-    """Per user with an order before ``as_of``: days since the last one, their number and their total."""
-    return orders.where(in_span("ts", end=as_of)).groupBy("user_id").agg(*_values_at(as_of))
+def rfm_values(orders: DataFrame, as_of: date, *further: Column) -> DataFrame:
+    """Per user with an order before ``as_of``: days since the last one, their number and their total.
+
+    ``further`` aggregates of the same orders come with the same shuffle.
+    """
+    return orders.where(in_span("ts", end=as_of)).groupBy("user_id").agg(*_values_at(as_of), *further)
 
 
 def segment_buyers(orders: DataFrame, as_of: date, bins: int = 5, rules: Rules = SEGMENT_RULES) -> DataFrame:
     """``rfm_values`` with exact quantile scores, where higher is better, the ``rfm_code`` and the ``segment``."""
-    scored = with_quantile_scores(materialize(rfm_values(orders, as_of)), dict(zip("rfm", VALUES)), bins)
+    return with_segments(materialize(rfm_values(orders, as_of)), bins, rules)
+
+
+def with_segments(buyers: DataFrame, bins: int = 5, rules: Rules = SEGMENT_RULES) -> DataFrame:
+    """Add the scores, code and segment of ``segment_buyers`` to a stored table of ``rfm_values``."""
+    scored = with_quantile_scores(buyers, dict(zip("rfm", VALUES)), bins)
     return scored.withColumn("r", bins + 1 - F.col("r")).select(
-        "user_id",
-        *VALUES,
+        *buyers.columns,
         *(F.col(score).alias(f"{score}_score") for score in "rfm"),
         F.concat_ws("", *"rfm").alias("rfm_code"),
         _segment(rules).alias("segment"),

@@ -1,12 +1,19 @@
 """Properties of the plans that decide whether they hold up on a cluster."""
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from metricloom.functions.periods import period_start
 from metricloom.operators import joins
+from metricloom.operators.cohorts import retention_by_age, retention_of_histories
+from metricloom.operators.ranking import with_dense_rank
 from metricloom.plans.catalog import standard_queries
-from tests.comparing import assert_matches_statement
+from metricloom.runtime import materialize
+from metricloom.sources.files import read_table
+from tests.comparing import assert_matches_statement, assert_same_rows
 from tests.measuring import work_of
 
 QUERIES = standard_queries()
@@ -60,3 +67,25 @@ def test_salting_changes_no_result(spark, awkward_dir, name, monkeypatch, settin
     monkeypatch.setattr(joins, "_PROBE_FRACTION", 1.0)
     settings({"spark.sql.files.maxPartitionBytes": "8k"})
     assert_matches_statement(spark, QUERIES[name], awkward_dir)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_dense_ranks_are_exact_and_gather_only_one_row_per_range(spark, capsys):
+    score = "CASE WHEN id % 3 = 0 THEN 0D WHEN id % 50 > 0 THEN (id % 700 - 200) / 7 END AS score"
+    ranked = with_dense_rank(spark.range(6000).selectExpr("id", score), "score", "place")
+    ranked.explain()
+    (gathered,) = re.findall(r"Exchange SinglePartition.*\n(.*)", capsys.readouterr().out)
+    assert re.search(r"HashAggregate\(keys=.*value_range", gathered) and "score" not in gathered
+    rows = ranked.collect()
+    descending = sorted({row.score for row in rows} - {None}, reverse=True)
+    places = {value: place for place, value in enumerate(descending, 1)}
+    assert len(rows) == 6000 and all(row.place == places.get(row.score) for row in rows)
+
+
+def test_retention_of_stored_histories_needs_no_shuffle_by_user(spark, awkward_dir, capsys):
+    orders, last_day = read_table(spark, awkward_dir, "purchases").dropna(subset="user_id"), date(2024, 6, 30)
+    buyers = materialize(orders.groupBy("user_id").agg(F.collect_set(period_start("ts", "month")).alias("months")))
+    retention = retention_of_histories(buyers, "months", "month", last_day)
+    retention.explain()
+    assert "hashpartitioning(user_id" not in capsys.readouterr().out
+    assert_same_rows(retention.collect(), retention_by_age(orders, "month", last_day).collect())
