@@ -125,9 +125,20 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """An order that sorts integer keys. Where they have bits to spare, each carries its position through the sort."""
+    bits = len(keys).bit_length()
+    if keys.min(initial=0) < 0 or int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(keys)
+    located = keys.astype(np.int64, copy=False) << bits
+    located |= np.arange(len(keys))
+    located.sort()
+    return np.bitwise_and(located, (1 << bits) - 1, out=located)
+
+
 def dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many distinct keys are smaller than each key, and the order that sorts them."""
-    order = np.argsort(keys)
+    order = sort_order(keys)
     ordered, ranks = keys[order], np.zeros(len(keys), np.int64)
     ranks[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
     return ranks, order

@@ -14,6 +14,8 @@ _TOP_OF_BYTES = np.uint64(0x8080808080808080)
 _SELECT_IN_BYTE = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, kind="stable").astype(np.uint8).ravel()
 # Low parts are fetched as one unaligned 64-bit word, of which up to seven bits are lost.
 _MAX_LOW_BITS = 56
+# The search for so many targets stays in the processor's cache.
+_TARGETS_AT_ONCE = 1 << 14
 
 
 class EliasFano(NamedTuple):
@@ -49,21 +51,27 @@ class EliasFano(NamedTuple):
         The unary part gives the range of values with the target's high bits, and a bisection of their low
         bits the successor.
         """
-        high, low = targets >> self.low_bits[0], targets & (1 << self.low_bits[0]) - 1
-        zeros = 64 * np.arange(len(self.ones)) - self.ones.astype(np.int64)
-        inside = np.flatnonzero(high + 1 < zeros[-1])
-        high, low = high[inside], low[inside]
-        first, end = (_select(self.high, zeros, high + side, True) - high - side for side in (0, 1))
-        last, undecided = end.copy(), np.flatnonzero(first < end)
-        while len(undecided):
-            middle = (first[undecided] + last[undecided]) >> 1
-            below = self._low_at(middle) < low[undecided]
-            first[undecided[below]], last[undecided[~below]] = middle[below] + 1, middle[~below]
-            undecided = undecided[first[undecided] < last[undecided]]
-        indices = np.full(len(targets), -1)
-        indices[inside] = np.where((first < end) & (self._low_at(first) == low), first, -1)
+        zeros, indices = 64 * np.arange(len(self.ones)) - self.ones.astype(np.int64), np.full(len(targets), -1)
+        inside = np.flatnonzero(targets >> self.low_bits[0] < zeros[-1] - 1)
+        for some in np.split(inside, range(_TARGETS_AT_ONCE, len(inside), _TARGETS_AT_ONCE)):
+            high, low = targets[some] >> self.low_bits[0], targets[some] & (1 << self.low_bits[0]) - 1
+            first, end = (_select(self.high, zeros, high + side, True) - high - side for side in (0, 1))
+            successors = self._bisect(first, end, low)
+            found = np.flatnonzero((successors < end) & (self._low_at(successors) == low))
+            indices[some[found]] = successors[found]
         return indices
 
+    def _bisect(self, first: np.ndarray, end: np.ndarray, low: np.ndarray) -> np.ndarray:
+        """In each range of indices, the first whose low bits are at least ``low``, or else the range's end."""
+        successors, asking, count = first.copy(), np.arange(len(first)), end - first
+        while len(undecided := np.flatnonzero(count > 0)):
+            asking, first, count = asking[undecided], first[undecided], count[undecided]
+            half = count >> 1
+            below = self._low_at(first + half) < low[asking]
+            first, count = first + below * (half + 1), (count - below) >> 1
+            successors[asking] = first
+        return successors
+
     def _low_at(self, indices: np.ndarray) -> np.ndarray:
         words = np.ndarray(len(self.low) - 7, "<i8", self.low, strides=(1,))
         bits = indices * self.low_bits[0]

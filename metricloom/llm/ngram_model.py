@@ -18,7 +18,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.llm.batches import each_row, grouping, offsets_of, order_keys, run_starts, scramble, slices_by_size
+from metricloom.llm.batches import (
+    each_row,
+    grouping,
+    offsets_of,
+    order_keys,
+    run_starts,
+    scramble,
+    slices_by_size,
+    sort_order,
+)
 from metricloom.llm.frames import scratch_tables, written
 from metricloom.llm.ngram_trie import NgramTrie
 from metricloom.llm.varints import pack_rows, record_borders, unpack_rows
@@ -210,8 +219,13 @@ class _Shards:
 
     def _shard_of(self, words: np.ndarray, choice: np.ndarray | None) -> np.ndarray:
         first, counts = self.classes.occurrences(words)
-        offset = 0 if choice is None else (scramble(choice) % counts.astype(np.uint64)).astype(np.int64)
-        return (first + offset) // self.size
+        shards = first // self.size
+        if choice is not None:
+            # Only a word whose tokens reach into a further shard leaves anything to choose.
+            wide = np.flatnonzero(first + counts > (shards + 1) * self.size)
+            offset = scramble(choice[wide]) % counts[wide].astype(np.uint64)
+            shards[wide] = (first[wide] + offset.astype(np.int64)) // self.size
+        return shards
 
     def _homes(self, contexts: np.ndarray) -> np.ndarray:
         return self._shard_of(contexts[0], contexts[1] if len(contexts) > 1 else None)
@@ -245,7 +259,7 @@ def _per_shard(parcels: DataFrame, work: Callable[..., Iterator[pa.RecordBatch]]
 def _summed(ngrams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
     """The sorted distinct columns, with a further row of their total counts, which are 1 each by default."""
     keys = order_keys(*ngrams)
-    order = np.argsort(keys)
+    order = sort_order(keys)
     firsts = run_starts(keys[order])
     totals = np.diff(firsts, append=len(order)) if counts is None else np.add.reduceat(counts[order], firsts)
     return np.vstack([ngrams.take(order[firsts], axis=1), totals])

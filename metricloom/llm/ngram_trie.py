@@ -43,7 +43,8 @@ class Level(NamedTuple):
         base = self.words.at(self.pointers.at(parents[firsts])) + 1
         end = self.pointers.at(parents[firsts] + 1)
         found = self.words.find(np.repeat(base, siblings) + words)
-        return np.where((found > 0) & (found <= np.repeat(end, siblings)), found - 1, -1)[question]
+        is_child = (found > 0) & (found <= np.repeat(end, siblings))
+        return (found * is_child - 1)[question]
 
 
 class NgramTrie(NamedTuple):
@@ -67,11 +68,13 @@ class NgramTrie(NamedTuple):
         known, nodes = np.arange(len(lower)), np.zeros(len(lower), np.int64)
         for level, words in zip(self.levels[:-1], ngrams[:-1], strict=True):
             nodes = level.children(nodes, words[known])
-            known, nodes = known[nodes >= 0], nodes[nodes >= 0]
+            found = np.flatnonzero(nodes >= 0)
+            known, nodes = known[found], nodes[found]
         mixed = lower.copy()
-        mixed[known] *= _PROBABILITIES[self.backoffs[nodes]]
+        mixed[known] *= _PROBABILITIES.take(self.backoffs[nodes])
         leaves = self.levels[-1].children(nodes, ngrams[-1][known])
-        mixed[known[leaves >= 0]] += _PROBABILITIES[self.probabilities[leaves[leaves >= 0]]]
+        found = np.flatnonzero(leaves >= 0)
+        mixed[known[found]] += _PROBABILITIES.take(self.probabilities[leaves[found]])
         # Rounding can lift an almost certain word above certainty.
         return np.minimum(mixed, 1)
 

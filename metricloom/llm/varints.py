@@ -1,5 +1,7 @@
 """Non-negative integers in as few bytes as they need: seven bits per byte, the top bit saying that more follow."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -34,7 +36,8 @@ def unpack_rows(packed: pa.Array, fields: int) -> np.ndarray:
 def record_borders(packed: pa.Array, fields: int) -> np.ndarray:
     """Where among the records of ``unpack_rows`` those of each packed value begin, and where the last end."""
     data, borders = flat_bytes(packed)
-    return np.searchsorted(np.flatnonzero(data < 0x80), borders) // fields
+    ends = data < 0x80
+    return offsets_of([np.count_nonzero(ends[start:end]) for start, end in pairwise(borders)]) // fields
 
 
 def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,19 +45,19 @@ def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for bits in range(7, int(values.max()).bit_length(), 7):
         sizes += values >= 1 << bits
     starts = offsets_of(sizes)
-    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
-    while len(values):
-        data[places] = values.astype(np.uint8) | 0x80
-        longer = np.flatnonzero(values >= 0x80)
-        values, places = values[longer] >> 7, places[longer] + 1
-    data[starts[1:] - 1] &= 0x7F
-    return data, starts
+    longest = int(sizes.max())
+    data = np.empty(starts[-1] + longest, np.uint8)
+    # Every value writes as many bytes as the longest, the last first, so that its successors overwrite the surplus.
+    for place in reversed(range(longest)):
+        data[place:][starts[:-1]] = (values >> 7 * place).astype(np.uint8) | (sizes > place + 1) * np.uint8(0x80)
+    return data[: starts[-1]], starts
 
 
 def _decode(data: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-    values, sizes = data.take(lasts).astype(np.int64), np.diff(lasts, prepend=-1)
-    longer = np.flatnonzero(sizes > 1)
-    for back in range(1, sizes.max()):
-        values[longer] = values[longer] << 7 | data.take(lasts[longer] - back) & 0x7F
-        longer = longer.compress(sizes[longer] > back + 1)
+    starts = np.append(0, lasts[:-1] + 1)
+    further = (lasts - starts).astype(np.uint8)
+    values = np.zeros(len(starts), np.min_scalar_type((0x80 << 7 * int(further.max())) - 1))
+    for place in range(further.max(), -1, -1):
+        values <<= 7
+        values |= (data[place:].take(starts, mode="clip") & 0x7F) * (further >= place)
     return values

@@ -68,7 +68,10 @@ class CountClasses(NamedTuple):
             places = ids - ids.min()
             firsts, counts = self.occurrences(np.arange(ids.min(), ids.max() + 1))
             return firsts[places], counts[places]
-        kind = np.searchsorted(self.first_ids, ids, "right") - 1
+        # Most tokens are of the first words, whose classes are tabulated. Only the others are searched for.
+        tabulated = np.repeat(np.arange(len(self.counts)), np.diff(self.first_ids.clip(max=len(ids)), append=len(ids)))
+        kind, others = tabulated.take(ids, mode="clip"), np.flatnonzero(ids >= len(ids))
+        kind[others] = np.searchsorted(self.first_ids, ids[others], "right") - 1
         counts = self.counts[kind]
         return self.tokens_before[kind] + (ids - self.first_ids[kind]) * counts, counts
 

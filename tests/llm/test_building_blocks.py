@@ -9,11 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from metricloom.llm.batches import order_keys, slices_by_size, split_words, whole_groups
+from metricloom.llm.batches import order_keys, slices_by_size, sort_order, split_words, whole_groups
 from metricloom.llm.components import connected_components
 from metricloom.llm.elias_fano import EliasFano
 from metricloom.llm.frames import scratch_tables, with_total_before
 from metricloom.llm.varints import pack_rows, record_borders, unpack_rows
+from metricloom.llm.vocabulary import CountClasses
 from metricloom.runtime import literal_table, shared_folder
 from metricloom.sources.folders import child_names
 from tests.llm.corpora import words_of
@@ -37,6 +38,13 @@ def test_order_keys_sort_like_rows_even_when_they_do_not_fit_one_word(rows):
     assert [rows[place] for place in np.argsort(order_keys(*np.array(rows).T))] == sorted(rows)
 
 
+@examples
+@given(st.lists(st.one_of(naturals, st.integers(-3, 3), st.integers(2**58, 2**61))))
+def test_keys_are_sorted_whether_or_not_they_have_room_for_their_positions(keys):
+    order = sort_order(np.array(keys, np.int64))
+    assert sorted(order) == list(range(len(keys))) and [keys[place] for place in order] == sorted(keys)
+
+
 def test_batches_are_recut_without_splitting_rows_or_groups():
     keys = [1, 1, 1, 1, 1, 2, 3, 3, 4]
     batches = pa.table({"key": keys, "text": ["abc"] * 9}).to_batches(2)
@@ -55,6 +63,22 @@ def test_packed_integers_come_back_unchanged():
     assert np.array_equal(record_borders(packed, 3), borders)
 
 
+@pytest.mark.parametrize("longest", range(1, 10))
+def test_packed_integers_of_every_width_lie_side_by_side(longest):
+    values = [value for size in range(1, longest + 1) for value in (2 ** (7 * size) - 1, 0, 2 ** (7 * size - 7))]
+    packed = pack_rows(np.array([values + [1]]), np.array([0, len(values) + 1]))
+    assert len(packed[0].as_py()) == longest * (longest + 2) + 1
+    assert unpack_rows(packed, 1).tolist() == [values + [1]]
+
+
+@examples
+@given(st.lists(st.integers(0, 6)))
+def test_count_classes_tell_each_words_tokens(ids):
+    counts, firsts = [5, 2, 2, 1, 1, 1, 0], [0, 5, 7, 9, 10, 11, 12]
+    classes = CountClasses(np.array([5, 2, 1, 0]), np.array([0, 1, 3, 6]), np.array([0, 5, 9, 12]))
+    assert list(zip(*classes.occurrences(np.array(ids, np.int64)))) == [(firsts[word], counts[word]) for word in ids]
+
+
 @examples
 @given(st.lists(naturals, min_size=1, max_size=300).map(sorted), st.lists(naturals))
 def test_elias_fano_reads_and_finds_like_a_list(values, others):
