@@ -1,7 +1,7 @@
 """Monotone integer sequences in the Elias-Fano encoding, read and searched many values at a time.
 
 Each value's low bits are packed side by side, and its high bits are written in unary, which takes about
-``2 + log2(largest / count)`` bits per value (Elias 1974; Vigna 2013). Nothing is decoded ahead of a query.
+``2 + log2(largest / count)`` bits per value (Elias 1974; Vigna 2013). Nothing is kept decoded.
 """
 
 from typing import NamedTuple
@@ -49,8 +49,13 @@ class EliasFano(NamedTuple):
         """The first index of each non-negative target, or -1 if its successor in the sequence is another value.
 
         The unary part gives the range of values with the target's high bits, and a bisection of their low
-        bits the successor.
+        bits the successor. Targets that outnumber the values would touch most of them several times, so they
+        share one sequential read instead.
         """
+        if len(targets) >= self.ones[-1]:
+            values = self._all_values()
+            successors = np.searchsorted(values, targets)
+            return (successors + 1) * (values.take(successors, mode="clip") == targets) - 1
         zeros, indices = 64 * np.arange(len(self.ones)) - self.ones.astype(np.int64), np.full(len(targets), -1)
         inside = np.flatnonzero(targets >> self.low_bits[0] < zeros[-1] - 1)
         for some in np.split(inside, range(_TARGETS_AT_ONCE, len(inside), _TARGETS_AT_ONCE)):
@@ -61,6 +66,11 @@ class EliasFano(NamedTuple):
             indices[some[found]] = successors[found]
         return indices
 
+    def _all_values(self) -> np.ndarray:
+        positions = np.flatnonzero(np.unpackbits(self.high.view(np.uint8), bitorder="little").view(bool))
+        indices = np.arange(len(positions))
+        return positions - indices - 1 << self.low_bits[0] | self._low_at(indices)
+
     def _bisect(self, first: np.ndarray, end: np.ndarray, low: np.ndarray) -> np.ndarray:
         """In each range of indices, the first whose low bits are at least ``low``, or else the range's end."""
         successors, asking, count = first.copy(), np.arange(len(first)), end - first

@@ -137,14 +137,14 @@ class _Shards:
         for block in each_row(blocks):
             ngrams, document = self._ngrams(block)
             ngrams = ngrams.compress(block["learned"].flatten().to_numpy(zero_copy_only=False)[document], axis=1)
-            yield self._for_counting(_summed(ngrams))
+            yield self._for_counting(count_ngrams(ngrams))
 
     def add_up(self, order: int, shard: int, parcels: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Finish a shard's counts. Pass on what its tries need, and the continuation counts of the order below."""
         counted = _merged(parcels, order)
         ngrams, counts = counted[:-1], counted[-1]
         if order > 2:
-            yield self._for_counting(_summed(np.delete(ngrams, -2, axis=0)))
+            yield self._for_counting(count_ngrams(np.delete(ngrams, -2, axis=0)))
 
         # A context's single n-grams shrink to one record under the unknown word's id, which tells their number.
         firsts = run_starts(*ngrams[:-1])
@@ -171,8 +171,11 @@ class _Shards:
         """Address each token to its context's shard. After a word seen once or never, the unigram is all there is."""
         for block in each_row(blocks):
             ngrams, document = self._ngrams(block)
-            asked = np.vstack([ngrams, document]).compress(ngrams[0] < self.classes.words_above(1), axis=1)
-            asked, shards, borders = _by_shard(asked, self._homes(asked[:-2]))
+            wanted = np.flatnonzero(ngrams[0] < self.classes.words_above(1))
+            order, shards, borders = grouping(self._homes(ngrams[:-1])[wanted])
+            # With its fields narrow and side by side, a token is moved by a single access to memory.
+            narrow = np.int32 if self.classes.unknown_id < 1 << 31 else np.int64
+            asked = np.stack([*ngrams, document], axis=1, dtype=narrow).take(wanted[order], axis=0).T
             # Within a parcel, a token's document is told by the step from the previous token's, which is small.
             firsts = asked[-1, borders[:-1]]
             asked[-1, 1:] = np.diff(asked[-1])
@@ -201,9 +204,9 @@ class _Shards:
     def _interpolate(self, ngrams: np.ndarray, lower: np.ndarray) -> np.ndarray:
         homes, mixed = self._homes(ngrams[:-1]), np.empty_like(lower)
         for home in np.unique(homes[run_starts(homes)]):
-            at_home = homes == home
+            at_home = np.flatnonzero(homes == home)
             trie = NgramTrie.open(self._file(len(ngrams), home))
-            mixed[at_home] = trie.interpolate(ngrams.compress(at_home, axis=1), lower[at_home])
+            mixed[at_home] = trie.interpolate(ngrams.take(at_home, axis=1), lower[at_home])
         return mixed
 
     def _ngrams(self, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -256,13 +259,26 @@ def _per_shard(parcels: DataFrame, work: Callable[..., Iterator[pa.RecordBatch]]
     return dealt.groupBy("order", "shard").applyInArrow(apply, schema)
 
 
-def _summed(ngrams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
-    """The sorted distinct columns, with a further row of their total counts, which are 1 each by default."""
-    keys = order_keys(*ngrams)
+def count_ngrams(ngrams: np.ndarray) -> np.ndarray:
+    """The distinct columns in any order, with a further row of how often each occurs.
+
+    Frequent words have small ids, so most columns fit in one integer, which sorts far faster than their positions.
+    """
+    bits = 63 // len(ngrams)
+    shifts, fits = bits * np.arange(len(ngrams))[::-1, None], ngrams.max(axis=0) >> bits == 0
+    keys = np.sort(reduce(lambda key, words: key << bits | words, ngrams)[fits])
+    firsts = run_starts(keys)
+    counted = np.vstack([keys[firsts] >> shifts & (1 << bits) - 1, np.diff(firsts, append=len(keys))])
+    others = ngrams.compress(~fits, axis=1)
+    return np.hstack([counted, _summed(others, np.ones_like(others[0]))]) if others.size else counted
+
+
+def _summed(ngrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sorted distinct columns, with a further row of their total counts."""
+    keys = order_keys(ngrams[0] - ngrams[0].min(initial=np.iinfo(np.int64).max), *ngrams[1:])
     order = sort_order(keys)
     firsts = run_starts(keys[order])
-    totals = np.diff(firsts, append=len(order)) if counts is None else np.add.reduceat(counts[order], firsts)
-    return np.vstack([ngrams.take(order[firsts], axis=1), totals])
+    return np.vstack([ngrams.take(order[firsts], axis=1), np.add.reduceat(counts[order], firsts)])
 
 
 def _merged(parcels: Iterable[pa.RecordBatch], order: int) -> np.ndarray:
@@ -274,15 +290,9 @@ def _merged(parcels: Iterable[pa.RecordBatch], order: int) -> np.ndarray:
     return counted
 
 
-def _by_shard(records: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The columns of ``records`` grouped by shard but otherwise in order, the distinct shards, and their borders."""
-    order, shards, borders = grouping(shards)
-    return records.take(order, axis=1), shards, borders
-
-
 def _parcels(counted: np.ndarray, shards: np.ndarray, order: int) -> pa.RecordBatch:
-    counted, shards, borders = _by_shard(counted, shards)
-    columns = shards, pack_rows(counted, borders), np.full(len(shards), order)
+    by_shard, shards, borders = grouping(shards)
+    columns = shards, pack_rows(counted.take(by_shard, axis=1), borders), np.full(len(shards), order)
     return pa.record_batch(list(columns), names=["shard", "parcel", "order"])
 
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from metricloom.llm.batches import dense_ranks, order_keys, run_starts
+from metricloom.llm.batches import order_keys, run_starts, sort_order
 from metricloom.llm.elias_fano import EliasFano
 
 # A probability is stored as one byte, its negated decimal logarithm in these steps.
@@ -110,8 +110,10 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys, positions = keys - keys.min(), np.full(np.ptp(keys) + 1, -1)
         positions[keys] = np.arange(len(keys))
         return positions[positions >= 0], (np.cumsum(positions >= 0) - 1)[keys]
-    ranks, order = dense_ranks(keys)
-    return order[run_starts(keys[order])], ranks
+    order, ranks = sort_order(keys), np.empty(len(keys), np.int64)
+    is_new = np.diff(keys[order], prepend=-1) > 0
+    ranks[order] = np.cumsum(is_new) - 1
+    return order.compress(is_new), ranks
 
 
 def _quantised(probabilities: np.ndarray) -> np.ndarray:

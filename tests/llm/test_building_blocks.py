@@ -1,5 +1,6 @@
 """The array helpers, the integer encodings and the shared DataFrame steps."""
 
+from collections import Counter
 from itertools import accumulate
 
 import numpy as np
@@ -13,6 +14,7 @@ from metricloom.llm.batches import order_keys, slices_by_size, sort_order, split
 from metricloom.llm.components import connected_components
 from metricloom.llm.elias_fano import EliasFano
 from metricloom.llm.frames import scratch_tables, with_total_before
+from metricloom.llm.ngram_model import count_ngrams
 from metricloom.llm.varints import pack_rows, record_borders, unpack_rows
 from metricloom.llm.vocabulary import CountClasses
 from metricloom.runtime import literal_table, shared_folder
@@ -84,7 +86,17 @@ def test_count_classes_tell_each_words_tokens(ids):
 def test_elias_fano_reads_and_finds_like_a_list(values, others):
     sequence, targets = EliasFano.of(np.array(values)), [*values, *(value + 1 for value in values), *others]
     assert sequence.at(np.arange(len(values))).tolist() == values
-    assert sequence.find(np.array(targets)).tolist() == [values.index(x) if x in values else -1 for x in targets]
+    expected = [values.index(target) if target in values else -1 for target in targets]
+    assert sequence.find(np.array(targets)).tolist() == expected
+    a_few_at_a_time = np.array_split(np.array(targets), 2 * len(targets) // len(values))
+    assert np.concatenate(list(map(sequence.find, a_few_at_a_time))).tolist() == expected
+
+
+@examples
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2**21 - 1, 2**21, 2**35])] * 3)))
+def test_ngrams_are_counted_whether_or_not_they_fit_one_integer(ngrams):
+    counted = count_ngrams(np.array(ngrams, np.int64).reshape(-1, 3).T)
+    assert sorted(counted.T.tolist()) == sorted([*ngram, count] for ngram, count in Counter(ngrams).items())
 
 
 def test_elias_fano_takes_a_few_bits_more_than_the_mean_gap_needs():
@@ -92,6 +104,7 @@ def test_elias_fano_takes_a_few_bits_more_than_the_mean_gap_needs():
     sequence = EliasFano.of(values)
     assert 8 * sum(part.nbytes for part in sequence) / len(values) < 12.5
     assert np.array_equal(sequence.find(values), np.arange(len(values)))
+    assert np.array_equal(sequence.find(values[1:]), np.arange(1, len(values)))
 
 
 def test_totals_ahead_are_exact_in_every_group_and_respect_priority(spark):
