@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.llm.frames import stored, text_or_empty, uniform, unpack_row
+from metricloom.llm.frames import stored, text_or_empty, uniform, unpack_row, with_total_before
 from metricloom.operators.joins import spread_join
 from metricloom.runtime import task_count
 
@@ -50,14 +50,15 @@ def replicate(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFram
     ``rates`` has one ``rate`` per ``source``; documents of other sources are left out. The result has the
     input's columns, ``copy`` (from 0) and ``shuffle_key``, by which it is sorted within and across its
     partitions. Input columns of those two names are replaced. The draw depends on ``doc_id`` and ``text``,
-    either of which may be null, so repeated rows each yield the same number of copies.
+    either of which may be null. Rows that agree in both still draw independently, so even a flood of them
+    keeps its source's weight and is scattered over all partitions. An empty table stays empty.
     """
     # A struct that holds a null equals itself in a join, which a bare null does not.
     origin = F.struct("source").alias("origin")
     laws = stored(_poisson_laws(rates.where(F.col("rate") > 0).select(origin, "rate")), "poisson-laws")
     drawn = documents.select(origin, uniform(F.lit(seed), "doc_id", "text").alias("draw"), F.struct("*").alias("row"))
     copies = F.col("lowest") + F.size(F.filter("cumulative", lambda below: below <= F.col("draw")))
-    counted = spread_join(drawn, laws, ["origin"]).select("row", "draw", copies.alias("copies"))
+    counted = spread_join(_redraw_repeats(drawn), laws, ["origin"]).select("row", "draw", copies.alias("copies"))
     numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))
     repeated = counted.select("row", "draw", F.explode(numbers).alias("copy"))
 
@@ -71,6 +72,24 @@ def replicate(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFram
     return unpack_row(shuffled, copy=F.col("copy"), shuffle_key=F.col("shuffle_key"))
 
 
+def _redraw_repeats(drawn: DataFrame) -> DataFrame:
+    """Number the rows that share an id and a ``draw``, and derive a new draw for all but the first.
+
+    Shared ids are found without reading a text. Only their rows are numbered, from a stored table, in which
+    a retried task finds every row in the same place.
+    """
+    keyed = drawn.withColumn("id", F.xxhash64("row.doc_id"))
+    shared = stored(keyed.groupBy("id").count().where("count > 1"), "shared-ids")
+    if shared.isEmpty():
+        return drawn
+    marked = spread_join(keyed, shared, ["id"], "left")
+    suspects = stored(marked.dropna(subset="count").withColumn("place", F.monotonically_increasing_id()), "repeats")
+    numbered = with_total_before(suspects, "earlier", F.lit(1), "place", by=["draw"])
+    draw = F.when(F.col("earlier") > 0, uniform("earlier", "draw")).otherwise(F.col("draw"))
+    redrawn = numbered.withColumn("draw", draw).select(drawn.columns)
+    return marked.where(F.isnull("count")).select(drawn.columns).union(redrawn)
+
+
 def _stated_weight(weights: Mapping[str | None, float]) -> Column:
     named = {source: float(weight) for source, weight in weights.items() if source is not None}
     table = F.map_from_arrays(F.lit([*named]).cast("array<string>"), F.lit([*named.values()]).cast("array<double>"))

@@ -57,6 +57,21 @@ def test_the_order_is_one_global_shuffle_that_ignores_partitioning(spark):
     assert replicate(corpus(spark, rows), rates, seed=1).collect() != mixed
 
 
+def test_a_flood_of_one_row_draws_independently_and_is_scattered(spark, no_broadcast):
+    def mix(partitions: int):
+        flooded = spark.range(0, 12_000, 1, partitions).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id")
+        documents = flooded.selectExpr("doc_id", "'same text' AS text", "'web' AS source")
+        return replicate(documents, rates_of(spark, {"web": 0.5})).withColumn("task", F.spark_partition_id())
+
+    mixed = mix(5)
+    assert not runs_python(mixed)
+    rows = mixed.collect()
+    flood = Counter(row.task for row in rows if row.doc_id is None)
+    assert flood == pytest.approx(dict.fromkeys(range(4), 500), rel=0.15)
+    assert len({row.shuffle_key for row in rows}) == len(rows) == pytest.approx(6000, rel=0.04)
+    assert mix(1).collect() == rows
+
+
 def test_odd_rows_and_clashing_columns_pass_through(spark):
     rows = with_odd_rows([(1, "twice"), (2, "once")])
     documents = with_clashing_columns(corpus(spark, rows)).withColumn("copy", F.lit("replaced"))
