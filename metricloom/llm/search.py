@@ -7,6 +7,7 @@ of queries meets every segment in a task of bounded size, and the segments' best
 """
 
 import io
+import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -23,6 +24,7 @@ from metricloom.runtime import task_count
 _LONG = np.iinfo(np.int64)
 _POWER_ITERATIONS = 4
 _FIRST_WAVE = 4
+_QUERIES_AT_ONCE = 512
 
 
 def integer_weights(vector: str | Column, scale: int = 256) -> Column:
@@ -37,7 +39,7 @@ def top_k_search(
     k: int,
     block_size: int = 16,
     segment_size: int = 16_384,
-    batch_size: int = 512,
+    batch_size: int = 16_384,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products, or all if there are fewer: ``query_id, rank, vec_id, score``.
 
@@ -50,8 +52,11 @@ def top_k_search(
         raise ValueError("k and all sizes must be positive")
     ship_library(vectors.sparkSession)
     queries, vectors = (table.select(F.col("vec_id").cast("long"), "weights").dropna() for table in (queries, vectors))
-    index, segments = _in_parts(vectors, "segment", segment_size, lambda *rows: BlockIndex.build(*rows, block_size))
-    asked, batches = _in_parts(queries.distinct(), "batch", batch_size, lambda *rows: rows)
+    queries = queries.distinct()
+    segments = max(math.ceil(vectors.count() / segment_size), 1)
+    batches = batch_count(queries.count(), batch_size, segments, task_count(vectors.sparkSession))
+    index = _in_parts(vectors, "segment", segments, lambda *rows: BlockIndex.build(*rows, block_size))
+    asked = _in_parts(queries, "batch", batches, lambda *rows: rows)
 
     def repeated_for(parts: DataFrame, other: str, others: int) -> DataFrame:
         copies = parts.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
@@ -71,6 +76,12 @@ def top_k_search(
     return first_rows(found, ["query"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
 
+def batch_count(queries: int, batch_size: int, segments: int, tasks: int) -> int:
+    """Each batch costs one more copy of the index, so take the fewest that hold the queries and occupy the tasks."""
+    to_occupy_tasks = min(tasks / segments, queries / _QUERIES_AT_ONCE)
+    return math.ceil(max(queries / batch_size, to_occupy_tasks, 1))
+
+
 class BlockIndex(NamedTuple):
     """One segment by block: the ids, the forward index of weights, and each term's greatest and least weight.
 
@@ -95,17 +106,18 @@ class BlockIndex(NamedTuple):
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query in turn, the ids and scores of its best ``k``."""
         terms = min(queries.shape[1], self.forward.shape[2])
-        # Doubles are fast, and exact while no sum can pass 2 ** 53. Python's integers take over from there.
-        number = np.float64 if terms * _magnitude(queries) * _magnitude(self.forward) < 1 << 53 else object
+        number = _exact_type(terms * _magnitude(queries) * _magnitude(self.forward))
         queries, forward, maxima, minima = (part[..., :terms].astype(number) for part in (queries, *self[2:]))
-        bounds = _as_long(np.maximum(queries, 0) @ maxima.T + np.minimum(queries, 0) @ minima.T)
-        for query_id, query, bound in zip(query_ids, queries, bounds, strict=True):
+        for query_id, query, bound in zip(query_ids, queries, _bounds(queries, maxima, minima), strict=True):
             ids = scores = np.empty(0, np.int64)
             waiting, wave = np.argsort(bound)[::-1], _FIRST_WAVE
             while len(waiting):
                 blocks, waiting, wave = waiting[:wave], waiting[wave:], 2 * wave
-                block_ids, block_scores = self.ids[blocks], score_blocks(forward, blocks, query)
+                block_scores = score_blocks(forward, blocks, query)
                 kth = scores[-1] if len(scores) == k else _LONG.min
+                if block_scores.max() < kth:
+                    continue
+                block_ids = self.ids[blocks]
                 entering = (block_scores >= kth) & self.present[blocks] & (block_ids != query_id)
                 ids, scores = np.append(ids, block_ids[entering]), np.append(scores, block_scores[entering])
                 best = np.lexsort((ids, ~scores))[:k]
@@ -117,7 +129,20 @@ class BlockIndex(NamedTuple):
 
 def score_blocks(forward: np.ndarray, blocks: np.ndarray, query: np.ndarray) -> np.ndarray:
     """The scores of all vectors in some blocks of a forward index."""
-    return _as_long(forward[blocks] @ query)
+    return _as_long(forward.take(blocks, axis=0) @ query)
+
+
+def _bounds(queries: np.ndarray, maxima: np.ndarray, minima: np.ndarray) -> Iterator[np.ndarray]:
+    """For each query in turn, the highest score that each block's extremes allow."""
+    for first in range(0, len(queries), _QUERIES_AT_ONCE):
+        some = queries[first : first + _QUERIES_AT_ONCE]
+        yield from _as_long(np.maximum(some, 0) @ maxima.T + np.minimum(some, 0) @ minima.T)
+
+
+def _exact_type(largest_sum: int) -> type:
+    """The fastest number type that holds every integer up to ``largest_sum``; Python's own integers hold any."""
+    floats = (number for number in (np.float32, np.float64) if largest_sum < 2 << np.finfo(number).nmant)
+    return next(floats, object)
 
 
 def _as_long(scores: np.ndarray) -> np.ndarray:
@@ -141,8 +166,8 @@ def _bisection_order(points: np.ndarray, members: np.ndarray, block_size: int) -
     return np.concatenate([_bisection_order(points, half, block_size) for half in halves])
 
 
-def _in_parts(rows: DataFrame, name: str, size: int, prepare: Callable[..., tuple]) -> tuple[DataFrame, int]:
-    """Deal rows into numbered parts of about ``size``, and store each as one row of prepared arrays."""
+def _in_parts(rows: DataFrame, name: str, parts: int, prepare: Callable[..., tuple]) -> DataFrame:
+    """Deal rows evenly into numbered parts, and store each as one row of prepared arrays."""
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
@@ -154,8 +179,7 @@ def _in_parts(rows: DataFrame, name: str, size: int, prepare: Callable[..., tupl
             number = pa.array([TaskContext.get().partitionId()], pa.int32())
             yield pa.record_batch({name: number, f"{name}_arrays": [packed.getvalue()]})
 
-    parts = max(-(-rows.count() // size), 1)
-    return stored(rows.repartition(parts).mapInArrow(pack, f"{name} int, {name}_arrays binary"), name), parts
+    return stored(rows.repartition(parts).mapInArrow(pack, f"{name} int, {name}_arrays binary"), name)
 
 
 def _unpacked(packed: bytes) -> list[np.ndarray]:

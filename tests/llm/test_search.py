@@ -3,9 +3,10 @@
 import math
 
 import numpy as np
+import pytest
 
 from metricloom.llm import search
-from metricloom.llm.search import BlockIndex, integer_weights, top_k_search
+from metricloom.llm.search import BlockIndex, batch_count, integer_weights, top_k_search
 from metricloom.runtime import literal_table
 from tests.llm.corpora import with_clashing_columns
 
@@ -45,6 +46,25 @@ def test_huge_weights_stay_exact_and_fewer_than_k_are_all_returned(spark):
     assert sorted(top_k_search(table, table, 5).collect()) == searched_by_hand(vectors, vectors, 5)
 
 
+@pytest.mark.parametrize("large", [2895, 4097, 2**26 - 1, 2**27 + 1])
+def test_scores_one_apart_stay_apart_around_the_limits_of_each_float_type(large):
+    weights = np.array([[large, last] for last in range(40)])
+    ((ids, scores),) = BlockIndex.build(np.arange(40), weights, 4).search(np.array([-1]), np.array([[large, 1]]), 3)
+    assert ids.tolist() == [39, 38, 37] and scores.tolist() == [large * large + last for last in (39, 38, 37)]
+
+
+def test_a_large_batch_is_answered_in_full():
+    weights = np.random.default_rng(0).integers(-50, 50, size=(1100, 3))
+    answers = BlockIndex.build(np.arange(100), weights[:100], 8).search(np.full(1100, -1), weights, 1)
+    assert [scores[0] for _, scores in answers] == (weights @ weights[:100].T).max(axis=1).tolist()
+
+
+def test_the_index_is_copied_only_for_full_batches_or_idle_tasks():
+    assert batch_count(1_000_000, 10_000, segments=3000, tasks=2000) == 100
+    assert batch_count(8000, 10_000, segments=25, tasks=100) == 4
+    assert batch_count(200, 10_000, segments=1, tasks=100) == batch_count(0, 10_000, segments=1, tasks=100) == 1
+
+
 def test_most_blocks_of_clustered_vectors_are_never_scored(monkeypatch):
     draw = np.random.default_rng(0)
     centres = draw.integers(-100, 100, size=(40, 16))
