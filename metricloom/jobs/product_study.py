@@ -1,6 +1,6 @@
 """The product study: audience, installs, retention, the funnel and the best channel, from the tracker log."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.numbers import ratio
@@ -9,6 +9,7 @@ from metricloom.operators.acquisition import INSTALL_FUNNEL, first_installs, in_
 from metricloom.operators.cohorts import retention_by_age
 from metricloom.operators.funnels import follow_steps, funnel_conversion
 from metricloom.operators.grids import complete
+from metricloom.operators.ranking import with_row_number
 from metricloom.runtime import materialize
 from metricloom.sources.files import read_table
 from metricloom.sources.tables import publish, publish_all
@@ -43,13 +44,12 @@ def study_product(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
 
 
 def _rank_channels_by_month(users: DataFrame) -> DataFrame:
-    best_first = Window.partitionBy("month").orderBy(F.desc("conversion"), F.desc("installs"), "channel")
-    return (
+    channels = (
         users.groupBy("month", "channel")
         .agg(F.count("*").alias("installs"), F.count("purchase_ts").alias("bought"))
         .withColumn("conversion", ratio("bought", "installs"))
-        .withColumn("channel_rank", F.row_number().over(best_first))
     )
+    return with_row_number(channels, "channel_rank", [F.desc("conversion"), F.desc("installs"), "channel"], ["month"])
 
 
 def _overview(audience: DataFrame, cohorts: DataFrame, funnel: DataFrame, channels: DataFrame) -> DataFrame:

@@ -75,6 +75,20 @@ def with_dense_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     return spread_join(rows, ranks, [value], "left").select(*rows.columns, name)
 
 
+def with_row_number(rows: DataFrame, name: str, order: Sequence[str | Column], by: Sequence[str] = ()) -> DataFrame:
+    """Add as ``name`` each row's place in its group's ``order``, from 1; null groups are groups too.
+
+    Unlike the ranks by value, the order may have several columns of any type. Spark cuts it into ranges.
+    """
+    ranged = rows.repartitionByRange(task_count(rows.sparkSession), *by, *order)
+    ranged = materialize(ranged.withColumns({"_group": F.struct(F.lit(0), *by), "_range": F.spark_partition_id()}))
+    part = ["_group", "_range"]
+    ahead = F.sum("count").over(Window.partitionBy("_group").orderBy("_range")) - F.col("count")
+    offsets = ranged.groupBy(part).count().select(*part, ahead.alias("_ahead"))
+    place = F.col("_ahead") + F.row_number().over(Window.partitionBy(part).orderBy(*order))
+    return ranged.join(offsets, part).select(*rows.columns, place.alias(name))
+
+
 def make_monotone(ranks: DataFrame, value: str, raised: str, lowered: str) -> DataFrame:
     """Make two columns of ungrouped ``value_ranks`` non-decreasing in ``value``.
 
