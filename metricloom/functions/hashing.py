@@ -1,12 +1,26 @@
-"""The hash behind every split of users. Any system with MD5 can reproduce it."""
+"""Hashes that split users into groups and that tell whether rows have changed."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from metricloom.functions import ColumnOrName, as_column
+from metricloom.functions.numbers import add_up, total
+
+# Hashes are summed in parts of so many bits, which a long holds for trillions of rows and adds faster than a decimal.
+_PART_BITS = 21
 
 
 def split_hash(salt: ColumnOrName, unit: ColumnOrName) -> Column:
-    """The first eight hex digits of the MD5 of ``'<salt>:<unit>'``, as an unsigned integer."""
+    """The first eight hex digits of the MD5 of ``'<salt>:<unit>'``, as an unsigned integer; any system can redo it."""
     digest = F.md5(F.concat(salt, F.lit(":"), as_column(unit).cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
+def fingerprint(*columns: str) -> Column:
+    """Aggregate: the sum of the rows' 63-bit hashes, which all but surely changes when a row comes, goes or changes.
+
+    It does not depend on the rows' order, and the fingerprints of several groups add up to that of their union.
+    """
+    row = F.xxhash64(*columns, *map(F.isnull, columns))
+    parts = {shift: F.shiftright(row, shift).bitwiseAND((1 << _PART_BITS) - 1) for shift in range(0, 63, _PART_BITS)}
+    return add_up(total(part).cast("decimal(38, 0)") * (1 << shift) for shift, part in parts.items())

@@ -30,6 +30,17 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def cuts_passed(value: ColumnOrName, cuts: Sequence, data_type: str = "bigint") -> Column:
+    """How many of the ascending ``cuts`` are at most ``value``, found by bisection."""
+    table = constant(list(cuts), f"array<{data_type}>")
+    strides = constant([1 << power for power in reversed(range(len(cuts).bit_length()))], "array<int>")
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(table, passed + stride - 1) <= as_column(value), passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
 def add_up(terms: Iterable[Column]) -> Column:
     """The sum of several expressions of one row."""
     return reduce(add, terms)

@@ -44,9 +44,28 @@ def instant(moment: Moment) -> Column:
     return F.lit(as_datetime(moment).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def is_one_of(day: ColumnOrName, days: Iterable[date]) -> Column:
-    """Whether a date is among ``days``, which may be of any year, as wrong clocks produce them."""
-    return as_column(day).isin([F.lit(one.isoformat()).cast("date") for one in days])
+def monday_of(day: date) -> date:
+    """The first date of the week that holds a day."""
+    return day - day.weekday() * DAY
+
+
+def days_of_span(start: Moment, end: Moment) -> set[date]:
+    """The dates that ``[start, end)`` reaches into."""
+    start, end = as_datetime(start), as_datetime(end)
+    ordinals = range(start.toordinal(), (end - MICROSECOND).toordinal() + 1) if start < end else ()
+    return set(map(date.fromordinal, ordinals))
+
+
+def days_around(days: Iterable[date], offsets: range) -> set[date]:
+    """The dates so many days from any of ``days``. Wrong clocks can put those at the very ends of the calendar."""
+    ordinals = {day.toordinal() + offset for day in days for offset in offsets}
+    return {date.fromordinal(ordinal) for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()}
+
+
+def is_one_of(column: str, days: Iterable[date]) -> Column:
+    """Whether a date or time falls on one of ``days``, which may be of any year, as wrong clocks produce them."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"CAST(`{column}` AS DATE) IN ({listed})") if listed else F.lit(False)
 
 
 def in_span(ts: ColumnOrName, start: Moment | None = None, end: Moment | None = None) -> Column:

@@ -1,69 +1,77 @@
 """The scheduled alert systems, for the app as a whole and for each slice of its users.
 
 A run stores the series with their bounds, keeps a table with one row per incident, and posts each incident
-once. An incident that goes on is extended, and one that late rows explain away is withdrawn. Only the new
-buckets and those that late rows fall in are counted. Keep ``start`` and the other settings the same from run
-to run, and never let ``as_of`` lie in the future.
+once. An incident that goes on is extended, and one that late rows explain away is withdrawn. After any sequence
+of runs the tables equal those of the last run alone, yet a run counts only the new buckets and the days whose rows
+have changed, and judges only from the first of them on. Never let ``as_of`` lie in the future.
 """
 
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+from collections.abc import Collection, Sequence
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from metricloom.functions.numbers import constant
 from metricloom.functions.periods import (
+    DAY,
     HOUR,
+    MICROSECOND,
     QUARTER_HOUR,
     Moment,
     as_datetime,
-    bucket_number,
     day_of,
+    days_of_span,
     floor_moment,
     in_span,
+    monday_of,
+    period_start,
 )
 from metricloom.operators.activity import activity_log
 from metricloom.operators.anomalies import Detector, SeasonalBand, SigmaBand, alert_runs, alert_text, detect
 from metricloom.operators.reports import number_text
 from metricloom.operators.series import EVERYONE, SLICE, build_series, fill_series, slice_counts
+from metricloom.operators.users import profiles_of
 from metricloom.runtime import materialize
-from metricloom.sources.files import period_filter
+from metricloom.sources.changes import InputChanges
 from metricloom.sources.keyed_table import DELETED, KeyedTable
-from metricloom.sources.outbox import post, read_outbox
+from metricloom.sources.logs import EventLog, Log, activity_logs
+from metricloom.sources.outbox import outbox_table, post
 from metricloom.sources.schemas import check_table
-from metricloom.sources.tables import publish, read_stored
+from metricloom.sources.tables import DailyTable, distinct_days
+from metricloom.sources.versions import Manifest
 
 WATCHED_METRICS = ("feed_users", "views", "likes", "ctr", "messages", "senders")
 WATCHED_COUNTS = ("feed_users", "views", "likes", "messages")
 
+_SLICE_SCHEMA = "dimension string, dimension_value string"
 _POINT_SCHEMA = "metric string, bucket timestamp_ntz"
+_RUN_SCHEMA = "metric string, run_start timestamp_ntz, run_end timestamp_ntz, direction string"
+_ALERT_SCHEMA = f"{_RUN_SCHEMA}, max_deviation double, message string"
+_SLICE_ALERT_SCHEMA = f"{_SLICE_SCHEMA}, {_RUN_SCHEMA}, value bigint, expected double, app_wide boolean, message string"
 
 
 def raise_alerts(
-    feed: DataFrame,
-    messages: DataFrame,
-    start: Moment,
-    as_of: Moment,
-    output: str,
-    outbox: str,
-    detector: Detector = SigmaBand(),
+    feed: Log, messages: Log, start: Moment, as_of: Moment, output: str, outbox: str, detector: Detector = SigmaBand()
 ) -> DataFrame:
     """Judge the app's whole hours from ``start`` to ``as_of``; write ``alert_series`` and return all ``alerts``."""
-    logs = check_table(feed, "feed_actions"), check_table(messages, "messages")
-    stored = read_stored(feed.sparkSession, f"{output}/alert_series", f"{_POINT_SCHEMA}, value double")
-    stale = _StaleBuckets.of(stored, logs, HOUR, start, as_of)
-    recounted = build_series(stale.activity(logs), WATCHED_METRICS, HOUR, start, as_of)
-    judged = publish(detect(stale.replace(stored, recounted), detector), output, "alert_series")
-    runs = alert_runs(judged, HOUR).withColumn("message", _message())
-    found = runs.select("metric", "run_start", "run_end", "direction", "max_deviation", "message")
-    return _record(found, ["metric"], start, "alert", f"{output}/alerts", outbox)
+    logs = activity_logs(feed, messages)
+    chart = _Chart(f"{output}/alert_series", f"{_POINT_SCHEMA}, value double", logs, None, HOUR, start, as_of, detector)
+    alerts = KeyedTable(chart.spark, f"{output}/alerts", _ALERT_SCHEMA, ["metric", "run_start"])
+    with chart.rewriting(chart.stale_days):
+        if chart.stale_days:
+            recounted = build_series(chart.stale_activity(), WATCHED_METRICS, HOUR, start, as_of)
+            judged = chart.judge(chart.with_recounted(recounted), min(chart.stale_days))
+            _record(alert_runs(judged, HOUR).withColumn("message", _message()), alerts, start, "alert", outbox)
+    return alerts.read()
 
 
 def raise_slice_alerts(
-    feed: DataFrame,
-    messages: DataFrame,
+    feed: Log,
+    messages: Log,
     users: DataFrame,
     start: Moment,
     as_of: Moment,
@@ -75,89 +83,149 @@ def raise_slice_alerts(
 ) -> DataFrame:
     """Judge each value of each profile dimension and the whole app; write ``slice_series``, return ``slice_alerts``.
 
-    An alert is ``app_wide`` if the whole app's metric left its range the same way when the alert began.
+    An alert is ``app_wide`` if the whole app's metric left its range the same way when the alert began. When a
+    profile comes, goes or changes, its user's earlier activity moves to the slices that they are in now.
     """
-    logs = check_table(feed, "feed_actions"), check_table(messages, "messages")
-    users, keys = check_table(users, "app_users"), [*SLICE, "metric"]
-    schema = f"dimension string, dimension_value string, {_POINT_SCHEMA}, value bigint"
-    stored = read_stored(feed.sparkSession, f"{output}/slice_series", schema)
-    stale = _StaleBuckets.of(stored, logs, step, start, as_of)
-    recounted = slice_counts(stale.activity(logs), users, WATCHED_COUNTS, [*dimensions, EVERYONE], step)
-    series = fill_series(stale.replace(stored, recounted), step, start, as_of)
-    judged = publish(detect(series, detector, keys), output, "slice_series")
+    logs, profiles = activity_logs(feed, messages), profiles_of(check_table(users, "app_users"), dimensions)
+    schema = f"{_SLICE_SCHEMA}, {_POINT_SCHEMA}, value bigint"
+    chart = _Chart(f"{output}/slice_series", schema, logs, profiles, step, start, as_of, detector)
+    alerts = KeyedTable(chart.spark, f"{output}/slice_alerts", _SLICE_ALERT_SCHEMA, [*chart.keys, "run_start"])
+
+    moves, days = None, set(chart.stale_days)
+    if chart.changes.users:
+        moves = materialize(_moves_between_slices(chart, dimensions))
+        days.update(distinct_days(moves.select(day_of("bucket").alias("day"))))
+    with chart.rewriting(days):
+        if days:
+            recounted = slice_counts(chart.stale_activity(), profiles, WATCHED_COUNTS, [*dimensions, EVERYONE], step)
+            counts = chart.with_recounted(recounted)
+            if moves is not None:
+                counts = counts.unionByName(moves).groupBy(*chart.keys, "bucket").agg(F.sum("value").alias("value"))
+            judged = chart.judge(fill_series(counts, step, chart.baseline_start(min(days)), as_of), min(days))
+            _record(_slice_runs(judged, step, chart.keys), alerts, start, "slice_alert", outbox)
+    return alerts.read()
+
+
+class _Chart:
+    """A job's stored series, kept by ``week``, and the ``stale_days`` whose buckets must be counted from the logs."""
+
+    def __init__(
+        self,
+        path: str,
+        schema: str,
+        logs: Sequence[EventLog],
+        profiles: DataFrame | None,
+        step: timedelta,
+        start: Moment,
+        as_of: Moment,
+        detector: Detector,
+    ):
+        self.spark, self.logs, self.step, self._detector = logs[0].rows.sparkSession, logs, step, detector
+        self.start, self.end = as_datetime(start), max(floor_moment(as_of, step), as_datetime(start))
+        self._table = DailyTable(self.spark, path, StructType.fromDDL(f"{schema}, week date"), "week", summary=True)
+        self.keys = [name for name in self._table.schema.names if name not in ("bucket", "value", "week")]
+
+        settings = self.start, step, detector, profiles is not None and profiles.columns
+        self.changes = InputChanges(self.spark, path, logs, profiles, settings)
+        counted_until = datetime.fromisoformat(self.changes.progress or self.start.isoformat())
+        self.stale_days = self.changes.days & days_of_span(self.start, self.end + MICROSECOND)
+        self.stale_days |= days_of_span(*sorted([counted_until, self.end]))
+        if self.changes.everything:
+            self.stale_days.add(self.start.date())
+
+    def rewriting(self, days: Collection[date]):
+        return self.changes.rewriting(days, progress=self.end.isoformat())
+
+    def is_stale(self) -> Column:
+        """Whether a ``bucket`` reaches into a stale day."""
+        reach = F.sequence(day_of("bucket"), day_of(F.col("bucket") + F.lit(self.step - MICROSECOND)))
+        return F.arrays_overlap(reach, constant(sorted(day.isoformat() for day in self.stale_days), "array<date>"))
+
+    def stale_activity(self) -> DataFrame:
+        """All rows of the stale buckets."""
+        days = set()
+        for midnight in map(as_datetime, self.stale_days):
+            first, last = (floor_moment(moment, self.step) for moment in (midnight, midnight + DAY - MICROSECOND))
+            days |= days_of_span(first, last + self.step)
+        return activity_log(*(log.on_days(days) for log in self.logs))
+
+    def with_recounted(self, recounted: DataFrame) -> DataFrame:
+        """The stored values, with ``recounted`` ones in place of the stale."""
+        stored = self._table.read([] if self.changes.everything else None).drop("week")
+        return stored.where(~self.is_stale()).unionByName(recounted.where(self.is_stale()))
+
+    def baseline_start(self, day: date) -> datetime:
+        """The first bucket that the verdicts from the week of ``day`` on depend on."""
+        return max(floor_moment(monday_of(day), self.step) - self._detector.reach(self.step), self.start)
+
+    def judge(self, series: DataFrame, day: date) -> DataFrame:
+        """Judge and store the gap-free series from the week of ``day`` on; return all that are stored."""
+        needed = series.where(in_span("bucket", self.baseline_start(day), self.end))
+        judged = detect(needed, self._detector, self.keys).withColumn("week", period_start("bucket", "week"))
+        table, since = replace(self._table, schema=judged.schema), monday_of(day)
+        rewritten = judged.where(in_span("bucket", since))
+        table.replace_range(rewritten, date.min if self.changes.everything else since, date.max)
+        return table.read()
+
+
+def _moves_between_slices(chart: _Chart, dimensions: Sequence[str]) -> DataFrame:
+    """What the users with changed profiles add to their new slices, and negatively to their old ones.
+
+    A user is in one slice of each dimension, so even distinct counts can be corrected without anyone else's rows.
+    """
+    everyone = activity_log(*(log.between(chart.start, chart.end) for log in chart.logs))
+    theirs = materialize(chart.changes.users.pick(everyone))
+    before, after = (
+        slice_counts(theirs, profiles, WATCHED_COUNTS, dimensions, chart.step)
+        for profiles in (chart.changes.profiles_before(), chart.changes.profiles_after())
+    )
+    return after.unionByName(before.withColumn("value", -F.col("value"))).where(~chart.is_stale())
+
 
+def _slice_runs(judged: DataFrame, step: timedelta, keys: Sequence[str]) -> DataFrame:
     whole_app = judged.where(F.col("is_anomaly") & (F.col("dimension") == EVERYONE))
     whole_app = whole_app.selectExpr("metric", "bucket AS run_start", "direction", "true AS app_wide")
     runs = alert_runs(judged, step, keys).join(whole_app, ["metric", "run_start", "direction"], "left")
     reach = F.when(F.col("app_wide"), "like the whole app").otherwise("unlike the whole app")
-    message = F.format_string("%s %s, %s: %s", *SLICE, reach, _message()).alias("message")
-    found = runs.select(*keys, "run_start", "run_end", "direction", "value", "expected", "app_wide", message)
-    return _record(found.fillna({"app_wide": False}), keys, start, "slice_alert", f"{output}/slice_alerts", outbox)
-
-
-@dataclass(frozen=True)
-class _StaleBuckets:
-    """The buckets of ``[start, end)`` to be counted: all from ``counted_until`` on, and the ``late`` ones by number."""
-
-    step: timedelta
-    start: datetime
-    end: datetime
-    counted_until: datetime
-    late: list[int]
-
-    @classmethod
-    def of(cls, stored: DataFrame, logs: Sequence[DataFrame], step: timedelta, start: Moment, as_of: Moment):
-        start, end = as_datetime(start), floor_moment(as_of, step)
-        counted = stored.where(in_span("bucket", start, end))
-        buckets, last = counted.agg(F.count_distinct("bucket"), F.max("bucket")).first()
-        if not buckets or last + step != start + buckets * step:
-            return cls(step, start, end, start, [])
-        received_since = (period_filter(log, start=last + step, time="received_at") for log in logs)
-        late = activity_log(*(period_filter(log, start, last + step) for log in received_since))
-        numbers = late.select(bucket_number("ts", start, step)).distinct().collect()
-        return cls(step, start, end, last + step, sorted(number for (number,) in numbers))
-
-    def activity(self, logs: Sequence[DataFrame]) -> DataFrame:
-        earliest = self.start + self.late[0] * self.step if self.late else self.counted_until
-        return activity_log(*(period_filter(log, earliest, self.end) for log in logs)).where(self._holds("ts"))
-
-    def replace(self, stored: DataFrame, recounted: DataFrame) -> DataFrame:
-        settled = stored.where(in_span("bucket", self.start, self.end) & ~self._holds("bucket"))
-        return settled.unionByName(recounted.where(self._holds("bucket")))
-
-    def _holds(self, time: str) -> Column:
-        return in_span(time, self.counted_until) | bucket_number(time, self.start, self.step).isin(self.late)
+    message = F.format_string("%s %s, %s: %s", *SLICE, reach, _message())
+    return runs.withColumn("message", message).fillna({"app_wide": False})
 
 
 def _message() -> Column:
     return F.concat(alert_text(), F.lit("; largest deviation "), number_text("max_deviation"))
 
 
-def _record(found: DataFrame, series: Sequence[str], start: Moment, kind: str, path: str, outbox: str) -> DataFrame:
-    """Post the new incidents among those ``found``, make the stored ones since ``start`` equal them, and return all.
+def _record(found: DataFrame, alerts: KeyedTable, start: Moment, kind: str, outbox: str) -> None:
+    """Post the new incidents among those ``found``, and make the stored ones since ``start`` equal them.
 
     Late rows can move an incident's start or end. So a run is not new if it overlaps one of its series and
     direction that was posted or stored before. Posting comes first, so that all stored runs have been posted.
     """
-    spark, key, span = found.sparkSession, [*series, "run_start"], [*series, "direction", "run_start", "run_end"]
-    table = KeyedTable(spark, path, _declaration(found), key)
-    found, known = materialize(found), materialize(table.read().where(in_span("run_start", start)))
-
-    posted = read_outbox(spark, outbox, _declaration(found.select(*span))).where(F.col("kind") == kind)
-    told = known.select(*span).union(posted.select(*span)).select(F.struct("*").alias("told"))
-    alike = [F.col(name) == F.col(f"told.{name}") for name in (*series, "direction")]
-    new = found.join(told, [*alike, F.expr("run_start < told.run_end AND told.run_start < run_end")], "left_anti")
-    heading = F.lit(kind).alias("kind"), day_of("run_start").alias("period")
-    notices = new.select(*heading, *span, F.col("message").alias("body"))
-    post(notices, outbox, ["kind", *key, "direction"])
-
-    details = F.struct(*(name for name in found.columns if name not in key))
-    before, after = known.select(*key, details.alias("before")), found.select(*key, details.alias("after"))
-    changes = materialize(before.join(after, key, "full").where("before IS DISTINCT FROM after"))
-    if not changes.isEmpty():
-        table.upsert(f"run-{uuid.uuid4().hex}", changes.select(*key, "after.*", F.isnull("after").alias(DELETED)))
-    return table.read()
-
-
-def _declaration(rows: DataFrame) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+    key, (*series, _) = list(alerts.key), alerts.key
+    span = [*series, "direction", "run_start", "run_end"]
+    details = F.struct(*(name for name in alerts.columns if name not in key))
+    before = alerts.read().where(in_span("run_start", start)).select(*key, details.alias("before"))
+    changes = before.join(found.select(*key, details.alias("after")), key, "full")
+    changes = materialize(changes.where("before IS DISTINCT FROM after"))
+    if not (days := changes.select(day_of("run_start"), day_of("after.run_end")).distinct().collect()):
+        return
+
+    if spans := [(first, last) for first, last in days if last]:
+        former, current = (changes.dropna(subset=side).select(*key, f"{side}.*") for side in ("before", "after"))
+        columns = ", ".join(" ".join(column) for column in current.select(*span).dtypes)
+        posted = _posted_around(spans, alerts, outbox_table(alerts.spark, outbox, columns)).where(F.col("kind") == kind)
+        told = former.select(*span).union(posted.select(*span)).select(F.struct("*").alias("told"))
+        alike = [F.col(name) == F.col(f"told.{name}") for name in (*series, "direction")]
+        new = current.join(told, [*alike, F.expr("run_start < told.run_end AND told.run_start < run_end")], "left_anti")
+        heading = F.lit(kind).alias("kind"), day_of("run_start").alias("period")
+        notices = new.select(*heading, *span, F.col("message").alias("body"))
+        post(notices, outbox, ["kind", *key, "direction"], {first for first, _ in spans})
+    alerts.upsert(f"run-{uuid.uuid4().hex}", changes.select(*key, "after.*", F.isnull("after").alias(DELETED)))
+
+
+def _posted_around(spans: Sequence[tuple[date, date]], alerts: KeyedTable, outbox: DailyTable) -> DataFrame:
+    """The messages that can overlap runs with these first and last days, given the longest run there has been."""
+    record = Manifest(alerts.spark, f"{alerts.path}_longest")
+    longest = max(record.read().get("days", 0), *((last - first).days for first, last in spans))
+    record.commit({"days": longest})
+    return outbox.read(set().union(*(days_of_span(first - longest * DAY, last + DAY) for first, last in spans)))

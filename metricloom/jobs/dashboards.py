@@ -1,114 +1,116 @@
-"""The dashboard's weekly and daily pages. A refresh rewrites only the periods that new arrivals can change.
+"""The dashboard's weekly and daily pages. A refresh rewrites only the periods that changed inputs can affect.
 
-Periods are replaced whole when their write has succeeded, and a refresh counts as done only after that. So
-readers keep the previous figures if it fails, and the next one does its work again.
+A page's periods are replaced in one commit, and a refresh counts as done only after that. So readers keep the
+previous figures if it fails, and the next one does its work again.
 """
 
-from collections.abc import Collection, Sequence
+import uuid
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metricloom.functions.periods import MICROSECOND, Moment, day_of, is_one_of, period_start
-from metricloom.operators.activity import activity_log, kpi_cube
+from metricloom.functions.periods import MICROSECOND, Moment, day_of, days_around, is_one_of, monday_of
+from metricloom.operators.activity import CUBE_COUNTS, activity_log, kpi_cube, user_periods
 from metricloom.operators.audience import daily_audience
 from metricloom.operators.joins import IdSet
-from metricloom.runtime import literal_table, materialize
-from metricloom.sources.files import days_filter, period_filter
+from metricloom.operators.users import profiles_of
+from metricloom.runtime import materialize
+from metricloom.sources.changes import InputChanges
+from metricloom.sources.files import period_filter
 from metricloom.sources.keyed_table import KeyedTable
+from metricloom.sources.logs import EventLog, Log, activity_logs
 from metricloom.sources.schemas import check_table
-from metricloom.sources.tables import DailyTable, distinct_days, publish, read_stored
+from metricloom.sources.tables import DailyTable, distinct_days
 
-_PROGRESS_SCHEMA = "last_arrival timestamp_ntz, log_rows bigint, profiles bigint"
+_USER_WEEK_SCHEMA = ", ".join(["week date", *(f"{name} bigint" for name in ("user_id", *CUBE_COUNTS))])
 _DAILY_PAGE_SCHEMA = (
     "day date, age_band string, active_users bigint, new_users bigint, retained_users bigint, users_7d bigint, "
     "views bigint, likes bigint, ctr double, messages bigint"
 )
-_TIME_LABEL = "%Y%m%dT%H%M%S.%f"
 
 
 def refresh_dashboard(
-    feed: DataFrame,
-    messages: DataFrame,
-    users: DataFrame,
-    output: str,
-    dimensions: Sequence[str] = ("gender", "os", "region"),
+    feed: Log, messages: Log, users: DataFrame, output: str, dimensions: Sequence[str] = ("gender", "os", "region")
 ) -> DataFrame:
     """Make ``dashboard`` hold the weekly key metrics of the whole logs for every combination of ``dimensions``.
 
-    Only the weeks with rows received since the last refresh are recounted. All are, if the profiles have
-    changed or the logs have otherwise lost or gained rows.
+    The logs are recounted only for the weeks in which a row came, went or changed, into each user's figures in
+    ``user_weeks``. The page is rebuilt from those, for the same weeks and for those in which a user with a changed
+    profile was active. So a new profile never takes a pass over the logs, and an idle user's rewrites nothing.
     """
-    spark = feed.sparkSession
-    logs = check_table(feed, "feed_actions"), check_table(messages, "messages")
-    users = check_table(users, "app_users")
-    before = read_stored(spark, f"{output}/dashboard_progress", _PROGRESS_SCHEMA).first()
-    since = before and before.last_arrival and before.last_arrival + MICROSECOND
-    weeks = _arrivals(logs, since, None).groupBy(period_start("ts", "week").alias("week"))
-    weeks = weeks.agg(F.count("*").alias("rows"), F.max("received_at").alias("last_arrival")).collect()
-    log_rows = _arrivals(logs, None, None).count()
-    (profiles,) = users.agg(F.bit_xor(F.xxhash64(F.to_json(F.struct("user_id", *dimensions))))).first()
-
-    only_grown = since and (before.log_rows + sum(week.rows for week in weeks), before.profiles) == (log_rows, profiles)
-    if only_grown:
-        logs = [days_filter(log, _days_around([week.week for week in weeks], range(7))) for log in logs]
-    cube = kpi_cube(activity_log(*logs), users, dimensions)
-    table = DailyTable(spark, f"{output}/dashboard", cube.schema, "week", summary=True)
-    if not only_grown:
-        table.replace_range(cube, date.min, date.max)
-    elif weeks:
-        table.replace_days(cube)
-    progress = max((week.last_arrival for week in weeks), default=before and before.last_arrival), log_rows, profiles
-    if progress != before:
-        publish(literal_table(spark, [progress], _PROGRESS_SCHEMA), output, "dashboard_progress")
-    return table.read()
+    spark, logs = users.sparkSession, activity_logs(feed, messages)
+    profiles = profiles_of(check_table(users, "app_users"), dimensions)
+    changes = InputChanges(spark, f"{output}/dashboard", logs, profiles, list(dimensions))
+    activity = DailyTable(spark, f"{output}/user_weeks", StructType.fromDDL(_USER_WEEK_SCHEMA), "week", keep=0)
+    schema = kpi_cube(activity.read([]), profiles, dimensions).schema
+    page = DailyTable(spark, f"{output}/dashboard", schema, "week", summary=True)
+
+    recounted = set(map(monday_of, changes.days))
+    weeks = recounted.union(distinct_days(changes.users.pick(activity.read()), "week") if changes.users else ())
+    with changes.rewriting(weeks):
+        if recounted:
+            rows = (log.rows if changes.everything else log.on_days(days_around(recounted, range(7))) for log in logs)
+            activity.replace_days(user_periods(activity_log(*rows), "week"), recounted)
+        if weeks:
+            page.replace_days(kpi_cube(activity.read(weeks), profiles, dimensions), weeks)
+    return page.read()
 
 
 def refresh_daily_page(
-    feed: DataFrame,
-    messages: DataFrame,
-    users: DataFrame,
-    output: str,
-    since: Moment | None = None,
-    until: Moment | None = None,
+    feed: Log, messages: Log, users: DataFrame, output: str, since: Moment | None = None, until: Moment | None = None
 ) -> DataFrame:
     """Bring ``daily_page``, the ``daily_audience`` by age band, up to date with the rows received in a span.
 
     Spans must follow each other without gaps, and may be repeated. A new row changes its own day, the six
-    after it, and the day on which its user had seemed to be new. ``first_days`` remembers those for all users.
+    after it, and the day on which its user had seemed to be new; ``first_days`` remembers those for all users.
+    A user whose age band has changed is moved on all their earlier days too.
     """
-    spark = feed.sparkSession
-    logs = check_table(feed, "feed_actions"), check_table(messages, "messages")
-    users = check_table(users, "app_users")
+    spark, logs = users.sparkSession, activity_logs(feed, messages)
+    profiles = profiles_of(check_table(users, "app_users"), ["age_band"])
+    changes = InputChanges(spark, f"{output}/daily_page", [], profiles, profiles.columns)
     table = DailyTable(spark, f"{output}/daily_page", StructType.fromDDL(_DAILY_PAGE_SCHEMA), summary=True)
-    first_days = KeyedTable(spark, f"{output}/first_days", "user_id bigint, day date", ["user_id"])
-    arrived = _arrivals(logs, since, until).withColumn("day", day_of("ts"))
-    last_arrival, touched = arrived.agg(F.max("received_at"), F.collect_set("day")).first()
-    if not touched or any(last_arrival <= datetime.strptime(label, _TIME_LABEL) for label in first_days.applied()):
-        return table.read()
+    first_days = KeyedTable(spark, f"{output}/first_days", "user_id bigint, day date", ["user_id"], indexed=True)
 
-    earliest = materialize(arrived.dropna(subset="user_id").groupBy("user_id").agg(F.min("day").alias("day")))
-    former = first_days.read(IdSet(earliest, "user_id").pick).withColumnRenamed("day", "former_day")
-    moved = materialize(earliest.join(former, "user_id", "left").where("former_day IS NULL OR day < former_day"))
-    days = _days_around(touched, range(7)) | {*distinct_days(moved.dropna(), "former_day")}
-
-    known = (period_filter(log, end=until, time="received_at") for log in logs)
-    log = activity_log(*(days_filter(log, _days_around(days, range(-6, 1))) for log in known))
-    unmoved = first_days.read().where(is_one_of("day", days)).join(moved, "user_id", "left_anti")
-    page = daily_audience(log, unmoved.unionByName(moved.drop("former_day")), users, "age_band")
-    table.replace_days(page.where(is_one_of("day", days)))
-    first_days.upsert(last_arrival.strftime(_TIME_LABEL), moved)
+    counted_until = datetime.fromisoformat(changes.progress) if changes.progress else datetime.min
+    arrived = _arrivals(logs, since, until)
+    last_arrival, touched = arrived.agg(F.max("received_at"), F.collect_set("day")).first()
+    if touched and last_arrival >= counted_until:
+        known_until, newcomers = last_arrival + MICROSECOND, _earlier_first_days(arrived, first_days)
+        days = days_around(touched, range(7)).union(distinct_days(newcomers.dropna(), "former_day"))
+    else:
+        known_until, newcomers, days = counted_until, None, set()
+    if changes.users:
+        days |= days_around(distinct_days(changes.users.pick(_arrivals(logs, None, counted_until))), range(7))
+    days |= changes.days
+
+    with changes.rewriting(days, known_until.isoformat()):
+        if newcomers is not None:
+            first_days.upsert(f"run-{uuid.uuid4().hex}", newcomers)
+        if days:
+            table.replace_days(_daily_page(logs, known_until, first_days.read(), profiles, days), days)
     return table.read()
 
 
-def _arrivals(logs: Sequence[DataFrame], since: Moment | None, until: Moment | None) -> DataFrame:
-    feed, messages = (period_filter(log, since, until, "received_at") for log in logs)
-    return feed.select("user_id", "ts", "received_at").union(messages.select("sender_id", "ts", "received_at"))
+def _arrivals(logs: Sequence[EventLog], since: Moment | None, until: Moment | None) -> DataFrame:
+    feed, messages = (log.between(since, until, "received_at") for log in logs)
+    times = day_of("ts").alias("day"), "received_at"
+    return feed.select("user_id", *times).union(messages.select("sender_id", *times))
 
 
-def _days_around(days: Collection[date], offsets: range) -> set[date]:
-    """The dates so many days from any of ``days``. Wrong clocks can put those at the very ends of the calendar."""
-    ordinals = {day.toordinal() + offset for day in days for offset in offsets}
-    return {date.fromordinal(ordinal) for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()}
+def _earlier_first_days(arrived: DataFrame, first_days: KeyedTable) -> DataFrame:
+    """The users whom the arrivals show active before their ``former_day``, if they had one, with that ``day``."""
+    earliest = materialize(arrived.dropna(subset="user_id").groupBy("user_id").agg(F.min("day").alias("day")))
+    former = first_days.look_up(IdSet(earliest, "user_id")).withColumnRenamed("day", "former_day")
+    return materialize(earliest.join(former, "user_id", "left").where("former_day IS NULL OR day < former_day"))
+
+
+def _daily_page(
+    logs: Sequence[EventLog], known_until: datetime, first_days: DataFrame, profiles: DataFrame, days: set[date]
+) -> DataFrame:
+    with_week_before = (log.on_days(days_around(days, range(-6, 1))) for log in logs)
+    known = activity_log(*(period_filter(rows, end=known_until, time="received_at") for rows in with_week_before))
+    wanted = is_one_of("day", days)
+    return daily_audience(known, first_days.where(wanted), profiles, "age_band").where(wanted)

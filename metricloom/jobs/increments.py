@@ -73,12 +73,12 @@ def update_user_activity(feed: DataFrame, output: str, until: Moment | None = No
     belong to a date that was counted before. An increment and the progress it marks are stored together.
     """
     feed = check_table(feed, "feed_actions")
-    table = KeyedTable(feed.sparkSession, f"{output}/user_activity", _ACTIVITY_SCHEMA, ["user_id"])
+    table = KeyedTable(feed.sparkSession, f"{output}/user_activity", _ACTIVITY_SCHEMA, ["user_id"], indexed=True)
     since = max((datetime.strptime(label, _PROGRESS_LABEL) for label in table.applied()), default=None)
     until = _load_end(feed, since, until)
     if until is not None:
         increment = materialize(_activity_by_user(period_filter(feed, since, until, "received_at")))
-        stored = table.read(IdSet(increment, "user_id").pick)
+        stored = table.look_up(IdSet(increment, "user_id"))
         table.upsert(until.strftime(_PROGRESS_LABEL), _added_to(stored, increment))
     return table.read().select(
         "user_id",

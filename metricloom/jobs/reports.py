@@ -5,24 +5,23 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.periods import DAY, WEEK
+from metricloom.functions.periods import DAY, WEEK, days_of_span
 from metricloom.operators.activity import FEED_METRICS, activity_log
 from metricloom.operators.reports import app_report, app_report_messages, figures_by_day, figures_text
-from metricloom.sources.files import days_filter, period_filter
+from metricloom.sources.logs import EventLog, Log, activity_logs
 from metricloom.sources.outbox import post, read_outbox
-from metricloom.sources.schemas import check_table
 from metricloom.sources.tables import DailyTable
 
 
-def send_feed_report(feed: DataFrame, as_of: date, output: str, outbox: str) -> DataFrame:
+def send_feed_report(feed: Log, as_of: date, output: str, outbox: str) -> DataFrame:
     """Report the feed's metrics of the day before ``as_of``.
 
     Posts one message, and stores that day and the week before it in ``feed_chart`` under its ``report_day``.
     """
     day = as_of - DAY
-    log = activity_log(period_filter(check_table(feed, "feed_actions"), day - WEEK, as_of))
+    log = activity_log(EventLog.of(feed, "feed_actions").between(day - WEEK, as_of))
     figures = figures_by_day(log, FEED_METRICS, day - WEEK, day).withColumn("report_day", F.lit(day))
-    charts = DailyTable(feed.sparkSession, f"{output}/feed_chart", figures.schema, "report_day", summary=True)
+    charts = DailyTable(log.sparkSession, f"{output}/feed_chart", figures.schema, "report_day", summary=True)
     charts.replace_days(figures)
 
     chart = charts.read([day]).drop("report_day")
@@ -30,30 +29,28 @@ def send_feed_report(feed: DataFrame, as_of: date, output: str, outbox: str) ->
     message = chart.where(F.col("day") == day).select(
         F.lit("feed_summary").alias("kind"), F.col("day").alias("period"), body.alias("body")
     )
-    post(message, outbox)
+    post(message, outbox, periods=[day])
     return chart
 
 
-def send_app_report(feed: DataFrame, messages: DataFrame, as_of: date, output: str, outbox: str) -> DataFrame:
+def send_app_report(feed: Log, messages: Log, as_of: date, output: str, outbox: str) -> DataFrame:
     """Report feed and messenger for the day before ``as_of``: store ``app_report`` and post a message per service."""
     day = as_of - DAY
-    logs = check_table(feed, "feed_actions"), check_table(messages, "messages")
-    report = app_report(activity_log(*(days_filter(log, [day, day - DAY, day - WEEK]) for log in logs)), day)
-    reports = DailyTable(feed.sparkSession, f"{output}/app_report", report.schema, summary=True)
+    log = activity_log(*(log.on_days([day, day - DAY, day - WEEK]) for log in activity_logs(feed, messages)))
+    report = app_report(log, day)
+    reports = DailyTable(log.sparkSession, f"{output}/app_report", report.schema, summary=True)
     reports.replace_days(report)
     stored = reports.read([day])
-    post(app_report_messages(stored), outbox)
+    post(app_report_messages(stored), outbox, periods=[day])
     return stored
 
 
-def backfill_reports(
-    feed: DataFrame, messages: DataFrame, first_day: date, last_day: date, outbox: str, run: int
-) -> DataFrame:
+def backfill_reports(feed: Log, messages: Log, first_day: date, last_day: date, outbox: str, run: int) -> DataFrame:
     """Post a short report per service for each day of an inclusive range that has none yet; return all such reports.
 
     ``run`` is stored with the new messages, to tell later which run posted what.
     """
-    log = _activity(feed, messages, first_day, last_day)
+    log = activity_log(*(log.between(first_day, last_day + DAY) for log in activity_logs(feed, messages)))
     services = {"feed": ("feed_users", "actions"), "messenger": ("senders", "messages")}
     figures = figures_by_day(log, [metric for pair in services.values() for metric in pair], first_day, last_day)
     reports = (
@@ -67,13 +64,8 @@ def backfill_reports(
         )
         for service, (users, events) in services.items()
     )
-    post(figures.select(F.inline(F.array(*reports))), outbox)
-    posted = read_outbox(feed.sparkSession, outbox, "users bigint, events bigint, posted_in_run int")
+    post(figures.select(F.inline(F.array(*reports))), outbox, periods=days_of_span(first_day, last_day + DAY))
+    posted = read_outbox(log.sparkSession, outbox, "users bigint, events bigint, posted_in_run int")
     return posted.where(F.col("kind").isin(*services)).select(
         "kind", "period", "users", "events", "posted_in_run", "message_id", "body"
     )
-
-
-def _activity(feed: DataFrame, messages: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    logs = check_table(feed, "feed_actions"), check_table(messages, "messages")
-    return activity_log(*(period_filter(log, first_day, last_day + DAY) for log in logs))

@@ -31,6 +31,7 @@ RATIOS = {
     "messages_per_sender": ("messages", "senders"),
 }
 FEED_METRICS = ("users", "views", "likes", "ctr", "posts")
+CUBE_COUNTS = ("actions", "views", "likes", "messages")
 
 
 def activity_log(feed: DataFrame | None = None, messages: DataFrame | None = None) -> DataFrame:
@@ -117,16 +118,26 @@ def slice_metrics(
     return measure(enriched, metrics, ["day", *columns.values()], into_slices("day", columns))
 
 
-def kpi_cube(log: DataFrame, users: DataFrame, dimensions: Sequence[str], grain: Grain = "week") -> DataFrame:
-    """Key metrics per period for every combination of profile ``dimensions``, with all levels of totals.
+def user_periods(log: DataFrame, grain: Grain = "week") -> DataFrame:
+    """Each user's ``CUBE_COUNTS`` in every period in which they were active; rows without a user count under null."""
+    return count_metrics(log.withColumn(grain, period_start("ts", grain)), CUBE_COUNTS, [grain, "user_id"])
+
+
+def kpi_cube(activity: DataFrame, users: DataFrame, dimensions: Sequence[str], grain: Grain = "week") -> DataFrame:
+    """From ``user_periods``: key metrics for every combination of profile ``dimensions``, with all levels of totals.
 
     A totalled dimension reads ``'all'`` and sets its bit in ``total_level``, the last dimension being
     the lowest bit. A user has one profile and so falls in one cell, which makes even the distinct
     counts add up: the cube is built from the cells, not from the log.
     """
     metrics = ("users", "feed_users", "senders", "views", "likes", "ctr", "messages")
-    enriched = enrich_users(log, users, dimensions).withColumn(grain, period_start("ts", grain))
-    cells = count_metrics(enriched, metrics, [grain, *dimensions])
+    known = F.col("user_id").isNotNull()
+    cells = enrich_users(activity, users, dimensions, skewed=False).groupBy(grain, *dimensions).agg(
+        F.count("user_id").alias("users"),
+        F.count_if(known & (F.col("actions") > 0)).alias("feed_users"),
+        F.count_if(known & (F.col("messages") > 0)).alias("senders"),
+        *(F.sum(name).alias(name) for name in ("views", "likes", "messages")),
+    )
     bits = {name: 1 << position for position, name in enumerate(reversed(dimensions))}
     level = F.col("total_level")
     labels = [

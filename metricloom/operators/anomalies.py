@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from metricloom.functions.numbers import ratio, total
-from metricloom.functions.periods import DAY, HOUR, Moment, bucket_window, in_span, minute_text
+from metricloom.functions.periods import DAY, HOUR, MICROSECOND, Moment, bucket_window, in_span, minute_text
 from metricloom.operators.activity import count_metrics
 from metricloom.operators.grids import each_dimension
 from metricloom.operators.reports import number_text
@@ -35,6 +35,9 @@ class Detector(Protocol):
     def limits(self, baseline: Column) -> dict[str, Column]:
         """At least ``expected``, ``lower_bound`` and ``upper_bound``."""
 
+    def reach(self, step: timedelta) -> timedelta:
+        """How far back the baseline looks in a series of buckets of that length."""
+
 
 @dataclass(frozen=True)
 class SigmaBand:
@@ -57,6 +60,9 @@ class SigmaBand:
             "upper_bound": mean + self.width * deviation,
         }
 
+    def reach(self, step: timedelta) -> timedelta:
+        return self.points * step
+
 
 @dataclass(frozen=True)
 class QuartileFence:
@@ -73,6 +79,9 @@ class QuartileFence:
         reach = self.width * (high - low)
         return {"expected": median, "lower_bound": low - reach, "upper_bound": high + reach}
 
+    def reach(self, step: timedelta) -> timedelta:
+        return self.points * step
+
 
 @dataclass(frozen=True)
 class SeasonalBand:
@@ -93,6 +102,9 @@ class SeasonalBand:
         reach = F.greatest(self.width * median, F.lit(self.min_change))
         return {"expected": median, "lower_bound": median - reach, "upper_bound": median + reach}
 
+    def reach(self, step: timedelta) -> timedelta:
+        return self.points * math.lcm(step // MICROSECOND, DAY // MICROSECOND) * MICROSECOND
+
 
 def detect(series: DataFrame, detector: Detector, keys: Sequence[str] = ("metric",)) -> DataFrame:
     """Add the detector's limits, ``is_anomaly`` and the anomaly's ``direction`` (``up`` or ``down``) to a series."""

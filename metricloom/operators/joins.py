@@ -1,13 +1,16 @@
 """Joining a large table of facts to a lookup table when a few keys hold most of the facts."""
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import chain
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricloom.functions.numbers import cuts_passed
 from metricloom.operators.counting import bit_of, word_of
 from metricloom.runtime import materialize, task_count
 
@@ -16,6 +19,7 @@ _MIN_PROBED_ROWS = 10
 _MAX_HOT_KEYS = 1000
 _SALTS_PER_TASK = 4
 _BYTES_PER_WORD = 16
+_MAX_PUSHED_RANGES = 128
 
 
 def spread_join(
@@ -35,7 +39,7 @@ def spread_join(
 
     A ``right`` join may repeat a hot key's lookup row without a fact, so aggregate its result by key.
     """
-    if _fits_broadcast(facts) or (how != "right" and _fits_broadcast(lookup)):
+    if fits_broadcast(facts) or (how != "right" and fits_broadcast(lookup)):
         return facts.join(lookup, list(keys), how)
     fingerprint = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
     hot = _hot_keys(facts, fingerprint)
@@ -52,34 +56,56 @@ def spread_join(
 class IdSet:
     """The integer ids in one ``column`` of a batch, for picking their rows out of a table that is far larger.
 
-    The ids are kept as bitmap words. If these are counted to fit the session's broadcast limit, the table is
-    only scanned, and in any case its scan may skip whatever lies outside the range of the ids.
+    The ids are kept as bitmap words, gathered when first needed. If these are counted to fit the session's
+    broadcast limit, the table is only scanned. In any case its scan may skip whatever lies outside the range of the
+    ids, and if there are few words, whatever lies between them.
     """
 
     def __init__(self, batch: DataFrame, column: str):
-        self._column = column
-        words = batch.dropna(subset=column).groupBy(word_of(column).alias("_word"))
-        self._words = materialize(words.agg(F.bit_or(bit_of(column)).alias("_bits")))
-        self._size, self._first, self._last = self._words.agg(F.count("*"), F.min("_word"), F.max("_word")).first()
+        self._batch, self._column = batch, column
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the ids in the column of the same name."""
-        if not self._size:
+        size, ranges = self._extent
+        if not size:
             return rows.limit(0)
-        in_range = rows.where(F.col(self._column).between(64 * self._first, 64 * self._last + 63))
-        worded = in_range.withColumn("_word", word_of(self._column))
-        if self._size * _BYTES_PER_WORD <= _broadcast_limit(rows):
+        tests = (f"`{self._column}` >= {64 * first} AND `{self._column}` <= {64 * last + 63}" for first, last in ranges)
+        worded = rows.where(" OR ".join(tests)).withColumn("_word", word_of(self._column))
+        if size * _BYTES_PER_WORD <= _broadcast_limit(rows):
             joined = worded.join(F.broadcast(self._words), "_word")
         else:
             joined = spread_join(worded, self._words, ["_word"])
         return joined.where(F.col("_bits").bitwiseAND(bit_of(self._column)) != 0).drop("_word", "_bits")
 
+    def meets(self, spans: Sequence[Sequence[int]]) -> list[bool]:
+        """For each inclusive span of ids, whether it shares a word with the set. No id comes to the driver."""
+        if not spans:
+            return []
+        cuts = sorted({cut for first, last in spans for cut in (first >> 6, (last >> 6) + 1)})
+        passed = self._words.select(cuts_passed("_word", cuts)).distinct().collect()
+        taken = sorted(cuts[count - 1] for (count,) in passed if count)
+        return [bisect_left(taken, first >> 6) < bisect_right(taken, last >> 6) for first, last in spans]
+
+    @cached_property
+    def _words(self) -> DataFrame:
+        words = self._batch.dropna(subset=self._column).groupBy(word_of(self._column).alias("_word"))
+        return materialize(words.agg(F.bit_or(bit_of(self._column)).alias("_bits")))
+
+    @cached_property
+    def _extent(self) -> tuple[int, list[tuple[int, int]]]:
+        """The number of words, and a few inclusive ranges that hold them all."""
+        size, first, last = self._words.agg(F.count("*"), F.min("_word"), F.max("_word")).first()
+        if 0 < size <= _MAX_PUSHED_RANGES and last - first > _MAX_PUSHED_RANGES:
+            return size, sorted((word, word) for word, _ in self._words.collect())
+        return size, [(first, last)]
+
 
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows are expected to be so few that one task can take them all."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _broadcast_limit(rows)
 
 

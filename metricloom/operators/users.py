@@ -11,6 +11,13 @@ from metricloom.functions.text import or_unknown
 from metricloom.operators.joins import spread_join
 
 
+def profiles_of(users: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Each ``user_id`` with some ``attributes``, among which ``age_band`` may be asked for like a stored one."""
+    if "age_band" in attributes and "age_band" not in users.columns:
+        users = users.withColumn("age_band", age_band("age"))
+    return users.select("user_id", *attributes)
+
+
 def enrich_users(facts: DataFrame, users: DataFrame, attributes: Sequence[str], skewed: bool = True) -> DataFrame:
     """Add profile ``attributes`` to facts without changing their number; ``users`` are unique by ``user_id``.
 
@@ -18,9 +25,7 @@ def enrich_users(facts: DataFrame, users: DataFrame, attributes: Sequence[str],
     value, a null user or a missing profile; numbers stay null. Facts that were already reduced to a
     few rows per user are not ``skewed``, and need no search for hot users.
     """
-    profiles = users.select(
-        "user_id", *(age_band("age").alias(name) if name == "age_band" else name for name in attributes)
-    )
+    profiles = profiles_of(users, attributes)
     join = spread_join if skewed else DataFrame.join
     labels = [name for name in attributes if isinstance(profiles.schema[name].dataType, StringType)]
     return join(facts, profiles, ["user_id"], "left").withColumns({name: or_unknown(name) for name in labels})

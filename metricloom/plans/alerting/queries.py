@@ -18,14 +18,15 @@ from metricloom.operators.users import enrich_users
 from metricloom.plans.dates import AS_OF, FEED_START, LAST_MONTH
 from metricloom.runtime import new_workspace
 from metricloom.sources.files import period_filter, read_table, read_tables
+from metricloom.sources.logs import open_logs
 
 _BOUNDS = ("lower_bound", "upper_bound", "is_anomaly")
 
 
 def metric_alert_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored alerts, one per incident, after a run for the first month, one for both, and a retry of that."""
-    feed, messages = read_tables(spark, data_dir, "feed_actions", "messages")
     output = new_workspace(spark, "alerts")
+    feed, messages = open_logs(spark, data_dir, output, "feed_actions", "messages")
     for as_of in (LAST_MONTH, AS_OF):
         raise_alerts(feed, messages, FEED_START, as_of, output, f"{output}/outbox")
     return raise_alerts(feed, messages, FEED_START, AS_OF, output, f"{output}/outbox")
@@ -33,9 +34,9 @@ def metric_alert_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_alert_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarter-hourly alerts of all user slices, after a run on the first month's arrivals and two on all."""
-    *logs, users = read_tables(spark, data_dir, "feed_actions", "messages", "app_users")
-    output = new_workspace(spark, "slice-alerts")
-    early = [period_filter(log, end=LAST_MONTH, time="received_at") for log in logs]
+    users, output = read_table(spark, data_dir, "app_users"), new_workspace(spark, "slice-alerts")
+    logs = open_logs(spark, data_dir, output, "feed_actions", "messages")
+    early = [log.between(end=LAST_MONTH, time="received_at") for log in logs]
     for known, as_of in ((early, LAST_MONTH), (logs, AS_OF), (logs, AS_OF)):
         alerts = raise_slice_alerts(*known, users, FEED_START, as_of, output, f"{output}/outbox")
     return alerts.drop("message")

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,6 +22,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams and backfills run the same plans again and again, with more stages than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A few months of day folders are listed faster by the driver than by a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # The JVM's own lowercasing serves as well, and spares every JVM the slow loading of ICU's case tables.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column expression doubles the time to build a plan.
@@ -67,6 +71,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, run at once so that one's narrow stages do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage needs to keep the cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

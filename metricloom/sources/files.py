@@ -26,12 +26,17 @@ _CSV_DIALECT = {
 }
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where a data folder has a raw table."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder, and hold it to its declared schema.
 
     Columns stored with a narrower type are widened, and zoned timestamps are read as UTC times.
     """
-    path = f"{data_dir}/{table}.parquet"
+    path = table_path(data_dir, table)
     rows = spark.read.parquet(path)
     declared = {field.name: field for field in schema_of(table)}
 
@@ -68,7 +73,7 @@ def period_filter(
 def days_filter(rows: DataFrame, days: Collection[date]) -> DataFrame:
     """The rows of a raw table whose ``ts`` falls on one of ``days``, by its partitions if it has them."""
     partition = DATE_PARTITIONS["ts"]
-    return rows.where(is_one_of(partition if partition in rows.columns else day_of("ts"), days))
+    return rows.where(is_one_of(partition if partition in rows.columns else "ts", days))
 
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,12 +1,32 @@
-"""Looking into folders on whichever file system a path names."""
+"""Looking into folders on whichever file system a path names, and moving them.
+
+Nothing is removed but what this process wrote itself, which ``new_folder`` and ``note_written`` keep track of.
+"""
+
+import posixpath
+import re
+import uuid
+from contextlib import closing
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
+_SCHEME_AND_HOST = re.compile(r"([^/:]+:)?(//[^/]*)?")
+
+_own_folders: set[str] = set()
+_own_files: set[str] = set()
+
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's objects for the file system that a path lies on and for the path itself."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    file_system, path_type = _file_system(spark, _SCHEME_AND_HOST.match(path)[0])
+    return file_system, path_type(path)
+
+
+@lru_cache(maxsize=32)
+def _file_system(spark: SparkSession, address: str):
+    path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    return path_type(f"{address}/").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path_type
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -23,10 +43,29 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is absent."""
+    return sorted(status.getPath().getName() for status in _children(spark, path))
+
+
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The bytes of each file anywhere under a folder, by its path from there; none if the folder is absent."""
+    sizes = {}
+    for status in _children(spark, path):
+        name = status.getPath().getName()
+        if status.isDirectory():
+            sizes |= {f"{name}/{inner}": size for inner, size in file_sizes(spark, f"{path}/{name}").items()}
+        else:
+            sizes[name] = status.getLen()
+    return sizes
+
+
+def holds_rows(file: str) -> bool:
+    """Whether Spark takes a file of this name for data, unlike markers and checksums."""
+    return not posixpath.basename(file).startswith(("_", "."))
+
+
+def _children(spark: SparkSession, path: str) -> list:
     file_system, location = locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return list(file_system.listStatus(location)) if file_system.exists(location) else []
 
 
 def create_folder(spark: SparkSession, path: str) -> None:
@@ -35,20 +74,64 @@ def create_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; it is an error if the path is taken."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
     file_system, location = locate(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes of all files under a folder."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the contents of a small file."""
     file_system, location = locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a folder a name that is not taken."""
-    file_system, location = locate(spark, path)
-    if exists(spark, new_path) or not file_system.rename(location, locate(spark, new_path)[1]):
+    """Give a file or folder a path that is not taken."""
+    (file_system, location), (_, target) = locate(spark, path), locate(spark, new_path)
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(location, target)):
         raise OSError(f"could not rename {path} to {new_path}")
+
+
+def move_files(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move the files of a folder into another, which need not exist. Repeating this completes a move that stopped."""
+    if not exists(spark, path):
+        return
+    if not exists(spark, new_path):
+        rename(spark, path, new_path)
+        return
+    for name in child_names(spark, path):
+        # An object store renames by copying, and may have stopped with a file in both places. Readers skip the spare.
+        spare = f"_{uuid.uuid4().hex}-" if exists(spark, f"{new_path}/{name}") else ""
+        rename(spark, f"{path}/{name}", f"{new_path}/{spare}{name}")
+
+
+def new_folder(parent: str, purpose: str) -> str:
+    """A path inside ``parent`` that no one has used, for this process to write to and later ``remove_own``."""
+    path = f"{parent}/{uuid.uuid4().hex}-{purpose}"
+    _own_folders.add(path)
+    return path
+
+
+def note_written(spark: SparkSession, path: str) -> dict[str, int]:
+    """Remember the files that this process has just put in a new folder; return the sizes of those with rows.
+
+    Spark gives every data file a unique name, by which it is recognised wherever it is moved.
+    """
+    sizes = file_sizes(spark, path)
+    _own_files.update(map(posixpath.basename, sizes))
+    return {file: size for file, size in sizes.items() if holds_rows(file)}
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder if this process made it and wrote every file in it. Any other is left as it is."""
+    if path not in _own_folders:
+        return
+    _own_folders.remove(path)
+    names = set(map(posixpath.basename, file_sizes(spark, path)))
+    if names <= _own_files:
+        file_system, location = locate(spark, path)
+        file_system.delete(location, True)
+        _own_files.difference_update(filter(holds_rows, names))

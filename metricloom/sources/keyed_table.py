@@ -1,16 +1,17 @@
 """A table that takes upserts and deletes, kept in plain Parquet.
 
-Rewriting a large table for each small increment would cost too much, and rewriting it in place
-would lose rows if the job stopped halfway. So each increment goes into a numbered folder of its
-own and counts once its marker file exists. Reading joins the increments to the snapshot, which is
-not shuffled while they are small. When they pile up they are folded into one, and only when they have
-grown to a fair share of the snapshot is that written anew. Readers then ignore the older folders;
-nothing is ever deleted here.
+Rewriting a large table for each small increment would cost too much, so each increment is a folder of its own
+that counts once the table's manifest lists it. Reading joins the increments to the snapshot, which is not shuffled
+while they are small. When they pile up they are folded into one, along with every older folder that is not far
+larger. So there are only logarithmically many folders, and a row is rewritten as rarely.
 """
 
+import json
+import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
+from itertools import compress
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,24 +19,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metricloom.operators.cleaning import latest_per_key
+from metricloom.operators.joins import IdSet
 from metricloom.runtime import literal_table
 from metricloom.sources import folders
+from metricloom.sources.versions import Manifest
 
 DELETED = "deleted"
 
-_MARKER = "_APPLIED"
-_SNAPSHOT = "snapshot"
-_FOLDED = "folded"
-_SHARE_WORTH_A_SNAPSHOT = 0.25
+_REMEMBERED_LABELS = 1000
+_SHARE_WORTH_FOLDING = 0.25
+# A lookup opens every file of an increment, so more than this is not left unsorted.
+_MAX_UNINDEXED_BYTES = 1 << 20
+_INDEX_FILE = "_key_ranges.json"
+# Small pages that need no dictionary let a reader fetch little more than the keys it wants.
+_LOOKUP_LAYOUT = {"parquet.page.row.count.limit": 1024, "parquet.enable.dictionary": False}
 
 
-class _Step(NamedTuple):
-    number: int
-    label: str
-
-    @property
-    def folder(self) -> str:
-        return f"{self.number:08d}-{self.label}"
+class _Layer(NamedTuple):
+    folder: str
+    size: int
+    settled: bool
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,9 @@ class KeyedTable:
 
     Among the versions of a row, the one with the highest value in the column ``version`` wins,
     whenever it arrived. Without such a column, the last one written wins.
+
+    An ``indexed`` table, whose key must begin with an integer, is sorted by key into files of at most ``file_rows``
+    and remembers each file's range for ``look_up``. The rows of one busy id may fill any number of files.
     """
 
     spark: SparkSession
@@ -52,57 +58,77 @@ class KeyedTable:
     key: Sequence[str]
     version: str | None = None
     merge_after: int = 8
+    indexed: bool = False
+    file_rows: int = 1 << 18
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
     def applied(self) -> list[str]:
-        """The labels of the finished increments, oldest first."""
-        return [step.label for step in self._steps() if step.label not in (_SNAPSHOT, _FOLDED) and self._finished(step)]
+        """The labels of the last thousand increments, oldest first."""
+        return self._manifest.read().get("applied", [])
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from rows that are unique by key, unless it has been started already."""
-        if not self._live_steps():
-            self._write(_SNAPSHOT, rows)
+        if not self._layers():
+            self.replace(rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make rows that are unique by key the whole contents."""
+        self._commit(rows, below=[])
 
     def upsert(self, label: str, rows: DataFrame) -> None:
-        """Apply an increment unless one with this label was applied before.
+        """Apply an increment unless one with this label was ``applied`` before.
 
         ``rows`` hold one row per key. Those with a true column ``deleted`` remove their key.
         """
-        if any(step.label == label and self._finished(step) for step in self._steps()):
+        if label in self.applied():
             return
-        self._write(label, rows)
-        if len(live := self._live_steps()) > self.merge_after:
-            sizes = {step: folders.size_of(self.spark, f"{self.path}/{step.folder}") for step in live}
-            settled = sum(size for step, size in sizes.items() if step.label == _SNAPSHOT)
-            if sum(sizes.values()) - settled < _SHARE_WORTH_A_SNAPSHOT * settled:
-                self._write(_FOLDED, self._newest(self._versions(live[:-1])))
-            else:
-                self.merge()
+        layers = self._commit(rows, self._layers(), label)
+        increments = [layer.size for layer in layers if not layer.settled]
+        if len(increments) >= self.merge_after or (self.indexed and sum(increments) > _MAX_UNINDEXED_BYTES):
+            below, size = layers[: -len(increments)], sum(increments)
+            while below and size >= _SHARE_WORTH_FOLDING * below[-1].size:
+                size += below.pop().size
+            folded = self._latest(layers[len(below) :])
+            # A deletion must hide the older layers, and a version that arrives late must still lose against it.
+            self._commit(folded if below or self.version else folded.where(~F.col(DELETED)), below)
 
     def add(self, label: str, changes: DataFrame) -> None:
         """In a small table of totals, add ``changes`` to all columns but the key, unless this label was applied."""
         rows = self.read().unionByName(changes).groupBy(*self.key)
         self.upsert(label, rows.agg(*(F.sum(name).alias(name) for name in self.columns if name not in self.key)))
 
-    def merge(self) -> None:
-        """Fold the increments into a new snapshot, so that reading is a plain scan again."""
-        if any(step.label != _SNAPSHOT for step in self._live_steps()):
-            latest = self._latest()
-            # A version that arrives late must still lose against the deletion that followed it.
-            self._write(_SNAPSHOT, latest if self.version else latest.where(~F.col(DELETED)))
-
     def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows, or those that ``only`` picks by their key. It picks before any versions are compared."""
-        rows = self._latest() if only is None else self._newest(only(self._versions(self._live_steps())))
+        layers = self._layers()
+        rows = self._latest(layers) if only is None else self._newest(only(self._versions(self._folders(layers))))
         return rows.where(~F.col(DELETED)).drop(DELETED)
 
-    def _latest(self) -> DataFrame:
-        live = self._live_steps()
-        snapshot = self._versions([step for step in live if step.label == _SNAPSHOT]).drop("_step").alias("old")
-        if not (pending := [step for step in live if step.label != _SNAPSHOT]):
+    def look_up(self, ids: IdSet) -> DataFrame:
+        """The current rows whose key begins with one of ``ids``.
+
+        An indexed table opens only the files that can hold one of them, so the cost follows the number of ids and
+        not the table's size, until there are more ids than files.
+        """
+        layers = self._layers()
+        sorted_folders = self._folders([layer for layer in layers if self.indexed and layer.settled])
+        ranges = {
+            f"{folder}/{file}": span
+            for folder in sorted_folders
+            for file, *span in json.loads(folders.read_text(self.spark, f"{folder}/{_INDEX_FILE}"))
+        }
+        paths = [folder for folder in self._folders(layers) if folder not in sorted_folders]
+        paths += compress(ranges, ids.meets(list(ranges.values())))
+        versions = ids.pick(self._versions(paths)) if paths else self._versions([])
+        return self._newest(versions).where(~F.col(DELETED)).drop(DELETED)
+
+    def _latest(self, layers: Sequence[_Layer]) -> DataFrame:
+        if len(layers) > 1 and not layers[0].settled:
+            return self._newest(self._versions(self._folders(layers)))
+        snapshot = self._versions(self._folders(layers[:1])).drop("_step").alias("old")
+        if not (pending := self._folders(layers[1:])):
             return snapshot
         changes = self._versions(pending).alias("new")
         same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.key]
@@ -117,40 +143,50 @@ class KeyedTable:
         """Whether the snapshot's row is newer than a change; as in a struct, null is the oldest version."""
         return F.expr(f"struct(old.{self.version}) > struct(new.{self.version})") if self.version else F.lit(False)
 
-    def _versions(self, steps: Sequence[_Step]) -> DataFrame:
-        reader = self.spark.read.schema(self._stored_schema())
-        parts = [reader.parquet(f"{self.path}/{step.folder}").withColumn("_step", F.lit(step.number)) for step in steps]
-        if not parts:
-            return literal_table(self.spark, [], self._stored_schema().add("_step", "integer"))
-        return reduce(DataFrame.unionByName, parts)
+    def _versions(self, paths: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, {DELETED} boolean, _step int"
+        return self.spark.read.schema(schema).parquet(*paths) if paths else literal_table(self.spark, [], schema)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         order = [self.version, "_step"] if self.version else ["_step"]
-        return latest_per_key(versions, self.key, order).select(*self._stored_schema().names)
+        return latest_per_key(versions, self.key, order).select(*self.columns, DELETED)
 
-    def _stored_schema(self) -> StructType:
-        return StructType.fromDDL(f"{self.schema}, {DELETED} boolean")
+    def _commit(self, rows: DataFrame, below: Sequence[_Layer], label: str | None = None) -> list[_Layer]:
+        """Make the table the layers ``below`` and then ``rows``: an increment with a ``label``, or else a settled one.
 
-    def _write(self, label: str, rows: DataFrame) -> None:
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        number = max((step.number for step in self._steps()), default=0) + 1
-        folder = f"{self.path}/{_Step(number, label).folder}"
+        Folders that this replaces stay until the next fold, so that readers who are under way can finish.
+        """
+        state, before = self._manifest.read(), self._layers()
+        step, applied = state.get("step", 0) + 1, state.get("applied", []) + [label] * bool(label)
+        purpose = label or ("folded" if below else "snapshot")
+        layers = [*below, self._write(rows.withColumn("_step", F.lit(step)), purpose, settled=not label)]
+        lingering = state.get("in_use", []) if label else [layer.folder for layer in before]
+        in_use = sorted({*lingering, *(layer.folder for layer in layers)})
+        applied = applied[-_REMEMBERED_LABELS:]
+        self._manifest.commit({"step": step, "applied": applied, "layers": layers, "in_use": in_use})
+        for expired in set(state.get("in_use", ())).difference(in_use):
+            folders.remove_own(self.spark, f"{self.path}/{expired}")
+        return layers
+
+    def _write(self, rows: DataFrame, purpose: str, settled: bool) -> _Layer:
+        deleted = DELETED if DELETED in rows.columns else F.lit(False).alias(DELETED)
+        rows, folder = rows.select(*self.columns, deleted, "_step"), folders.new_folder(self.path, purpose)
+        if self.indexed and settled:
+            rows = rows.repartitionByRange(*self.key)
+        layout = {"maxRecordsPerFile": self.file_rows, **_LOOKUP_LAYOUT} if self.indexed else {}
         # In sorted files, a reader that wants a range of keys can skip the pages of all others.
-        rows.select(*self._stored_schema().names).sortWithinPartitions(*self.key).write.parquet(folder)
-        folders.create_marker(self.spark, f"{folder}/{_MARKER}")
-
-    def _steps(self) -> list[_Step]:
-        names = (name.partition("-") for name in folders.child_names(self.spark, self.path))
-        return [_Step(int(number), label) for number, _, label in names if number.isdigit()]
-
-    def _finished(self, step: _Step) -> bool:
-        return folders.exists(self.spark, f"{self.path}/{step.folder}/{_MARKER}")
-
-    def _live_steps(self) -> list[_Step]:
-        live = []
-        for step in filter(self._finished, reversed(self._steps())):
-            live.append(step)
-            if step.label == _SNAPSHOT:
-                break
-        return live
+        rows.sortWithinPartitions(*self.key).write.options(**layout).parquet(folder)
+        if self.indexed and settled:
+            ranges = self._versions([folder]).groupBy("_metadata.file_name").agg(F.min(self.key[0]), F.max(self.key[0]))
+            folders.write_text(self.spark, f"{folder}/{_INDEX_FILE}", json.dumps(ranges.collect()))
+        return _Layer(posixpath.basename(folder), sum(folders.note_written(self.spark, folder).values()), settled)
+
+    def _layers(self) -> list[_Layer]:
+        return [_Layer(*layer) for layer in self._manifest.read().get("layers", [])]
+
+    def _folders(self, layers: Sequence[_Layer]) -> list[str]:
+        return [f"{self.path}/{layer.folder}" for layer in layers]
+
+    @property
+    def _manifest(self) -> Manifest:
+        return Manifest(self.spark, self.path)

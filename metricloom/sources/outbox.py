@@ -1,31 +1,60 @@
 """The outbox: an append-only table of messages that a notifier delivers to a chat or a pager.
 
-Every message has a ``message_id``, a ``kind``, the date it is about (``period``) and a ``body``.
-A job may store further columns next to them. An outbox takes one writer at a time.
+Every message has a ``message_id``, a ``kind``, the date it is about (``period``) and a ``body``. A job may store
+further columns next to them. Each period is a folder of a few files. An outbox takes one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from metricloom.sources.tables import read_stored
+from metricloom.runtime import materialize
+from metricloom.sources.tables import DailyTable, distinct_days
 
 MESSAGE_SCHEMA = "message_id string, kind string, period date, body string"
+MAX_FILES_PER_PERIOD = 4
+
+
+def outbox_table(spark: SparkSession, outbox: str, further_columns: str | None = None) -> DailyTable:
+    """The table of posted messages; ``further_columns`` declares a job's own columns, as in ``'users bigint'``."""
+    return _table(spark, outbox, StructType.fromDDL(", ".join(filter(None, [MESSAGE_SCHEMA, further_columns]))))
 
 
 def read_outbox(spark: SparkSession, outbox: str, further_columns: str | None = None) -> DataFrame:
-    """The posted messages; ``further_columns`` declares a job's own columns, as in ``'users bigint'``."""
-    return read_stored(spark, outbox, ", ".join(filter(None, [MESSAGE_SCHEMA, further_columns])))
+    """All rows of the ``outbox_table``."""
+    return outbox_table(spark, outbox, further_columns).read()
 
 
-def post(messages: DataFrame, outbox: str, identity: Sequence[str] = ("kind", "period")) -> None:
-    """Append the messages that the outbox does not hold yet; a posted message is never replaced.
+def post(
+    messages: DataFrame,
+    outbox: str,
+    identity: Sequence[str] = ("kind", "period"),
+    periods: Collection[date] | None = None,
+) -> None:
+    """Append the messages that the outbox does not hold yet, all or none; a posted message is never replaced.
 
-    The ``identity`` columns must tell the given messages apart. They alone decide the id, so a
-    rerun posts nothing twice even if its figures have changed since.
+    The ``identity`` columns must tell the given messages apart and decide their ``period``, which is never null.
+    They alone decide the id, so a rerun posts nothing twice even if its figures have changed since. Only the
+    messages' own ``periods`` are read, and a caller that knows them saves looking for them.
     """
-    parts = F.array(*(F.col(name).cast("string") for name in identity))
+    spark, parts = messages.sparkSession, F.array(*(F.col(name).cast("string") for name in identity))
     messages = messages.select(F.sha2(F.to_json(parts), 256).alias("message_id"), "*")
-    posted = read_outbox(messages.sparkSession, outbox).select("message_id")
-    messages.join(posted, "message_id", "left_anti").write.parquet(outbox, mode="append")
+    if periods is None:
+        messages = materialize(messages)
+        periods = distinct_days(messages, "period")
+    if not periods:
+        return
+    table = _table(spark, outbox, messages.schema)
+    table.append(messages.join(table.read(periods).select("message_id"), "message_id", "left_anti"))
+
+    crowded = [period for period, sizes in table.file_sizes(periods).items() if len(sizes) > MAX_FILES_PER_PERIOD]
+    if crowded:
+        with_every_column = table.versions.read(None, set(map(table.part, crowded)))
+        _table(spark, outbox, with_every_column.schema).replace_days(with_every_column)
+
+
+def _table(spark: SparkSession, outbox: str, schema: StructType) -> DailyTable:
+    return DailyTable(spark, outbox, schema, "period", summary=True, keep=0)

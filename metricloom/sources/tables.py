@@ -1,54 +1,42 @@
-"""Result tables: plain Parquet folders, written so that repeating a write changes nothing.
+"""Result tables: plain Parquet folders that change by whole commits, so that repeating a write changes nothing.
 
-Contents are replaced only in a folder that this library started. A marker file beside the folder
-records that, so a mistyped output path cannot cost anyone their files.
+Contents are replaced only in a folder that this library started, so a mistyped output path cannot cost anyone
+their files. See ``versions`` for how a commit survives a stop.
 """
 
-import posixpath
-import uuid
 from collections.abc import Collection
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from metricloom.operators.joins import IdSet
-from metricloom.runtime import literal_table, materialize
-from metricloom.sources import folders
+from metricloom.runtime import side_by_side
+from metricloom.sources.versions import Draft, Versions
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a result table; one that was never written is empty."""
-    if not folders.exists(spark, path):
-        return literal_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(path)
+    """Read a result table as of its last commit; one that was never written is empty."""
+    return Versions(spark, path).read(schema)
 
 
 def publish(rows: DataFrame, output: str, name: str) -> DataFrame:
     """Make ``rows`` the contents of the table ``name`` in the folder ``output`` and return the stored copy.
 
-    The new version is written aside and takes the table's place only once it is whole. So a failed write
-    leaves the previous one in use, and ``rows`` may be computed from it. Earlier versions stay in ``_versions``.
+    A failed write leaves the previous contents in use, and ``rows`` may be computed from them.
     """
-    spark, path = rows.sparkSession, f"{output}/{name}"
-    _claim(spark, path)
-    version = f"{output}/_versions/{name}-{uuid.uuid4().hex}"
-    rows.write.parquet(f"{version}-draft")
-    if folders.exists(spark, path):
-        folders.rename(spark, path, f"{version}-replaced")
-    folders.rename(spark, f"{version}-draft", path)
-    return spark.read.schema(rows.schema).parquet(path)
+    versions = Versions(rows.sparkSession, f"{output}/{name}")
+    draft = versions.draft(rows.write)
+    versions.commit(draft, replacing=draft.parts)
+    return versions.read(rows.schema)
 
 
 def publish_all(output: str, **tables: DataFrame) -> list[DataFrame]:
-    """``publish`` independent tables side by side, so that one's narrow stages do not leave the cluster idle."""
+    """``publish`` independent tables side by side."""
     spark = next(iter(tables.values())).sparkSession
-    publish_one = inheritable_thread_target(spark)(lambda name: publish(tables[name], output, name))
-    with ThreadPoolExecutor(len(tables)) as pool:
-        return list(pool.map(publish_one, tables))
+    return side_by_side(spark, *(partial(publish, rows, output, name) for name, rows in tables.items()))
 
 
 def distinct_days(rows: DataFrame, column: str = "day") -> list[date]:
@@ -58,10 +46,10 @@ def distinct_days(rows: DataFrame, column: str = "day") -> list[date]:
 
 @dataclass(frozen=True)
 class DailyTable:
-    """A table with one partition folder per date. It takes one writer at a time.
+    """A table with one partition folder per date. It takes one writer at a time, and each write is one commit.
 
-    ``summary`` says that a day holds few rows, so one task can write it. Otherwise Spark splits
-    heavy days over as many tasks as their size calls for.
+    ``summary`` says that a day holds few rows, so one task can write it. Otherwise Spark splits heavy days over
+    as many tasks as their size calls for. The days that the last ``keep`` commits replaced are kept aside.
     """
 
     spark: SparkSession
@@ -69,70 +57,60 @@ class DailyTable:
     schema: StructType
     day_column: str = "day"
     summary: bool = False
+    keep: int = 1
+
+    @property
+    def versions(self) -> Versions:
+        return Versions(self.spark, self.path, self.day_column, self.keep)
+
+    def part(self, day: date) -> str:
+        """The name of a day's folder."""
+        return f"{self.day_column}={day.isoformat()}"
 
     def days(self) -> list[date]:
         """The dates that have a partition."""
-        prefix = f"{self.day_column}="
-        names = folders.child_names(self.spark, self.path)
-        return [date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+        return [date.fromisoformat(part.partition("=")[2]) for part in self.versions.parts()]
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of ``days`` without even listing the other days' files."""
-        stored = self.days()
-        wanted = stored if days is None else sorted(set(stored) & set(days))
-        if not wanted:
-            return literal_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(self._partition, wanted)).select(*self.schema.names)
+        parts = None if days is None else set(map(self.part, days))
+        return self.versions.read(self.schema, parts).select(*self.schema.names)
+
+    def file_sizes(self, days: Collection[date]) -> dict[date, list[int]]:
+        """For the writer: the bytes of each data file of some days."""
+        sizes = self.versions.file_sizes(list(map(self.part, days)))
+        return {day: sizes[self.part(day)] for day in days}
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows`` and leave the files of all others alone."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+    def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> None:
+        """Replace the days that occur in ``rows``, empty the other ``days``, and leave the files of the rest alone."""
+        draft = self._draft(rows)
+        self.versions.commit(draft, replacing={*draft.parts, *map(self.part, days)})
 
     def replace_range(self, rows: DataFrame, first_day: date, last_day: date) -> None:
         """Make ``rows`` the whole contents of an inclusive date range, emptying days that they lack."""
-        stale = {day for day in self.days() if first_day <= day <= last_day}
-        if stale:
-            rows = materialize(rows)
-            stale -= set(distinct_days(rows, self.day_column))
-        self.replace_days(rows)
-        for day in stale:
-            nothing = literal_table(self.spark, [], self.schema).drop(self.day_column)
-            nothing.write.parquet(self._partition(day), mode="overwrite")
+        self.replace_days(rows, [day for day in self.days() if first_day <= day <= last_day])
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to their days. Repeating this repeats the rows."""
-        self._writer(rows).parquet(self.path, mode="append")
+        """Add rows to their days, all or none. Repeating this repeats the rows."""
+        self.versions.commit(self._draft(rows))
 
-    def append_unseen(self, rows: DataFrame, key: str) -> None:
+    def append_unseen(self, rows: DataFrame, key: str, days: Collection[date] | None = None) -> None:
         """Append one copy of each row whose integer ``key`` is not stored yet; rows with equal keys must be copies.
 
-        Copies share their day, so only the keys of the days that ``rows`` touch are read, and only those that
-        ``rows`` have too are shuffled. Rows that an interrupted append left behind are skipped when it is repeated.
+        Copies share their day, so only the keys of the ``days`` that ``rows`` touch are read, and only those that
+        ``rows`` have too are shuffled. Passing those days saves a scan of ``rows``.
         """
-        days, unseen = distinct_days(rows, self.day_column), rows.dropDuplicates([key])
+        days = distinct_days(rows, self.day_column) if days is None else days
+        unseen = rows.dropDuplicates([key])
         if set(days) & set(self.days()):
             unseen = unseen.join(IdSet(rows, key).pick(self.read(days).select(key)), key, "left_anti")
         if days:
             self.append(unseen)
 
-    def _partition(self, day: date) -> str:
-        return f"{self.path}/{self.day_column}={day.isoformat()}"
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        _claim(self.spark, self.path)
+    def _draft(self, rows: DataFrame) -> Draft:
         rows = rows.select(*self.schema.names)
         if self.summary:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, self.day_column)
         else:
             rows = rows.hint("rebalance", self.day_column)
-        return rows.write.partitionBy(self.day_column)
-
-
-def _claim(spark: SparkSession, path: str) -> None:
-    parent, name = posixpath.split(path.rstrip("/"))
-    marker = posixpath.join(parent, f".{name}.table")
-    if not folders.exists(spark, marker):
-        if folders.child_names(spark, path):
-            raise FileExistsError(f"{path} holds files that this library did not write; choose another output folder")
-        folders.create_marker(spark, marker)
+        return self.versions.draft(rows.write.partitionBy(self.day_column))

@@ -19,7 +19,7 @@ from metricloom.operators.cleaning import clock_fault
 from metricloom.operators.counting import bit_of, word_of
 from metricloom.operators.joins import IdSet
 from metricloom.operators.users import enrich_users
-from metricloom.runtime import materialize
+from metricloom.runtime import materialize, side_by_side
 from metricloom.sources.files import read_arrivals
 from metricloom.sources.keyed_table import KeyedTable
 from metricloom.sources.schemas import TABLES, check_table
@@ -66,8 +66,15 @@ class FeedIngest:
             {"reject_reason": clock_fault(self.max_age), "day": day_of("ts"), "arrival_day": day_of("received_at")}
         )
         rejected = F.col("reject_reason").isNotNull()
-        self.events.append_unseen(judged.where(~rejected), "event_id")
-        self.quarantine.append_unseen(judged.where(rejected), "event_id")
+        touched = judged.select(rejected, F.when(rejected, F.col("arrival_day")).otherwise(F.col("day"))).distinct()
+        days = {False: [], True: []}
+        for is_rejected, day in touched.collect():
+            days[is_rejected].append(day)
+        side_by_side(
+            self.spark,
+            lambda: self.events.append_unseen(judged.where(~rejected), "event_id", days[False]),
+            lambda: self.quarantine.append_unseen(judged.where(rejected), "event_id", days[True]),
+        )
 
 
 @dataclass(frozen=True)

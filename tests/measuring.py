@@ -1,6 +1,7 @@
 """Reading from Spark's event log how much work something took."""
 
 import json
+import uuid
 from collections.abc import Callable, Iterator
 from pathlib import Path
 from typing import NamedTuple
@@ -9,18 +10,21 @@ from pyspark.sql import SparkSession
 
 
 class Work(NamedTuple):
-    """The rows written to shuffles, and the description of every file scan that was planned."""
+    """The rows written to shuffles and most read by one task, what was read from files, and every planned scan."""
 
     shuffled_rows: int
+    most_rows_in_a_task: int
+    rows_read: int
+    bytes_read: int
     scans: list[dict]
 
 
 def work_of(spark: SparkSession, action: Callable[[], object], folder: Path) -> Work:
     """Run ``action`` while an event log is written to ``folder``."""
-    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    context, jvm, name = spark.sparkContext._jsc.sc(), spark._jvm, f"work-{uuid.uuid4().hex}"
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "work", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+        name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
     )
     context.listenerBus().waitUntilEmpty()
     logger.start()
@@ -32,11 +36,15 @@ def work_of(spark: SparkSession, action: Callable[[], object], folder: Path) ->
         context.removeSparkListener(logger)
         logger.stop()
 
-    events = list(map(json.loads, (folder / "work").read_text().splitlines()))
-    writes = (event["Task Metrics"]["Shuffle Write Metrics"] for event in events if "Task Metrics" in event)
+    events = list(map(json.loads, (folder / name).read_text().splitlines()))
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     plans = (event["sparkPlanInfo"] for event in events if event["Event"].endswith("SQLExecutionStart"))
-    scans = [scan for plan in plans for scan in _scans(plan)]
-    return Work(sum(write["Shuffle Records Written"] for write in writes), scans)
+    return Work(
+        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        max((task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks), default=0),
+        *(sum(task["Input Metrics"][figure] for task in tasks) for figure in ("Records Read", "Bytes Read")),
+        [scan for plan in plans for scan in _scans(plan)],
+    )
 
 
 def _scans(node: dict) -> Iterator[dict]:

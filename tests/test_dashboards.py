@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from metricloom.jobs.dashboards import refresh_daily_page, refresh_dashboard
+from metricloom.sources.keyed_table import KeyedTable
 from tests.building import action, at, raw_table
+from tests.comparing import assert_same_rows
 
 
 def tables(spark, rows: list[tuple], os: str = "iOS") -> tuple:
@@ -15,6 +17,12 @@ def tables(spark, rows: list[tuple], os: str = "iOS") -> tuple:
     return raw_table(spark, "feed_actions", rows), raw_table(spark, "messages"), users
 
 
+def profiles(spark, **users: tuple):
+    """Profiles from ``user_<id>=(age, os)``."""
+    rows = [(int(name.removeprefix("user_")), None, *facts, None, None, at("01-01")) for name, facts in users.items()]
+    return raw_table(spark, "app_users", rows)
+
+
 def files_of(output: str, table: str) -> set[Path]:
     return set(Path(output, table).glob("*/*.parquet"))
 
@@ -37,6 +45,55 @@ def test_a_refresh_recounts_only_the_weeks_with_new_rows_unless_more_has_changed
     assert views(rows[1:2], "Android") == {(13, "Android", 1)}
 
 
+def weekly_cells(spark, rows: list[tuple], users, output: str, dimension: str = "os") -> set[tuple]:
+    page = refresh_dashboard(*tables(spark, rows)[:2], users, output, [dimension])
+    return {(row.week.day, row[dimension], row.views, row.likes) for row in page.where("total_level = 0").collect()}
+
+
+def test_a_corrected_row_changes_its_week_and_no_other(spark, output):
+    users, rows = profiles(spark, user_1=(30, "iOS")), [action(1, at("05-06")), action(2, at("05-13"))]
+    weekly_cells(spark, rows, users, output)
+    before = files_of(output, "dashboard")
+    liked = [action(1, at("05-06"), kind="like"), rows[1]]
+    assert weekly_cells(spark, liked, users, output) == {(6, "iOS", 0, 1), (13, "iOS", 1, 0)}
+    assert periods_of(before & files_of(output, "dashboard")) == {"05-13"}
+    moved = [action(1, at("05-20"), None, received_at=at("05-06")), rows[1]]
+    assert weekly_cells(spark, moved, users, output) == {(20, "unknown", 1, 0), (13, "iOS", 1, 0)}
+    assert weekly_cells(spark, rows[1:], users, output, "age_band") == {(13, "25-34", 1, 0)}
+
+
+def test_a_profile_rewrites_only_the_weeks_in_which_its_user_was_active(spark, output):
+    rows, known = [action(1, at("05-06"), 1), action(2, at("05-13"), 2)], {"user_1": (30, "iOS")}
+    weekly_cells(spark, rows, profiles(spark, **known), output)
+    page, counted = files_of(output, "dashboard"), files_of(output, "user_weeks")
+
+    weekly_cells(spark, rows, profiles(spark, user_1=(31, "iOS"), user_9=(20, "Android")), output)
+    assert files_of(output, "dashboard") == page
+    late = profiles(spark, **known, user_2=(20, "Android"))
+    assert weekly_cells(spark, rows, late, output) == {(6, "iOS", 1, 0), (13, "Android", 1, 0)}
+    assert periods_of(page & files_of(output, "dashboard")) == {"05-06"}
+    assert weekly_cells(spark, rows, profiles(spark), output) == {(6, "unknown", 1, 0), (13, "unknown", 1, 0)}
+    assert files_of(output, "user_weeks") == counted
+
+
+def test_a_refresh_that_stopped_is_undone_if_its_inputs_are(spark, output, monkeypatch):
+    rows, users = [action(1, at("05-06"))], profiles(spark, user_1=(30, "iOS"))
+    expected = weekly_cells(spark, rows, users, output)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
+        weekly_cells(spark, [*rows, action(2, at("05-13"))], profiles(spark, user_1=(30, "Android")), output)
+    assert weekly_cells(spark, rows, users, output) == expected
+
+
+def test_the_daily_page_follows_profiles_that_arrive_late(spark, tmp_path, output):
+    *logs, _ = tables(spark, [action(1, at("05-03"), 1), action(2, at("05-05"), 2), action(3, at("05-20"), 2)])
+    refresh_daily_page(*logs, profiles(spark, user_2=(40, None)), output)
+    before, users = files_of(output, "daily_page"), profiles(spark, user_1=(40, None), user_2=(41, None))
+    replayed = refresh_daily_page(*logs, users, output, until=date(2024, 5, 4))
+    assert_same_rows(replayed.collect(), refresh_daily_page(*logs, users, str(tmp_path / "fresh")).collect())
+    assert periods_of(before & files_of(output, "daily_page")) == {"05-20"}
+
+
 def test_a_late_row_corrects_the_days_that_depend_on_it_and_no_others(spark, output):
     def audience(page) -> dict:
         return {row.day.day: row[2:6] for row in page.where("age_band = 'all'").collect()}

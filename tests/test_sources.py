@@ -1,5 +1,6 @@
 """Reading raw tables, and the guarantees of each kind of stored table."""
 
+import random
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metricloom.functions.periods import in_span
+from metricloom.operators.joins import IdSet
 from metricloom.runtime import literal_table, materialize, new_workspace, shared_folder
 from metricloom.sources import folders
 from metricloom.sources.files import period_filter, read_table
 from metricloom.sources.keyed_table import KeyedTable
-from metricloom.sources.outbox import post, read_outbox
+from metricloom.sources.outbox import MAX_FILES_PER_PERIOD, post, read_outbox
 from metricloom.sources.schemas import SchemaError, check_table
 from metricloom.sources.tables import DailyTable, publish
 from metricloom.sources.warehouse import Warehouse
@@ -116,6 +118,19 @@ def test_a_posted_message_is_never_repeated_or_replaced(spark, output):
     assert sorted(row.body for row in read_outbox(spark, output).collect()) == ["first", "second"]
 
 
+def test_posting_reads_only_its_own_periods_and_keeps_their_files_few(spark, output):
+    schema = "kind string, period date, body string"
+    post(literal_table(spark, [("report", MAY_2, "elsewhere")], schema), output)
+    # Deliberately corrupted: opening the other period would fail the posting.
+    next(Path(output, f"period={MAY_2}").glob("*.parquet")).write_text("not parquet")
+    post(literal_table(spark, [("alert", MAY_1, "with a column of its own", 7)], f"{schema}, users bigint"), output)
+    for number in range(MAX_FILES_PER_PERIOD + 1):
+        post(literal_table(spark, [(f"report {number}", MAY_1, "plain")], schema), output)
+        assert len(list(Path(output).parent.rglob(f"period={MAY_1}/*.parquet"))) <= MAX_FILES_PER_PERIOD
+    posted = read_outbox(spark, output, "users bigint").where(F.col("period") == MAY_1).collect()
+    assert Counter(row.users for row in posted) == {7: 1, None: MAX_FILES_PER_PERIOD + 1}
+
+
 class TestKeyedTable:
     SCHEMA = "id int, version int, label string"
 
@@ -152,12 +167,28 @@ class TestKeyedTable:
     def test_an_interrupted_increment_is_invisible_and_can_be_repeated(self, spark, output, monkeypatch):
         table = KeyedTable(spark, output, self.SCHEMA, ["id"])
         with monkeypatch.context() as patch:
-            patch.setattr(folders, "create_marker", lambda *_: None)
+            patch.setattr(folders, "write_text", lambda *_: None)
             table.upsert("a", self.rows(spark, (1, 1, "half written", False)))
         assert table.read().isEmpty() and table.applied() == []
         table.upsert("a", self.rows(spark, (2, 1, "whole", False)))
         assert_same_rows(table.read().collect(), [(2, 1, "whole")])
 
+    def test_any_sequence_of_changes_equals_a_dictionary_and_leaves_few_folders(self, spark, output):
+        draw, ids, expected = random.Random(0), [*range(-3000, 3000, 97), 2**31 - 1, -(2**31)], {}
+        table = KeyedTable(spark, output, self.SCHEMA, ["id"], merge_after=2, indexed=True, file_rows=8)
+        for step in range(8):
+            changes = [(key, step, None, draw.random() < 0.3) for key in draw.sample(ids, 4 if step > 1 else 60)]
+            table.upsert(f"step-{step}", self.rows(spark, *changes))
+            expected |= {key: None if deleted else step for key, _, _, deleted in changes}
+        expected = {key: step for key, step in expected.items() if step is not None}
+        assert dict(table.read().drop("label").collect()) == expected
+        assert sum(child.is_dir() for child in Path(output).iterdir()) <= 5
+
+        wanted = [ids[0], ids[30], *ids[-2:], 5]
+        found = table.look_up(IdSet(literal_table(spark, zip(wanted), "id int"), "id"))
+        assert dict(found.drop("label").collect()) == {key: expected[key] for key in wanted if key in expected}
+        assert len(found.inputFiles()) < len(table.read().inputFiles())
+
 
 class TestWarehouse:
     @pytest.fixture
