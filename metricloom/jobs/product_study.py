@@ -7,7 +7,7 @@ from metricloom.functions.numbers import ratio
 from metricloom.functions.periods import period_start
 from metricloom.operators.acquisition import INSTALL_FUNNEL, first_installs, in_app
 from metricloom.operators.cohorts import retention_by_age
-from metricloom.operators.funnels import follow_steps, funnel_conversion
+from metricloom.operators.funnels import funnel_conversion, funnel_progress
 from metricloom.operators.grids import complete
 from metricloom.operators.ranking import with_row_number
 from metricloom.runtime import materialize
@@ -25,9 +25,8 @@ def study_product(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     has no time limit.
     """
     events = read_table(spark, data_dir, "app_events").where(F.col("user_id").isNotNull())
-    (start_ts, _), *steps = INSTALL_FUNNEL.items()
-    users = follow_steps(first_installs(events), start_ts, events, dict(steps))
-    users = materialize(users.withColumn("month", period_start(start_ts, "month")))
+    users = funnel_progress(events, INSTALL_FUNNEL).join(first_installs(events).drop("install_ts"), "user_id")
+    users = materialize(users.withColumn("month", period_start("install_ts", "month")))
     visits = materialize(in_app(events).select("user_id", period_start("ts", "month").alias("ts")).distinct())
     (last_month,) = visits.agg(F.max("ts")).first()
 
@@ -36,7 +35,7 @@ def study_product(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     parts = publish_all(
         output,
         monthly_audience=complete(active, installs, ["installs"]),
-        install_cohorts=retention_by_age(visits, "month", last_month, users.withColumnRenamed(start_ts, "ts")),
+        install_cohorts=retention_by_age(visits, "month", last_month, users.withColumnRenamed("install_ts", "ts")),
         install_funnel=funnel_conversion(users, INSTALL_FUNNEL, ["month"]),
         channel_ranking=_rank_channels_by_month(users),
     )

@@ -1,16 +1,26 @@
-"""Ordered funnels over a log of ``user_id``, ``ts`` and ``event_type``."""
+"""Ordered funnels over a log of ``user_id``, ``ts`` and ``event_type``.
+
+The log is shuffled once, into each user's times per event type, and the steps are folded over those. A busy
+account is first cut into ranges of time. Whichever step it has reached on entering a range, its way through that
+range uses only a handful of events, so only those are passed on.
+"""
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.numbers import ratio
-from metricloom.operators.joins import spread_join
+from metricloom.functions.numbers import cuts_passed, ratio
+from metricloom.functions.periods import MICROSECOND, bucket_number
+from metricloom.operators.joins import fits_broadcast
 from metricloom.operators.ranking import QUARTILES, exact_quantile, value_ranks
-from metricloom.runtime import materialize
+from metricloom.runtime import materialize, task_count
+
+_PROBE_FRACTION = 0.01
+_MIN_PROBED_ROWS = 10
+_RANGES_PER_TASK = 4
 
 
 def events_of(events: DataFrame, *event_types: str) -> DataFrame:
@@ -18,36 +28,66 @@ def events_of(events: DataFrame, *event_types: str) -> DataFrame:
     return events.where(F.col("event_type").isin(*event_types) & F.col("user_id").isNotNull())
 
 
-def follow_steps(
-    starts: DataFrame, start_ts: str, events: DataFrame, steps: Mapping[str, str], within: timedelta | None = None
-) -> DataFrame:
-    """Add to ``starts``, which hold one row per user, the time at which each further step was reached.
+def funnel_progress(events: DataFrame, steps: Mapping[str, str], within: timedelta | None = None) -> DataFrame:
+    """Per user who took the first of ``steps``, the time of each step. Users start once, at their earliest try.
 
-    ``steps`` maps each new column to an event type. A step is the earliest such event strictly after
-    the previous step and at most ``within`` after the start; a missed step ends the funnel. The log is
-    joined to the starts once. Each step is then a join and a minimum over the few events that were in
-    time, so no user's events are ever gathered or sorted in one place.
+    ``steps`` maps each new column to an event type. A step is the earliest such event strictly after the previous
+    step and at most ``within`` after the start; a missed step ends the funnel.
     """
-    progress, previous = materialize(starts), start_ts
-    moment = F.col("_step_ts")
-    in_time = moment > F.col(start_ts)
+    names, taken = list(steps), events_of(events, *steps.values()).select("user_id", "event_type", "ts")
+    of_type = (F.when(F.col("event_type") == event_type, F.col("ts")) for event_type in steps.values())
+    times = [F.collect_set(moment).alias(name) for moment, name in zip(of_type, names, strict=True)]
+    if (time_range := _ranges_of_busy_users(taken)) is None:
+        users = taken.groupBy("user_id").agg(*times)
+    else:
+        ranges = _usable_times(taken.groupBy("user_id", time_range.alias("_range")).agg(*times), names)
+        users = ranges.groupBy("user_id").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in names))
+
+    progress = users.select("user_id", _way_through(names).alias("_way"))
+    reached = [F.col("_way")[number] for number in range(len(names))]
     if within is not None:
-        in_time &= moment <= F.col(start_ts) + F.lit(within)
-    taken = events_of(events, *steps.values()).select("user_id", "event_type", F.col("ts").alias("_step_ts"))
-    taken = spread_join(taken, progress.select("user_id", start_ts), ["user_id"])
-    taken = materialize(taken.where(in_time).drop(start_ts))
-    for name, event_type in steps.items():
-        paired = spread_join(events_of(taken, event_type).drop("event_type"), progress, ["user_id"], "right")
-        reached = F.min(F.when(moment > F.col(previous), moment))
-        progress, previous = paired.groupBy(*progress.columns).agg(reached.alias(name)), name
-    return progress
+        # The times ascend, so the steps after one that came too late are too late as well.
+        reached = [F.when(moment - reached[0] <= F.lit(within), moment) for moment in reached]
+    columns = (moment.alias(name) for moment, name in zip(reached, names, strict=True))
+    return progress.select("user_id", *columns).dropna(subset=names[0])
 
 
-def funnel_progress(events: DataFrame, steps: Mapping[str, str], within: timedelta | None = None) -> DataFrame:
-    """Per user who took the first of ``steps``, the time of each step. Users start once, at their earliest try."""
-    (start_ts, first_type), *later = steps.items()
-    starts = events_of(events, first_type).groupBy("user_id").agg(F.min("ts").alias(start_ts))
-    return follow_steps(starts, start_ts, events, dict(later), within)
+def _way_through(steps: Sequence[str]) -> Column:
+    """From an array of times per step: the earliest of the first step, then of each the earliest after the last."""
+    arrays = ", ".join(f"`{name}`" for name in steps)
+    return F.expr(
+        f"""aggregate(slice(array({arrays}), 2, {len(steps)}), array(array_min(`{steps[0]}`)), (way, times) ->
+            concat(way, array(array_min(filter(times, moment -> moment > element_at(way, -1))))))"""
+    )
+
+
+def _usable_times(ranges: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """Keep of each step's times those on a way through the range, for every step that a user may need on entering."""
+    ways = {f"_from_{entry}": _way_through(steps[entry:]) for entry in range(len(steps))}
+    usable = (
+        F.array_compact(F.array(*(F.col(f"_from_{entry}")[number - entry] for entry in range(number + 1)))).alias(name)
+        for number, name in enumerate(steps)
+    )
+    return ranges.withColumns(ways).select("user_id", *usable)
+
+
+def _ranges_of_busy_users(events: DataFrame) -> Column | None:
+    """The range of time that an event of a busy user is in, and 0 for other users; None if no user needs splitting.
+
+    A probe finds the users who outweigh a range, and cuts their time into ranges of equal traffic. It decides the
+    balance of the work, never the result.
+    """
+    if fits_broadcast(events):
+        return None
+    user, moment = F.xxhash64("user_id"), bucket_number("ts", datetime.min, MICROSECOND)
+    probe = materialize(events.select(user.alias("user"), moment.alias("moment")).sample(_PROBE_FRACTION, seed=0))
+    ranges = _RANGES_PER_TASK * task_count(events.sparkSession)
+    heavy = probe.groupBy("user").count().where(F.col("count") >= max(probe.count() / ranges, _MIN_PROBED_ROWS))
+    if not (busy := [row.user for row in heavy.collect()]):
+        return None
+    quantiles = F.percentile_approx("moment", [number / ranges for number in range(1, ranges)], 4 * ranges)
+    (cuts,) = probe.where(F.col("user").isin(busy)).agg(quantiles).first()
+    return F.when(user.isin(busy), cuts_passed(moment, sorted(set(cuts)))).otherwise(0)
 
 
 def funnel_conversion(progress: DataFrame, steps: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:

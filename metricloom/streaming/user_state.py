@@ -1,9 +1,8 @@
 """Live per-user results that any late row may revise: funnel progress and experiment revenue.
 
 An earlier install or assignment that arrives late changes the meaning of rows seen long before, so
-those rows must be kept, and a busy account's would not fit in one state entry. They go to a table
-instead. After each batch, only the rows of the users that it mentions are picked out, and only
-those users are computed anew and upserted.
+those rows must be kept, and a busy account's would not fit in one state entry. They go to indexed tables instead.
+A batch opens only the files that hold its own users, and a user's history only if the batch can change their result.
 """
 
 from dataclasses import dataclass
@@ -44,27 +43,27 @@ class LiveFunnel:
     @property
     def progress(self) -> KeyedTable:
         times = ", ".join(f"{name} timestamp_ntz" for name in INSTALL_FUNNEL)
-        return KeyedTable(
-            self.spark, f"{self.output}/funnel_progress", f"user_id bigint, {times}, steps_reached int", ["user_id"]
-        )
+        schema = f"user_id bigint, {times}, steps_reached int"
+        return KeyedTable(self.spark, f"{self.output}/funnel_progress", schema, ["user_id"], indexed=True)
 
     def start(self, inbox: str, files_per_batch: int | None = None) -> RunningJob:
         events = read_arrivals(self.spark, inbox, "app_events", files_per_batch)
         return for_each_batch(events, self.output, "live_funnel", self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        key = ["user_id", "event_type", "ts"]
-        history = KeyedTable(self.spark, f"{self.output}/funnel_steps", _STEP_SCHEMA, key)
+        key, label = ["user_id", "event_type", "ts"], f"batch-{batch_id}"
+        history = KeyedTable(self.spark, f"{self.output}/funnel_steps", _STEP_SCHEMA, key, indexed=True)
         steps = events_of(batch, *INSTALL_FUNNEL.values()).select(*key)
-        installs = self.progress.read(IdSet(steps, "user_id").pick).select("user_id", "install_ts")
+        installs = self.progress.look_up(IdSet(steps, "user_id")).select("user_id", "install_ts")
         # The first install can only move earlier, so events past its time limit will never matter.
         in_time = F.col("ts") <= F.coalesce("install_ts", "ts") + F.lit(self.within)
-        steps = materialize(spread_join(steps, installs, ["user_id"], "left").where(in_time).select(*key).distinct())
-        history.upsert(f"batch-{batch_id}", steps)
+        steps = materialize(spread_join(steps, installs, ["user_id"], "left").where(in_time).distinct())
+        history.upsert(label, steps)
 
-        users = funnel_progress(history.read(IdSet(steps, "user_id").pick), INSTALL_FUNNEL, self.within)
+        installed = F.col("install_ts").isNotNull() | (F.col("event_type") == INSTALL_FUNNEL["install_ts"])
+        users = funnel_progress(history.look_up(IdSet(steps.where(installed), "user_id")), INSTALL_FUNNEL, self.within)
         reached = add_up(F.col(name).isNotNull().cast("int") for name in INSTALL_FUNNEL)
-        self.progress.upsert(f"batch-{batch_id}", users.withColumn("steps_reached", reached))
+        self.progress.upsert(label, users.withColumn("steps_reached", reached))
 
 
 @dataclass(frozen=True)
@@ -72,7 +71,8 @@ class ExperimentMonitor:
     """Keeps ``arm_totals``: the users, payers and revenue of every arm of every experiment.
 
     The two streams feed one query, so the tables have a single writer. ``unit_revenue`` holds each
-    user's arm and revenue per experiment.
+    user's arm and revenue per experiment. Payments whose id is new are added to it, and a user's earlier
+    ones are read only when their assignment is new or moves.
     """
 
     spark: SparkSession
@@ -80,7 +80,7 @@ class ExperimentMonitor:
 
     @property
     def units(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output}/unit_revenue", _UNIT_SCHEMA, ["user_id", "experiment"])
+        return self._indexed("unit_revenue", _UNIT_SCHEMA, "user_id", "experiment")
 
     def start(self, assignment_inbox: str, payment_inbox: str, files_per_batch: int | None = None) -> RunningJob:
         assignments = read_arrivals(self.spark, assignment_inbox, "assignments", files_per_batch)
@@ -89,23 +89,34 @@ class ExperimentMonitor:
         return for_each_batch(both, self.output, "experiment_monitor", self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        ledger = KeyedTable(self.spark, f"{self.output}/user_payments", _PAYMENT_SCHEMA, ["user_id", "payment_id"])
+        ledger = self._indexed("user_payments", _PAYMENT_SCHEMA, "user_id", "payment_id")
+        counted = self._indexed("counted_payments", "payment_id bigint", "payment_id")
         sums = KeyedTable(self.spark, f"{self.output}/arm_sums", _ARM_SCHEMA, ["experiment", "arm"])
-        label, users = f"batch-{batch_id}", IdSet(batch, "user_id")
-        ledger.upsert(label, batch.select(*ledger.columns).dropna().distinct())
+        label, payments = f"batch-{batch_id}", batch.select(*ledger.columns).dropna()
+        fresh = payments.distinct().join(counted.look_up(IdSet(payments, "payment_id")), "payment_id", "left_anti")
+        fresh, before = materialize(fresh), materialize(self.units.look_up(IdSet(batch, "user_id")))
 
-        before = materialize(self.units.read(users.pick))
         assignments = first_assignments(batch.unionByName(before, allowMissingColumns=True))
-        after = materialize(with_revenue(assignments, materialize(ledger.read(users.pick))))
-        # The sums go first: were the units stored and the job then stopped, a second try would see no change.
+        units = materialize(assignments.join(before, assignments.columns, "left"))
+        moved, staying = units.where(F.isnull("paid")).select(*assignments.columns), units.dropna(subset="paid")
+        earlier = with_revenue(moved, materialize(ledger.look_up(IdSet(moved, "user_id"))))
+        after = with_revenue(units.select(*assignments.columns), fresh).unionByName(staying).unionByName(earlier)
+        totals = F.sum("revenue_cents").alias("revenue_cents"), F.bool_or("paid").alias("paid")
+        after = materialize(after.groupBy(*assignments.columns).agg(*totals))
+
+        # Each table is written before those that it was computed from, so a second try finds the same changes.
         sums.add(label, _contributions(after, 1).unionByName(_contributions(before, -1)))
-        self.units.upsert(label, after)
+        for table, rows in ((self.units, after), (ledger, fresh), (counted, fresh)):
+            table.upsert(label, rows)
         publish(with_revenue_ratios(sums.read().where("users > 0")), self.output, "arm_totals")
 
     def read(self) -> DataFrame:
         """The totals as of the last finished batch."""
         return read_stored(self.spark, f"{self.output}/arm_totals", f"{_ARM_SCHEMA}, arpu double")
 
+    def _indexed(self, name: str, schema: str, *key: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.output}/{name}", schema, key, indexed=True)
+
 
 def _contributions(units: DataFrame, sign: int) -> DataFrame:
     """What each unit adds to the sums of its arm, or with a negative ``sign`` takes back."""

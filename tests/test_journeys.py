@@ -1,10 +1,12 @@
 """Cohorts, funnels and attribution on cases small enough to check by hand."""
 
+import random
 from datetime import date
 
 import pytest
 
 from metricloom.functions.periods import HOUR
+from metricloom.operators import funnels
 from metricloom.operators.attribution import attribute_conversions
 from metricloom.operators.audience import audience_turnover
 from metricloom.operators.cohorts import cohort_matrix, retention_by_age
@@ -12,6 +14,7 @@ from metricloom.operators.funnels import funnel_conversion, funnel_progress
 from metricloom.runtime import literal_table
 from tests.building import at
 from tests.comparing import assert_same_rows
+from tests.measuring import work_of
 
 
 @pytest.fixture
@@ -52,6 +55,41 @@ def test_funnel_steps_must_be_in_order_and_in_time(spark):
     assert_same_rows(funnel.collect(), [(1, "a", 4, None, 1.0), (2, "b", 2, 0.5, 0.5), (3, "c", 1, 0.5, 0.25)])
 
 
+@pytest.mark.parametrize("within", [None, 150 * HOUR])
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_funnel_does_not_depend_on_how_busy_users_are_cut(spark, monkeypatch, within):
+    monkeypatch.setattr(funnels, "_PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(funnels, "_RANGES_PER_TASK", 10)
+    draw, steps = random.Random(0), {f"step_{number}": kind for number, kind in enumerate("abcad")}
+    users = [*draw.choices(range(30), k=1500), *draw.choices(range(30, 60), k=150)]
+    rows = [(user, draw.choice("abbbcccd"), at("05-01") + draw.randrange(300) * HOUR) for user in users]
+
+    def walk(user: int) -> tuple:
+        reached = []
+        for kind in steps.values():
+            times = [ts for *who, ts in rows if who == [user, kind] and (not reached or ts > reached[-1])]
+            if not times or (within and reached and min(times) > reached[0] + within):
+                break
+            reached.append(min(times))
+        return user, *reached, *[None] * (len(steps) - len(reached))
+
+    events = literal_table(spark, rows, "user_id int, event_type string, ts timestamp_ntz")
+    assert_same_rows(funnel_progress(events, steps, within).collect(), [row for row in map(walk, set(users)) if row[1]])
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_funnel_splits_a_busy_account_and_passes_little_of_it_on(spark, tmp_path):
+    events = spark.range(60_000).selectExpr(
+        "if(id % 3 = 0, 0, id % 200) AS user_id",
+        "string(id DIV 7 % 3) AS event_type",
+        "TIMESTAMP_NTZ '2024-05-01' + id * INTERVAL 1 SECOND AS ts",
+    )
+    sizes = events.where("user_id = 0").groupBy(funnels._ranges_of_busy_users(events)).count()
+    assert sizes.agg({"count": "max"}).first()[0] < 4000
+    steps = {f"step_{kind}": kind for kind in "012"}
+    assert work_of(spark, funnel_progress(events, steps).collect, tmp_path).shuffled_rows < 1200
+
+
 @pytest.mark.parametrize("ranges", ["4", "50"])
 def test_attribution_does_not_depend_on_how_time_is_cut(spark, settings, ranges):
     settings({"spark.sql.shuffle.partitions": ranges})

@@ -51,10 +51,10 @@ def test_one_scan_serves_all_the_figures_of_a_query(spark, sample_dir, name, cap
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_a_funnel_takes_two_narrow_scans_and_one_probe_of_the_log(spark, sample_dir, tmp_path):
+def test_a_funnel_takes_one_narrow_scan_and_one_probe_of_the_log(spark, sample_dir, tmp_path):
     work = work_of(spark, lambda: QUERIES["purchase_funnel"](spark, sample_dir).collect(), tmp_path)
     scans = [scan for scan in work.scans if "app_events" in scan["Location"]]
-    assert len(scans) == 3 and all("event_type," in scan["PushedFilters"] for scan in scans)
+    assert len(scans) == 2 and all("event_type," in scan["PushedFilters"] for scan in scans)
     columns = {column for scan in scans for column in re.findall(r"(\w+):", scan["ReadSchema"])}
     assert columns == {"ts", "user_id", "event_type"}
 

@@ -177,7 +177,30 @@ def test_a_small_batch_shuffles_little_however_large_the_history(spark, settings
     assert work_of(spark, lambda: job.apply(batch, batch_id=1), tmp_path).shuffled_rows < 500
 
 
-@pytest.mark.parametrize(("kind", "last_table"), [(LiveSlices, "live_slice_ids"), (ExperimentMonitor, "unit_revenue")])
+@pytest.mark.parametrize("kind", [LiveFunnel, ExperimentMonitor])
+def test_scattered_users_cost_about_the_same_in_a_history_ten_times_as_large(spark, tmp_path, kind):
+    def batch(users: range, first_id: int):
+        ts = "TIMESTAMP_NTZ '2024-05-01' + pmod(xxhash64(id), 86400) * INTERVAL 1 SECOND"
+        rows = spark.range(users.start, users.stop, users.step).selectExpr("id AS user_id", f"{ts} AS ts")
+        if kind is LiveFunnel:
+            return rows.selectExpr("*", "'install' AS event_type")
+        paying = rows.selectExpr("*", f"user_id + {first_id} AS payment_id", "5L AS amount_cents")
+        joining = rows.selectExpr("user_id", "'price' AS experiment", "'test' AS arm", "ts AS assigned_ts")
+        return joining.unionByName(paying, allowMissingColumns=True)
+
+    def work(users: int):
+        job = kind(spark, str(tmp_path / str(users)))
+        job.apply(batch(range(users), 0), batch_id=0)
+        return work_of(spark, lambda: job.apply(batch(range(7, users, users // 12), users), batch_id=1), tmp_path)
+
+    small, large = work(40_000), work(400_000)
+    assert large.rows_read < 1.2 * small.rows_read and large.bytes_read < 1.5 * small.bytes_read, (small[:4], large[:4])
+
+
+@pytest.mark.parametrize(
+    ("kind", "last_table"),
+    [(LiveSlices, "live_slice_ids"), (ExperimentMonitor, "unit_revenue"), (ExperimentMonitor, "counted_payments")],
+)
 def test_a_batch_that_stops_between_its_tables_counts_once(spark, output, monkeypatch, kind, last_table):
     (job, batch), upsert = job_and_batch(spark, kind, output, range(3)), KeyedTable.upsert
 
@@ -191,3 +214,6 @@ def test_a_batch_that_stops_between_its_tables_counts_once(spark, output, monkey
         job.apply(batch, batch_id=0)
     job.apply(batch, batch_id=0)
     assert [row.users for row in (job.slices if kind is LiveSlices else job).read().collect()] == [3]
+    if kind is ExperimentMonitor:
+        job.apply(batch, batch_id=1)
+        assert job.read().first().revenue_cents == 15
