@@ -45,7 +45,7 @@ def study_prices(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     stored_ranking, *_ = publish_all(
         output,
         feature_ranking=ranking.drop("rank"),
-        price_coefficients=coefficient_table(spark, moments, PRICE, features),
+        price_coefficients=coefficient_table(spark, moments, PRICE, features, every_error=False),
         price_fit=fit_summary(spark, moments.fit(PRICE, features)),
         cars_left_out=left_out,
     )
@@ -53,7 +53,7 @@ def study_prices(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
 
 
 def encode_cars(cars: DataFrame, output: str) -> DataFrame:
-    """The design matrix of the complete, priced cars. ``feature_layout`` is written to say what each position holds."""
+    """The sparse design matrix of the complete, priced cars. Writes ``feature_layout``, which names its positions."""
     usable = complete_cases(check_table(cars, "cars"), [*NUMBERS, PRICE], LISTED_CATEGORIES)
     encoded, layout = encode_features(usable, NUMBERS, LISTED_CATEGORIES)
     publish(layout, output, "feature_layout")

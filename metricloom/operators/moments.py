@@ -2,12 +2,13 @@
 
 Spark reduces a table of any size to the means and cross-products of the model's terms. That matrix
 depends only on the number of terms, and every sub-model is solved from it without another pass.
-Indicator columns are never built: their cross-products are counts and sums per category level. The
-category with the most levels gets no terms at all, so its levels may be as many as the rows.
+Indicator columns are never built: their cross-products are counts and sums per category level. Categories with
+many levels get no terms at all but are absorbed, so their levels may be as many as the rows.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
+from functools import cache, partial
 from itertools import combinations, combinations_with_replacement
 from typing import NamedTuple
 
@@ -15,8 +16,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from metricloom.functions.numbers import constant
-from metricloom.runtime import materialize
+from metricloom.operators.absorbing import Absorbed, absorb
+
+# A category with more levels than about this is absorbed, which bounds the number of terms.
+MAX_TERM_LEVELS = 100
 
 # Directions with less than this share of the largest variance are taken for exact collinearity.
 _RANK_TOLERANCE = 1e-12
@@ -78,38 +81,38 @@ class LeastSquares:
         )
 
 
-class Absorbed(NamedTuple):
-    """A category that has no terms: its number of ``levels``, and the terms' ``scatter`` within those levels.
-
-    ``table`` has each ``level`` with its ``n`` rows and the terms' ``means`` in it, as a sparse array of
-    ``(position, offset)`` from ``origin``. ``pairs`` are the positions that meet in any level.
-    """
-
-    feature: str
-    levels: int
-    scatter: np.ndarray
-    table: DataFrame
-    origin: np.ndarray
-    pairs: tuple[np.ndarray, np.ndarray]
-
-
 @dataclass(frozen=True)
 class Moments:
-    """The ``means`` of some ``terms`` over ``n`` rows, and the ``scatter`` matrix of their centred cross-products."""
+    """The ``means`` of some ``terms`` over ``n`` rows, and the ``scatter`` matrix of their centred cross-products.
+
+    ``absorb`` works out what any of the ``large_categories`` account for, once for each choice of them.
+    """
 
     n: int
     terms: list[Term]
     means: np.ndarray
     scatter: np.ndarray
-    absorbed: Absorbed | None = None
+    large_categories: Sequence[str] = ()
+    absorb: Callable[[tuple[str, ...]], Absorbed] | None = None
+
+    @property
+    def origin(self) -> np.ndarray:
+        """Where the effects of absorbed levels are measured from: a number's mean, and 0 for an indicator."""
+        return np.where([term.level is None for term in self.terms], self.means, 0)
+
+    def absorbed(self, features: Collection[str]) -> Absorbed | None:
+        """What the large categories among ``features`` account for, if there are any."""
+        chosen = tuple(name for name in self.large_categories if name in features)
+        return self.absorb(chosen) if chosen else None
 
     def fit(self, target: str, features: Collection[str]) -> LeastSquares:
         """Regress one numeric column on ``features``. An absorbed one's effects average to zero over the rows."""
         chosen = [position for position, term in enumerate(self.terms) if term.feature in features]
         outcome = self.terms.index(Term(target))
-        intercepts, scatter = min(self.n, 1), self.scatter
-        if self.absorbed and self.absorbed.feature in features:
-            intercepts, scatter = self.absorbed.levels, self.absorbed.scatter
+        intercepts, scatter, overlapping = min(self.n, 1), self.scatter, []
+        if absorbed := self.absorbed(features):
+            intercepts, scatter = absorbed.rank, absorbed.scatter
+            overlapping = [] if absorbed.unique else list(map(Term, absorbed.categories))
 
         # On the scale of correlations, the rank does not depend on the features' units.
         scales = np.sqrt(np.diag(self.scatter)[chosen].clip(min=0))
@@ -132,21 +135,28 @@ class Moments:
             total_squares=max(float(self.scatter[outcome, outcome]), 0.0),
             means=self.means[chosen],
             inverse_scatter=whitening @ whitening.T,
-            collinear=[term for term, flag in zip(terms, entangled) if flag],
+            collinear=[term for term, flag in zip(terms, entangled) if flag] + overlapping,
         )
 
 
 def gather_moments(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str] = ()) -> Moments:
     """The moments of finite ``numbers`` and of ``categories``; none of the columns may hold nulls.
 
-    The category with the most levels is absorbed. Each other one gets an indicator for every level but
-    its first by name.
+    The category with the most levels is absorbed, and so is every other with more than ``MAX_TERM_LEVELS``. The
+    rest get an indicator for every level but their first by name. Which way a category takes changes no result.
     """
     if not categories:
         return _moments_of_terms(rows, numbers, ())
-    sizes = rows.agg(*map(F.approx_count_distinct, categories)).first()
-    _, largest = max(zip(sizes, categories, strict=True))
-    return _absorb(_moments_of_terms(rows, numbers, [name for name in categories if name != largest]), rows, largest)
+    sizes = dict(zip(categories, rows.agg(*map(F.approx_count_distinct, categories)).first(), strict=True))
+    large = [name for name in categories if sizes[name] > MAX_TERM_LEVELS or name == max(sizes, key=sizes.get)]
+    moments = _moments_of_terms(rows, numbers, [name for name in categories if name not in large])
+    values = [
+        F.col(term.feature) - at if term.level is None else (F.col(term.feature) == term.level).cast("double")
+        for term, at in zip(moments.terms, moments.origin.tolist(), strict=True)
+    ]
+    offsets = moments.means - moments.origin
+    products = moments.scatter + moments.n * np.outer(offsets, offsets)
+    return replace(moments, large_categories=large, absorb=cache(partial(absorb, rows, values, products)))
 
 
 def _moments_of_terms(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> Moments:
@@ -178,55 +188,6 @@ def _moments_of_terms(rows: DataFrame, numbers: Sequence[str], categories: Seque
     return Moments(n, terms, means, scatter)
 
 
-def _absorb(moments: Moments, rows: DataFrame, category: str) -> Moments:
-    """Add one more category to the moments of ``rows``, however many levels it has.
-
-    A model with an intercept per level has the same slopes and residuals as one fitted to the
-    deviations from each level's means (Frisch and Waugh 1933). So the levels stay in Spark, and only
-    the scatter between them is subtracted here.
-    """
-    origin = np.where([term.level is None for term in moments.terms], moments.means, 0)
-    table = materialize(_level_means(rows, category, moments.terms, origin))
-    cells = mean_products(table).groupBy("row", "column")
-    cells = cells.agg(F.expr("sum(n * product) AS between"), F.count("*").alias("levels")).toArrow()
-    row, column, between, levels = (figures.to_numpy() for figures in cells.columns)
-    within = moments.scatter + moments.n * np.outer(moments.means - origin, moments.means - origin)
-    within[row, column] -= between
-    absorbed = Absorbed(category, int(levels.max(initial=0)), within, table, origin, (row, column))
-    return replace(moments, absorbed=absorbed)
-
-
-def mean_products(levels: DataFrame) -> DataFrame:
-    """Repeat each absorbed level for every two of its means, with their positions and their ``product``."""
-    pairs = levels.selectExpr("*", "explode(means) AS a").selectExpr("*", "explode(means) AS b")
-    figures = "a.position AS row", "b.position AS column", "a.offset * b.offset AS product"
-    return pairs.selectExpr("* EXCEPT (means, a, b)", *figures)
-
-
-def _level_means(rows: DataFrame, category: str, terms: Sequence[Term], origin: np.ndarray) -> DataFrame:
-    entries, positions = [], {}
-    for position, term in enumerate(terms):
-        if term.level is None:
-            entries.append((F.lit(position), F.sum(F.col(term.feature) - float(origin[position]))))
-        else:
-            positions.setdefault(term.feature, {})[term.level] = position
-    for name, by_level in positions.items():
-        entries.append((F.try_element_at(constant(by_level, "map<string, int>"), name), F.count("*").cast("double")))
-    sums = F.array(*(F.struct(position.alias("position"), total.alias("total")) for position, total in entries))
-    totals = (
-        rows.groupBy(F.col(category).alias("level"), *positions)
-        .agg(F.count("*").alias("n"), sums.alias("sums"))
-        .select("level", "n", F.inline("sums"))
-        .dropna(subset="position")
-        .groupBy("level", "position")
-        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-        .groupBy("level")
-        .agg(F.max("n").alias("n"), F.collect_list(F.struct("position", "total")).alias("totals"))
-    )
-    means = "transform(totals, term -> (term.position AS position, term.total / n AS offset)) AS means"
-    return totals.selectExpr("level", "n", means)
-
-
 def _sums_by_level(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], origin: np.ndarray) -> list[Row]:
     """Counts and sums overall, per level and per two levels of different categories."""
     shifted = rows.select(*categories, *((F.col(name) - at).alias(name) for name, at in zip(numbers, origin.tolist())))

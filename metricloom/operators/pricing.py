@@ -90,7 +90,7 @@ def _fitted(inputs: DataFrame) -> tuple[LeastSquares, DataFrame]:
     terms = ((*term, coefficient) for term, coefficient in LinearModel.of(fit).coefficients.items())
     reach = _LARGEST_EFFECT * math.sqrt(fit.total_squares / max(fit.n, 1))
     effect = F.greatest(F.least("effect", F.lit(reach)), F.lit(-reach))
-    levels = absorbed_effects(moments, PRICE, fit).select("feature", "level", effect)
+    levels = absorbed_effects(moments, PRICE, (*NUMBERS, *CATEGORIES)).select("feature", "level", effect)
     table = literal_table(inputs.sparkSession, terms, "feature string, level string, coefficient double")
     return fit, table.union(levels)
 

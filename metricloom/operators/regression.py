@@ -5,14 +5,17 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from metricloom.functions.distributions import f_p_value, t_p_value
 from metricloom.functions.numbers import add_up, constant, finite, or_zero, ratio, varies
+from metricloom.operators.absorbing import Absorbed
 from metricloom.operators.joins import spread_join
-from metricloom.operators.moments import LeastSquares, Moments, Term, mean_products
-from metricloom.operators.ranking import with_quantile_scores
+from metricloom.operators.moments import LeastSquares, Moments, Term
+from metricloom.operators.ranking import with_quantile_scores, with_row_number
 from metricloom.operators.significance import ALPHA
 from metricloom.runtime import literal_table, materialize
 
@@ -68,91 +71,121 @@ def complete_cases(rows: DataFrame, numbers: Sequence[str], categories: Sequence
 
 
 def encode_features(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Add the array ``features``: the numbers, then a 0/1 indicator per category level but the first by name.
+    """Add ``features``: the numbers, then a 0/1 indicator per category level but the first by name.
 
+    It is a sparse vector, a struct of its ``size`` and the ascending ``indices`` and ``values`` of the numbers and of
+    the indicators that are 1, so a row does not grow with the levels. See ``as_dense_array`` and ``as_ml_vector``.
     Also returns the layout: each term with its ``position`` from 0, which is null for an ``omitted`` level.
     """
     levels = rows.unpivot([], list(categories), "feature", "level").distinct()
-    # Every encoded row has a place for each level, so a category's levels are no more than one row holds.
-    by_name = Window.partitionBy("feature").orderBy("level")
-    levels = materialize(levels.withColumn("number", F.row_number().over(by_name) - 1))
-    widths = dict(levels.groupBy("feature").agg(F.max("number")).collect())
+    levels = materialize(with_row_number(levels, "number", ["level"], ["feature"]))
+    sizes = dict(levels.groupBy("feature").count().collect())
 
-    encoded = rows.withColumn("features", F.array(*numbers).cast("array<double>"))
+    encoded, taken = rows.withColumn("_indices", constant(list(range(len(numbers))), "array<int>")), len(numbers)
     layout = literal_table(rows.sparkSession, enumerate(numbers), "position int, term string")
-    number, taken = F.col("_number"), len(numbers)
     for name in categories:
-        numbered = levels.where(F.col("feature") == name).select("level", "number").toDF(name, "_number")
-        width = widths.get(name, 0)
-        indicators = F.slice(F.array_insert(F.array_repeat(F.lit(0.0), width), number + 1, 1.0), 2, width)
-        encoded = spread_join(encoded, numbered, [name])
-        encoded = encoded.withColumn("features", F.concat("features", indicators)).drop(number)
-        position = F.when(number > 0, number + taken - 1)
-        layout, taken = layout.union(numbered.select(position, F.concat(F.lit(f"{name}="), name))), taken + width
-    return encoded.select(*rows.columns, "features"), layout.withColumn("omitted", F.isnull("position"))
+        position = F.when(F.col("number") > 1, F.col("number") + taken - 2).cast("int")
+        placed = levels.where(F.col("feature") == name).select("level", position).toDF(name, "_position")
+        indices = F.array_compact(F.array_append("_indices", F.col("_position")))
+        encoded = spread_join(encoded, placed, [name]).withColumn("_indices", indices).drop("_position")
+        layout = layout.union(placed.select("_position", F.concat(F.lit(f"{name}="), name)))
+        taken += sizes.get(name, 1) - 1
+    ones = F.array_repeat(F.lit(1.0), F.size("_indices") - len(numbers))
+    values = F.concat(F.array(*numbers).cast("array<double>"), ones)
+    features = F.struct(F.lit(taken).alias("size"), F.col("_indices").alias("indices"), values.alias("values"))
+    return encoded.select(*rows.columns, features.alias("features")), layout.withColumn("omitted", F.isnull("position"))
 
 
-def coefficient_table(spark: SparkSession, moments: Moments, target: str, features: Sequence[str]) -> DataFrame:
+def as_dense_array(vector: str) -> Column:
+    """A sparse vector of ``encode_features`` as an array with a value at every position."""
+    entries = F.map_from_arrays(F.col(vector)["indices"], F.col(vector)["values"])
+    zeros = F.array_repeat(F.lit(0.0), F.col(vector)["size"])
+
+    def filled(known: Column) -> Column:
+        return F.transform(zeros, lambda zero, position: F.coalesce(F.try_element_at(known, position), zero))
+
+    return F.transform(F.array(entries), filled)[0]
+
+
+def as_ml_vector(vector: str) -> Column:
+    """A sparse vector of ``encode_features`` in the type that MLlib's estimators take, made without Python workers."""
+    stored_form = F.struct(F.col(vector).withField("type", F.lit(0)).alias("vector"))
+    return F.from_json(F.to_json(stored_form), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def coefficient_table(
+    spark: SparkSession, moments: Moments, target: str, features: Sequence[str], every_error: bool = True
+) -> DataFrame:
     """Each term's ``coefficient`` with its standard error and t test; levels are measured from their category's first.
 
-    The last three are null if the terms are collinear or the fit leaves no error to measure them by.
+    The last three are null if the terms are collinear or the fit leaves no error to measure them by. Where several
+    categories are absorbed, the error of each of their levels and of the intercept takes a linear system of its own,
+    which is far more work than the fit. Without ``every_error`` those are left null.
     """
-    fit = moments.fit(target, features)
+    fit, absorbed = moments.fit(target, features), moments.absorbed(features)
     testable = fit.unique and fit.leaves_error
     coefficients = LinearModel.of(fit).coefficients
     errors = fit.standard_errors().tolist() if testable else [None] * len(coefficients)
     rows = ((*term, coefficient, error) for (term, coefficient), error in zip(coefficients.items(), errors))
     table = literal_table(spark, rows, "feature string, level string, coefficient double, std_error double")
-    if fit.n and moments.absorbed and moments.absorbed.feature in features:
-        noise = F.lit(fit.residual_squares / fit.residual_degrees if testable else None)
-        contrasts = _level_contrasts(moments, target, fit).withColumn("std_error", F.sqrt(noise * F.col("leverage")))
-        table = table.where(F.col("feature") != INTERCEPT.feature).unionByName(contrasts.drop("leverage"))
+    if fit.n and absorbed:
+        with_errors = testable and (every_error or len(absorbed.categories) == 1)
+        contrasts = _level_contrasts(moments, absorbed, target, fit, with_errors)
+        table = table.where(F.col("feature") != INTERCEPT.feature).unionByName(contrasts, allowMissingColumns=True)
     term = F.concat_ws("=", "feature", "level")
     named = table.select(term.alias("term"), F.lit(fit.n).cast("bigint").alias("n"), "*")
     tested = named.withColumn("t_stat", ratio("coefficient", "std_error"))
     return tested.withColumn("p_value", t_p_value("t_stat", F.lit(fit.residual_degrees)))
 
 
-def absorbed_effects(moments: Moments, target: str, fit: LeastSquares) -> DataFrame:
-    """Add to the table of absorbed levels each one's ``effect``: the mean by which the fit's other terms miss it."""
-    slopes = dict(zip(fit.terms, fit.slopes.tolist()))
-    weights = np.array([1.0 if term == Term(target) else -slopes.get(term, 0.0) for term in moments.terms])
-    at_origin = float(weights @ moments.absorbed.origin) - fit.intercept
-    effect = at_origin + _weighted_means(constant(weights.tolist(), "array<double>"))
-    return moments.absorbed.table.withColumns({"feature": F.lit(moments.absorbed.feature), "effect": effect})
+def absorbed_effects(moments: Moments, target: str, features: Sequence[str]) -> DataFrame:
+    """Each absorbed ``feature`` and ``level`` with its ``effect``; those of a category average to 0 over the rows."""
+    weights, absorbed = _residual_weights(moments, target, moments.fit(target, features)), moments.absorbed(features)
+    # The shortest solution gives every category an equal share of the mean.
+    mean = float(weights @ (moments.means - moments.origin)) / len(absorbed.categories)
+    effect = _dot(constant(weights.tolist(), "array<double>"), F.col("effects")) - mean
+    return absorbed.levels.select("feature", "level", effect.alias("effect"))
 
 
-def _level_contrasts(moments: Moments, target: str, fit: LeastSquares) -> DataFrame:
-    """The first absorbed level as the intercept, and the others' differences from it.
-
-    A coefficient's variance is the residual variance times its ``leverage``.
-    """
-    levels = absorbed_effects(moments, target, fit)
-    first = levels.orderBy("level").first()
-    first_means, inverse = np.zeros(len(moments.terms)), np.zeros_like(moments.scatter)
-    for position, offset in first.means:
-        first_means[position] = offset
-    chosen = [moments.terms.index(term) for term in fit.terms]
+def _level_contrasts(
+    moments: Moments, absorbed: Absorbed, target: str, fit: LeastSquares, with_errors: bool
+) -> DataFrame:
+    """The absorbed categories' first levels together as the intercept, and the others' differences from them."""
+    spark, first = absorbed.levels.sparkSession, F.min(F.struct("level", "row", "n", "effects"))
+    firsts = {feature: level.asDict() for feature, level in absorbed.levels.groupBy("feature").agg(first).collect()}
+    of_feature = constant(firsts, "map<string, struct<row: bigint, n: bigint, effects: array<double>>>")
+    others = absorbed.levels.withColumn("base", of_feature[F.col("feature")]).where("row != base.row").selectExpr(
+        "row AS system",
+        "feature",
+        "level",
+        "zip_with(effects, base.effects, (own, of_base) -> own - of_base) AS effects",
+        "array((row, n, 1 AS sign), (base.row, base.n, -1 AS sign)) AS parts",
+    )
+    at_firsts = moments.origin + np.sum([level["effects"] for level in firsts.values()], axis=0)
+    parts = [{"row": level["row"], "n": level["n"], "sign": 1} for level in firsts.values()]
+    intercept = (-1, INTERCEPT.feature, None, at_firsts.tolist(), parts)
+    contrasts = others.union(literal_table(spark, [intercept], others.schema.toNullable()))
+
+    effects = F.col("effects")
+    coefficient = _dot(constant(_residual_weights(moments, target, fit).tolist(), "array<double>"), effects)
+    if not with_errors:
+        return contrasts.select("feature", "level", coefficient.alias("coefficient"))
+    chosen, inverse = [moments.terms.index(term) for term in fit.terms], np.zeros_like(moments.scatter)
     inverse[np.ix_(chosen, chosen)] = fit.inverse_scatter
+    weighted = F.transform(constant(inverse.tolist(), "array<array<double>>"), lambda row: _dot(row, effects))
+    error = F.sqrt(fit.residual_squares / fit.residual_degrees * (F.col("variance") + _dot(weighted, effects)))
+    measured = contrasts.join(absorbed.variances(contrasts.select("system", F.inline("parts"))), "system")
+    return measured.select("feature", "level", coefficient.alias("coefficient"), error.alias("std_error"))
 
-    needed = zip(*(values.tolist() for values in (*moments.absorbed.pairs, inverse[moments.absorbed.pairs])))
-    entries = literal_table(levels.sparkSession, needed, "row int, column int, entry double")
-    levels = levels.withColumn("shared", _weighted_means(constant((inverse @ first_means).tolist(), "array<double>")))
-    weighted = spread_join(mean_products(levels), entries, ["row", "column"])
-    levels = weighted.groupBy("feature", "level", "n", "effect", "shared").agg(F.expr("sum(product * entry) AS own"))
-    apart = F.expr("1 / n + own - 2 * shared") + float(first_means @ inverse @ first_means)
-    from_zero = first_means + moments.absorbed.origin
-    is_first = F.col("level") == first.level
-    return levels.select(
-        F.when(is_first, INTERCEPT.feature).otherwise(F.col("feature")).alias("feature"),
-        F.when(~is_first, F.col("level")).alias("level"),
-        (F.col("effect") + F.when(is_first, fit.intercept).otherwise(-first.effect)).alias("coefficient"),
-        (1 / first.n + F.when(is_first, float(from_zero @ inverse @ from_zero)).otherwise(apart)).alias("leverage"),
-    )
+
+def _residual_weights(moments: Moments, target: str, fit: LeastSquares) -> np.ndarray:
+    """The weights under which the terms add up to what the fit's slopes leave of the target."""
+    slopes = dict(zip(fit.terms, fit.slopes.tolist()))
+    return np.array([1.0 if term == Term(target) else -slopes.get(term, 0.0) for term in moments.terms])
 
 
-def _weighted_means(weights: Column) -> Column:
-    return F.aggregate("means", F.lit(0.0), lambda so_far, mean: so_far + mean.offset * weights[mean.position])
+def _dot(left: Column, right: Column) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda so_far, term: so_far + term)
 
 
 def fit_summary(spark: SparkSession, fit: LeastSquares) -> DataFrame:

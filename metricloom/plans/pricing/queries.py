@@ -11,6 +11,7 @@ from metricloom.operators.newton import fit_huber
 from metricloom.operators.pricing import CATEGORIES, LISTED_CATEGORIES, NUMBERS, PRICE, with_folded_brand
 from metricloom.operators.profiling import correlation_matrix, profile_columns
 from metricloom.operators.regression import (
+    as_dense_array,
     coefficient_table,
     complete_cases,
     eliminate_backward,
@@ -62,7 +63,14 @@ def car_variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_car_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric design matrix for price models, with indicators for body, fuel and drive."""
-    return encode_cars(read_table(spark, data_dir, "cars"), new_workspace(spark, "car-features"))
+    encoded = encode_cars(read_table(spark, data_dir, "cars"), new_workspace(spark, "car-features"))
+    return encoded.withColumn("features", as_dense_array("features"))
+
+
+def sparse_car_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same design matrix as the ``indices`` and ``values`` that are set, however many levels there are."""
+    encoded = encode_cars(read_table(spark, data_dir, "cars"), new_workspace(spark, "car-features"))
+    return encoded.select("car_id", PRICE, "features.*")
 
 
 def price_ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +88,8 @@ def price_residual_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data for checking the linear price model: its residuals in each tenth of the predicted price."""
     cars = complete_cases(read_table(spark, data_dir, "cars"), [*NUMBERS, PRICE], LISTED_CATEGORIES)
     moments = gather_moments(cars, [*NUMBERS, PRICE], LISTED_CATEGORIES)
-    coefficients = materialize(coefficient_table(spark, moments, PRICE, (*NUMBERS, *LISTED_CATEGORIES)))
-    return residuals_by_band(predict(cars, coefficients, LISTED_CATEGORIES), PRICE)
+    coefficients = coefficient_table(spark, moments, PRICE, (*NUMBERS, *LISTED_CATEGORIES), every_error=False)
+    return residuals_by_band(predict(cars, materialize(coefficients), LISTED_CATEGORIES), PRICE)
 
 
 def price_models_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ _SPARK_TYPES = {
     "DOUBLE": "double",
     "DOUBLE[]": "array<double>",
     "INTEGER": "int",
+    "INTEGER[]": "array<int>",
     "TIMESTAMP": "timestamp_ntz",
     "VARCHAR": "string",
 }

@@ -6,13 +6,22 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from metricloom.jobs.prices import encode_cars, fit_price_model, price_new_listings, study_prices
 from metricloom.operators import moments, newton
 from metricloom.operators.newton import fit_huber, fit_logistic
 from metricloom.operators.pricing import CATEGORIES, LISTED_CATEGORIES, NUMBERS
-from metricloom.operators.regression import coefficient_table, fit_per_group, predict, rank_features, variance_inflation
+from metricloom.operators.regression import (
+    as_ml_vector,
+    coefficient_table,
+    encode_features,
+    fit_per_group,
+    predict,
+    rank_features,
+    variance_inflation,
+)
 from metricloom.plans.experiments.queries import premium_conversion_model
 from metricloom.plans.pricing import queries
 from metricloom.runtime import literal_table
@@ -323,12 +332,21 @@ def test_a_robust_fit_that_stalls_is_not_returned(spark, monkeypatch):
 
 
 def test_the_layout_names_each_position_and_omitted_level(spark, awkward_dir, output):
-    width = len(encode_cars(read_table(spark, awkward_dir, "cars"), output).first().features)
+    width = encode_cars(read_table(spark, awkward_dir, "cars"), output).first().features.size
     layout = spark.read.parquet(f"{output}/feature_layout").orderBy("position", "term").collect()
     assert [row.term for row in layout if row.omitted] == ["body=Van", "drive=awd", "fuel="]
     assert [row.term for row in layout[-width:]] == [*NUMBERS, "body=coupé", "body=van", "fuel=diesel", "drive=fwd"]
 
 
+@pytest.mark.parametrize("levels", [10, 50_000])
+def test_an_encoded_row_does_not_grow_with_the_levels(spark, levels):
+    rows = spark.range(levels).selectExpr("id", "lpad(id, 6, '0') AS label", "string(id % 2) AS parity")
+    encoded, _ = encode_features(rows, ["id"], ["label", "parity"])
+    assert encoded.agg(F.max(F.size("features.values"))).first()[0] == 3
+    vectors = dict(encoded.where("id IN (0, 7)").select("id", as_ml_vector("features")).collect())
+    assert vectors == {0: SparseVector(levels + 1, {0: 0}), 7: SparseVector(levels + 1, {0: 7, 7: 1, levels: 1})}
+
+
 def test_predicted_prices_beat_the_median_by_half(spark, sample_dir):
     cars = complete_cars(sample_dir)
     predicted = queries.car_price_prediction(spark, sample_dir).toPandas()
