@@ -28,8 +28,10 @@ def association_rules(orders: DataFrame, lines: DataFrame, min_orders: int = 3)
     )
     products = materialize(products.where(F.col("orders") >= min_orders))
 
-    frequent = spread_join(items.where(~is_giant), products, ["product_id"], "left_semi")
-    pairs = materialize(_count_pairs(spread_join(frequent, sizes.where("size > 1"), ["order_id"])))
+    frequent = products.select("product_id", F.size("giants").alias("in_giants"))
+    frequent = spread_join(items.where(~is_giant), frequent, ["product_id"])
+    pairs = _count_pairs(spread_join(frequent, sizes.where("size > 1"), ["order_id"]))
+    pairs = materialize(pairs.where(F.col("count") + F.col("in_giants") >= min_orders))
     for side in ("a", "b"):
         described = products.select(F.col("product_id").alias(f"{side}_id"), F.struct("*").alias(side))
         pairs = spread_join(pairs, described, [f"{side}_id"])
@@ -50,11 +52,15 @@ def association_rules(orders: DataFrame, lines: DataFrame, min_orders: int = 3)
 
 
 def _count_pairs(items: DataFrame) -> DataFrame:
-    """The ``count`` of baskets for each ``a_id < b_id``. Pairs are summed in the task that forms them."""
+    """The ``count`` of baskets for each ``a_id < b_id``, and how many of the largest both can be in at most.
+
+    Pairs are summed in the task that forms them.
+    """
     blocks = F.ceil(F.col("size") / _TILE)
     own, every = F.pmod(F.xxhash64("product_id"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
     tile, tasks = ["order_id", "row", "column"], task_count(items.sparkSession)
-    left = items.select("order_id", own.alias("row"), every.alias("column"), F.col("product_id").alias("a_id"))
-    right = items.select("order_id", every.alias("row"), own.alias("column"), F.col("product_id").alias("b_id"))
-    paired = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile)
-    return paired.where("a_id < b_id").groupBy("a_id", "b_id").count()
+    a, b = ([F.col("product_id").alias(f"{side}_id"), F.col("in_giants").alias(f"{side}_giants")] for side in "ab")
+    left = items.select("order_id", own.alias("row"), every.alias("column"), *a)
+    right = items.select("order_id", every.alias("row"), own.alias("column"), *b)
+    paired = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile).where("a_id < b_id")
+    return paired.groupBy("a_id", "b_id", F.least("a_giants", "b_giants").alias("in_giants")).count()
