@@ -13,13 +13,17 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from metricloom.jobs import alerts, dashboards, experiments, increments, marts, orders, prices, reports, warehouse
+from metricloom.jobs.churn import score_churn_risk
+from metricloom.jobs.log_store import EVENT_LOGS, FILE_BYTES, StoredLog
 from metricloom.jobs.product_study import study_product
 from metricloom.jobs.purchase_study import learn_buyer_clusters, study_purchases
 from metricloom.operators.anomalies import SeasonalBand
 from metricloom.plans.catalog import standard_queries
 from metricloom.runtime import build_session
-from metricloom.sources.files import read_table, read_tables
+from metricloom.sources.files import read_table, read_tables, table_path
+from metricloom.sources.logs import EventLog, open_logs
 from metricloom.sources.tables import publish
+from metricloom.sources.versions import expired_folders
 from metricloom.sources.warehouse import Warehouse
 from metricloom.streaming.alerts import LiveAlerts
 from metricloom.streaming.buckets import LiveMetrics, send_heartbeat
@@ -64,6 +68,10 @@ def _warehouse(spark: SparkSession, url: str, properties_file: str) -> Warehouse
     return Warehouse(spark, url, json.loads(Path(properties_file).read_text()) if properties_file else {})
 
 
+def _logs(spark: SparkSession, data: str, index: str) -> list[EventLog]:
+    return open_logs(spark, data, index, "feed_actions", "messages")
+
+
 @_command
 def query(spark: SparkSession, name: str, data: str, output: str = "") -> None:
     """Run a standard query; show its first rows, or store it under its name in the output folder."""
@@ -80,13 +88,13 @@ def query(spark: SparkSession, name: str, data: str, output: str = "") -> None:
 @_command
 def feed_report(spark: SparkSession, data: str, as_of: date, output: str, outbox: str) -> None:
     """Post the feed report for the day before as-of and store its chart data."""
-    reports.send_feed_report(read_table(spark, data, "feed_actions"), as_of, output, outbox)
+    reports.send_feed_report(*open_logs(spark, data, output, "feed_actions"), as_of, output, outbox)
 
 
 @_command
 def app_report(spark: SparkSession, data: str, as_of: date, output: str, outbox: str) -> None:
     """Post and store the report on feed and messenger for the day before as-of."""
-    reports.send_app_report(*read_tables(spark, data, "feed_actions", "messages"), as_of, output, outbox)
+    reports.send_app_report(*_logs(spark, data, output), as_of, output, outbox)
 
 
 @_command
@@ -98,7 +106,7 @@ def backfill_reports(spark: SparkSession, data: str, first_day: date, last_day:
 @_command
 def raise_alerts(spark: SparkSession, data: str, start: date, as_of: datetime, output: str, outbox: str) -> None:
     """Judge the main hourly metrics up to as-of and post one alert per incident."""
-    alerts.raise_alerts(*read_tables(spark, data, "feed_actions", "messages"), start, as_of, output, outbox)
+    alerts.raise_alerts(*_logs(spark, data, output), start, as_of, output, outbox)
 
 
 @_command
@@ -115,7 +123,7 @@ def raise_slice_alerts(
     min_change: float = 15,
 ) -> None:
     """Judge every user slice up to as-of and post one alert per incident."""
-    tables = read_tables(spark, data, "feed_actions", "messages", "app_users")
+    tables = *_logs(spark, data, output), read_table(spark, data, "app_users")
     settings = timedelta(minutes=minutes), dimensions.split(","), SeasonalBand(width=min_share, min_change=min_change)
     alerts.raise_slice_alerts(*tables, start, as_of, output, outbox, *settings)
 
@@ -127,6 +135,39 @@ def load_sessions(spark: SparkSession, data: str, output: str, gap_minutes: int
     marts.load_sessions(*logs, output, timedelta(minutes=gap_minutes))
 
 
+@_command
+def load_session_paths(spark: SparkSession, data: str, output: str, gap_minutes: int = 30) -> None:
+    """Rank the paths, transitions and exits of the sessions."""
+    logs = read_tables(spark, data, "feed_actions", "messages", "app_events")
+    marts.load_session_paths(*logs, output, timedelta(minutes=gap_minutes))
+
+
+@_command
+def load_replies(spark: SparkSession, data: str, output: str) -> None:
+    """Publish the messenger's daily dialogues, reply rate and waits for a reply."""
+    marts.load_replies(read_table(spark, data, "messages"), output)
+
+
+@_command
+def score_churn(spark: SparkSession, data: str, as_of: date, output: str) -> None:
+    """Learn who stops using the app, and score the users who were active before as-of."""
+    score_churn_risk(*_logs(spark, data, output), read_table(spark, data, "app_users"), as_of, output)
+
+
+@_command
+def append_logs(spark: SparkSession, delivery: str, data: str) -> None:
+    """Add the event logs of a delivered folder to those of a data folder, which are kept by day."""
+    for name in EVENT_LOGS:
+        StoredLog(spark, table_path(data, name), name).append(read_table(spark, delivery, name))
+
+
+@_command
+def compact_logs(spark: SparkSession, data: str, run: int, file_bytes: int = FILE_BYTES) -> None:
+    """Merge the files, and drop the repeats, of the days to which event logs were appended."""
+    for name in EVENT_LOGS:
+        StoredLog(spark, table_path(data, name), name).compact(run, file_bytes)
+
+
 @_command
 def load_slices(spark: SparkSession, data: str, first_day: date, last_day: date, output: str) -> None:
     """Load the feed's daily metrics by gender, age and OS for a date range."""
@@ -148,13 +189,13 @@ def load_audience_sketches(spark: SparkSession, data: str, first_day: date, last
 @_command
 def refresh_dashboard(spark: SparkSession, data: str, output: str) -> None:
     """Publish the weekly key metrics for every combination of gender, OS and region."""
-    dashboards.refresh_dashboard(*read_tables(spark, data, "feed_actions", "messages", "app_users"), output)
+    dashboards.refresh_dashboard(*_logs(spark, data, output), read_table(spark, data, "app_users"), output)
 
 
 @_command
 def refresh_daily_page(spark: SparkSession, data: str, since: datetime, until: datetime, output: str) -> None:
     """Update the daily audience and engagement by age band with the rows received in a span."""
-    tables = read_tables(spark, data, "feed_actions", "messages", "app_users")
+    tables = *_logs(spark, data, output), read_table(spark, data, "app_users")
     dashboards.refresh_daily_page(*tables, output, since, until)
 
 
@@ -164,6 +205,13 @@ def audit_logs(spark: SparkSession, data: str, output: str) -> None:
     marts.audit_logs(*read_tables(spark, data, "feed_actions", "messages", "app_events"), output)
 
 
+@_command
+def list_expired(spark: SparkSession, output: str) -> None:
+    """Print the folders that no table of an output folder uses any more, for a clean-up to remove."""
+    for folder in expired_folders(spark, output):
+        print(folder)
+
+
 @_command
 def restate_feed_days(spark: SparkSession, data: str, until: datetime, output: str) -> None:
     """Correct the daily feed metrics for the rows that arrived since the last load."""
@@ -225,6 +273,13 @@ def judge_all_experiments(spark: SparkSession, data: str, end: date, output: str
     experiments.judge_all_experiments(*tables, end, output)
 
 
+@_command
+def watch_experiments(spark: SparkSession, data: str, end: date, output: str, error_rate: float = 0.05) -> None:
+    """Write daily bounds on every arm's lift that allow stopping early."""
+    tables = read_tables(spark, data, "experiment_arms", "assignments", "payments", "feed_actions")
+    experiments.watch_experiments(*tables, end, output, error_rate)
+
+
 @_command
 def model_conversion(spark: SparkSession, data: str, experiment: str, end: date, output: str) -> None:
     """Model who buys premium in a price experiment."""

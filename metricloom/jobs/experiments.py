@@ -1,17 +1,19 @@
-"""Judging the splitting system by A/A tests, and judging a price experiment."""
+"""Judging the splitting system by A/A tests, and judging and watching experiments."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.periods import Moment
+from metricloom.functions.periods import DAY, Moment
 from metricloom.operators.newton import fit_logistic
 from metricloom.operators.outcomes import feed_outcomes, judge_experiment, with_feed_outcomes, with_revenue
 from metricloom.operators.profiling import histogram
 from metricloom.operators.resampling import judge_replicates, subsample_tests
 from metricloom.operators.scorecards import scorecard
-from metricloom.operators.significance import side_of
+from metricloom.operators.sequential import daily_moments, lift_bounds, planned_arms
+from metricloom.operators.significance import ALPHA, side_of
 from metricloom.operators.splits import check_sample_ratio, first_assignments
 from metricloom.runtime import literal_table, materialize
 from metricloom.sources.schemas import check_table, schema_of
@@ -88,6 +90,31 @@ def judge_all_experiments(
     return publish(verdicts, output, "scorecard")
 
 
+def watch_experiments(
+    arms: DataFrame,
+    assignments: DataFrame,
+    payments: DataFrame,
+    feed: DataFrame,
+    end: date,
+    output: str,
+    alpha: float = ALPHA,
+) -> DataFrame:
+    """Write ``lift_bounds``: for each day before ``end``, bounds on every planned arm's lift in revenue and likes.
+
+    A day's row uses nothing later than that day, so it never changes but for late rows. An arm may be stopped on its
+    ``stop_day``: if it has no effect, the chance that it ever gets one is at most ``alpha``.
+    """
+    plan = planned_arms(check_table(arms, "experiment_arms"))
+    units = first_assignments(check_table(assignments, "assignments"))
+    units = materialize(units.join(plan, ["experiment", "arm"], "left_semi"))
+    revenue = check_table(payments, "payments").selectExpr("'revenue'", "payment_id", "user_id", "ts", "amount_cents")
+    likes = check_table(feed, "feed_actions").where("action = 'like'")
+    facts = revenue.union(likes.selectExpr("'likes'", "event_id", "user_id", "ts", "1"))
+    facts = facts.toDF("metric", "id", "user_id", "ts", "amount")
+    moments = materialize(daily_moments(plan, units, facts, ["revenue", "likes"], end - DAY))
+    return publish(lift_bounds(moments, alpha), output, "lift_bounds")
+
+
 def model_conversion(
     assignments: DataFrame,
     payments: DataFrame,

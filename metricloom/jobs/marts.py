@@ -10,6 +10,8 @@ from metricloom.functions.periods import DAY
 from metricloom.operators.acquisition import in_app
 from metricloom.operators.activity import activity_log, slice_metrics, user_days
 from metricloom.operators.audience import daily_sketches
+from metricloom.operators.dialogues import daily_replies
+from metricloom.operators.paths import rank_sequences, step_events
 from metricloom.operators.quality import audit_log
 from metricloom.operators.sessions import cut_sessions, session_events, time_spent
 from metricloom.operators.users import enrich_users
@@ -41,6 +43,19 @@ def load_sessions(
     return sessions
 
 
+def load_session_paths(
+    feed: DataFrame, messages: DataFrame, events: DataFrame, output: str, gap: timedelta = timedelta(minutes=30)
+) -> DataFrame:
+    """Rank in ``session_paths`` the paths, transitions and exits of the sessions that pauses over ``gap`` divide."""
+    logs = check_table(feed, "feed_actions"), check_table(messages, "messages"), check_table(events, "app_events")
+    return publish(rank_sequences(step_events(*logs), gap), output, "session_paths")
+
+
+def load_replies(messages: DataFrame, output: str) -> DataFrame:
+    """Publish ``messenger_replies``: each day's dialogues, the share of turns answered and the wait for a reply."""
+    return publish(daily_replies(check_table(messages, "messages")), output, "messenger_replies")
+
+
 def load_user_days(
     feed: DataFrame, messages: DataFrame, output: str, first_day: date | None = None, last_day: date | None = None
 ) -> DailyTable:

@@ -60,6 +60,7 @@ class _Objective:
     features: Sequence[str]
     means: np.ndarray
     loss: Callable[[Column], Loss]
+    penalty: float = 0.0
 
     def at(self, weights: np.ndarray) -> _Point:
         axes = {f"_x{i}": F.col(name) - mean for i, (name, mean) in enumerate(zip(self.features, self.means.tolist()))}
@@ -74,7 +75,9 @@ class _Objective:
         ).first()
         hessian = np.zeros((len(axes), len(axes)))
         hessian[np.triu_indices(len(axes))] = sums[len(axes) :]
-        return _Point(weights, loss, np.array(sums[: len(axes)]), hessian + np.triu(hessian, 1).T)
+        hessian += np.triu(hessian, 1).T + self.penalty * np.eye(len(axes))
+        pull = self.penalty * weights
+        return _Point(weights, loss + pull @ weights / 2, np.array(sums[: len(axes)]) + pull, hessian)
 
     def descend(self, start: np.ndarray, finished: Callable[[_Point], bool]) -> _Point | None:
         """Take Newton steps until ``finished``, halving any that would raise the loss; None if they stall first."""
@@ -147,18 +150,36 @@ def fit_logistic(rows: DataFrame, outcome: str, features: Sequence[str]) -> Data
     )
 
 
+def fit_shrunk_logistic(rows: DataFrame, outcome: str, features: Sequence[str], penalty: float = 1.0) -> DataFrame:
+    """Log-odds of a boolean ``outcome`` for predicting, as a table that ``LinearModel.from_table`` loads.
+
+    Half of ``penalty`` times the squared weights is added to the loss, so there is one finite answer for any
+    rows, even none. They are read once per step and must hold no nulls.
+    """
+    trials = rows.withColumns({"_trials": F.lit(1), "_successes": F.col(outcome).cast("int")})
+    n, *means = rows.agg(F.count("*"), *map(F.avg, features)).first()
+    weights = np.zeros(len(features) + 1)
+    if n:
+        objective = _Objective(trials, features, np.array(means), _deviance, penalty)
+        best = objective.descend(weights, lambda point: -point.gradient @ point.step <= _LOSS_NOISE * point.loss)
+        if best is None:
+            raise ArithmeticError("the logistic fit stalled before it converged")
+        weights = objective.uncentring() @ (best.weights + best.step)
+    terms = ((name, None, weight) for name, weight in zip([INTERCEPT.name, *features], weights.tolist(), strict=True))
+    return literal_table(rows.sparkSession, terms, "feature string, level string, coefficient double")
+
+
+def _deviance(log_odds: Column) -> Loss:
+    successes, failures = F.col("_successes"), F.col("_trials") - F.col("_successes")
+    chance, counter_chance = 1 / (1 + F.exp(-log_odds)), 1 / (1 + F.exp(log_odds))
+    surprise = F.col("_trials") * F.log1p(F.exp(-F.abs(log_odds)))
+    surprise += F.when(log_odds > 0, failures).otherwise(successes) * F.abs(log_odds)
+    return Loss(surprise, failures * chance - successes * counter_chance, F.col("_trials") * chance * counter_chance)
+
+
 def _maximise_likelihood(
     patterns: DataFrame, features: Sequence[str], moments: Moments, base_log_odds: float
 ) -> list[tuple[float, float]] | None:
-    def deviance(log_odds: Column) -> Loss:
-        successes, failures = F.col("_successes"), F.col("_trials") - F.col("_successes")
-        chance, counter_chance = 1 / (1 + F.exp(-log_odds)), 1 / (1 + F.exp(log_odds))
-        surprise = F.col("_trials") * F.log1p(F.exp(-F.abs(log_odds)))
-        surprise += F.when(log_odds > 0, failures).otherwise(successes) * F.abs(log_odds)
-        return Loss(
-            surprise, failures * chance - successes * counter_chance, F.col("_trials") * chance * counter_chance
-        )
-
     width = len(features)
     spread = np.eye(width + 1)
     spread[1:, 1:] = np.linalg.cholesky(moments.scatter[:width, :width] / moments.n)
@@ -171,7 +192,7 @@ def _maximise_likelihood(
     def settled(point: _Point) -> bool:
         return np.linalg.norm(spread.T @ point.step) <= _LOGISTIC_TOLERANCE
 
-    objective = _Objective(patterns, features, moments.means[:width], deviance)
+    objective = _Objective(patterns, features, moments.means[:width], _deviance)
     best = objective.descend(np.r_[base_log_odds, np.zeros(width)], lambda point: separated(point) or settled(point))
     if best is None or separated(best):
         return None

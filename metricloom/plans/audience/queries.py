@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.periods import DAY, in_span
 from metricloom.functions.text import or_unknown
-from metricloom.jobs.marts import load_audience_sketches, load_sessions
+from metricloom.jobs.churn import score_churn_risk
+from metricloom.jobs.marts import load_audience_sketches, load_session_paths, load_sessions
 from metricloom.operators.acquisition import in_app
 from metricloom.operators.activity import activity_log
 from metricloom.operators.audience import (
@@ -74,6 +75,18 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_sessions(*logs, new_workspace(spark, "sessions"))
 
 
+def session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most common orders of screens and actions in a session, what follows each, and where sessions end."""
+    logs = read_tables(spark, data_dir, "feed_actions", "messages", "app_events")
+    return load_session_paths(*logs, new_workspace(spark, "session-paths"))
+
+
+def churn_risk_scores(spark: SparkSession, data_dir: str, as_of: date = date(2024, 6, 17)) -> DataFrame:
+    """Each recently active user's learned risk of staying away for two weeks from ``as_of``, and whether they did."""
+    tables = read_tables(spark, data_dir, "feed_actions", "messages", "app_users")
+    return score_churn_risk(*tables, as_of, new_workspace(spark, "churn"))
+
+
 def select_user_segment(
     spark: SparkSession, data_dir: str, lapsed_since: date = LAST_MONTH, as_of: date = AS_OF
 ) -> DataFrame:

@@ -1,18 +1,23 @@
 """Loads that prepare, check and publish the tables behind the dashboards."""
 
 from datetime import date
+from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metricloom.functions.periods import WEEK
 from metricloom.jobs.dashboards import refresh_daily_page, refresh_dashboard
 from metricloom.jobs.increments import restate_feed_days, update_user_activity
+from metricloom.jobs.log_store import EVENT_LOGS, StoredLog
 from metricloom.jobs.marts import audit_logs, load_slices, load_user_days
 from metricloom.jobs.warehouse import load_feed_by_os
 from metricloom.operators.cleaning import typed_payloads
 from metricloom.operators.users import enrich_users
 from metricloom.plans.dates import FEED_START, LAST_DAY, LAST_MONTH
-from metricloom.runtime import new_workspace
-from metricloom.sources.files import read_table, read_tables
+from metricloom.runtime import new_workspace, side_by_side
+from metricloom.sources.files import period_filter, read_table, read_tables, table_path
+from metricloom.sources.logs import open_logs
 from metricloom.sources.warehouse import Warehouse
 
 
@@ -26,10 +31,10 @@ def daily_slice_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's weekly metrics for every combination of gender, OS and region, published and then refreshed."""
-    tables = read_tables(spark, data_dir, "feed_actions", "messages", "app_users")
-    output = new_workspace(spark, "dashboard")
-    refresh_dashboard(*tables, output)
-    return refresh_dashboard(*tables, output)
+    users, output = read_table(spark, data_dir, "app_users"), new_workspace(spark, "dashboard")
+    for _ in range(2):
+        page = refresh_dashboard(*open_logs(spark, data_dir, output, "feed_actions", "messages"), users, output)
+    return page
 
 
 def daily_age_dashboard(spark: SparkSession, data_dir: str, first_load: date = date(2024, 6, 15)) -> DataFrame:
@@ -91,3 +96,19 @@ def event_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats, missing users, late arrivals and wrong clocks in the three event logs, per arrival day."""
     logs = read_tables(spark, data_dir, "feed_actions", "messages", "app_events")
     return audit_logs(*logs, new_workspace(spark, "log-audit"))
+
+
+def event_log_compaction(spark: SparkSession, data_dir: str, first_load: date = date(2024, 6, 15)) -> DataFrame:
+    """The days of the three event logs, stored in two deliveries before ``first_load`` and two after, and compacted."""
+    output = new_workspace(spark, "event-logs")
+    deliveries_by_run = [None, first_load - WEEK, first_load], [first_load, first_load + WEEK, None], []
+
+    def store(name: str) -> DataFrame:
+        rows, log = read_table(spark, data_dir, name), StoredLog(spark, table_path(output, name), name)
+        for run, borders in enumerate(deliveries_by_run, 1):
+            for since, until in pairwise(borders):
+                log.append(period_filter(rows, since, until, "received_at"))
+            log.compact(run)
+        return log.describe()
+
+    return reduce(DataFrame.union, side_by_side(spark, *(partial(store, name) for name in EVENT_LOGS)))

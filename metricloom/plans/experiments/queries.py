@@ -10,6 +10,7 @@ from metricloom.jobs.experiments import (
     judge_price_experiment,
     model_conversion,
     validate_splitters,
+    watch_experiments,
 )
 from metricloom.operators.activity import activity_log, measure
 from metricloom.operators.grids import complete
@@ -158,6 +159,12 @@ def experiment_scorecard(spark: SparkSession, data_dir: str, end: date = AS_OF)
     return judge_all_experiments(*tables, end, new_workspace(spark, "scorecard"))
 
 
+def sequential_experiment_bounds(spark: SparkSession, data_dir: str, end: date = AS_OF) -> DataFrame:
+    """Daily bounds on each arm's lift in revenue and likes that stay valid when an experiment is stopped early."""
+    tables = read_tables(spark, data_dir, "experiment_arms", "assignments", "payments", "feed_actions")
+    return watch_experiments(*tables, end, new_workspace(spark, "lift-bounds"))
+
+
 def trial_to_premium_conversion(spark: SparkSession, data_dir: str, end: date = AS_OF) -> DataFrame:
     """Per arm of the price experiment, the share of free trials that turn into a premium charge."""
     assignments, payments = read_tables(spark, data_dir, "assignments", "payments")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.periods import HOUR
+from metricloom.jobs.marts import load_replies
 from metricloom.jobs.reports import backfill_reports, send_app_report, send_feed_report
 from metricloom.operators.activity import activity_log, daily_metrics, most_viewed_posts, period_metrics
 from metricloom.operators.grids import complete
@@ -57,6 +58,11 @@ def messenger_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return period_metrics(log, ("messages", "senders", "receivers", "messages_per_sender"))
 
 
+def messenger_reply_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the messenger carries real conversations: daily dialogues, turns answered and the wait for a reply."""
+    return load_replies(read_table(spark, data_dir, "messages"), new_workspace(spark, "replies"))
+
+
 def metric_period_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's daily feed metrics with their change from a day and a week before."""
     feed, users = read_tables(spark, data_dir, "feed_actions", "app_users")
