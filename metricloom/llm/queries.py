@@ -3,23 +3,28 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricloom.llm.collocations import mine_collocations
+from metricloom.llm.decontamination import find_contamination
 from metricloom.llm.frames import text_or_empty
+from metricloom.llm.hard_negatives import mine_hard_negatives
 from metricloom.llm.languages import LanguageIdentifier
 from metricloom.llm.mixing import repetition_rates, replicate
 from metricloom.llm.near_duplicates import group_near_duplicates
 from metricloom.llm.ngram_model import NgramModel
 from metricloom.llm.packing import pack_documents
 from metricloom.llm.personal_data import KINDS, personal_data_spans
+from metricloom.llm.positional_index import PositionalIndex
 from metricloom.llm.quality import judge_quality, learn_quality_rules
 from metricloom.llm.repeated_passages import remove_repeated_passages
-from metricloom.llm.search import integer_weights, top_k_search
+from metricloom.llm.search import top_k_search
 from metricloom.llm.sharding import shard_documents
 from metricloom.llm.tokenizing import tokenizer_file
+from metricloom.llm.vectors import integer_weights
 from metricloom.llm.vocabulary import encode_corpus
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``: ``documents``, their ``labels`` or ``embeddings``."""
+    """Read ``<data_dir>/<table>.parquet``: ``documents``, their ``labels``, a ``benchmark`` or ``embeddings``."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
@@ -117,6 +122,38 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding and each of its five positives, five negatives that score 80 to 100% as high.
+
+    Every seventh row counts under the next of ten labels, so that some of the closest rows are negatives.
+    """
+    vec_id, label = F.col("vec_id"), F.col("label").cast("long")
+    label = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label).alias("label")
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select(vec_id, label, integer_weights("embedding").alias("weights"))
+    return mine_hard_negatives(vectors.where(vec_id % 100 == 0), vectors)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two to five words that occur at least 100 times."""
+    return mine_collocations(read_corpus_table(spark, data_dir))
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its words within ten-word windows of the benchmark, and a digest of the items that it quotes."""
+    index = PositionalIndex.build(read_corpus_table(spark, data_dir))
+    found = find_contamination(index, read_corpus_table(spark, data_dir, "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """Whether a document's id falls in the fold that is kept from training; a null id falls in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -14,25 +14,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.llm.frames import first_rows, stored
 from metricloom.llm.shipping import ship_library
+from metricloom.llm.vectors import LONG, as_long, exact_type, magnitude, weight_matrix
 from metricloom.runtime import task_count
 
-_LONG = np.iinfo(np.int64)
 _POWER_ITERATIONS = 4
 _FIRST_WAVE = 4
 _QUERIES_AT_ONCE = 512
 
 
-def integer_weights(vector: str | Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of each component; null if the vector is null or has a null or non-finite one."""
-    usable = F.forall(vector, lambda component: F.abs(component) < float("inf"))
-    return F.when(usable, F.transform(vector, lambda component: F.floor(scale * component.cast("double"))))
-
-
 def top_k_search(
     queries: DataFrame,
     vectors: DataFrame,
@@ -106,7 +100,7 @@ class BlockIndex(NamedTuple):
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query in turn, the ids and scores of its best ``k``."""
         terms = min(queries.shape[1], self.forward.shape[2])
-        number = _exact_type(terms * _magnitude(queries) * _magnitude(self.forward))
+        number = exact_type(terms * magnitude(queries) * magnitude(self.forward))
         queries, forward, maxima, minima = (part[..., :terms].astype(number) for part in (queries, *self[2:]))
         for query_id, query, bound in zip(query_ids, queries, _bounds(queries, maxima, minima), strict=True):
             ids = scores = np.empty(0, np.int64)
@@ -114,7 +108,7 @@ class BlockIndex(NamedTuple):
             while len(waiting):
                 blocks, waiting, wave = waiting[:wave], waiting[wave:], 2 * wave
                 block_scores = score_blocks(forward, blocks, query)
-                kth = scores[-1] if len(scores) == k else _LONG.min
+                kth = scores[-1] if len(scores) == k else LONG.min
                 if block_scores.max() < kth:
                     continue
                 block_ids = self.ids[blocks]
@@ -129,28 +123,14 @@ class BlockIndex(NamedTuple):
 
 def score_blocks(forward: np.ndarray, blocks: np.ndarray, query: np.ndarray) -> np.ndarray:
     """The scores of all vectors in some blocks of a forward index."""
-    return _as_long(forward.take(blocks, axis=0) @ query)
+    return as_long(forward.take(blocks, axis=0) @ query)
 
 
 def _bounds(queries: np.ndarray, maxima: np.ndarray, minima: np.ndarray) -> Iterator[np.ndarray]:
     """For each query in turn, the highest score that each block's extremes allow."""
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
         some = queries[first : first + _QUERIES_AT_ONCE]
-        yield from _as_long(np.maximum(some, 0) @ maxima.T + np.minimum(some, 0) @ minima.T)
-
-
-def _exact_type(largest_sum: int) -> type:
-    """The fastest number type that holds every integer up to ``largest_sum``; Python's own integers hold any."""
-    floats = (number for number in (np.float32, np.float64) if largest_sum < 2 << np.finfo(number).nmant)
-    return next(floats, object)
-
-
-def _as_long(scores: np.ndarray) -> np.ndarray:
-    return (np.clip(scores, _LONG.min, _LONG.max) if scores.dtype == object else scores).astype(np.int64)
-
-
-def _magnitude(weights: np.ndarray) -> int:
-    return max(int(weights.max(initial=0)), -int(weights.min(initial=0)))
+        yield from as_long(np.maximum(some, 0) @ maxima.T + np.minimum(some, 0) @ minima.T)
 
 
 def _bisection_order(points: np.ndarray, members: np.ndarray, block_size: int) -> np.ndarray:
@@ -172,10 +152,7 @@ def _in_parts(rows: DataFrame, name: str, parts: int, prepare: Callable[..., tup
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
             ids, vectors = pa.concat_batches(batches).columns
-            lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
-            weights = np.zeros((len(ids), lengths.max()), np.min_scalar_type(max(~_magnitude(values), _LONG.min)))
-            weights[np.arange(lengths.max()) < lengths[:, None]] = values
-            np.savez(packed := io.BytesIO(), *prepare(ids.to_numpy(), weights))
+            np.savez(packed := io.BytesIO(), *prepare(ids.to_numpy(), weight_matrix(vectors)))
             number = pa.array([TaskContext.get().partitionId()], pa.int32())
             yield pa.record_batch({name: number, f"{name}_arrays": [packed.getvalue()]})
 

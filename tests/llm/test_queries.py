@@ -26,7 +26,8 @@ def write_folder(spark, folder: Path, documents=(), labels=()) -> str:
     tables = {
         "documents": corpus(spark, documents),
         "labels": literal_table(spark, labels, "doc_id long, quality int"),
-        "embeddings": literal_table(spark, [], "vec_id long, embedding array<float>"),
+        "embeddings": literal_table(spark, [], "vec_id long, embedding array<float>, label int"),
+        "benchmark": literal_table(spark, [], "item_id long, text string"),
     }
     for name, rows in tables.items():
         rows.write.parquet(str(folder / f"{name}.parquet"))
@@ -38,12 +39,22 @@ def no_rows(spark, tmp_path_factory) -> str:
     return write_folder(spark, tmp_path_factory.mktemp("no-rows"))
 
 
-@pytest.mark.parametrize("query", [queries.quality_verdicts, queries.trigram_scores, queries.nearest_vectors])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.quality_verdicts,
+        queries.trigram_scores,
+        queries.nearest_vectors,
+        queries.hard_negative_triples,
+        queries.phrase_collocations,
+        queries.contamination_report,
+    ],
+)
 def test_query_agrees_with_its_sql_on_the_sample(spark, sample_dir, query):
     partial = {queries.quality_verdicts: "text_statistics.sql", queries.trigram_scores: "unigram_scores.sql"}
     sql = statement_of(query) or Path(queries.__file__).with_name(partial[query]).read_text(encoding="utf-8")
     with duckdb.connect() as database:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "benchmark"):
             database.read_parquet(os.path.join(sample_dir, f"{table}.parquet")).create_view(table)
         doc_ids = database.sql("SELECT doc_id FROM documents").df()
         database.register("held_out_ids", doc_ids[[zlib.crc32(b"%d" % doc_id) % 10 == 0 for doc_id in doc_ids.doc_id]])
@@ -61,6 +72,9 @@ def test_query_agrees_with_its_sql_on_the_sample(spark, sample_dir, query):
         queries.personal_data_report,
         queries.language_predictions,
         queries.nearest_vectors,
+        queries.hard_negative_triples,
+        queries.phrase_collocations,
+        queries.contamination_report,
         corpus_pipeline.run,
     ],
 )

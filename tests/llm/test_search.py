@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from metricloom.llm import search
-from metricloom.llm.search import BlockIndex, batch_count, integer_weights, top_k_search
+from metricloom.llm.search import BlockIndex, batch_count, top_k_search
+from metricloom.llm.vectors import integer_weights
 from metricloom.runtime import literal_table
 from tests.llm.corpora import with_clashing_columns
 
