@@ -9,6 +9,7 @@ survived. The second pass counts just those n-grams exactly, by their words. Not
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ from metricloom.llm.batches import (
     binary_array,
     each_row,
     flat_bytes,
+    grouping,
     list_array,
     offsets_of,
     run_starts,
@@ -43,13 +45,14 @@ _ENDS_PIECE = np.isin(np.arange(256), list(PIECE_ENDS))
 _IN_WORD = ~np.isin(np.arange(256), list(PIECE_ENDS + BLANKS))
 _BLOCK = "langs array<string>, lengths array<long>, letters binary, word_sizes binary, tokens binary"
 _PARCEL = "partition long, block long, mass long, keys binary, counts binary"
+_COUNTS = pa.schema({"lang": pa.string(), "phrase": pa.string(), "count": pa.int64()})
 # The block number under which a partition's summary travels ahead of its parcels.
 _SUMMARY = -1
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
 _PARTITIONS_PER_TASK = 4
 _COUNTERS_PER_PARTITION = 1 << 21
-_KEY_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 4 << 20
 _SIEVE_BITS = 23
 
 
@@ -84,9 +87,7 @@ def count_frequent_phrases(
         tasks, most_ngrams = task_count(spark), max_words * (totals.agg(F.sum("n")).first()[0] or 0)
         partitions = max(_PARTITIONS_PER_TASK * tasks, math.ceil(most_ngrams / min_count / _COUNTERS_PER_PARTITION))
         passes = _Passes(min_count, max_words, partitions)
-        counts = passes.count(blocks, passes.survivors(blocks))
-        counts = counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-        return FrequentPhrases(stored(counts.where(F.col("count") >= min_count), "frequent-phrases"), totals)
+        return FrequentPhrases(stored(passes.count(blocks, passes.survivors(blocks)), "frequent-phrases"), totals)
 
 
 class _Block(NamedTuple):
@@ -132,10 +133,16 @@ class _Passes:
         return summary_first.groupBy("partition").applyInArrow(_reply, "block long, keys binary")
 
     def count(self, blocks: DataFrame, survivors: DataFrame) -> DataFrame:
-        """The second pass: each block's exact ``count`` of every surviving ``phrase`` of every ``lang``."""
-        tasks, schema = task_count(blocks.sparkSession), "lang string, phrase string, count long"
+        """The second pass: each block counts its surviving phrases, and their partitions add the counts up."""
+
+        def add_up(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from self._add_up(parcels).to_batches()
+
+        tasks, schema = task_count(blocks.sparkSession), "partition long, counts binary"
         by_block, answered = (table.repartition(tasks, "block").groupBy("block") for table in (blocks, survivors))
-        return by_block.cogroup(answered).applyInArrow(lambda block, replies: self._count(block, replies), schema)
+        parcels = by_block.cogroup(answered).applyInArrow(lambda block, replies: self._count(block, replies), schema)
+        by_partition = parcels.repartition(tasks, "partition").groupBy("partition")
+        return by_partition.applyInArrow(add_up, "lang string, phrase string, count long")
 
     def _send(self, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Count each block's addresses, and parcel them by partition.
@@ -169,7 +176,7 @@ class _Passes:
     def _summarise(self, parcels: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
         """Merge one partition's parcels as they come, and return one of the keys that may be frequent."""
         summary = None
-        for batch in slices_by_size(parcels, "keys", _KEY_BYTES_AT_ONCE):
+        for batch in slices_by_size(parcels, "keys", _BYTES_AT_ONCE):
             capacity = batch["partition_mass"][0].as_py() // self.threshold + 1
             counts = flat_bytes(batch["counts"])[0].view(np.min_scalar_type(self.threshold))
             part = MisraGries.of(capacity, flat_bytes(batch["keys"])[0].view(np.uint32), counts)
@@ -181,7 +188,7 @@ class _Passes:
         """Count one block's surviving n-grams by their words. Only one whose beginning survived can be frequent."""
         block = _Block.of(rows.to_batches()[0])
         survivors = np.sort(flat_bytes(replies["keys"].combine_chunks())[0].view(np.uint64))
-        (hashes, words), ends, counted = block.hashes(), np.arange(len(block.codes)), []
+        (hashes, words), ends, counted, homes = block.hashes(), np.arange(len(block.codes)), [], []
         names, phrases = block.lang_codes.astype(np.int64), None
         for _ in range(self.max_words):
             hashes = _extended(hashes, words[ends])
@@ -196,11 +203,26 @@ class _Passes:
             last = block.words.take(block.codes[ends[samples]])
             phrases = last if phrases is None else pc.binary_join_element_wise(phrases.take(names[samples]), last, b" ")
             langs = block.langs.take(block.lang_codes[ends[samples]])
-            counted.append(pa.table({"lang": langs, "phrase": phrases.view(pa.string()), "count": counts}))
+            counted.append(pa.record_batch([langs, phrases.view(pa.string()), counts], schema=_COUNTS))
+            homes.append(self._addresses(hashes[samples]) >> _HALF)
             longer = block.continues[ends[kept] + 1]
             names = np.repeat(np.arange(len(counts)), counts)[longer]
             hashes, ends = hashes[kept[longer]], ends[kept[longer]] + 1
-        return pa.concat_tables(counted)
+
+        order, partitions, borders = grouping(np.concatenate(homes).astype(np.int64))
+        dealt = pa.concat_batches(counted).take(order)
+        parcels = [dealt.slice(start, end - start).serialize().to_pybytes() for start, end in pairwise(borders)]
+        return pa.table({"partition": partitions, "counts": pa.array(parcels, pa.binary())})
+
+    def _add_up(self, parcels: Iterator[pa.RecordBatch]) -> pa.Table:
+        """Sum one partition's counts as they come, so that memory follows the number of its survivors."""
+        sums = _COUNTS.empty_table()
+        for batch in slices_by_size(parcels, "counts", _BYTES_AT_ONCE):
+            arrived = (pa.ipc.read_record_batch(pa.py_buffer(parcel), _COUNTS) for parcel in batch["counts"].to_pylist())
+            phrases = pa.Table.from_batches([*sums.to_batches(), *arrived]).combine_chunks()
+            sums = phrases.group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
+            sums = sums.rename_columns({"count_sum": "count"}).select(_COUNTS.names)
+        return sums.filter(pc.field("count") >= self.threshold)
 
     def _addresses(self, hashes: np.ndarray) -> np.ndarray:
         return hashes // np.uint64((1 << 32) // self.partitions + 1)
@@ -234,7 +256,7 @@ def _extended(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
 def _reply(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each parcel of one partition, the addresses in it that survived. Any that come before the summary wait."""
     waiting, survivors = [], None
-    for arrived in slices_by_size(parcels, "keys", _KEY_BYTES_AT_ONCE):
+    for arrived in slices_by_size(parcels, "keys", _BYTES_AT_ONCE):
         is_summary = arrived["block"].to_numpy() == _SUMMARY
         if is_summary.any():
             survivors = flat_bytes(arrived["keys"].filter(is_summary))[0].view(np.uint32)
