@@ -16,6 +16,8 @@ _SELECT_IN_BYTE = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, kind=
 _MAX_LOW_BITS = 56
 # The search for so many targets stays in the processor's cache.
 _TARGETS_AT_ONCE = 1 << 14
+# One search costs about as much as reading so many values in a row.
+_VALUES_READ_PER_SEARCH = 4
 
 
 class EliasFano(NamedTuple):
@@ -49,10 +51,10 @@ class EliasFano(NamedTuple):
         """The first index of each non-negative target, or -1 if its successor in the sequence is another value.
 
         The unary part gives the range of values with the target's high bits, and a bisection of their low
-        bits the successor. Targets that outnumber the values would touch most of them several times, so they
-        share one sequential read instead.
+        bits the successor. Many targets would between them touch most of the values, so they share one
+        sequential read instead.
         """
-        if len(targets) >= self.ones[-1]:
+        if _VALUES_READ_PER_SEARCH * len(targets) >= self.ones[-1]:
             values = self._all_values()
             successors = np.searchsorted(values, targets)
             return (successors + 1) * (values.take(successors, mode="clip") == targets) - 1

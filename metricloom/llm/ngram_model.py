@@ -1,8 +1,7 @@
 """Scoring documents with an n-gram model that is counted over the whole corpus and stored in sharded tries.
 
-The model is interpolated Kneser-Ney with a discount of one: an n-gram keeps ``count - 1`` of its context's
-total, and the rest goes to the next lower order, down to the vocabulary's smoothed unigrams. N-grams that
-occur once thus shape the backoffs but need no place in a trie.
+The model is interpolated Kneser-Ney: an n-gram keeps its count less a discount of its context's total, and the
+rest goes to the next lower order, down to the vocabulary's smoothed unigrams. No n-gram is pruned.
 
 No task ever has the whole model. Blocks of documents send their n-grams, in one packed parcel per shard, to
 the shards that count or score them.
@@ -10,7 +9,8 @@ the shards that count or score them.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +33,11 @@ from metricloom.llm.ngram_trie import NgramTrie
 from metricloom.llm.varints import pack_rows, record_borders, unpack_rows
 from metricloom.llm.vocabulary import CountClasses, EncodedCorpus, Vocabulary
 from metricloom.runtime import literal_table, new_workspace, task_count
-from metricloom.sources.folders import create_folder, qualified
+from metricloom.sources.folders import qualified
 
 _PARCELS = "shard long, parcel binary, order long"
 _PARCEL_BYTES_AT_ONCE = 4 << 20
+_SHARDS_PER_FOLDER = 1000
 # Scores are summed in whole multiples of this, so that the order of the summands cannot change them.
 _SCORE_UNIT = 1e-9
 
@@ -52,33 +53,39 @@ class NgramModel:
 
     @classmethod
     def train(
-        cls, corpus: EncodedCorpus, order: int = 3, shard_tokens: int = 1 << 19, folder: str | None = None
+        cls,
+        corpus: EncodedCorpus,
+        order: int = 3,
+        shard_tokens: int = 1 << 19,
+        folder: str | None = None,
+        discount: float = 0.75,
     ) -> "NgramModel":
         """Count all n-grams of the documents that ``corpus`` learns from, and save the model in a new ``folder``.
 
         A shard answers for about ``shard_tokens`` of the training tokens; their number does not change any
-        score. A model that learned from nothing gives every text the score 0.
+        score. A model that learned from nothing gives every text the score 0, and an empty table has no scores.
         """
-        if order < 2:
-            raise ValueError("the order must be at least 2")
+        if order < 2 or not 0 < discount < 1:
+            raise ValueError("the order must be at least 2, and the discount between 0 and 1")
         spark = corpus.blocks.sparkSession
         folder = qualified(spark, folder or new_workspace(spark, "ngram-model"))
         written(corpus.vocabulary.words, f"{folder}/words")
-        create_folder(spark, f"{folder}/tries")
         model = cls(folder, order, shard_tokens, corpus.vocabulary)
         shards = model._shards()
 
-        # An empty parcel gives every shard its files, so that a missing one is an error and not a gap in the model.
-        orders = F.explode(F.sequence(F.lit(2), F.lit(order)).cast("array<long>")).alias("order")
-        summaries = spark.range(shards.count).select(orders, F.col("id").alias("shard"), F.lit(b"").alias("parcel"))
+        def empty_parcels(length: int, count: int) -> DataFrame:
+            """These give every shard its files, so that a missing one is an error and not a gap in the model."""
+            return spark.range(count).selectExpr("id AS shard", "X'' AS parcel", f"{length}L AS `order`")
+
         blocks = corpus.blocks.select("learned", "lengths", "end_id", "tokens")
-        parcels = blocks.mapInArrow(shards.send_counts, _PARCELS)
+        parcels, crowded = blocks.mapInArrow(shards.send_counts, _PARCELS), []
         with scratch_tables(spark) as store:
             for length in range(order, 1, -1):
-                counted = store(_per_shard(parcels, shards.add_up, _PARCELS))
-                summaries = summaries.unionByName(counted.where(F.col("order") == length))
-                parcels = counted.where(F.col("order") < length)
-            written(_per_shard(summaries, shards.write_trie, "order long, shard long, ngrams long"), f"{folder}/shards")
+                parcels = parcels.union(empty_parcels(length, shards.count))
+                passed_on = store(_per_shard(parcels, partial(shards.add_up, discount), _PARCELS))
+                crowded += passed_on.where(F.col("order") == length), empty_parcels(length, shards.crowded_count)
+                parcels = passed_on.where(F.col("order") < length)
+            store(_per_shard(reduce(DataFrame.union, crowded), partial(shards.finish_crowded, discount), "ngrams long"))
         written(literal_table(spark, [(order, shard_tokens)], "order int, shard_tokens long"), f"{folder}/settings")
         return model
 
@@ -98,13 +105,14 @@ class NgramModel:
             raise ValueError("the corpus must be encoded with the model's vocabulary")
         shards = self._shards()
         blocks = corpus.blocks.select("block", "lengths", "end_id", "tokens")
-        questions = blocks.mapInArrow(shards.send_questions, "shard long, parcel binary, block long")
+        questions = blocks.mapInArrow(shards.send_questions, "shard long, parcel binary, block long, base long")
         # Any task can open any shard, so Spark is free to split one that is asked too much.
         by_shard = questions.hint("rebalance", F.col("shard")).sortWithinPartitions("shard")
         answers = by_shard.mapInArrow(shards.answer, "block long, parcel binary")
         schema = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
-        by_block = corpus.blocks.drop("tokens").groupBy("block").cogroup(answers.groupBy("block"))
-        return by_block.applyInArrow(_totals, schema)
+        tasks, tables = task_count(blocks.sparkSession), (corpus.blocks.drop("tokens"), answers)
+        documents, gains = (table.repartition(tasks, "block").groupBy("block") for table in tables)
+        return documents.cogroup(gains).applyInArrow(_totals, schema)
 
     def _shards(self) -> "_Shards":
         return _Shards(f"{self.folder}/tries", self.order, self.shard_tokens, self.vocabulary.classes)
@@ -116,7 +124,8 @@ class _Shards:
 
     An n-gram is a column of word ids: its context from the latest word backward, then the predicted word.
     With all training tokens lined up by id, a shard is a range of them. A context belongs to a shard of its
-    latest word, and the word before that picks among the several shards of a frequent word.
+    latest word, and the word before that picks among the several shards of a frequent word. A shard has a
+    trie for each order, and a second one for the contexts that were too crowded to be counted in one place.
     """
 
     folder: str
@@ -132,6 +141,12 @@ class _Shards:
     def count(self) -> int:
         return -(-self.classes.tokens // self.size)
 
+    @property
+    def crowded_count(self) -> int:
+        """How many shards, from the first on, belong to words that overfill one."""
+        tokens, _ = self.classes.occurrences(np.array([self.classes.words_above(self.size)]))
+        return -(-int(tokens[0]) // self.size)
+
     def send_counts(self, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Count the n-grams of each block's training documents, and address them."""
         for block in each_row(blocks):
@@ -139,39 +154,31 @@ class _Shards:
             ngrams = ngrams.compress(block["learned"].flatten().to_numpy(zero_copy_only=False)[document], axis=1)
             yield self._for_counting(count_ngrams(ngrams))
 
-    def add_up(self, order: int, shard: int, parcels: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Finish a shard's counts. Pass on what its tries need, and the continuation counts of the order below."""
+    def add_up(
+        self, discount: float, order: int, shard: int, parcels: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Finish a shard's counts and save its trie. Pass on the crowded contexts, and the counts of the order below."""
         counted = _merged(parcels, order)
-        ngrams, counts = counted[:-1], counted[-1]
         if order > 2:
-            yield self._for_counting(count_ngrams(np.delete(ngrams, -2, axis=0)))
-
-        # A context's single n-grams shrink to one record under the unknown word's id, which tells their number.
-        firsts = run_starts(*ngrams[:-1])
-        singles = counted[:, firsts]
-        singles[-2], singles[-1] = self.classes.unknown_id, np.add.reduceat(counts == 1, firsts, dtype=np.int64)
-        matter = (singles[-1] < np.diff(firsts, append=len(counts))) | self._is_crowded(singles[:-2])
-        summary = np.hstack([counted[:, counts > 1], singles[:, matter & (singles[-1] > 0)]])
-        yield _parcels(summary, self._homes(summary[:-2]), order)
-
-    def write_trie(self, order: int, shard: int, parcels: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Smooth the counts of one order and shard, and save them as a trie."""
-        summary = _merged(parcels, order)
-        ngrams, counts = summary[:-1], summary[-1]
-        real = ngrams[-1] != self.classes.unknown_id
-        firsts = run_starts(*ngrams[:-1])
-        total, kept = (
-            np.repeat(np.add.reduceat(figure, firsts), np.diff(firsts, append=len(counts)))[real]
-            for figure in (counts, np.where(real, counts - 1, 0))
-        )
-        NgramTrie.of(ngrams[:, real], (counts[real] - 1) / total, (total - kept) / total).save(self._file(order, shard))
-        yield pa.record_batch({"order": [order], "shard": [shard], "ngrams": [len(total)]})
+            yield self._for_counting(count_ngrams(np.delete(counted[:-1], -2, axis=0)))
+        is_crowded = self._is_crowded(counted[:-2])
+        _smoothed(counted.compress(~is_crowded, axis=1), discount).save(self._file(order, shard, False))
+        crowded = counted.compress(is_crowded, axis=1)
+        yield _parcels(crowded, self._homes(crowded[:-2]), order)
+
+    def finish_crowded(
+        self, discount: float, order: int, shard: int, parcels: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Save the trie of a shard's crowded contexts, whose distinct n-grams have come together."""
+        counted = _merged(parcels, order)
+        _smoothed(counted, discount).save(self._file(order, shard, True))
+        yield pa.record_batch({"ngrams": [counted.shape[1]]})
 
     def send_questions(self, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Address each token to its context's shard. After a word seen once or never, the unigram is all there is."""
+        """Address each token to its context's shard. After an unknown word, the unigram is all there is."""
         for block in each_row(blocks):
             ngrams, document = self._ngrams(block)
-            wanted = np.flatnonzero(ngrams[0] < self.classes.words_above(1))
+            wanted = np.flatnonzero(ngrams[0] < self.classes.unknown_id)
             order, shards, borders = grouping(self._homes(ngrams[:-1])[wanted])
             # With its fields narrow and side by side, a token is moved by a single access to memory.
             narrow = np.int32 if self.classes.unknown_id < 1 << 31 else np.int64
@@ -180,19 +187,23 @@ class _Shards:
             firsts = asked[-1, borders[:-1]]
             asked[-1, 1:] = np.diff(asked[-1])
             asked[-1, borders[:-1]] = firsts
+            # The words of one shard have neighbouring ids, so they are counted from the parcel's least.
+            bases = np.minimum.reduceat(asked[0], borders[:-1])
+            asked[0] -= np.repeat(bases, np.diff(borders))
             sender = np.full(len(shards), block["block"][0].as_py())
-            yield pa.record_batch({"shard": shards, "parcel": pack_rows(asked, borders), "block": sender})
+            columns = [shards, pack_rows(asked, borders), sender, bases.astype(np.int64)]
+            yield pa.record_batch(columns, names=["shard", "parcel", "block", "base"])
 
     def answer(self, questions: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each parcel of questions, by how much each of its documents scores higher than under the unigrams."""
         for batch in slices_by_size(questions, "parcel", _PARCEL_BYTES_AT_ONCE):
-            asked = unpack_rows(batch["parcel"], self.order + 1)
+            asked, borders = (read(batch["parcel"], self.order + 1) for read in (unpack_rows, record_borders))
+            asked[0] += np.repeat(batch["base"].to_numpy(), np.diff(borders))
             unigram = probability = self.classes.probabilities(self.classes.occurrences(asked[-2])[1])
             for order in range(2, self.order + 1):
                 probability = self._interpolate(asked[[*range(order - 1), -2]], probability)
             gains = np.rint(np.log10(probability / unigram) / _SCORE_UNIT).astype(np.int64)
 
-            borders = record_borders(batch["parcel"], self.order + 1)
             opens_document = asked[-1] > 0
             opens_document[borders[:-1]] = True
             firsts = np.flatnonzero(opens_document)
@@ -203,10 +214,11 @@ class _Shards:
 
     def _interpolate(self, ngrams: np.ndarray, lower: np.ndarray) -> np.ndarray:
         homes, mixed = self._homes(ngrams[:-1]), np.empty_like(lower)
-        for home in np.unique(homes[run_starts(homes)]):
-            at_home = np.flatnonzero(homes == home)
-            trie = NgramTrie.open(self._file(len(ngrams), home))
-            mixed[at_home] = trie.interpolate(ngrams.take(at_home, axis=1), lower[at_home])
+        is_crowded = self._is_crowded(ngrams[:-1])
+        for home, crowded in product(np.unique(homes[run_starts(homes)]), (False, True)):
+            if len(asked := np.flatnonzero((homes == home) & (is_crowded == crowded))):
+                trie = NgramTrie.open(self._file(len(ngrams), home, crowded))
+                mixed[asked] = trie.interpolate(ngrams.take(asked, axis=1), lower[asked])
         return mixed
 
     def _ngrams(self, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -245,8 +257,17 @@ class _Shards:
         shards[crowded] = self._shard_of(ngrams[0, crowded], choice)
         return _parcels(counted, shards, len(ngrams))
 
-    def _file(self, order: int, shard: int) -> str:
-        return f"{self.folder}/{order}-{shard}.arrow"
+    def _file(self, order: int, shard: int, crowded: bool) -> str:
+        return f"{self.folder}/{shard // _SHARDS_PER_FOLDER}/{shard}-{order}{'-crowded' * crowded}.arrow"
+
+
+def _smoothed(counted: np.ndarray, discount: float) -> NgramTrie:
+    """The trie of sorted n-grams with their counts, among which are all of each context."""
+    ngrams, counts = counted[:-1], counted[-1]
+    firsts = run_starts(*ngrams[:-1])
+    successors, totals = np.diff(firsts, append=len(counts)), np.add.reduceat(counts, firsts)
+    kept = (counts - discount) / np.repeat(totals, successors)
+    return NgramTrie.of(ngrams, kept, np.repeat(discount * successors / totals, successors))
 
 
 def _per_shard(parcels: DataFrame, work: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:

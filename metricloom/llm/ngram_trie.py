@@ -5,6 +5,7 @@ Elias-Fano sequences: pointers from the nodes above to their children, and the c
 made monotone by counting them from the end of the previous context's children.
 """
 
+import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -86,6 +87,7 @@ class NgramTrie(NamedTuple):
         row = pa.record_batch(
             {str(number): pa.LargeListArray.from_arrays([0, len(array)], array) for number, array in enumerate(arrays)}
         )
+        file_system.create_dir(posixpath.dirname(path))
         draft = f"{path}.{uuid.uuid4().hex}"
         with file_system.open_output_stream(draft) as stream, pa.ipc.new_file(stream, row.schema) as writer:
             writer.write_batch(row)

@@ -19,7 +19,7 @@ def quantised(probability: float) -> float:
 
 
 class DictionaryModel:
-    """Interpolated Kneser-Ney with a discount of one."""
+    """Interpolated Kneser-Ney with a discount of 0.75."""
 
     def __init__(self, texts: list, order: int):
         self.order = order
@@ -41,7 +41,7 @@ class DictionaryModel:
         lower, seen = self.probability(ngram[1:]), self.successors.get(ngram[:-1])
         if not seen:
             return lower
-        kept, left = max(seen[ngram[-1]] - 1, 0) / seen.total(), len(seen) / seen.total()
+        kept, left = max(seen[ngram[-1]] - 0.75, 0) / seen.total(), 0.75 * len(seen) / seen.total()
         return min(quantised(kept) + quantised(left) * lower, 1)
 
     def figures(self, text: str | None) -> tuple:
