@@ -1,17 +1,18 @@
 """Identifying languages with a recurrent network that labels every byte of a text."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.numbers import constant
 from metricloom.llm.batches import flat_bytes, ranges, run_starts
-from metricloom.llm.frames import uniform
+from metricloom.llm.frames import let, uniform
 from metricloom.llm.recurrent import ByteTagger, train
 from metricloom.llm.shipping import ship_library
 
@@ -21,7 +22,6 @@ UNDETERMINED = "und"
 _WINDOW = 64
 _LANES = 512
 
-_EXCERPT_CHARACTERS = 512
 _TRAINING_LANES = 64
 _LEARNING_RATE = 0.03
 _LETTER = r"\p{L}"
@@ -42,15 +42,16 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """Learn from the ``text`` and ``lang`` of the rows that have a language and a letter.
 
-        Training sees one excerpt from each of at most ``max_examples`` distinct texts, chosen by hash and
-        as evenly over the languages as their sizes allow. Without examples, the identifier knows no language.
+        Training draws its windows from anywhere in at most ``max_examples`` distinct texts, chosen by hash and as
+        evenly over the languages as their numbers of such texts allow. Repeated rows count once, and every language
+        gets a text if there are enough to go round. Without examples, the identifier knows no language.
         """
-        examples = _training_examples(documents, max_examples, seed)
+        examples = _training_windows(documents, max_examples, steps * _TRAINING_LANES, seed)
         languages, labels = np.unique([language for language, _ in examples], return_inverse=True)
         random = np.random.default_rng(seed)
         tagger = ByteTagger.untrained(len(languages), hidden, random)
         if len(languages) > 1:
-            batches = _training_batches(pa.array([excerpt for _, excerpt in examples]), labels, random)
+            batches = _training_batches(pa.array([window for _, window in examples]), labels, random)
             train(tagger, batches, np.linspace(_LEARNING_RATE, 0, steps, endpoint=False).tolist())
         return cls(tuple(languages.tolist()), tagger)
 
@@ -60,7 +61,8 @@ class LanguageIdentifier:
         ``score`` is that language's probability averaged over all bytes, and ``byte_share`` the share of
         the bytes that are labelled with it, which is low for mixed texts. Ties go to the first language by
         name. A text that is null or has no letter gets ``und`` and zeros, as do all if no language is known.
-        No other column is read, nothing is shuffled, and input columns of the three names are replaced.
+        No other column is read, nothing is shuffled, and input columns of the three names are replaced. An empty
+        table stays empty, and a long text takes no more memory than its own bytes.
         """
         schema = ", ".join(f"{name} {kind}" for name, kind in _PREDICTION.items())
 
@@ -94,29 +96,37 @@ class LanguageIdentifier:
         return pa.array([UNDETERMINED, *self.languages]).take(best), score, byte_share
 
 
-def _training_examples(documents: DataFrame, max_examples: int, seed: int) -> list[tuple[str, str]]:
-    """Each text draws a place in its language's queue, and all queues are served equally far."""
-    labelled = documents.select("lang", "text").dropna()
-    sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_examples))
+def _training_windows(documents: DataFrame, max_examples: int, windows: int, seed: int) -> list[tuple[str, bytes]]:
+    """Each distinct text draws a place in its language's queue, and all queues are served equally far."""
+    labelled = documents.select("lang", "text").dropna().where(F.col("text").rlike(_LETTER))
+    labelled = labelled.withColumn("draw", uniform(F.lit(seed), "text"))
+    queues = labelled.groupBy("lang").agg(F.count_distinct("draw").alias("size"), F.min("draw").alias("first"))
+    queues = {row.lang: row.asDict() for row in queues.orderBy(F.desc("size"), "lang").take(max_examples)}
     # What the small languages leave of their equal shares goes to the larger ones.
-    taken = accumulate(sorted(sizes.values()), initial=0)
+    sizes = sorted(queue["size"] for queue in queues.values())
+    taken = accumulate(sizes, initial=0)
     served = max(((max_examples - rows) / left for left, rows in zip(range(len(sizes), 0, -1), taken)), default=0)
 
-    place = uniform(F.lit(seed), "text") * F.try_element_at(constant(sizes, "map<string, long>"), "lang")
-    spare = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0))
-    excerpt = F.substring(F.make_valid_utf8("text"), 1 + (uniform("text") * spare).cast("int"), _EXCERPT_CHARACTERS)
-    front = labelled.where((place < served) & F.col("text").rlike(_LETTER))
-    examples = front.select(place.alias("place"), "lang", excerpt.alias("excerpt")).distinct()
-    return [(row.lang, row.excerpt) for row in examples.orderBy(*examples.columns).take(max_examples)]
+    queue = F.try_element_at(constant(queues, "map<string, struct<size: long, first: double>>"), "lang")
+    place = (F.col("draw") - queue["first"]) * queue["size"]
+    front = labelled.where(place < served).select(place.alias("place"), "lang", "text").distinct()
+    draws = F.sequence(F.lit(1), F.lit(max(math.ceil(windows / max(min(sum(sizes), max_examples), 1)), 1)))
 
+    def windows_of(body: Column) -> Column:
+        starts = F.greatest(F.length(body) - _WINDOW, F.lit(0)) + 1
+        return F.transform(draws, lambda n: F.substring(body, 1 + (uniform("place", n) * starts).cast("int"), _WINDOW))
 
-def _training_batches(excerpts: pa.Array, labels: np.ndarray, random: np.random.Generator) -> Iterator[tuple]:
-    data, borders = flat_bytes(excerpts)
+    examples = front.select("place", "lang", let(F.col("text").cast("binary"), windows_of).alias("windows"))
+    chosen = examples.orderBy(*examples.columns).take(max_examples)
+    return [(row.lang, window) for row in chosen for window in row.windows]
+
+
+def _training_batches(windows: pa.Array, labels: np.ndarray, random: np.random.Generator) -> Iterator[tuple]:
+    data, borders = flat_bytes(windows)
     while True:
-        chosen = random.integers(len(labels), size=_TRAINING_LANES)
-        starts, ends = borders[chosen], borders[chosen + 1]
-        symbols, inside = _windows(data, random.integers(starts, np.maximum(starts, ends - _WINDOW) + 1), ends)
-        yield symbols, labels[chosen], inside / np.float32(inside.sum())
+        for chosen in np.array_split(random.permutation(len(labels)), max(len(labels) // _TRAINING_LANES, 1)):
+            symbols, inside = _windows(data, borders[chosen], borders[chosen + 1])
+            yield symbols, labels[chosen], inside / np.float32(inside.sum())
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

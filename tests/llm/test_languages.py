@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from metricloom.llm.languages import LanguageIdentifier
+from metricloom.llm.languages import LanguageIdentifier, _training_windows
 from metricloom.llm.recurrent import ByteTagger
 from tests.llm.corpora import CLASHING, corpus, with_clashing_columns, with_odd_rows
 
@@ -55,6 +55,20 @@ def test_the_whole_text_counts_and_its_bytes_are_labelled(spark, identifier):
     assert (row.score, row.byte_share) == pytest.approx((0.7, 0.7), abs=0.06)
 
 
+def test_a_language_of_few_texts_in_many_rows_is_learned(spark):
+    rows = [(seed, speech("other", seed % 2, 40), "other") for seed in range(6000)]
+    rows += [(seed, speech("open", seed, 40), "open") for seed in range(600)]
+    identifier = LanguageIdentifier.fit(corpus(spark, rows), max_examples=20)
+    labelled = identifier.label(corpus(spark, [(1, speech(name, 9999, 30), name) for name in ("open", "other")]))
+    assert all(row.lang_pred == row.lang for row in labelled.collect())
+
+
+def test_training_windows_come_from_all_parts_of_a_long_text(spark):
+    text = " ".join(f"w{number:05d}" for number in range(50_000))
+    windows = _training_windows(corpus(spark, [(1, text)]), max_examples=1, windows=1000, seed=0)
+    assert {int(window.split()[1][1:]) // 2500 for _, window in windows} == set(range(20))
+
+
 def test_odd_rows_get_defined_results(spark, identifier):
     rows = with_odd_rows([(1, "12 + 30 🙂"), (2, "k")])
     documents = with_clashing_columns(corpus(spark, rows)).withColumn("score", F.lit("replaced"))
