@@ -73,7 +73,8 @@ def mask_personal_data(documents: DataFrame, transducers: Sequence[Transducer] =
     """The same rows and columns, with each identifier in ``text`` replaced by its kind, such as ``[EMAIL]``.
 
     Overlapping identifiers are masked together, under the first one's kind. Null texts stay null, and texts
-    without identifiers stay as they are. Each row is treated alone, without a shuffle.
+    without identifiers stay as they are. Each row is treated alone, without a shuffle and in a few times its
+    text's memory. An empty table stays empty.
     """
 
     def masked(texts: pa.Array) -> pa.Array:

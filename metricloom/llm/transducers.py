@@ -5,6 +5,8 @@ import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import regex
+
 # Replace the characters from a start up to an end by a text.
 Edit = tuple[int, int, str]
 
@@ -15,9 +17,12 @@ Transducer = Callable[[str], Iterable[Edit]]
 _LOOK_ALIKES = (
     ("аеорсухіјѕԁһԛԝАВЕКМНОРСТУХІЈЅ", "aeopcyxijsdhqwABEKMHOPCTYXIJS"),
     ("αικνορυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aikvopuABEZHIKMNOPTYX"),
-    ("‐‒–−。·", "----.."),
+    ("‐‒–−·", "----."),
 )
 
+# Between Latin letters, these full stops are as much a disguise as the word "dot".
+_WIDE_STOPS = "。．｡"
+
 # The names of the digits 0 to 9 in English, German, French and Spanish.
 _DIGIT_NAMES = (
     "zero one two three four five six seven eight nine",
@@ -30,8 +35,15 @@ _DIGIT_NAMES = (
 _AT = "at|arobase|arroba"
 _DOT = "dot|punkt|point|punto"
 
-# Endings that tell a spelled-out address from a sentence that happens to have "at" and "dot" in it.
-_COMMON_ENDINGS = "com|org|net|edu|gov|info|biz|io|co|ai|app|dev|eu|uk|ca|au|de|ch|fr|es|mx|nl|ru|jp|cn|br|example"
+# Determiners and the like: after "at" they go on with a sentence, and they begin no domain.
+_DETERMINERS = frozenset(
+    "a an the this that these those some any each every no one which what my your his her its our their".split()
+)
+
+# Endings so well known that they make an address even of "point" or of a full stop between spaces.
+_COMMON_ENDINGS = frozenset(
+    "com org net edu gov info biz io co ai app dev eu uk ca au de ch fr es mx nl ru jp cn br example".split()
+)
 
 _FOLDED = {ord(odd): plain for odds, plains in _LOOK_ALIKES for odd, plain in zip(odds, plains, strict=True)}
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
@@ -48,17 +60,14 @@ _NUMBER = re.compile(rf"\b(?:plus )?{_NUMERAL}(?:(?: (?:{_DOT}) |[ ().-]{{1,3}})
 _NUMBER_WORD = re.compile(rf"(plus )|( (?:{_DOT}) )|\b({_NAME})\b(?:[ -](?=(?:{_NAME})\b))?", re.IGNORECASE)
 _BRACKETED_SIGN = re.compile(rf"(?=[\[({{<])(?:({_BRACKETED_AT})|{_BRACKETED_DOT}) {{0,2}}", re.IGNORECASE)
 _OPENING_BRACKET = re.compile(r"[\[({<]")
-_SPOKEN_SIGN = re.compile(rf" (?:({_AT}|@)|{_DOT}|\.) ", re.IGNORECASE)
-_ANY_DOT = rf"(?:\.| (?:{_DOT}|\.) )"
-_DOMAIN = re.compile(
-    rf"(?: (?:{_AT}|@) |@)((?:[a-z0-9-]++{_ANY_DOT})+(?:{_COMMON_ENDINGS}))(?![\w-])", re.IGNORECASE
-)
-_MAILBOX = re.compile(rf"(?<![a-z0-9_%+-])(?:[a-z0-9_%+-]++{_ANY_DOT})*[a-z0-9_%+-]++\Z", re.IGNORECASE)
+_ANY_DOT = rf"(?:\.|\s++(?:{_DOT}|\.)\s++)"
+_SPOKEN_DOT = re.compile(rf"\s++(?:{_DOT}|\.)\s++", re.IGNORECASE)
+_AT_AND_DOMAIN = re.compile(rf"(?:\s({_AT}|@)\s++|@)([a-z0-9-]++)(?={_ANY_DOT})", re.IGNORECASE)
+_NEXT_LABEL = re.compile(rf"({_ANY_DOT})([a-z0-9-]++)(?!\w)", re.IGNORECASE)
+# Matched backward, from the "at" to wherever the mailbox begins.
+_MAILBOX = regex.compile(rf"(?r)((?:[a-z0-9_%+-]++{_ANY_DOT})*[a-z0-9_%+-]++)\s*+", regex.IGNORECASE)
 _NOT_A_PLAIN_WORD = re.compile(r"[^A-Za-z-]")
 
-# A mailbox name has at most 64 characters; this leaves room for spelling out its dots.
-_MAILBOX_REACH = 256
-
 
 class Rewrite:
     """A text after some edits, which can tell where a span of it lay before them."""
@@ -111,6 +120,8 @@ def fold_homoglyphs(text: str) -> Iterator[Edit]:
         character = match[0]
         if unicodedata.category(character) == "Cf":
             plain = ""
+        elif character in _WIDE_STOPS:
+            plain = " dot "
         elif character.isdecimal():
             plain = str(unicodedata.decimal(character))
         else:
@@ -120,12 +131,15 @@ def fold_homoglyphs(text: str) -> Iterator[Edit]:
 
 
 def unbracket_signs(text: str) -> Iterator[Edit]:
-    """Turn ``[at]``, ``(dot)``, ``{.}`` and their like, with the spaces around them, into the sign."""
+    """Turn ``[at]``, ``(dot)``, ``{.}`` and their like, with the spaces around them, into ``@`` and ``dot``.
+
+    The dot stays a word for now, because being spelled out is evidence for the transducers that follow.
+    """
     read = 0
     for bracket in _OPENING_BRACKET.finditer(text):
         if match := _BRACKETED_SIGN.match(text, bracket.start()):
             before = text[max(read, match.start() - 2) : match.start()]
-            yield match.start() - len(before) + len(before.rstrip(" ")), match.end(), "@" if match[1] else "."
+            yield match.start() - len(before) + len(before.rstrip(" ")), match.end(), "@" if match[1] else " dot "
             read = match.end()
 
 
@@ -146,16 +160,35 @@ def write_digits(text: str) -> Iterator[Edit]:
 def write_spoken_addresses(text: str) -> Iterator[Edit]:
     """Turn ``ann at example dot com`` into an address, but leave ``look at example.com`` alone.
 
-    A bare "at" is an everyday word, so it counts only before a common ending, and only if a dot is spelled
-    out as well or the mailbox is not a plain word.
+    The signs may stand between any white space. The domain runs as far as it makes a credible address.
     """
     read = 0
-    for domain in _DOMAIN.finditer(text):
-        mailbox = _MAILBOX.search(text, max(read, domain.start() - _MAILBOX_REACH), domain.start())
-        if mailbox and ("@" in domain[0] or " " in domain[1] or _NOT_A_PLAIN_WORD.search(mailbox[0])):
-            for sign in _SPOKEN_SIGN.finditer(text, mailbox.start(), domain.end()):
-                yield sign.start(), sign.end(), "@" if sign[1] else "."
-            read = domain.end()
+    for at in _AT_AND_DOMAIN.finditer(text):
+        if at.start() < read or not (mailbox := _MAILBOX.match(text, read, at.start())):
+            continue
+        read, end, label, is_odd = at.start(2), None, at, bool(_NOT_A_PLAIN_WORD.search(mailbox[1]))
+        while label := _NEXT_LABEL.match(text, label.end()):
+            if _is_credible(is_odd or bool(end), (at[1] or "@").lower(), at[2].lower(), *label.groups()):
+                read = end = label.end()
+        if end and (at[1] or mailbox.end(1) == at.start()):
+            yield from _spoken_dots(text, *mailbox.span(1))
+            yield mailbox.end(1), at.start(2), "@"
+            yield from _spoken_dots(text, at.end(), end)
+
+
+def _is_credible(unlike_prose: bool, at: str, first_label: str, dot: str, ending: str) -> bool:
+    """Whether an address ends with this ``dot`` and ``ending``; the more everyday its signs, the more it must show."""
+    if not (ending.isalpha() and len(ending) > 1) or (at == "at" and first_label in _DETERMINERS):
+        return False
+    well_known = ending.lower() in _COMMON_ENDINGS
+    if dot == ".":
+        return at != "at" or (unlike_prose and (well_known or len(ending) <= 3))
+    spoken = dot.strip().lower()
+    return well_known or spoken == "dot" or (spoken != "." and at not in ("at", "@"))
+
+
+def _spoken_dots(text: str, start: int, end: int) -> Iterator[Edit]:
+    return ((*sign.span(), ".") for sign in _SPOKEN_DOT.finditer(text, start, end))
 
 
 DEOBFUSCATION = (fold_homoglyphs, unbracket_signs, write_digits, write_spoken_addresses)

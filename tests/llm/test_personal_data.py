@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from metricloom.llm.personal_data import KINDS, find_spans, mask_personal_data, personal_data_spans
@@ -53,6 +54,11 @@ def test_plain_spans_equal_the_plain_patterns_whatever_deobfuscation_adds():
         ("email", "ann dot lee at mail dot example dot org"),
         ("email", "ann.lee42 at example.com"),
         ("email", "ann @ example . com"),
+        ("email", "mario at esempio dot it"),
+        ("email", "jo  at  ny\ndot us"),
+        ("email", "ann at mail dot example.pl"),
+        ("email", "luc arobase exemple point be"),
+        ("email", "ann" + " dot lee" * 60 + " at studio dot design"),
         ("email", "ann＠ехаmple。com"),
         ("email", "ann@exa\N{ZERO WIDTH SPACE}mple.com"),
         ("ip", "192 dot 0 dot two dot 17"),
@@ -76,6 +82,8 @@ def test_a_disguised_identifier_is_mapped_back_to_its_own_characters(kind, disgu
         "Look at example.com for one or two ideas.",
         "We met at noon. Then, at one point or another, one two three went by.",
         "Version 1.2.3 and 999.1.1.1 cost 4111 1111 1111 1112 in 2024.",
+        "We met at the dot com party, and at this point in time we stayed at home . It rained.",
+        "Water at boiling point is hot, so follow @ann.lee now.",
         "Привет, это обычный текст.",
     ],
 )
@@ -83,11 +91,36 @@ def test_ordinary_sentences_are_left_alone(text):
     assert find_spans(text) == []
 
 
+def disguised_address(draw: random.Random) -> str:
+    def spaced(*words: str) -> str:
+        return draw.choice([" ", " ", "  ", "\n"]) + draw.choice(words) + draw.choice([" ", " ", "\t"])
+
+    def name() -> str:
+        return prose(draw.random(), 2).replace(" ", "")
+
+    at = draw.choice([spaced("at", "AT", "@", "arroba"), "[at]", " (at) ", "＠"])
+    dot = draw.choice([spaced("dot", "DOT"), "[dot]", " (.) ", "。"])
+    ending = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.choice([2, 2, 3, 6])))
+    return dot.join([name() for _ in range(draw.randint(1, 3))]) + at + dot.join([name(), ending])
+
+
+def test_disguises_planted_in_the_sample_are_found_and_nothing_else_is(sample_dir):
+    draw, found, false = random.Random(0), 0, 0
+    texts = pq.read_table(f"{sample_dir}/documents.parquet")["text"].drop_null().to_pylist()
+    for text in texts:
+        head, _, tail = text.partition(". ")
+        address, start = disguised_address(draw), len(head) + 2
+        spans = {span[1:3] for span in find_spans(f"{head}; {address}, {tail}") if span.disguised}
+        found += (start, start + len(address)) in spans
+        false += len(spans - {(start, start + len(address))})
+    assert found >= 0.99 * len(texts) and false <= 0.005 * len(texts)
+
+
 def test_a_number_word_after_a_phone_number_is_not_part_of_it():
     assert find_spans("+1 202 555 0143 one day") == [("phone", 0, 15, False)]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "a.", "+1", "one ", "(", " at a", "a dot ", "a@"])
+@pytest.mark.parametrize("unit", ["a", "1", "1.", "a.", "+1", "one ", "(", " at a", "a dot ", "a@", " ", "a.b at ", "a.a@"])
 def test_long_runs_take_linear_time(unit):
     text = unit * 100_000 + ", ann@example.com"
     assert find_spans(text)[-1] == ("email", len(text) - 15, len(text), False)
