@@ -64,17 +64,16 @@ def _spans_by_text(bodies: DataFrame, width: int, anchor: int, partition_bytes:
     runs = store(_partitioned(store(_runs(texts, width, anchor)), width, partition_bytes))
     roomy, crowded = runs.where(F.isnotnull("partition")), runs.where(F.isnull("partition"))
     stretches = _merged(roomy, ["text", "partition"])
-    pieces = store(_cut(texts, stretches if anchor == width else stretches.unionByName(crowded), width))
+    pieces = store(_cut(texts, stretches.unionByName(crowded), width))
 
     # One copy of a text was enough to take part, but every string in it also starts in the others.
     spans = texts.where("copies > 1").select("text", F.lit(0).alias("start"), F.col("size").alias("end"))
     spans = spans.unionByName(_sort_and_compare(pieces.where(F.isnotnull("partition")), width))
+    overflow = pieces.where(F.isnull("partition"))
     if anchor == width:
-        # These suffixes agree in the whole prefix that is compared, and there are several of them.
-        spans = spans.unionByName(crowded.select("text", "start", (F.col("end") + width - 1).alias("end")))
+        spans = spans.unionByName(_count_prefixes(overflow, width, store))
     elif not crowded.isEmpty():
         # Too many suffixes share these anchors. Their pieces are mostly equal, and whole prefixes split the rest.
-        overflow = pieces.where(F.isnull("partition"))
         inner = store(_spans_by_text(overflow, width, width, partition_bytes, store))
         placed = spread_join(overflow.select("text", "offset", _digest("body")), inner, ["digest"])
         shifted = placed.select("text", "offset", F.inline("spans"))
@@ -151,6 +150,15 @@ def _sort_and_compare(pieces: DataFrame, width: int) -> DataFrame:
     return grouped_by(pieces, "partition").mapInArrow(compare, "text long, start long, end long")
 
 
+def _count_prefixes(pieces: DataFrame, width: int, store: Store) -> DataFrame:
+    """The repeats among suffixes that crowd one fingerprint of their whole prefix, decided by the prefixes' bytes."""
+    starts = pieces.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("body") - width)))
+    prefix = _bytes_between(F.col("body"), F.col("start"), F.col("start") + width).alias("prefix")
+    prefixes = starts.select("text", prefix, F.expr("offset + start AS start"))
+    repeated = store(prefixes.groupBy("prefix").count().where("count > 1"))
+    return spread_join(prefixes, repeated, ["prefix"], "left_semi").selectExpr("text", "start", f"start + {width} AS end")
+
+
 def _repeats_among(pieces: pa.RecordBatch, width: int) -> pa.RecordBatch:
     data, borders = flat_bytes(pieces["body"])
     starts = repeated_windows(data, borders, width)
