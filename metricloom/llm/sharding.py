@@ -1,17 +1,19 @@
 """Even shards that keep linked documents together, by balanced label propagation (Ugander and Backstrom 2013).
 
 Linked nodes start out dealt at random. In each pass, a node that has more neighbours in another shard than
-in its own asks to move there, and quotas admit as many as the shards' capacity allows. Nodes without links
-can lie anywhere, so they are dealt last and level the shards.
+in its own asks to move there, and quotas admit as many as the shards' capacity allows. A node takes along the
+neighbours beside it that have no other link. Nodes without links can lie anywhere, so they are dealt last and
+level the shards.
 """
 
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Mapping, Sequence
+from itertools import accumulate, count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metricloom.functions.numbers import constant
 from metricloom.llm.frames import (
     Store,
     first_rows,
@@ -33,7 +35,8 @@ def shard_documents(documents: DataFrame, shards: int, slack: float = 0.01) -> D
 
     Returns ``doc_id``, ``size`` (the text's UTF-8 bytes plus one), ``text_crc32``, ``shard`` and ``slot``.
     A null text is empty, null and repeated ids are rows like any other, and other columns are ignored. A
-    group of equal texts is divided only if its shard has no room for all of it.
+    group of equal texts stays divided only if none of its shards has room for the rest of it. A text is never cut,
+    so one that is larger than a shard overfills its own. An empty table gives no rows.
     """
     text = text_or_empty()
     measured = documents.select(
@@ -51,12 +54,14 @@ def shard_documents(documents: DataFrame, shards: int, slack: float = 0.01) -> D
         return assign_shards(nodes.drop("digest"), links, shards, slack).drop("node")
 
 
-def assign_shards(nodes: DataFrame, links: DataFrame, shards: int, slack: float = 0.01, passes: int = 30) -> DataFrame:
+def assign_shards(
+    nodes: DataFrame, links: DataFrame, shards: int, slack: float = 0.01, passes: int | None = None
+) -> DataFrame:
     """Add ``shard`` and ``slot``, both from 0, to rows with a unique, non-null ``node`` and a positive ``size``.
 
     ``links`` has undirected edges between a ``node`` and a ``neighbour``; repeated edges count once, and those
     with an unknown end not at all. Moves may fill a shard to ``1 + slack`` times the mean size. Each pass
-    cuts fewer edges than the one before, and they end when nothing can move, or after ``passes``. Input
+    cuts fewer edges than the one before, and they go on until nothing can move unless ``passes`` limits them. Input
     columns named ``shard`` or ``slot`` are replaced. ``nodes`` are read several times and should be stored.
     """
     if shards < 1:
@@ -85,7 +90,7 @@ def _loads(placed: DataFrame, shards: int) -> list[int]:
 def _level(nodes: DataFrame, loads: Sequence[int]) -> DataFrame:
     """Deal nodes at random so that they raise the lightest shards to one level, like water poured in."""
     poured = nodes.agg(F.sum("size")).first()[0] or 0
-    level = min((poured + filled) / count for count, filled in enumerate(accumulate(sorted(loads)), 1))
+    level = min((poured + filled) / lightest for lightest, filled in enumerate(accumulate(sorted(loads)), 1))
     borders = F.lit(list(accumulate(max(level - load, 0.0) for load in loads[:-1]))).cast("array<double>")
     middle = F.col("ahead") + F.col("size") / 2
     queued = with_total_before(nodes, "ahead", F.col("size"), "node")
@@ -93,42 +98,66 @@ def _level(nodes: DataFrame, loads: Sequence[int]) -> DataFrame:
 
 
 def _propagate(
-    placed: DataFrame, edges: DataFrame, shards: int, capacity: float, passes: int, store: Store
+    placed: DataFrame, edges: DataFrame, shards: int, capacity: float, passes: int | None, store: Store
 ) -> DataFrame:
-    loads, crowded = _loads(placed, shards), set()
-    for attempt in range(passes):
-        moves = store(_wishes(placed, edges, crowded, attempt))
-        flows = _flows(moves)
-        quotas = move_quotas(flows, [capacity - load for load in loads])
-        refusing = {target for (shard, target), size in flows.items() if size > quotas[shard, target]}
-        if refusing:
-            moves = store(_within_quotas(moves, quotas))
-            flows = _flows(moves)
-        if not flows and refusing <= crowded:
+    room = [capacity - load for load in _loads(placed, shards)]
+    for attempt in islice(count(), passes):
+        carried = store(_with_carriers(placed, edges))
+        carriers = carried.groupBy(F.col("carrier").alias("node"), "shard")
+        carriers = store(carriers.agg(F.sum("size").alias("size"), F.max("degree").alias("degree")))
+        if (moves := _admitted(store(_wishes(carriers, edges, room, attempt)), room, store)) is None:
             break
-        crowded |= refusing
-        for (shard, target), size in flows.items():
-            loads[shard] -= size
-            loads[target] += size
-        moved = placed.join(moves.select("node", "target"), "node", "left")
-        placed = store(moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"))
+        moved = carried.join(moves.selectExpr("node AS carrier", "target"), "carrier", "left")
+        placed = store(moved.withColumn("shard", F.coalesce("target", "shard")).drop("carrier", "target"))
     return placed
 
 
-def _wishes(placed: DataFrame, edges: DataFrame, crowded: Collection[int], attempt: int) -> DataFrame:
+def _with_carriers(placed: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add each node's ``carrier``: its only neighbour if that lies in the same shard, or else the node itself."""
+    hosts = placed.selectExpr("node AS neighbour", "shard", "degree AS host_degree")
+    beside = spread_join(edges.join(placed.where("degree = 1"), "node"), hosts, ["neighbour", "shard"])
+    guests = beside.where("host_degree > 1 OR neighbour < node").selectExpr("node", "neighbour AS carrier")
+    return placed.join(guests, "node", "left").withColumn("carrier", F.coalesce("carrier", "node"))
+
+
+def _admitted(wishes: DataFrame, room: list[float], store: Store) -> DataFrame | None:
+    """The wishes that are granted, if any; ``room`` is brought up to date.
+
+    Each pair of shards first gets its quota. Quotas can be smaller than a node, so what a shard then still has room
+    for is pooled among all who were refused.
+    """
+
+    def book(flows: Flows) -> bool:
+        for (shard, target), size in flows.items():
+            room[shard] += size
+            room[target] -= size
+        return bool(flows)
+
+    wanted = _flows(wishes)
+    if (quotas := move_quotas(wanted, room)) == wanted:
+        return wishes if book(wanted) else None
+    by_quota = store(_within_quotas(wishes, ["shard", "target"], quotas))
+    anyone = book(_flows(by_quota))
+    pools = {(target,): int(left) for target, left in enumerate(room)}
+    from_pools = store(_within_quotas(wishes.join(by_quota, "node", "left_anti"), ["target"], pools))
+    return by_quota.unionByName(from_pools) if book(_flows(from_pools)) or anyone else None
+
+
+def _wishes(placed: DataFrame, edges: DataFrame, room: Sequence[float], attempt: int) -> DataFrame:
     """The nodes that would ``gain`` neighbours in a ``target`` shard, as far as their moves do not spoil each other.
 
     A node that moves towards a neighbour which is itself leaving gains nothing, so one of the two waits. The
-    turn goes to a node whose target has had room so far, then to the one with fewer neighbours.
+    turn goes to a node whose target has ``room`` for it, then to the one with fewer neighbours.
     """
     homes = placed.select(F.col("node").alias("neighbour"), F.col("shard").alias("target"))
     votes = spread_join(edges, homes, ["neighbour"]).groupBy("node", "target").count()
     tallies = votes.groupBy("node").agg(F.map_from_entries(F.collect_list(F.struct("target", "count"))).alias("tally"))
-    options = tallies.join(placed.drop("row"), "node").select("*", F.explode("tally").alias("target", "count"))
+    options = tallies.join(placed, "node").select("*", F.explode("tally").alias("target", "count"))
     gains = options.withColumn("gain", F.col("count") - F.coalesce(F.try_element_at("tally", "shard"), F.lit(0)))
     chance = F.xxhash64("node", "target", F.lit(attempt))
-    turn = F.struct(F.col("target").isin(list(crowded)).alias("crowded"), "degree", chance.alias("chance"))
-    best = first_rows(gains.where("gain > 0"), ["node"], [F.desc("gain"), chance])
+    crowded = F.col("size") > constant(list(room), "array<double>")[F.col("target")]
+    turn = F.struct(crowded.alias("crowded"), "degree", chance.alias("chance"))
+    best = first_rows(gains.where("gain > 0"), ["node"], [crowded, F.desc("gain"), chance])
     wishes = best.select("node", "size", "gain", "shard", "target", turn.alias("turn"))
 
     def wish_of(end: str, name: str) -> DataFrame:
@@ -165,16 +194,10 @@ def move_quotas(wanted: Flows, room: Sequence[float]) -> Flows:
     return {pair: quota(*pair) for pair in wanted}
 
 
-def _within_quotas(wishes: DataFrame, quotas: Flows) -> DataFrame:
-    """Admit the wishes between each two shards, the greatest gains first, while their quota lasts."""
-    rows = ((*pair, quota) for pair, quota in quotas.items())
-    limits = literal_table(wishes.sparkSession, rows, "shard int, target int, quota long")
-    queued = with_total_before(
-        spread_join(wishes, limits, ["shard", "target"]).where("size <= quota"),
-        "ahead",
-        F.col("size"),
-        "node",
-        by=["shard", "target"],
-        priority=-F.floor(F.log2("gain")),
-    )
+def _within_quotas(wishes: DataFrame, by: Sequence[str], quotas: Mapping[tuple, int]) -> DataFrame:
+    """Admit the wishes of each group, the greatest gains first, while its quota lasts."""
+    schema = ", ".join([*(f"{name} int" for name in by), "quota long"])
+    limits = literal_table(wishes.sparkSession, ((*group, quota) for group, quota in quotas.items()), schema)
+    fitting = spread_join(wishes, limits, by).where("size <= quota")
+    queued = with_total_before(fitting, "ahead", F.col("size"), "node", by, priority=-F.floor(F.log2("gain")))
     return queued.where("ahead + size <= quota")

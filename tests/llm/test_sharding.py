@@ -39,6 +39,24 @@ def test_copies_meet_but_a_third_of_all_rows_does_not_overfill_a_shard(spark):
     assert [group for group, shards in homes.items() if len(shards) > 1] == [zlib.crc32(hot.encode())]
 
 
+def test_no_group_stays_divided_while_one_of_its_shards_has_room_for_the_rest(spark):
+    texts = [prose(seed, 20 + seed % 30) for seed in range(120)] * 4
+    placed = shard_documents(corpus(spark, enumerate(texts)), shards=6, slack=0.05).collect()
+    loads, groups = loads_of(placed, 6), defaultdict(Counter)
+    for row in placed:
+        groups[row.text_crc32][row.shard] += row["size"]
+    divided = [parts for parts in groups.values() if len(parts) > 1]
+    capacity = 1.05 * sum(loads) / 6
+    assert all(loads[shard] + parts.total() - size > capacity for parts in divided for shard, size in parts.items())
+    assert len(divided) <= 6 and max(loads) < 1.03 * capacity
+
+
+def test_a_text_larger_than_a_shard_is_not_cut(spark):
+    rows = [(0, prose(0, 50_000)), *((seed, prose(seed, 20)) for seed in range(1, 30))]
+    placed = shard_documents(corpus(spark, rows), shards=3).collect()
+    assert len(placed) == 30 and max(loads_of(placed, 3)) == len(rows[0][1]) + 1
+
+
 def test_swaps_untangle_a_graph_that_fills_every_shard(spark):
     order = random.Random(0).sample(range(600), 600)
     edges = [pair for first in range(0, 600, 4) for pair in combinations(order[first : first + 4], 2)]
