@@ -2,7 +2,7 @@
 
 A run stores the series with their bounds, keeps a table with one row per incident, and posts each incident
 once. An incident that goes on is extended, and one that late rows explain away is withdrawn. After any sequence
-of runs the tables equal those of the last run alone, yet a run counts only the new buckets and the days whose rows
+of runs the alerts equal those of the last run alone, yet a run counts only the new buckets and the days whose rows
 have changed, and judges only from the first of them on. Never let ``as_of`` lie in the future.
 """
 

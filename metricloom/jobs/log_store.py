@@ -47,9 +47,9 @@ class StoredLog:
         table, compacted = self.table, self.table.versions.tags()
         if not (days := [day for day in table.days() if table.part(day) not in compacted]):
             return []
-        rows = table.read(days)
+        stored, rows = table.file_sizes(days), table.read(days)
         deliveries, events = dict(rows.groupBy("day").count().collect()), _events_by_day(rows)
-        sizes = {day: sum(sizes) * events[day] // deliveries[day] for day, sizes in table.file_sizes(days).items()}
+        sizes = {day: sum(stored[day]) * events[day] // deliveries[day] for day in days}
         files = {day.isoformat(): max(size // file_bytes, 1) for day, size in sizes.items()}
 
         piece = F.pmod(F.xxhash64("event_id"), constant(files, "map<string, bigint>")[F.col("day").cast("string")])
@@ -62,7 +62,7 @@ class StoredLog:
         return days
 
     def describe(self) -> DataFrame:
-        """Per ``day``: its stored events, users and times, the run that compacted it, and its ``files`` and ``bytes``."""
+        """Per ``day``: its events, users and times, the run that compacted it, and its ``files`` and ``bytes``."""
         table, runs = self.table, self.table.versions.tags()
         sizes = table.file_sizes(table.days())
         files = ((day, runs.get(table.part(day)), len(sizes[day]), sum(sizes[day])) for day in sizes)

@@ -78,7 +78,7 @@ def absorb(rows: DataFrame, terms: Sequence[Column], products: np.ndarray, categ
 
 
 def _cells(rows: DataFrame, levels: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """The ``count`` of each combination of levels, with every category's column holding its level's ``row`` and ``n``."""
+    """The ``count`` of each combination of levels; a category's column holds its level's ``row`` and ``n``."""
     cells = materialize(rows.groupBy(*categories).count())
     for name in categories:
         own = levels.where(F.col("feature") == name).select("level", F.struct("row", "n")).toDF(name, "_level")

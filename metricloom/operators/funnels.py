@@ -43,13 +43,13 @@ def funnel_progress(events: DataFrame, steps: Mapping[str, str], within: timedel
         ranges = _usable_times(taken.groupBy("user_id", time_range.alias("_range")).agg(*times), names)
         users = ranges.groupBy("user_id").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in names))
 
-    progress = users.select("user_id", _way_through(names).alias("_way"))
+    progress = users.where(F.size(names[0]) > 0).select("user_id", _way_through(names).alias("_way"))
     reached = [F.col("_way")[number] for number in range(len(names))]
     if within is not None:
         # The times ascend, so the steps after one that came too late are too late as well.
         reached = [F.when(moment - reached[0] <= F.lit(within), moment) for moment in reached]
     columns = (moment.alias(name) for moment, name in zip(reached, names, strict=True))
-    return progress.select("user_id", *columns).dropna(subset=names[0])
+    return progress.select("user_id", *columns)
 
 
 def _way_through(steps: Sequence[str]) -> Column:

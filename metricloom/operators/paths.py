@@ -1,8 +1,8 @@
 """The ways that users take through the app within a session.
 
 A user's events are put in order within short slots of time, and only one row per slot meets the user's other slots.
-A session's path is spelled out only if another session has the same transitions, which a shared account's endless
-session does not.
+A session's path is spelled out only if another session's is exactly as long, which spares a shared account's
+endless session.
 """
 
 from datetime import datetime, timedelta
@@ -72,11 +72,11 @@ def rank_sequences(events: DataFrame, gap: timedelta) -> DataFrame:
     """
     steps = materialize(session_steps(events, gap))
     order = F.struct("slot", "place", "step")
-    outline = F.struct(F.count("*"), F.bit_xor(F.xxhash64("previous", "step"))).alias("outline")
-    sessions = materialize(steps.groupBy(*_SESSION).agg(F.max(order).step.alias("exit"), outline))
+    length = F.sum(F.length("step") + len(SEPARATOR)).alias("path_length")
+    sessions = materialize(steps.groupBy(*_SESSION).agg(F.max(order).step.alias("exit"), length))
 
-    shared = materialize(sessions.groupBy("outline").count().where("count > 1"))
-    alike = spread_join(sessions, shared, ["outline"], "left_semi").select(*_SESSION)
+    shared = materialize(sessions.groupBy("path_length").count().where("count > 1"))
+    alike = spread_join(sessions, shared, ["path_length"], "left_semi").select(*_SESSION)
     spelled = F.array_join(F.sort_array(F.collect_list(order)).step, SEPARATOR)
     yielded = {
         "path": spread_join(steps, alike, _SESSION, "left_semi").groupBy(*_SESSION).agg(spelled),

@@ -51,5 +51,6 @@ def test_later_activity_changes_no_score(spark, awkward_dir, output):
 @pytest.mark.parametrize(("earlier", "lowest", "highest"), [([], 0.5, 0.5), ([action(2, at("05-25"), 2)], 0.51, 0.99)])
 def test_there_is_a_score_with_nothing_or_only_one_outcome_to_learn_from(spark, output, earlier, lowest, highest):
     feed = raw_table(spark, "feed_actions", [action(1, at("06-10")), *earlier])
-    (row,) = score_churn_risk(feed, raw_table(spark, "messages"), raw_table(spark, "app_users"), AS_OF, output).collect()
+    others = raw_table(spark, "messages"), raw_table(spark, "app_users")
+    (row,) = score_churn_risk(feed, *others, AS_OF, output).collect()
     assert lowest <= row.churn_risk <= highest

@@ -48,7 +48,8 @@ def test_only_days_with_new_rows_are_rewritten_and_no_file_is_left_behind(spark,
     assert (log.compact(run=2), log.compact(run=3)) == ([MAY_2], [])
     (untouched,) = first & files_in(output)
     assert (untouched.parent.name, len(files_in(output))) == ("day=2024-05-01", 2)
-    assert_same_rows(log.describe().select("day", "events", "compacted_in_run").collect(), [(MAY_1, 1, 1), (MAY_2, 2, 2)])
+    days = log.describe().select("day", "events", "compacted_in_run")
+    assert_same_rows(days.collect(), [(MAY_1, 1, 1), (MAY_2, 2, 2)])
 
     # Deliberately corrupted: opening the other day would fail the read.
     (files_in(output) - first).pop().write_text("not parquet")

@@ -45,7 +45,8 @@ def test_equal_steps_merge_within_a_session_but_not_across_a_pause(spark, gap, e
     visit = {25: "a", 55: "a", 85: "b", 116: "a"}
     rows = [(user, at("05-01") + late * MINUTE, "feed", late, step) for user in (1, 2) for late, step in visit.items()]
     events = literal_table(spark, rows, "user_id int, ts timestamp_ntz, log string, event_id int, step string")
-    assert {f"{row.kind} {row.step_sequence}": row.sessions for row in rank_sequences(events, gap).collect()} == expected
+    found = rank_sequences(events, gap).collect()
+    assert {f"{row.kind} {row.step_sequence}": row.sessions for row in found} == expected
 
 
 def test_sessions_with_the_same_transitions_in_another_order_share_no_path(spark):
@@ -69,6 +70,7 @@ def test_daily_looks_keep_the_error_rate_and_find_a_real_effect(spark):
     moments = materialize(daily_moments(plan, materialize(users), facts, ["revenue"], date(2024, 6, 30)))
     looks = lift_bounds(moments, tuned_for=100).toPandas()
     true_lift = (looks.arm == "twice").astype(float)
-    ever = looks.assign(missed=(looks.lift_low > true_lift) | (looks.lift_high < true_lift), stopped=looks.stop_day.notna())
+    missed = (looks.lift_low > true_lift) | (looks.lift_high < true_lift)
+    ever = looks.assign(missed=missed, stopped=looks.stop_day.notna())
     shares = ever.groupby(["arm", "experiment"])[["missed", "stopped"]].any().groupby("arm").mean()
     assert 0 < shares.stopped["equal"] <= 0.05 and shares.stopped["twice"] == 1 and (shares.missed <= 0.05).all()
