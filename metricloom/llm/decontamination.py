@@ -27,7 +27,8 @@ def find_contamination(index: PositionalIndex, benchmark: DataFrame, window: int
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     terms = F.explode(F.transform(firsts, lambda first: F.slice("words", first, window))).alias("terms")
     windows = stored(items.select("item_id", terms).distinct(), "windows")
-    phrases = stored(windows.select("terms").distinct().withColumn("phrase", F.monotonically_increasing_id()), "phrases")
+    phrases = windows.select("terms").distinct()
+    phrases = stored(phrases.withColumn("phrase", F.monotonically_increasing_id()), "phrases")
     matches = index.find(phrases, slop)
 
     sources = stored(spread_join(windows, phrases, ["terms"]).drop("terms"), "window-items")

@@ -218,7 +218,7 @@ class _Passes:
         """Sum one partition's counts as they come, so that memory follows the number of its survivors."""
         sums = _COUNTS.empty_table()
         for batch in slices_by_size(parcels, "counts", _BYTES_AT_ONCE):
-            arrived = (pa.ipc.read_record_batch(pa.py_buffer(parcel), _COUNTS) for parcel in batch["counts"].to_pylist())
+            arrived = (pa.ipc.read_record_batch(pa.py_buffer(data), _COUNTS) for data in batch["counts"].to_pylist())
             phrases = pa.Table.from_batches([*sums.to_batches(), *arrived]).combine_chunks()
             sums = phrases.group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
             sums = sums.rename_columns({"count_sum": "count"}).select(_COUNTS.names)

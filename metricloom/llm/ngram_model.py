@@ -157,7 +157,7 @@ class _Shards:
     def add_up(
         self, discount: float, order: int, shard: int, parcels: Iterable[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        """Finish a shard's counts and save its trie. Pass on the crowded contexts, and the counts of the order below."""
+        """Finish a shard's counts and save its trie. Pass on crowded contexts and the counts of the order below."""
         counted = _merged(parcels, order)
         if order > 2:
             yield self._for_counting(count_ngrams(np.delete(counted[:-1], -2, axis=0)))

@@ -17,9 +17,20 @@ from pyspark.sql import functions as F
 from metricloom.llm.anchors import anchor_runs
 from metricloom.llm.batches import flat_bytes, groups_by_size, run_starts, slices_by_size
 from metricloom.llm.difference_cover import repeated_windows
-from metricloom.llm.frames import Store, grouped_by, let, scratch_tables, stored, text_or_empty, unpack_row
+from metricloom.llm.frames import (
+    Store,
+    grouped_by,
+    let,
+    scratch_tables,
+    stored,
+    text_or_empty,
+    unpack_row,
+    with_total_before,
+)
+from metricloom.llm.global_suffixes import suffix_ranks
 from metricloom.llm.shipping import ship_library
 from metricloom.operators.joins import spread_join
+from metricloom.operators.ranking import with_row_number
 
 _ANCHORS_PER_WIDTH = 4
 _TEXT_BYTES_AT_ONCE = 4 << 20
@@ -28,7 +39,9 @@ _SORTED_BYTES_AT_ONCE = 1 << 17
 _CROWD_CLASS = 8.0
 
 
-def remove_repeated_passages(documents: DataFrame, width: int = 200, partition_bytes: int = 1 << 20) -> DataFrame:
+def remove_repeated_passages(
+    documents: DataFrame, width: int = 200, partition_bytes: int | None = 1 << 20
+) -> DataFrame:
     """Add ``removed_spans`` and ``kept_bytes``, what is left of the UTF-8 bytes of ``text`` without them.
 
     A byte goes if it lies in a string of ``width`` bytes that also starts anywhere else in the input, in the
@@ -36,16 +49,20 @@ def remove_repeated_passages(documents: DataFrame, width: int = 200, partition_b
     unless they are shorter than ``width``. The spans are the maximal removed runs ``[start, end)`` in
     ascending order. They can cut a character, which is why the rest is binary. A null text is empty, and
     input columns of the two names are replaced. ``partition_bytes`` is about how much text one suffix array
-    may cover; it does not change the result.
+    may cover; it does not change the result. With None, Spark sorts all suffixes into a single array, which is
+    far more work. An empty table stays empty, and a task holds no more than a few times the longest text.
     """
-    if not 0 < width <= partition_bytes:
+    if not 0 < width <= (width if partition_bytes is None else partition_bytes):
         raise ValueError("the width must be positive and fit in a partition")
     ship_library(documents.sparkSession)
     body = text_or_empty().cast("binary")
     with scratch_tables(documents.sparkSession) as store:
         anchor = max(width // _ANCHORS_PER_WIDTH, 1)
         bodies = documents.select(body.alias("body"))
-        found = stored(_spans_by_text(bodies, width, anchor, partition_bytes, store), "repeats")
+        if partition_bytes is None:
+            found = stored(_spans_by_one_array(bodies, width, store), "repeats")
+        else:
+            found = stored(_spans_by_text(bodies, width, anchor, partition_bytes, store), "repeats")
     rows = spread_join(documents.select(_digest(body), F.struct("*").alias("row")), found, ["digest"], "left")
     spans = F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))
     rest = _without(text_or_empty("row.text").cast("binary"), spans)
@@ -58,16 +75,12 @@ def _digest(body: str | Column) -> Column:
 
 def _spans_by_text(bodies: DataFrame, width: int, anchor: int, partition_bytes: int, store: Store) -> DataFrame:
     """The ``digest`` and the merged ``spans`` of repeated bytes of each distinct ``body`` that has any."""
-    distinct = bodies.where(F.length("body") >= width).groupBy("body").agg(F.count("*").alias("copies"))
-    described = {"text": F.monotonically_increasing_id(), "size": F.length("body"), "digest": _digest("body")}
-    texts = store(distinct.withColumns(described))
+    texts, spans = _distinct_texts(bodies, width, store)
     runs = store(_partitioned(store(_runs(texts, width, anchor)), width, partition_bytes))
     roomy, crowded = runs.where(F.isnotnull("partition")), runs.where(F.isnull("partition"))
     stretches = _merged(roomy, ["text", "partition"])
     pieces = store(_cut(texts, stretches.unionByName(crowded), width))
 
-    # One copy of a text was enough to take part, but every string in it also starts in the others.
-    spans = texts.where("copies > 1").select("text", F.lit(0).alias("start"), F.col("size").alias("end"))
     spans = spans.unionByName(_sort_and_compare(pieces.where(F.isnotnull("partition")), width))
     overflow = pieces.where(F.isnull("partition"))
     if anchor == width:
@@ -78,7 +91,33 @@ def _spans_by_text(bodies: DataFrame, width: int, anchor: int, partition_bytes:
         placed = spread_join(overflow.select("text", "offset", _digest("body")), inner, ["digest"])
         shifted = placed.select("text", "offset", F.inline("spans"))
         spans = spans.unionByName(shifted.selectExpr("text", "offset + start AS start", "offset + end AS end"))
+    return _listed(spans, texts)
+
+
+def _spans_by_one_array(bodies: DataFrame, width: int, store: Store) -> DataFrame:
+    """Like ``_spans_by_text``, from the neighbours in the suffix array of all texts end to end."""
+    texts, spans = _distinct_texts(bodies, width, store)
+    placed = store(with_total_before(texts, "offset", F.col("size"), "text"))
+    prefixes = F.expr(f"transform(sequence(1, size), start -> substring(body, start, {width}))")
+    suffixes = placed.select("text", "offset", F.posexplode(prefixes).alias("start", "prefix"))
+    suffixes = suffixes.withColumn("position", F.col("offset") + F.col("start"))
+    symbols = store(suffixes.selectExpr("position", "bigint(conv(hex(substring(prefix, 1, 1)), 16, 10)) + 1 AS value"))
+    ranked = suffixes.where(F.length("prefix") == width).join(suffix_ranks(symbols, symbols.count(), store), "position")
+    ordered = store(with_row_number(store(ranked), "place", ["value"]))
+    neighbours = ordered.select("prefix", F.explode(F.expr("array(place - 1, place + 1)")).alias("place"))
+    repeats = ordered.join(neighbours, ["place", "prefix"], "left_semi")
+    return _listed(spans.unionByName(repeats.selectExpr("text", "start", f"start + {width} AS end")), texts)
+
+
+def _distinct_texts(bodies: DataFrame, width: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Each distinct body that is long enough as a numbered ``text``, and the whole span of those that have copies."""
+    distinct = bodies.where(F.length("body") >= width).groupBy("body").agg(F.count("*").alias("copies"))
+    described = {"text": F.monotonically_increasing_id(), "size": F.length("body"), "digest": _digest("body")}
+    texts = store(distinct.withColumns(described))
+    return texts, texts.where("copies > 1").select("text", F.lit(0).alias("start"), F.col("size").alias("end"))
+
 
+def _listed(spans: DataFrame, texts: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
     listed = _merged(spans, ["text"]).groupBy("text").agg(in_order.alias("spans"))
     return listed.join(texts.select("text", "digest"), "text").drop("text")
@@ -156,7 +195,8 @@ def _count_prefixes(pieces: DataFrame, width: int, store: Store) -> DataFrame:
     prefix = _bytes_between(F.col("body"), F.col("start"), F.col("start") + width).alias("prefix")
     prefixes = starts.select("text", prefix, F.expr("offset + start AS start"))
     repeated = store(prefixes.groupBy("prefix").count().where("count > 1"))
-    return spread_join(prefixes, repeated, ["prefix"], "left_semi").selectExpr("text", "start", f"start + {width} AS end")
+    found = spread_join(prefixes, repeated, ["prefix"], "left_semi")
+    return found.selectExpr("text", "start", f"start + {width} AS end")
 
 
 def _repeats_among(pieces: pa.RecordBatch, width: int) -> pa.RecordBatch:

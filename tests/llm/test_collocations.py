@@ -21,8 +21,8 @@ def sayings(seed: int, parts: int) -> str:
     """Made-up text of set phrases, rare words and every kind of separator."""
     draw = random.Random(seed)
     known = ["New York", "new york stock exchange", "ad hoc", "ho ho ho", "É é\xa0É", "a b c d e f g", "new", "🙂 ﬁn"]
-    texts = (draw.choice([*known, prose(draw.random(), 3)]) + draw.choice("     \t.,;:!?\n\x0b\r") for _ in range(parts))
-    return "".join(texts)
+    separators = "     \t.,;:!?\n\x0b\r"
+    return "".join(draw.choice([*known, prose(draw.random(), 3)]) + draw.choice(separators) for _ in range(parts))
 
 
 ROWS = with_odd_rows(

@@ -120,7 +120,9 @@ def test_a_number_word_after_a_phone_number_is_not_part_of_it():
     assert find_spans("+1 202 555 0143 one day") == [("phone", 0, 15, False)]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "a.", "+1", "one ", "(", " at a", "a dot ", "a@", " ", "a.b at ", "a.a@"])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1.", "a.", "+1", "one ", "(", " at a", "a dot ", "a@", " ", "a.b at ", "a.a@"]
+)
 def test_long_runs_take_linear_time(unit):
     text = unit * 100_000 + ", ann@example.com"
     assert find_spans(text)[-1] == ("email", len(text) - 15, len(text), False)

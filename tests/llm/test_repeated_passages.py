@@ -11,7 +11,10 @@ import pytest
 from metricloom.llm.anchors import anchor_runs
 from metricloom.llm.batches import flat_bytes
 from metricloom.llm.difference_cover import suffix_array
+from metricloom.llm.frames import scratch_tables
+from metricloom.llm.global_suffixes import suffix_ranks
 from metricloom.llm.repeated_passages import remove_repeated_passages
+from metricloom.runtime import literal_table
 from tests.llm.corpora import CLASHING, corpus, prose, with_clashing_columns, with_odd_rows
 
 
@@ -64,3 +67,19 @@ def test_removal_equals_brute_force(spark, width, partition_bytes):
         expected = cleaned_by_hand((row.text or "").encode(), seen, width)
         assert (list(map(tuple, row.removed_spans)), row.kept_bytes) == expected
         assert all(row[name] == name for name in CLASHING)
+
+
+def test_spark_ranks_suffixes_as_sorting_them_does(spark):
+    text = b"mississippi, miss ssssss i"
+    with scratch_tables(spark) as store:
+        symbols = literal_table(spark, enumerate(text), "position long, value long")
+        order = [row.position for row in suffix_ranks(symbols, len(text), store).orderBy("value").collect()]
+    assert order == sorted(range(len(text)), key=lambda start: text[start:])
+
+
+def test_one_suffix_array_of_all_texts_removes_the_same(spark):
+    rows = list(enumerate([prose(0, 40), prose(1, 40), "ééé", "copied", "copied", "cop", "ied", "", None]))
+    seen = Counter(window for _, text in rows for window in windows_of((text or "").encode(), 4))
+    for row in remove_repeated_passages(corpus(spark, rows), 4, partition_bytes=None).collect():
+        expected = cleaned_by_hand((row.text or "").encode(), seen, 4)
+        assert (list(map(tuple, row.removed_spans)), row.kept_bytes) == expected
