@@ -31,8 +31,9 @@ _SHARE_WORTH_FOLDING = 0.25
 # A lookup opens every file of an increment, so more than this is not left unsorted.
 _MAX_UNINDEXED_BYTES = 1 << 20
 _INDEX_FILE = "_key_ranges.json"
-# Small pages that need no dictionary let a reader fetch little more than the keys it wants.
-_LOOKUP_LAYOUT = {"parquet.page.row.count.limit": 1024, "parquet.enable.dictionary": False}
+# Small pages that need no dictionary let a reader fetch little more than the keys it wants. At this size, a
+# page costs about as much as its file's index of pages.
+_LOOKUP_LAYOUT = {"parquet.page.row.count.limit": 3000, "parquet.enable.dictionary": False}
 
 
 class _Layer(NamedTuple):

@@ -12,14 +12,19 @@ from metricloom.operators.anomalies import SeasonalBand, SigmaBand
 from tests.building import action, at, raw_table
 from tests.comparing import assert_same_rows
 
-START = at("05-01")
+START, BURST = at("05-01"), at("05-14 07:00")
 
 
 def traffic(seed: int) -> list[tuple]:
     """Three weeks of made-up views by six users, of whom the first has one burst."""
     draw = random.Random(seed)
     steady = [action(number, START + draw.random() * 21 * DAY, draw.randint(1, 6)) for number in range(600)]
-    return steady + [action(number, at("05-14 07:00"), 1) for number in range(600, 660)]
+    return steady + [action(number, BURST, 1) for number in range(600, 660)]
+
+
+def slices_with_the_burst(alerts: list) -> set[str]:
+    during = (row for row in alerts if row.run_start <= BURST < row.run_end)
+    return {row.dimension_value for row in during if (row.metric, row.direction) == ("views", "up")}
 
 
 def files_of(output: str) -> set[Path]:
@@ -40,14 +45,14 @@ def test_sliced_alerts_follow_profiles_that_come_change_and_go(spark, tmp_path,
 
     rows = traffic(0)
     first, _ = run(output, rows, {2: "iOS", 3: "Android", 4: "Android"}, "05-18")
-    assert any(row.dimension_value == "unknown" and row.value >= 60 for row in first)
+    assert "unknown" in slices_with_the_burst(first)
 
     rows += [action(number, at("05-16 01:00"), 2) for number in range(700, 740)]
     last = rows, {1: "iOS", 2: "Android", 4: "Android"}, "05-21 13:00"
     stepwise, alone = run(output, *last), run(str(tmp_path / "alone"), *last)
-    assert any(row.dimension_value == "iOS" and row.value >= 60 for row in stepwise[0])
     for found, expected in zip(stepwise, alone, strict=True):
         assert_same_rows(found, expected)
+    assert "iOS" in slices_with_the_burst(stepwise[0])
 
     before = files_of(output)
     run(output, rows, last[1] | {99: "idle signup"}, last[2])

@@ -178,7 +178,11 @@ def test_a_small_batch_shuffles_little_however_large_the_history(spark, settings
 
 
 @pytest.mark.parametrize("kind", [LiveFunnel, ExperimentMonitor])
-def test_scattered_users_cost_about_the_same_in_a_history_ten_times_as_large(spark, tmp_path, kind):
+def test_scattered_users_cost_about_the_same_in_a_history_ten_times_as_large(spark, settings, tmp_path, kind):
+    # Count all bytes that are asked for, which vectored reads hide, without the local file system's read-ahead.
+    settings({"parquet.hadoop.vectored.io.enabled": "false"})
+    settings({"fs.file.impl.disable.cache": "true", "io.file.buffer.size": "512"})
+
     def batch(users: range, first_id: int):
         ts = "TIMESTAMP_NTZ '2024-05-01' + pmod(xxhash64(id), 86400) * INTERVAL 1 SECOND"
         rows = spark.range(users.start, users.stop, users.step).selectExpr("id AS user_id", f"{ts} AS ts")
