@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from metricloom.llm.anchors import anchor_runs
 from metricloom.llm.batches import flat_bytes, groups_by_size, run_starts, slices_by_size
+from metricloom.llm.crowded_windows import crowded_repeats
 from metricloom.llm.difference_cover import repeated_windows
 from metricloom.llm.frames import (
     Store,
@@ -78,13 +79,16 @@ def _spans_by_text(bodies: DataFrame, width: int, anchor: int, partition_bytes:
     texts, spans = _distinct_texts(bodies, width, store)
     runs = store(_partitioned(store(_runs(texts, width, anchor)), width, partition_bytes))
     roomy, crowded = runs.where(F.isnotnull("partition")), runs.where(F.isnull("partition"))
-    stretches = _merged(roomy, ["text", "partition"])
-    pieces = store(_cut(texts, stretches.unionByName(crowded), width))
+    if anchor == width:
+        stretches = _merged(runs, ["text", "partition"])
+    else:
+        stretches = _merged(roomy, ["text", "partition"]).unionByName(crowded)
+    pieces = store(_cut(texts, stretches, width))
 
     spans = spans.unionByName(_sort_and_compare(pieces.where(F.isnotnull("partition")), width))
     overflow = pieces.where(F.isnull("partition"))
     if anchor == width:
-        spans = spans.unionByName(_count_prefixes(overflow, width, store))
+        spans = spans.unionByName(crowded_repeats(overflow, width))
     elif not crowded.isEmpty():
         # Too many suffixes share these anchors. Their pieces are mostly equal, and whole prefixes split the rest.
         inner = store(_spans_by_text(overflow, width, width, partition_bytes, store))
@@ -189,16 +193,6 @@ def _sort_and_compare(pieces: DataFrame, width: int) -> DataFrame:
     return grouped_by(pieces, "partition").mapInArrow(compare, "text long, start long, end long")
 
 
-def _count_prefixes(pieces: DataFrame, width: int, store: Store) -> DataFrame:
-    """The repeats among suffixes that crowd one fingerprint of their whole prefix, decided by the prefixes' bytes."""
-    starts = pieces.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("body") - width)))
-    prefix = _bytes_between(F.col("body"), F.col("start"), F.col("start") + width).alias("prefix")
-    prefixes = starts.select("text", prefix, F.expr("offset + start AS start"))
-    repeated = store(prefixes.groupBy("prefix").count().where("count > 1"))
-    found = spread_join(prefixes, repeated, ["prefix"], "left_semi")
-    return found.selectExpr("text", "start", f"start + {width} AS end")
-
-
 def _repeats_among(pieces: pa.RecordBatch, width: int) -> pa.RecordBatch:
     data, borders = flat_bytes(pieces["body"])
     starts = repeated_windows(data, borders, width)

@@ -10,6 +10,7 @@ import pytest
 
 from metricloom.llm.anchors import anchor_runs
 from metricloom.llm.batches import flat_bytes
+from metricloom.llm.crowded_windows import crowded_repeats
 from metricloom.llm.difference_cover import suffix_array
 from metricloom.llm.frames import scratch_tables
 from metricloom.llm.global_suffixes import suffix_ranks
@@ -69,6 +70,23 @@ def test_removal_equals_brute_force(spark, width, partition_bytes):
         assert all(row[name] == name for name in CLASHING)
 
 
+def test_a_window_that_stands_alone_in_a_crowd_is_no_repeat(spark):
+    draw, width = random.Random(1), 9
+    pieces = [(text, offset, bytes(draw.choices(b"01", k=30))) for text in range(20) for offset in (0, 22, 100)]
+    pieces += [(20, 5, b"all alone"), (21, 0, b"z" * 50), (22, 0, b"y" + b"z" * 9 + b"y")]
+    seen = Counter(window for _, _, body in pieces for window in windows_of(body, width))
+    expected = [
+        (text, start)
+        for text, offset, body in pieces
+        for start, window in enumerate(windows_of(body, width), offset)
+        if seen[window] > 1
+    ]
+    table = literal_table(spark, pieces, "text long, offset long, body binary").repartition(5)
+    spans = crowded_repeats(table, width).collect()
+    assert sorted((text, start) for text, first, end in spans for start in range(first, end - width + 1)) == expected
+    assert sum(copies == 1 for copies in seen.values()) > 50
+
+
 def test_spark_ranks_suffixes_as_sorting_them_does(spark):
     text = b"mississippi, miss ssssss i"
     with scratch_tables(spark) as store:
