@@ -194,9 +194,9 @@ def refresh_dashboard(spark: SparkSession, data: str, output: str) -> None:
 
 @_command
 def refresh_daily_page(spark: SparkSession, data: str, since: datetime, until: datetime, output: str) -> None:
-    """Update the daily audience and engagement by age band with the rows received in a span."""
+    """Update the daily audience and engagement by age band with a span's arrivals and any corrected rows."""
     tables = *_logs(spark, data, output), read_table(spark, data, "app_users")
-    dashboards.refresh_daily_page(*tables, output, since, until)
+    dashboards.refresh_daily_page(*tables, output, since, until, revise=True)
 
 
 @_command

@@ -4,7 +4,6 @@ A page's periods are replaced in one commit, and a refresh counts as done only a
 previous figures if it fails, and the next one does its work again.
 """
 
-import uuid
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -12,15 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metricloom.functions.periods import MICROSECOND, Moment, day_of, days_around, is_one_of, monday_of
+from metricloom.functions.periods import MICROSECOND, Moment, days_around, is_one_of, monday_of
+from metricloom.jobs.first_days import FirstDays, sightings
 from metricloom.operators.activity import CUBE_COUNTS, activity_log, kpi_cube, user_periods
 from metricloom.operators.audience import daily_audience
-from metricloom.operators.joins import IdSet
 from metricloom.operators.users import profiles_of
-from metricloom.runtime import materialize
 from metricloom.sources.changes import InputChanges
 from metricloom.sources.files import period_filter
-from metricloom.sources.keyed_table import KeyedTable
 from metricloom.sources.logs import EventLog, Log, activity_logs
 from metricloom.sources.schemas import check_table
 from metricloom.sources.tables import DailyTable, distinct_days
@@ -60,53 +57,52 @@ def refresh_dashboard(
 
 
 def refresh_daily_page(
-    feed: Log, messages: Log, users: DataFrame, output: str, since: Moment | None = None, until: Moment | None = None
+    feed: Log,
+    messages: Log,
+    users: DataFrame,
+    output: str,
+    since: Moment | None = None,
+    until: Moment | None = None,
+    revise: bool = False,
 ) -> DataFrame:
     """Bring ``daily_page``, the ``daily_audience`` by age band, up to date with the rows received in a span.
 
     Spans must follow each other without gaps, and may be repeated. A new row changes its own day, the six
     after it, and the day on which its user had seemed to be new; ``first_days`` remembers those for all users.
-    A user whose age band has changed is moved on all their earlier days too.
+    A user whose age band has changed is moved on all their earlier days too, which are sought from their first on.
+
+    With ``revise``, the page also follows rows of earlier spans that were corrected, erased or delivered since.
+    They are found by each day's fingerprint, which an ``IndexedLog`` has at hand and any other log takes a scan for.
     """
     spark, logs = users.sparkSession, activity_logs(feed, messages)
     profiles = profiles_of(check_table(users, "app_users"), ["age_band"])
-    changes = InputChanges(spark, f"{output}/daily_page", [], profiles, profiles.columns)
+    changes = InputChanges(spark, f"{output}/daily_page", logs if revise else [], profiles, profiles.columns)
     table = DailyTable(spark, f"{output}/daily_page", StructType.fromDDL(_DAILY_PAGE_SCHEMA), summary=True)
-    first_days = KeyedTable(spark, f"{output}/first_days", "user_id bigint, day date", ["user_id"], indexed=True)
 
-    counted_until = datetime.fromisoformat(changes.progress) if changes.progress else datetime.min
-    arrived = _arrivals(logs, since, until)
+    known_until = datetime.fromisoformat(changes.progress) if changes.progress else datetime.min
+    arrived = sightings(*(log.between(since, until, "received_at") for log in logs))
     last_arrival, touched = arrived.agg(F.max("received_at"), F.collect_set("day")).first()
-    if touched and last_arrival >= counted_until:
-        known_until, newcomers = last_arrival + MICROSECOND, _earlier_first_days(arrived, first_days)
-        days = days_around(touched, range(7)).union(distinct_days(newcomers.dropna(), "former_day"))
+    if touched and last_arrival >= known_until:
+        known_until = last_arrival + MICROSECOND
     else:
-        known_until, newcomers, days = counted_until, None, set()
+        arrived, touched = arrived.limit(0), []
+
+    first_days = FirstDays(f"{output}/first_days", logs, known_until)
+    days = days_around(changes.altered_days.union(touched), range(7)) | changes.days
+    moves = first_days.moves(arrived, changes.days) if days else None
+    if moves is not None:
+        days.update(distinct_days(moves.select(F.explode(F.array("day", "former_day")).alias("day")).dropna()))
     if changes.users:
-        days |= days_around(distinct_days(changes.users.pick(_arrivals(logs, None, counted_until))), range(7))
-    days |= changes.days
+        days |= days_around(distinct_days(first_days.history(changes.users)), range(7))
 
     with changes.rewriting(days, known_until.isoformat()):
-        if newcomers is not None:
-            first_days.upsert(f"run-{uuid.uuid4().hex}", newcomers)
+        if moves is not None:
+            first_days.apply(moves)
         if days:
             table.replace_days(_daily_page(logs, known_until, first_days.read(), profiles, days), days)
     return table.read()
 
 
-def _arrivals(logs: Sequence[EventLog], since: Moment | None, until: Moment | None) -> DataFrame:
-    feed, messages = (log.between(since, until, "received_at") for log in logs)
-    times = day_of("ts").alias("day"), "received_at"
-    return feed.select("user_id", *times).union(messages.select("sender_id", *times))
-
-
-def _earlier_first_days(arrived: DataFrame, first_days: KeyedTable) -> DataFrame:
-    """The users whom the arrivals show active before their ``former_day``, if they had one, with that ``day``."""
-    earliest = materialize(arrived.dropna(subset="user_id").groupBy("user_id").agg(F.min("day").alias("day")))
-    former = first_days.look_up(IdSet(earliest, "user_id")).withColumnRenamed("day", "former_day")
-    return materialize(earliest.join(former, "user_id", "left").where("former_day IS NULL OR day < former_day"))
-
-
 def _daily_page(
     logs: Sequence[EventLog], known_until: datetime, first_days: DataFrame, profiles: DataFrame, days: set[date]
 ) -> DataFrame:

@@ -27,10 +27,10 @@ _PROFILES = "profiles"
 class InputChanges:
     """How ``logs``, ``profiles`` and ``settings`` differ from those that the table at ``path`` was computed from.
 
-    ``days`` are the dates on which a log gained, lost or changed a row, and those that a stopped run had begun to
-    rewrite. ``users`` are those whose profile came, went or changed in one of the given columns, or None if there
-    are none. If the job has never finished under these settings, ``everything`` is true: all days are then named,
-    and no users. ``progress`` is what the last finished run noted.
+    ``altered_days`` are the dates on which a log gained, lost or changed a row, and ``days`` adds those that a
+    stopped run had begun to rewrite. ``users`` are those whose profile came, went or changed in one of the given
+    columns, or None if there are none. If the job has never finished under these settings, ``everything`` is true:
+    all days are then named, and no users. ``progress`` is what the last finished run noted.
 
     The state lies beside the table, in ``<path>_inputs`` and ``<path>_profiles``.
     """
@@ -47,8 +47,8 @@ class InputChanges:
 
         before, now = self._state.get("fingerprints", {}), self._fingerprints
         differing = {name for name in before | now if self.everything or before.get(name) != now.get(name)}
-        days = [name.partition(" ")[2] for name in differing - {_PROFILES}] + self._state.get("unfinished", [])
-        self.days = set(map(date.fromisoformat, days))
+        self.altered_days = {date.fromisoformat(name.partition(" ")[2]) for name in differing - {_PROFILES}}
+        self.days = self.altered_days.union(map(date.fromisoformat, self._state.get("unfinished", [])))
         self._moves = self._compare_profiles() if _PROFILES in differing and not self.everything else None
         self.users = None if self._moves is None else IdSet(self._moves, "user_id")
 

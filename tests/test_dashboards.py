@@ -1,5 +1,6 @@
 """The dashboard's pages: what a refresh rewrites, and what a failed one leaves."""
 
+import random
 from datetime import date
 from pathlib import Path
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from metricloom.jobs.dashboards import refresh_daily_page, refresh_dashboard
 from metricloom.sources.keyed_table import KeyedTable
+from metricloom.sources.logs import EventLog
+from metricloom.sources.tables import DailyTable
 from tests.building import action, at, raw_table
 from tests.comparing import assert_same_rows
 
@@ -117,3 +120,68 @@ def test_a_late_row_corrects_the_days_that_depend_on_it_and_no_others(spark, out
     assert periods_of(before & after) == {"05-15"}
     refresh_daily_page(feed, *others, output, until=june)
     assert files_of(output, "daily_page") == after
+
+
+def revised_audience(spark, visits: list[tuple], output: str) -> dict:
+    """Each day's audience on a page that is revised to one view per ``(day in May, user)``, all received in June."""
+    rows = [action(day * 100 + (user or 0), at(f"05-{day:02}"), user, received_at=at("06-01")) for day, user in visits]
+    page = refresh_daily_page(*tables(spark, rows), output, revise=True)
+    return {row.day.day: row[2:6] for row in page.where("age_band = 'all'").collect()}
+
+
+def audience_by_hand(visits: list[tuple]) -> dict:
+    def users(first: int, last: int) -> set[int]:
+        return {user for day, user in visits if first <= day <= last and user}
+
+    def figures(day: int) -> tuple:
+        active = users(day, day)
+        groups = active, active - users(1, day - 1), active & users(day - 1, day - 1), users(day - 6, day)
+        return tuple(map(len, groups))
+
+    return {day: figures(day) for day, _ in visits}
+
+
+def test_an_erased_first_visit_makes_its_user_new_on_the_next_one(spark, output):
+    visits = [(1, 1), (2, 2), (12, 2), (20, 1), (28, 3)]
+    revised_audience(spark, visits, output)
+    before = files_of(output, "daily_page")
+    assert revised_audience(spark, visits[1:], output) == audience_by_hand(visits[1:])
+    after = files_of(output, "daily_page")
+    assert periods_of(before & after) == {"05-12", "05-28"}
+    revised_audience(spark, visits[1:], output)
+    assert files_of(output, "daily_page") == after
+    assert revised_audience(spark, [], output) == {}
+
+
+def test_a_revised_page_equals_brute_force_after_random_corrections(spark, output):
+    draw, visits = random.Random(0), []
+    for _ in range(3):
+        added = [(draw.randint(1, 31), draw.choice([None, *range(1, 10)])) for _ in range(12)]
+        visits = [*draw.sample(visits, len(visits) // 2), *added]
+        assert revised_audience(spark, visits, output) == audience_by_hand(visits)
+
+
+def test_a_revision_that_stopped_after_moving_first_days_is_undone_if_its_inputs_are(spark, output, monkeypatch):
+    visits = [(1, 1), (20, 1), (25, 2)]
+    revised_audience(spark, visits, output)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(DailyTable, "replace_days", lambda *_: 1 / 0)
+        revised_audience(spark, [(10, 2), (10, 3), *visits[1:]], output)
+    assert revised_audience(spark, visits, output) == audience_by_hand(visits)
+
+
+def test_the_days_of_a_changed_user_are_sought_from_their_first_day_on(spark, output, monkeypatch):
+    *logs, _ = tables(spark, [action(1, at("05-03"), 1), action(2, at("05-20"), 2)])
+    refresh_daily_page(*logs, profiles(spark), output)
+    between, starts, june = EventLog.between, set(), date(2024, 6, 1)
+
+    def noting_the_start(log, start, *others):
+        starts.add(start)
+        return between(log, start, *others)
+
+    monkeypatch.setattr(EventLog, "between", noting_the_start)
+    refresh_daily_page(*logs, profiles(spark, user_9=(20, None)), output, since=june)
+    assert starts == {june}
+    page = refresh_daily_page(*logs, profiles(spark, user_2=(20, None)), output, since=june)
+    assert starts == {june, date(2024, 5, 20)}
+    assert [row.day.day for row in page.where("age_band = '18-24'").collect()] == [20]
