@@ -4,6 +4,7 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,14 @@ def words_of(text: str | None, lower: bool = False) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text.encode().lower().decode() if lower else text)
 
 
+def chained_hash(*values: bytes | None) -> int:
+    """Spark's ``xxhash64`` of encoded values, unsigned: each hash seeds the next, and nulls are skipped."""
+    state = 42
+    for value in values:
+        state = state if value is None else xxhash.xxh64_intdigest(value, state)
+    return state
+
+
 def corpus(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 3) -> DataFrame:
     """Documents from ``(doc_id, text)``, optionally followed by a language and a source."""
     padded = ((*row, *("en", "web")[len(row) - 2 :]) for row in rows)

@@ -1,6 +1,7 @@
 """Poisson replication against the distribution and the target weights."""
 
 import math
+import struct
 from collections import Counter
 
 import numpy as np
@@ -9,13 +10,39 @@ from pyspark.sql import functions as F
 
 from metricloom.llm.mixing import repetition_rates, replicate
 from metricloom.runtime import literal_table
-from tests.llm.corpora import CLASHING, corpus, runs_python, with_clashing_columns, with_odd_rows
+from tests.llm.corpora import CLASHING, chained_hash, corpus, prose, runs_python, with_clashing_columns, with_odd_rows
 
 
 def rates_of(spark, rates: dict):
     return literal_table(spark, rates.items(), "source string, rate double")
 
 
+def mixed_by_hand(rows: list[tuple], rate: float, seed: int) -> list[tuple]:
+    def uniform(*values: bytes | None) -> float:
+        return (chained_hash(*values) >> 11) / 2**53
+
+    keyed, earlier = [], Counter()
+    for doc_id, text in rows:
+        identity = None if doc_id is None else struct.pack("<q", doc_id), None if text is None else text.encode()
+        draw = uniform(struct.pack("<i", seed), *identity)
+        if earlier[identity]:
+            draw = uniform(struct.pack("<q", earlier[identity]), struct.pack("<d", draw))
+        earlier[identity] += 1
+        copy = 0
+        while sum(math.exp(-rate) * rate**count / math.factorial(count) for count in range(copy + 1)) <= draw:
+            keyed.append((uniform(struct.pack("<d", draw), struct.pack("<q", copy)), (doc_id, text, copy)))
+            copy += 1
+    return [row for _, row in sorted(keyed)]
+
+
+def test_copies_and_their_order_equal_brute_force_also_for_very_long_texts(spark):
+    # These share an id and differ only in their last character, which must still reach the draw.
+    long_texts = [(500, f"{prose(0, 200_000)} {ending}") for ending in range(3)]
+    rows = with_odd_rows([*((doc_id, prose(doc_id, 5)) for doc_id in range(200)), *long_texts])
+    mixed = replicate(corpus(spark, rows), rates_of(spark, {"web": 1.7}), seed=3)
+    assert list(map(tuple, mixed.select("doc_id", "text", "copy").collect())) == mixed_by_hand(rows, 1.7, 3)
+
+
 def test_rates_by_hand(spark):
     documents = corpus(spark, [(1, "x" * 90, "en", "big"), (2, "x" * 10, "en", None), (3, None, "en", "blank")])
 

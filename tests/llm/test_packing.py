@@ -28,6 +28,40 @@ def test_ids_are_those_of_the_tokenizers_library(name):
     assert [ids.tolist() for ids in encoded] == [encoding.ids for encoding in expected]
 
 
+def placed_by_hand(sizes: list[int], capacity: int, cost: AttentionCost) -> list[list[int]]:
+    """Look at every waiting piece and every sequence in each step."""
+    waiting = [
+        (min(capacity, size - start), document, start)
+        for document, size in enumerate(sizes)
+        for start in range(0, size, capacity)
+    ]
+    sequences = range(-(-sum(sizes) // capacity))
+    used, spent, placed = Counter(), Counter(), []
+    while waiting:
+        waiting.sort(key=lambda piece: (-piece[0], *piece[1:]))
+        length, document, start = waiting.pop(0)
+        if with_room := [sequence for sequence in sequences if used[sequence] + length <= capacity]:
+            chosen = min(with_room, key=spent.__getitem__)
+        else:
+            chosen = min(sequences, key=lambda sequence: (used[sequence], spent[sequence]))
+            room = capacity - used[chosen]
+            waiting.append((length - room, document, start + room))
+            length = room
+        placed.append([chosen, used[chosen], document, start, length])
+        used[chosen] += length
+        spent[chosen] += cost.of(length)
+    return sorted(placed)
+
+
+@pytest.mark.parametrize("cost", [AttentionCost(), AttentionCost(linear=0, quadratic=1), AttentionCost(quadratic=0)])
+def test_placement_equals_brute_force(cost):
+    draw = random.Random(0)
+    for _ in range(200):
+        capacity = draw.randint(1, 40)
+        sizes = [draw.randint(1, capacity * draw.choice([1, 1, 4])) for _ in range(draw.randrange(25))]
+        assert assign_pieces(np.array(sizes, int), capacity, cost).tolist() == placed_by_hand(sizes, capacity, cost)
+
+
 def test_a_piece_goes_to_the_cheapest_sequence_with_room_not_to_the_emptiest():
     # After 6 | 4 and 3, the second sequence has more tokens but costs 25 against 36.
     pieces = assign_pieces(np.array([3, 6, 2, 4]), 10, AttentionCost(linear=0, quadratic=1))

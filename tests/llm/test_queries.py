@@ -113,6 +113,24 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     assert Counter(decoded) == Counter(row.text for row in mixed)
 
 
+def test_every_stage_reads_very_long_texts_to_their_end(spark, tmp_path):
+    # The address is made up for the test.
+    opening = prose(0, 40_000)
+    private, repetitive = f"{opening} ann@example.com", f"{opening} {opening}"
+    near_copy, diverging = f"{opening} appendix", f"{opening} {prose(1, 40_000)}"
+    folder = write_folder(spark, tmp_path, enumerate([private, repetitive, near_copy, diverging]))
+    tables = [queries.read_corpus_table(spark, folder)]
+    for _, stage in corpus_pipeline.STAGES:
+        tables.append(stored(stage(spark, tables[-1], folder), "stage"))
+    good, unique, masked, mixed, pieces = (table.collect() for table in tables[1:])
+
+    assert {row.doc_id for row in good} == {0, 2, 3} and {row.doc_id for row in unique} == {0, 3}
+    assert {row.text for row in masked} == {f"{opening} [EMAIL]", diverging}
+    assert mixed and set(mixed) <= set(masked)
+    encoded = Tokenizer.from_file(tokenizer_file()).encode_batch([row.text for row in mixed], add_special_tokens=False)
+    assert sum(piece.length for piece in pieces) == sum(len(text.ids) + 1 for text in encoded)
+
+
 def test_packing_is_the_same_when_every_task_fails_once_halfway(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     docs = stored(corpus(spark, [(doc_id, prose(doc_id, 300)) for doc_id in range(60)]), "documents")
