@@ -30,6 +30,7 @@ from metricloom.functions.periods import (
     monday_of,
     period_start,
 )
+from metricloom.jobs.first_days import FirstDays
 from metricloom.operators.activity import activity_log
 from metricloom.operators.anomalies import Detector, SeasonalBand, SigmaBand, alert_runs, alert_text, detect
 from metricloom.operators.reports import number_text
@@ -84,18 +85,22 @@ def raise_slice_alerts(
     """Judge each value of each profile dimension and the whole app; write ``slice_series``, return ``slice_alerts``.
 
     An alert is ``app_wide`` if the whole app's metric left its range the same way when the alert began. When a
-    profile comes, goes or changes, its user's earlier activity moves to the slices that they are in now.
+    profile comes, goes or changes, its user's earlier activity moves to the slices that they are in now. That activity
+    is sought only from the day on which the user was first counted, so a signup costs no pass over the history.
     """
     logs, profiles = activity_logs(feed, messages), profiles_of(check_table(users, "app_users"), dimensions)
     schema = f"{_SLICE_SCHEMA}, {_POINT_SCHEMA}, value bigint"
     chart = _Chart(f"{output}/slice_series", schema, logs, profiles, step, start, as_of, detector)
     alerts = KeyedTable(chart.spark, f"{output}/slice_alerts", _SLICE_ALERT_SCHEMA, [*chart.keys, "run_start"])
 
+    first_counted = FirstDays(f"{output}/slice_series_users", logs)
     moves, days = None, set(chart.stale_days)
-    if chart.changes.users:
-        moves = materialize(_moves_between_slices(chart, dimensions))
+    if chart.changes.users and (since := first_counted.start_of(chart.changes.users)):
+        moves = materialize(_moves_between_slices(chart, dimensions, since))
         days.update(distinct_days(moves.select(day_of("bucket").alias("day"))))
     with chart.rewriting(days):
+        if chart.stale_days:
+            first_counted.apply(first_counted.moves(chart.stale_activity().withColumn("day", day_of("ts"))))
         if days:
             recounted = slice_counts(chart.stale_activity(), profiles, WATCHED_COUNTS, [*dimensions, EVERYONE], step)
             counts = chart.with_recounted(recounted)
@@ -168,12 +173,12 @@ class _Chart:
         return table.read()
 
 
-def _moves_between_slices(chart: _Chart, dimensions: Sequence[str]) -> DataFrame:
+def _moves_between_slices(chart: _Chart, dimensions: Sequence[str], since: date) -> DataFrame:
     """What the users with changed profiles add to their new slices, and negatively to their old ones.
 
     A user is in one slice of each dimension, so even distinct counts can be corrected without anyone else's rows.
     """
-    everyone = activity_log(*(log.between(chart.start, chart.end) for log in chart.logs))
+    everyone = activity_log(*(log.between(max(chart.start, as_datetime(since)), chart.end) for log in chart.logs))
     theirs = materialize(chart.changes.users.pick(everyone))
     before, after = (
         slice_counts(theirs, profiles, WATCHED_COUNTS, dimensions, chart.step)

@@ -28,7 +28,7 @@ def sightings(feed: DataFrame, messages: DataFrame) -> DataFrame:
 class FirstDays:
     """A table of each ``user_id`` and their first ``day`` in the rows that ``logs`` got before ``known_until``."""
 
-    def __init__(self, path: str, logs: Sequence[EventLog], known_until: datetime):
+    def __init__(self, path: str, logs: Sequence[EventLog], known_until: datetime | None = None):
         self._table = KeyedTable(logs[0].rows.sparkSession, path, "user_id bigint, day date", ["user_id"], indexed=True)
         self._logs, self._known_until = logs, known_until
 
@@ -36,16 +36,20 @@ class FirstDays:
         """All stored first days."""
         return self._table.read()
 
+    def start_of(self, users: IdSet) -> date | None:
+        """The first day on which any of some users was active, if there is one."""
+        return self._table.look_up(users).agg(F.min("day")).first()[0]
+
     def history(self, users: IdSet) -> DataFrame:
-        """The ``user_id`` and ``day`` of some users' rows. Days before the first of their first days are not read."""
-        stored = self._table.look_up(users)
-        (start,) = stored.agg(F.min("day")).first()
-        return users.pick(self._known(*(log.between(start) for log in self._logs))) if start else stored.limit(0)
+        """The ``user_id`` and ``day`` of some users' rows. The logs are read only from ``start_of`` them on."""
+        if (start := self.start_of(users)) is None:
+            return self.read().limit(0)
+        return users.pick(self._known(*(log.between(start) for log in self._logs)))
 
-    def moves(self, arrived: DataFrame, doubtful: Collection[date]) -> DataFrame:
+    def moves(self, arrived: DataFrame, doubtful: Collection[date] = ()) -> DataFrame:
         """Each ``user_id`` whose first ``day`` is no longer the stored ``former_day``; either may be null.
 
-        ``arrived`` are the new ``sightings``, and ``doubtful`` the days on which any row may have changed.
+        ``arrived`` has the ``user_id`` and ``day`` of the new rows. On ``doubtful`` days, any row may have changed.
         """
         seen = arrived.select("user_id", "day")
         if doubtful:

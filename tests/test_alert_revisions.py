@@ -9,6 +9,7 @@ import pytest
 from metricloom.functions.periods import DAY, HOUR
 from metricloom.jobs.alerts import raise_alerts, raise_slice_alerts
 from metricloom.operators.anomalies import SeasonalBand, SigmaBand
+from metricloom.sources.logs import EventLog
 from tests.building import action, at, raw_table
 from tests.comparing import assert_same_rows
 
@@ -59,6 +60,26 @@ def test_sliced_alerts_follow_profiles_that_come_change_and_go(spark, tmp_path,
     assert files_of(output) == before
 
 
+def test_a_new_profile_is_sought_in_the_logs_from_its_first_activity_on(spark, output, monkeypatch):
+    def run(*signed_up: int) -> list:
+        users = raw_table(spark, "app_users", [(user, None, None, "iOS", None, None, START) for user in signed_up])
+        settings = f"{output}/outbox", 6 * HOUR, ["os"]
+        raise_slice_alerts(feed, raw_table(spark, "messages"), users, START, at("05-22"), output, *settings)
+        series = spark.read.parquet(f"{output}/slice_series")
+        return series.where("dimension_value = 'iOS' AND metric = 'views' AND value > 0").collect()
+
+    def noting_the_start(log, start, *others):
+        starts.add(start)
+        return between(log, start, *others)
+
+    feed = raw_table(spark, "feed_actions", [*traffic(2), action(999, at("05-20 06:30"), 50)])
+    between, starts = EventLog.between, set()
+    monkeypatch.setattr(EventLog, "between", noting_the_start)
+    assert run() == run(99) == [] and not starts
+    assert [(row.bucket, row.value) for row in run(99, 50)] == [(at("05-20 06:00"), 1)]
+    assert starts == {at("05-20")}
+
+
 def test_alerts_follow_erased_rows_and_judge_only_from_their_week_on(spark, tmp_path, output):
     def run(folder: str, rows: list[tuple], as_of: str = "05-22") -> list:
         logs = raw_table(spark, "feed_actions", rows), raw_table(spark, "messages")
