@@ -171,19 +171,21 @@ def compact_logs(spark: SparkSession, data: str, run: int, file_bytes: int = FIL
 @_command
 def load_slices(spark: SparkSession, data: str, first_day: date, last_day: date, output: str) -> None:
     """Load the feed's daily metrics by gender, age and OS for a date range."""
-    marts.load_slices(*read_tables(spark, data, "feed_actions", "app_users"), first_day, last_day, output)
+    (feed,) = open_logs(spark, data, output, "feed_actions")
+    marts.load_slices(feed, read_table(spark, data, "app_users"), first_day, last_day, output)
 
 
 @_command
 def load_user_days(spark: SparkSession, data: str, first_day: date, last_day: date, output: str) -> None:
     """Load each user's daily activity for a date range."""
-    marts.load_user_days(*read_tables(spark, data, "feed_actions", "messages"), output, first_day, last_day)
+    marts.load_user_days(*_logs(spark, data, output), output, first_day, last_day)
 
 
 @_command
 def load_audience_sketches(spark: SparkSession, data: str, first_day: date, last_day: date, output: str) -> None:
     """Store mergeable sketches of the daily audience for a date range."""
-    marts.load_audience_sketches(*read_tables(spark, data, "app_events", "app_users"), first_day, last_day, output)
+    (events,) = open_logs(spark, data, output, "app_events")
+    marts.load_audience_sketches(events, read_table(spark, data, "app_users"), first_day, last_day, output)
 
 
 @_command
@@ -215,13 +217,13 @@ def list_expired(spark: SparkSession, output: str) -> None:
 @_command
 def restate_feed_days(spark: SparkSession, data: str, until: datetime, output: str) -> None:
     """Correct the daily feed metrics for the rows that arrived since the last load."""
-    increments.restate_feed_days(read_table(spark, data, "feed_actions"), output, until)
+    increments.restate_feed_days(*open_logs(spark, data, output, "feed_actions"), output, until)
 
 
 @_command
 def update_user_activity(spark: SparkSession, data: str, until: datetime, output: str) -> None:
     """Merge the rows that arrived since the last load into each user's totals."""
-    increments.update_user_activity(read_table(spark, data, "feed_actions"), output, until)
+    increments.update_user_activity(*open_logs(spark, data, output, "feed_actions"), output, until)
 
 
 @_command

@@ -16,9 +16,8 @@ from metricloom.functions.periods import MICROSECOND, Moment, as_datetime, day_o
 from metricloom.operators.activity import activity_log, daily_metrics
 from metricloom.operators.joins import IdSet
 from metricloom.runtime import literal_table, materialize
-from metricloom.sources.files import days_filter, period_filter
 from metricloom.sources.keyed_table import KeyedTable
-from metricloom.sources.schemas import check_table
+from metricloom.sources.logs import EventLog, Log
 from metricloom.sources.tables import DailyTable, read_stored
 
 _DAILY_SCHEMA = (
@@ -32,15 +31,15 @@ _ACTIVITY_SCHEMA = (
 _PROGRESS_LABEL = "until-%Y%m%dT%H%M%S.%f"
 
 
-def restate_feed_days(feed: DataFrame, output: str, until: Moment | None = None) -> DailyTable:
+def restate_feed_days(feed: Log, output: str, until: Moment | None = None) -> DailyTable:
     """Bring ``feed_days`` up to date, rewriting only the days to which the newly arrived rows belong.
 
     ``feed_days_journal`` records what each load added to each day. It is written last and is all the
     state there is, so a load that stopped is simply done again. From it each day gets its
     ``first_load_events`` and the number of ``writes``, which show how much it has been restated.
     """
-    spark = feed.sparkSession
-    feed = check_table(feed, "feed_actions")
+    feed = EventLog.of(feed, "feed_actions")
+    spark = feed.rows.sparkSession
     table = DailyTable(spark, f"{output}/feed_days", StructType.fromDDL(_DAILY_SCHEMA), summary=True)
     journal_path = f"{output}/feed_days_journal"
     journal = read_stored(spark, journal_path, _JOURNAL_SCHEMA)
@@ -49,7 +48,7 @@ def restate_feed_days(feed: DataFrame, output: str, until: Moment | None = None)
     if until is None:
         return table
 
-    arrived = activity_log(period_filter(feed, since, until, "received_at"))
+    arrived = activity_log(feed.between(since, until, "received_at"))
     new_events = dict(daily_metrics(arrived, ["actions"]).collect())
     # A load without rows leaves an entry too, without a day, so that it counts as done.
     entries = literal_table(
@@ -59,25 +58,25 @@ def restate_feed_days(feed: DataFrame, output: str, until: Moment | None = None)
         in_first_load = F.when(F.col("until") == instant(first_load or until), F.col("new_events"))
         history = journal.unionByName(entries).groupBy("day")
         history = history.agg(total(in_first_load).alias("first_load_events"), F.count("*").alias("writes"))
-        known = activity_log(days_filter(feed, new_events).where(in_span("received_at", end=until)))
+        known = activity_log(feed.on_days(new_events).where(in_span("received_at", end=until)))
         metrics = daily_metrics(known, ["actions", "users", "views", "likes"]).withColumnRenamed("actions", "events")
         table.replace_days(metrics.join(history, "day"))
     entries.coalesce(1).write.parquet(journal_path, mode="append")
     return table
 
 
-def update_user_activity(feed: DataFrame, output: str, until: Moment | None = None) -> DataFrame:
+def update_user_activity(feed: Log, output: str, until: Moment | None = None) -> DataFrame:
     """Merge the newly arrived actions into ``user_activity``: each user's first and last action and totals.
 
     The table keeps each user's active dates, at most one per calendar day, because a late row may
     belong to a date that was counted before. An increment and the progress it marks are stored together.
     """
-    feed = check_table(feed, "feed_actions")
-    table = KeyedTable(feed.sparkSession, f"{output}/user_activity", _ACTIVITY_SCHEMA, ["user_id"], indexed=True)
+    feed = EventLog.of(feed, "feed_actions")
+    table = KeyedTable(feed.rows.sparkSession, f"{output}/user_activity", _ACTIVITY_SCHEMA, ["user_id"], indexed=True)
     since = max((datetime.strptime(label, _PROGRESS_LABEL) for label in table.applied()), default=None)
     until = _load_end(feed, since, until)
     if until is not None:
-        increment = materialize(_activity_by_user(period_filter(feed, since, until, "received_at")))
+        increment = materialize(_activity_by_user(feed.between(since, until, "received_at")))
         stored = table.look_up(IdSet(increment, "user_id"))
         table.upsert(until.strftime(_PROGRESS_LABEL), _added_to(stored, increment))
     return table.read().select(
@@ -91,10 +90,10 @@ def update_user_activity(feed: DataFrame, output: str, until: Moment | None = No
     )
 
 
-def _load_end(feed: DataFrame, since: datetime | None, until: Moment | None) -> datetime | None:
+def _load_end(feed: EventLog, since: datetime | None, until: Moment | None) -> datetime | None:
     """Where this load ends, or None if the earlier ones have covered it."""
     if until is None:
-        (latest,) = feed.agg(F.max("received_at")).first()
+        latest = feed.last_arrival()
         until = latest and latest + MICROSECOND
     return as_datetime(until) if until and as_datetime(until) > (since or datetime.min) else None
 

@@ -15,20 +15,20 @@ from metricloom.operators.paths import rank_sequences, step_events
 from metricloom.operators.quality import audit_log
 from metricloom.operators.sessions import cut_sessions, session_events, time_spent
 from metricloom.operators.users import enrich_users
-from metricloom.sources.files import period_filter
+from metricloom.sources.logs import EventLog, Log, activity_logs
 from metricloom.sources.schemas import check_table
 from metricloom.sources.tables import DailyTable, publish
 
 
-def load_slices(feed: DataFrame, users: DataFrame, first_day: date, last_day: date, output: str) -> DailyTable:
+def load_slices(feed: Log, users: DataFrame, first_day: date, last_day: date, output: str) -> DailyTable:
     """Load the feed's metrics by gender, age and OS for an inclusive date range into ``feed_slices``.
 
     One day or a backfill is the same single job. Only the requested dates are replaced, and one whose
     new result is empty is emptied.
     """
-    extracted = period_filter(check_table(feed, "feed_actions"), first_day, last_day + DAY)
+    extracted = EventLog.of(feed, "feed_actions").between(first_day, last_day + DAY)
     slices = slice_metrics(activity_log(extracted), check_table(users, "app_users"))
-    table = DailyTable(feed.sparkSession, f"{output}/feed_slices", slices.schema, summary=True)
+    table = DailyTable(users.sparkSession, f"{output}/feed_slices", slices.schema, summary=True)
     table.replace_range(slices, first_day, last_day)
     return table
 
@@ -57,23 +57,20 @@ def load_replies(messages: DataFrame, output: str) -> DataFrame:
 
 
 def load_user_days(
-    feed: DataFrame, messages: DataFrame, output: str, first_day: date | None = None, last_day: date | None = None
+    feed: Log, messages: Log, output: str, first_day: date | None = None, last_day: date | None = None
 ) -> DailyTable:
     """Load each user's daily activity into ``user_days``, for an inclusive date range or the whole logs."""
-    logs = check_table(feed, "feed_actions"), check_table(messages, "messages")
-    rows = user_days(*(period_filter(log, first_day, last_day and last_day + DAY) for log in logs))
-    table = DailyTable(feed.sparkSession, f"{output}/user_days", rows.schema)
+    rows = user_days(*(log.between(first_day, last_day and last_day + DAY) for log in activity_logs(feed, messages)))
+    table = DailyTable(rows.sparkSession, f"{output}/user_days", rows.schema)
     table.replace_range(rows, first_day or date.min, last_day or date.max)
     return table
 
 
-def load_audience_sketches(
-    events: DataFrame, users: DataFrame, first_day: date, last_day: date, output: str
-) -> DailyTable:
+def load_audience_sketches(events: Log, users: DataFrame, first_day: date, last_day: date, output: str) -> DailyTable:
     """Store a sketch of the active users per day and OS in ``audience_sketches``, for an inclusive date range."""
-    active = in_app(period_filter(check_table(events, "app_events"), first_day, last_day + DAY)).select("user_id", "ts")
+    active = in_app(EventLog.of(events, "app_events").between(first_day, last_day + DAY)).select("user_id", "ts")
     sketches = daily_sketches(enrich_users(active, check_table(users, "app_users"), ["os"]), ["os"])
-    table = DailyTable(events.sparkSession, f"{output}/audience_sketches", sketches.schema, summary=True)
+    table = DailyTable(users.sparkSession, f"{output}/audience_sketches", sketches.schema, summary=True)
     table.replace_range(sketches, first_day, last_day)
     return table
 

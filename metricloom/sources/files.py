@@ -1,5 +1,6 @@
 """Raw tables in Parquet and CSV files, read at rest or as they arrive."""
 
+import re
 from collections.abc import Collection
 from datetime import date
 
@@ -12,6 +13,7 @@ from metricloom.sources.schemas import DATE_PARTITIONS, check_table, schema_of
 
 UNPARSED = "unparsed_record"
 
+_GLOB_SYMBOL = re.compile(r"[\\*?\[\]{}]")
 _LOSSLESS = {("int", "bigint"), ("float", "double"), ("timestamp", "timestamp_ntz")}
 
 # RFC 4180: a quote is escaped by doubling it, and spaces belong to the value.
@@ -31,13 +33,14 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, table: str, schema_file: str | None = None) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder, and hold it to its declared schema.
 
-    Columns stored with a narrower type are widened, and zoned timestamps are read as UTC times.
+    Columns stored with a narrower type are widened, and zoned timestamps are read as UTC times. The stored types are
+    those of the file named ``schema_file``, or else of whichever Spark picks.
     """
     path = table_path(data_dir, table)
-    rows = spark.read.parquet(path)
+    rows = spark.read.parquet(path, pathGlobFilter=schema_file and _GLOB_SYMBOL.sub(r"\\\g<0>", schema_file))
     declared = {field.name: field for field in schema_of(table)}
 
     def as_declared(stored: StructField) -> StructField:
@@ -45,7 +48,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         return wanted if (stored.dataType.simpleString(), wanted.dataType.simpleString()) in _LOSSLESS else stored
 
     schema = StructType(list(map(as_declared, rows.schema)))
-    return check_table(rows if schema == rows.schema else spark.read.schema(schema).parquet(path), table)
+    if schema_file or schema != rows.schema:
+        rows = spark.read.schema(schema).parquet(path)
+    return check_table(rows, table)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

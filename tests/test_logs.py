@@ -4,9 +4,12 @@ import os
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from metricloom.cli import main
 from metricloom.jobs.dashboards import refresh_dashboard
+from metricloom.jobs.increments import restate_feed_days, update_user_activity
 from metricloom.jobs.reports import send_app_report
 from metricloom.sources.logs import EventLog, IndexedLog
 from tests.building import action, at, raw_table, write_rows
@@ -60,6 +63,13 @@ def test_the_index_follows_files_that_come_change_and_go(spark, feed):
     assert sorted(row.event_id for row in log.on_days([date(2024, 6, 30)]).collect()) == [3, 5, 5]
 
 
+def test_a_delivery_that_lacks_a_column_is_refused_although_older_files_have_it(spark, feed):
+    indexed(spark, feed)
+    pq.write_table(pq.read_table(feed / "late.parquet").drop_columns("user_id"), feed / "new [1].parquet")
+    with pytest.raises(ValueError, match="user_id"):
+        indexed(spark, feed)
+
+
 def test_a_refresh_reads_no_file_of_an_unchanged_week(spark, feed, output):
     others = raw_table(spark, "messages"), raw_table(spark, "app_users")
     refresh_dashboard(indexed(spark, feed), *others, output)
@@ -69,6 +79,47 @@ def test_a_refresh_reads_no_file_of_an_unchanged_week(spark, feed, output):
     assert {row.week.month: row.views for row in page.collect()} == {4: 2, 6: 2, 12: 1}
 
 
+def command(name: str, feed: Path, output: str, **options: str) -> None:
+    """Run a job on the folder of the feed, whose other tables are empty."""
+    for table in ("messages", "app_users"):
+        if not (file := feed.with_name(f"{table}.parquet")).exists():
+            write_rows(file, table, [])
+    options |= {"data": str(feed.parent), "output": output}
+    main([name, *(f"--{option.replace('_', '-')}={value}" for option, value in options.items())])
+
+
+def test_a_days_load_opens_no_file_of_other_days(spark, feed, output):
+    IndexedLog(spark, str(feed.parent), "feed_actions", output)
+    spoil(feed / "early.parquet")
+    for name, table in (("load-slices", "feed_slices"), ("load-user-days", "user_days")):
+        command(name, feed, output, first_day="2024-06-30", last_day="2024-06-30")
+        assert {(row.day.day, row.views) for row in spark.read.parquet(f"{output}/{table}").collect()} == {(30, 1)}
+
+
+def test_audience_sketches_come_from_an_indexed_log(spark, sample_dir, output):
+    days = "--first-day=2024-06-29", "--last-day=2024-06-30"
+    main(["load-audience-sketches", f"--data={sample_dir}", *days, f"--output={output}"])
+    assert {row.day.day for row in spark.read.parquet(f"{output}/audience_sketches").collect()} == {29, 30}
+
+
+def test_an_incremental_load_opens_no_file_that_earlier_ones_are_done_with(spark, feed, output):
+    for name in ("restate-feed-days", "update-user-activity"):
+        command(name, feed, output, until="2024-06-01")
+    spoil(feed / "early.parquet")
+    log = IndexedLog(spark, str(feed.parent), "feed_actions", output)
+    assert sorted(row.day.day for row in restate_feed_days(log, output).read().collect()) == [1, 29, 30, 31]
+    assert [(row.active_days, row.views) for row in update_user_activity(log, output).collect()] == [(4, 4)]
+
+
+def test_the_daily_page_follows_a_rewritten_file_without_opening_the_others(spark, feed, output):
+    command("refresh-daily-page", feed, output, since="2024-05-01", until="2024-07-01")
+    spoil(feed / "early.parquet")
+    write_rows(feed / "late.parquet", "feed_actions", [action(3, at("06-30 09:00"), kind="like")])
+    command("refresh-daily-page", feed, output, since="2024-07-01", until="2024-07-02")
+    page = spark.read.parquet(f"{output}/daily_page").where("age_band = 'all'")
+    assert {row.day.day: (row.views, row.likes) for row in page.collect()} == {1: (1, 0), 30: (0, 1), 31: (1, 0)}
+
+
 def test_fingerprints_tell_copies_and_the_places_of_nulls_but_not_order(spark):
     def fingerprint(*rows: tuple):
         return EventLog(raw_table(spark, "feed_actions", rows), "feed_actions").fingerprints().first().fingerprint
