@@ -12,6 +12,7 @@ from functools import lru_cache
 from pyspark.sql import SparkSession
 
 _SCHEME_AND_HOST = re.compile(r"([^/:]+:)?(//[^/]*)?")
+_NEW_FOLDER_NAME = re.compile(r"[0-9a-f]{32}-")
 
 _own_folders: set[str] = set()
 _own_files: set[str] = set()
@@ -35,6 +36,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """Where an existing path really lies, past any mount table such as ``viewfs://``, which only Hadoop can read."""
+    file_system, location = locate(spark, path)
+    return file_system.resolvePath(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = locate(spark, path)
@@ -115,6 +122,11 @@ def new_folder(parent: str, purpose: str) -> str:
     return path
 
 
+def is_new_folder_name(name: str) -> bool:
+    """Whether a name has the form that ``new_folder`` gives, in this process or any other."""
+    return bool(_NEW_FOLDER_NAME.match(name))
+
+
 def note_written(spark: SparkSession, path: str) -> dict[str, int]:
     """Remember the files that this process has just put in a new folder; return the sizes of those with rows.
 

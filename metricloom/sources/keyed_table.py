@@ -51,6 +51,8 @@ class KeyedTable:
 
     An ``indexed`` table, whose key must begin with an integer, is sorted by key into files of at most ``file_rows``
     and remembers each file's range for ``look_up``. The rows of one busy id may fill any number of files.
+
+    A folder that holds other data and no manifest is refused, since it would pass for an empty table.
     """
 
     spark: SparkSession
@@ -68,7 +70,7 @@ class KeyedTable:
 
     def applied(self) -> list[str]:
         """The labels of the last thousand increments, oldest first."""
-        return self._manifest.read().get("applied", [])
+        return self._state().get("applied", [])
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from rows that are unique by key, unless it has been started already."""
@@ -157,7 +159,7 @@ class KeyedTable:
 
         Folders that this replaces stay until the next fold, so that readers who are under way can finish.
         """
-        state, before = self._manifest.read(), self._layers()
+        state, before = self._state(), self._layers()
         step, applied = state.get("step", 0) + 1, state.get("applied", []) + [label] * bool(label)
         purpose = label or ("folded" if below else "snapshot")
         layers = [*below, self._write(rows.withColumn("_step", F.lit(step)), purpose, settled=not label)]
@@ -183,7 +185,15 @@ class KeyedTable:
         return _Layer(posixpath.basename(folder), sum(folders.note_written(self.spark, folder).values()), settled)
 
     def _layers(self) -> list[_Layer]:
-        return [_Layer(*layer) for layer in self._manifest.read().get("layers", [])]
+        return [_Layer(*layer) for layer in self._state().get("layers", [])]
+
+    def _state(self) -> dict:
+        """The last commit. Before the first, the folder may hold only what a write that was cut short left."""
+        if not (state := self._manifest.read()):
+            names = filter(folders.holds_rows, folders.child_names(self.spark, self.path))
+            if not all(map(folders.is_new_folder_name, names)):
+                raise FileExistsError(f"{self.path} holds files that no manifest lists; choose another folder")
+        return state
 
     def _folders(self, layers: Sequence[_Layer]) -> list[str]:
         return [f"{self.path}/{layer.folder}" for layer in layers]

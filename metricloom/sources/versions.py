@@ -7,6 +7,7 @@ is cut short, readers find each file where the manifest says it is, and the next
 
 import json
 import posixpath
+import time
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
@@ -21,7 +22,8 @@ from metricloom.sources import folders
 
 VERSIONS_FOLDER = "_versions"
 
-_SIGNS_OF_A_TORN_FILE = ("ChecksumException", "EOFException")
+_SIGNS_OF_A_TORN_FILE = ("ChecksumException", "EOFException", "FileNotFoundException")
+_SECONDS_BEFORE_EACH_READ = (0, 0.05, 0.2, 1)
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class Manifest:
     folder: str
 
     def read(self) -> dict:
-        """The state of the last commit; empty before the first."""
+        """The state of the last commit; empty before the first. A manifest that lost its commits is an error."""
         return self._latest()[1]
 
     def commit(self, state: dict) -> None:
@@ -44,8 +46,15 @@ class Manifest:
         folders.write_text(self.spark, self._file(number), json.dumps([number, state]))
 
     def _latest(self) -> tuple[int, dict]:
-        whole = filter(None, (self._load(self._file(number)) for number in (0, 1)))
-        return max(whole, key=lambda commit: commit[0], default=(0, {}))
+        """A reader that two commits overtake finds both files torn, and so looks again."""
+        for pause in _SECONDS_BEFORE_EACH_READ:
+            time.sleep(pause)
+            if whole := [commit for number in (0, 1) if (commit := self._load(self._file(number)))]:
+                return max(whole, key=lambda commit: commit[0])
+            # The second commit is begun only once the first is whole.
+            if not folders.exists(self.spark, self._file(2)):
+                return 0, {}
+        raise OSError(f"the manifest in {self.folder} is damaged: neither of its files can be read")
 
     def _load(self, file: str) -> list | None:
         try:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from metricloom.runtime import literal_table
 from metricloom.sources import folders
+from metricloom.sources.keyed_table import KeyedTable
 from metricloom.sources.tables import DailyTable, publish, read_stored
 from metricloom.sources.versions import Manifest, Versions, expired_folders
 
@@ -95,6 +96,45 @@ def test_a_manifest_that_fails_its_checksum_yields_to_the_one_before(spark, tmp_
     assert manifest.read() == {"number": 1}
 
 
+def test_a_reader_that_two_commits_overtake_looks_again(spark, tmp_path, monkeypatch):
+    manifest, read_whole, reads = Manifest(spark, str(tmp_path)), folders.read_text, count()
+    for number in (1, 2, 3):
+        manifest.commit({"number": number})
+    # Each file is met once while it is half written.
+    monkeypatch.setattr(folders, "read_text", lambda *place: read_whole(*place)[: 5 if next(reads) < 2 else None])
+    assert manifest.read() == {"number": 3}
+
+
+def test_only_a_torn_first_commit_reads_as_no_commit(spark, tmp_path):
+    manifest = Manifest(spark, str(tmp_path))
+    # Deliberately corrupted files.
+    (tmp_path / "_manifest-1.json").write_text('[1, {"numb')
+    assert manifest.read() == {}
+    (tmp_path / "_manifest-0.json").write_text('[2, {"numb')
+    for use in (manifest.read, lambda: manifest.commit({})):
+        with pytest.raises(OSError, match="damaged"):
+            use()
+
+
+def test_a_keyed_table_refuses_a_folder_of_other_data(spark, output):
+    spark.range(3).write.parquet(output)
+    table, files = KeyedTable(spark, output, "id bigint", ["id"]), sorted(Path(output).iterdir())
+    for use in (table.read, lambda: table.upsert("first", spark.range(1)), lambda: table.replace(spark.range(1))):
+        with pytest.raises(FileExistsError, match="no manifest"):
+            use()
+    assert sorted(Path(output).iterdir()) == files
+
+
+def test_a_keyed_table_starts_afresh_after_its_first_commit_was_cut_short(spark, output, monkeypatch):
+    table = KeyedTable(spark, output, "id bigint", ["id"])
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(folders, "write_text", FailingStore(steps=0).write_text)
+        table.upsert("first", spark.range(5))
+    assert table.read().collect() == []
+    table.upsert("first", spark.range(2))
+    assert sorted(row.id for row in table.read().collect()) == [0, 1]
+
+
 def test_a_process_expires_the_versions_that_it_wrote(spark, output):
     for size in (1, 2, 3, 4):
         publish(spark.range(size).coalesce(1), output, "numbers")
