@@ -98,9 +98,11 @@ def app_report(spark: SparkSession, data: str, as_of: date, output: str, outbox:
 
 
 @_command
-def backfill_reports(spark: SparkSession, data: str, first_day: date, last_day: date, outbox: str, run: int) -> None:
-    """Post the short daily reports that are missing in a date range."""
-    reports.backfill_reports(*read_tables(spark, data, "feed_actions", "messages"), first_day, last_day, outbox, run)
+def backfill_reports(
+    spark: SparkSession, data: str, first_day: date, last_day: date, outbox: str, run: int, index: str = ""
+) -> None:
+    """Post the short daily reports that are missing in a date range; with an index folder, open only its files."""
+    reports.backfill_reports(*_logs(spark, data, index), first_day, last_day, outbox, run)
 
 
 @_command
@@ -234,11 +236,17 @@ def extract_users(spark: SparkSession, url: str, as_of: date, output: str, prope
 
 @_command
 def load_warehouse(
-    spark: SparkSession, data: str, url: str, first_day: date, last_day: date, properties_file: str = ""
+    spark: SparkSession,
+    data: str,
+    url: str,
+    first_day: date,
+    last_day: date,
+    properties_file: str = "",
+    index: str = "",
 ) -> None:
     """Load daily feed metrics per OS into a JDBC warehouse; connection properties come from a JSON file."""
-    feed, users = read_tables(spark, data, "feed_actions", "app_users")
-    target = _warehouse(spark, url, properties_file)
+    (feed,) = open_logs(spark, data, index, "feed_actions")
+    users, target = read_table(spark, data, "app_users"), _warehouse(spark, url, properties_file)
     warehouse.load_feed_by_os(feed, users, target, first_day=first_day, last_day=last_day)
 
 

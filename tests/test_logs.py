@@ -12,6 +12,8 @@ from metricloom.jobs.dashboards import refresh_dashboard
 from metricloom.jobs.increments import restate_feed_days, update_user_activity
 from metricloom.jobs.reports import send_app_report
 from metricloom.sources.logs import EventLog, IndexedLog
+from metricloom.sources.outbox import read_outbox
+from metricloom.sources.warehouse import Warehouse
 from tests.building import action, at, raw_table, write_rows
 from tests.comparing import assert_same_rows
 
@@ -127,3 +129,28 @@ def test_fingerprints_tell_copies_and_the_places_of_nulls_but_not_order(spark):
     one, other = action(1, at("05-01"), None, post_id=5), action(1, at("05-01"), 5, post_id=None)
     assert fingerprint(one, other) == fingerprint(other, one)
     assert len({fingerprint(one), fingerprint(other), fingerprint(one, other, other)}) == 3
+
+
+@pytest.fixture
+def last_days(spark, feed) -> list[str]:
+    """Options that name the last two days of an indexed log whose earlier file cannot be opened any more."""
+    for table in ("messages", "app_users"):
+        write_rows(feed.parent / f"{table}.parquet" / "no rows.parquet", table, [])
+    indexed(spark, feed)
+    spoil(feed / "early.parquet")
+    places = ["--data", str(feed.parent), "--index", str(feed.parents[1] / "index")]
+    return [*places, "--first-day", "2024-06-29", "--last-day", "2024-06-30"]
+
+
+def test_a_backfill_opens_only_the_files_of_its_range(spark, last_days, output):
+    main(["backfill-reports", *last_days, "--outbox", output, "--run", "1"])
+    posted = read_outbox(spark, output, "events bigint").collect()
+    expected = [("feed", 29, 1), ("feed", 30, 1), ("messenger", 29, 0), ("messenger", 30, 0)]
+    assert sorted((row.kind, row.period.day, row.events) for row in posted) == expected
+
+
+def test_a_warehouse_load_opens_only_the_files_of_its_range(spark, last_days, tmp_path):
+    url = f"jdbc:derby:{tmp_path}/warehouse;create=true"
+    main(["load-warehouse", *last_days, "--url", url])
+    loaded = Warehouse(spark, url, {}).read("feed_by_os").collect()
+    assert sorted((row.day.day, row.views) for row in loaded) == [(29, 1), (30, 1)]
