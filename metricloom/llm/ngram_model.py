@@ -33,7 +33,7 @@ from metricloom.llm.ngram_trie import NgramTrie
 from metricloom.llm.varints import pack_rows, record_borders, unpack_rows
 from metricloom.llm.vocabulary import CountClasses, EncodedCorpus, Vocabulary
 from metricloom.runtime import literal_table, new_workspace, task_count
-from metricloom.sources.folders import qualified
+from metricloom.sources.folders import resolved
 
 _PARCELS = "shard long, parcel binary, order long"
 _PARCEL_BYTES_AT_ONCE = 4 << 20
@@ -44,7 +44,10 @@ _SCORE_UNIT = 1e-9
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A trained model in a ``folder`` that all executors can reach."""
+    """A trained model in a ``folder`` that all executors can reach.
+
+    Tasks open the tries with PyArrow, so a folder behind a mount table is followed to the store that it lies in.
+    """
 
     folder: str
     order: int
@@ -68,9 +71,9 @@ class NgramModel:
         if order < 2 or not 0 < discount < 1:
             raise ValueError("the order must be at least 2, and the discount between 0 and 1")
         spark = corpus.blocks.sparkSession
-        folder = qualified(spark, folder or new_workspace(spark, "ngram-model"))
+        folder = folder or new_workspace(spark, "ngram-model")
         written(corpus.vocabulary.words, f"{folder}/words")
-        model = cls(folder, order, shard_tokens, corpus.vocabulary)
+        model = cls(resolved(spark, folder), order, shard_tokens, corpus.vocabulary)
         shards = model._shards()
 
         def empty_parcels(length: int, count: int) -> DataFrame:
@@ -93,7 +96,7 @@ class NgramModel:
     def load(cls, spark: SparkSession, folder: str) -> "NgramModel":
         """The model that ``train`` saved in ``folder``."""
         settings = spark.read.parquet(f"{folder}/settings").first()
-        return cls(qualified(spark, folder), *settings, Vocabulary.of(spark.read.parquet(f"{folder}/words")))
+        return cls(resolved(spark, folder), *settings, Vocabulary.of(spark.read.parquet(f"{folder}/words")))
 
     def score(self, corpus: EncodedCorpus) -> DataFrame:
         """One row per document of a corpus that was encoded with this model's vocabulary.

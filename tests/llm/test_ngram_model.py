@@ -104,6 +104,15 @@ def test_a_loaded_model_scores_new_texts(spark, encoded, output):
         model.score(encoded)
 
 
+def test_a_model_can_lie_behind_a_mount_table(spark, encoded, tmp_path, settings):
+    settings({"fs.viewfs.mounttable.models.link./mounted": tmp_path.as_uri()})
+    NgramModel.train(encoded, folder="viewfs://models/mounted/trigrams")
+    model, rows = NgramModel.load(spark, "viewfs://models/mounted/trigrams"), [(1, chatter(999, 50))]
+    scores = model.score(encode_corpus(corpus(spark, rows), vocabulary=model.vocabulary)).collect()
+    assert_scores_match(scores, rows, DictionaryModel(TRAINING_TEXTS, 3))
+    assert list(tmp_path.glob("trigrams/tries/*/*.arrow"))
+
+
 def test_a_model_that_learned_from_nothing_scores_zero(spark):
     unlearned = encode_corpus(corpus(spark, [(1, "some words")]), learn_from=F.lit(False))
     assert NgramModel.train(unlearned).score(unlearned).collect() == [(1, False, 3, 0, 0, 0)]
