@@ -19,9 +19,10 @@ from metricloom.operators.joins import spread_join
 from metricloom.operators.sparse_systems import SparseMatrix
 from metricloom.runtime import materialize
 
+INTERCEPT_SYSTEM = -1
+
+_ENTRY = ["system", "row"]
 _EFFECT_TOLERANCE = 1e-11
-# The error of a variance is about the square of its system's residual.
-_VARIANCE_TOLERANCE = 1e-7
 _PROBES = 2
 _PROBE_NOISE = 1e-8
 
@@ -42,17 +43,35 @@ class Absorbed:
     matrix: SparseMatrix | None = None
 
     def variances(self, contrasts: DataFrame) -> DataFrame:
-        """The ``variance``, in units of the noise, of sums of effects that the data determine.
+        """The ``variance``, in units of the noise, of the intercept and of each level's difference from a base level.
+
+        Each is a ``system`` of the ``contrasts``, named by its level's row or ``INTERCEPT_SYSTEM``, which give the
+        ``row``, ``n`` and ``sign`` of the effects that it sums. The intercept sums the base levels of all categories.
 
-        Each sum is a ``system`` of the ``contrasts``, which give its levels' ``row``, ``n`` and ``sign``. With
-        several categories each is solved for, so the cost is the number of sums times that of the pairs of levels.
+        With several categories, only the intercept and the levels outside the largest category are solved for, so the
+        cost is their number times that of the pairs of levels. No two levels of the largest share a row. So by the
+        normal equations, the variance of one is ``1 / n`` less its covariance with each of the solved terms, times
+        the share of its rows that have the term.
         """
         sides = contrasts.selectExpr("system", "row", "sign / sqrt(n) AS value")
         if self.matrix is None:
             return sides.groupBy("system").agg(F.expr("sum(value * value) AS variance"))
-        sides = materialize(sides)
-        solved = self.matrix.solve(sides, _VARIANCE_TOLERANCE, given_rows_only=True).join(sides, ["system", "row"])
-        return solved.groupBy("system").agg(F.expr("sum(value * x) AS variance"))
+        feature, _ = self.levels.groupBy("feature").count().orderBy(F.desc("count"), "feature").first()
+        largest = self.levels.where(F.col("feature") == feature).select("row", "n")
+        sides = sides.join(largest.select(F.col("row").alias("system")), "system", "left_anti")
+        sides = materialize(sides.withColumn("length", F.expr("sqrt(sum(value * value) OVER (PARTITION BY system))")))
+        base = largest.join(sides.where(F.col("system") == INTERCEPT_SYSTEM), "row", "left_semi").first()
+
+        shares = materialize(_shares_of_rows(self.matrix, largest, sides))
+        at_base = sides.select("system", F.lit(base.row).cast("bigint").alias("row"), "length").distinct()
+        solved = _solved_at(self.matrix, sides, shares.select(*_ENTRY).union(at_base.select(*_ENTRY)))
+        direct = solved.join(sides, _ENTRY).groupBy("system").agg(F.expr("sum(value * length * x) AS variance"))
+
+        of_base = solved.join(at_base, _ENTRY).select("system", "length", (F.col("x") / base.n**0.5).alias("of_base"))
+        terms = spread_join(materialize(solved.join(shares, _ENTRY)), of_base, ["system"])
+        variance = F.expr("1 / max(n) - sum(share * length * (x / sqrt(n) - of_base)) AS variance")
+        derived = terms.where(F.col("row") != base.row).groupBy("row").agg(variance)
+        return direct.unionByName(derived.withColumnRenamed("row", "system"))
 
 
 def absorb(rows: DataFrame, terms: Sequence[Column], products: np.ndarray, categories: tuple[str, ...]) -> Absorbed:
@@ -109,6 +128,21 @@ def _with_effects(levels: DataFrame, matrix: SparseMatrix, lengths: np.ndarray)
     return materialize(levels.join(arrays, "row").withColumns({name: F.expr(sql) for name, sql in unscaled.items()}))
 
 
+def _shares_of_rows(matrix: SparseMatrix, levels: DataFrame, sides: DataFrame) -> DataFrame:
+    """The ``share`` of the ``n`` rows of some ``levels`` in which each system's term is 1, where there are any."""
+    own = sides.where("system = row").selectExpr("system AS column", "value")
+    met = spread_join(materialize(spread_join(matrix.entries, levels, ["row"])), own, ["column"])
+    of_intercept = levels.selectExpr(f"{INTERCEPT_SYSTEM}L AS system", "row", "n", "1D AS share")
+    return met.selectExpr("column AS system", "row", "n", "weight / value / sqrt(n) AS share").union(of_intercept)
+
+
+def _solved_at(matrix: SparseMatrix, sides: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The solutions for ``sides`` divided by their ``length``, at their own rows and the ``wanted`` ones."""
+    padded = sides.selectExpr(*_ENTRY, "value / length AS value").union(wanted.withColumn("value", F.lit(0.0)))
+    padded = materialize(padded.groupBy(*_ENTRY).agg(F.sum("value").alias("value")))
+    return matrix.solve(padded, _EFFECT_TOLERANCE, given_rows_only=True)
+
+
 def _undetermined(matrix: SparseMatrix, levels: DataFrame, cells: DataFrame, categories: Sequence[str]) -> int:
     """In how many directions the effects can move without changing any prediction.
 

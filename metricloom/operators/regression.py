@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from metricloom.functions.distributions import f_p_value, t_p_value
 from metricloom.functions.numbers import add_up, constant, finite, or_zero, ratio, varies
-from metricloom.operators.absorbing import Absorbed
+from metricloom.operators.absorbing import INTERCEPT_SYSTEM, Absorbed
 from metricloom.operators.joins import spread_join
 from metricloom.operators.moments import LeastSquares, Moments, Term
 from metricloom.operators.ranking import with_quantile_scores, with_row_number
@@ -119,8 +119,8 @@ def coefficient_table(
     """Each term's ``coefficient`` with its standard error and t test; levels are measured from their category's first.
 
     The last three are null if the terms are collinear or the fit leaves no error to measure them by. Where several
-    categories are absorbed, the error of each of their levels and of the intercept takes a linear system of its own,
-    which is far more work than the fit. Without ``every_error`` those are left null.
+    categories are absorbed, the errors of their levels and of the intercept take a linear system for each level outside
+    the largest category, which can be far more work than the fit. Without ``every_error`` those are left null.
     """
     fit, absorbed = moments.fit(target, features), moments.absorbed(features)
     testable = fit.unique and fit.leaves_error
@@ -163,7 +163,7 @@ def _level_contrasts(
     )
     at_firsts = moments.origin + np.sum([level["effects"] for level in firsts.values()], axis=0)
     parts = [{"row": level["row"], "n": level["n"], "sign": 1} for level in firsts.values()]
-    intercept = (-1, INTERCEPT.feature, None, at_firsts.tolist(), parts)
+    intercept = (INTERCEPT_SYSTEM, INTERCEPT.feature, None, at_firsts.tolist(), parts)
     contrasts = others.union(literal_table(spark, [intercept], others.schema.toNullable()))
 
     effects = F.col("effects")

@@ -72,6 +72,39 @@ def test_rank_and_error_equal_those_of_the_design_matrix(spark, shape):
     assert collinear == {"of_levels", *(labels if rank < design(cars, features).shape[1] - 1 else ())}
 
 
+@pytest.mark.parametrize("shape", ["one long chain", "three that are linked"])
+def test_standard_errors_equal_those_of_the_design_matrix(spark, shape):
+    cars = market(**shapes()[shape])
+    features = list(cars.columns.drop("price"))
+    coefficients, error, rank = least_squares(cars, features)
+    errors = np.sqrt(error / (len(cars) - rank) * (np.linalg.pinv(design(cars, features)) ** 2).sum(axis=1))
+    table = coefficient_table(spark, gathered(spark, cars), "price", features).toPandas().set_index("term")
+    assert sorted(table.index) == sorted(coefficients.index)
+    np.testing.assert_allclose(table.std_error[coefficients.index], errors, rtol=1e-7)
+
+
+def test_the_errors_of_twenty_thousand_levels_need_no_systems_of_their_own(spark, monkeypatch):
+    models, dealers, systems, solve = 20_000, 150, [], SparseMatrix.solve
+    model, dealer = np.arange(4 * models) % models, np.random.default_rng(4).integers(dealers, size=4 * models)
+    found, features = gathered(spark, market(model=model, dealer=dealer)), ["model", "dealer"]
+    fit = found.fit("price", features)
+
+    def counting(matrix, sides, *settings, **options):
+        systems.append(sides.select("system").distinct().count())
+        return solve(matrix, sides, *settings, **options)
+
+    monkeypatch.setattr(SparseMatrix, "solve", counting)
+    errors = coefficient_table(spark, found, "price", features).toPandas().set_index("term").std_error
+    assert systems == [dealers] and len(errors) == models + dealers - 1
+
+    # The inverse of the design's cross-products, by the Schur complement of the models' diagonal block.
+    met = np.bincount(model * dealers + dealer, minlength=models * dealers).reshape(models, dealers)[:, 1:] * 1.0
+    inverse, apart = np.linalg.inv(np.diag(met.sum(axis=0)) - met.T @ met / 4), (met[1:] - met[0]) / 4
+    variances = np.r_[2 / 4 + (apart @ inverse * apart).sum(axis=1), np.diag(inverse)]
+    terms = [f"{name}={level}" for name, size in zip(features, (models, dealers)) for level in range(1, size)]
+    np.testing.assert_allclose(errors[terms] ** 2, fit.residual_squares / fit.residual_degrees * variances, rtol=1e-7)
+
+
 def test_two_categories_of_twenty_thousand_levels_are_never_in_one_place(spark, monkeypatch):
     monkeypatch.setattr(sparse_systems, "MAX_ENTRIES_PER_TASK", 0)
     levels, frames, sizes = 20_000, type(spark.range(0)), []
