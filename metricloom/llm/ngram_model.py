@@ -38,6 +38,7 @@ from metricloom.sources.folders import resolved
 _PARCELS = "shard long, parcel binary, order long"
 _PARCEL_BYTES_AT_ONCE = 4 << 20
 _SHARDS_PER_FOLDER = 1000
+_SHARDS_PER_TASK = 32
 # Scores are summed in whole multiples of this, so that the order of the summands cannot change them.
 _SCORE_UNIT = 1e-9
 
@@ -85,10 +86,11 @@ class NgramModel:
         with scratch_tables(spark) as store:
             for length in range(order, 1, -1):
                 parcels = parcels.union(empty_parcels(length, shards.count))
-                passed_on = store(_per_shard(parcels, partial(shards.add_up, discount), _PARCELS))
+                passed_on = store(_per_shard(parcels, shards.count, partial(shards.add_up, discount), _PARCELS))
                 crowded += passed_on.where(F.col("order") == length), empty_parcels(length, shards.crowded_count)
                 parcels = passed_on.where(F.col("order") < length)
-            store(_per_shard(reduce(DataFrame.union, crowded), partial(shards.finish_crowded, discount), "ngrams long"))
+            finish = partial(shards.finish_crowded, discount)
+            store(_per_shard(reduce(DataFrame.union, crowded), shards.crowded_count, finish, "ngrams long"))
         written(literal_table(spark, [(order, shard_tokens)], "order int, shard_tokens long"), f"{folder}/settings")
         return model
 
@@ -273,13 +275,17 @@ def _smoothed(counted: np.ndarray, discount: float) -> NgramTrie:
     return NgramTrie.of(ngrams, kept, np.repeat(discount * successors / totals, successors))
 
 
-def _per_shard(parcels: DataFrame, work: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """The rows that ``work(order, shard, parcels)`` yields for each order and shard."""
+def _per_shard(parcels: DataFrame, count: int, work: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """The rows that ``work(order, shard, parcels)`` yields for each order and each of ``count`` shards.
+
+    Shards are dealt to the tasks in turn. They are so few and so large that hashing would overload some tasks.
+    """
 
     def apply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return work(*(part.as_py() for part in key), batches)
 
-    dealt = parcels.repartition(task_count(parcels.sparkSession), "order", "shard")
+    tasks = max(task_count(parcels.sparkSession), -(-count // _SHARDS_PER_TASK))
+    dealt = parcels.withColumn("shard", F.col("shard").cast("int")).repartitionById(tasks, "shard")
     return dealt.groupBy("order", "shard").applyInArrow(apply, schema)
 
 

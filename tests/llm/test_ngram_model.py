@@ -5,12 +5,14 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from metricloom.llm.ngram_model import NgramModel
+from metricloom.llm.ngram_model import NgramModel, _per_shard
 from metricloom.llm.ngram_trie import NgramTrie
 from metricloom.llm.vocabulary import encode_corpus
+from metricloom.runtime import task_count
 from tests.llm.corpora import corpus, with_clashing_columns, with_odd_rows, words_of
 
 
@@ -95,6 +97,15 @@ def test_scores_equal_brute_force_however_the_model_is_sharded(encoded, order, s
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
 
 
+@pytest.mark.parametrize(("per_usual_task", "shares"), [(3, [3]), (64, [32, 32])])
+def test_every_task_gets_an_equal_and_bounded_number_of_shards(spark, per_usual_task, shares):
+    count = per_usual_task * task_count(spark)
+    parcels = spark.range(3 * count).selectExpr(f"id % {count} AS shard", "2L AS `order`")
+    worked = _per_shard(parcels, count, lambda _, shard, __: iter([pa.record_batch({"done": [shard]})]), "done long")
+    tasks = Counter(task for (task,) in worked.select(F.spark_partition_id()).collect())
+    assert list(tasks.values()) == shares * task_count(spark)
+
+
 def test_a_loaded_model_scores_new_texts(spark, encoded, output):
     NgramModel.train(encoded, folder=output)
     model, rows = NgramModel.load(spark, output), [(1, chatter(999, 50)), (2, "never seen before"), (3, None)]
