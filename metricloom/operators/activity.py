@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricloom.functions import ColumnOrName
 from metricloom.functions.numbers import ratio
 from metricloom.functions.periods import GRAINS, Grain, day_of, period_start, periods_holding
 from metricloom.operators.counting import RollUp, count_unique
@@ -59,10 +60,15 @@ def activity_log(feed: DataFrame | None = None, messages: DataFrame | None = Non
 
 
 def count_metrics(
-    log: DataFrame, metrics: Sequence[str], by: Sequence[str], roll_up: RollUp | None = None
+    log: DataFrame, metrics: Sequence[str], by: Sequence[str], roll_up: RollUp | None = None, scattered_rows: int = 0
 ) -> DataFrame:
-    """Per group, the counts that ``metrics`` name or are ratios of. Repeated rows count once."""
-    return count_unique(log, counted_ids(metrics), by, roll_up)
+    """Per group, the counts that ``metrics`` name or are ratios of. Repeated rows count once.
+
+    For fine groups, give in ``scattered_rows`` about how many rows the log has; see ``count_unique``.
+    """
+    ids = counted_ids(metrics)
+    ids_per_row = len({COUNTS[name][0] for name in ids})
+    return count_unique(log, ids, by, roll_up, scattered_rows * ids_per_row)
 
 
 def counted_ids(metrics: Sequence[str]) -> dict[str, Column]:
@@ -96,7 +102,7 @@ def period_metrics(log: DataFrame, metrics: Sequence[str], grains: Sequence[Grai
     return measure(log.withColumn("day", day_of("ts")), metrics, ["day"], periods)
 
 
-def into_slices(period: str, dimensions: Mapping[str, str]) -> RollUp:
+def into_slices(period: str, dimensions: Mapping[str, ColumnOrName]) -> RollUp:
     """Roll the cells of a ``period`` up to each ``dimension_value`` of each profile ``dimension`` taken alone.
 
     ``dimensions`` maps the name to report to the column that holds the value. A user has one profile

@@ -4,6 +4,9 @@ Logs deliver some events more than once, so even a plain event count is a distin
 Integer ids are packed 64 to a bitmap word before they are shuffled. Collectors hand out ids in
 sequence, which makes the shuffle many times smaller than the log; scattered ids cost one row each,
 as they would anyway. A hot user or a flood of copies collapses into one word on the map side.
+
+Fine groups, such as users or profile cells, seldom hold neighbouring ids, so the map side would keep an entry
+for nearly every id that it reads. Their ids are shuffled first, by group and word, and packed in tasks of a fixed size.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -15,6 +18,7 @@ from pyspark.sql.types import IntegralType
 
 from metricloom.functions import ColumnOrName, as_column
 from metricloom.functions.numbers import total
+from metricloom.runtime import in_bounded_tasks
 
 
 def word_of(identifier: ColumnOrName) -> Column:
@@ -41,9 +45,17 @@ class RollUp(NamedTuple):
 
 
 def count_unique(
-    rows: DataFrame, ids: Mapping[str, ColumnOrName], by: Sequence[str] = (), roll_up: RollUp | None = None
+    rows: DataFrame,
+    ids: Mapping[str, ColumnOrName],
+    by: Sequence[str] = (),
+    roll_up: RollUp | None = None,
+    scattered_ids: int = 0,
 ) -> DataFrame:
-    """Per group, or per coarser group of ``roll_up``, count the distinct non-null values of each of ``ids``."""
+    """Per group, or per coarser group of ``roll_up``, count the distinct non-null values of each of ``ids``.
+
+    For fine groups, give in ``scattered_ids`` about how many non-null ids the rows hold. That bounds the memory of a
+    task and never changes the result.
+    """
     names = list(ids)
     wide = rows.select(*by, *(as_column(ids[name]).alias(name) for name in names))
     if all(isinstance(wide.schema[name].dataType, IntegralType) for name in names):
@@ -53,9 +65,11 @@ def count_unique(
         word, bit = F.col("_id"), F.col("_id").isNotNull().cast("bigint")
 
     counter, bits = F.col("_counter"), F.col("_bits")
-    # Nulls of the first counter stay, so that a group without any id still gets its row of zeros.
-    marks = wide.unpivot(list(by), names, "_counter", "_id").where(F.col("_id").isNotNull() | (counter == names[0]))
-    words = marks.groupBy(*by, counter, word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marks = wide.withColumn("_blank", F.coalesce(*names).isNull()).unpivot([*by, "_blank"], names, "_counter", "_id")
+    # A row without any id leaves one null, so that its group still gets a row of zeros.
+    marks = marks.where(F.col("_id").isNotNull() | (F.col("_blank") & (counter == names[0]))).withColumn("_word", word)
+    place = [*by, "_counter", "_word"]
+    words = in_bounded_tasks(marks, scattered_ids, *place).groupBy(*place).agg(F.bit_or(bit).alias("_bits"))
     found = F.bit_count(bits)
     if roll_up is not None:
         additive = counter.isin(list(roll_up.additive))

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricloom.functions import ColumnOrName, as_column
 from metricloom.functions.numbers import or_zero
 
 
@@ -38,13 +39,13 @@ def fill_gaps(figures: DataFrame, by: Sequence[str], axis: str, first: Column, l
     )
 
 
-def each_dimension(dimensions: Mapping[str, str], keep: Sequence[str] = ()) -> Column:
+def each_dimension(dimensions: Mapping[str, ColumnOrName], keep: Sequence[str] = ()) -> Column:
     """An array of ``(keep..., dimension, dimension_value)`` that lists a row once under each dimension.
 
     ``dimensions`` maps the name to report to the column that holds the value.
     """
     entries = (
-        F.struct(*keep, F.lit(name).alias("dimension"), F.col(column).alias("dimension_value"))
+        F.struct(*keep, F.lit(name).alias("dimension"), as_column(column).alias("dimension_value"))
         for name, column in dimensions.items()
     )
     return F.array(*entries)

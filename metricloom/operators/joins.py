@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.numbers import cuts_passed
 from metricloom.operators.counting import bit_of, word_of
-from metricloom.runtime import materialize, task_count
+from metricloom.runtime import in_bounded_tasks, materialize, task_count, tasks_for
 
 _PROBE_FRACTION = 0.01
 _MIN_PROBED_ROWS = 10
@@ -27,6 +27,7 @@ def spread_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: Literal["inner", "left", "left_semi", "right"] = "inner",
+    bounded: bool = False,
 ) -> DataFrame:
     """``facts.join(lookup, keys, how)``, without sending all the facts of a hot key to one task.
 
@@ -37,20 +38,25 @@ def spread_join(
     replicated. The probe decides the balance of the work, never the result. It reads ``facts``
     once more, so pass a filtered scan rather than the output of a shuffle.
 
+    ``bounded`` is for logs, whose rows are many and narrow. The probe then also sets the number of
+    tasks, so that the facts that one of them sorts do not grow with the log.
+
     A ``right`` join may repeat a hot key's lookup row without a fact, so aggregate its result by key.
     """
     if fits_broadcast(facts) or (how != "right" and fits_broadcast(lookup)):
         return facts.join(lookup, list(keys), how)
     fingerprint = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    hot = _hot_keys(facts, fingerprint)
+    probed, rows_by_key = _probe(facts, fingerprint)
+    size = round(probed / _PROBE_FRACTION) if bounded else 0
+    hot = _hot_keys(probed, rows_by_key, max(task_count(facts.sparkSession), tasks_for(size)))
     if not hot:
-        return facts.join(lookup, list(keys), how)
+        return _sized_join(facts, lookup, keys, how, size)
 
     salts_by_key = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
     salts = F.when(fingerprint.isin(list(hot)), salts_by_key[fingerprint]).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    return _sized_join(salted, replicated, [*keys, "_salt"], how, size).drop("_salt")
 
 
 class IdSet:
@@ -109,13 +115,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _broadcast_limit(rows)
 
 
-def _hot_keys(facts: DataFrame, fingerprint: Column) -> dict[int, int]:
-    """The fingerprints of the heaviest keys, each with a number of salts in proportion to its share."""
+def _sized_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, size: int) -> DataFrame:
+    return in_bounded_tasks(facts, size, *keys).join(in_bounded_tasks(lookup, size, *keys), list(keys), how)
+
+
+def _probe(facts: DataFrame, fingerprint: Column) -> tuple[int, dict[int, int]]:
+    """The number of rows in a sample of the facts, and how many of them each of the heaviest fingerprints has."""
     probed = facts.select(fingerprint.alias("key")).sample(_PROBE_FRACTION, seed=0)
     heaviest = probed.rollup("key").count().orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1)
     rows_by_key = dict(heaviest)
-    all_rows = rows_by_key.pop(None, 0)
-    all_salts = _SALTS_PER_TASK * task_count(facts.sparkSession)
+    return rows_by_key.pop(None, 0), rows_by_key
+
+
+def _hot_keys(all_rows: int, rows_by_key: dict[int, int], tasks: int) -> dict[int, int]:
+    """The fingerprints of the heaviest keys, each with a number of salts in proportion to its share."""
+    all_salts = _SALTS_PER_TASK * tasks
     return {
         key: math.ceil(all_salts * rows / all_rows)
         for key, rows in rows_by_key.items()

@@ -55,10 +55,10 @@ def slice_counts(
     log: DataFrame, users: DataFrame, counts: Sequence[str], dimensions: Sequence[str], step: timedelta
 ) -> DataFrame:
     """Series for every ``dimension_value`` of each profile ``dimension``, without the buckets in which it was idle."""
-    enriched = enrich_users(log, users, [name for name in dimensions if name != EVERYONE])
-    bucketed = enriched.withColumns({"bucket": bucket_window("ts", step).start, EVERYONE: F.lit(EVERYONE)})
-    slices = into_slices("bucket", {name: name for name in dimensions})
-    return to_long(count_metrics(bucketed, counts, ["bucket", *dimensions], slices), counts)
+    attributes = [name for name in dimensions if name != EVERYONE]
+    bucketed = enrich_users(log, users, attributes).withColumn("bucket", bucket_window("ts", step).start)
+    slices = into_slices("bucket", {name: F.lit(name) if name == EVERYONE else name for name in dimensions})
+    return to_long(count_metrics(bucketed, counts, ["bucket", *attributes], slices, log.count()), counts)
 
 
 def fill_series(series: DataFrame, step: timedelta, start: Moment, end: Moment) -> DataFrame:

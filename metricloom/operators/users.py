@@ -1,6 +1,7 @@
 """Attaching profiles to facts, and selecting groups of users."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ def enrich_users(facts: DataFrame, users: DataFrame, attributes: Sequence[str],
     few rows per user are not ``skewed``, and need no search for hot users.
     """
     profiles = profiles_of(users, attributes)
-    join = spread_join if skewed else DataFrame.join
+    join = partial(spread_join, bounded=True) if skewed else DataFrame.join
     labels = [name for name in attributes if isinstance(profiles.schema[name].dataType, StringType)]
     return join(facts, profiles, ["user_id"], "left").withColumns({name: or_unknown(name) for name in labels})
 

@@ -1,5 +1,6 @@
 """Session setup and the few services that every job needs from its cluster."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -14,6 +15,9 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# So many narrow rows take a few tens of megabytes in a sort or a hash table.
+_ROWS_PER_TASK = 400_000
+
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -93,6 +97,24 @@ def spread_over_tasks(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), F.xxhash64(key))
 
 
+def tasks_for(size: int) -> int:
+    """How many tasks it takes to hold ``size`` narrow rows in memory."""
+    return math.ceil(size / _ROWS_PER_TASK)
+
+
+def in_bounded_tasks(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Shuffle about ``size`` rows by ``keys``, so that more rows make more tasks instead of larger ones.
+
+    Spark sizes tasks by compressed bytes, and log rows take many times that once they are sorted or hashed. A join,
+    window or aggregate by the same keys needs no shuffle of its own after this, unless one of them is a literal.
+    Rows that fit one task are left alone.
+    """
+    tasks = tasks_for(size)
+    if tasks <= 1:
+        return rows
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A small table of Python values that is part of the plan and needs no Python worker."""
     if isinstance(schema, str):
