@@ -29,7 +29,8 @@ def feed_outcomes(units: DataFrame, feed: DataFrame, end: Moment | None = None)
     """``views``, ``likes`` and ``ctr`` before ``end``, for the units that viewed or liked anything."""
     actions = _views_and_likes(units, feed, end, "event_id")
     ids = {"views": F.when(~F.col("liked"), F.col("event_id")), "likes": F.when(F.col("liked"), F.col("event_id"))}
-    return count_unique(actions, ids, [*_UNIT, "arm"]).withColumn("ctr", ratio("likes", "views"))
+    counts = count_unique(_since_assignment(actions, units), ids, [*_UNIT, "arm"], scattered_ids=actions.count())
+    return counts.withColumn("ctr", ratio("likes", "views"))
 
 
 def with_feed_outcomes(units: DataFrame, feed: DataFrame, end: Moment | None = None) -> DataFrame:
@@ -49,7 +50,8 @@ def with_event_counts(units: DataFrame, events: DataFrame) -> DataFrame:
     identified = events.where(F.col("user_id").isNotNull()).select("user_id", "ts", "event_id")
     since, event = F.col("ts") >= F.col("assigned_ts"), F.col("event_id")
     ids = {"events_before": F.when(~since, event), "events_since": F.when(since, event)}
-    return complete(units, count_unique(spread_join(identified, units, ["user_id"]), ids, _UNIT), list(ids))
+    paired = spread_join(identified, units, ["user_id"], bounded=True)
+    return complete(units, count_unique(paired, ids, _UNIT, scattered_ids=identified.count()), list(ids))
 
 
 def revenue_metrics(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -104,11 +106,11 @@ def post_effects(units: DataFrame, feed: DataFrame, in_test: Column, end: Moment
     The family that is corrected for multiplicity holds the posts with ``min_viewers`` on each side
     that some of them liked and some did not.
     """
-    actions = _views_and_likes(
-        units.where(in_test.isNotNull()), feed.where(F.col("post_id").isNotNull()), end, "post_id"
-    )
+    compared = units.where(in_test.isNotNull())
+    actions = _views_and_likes(compared, feed.where(F.col("post_id").isNotNull()), end, "post_id")
     viewers = (
-        actions.groupBy("post_id", "user_id", in_test.alias("in_test"))
+        _since_assignment(actions, compared)
+        .groupBy("post_id", "user_id", in_test.alias("in_test"))
         .agg(F.bool_or(~F.col("liked")).alias("viewed"), F.bool_or("liked").alias("liked"))
         .where("viewed")
     )
@@ -228,7 +230,10 @@ def _views_and_likes(units: DataFrame, feed: DataFrame, end: Moment | None, colu
     # Only a log that is stored by day gains from knowing when the first unit joined.
     start = units.agg(F.min("assigned_ts")).first()[0] if DATE_PARTITIONS["ts"] in feed.columns else None
     actions = period_filter(feed, start, end).where(action.isin("view", "like"))
-    actions = actions.select("user_id", "ts", column, (action == "like").alias("liked"))
+    return actions.select("user_id", "ts", column, (action == "like").alias("liked"))
+
+
+def _since_assignment(actions: DataFrame, units: DataFrame) -> DataFrame:
     return facts_since(actions, units.select(*_UNIT, "arm", "assigned_ts"), "assigned_ts")
 
 

@@ -49,4 +49,4 @@ def select_segment(
 def facts_since(facts: DataFrame, anchors: DataFrame, anchor_ts: str) -> DataFrame:
     """Pair facts with their user's anchors, such as assignments or an install, keeping those at or after it."""
     identified = facts.where(F.col("user_id").isNotNull())
-    return spread_join(identified, anchors, ["user_id"]).where(F.col("ts") >= F.col(anchor_ts))
+    return spread_join(identified, anchors, ["user_id"], bounded=True).where(F.col("ts") >= F.col(anchor_ts))

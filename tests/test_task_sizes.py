@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from metricloom import runtime
 from metricloom.functions.periods import HOUR
 from metricloom.operators.activity import activity_log
+from metricloom.operators.outcomes import feed_outcomes
 from metricloom.operators.series import EVERYONE, slice_counts
 from tests.building import at
 from tests.measuring import work_of
@@ -47,3 +48,10 @@ def test_hourly_slices_are_joined_and_counted_in_small_tasks(spark, collect_in_s
     assert rows[:2] == [(START, EVERYONE, EVERYONE, "users", 400), (START, EVERYONE, EVERYONE, "views", EVENTS // 2)]
     counts = [("users", 200), ("views", EVENTS // 4)]
     assert rows[2:] == [(START, "os", os, *count) for os in ("Android", "iOS") for count in counts]
+
+
+def test_outcomes_of_units_are_joined_and_counted_in_small_tasks(spark, collect_in_small_tasks):
+    assigned = "'aa' AS experiment", "user_id", "'a1' AS arm", f"TIMESTAMP_NTZ '{START}' AS assigned_ts"
+    units = runtime.materialize(profiles(spark, 100).selectExpr(*assigned))
+    rows = collect_in_small_tasks(lambda: feed_outcomes(units, scattered_feed(spark, 100)))
+    assert rows == [("aa", 64 * user, "a1", EVENTS // 200, EVENTS // 200, 1.0) for user in range(100)]
