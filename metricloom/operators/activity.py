@@ -86,9 +86,11 @@ def with_ratios(counts: DataFrame, metrics: Sequence[str]) -> DataFrame:
     return counts.select(*groups, *(ratio(*RATIOS[name]).alias(name) if name in RATIOS else name for name in metrics))
 
 
-def measure(log: DataFrame, metrics: Sequence[str], by: Sequence[str], roll_up: RollUp | None = None) -> DataFrame:
+def measure(
+    log: DataFrame, metrics: Sequence[str], by: Sequence[str], roll_up: RollUp | None = None, scattered_rows: int = 0
+) -> DataFrame:
     """The named ``metrics`` of an activity log for each group that has a row in it."""
-    return with_ratios(count_metrics(log, metrics, by, roll_up), metrics)
+    return with_ratios(count_metrics(log, metrics, by, roll_up, scattered_rows), metrics)
 
 
 def daily_metrics(log: DataFrame, metrics: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -121,7 +123,7 @@ def slice_metrics(
     """Daily metrics for each value of each profile dimension taken alone; ages are banded."""
     columns = {name: "age_band" if name == "age" else name for name in dimensions}
     enriched = enrich_users(log, users, list(columns.values())).withColumn("day", day_of("ts"))
-    return measure(enriched, metrics, ["day", *columns.values()], into_slices("day", columns))
+    return measure(enriched, metrics, ["day", *columns.values()], into_slices("day", columns), log.count())
 
 
 def user_periods(log: DataFrame, grain: Grain = "week") -> DataFrame:
@@ -173,9 +175,9 @@ def user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def most_viewed_posts(feed: DataFrame, k: int = 10) -> DataFrame:
     """Each day's ``k`` most viewed posts, with likes, reach and their share of the day's views."""
-    log = activity_log(feed.where(F.col("post_id").isNotNull()))
-    posts = daily_metrics(log, ("views", "likes", "viewers"), ["post_id"]).where(F.col("views") > 0)
-    return top_items(posts, "post_id", "views", k, ["day"]).select(
+    log = activity_log(feed.where(F.col("post_id").isNotNull())).withColumn("day", day_of("ts"))
+    posts = measure(log, ("views", "likes", "viewers"), ["day", "post_id"], scattered_rows=feed.count())
+    return top_items(posts.where(F.col("views") > 0), "post_id", "views", k, ["day"]).select(
         "day",
         F.col("rank").alias("post_rank"),
         "post_id",

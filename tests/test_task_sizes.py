@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 
 from metricloom import runtime
 from metricloom.functions.periods import HOUR
-from metricloom.operators.activity import activity_log
+from metricloom.operators.activity import activity_log, slice_metrics
 from metricloom.operators.outcomes import feed_outcomes
 from metricloom.operators.series import EVERYONE, slice_counts
 from tests.building import at
@@ -55,3 +55,9 @@ def test_outcomes_of_units_are_joined_and_counted_in_small_tasks(spark, collect_
     units = runtime.materialize(profiles(spark, 100).selectExpr(*assigned))
     rows = collect_in_small_tasks(lambda: feed_outcomes(units, scattered_feed(spark, 100)))
     assert rows == [("aa", 64 * user, "a1", EVENTS // 200, EVENTS // 200, 1.0) for user in range(100)]
+
+
+def test_daily_slices_are_joined_and_counted_in_small_tasks(spark, collect_in_small_tasks):
+    log, users = activity_log(scattered_feed(spark, 400)), profiles(spark, 400)
+    rows = collect_in_small_tasks(lambda: slice_metrics(log, users, dimensions=["os"]))
+    assert rows == [(START.date(), "os", os, 200, EVENTS // 4, EVENTS // 4, 1.0, 200) for os in ("Android", "iOS")]
