@@ -15,10 +15,11 @@ from metricloom.functions.numbers import or_zero, ratio
 from metricloom.functions.periods import HOUR, MICROSECOND, bucket_number
 from metricloom.operators.acquisition import in_app
 from metricloom.operators.joins import spread_join
-from metricloom.runtime import materialize
+from metricloom.runtime import in_bounded_tasks, materialize
 
 SEPARATOR = ">"
 
+_SLOT = ["user_id", "slot"]
 _SESSION = ["user_id", "session_no"]
 
 
@@ -36,16 +37,17 @@ def step_events(feed: DataFrame, messages: DataFrame, tracker: DataFrame) -> Dat
     return reduce(DataFrame.union, parts).dropna(subset="user_id")
 
 
-def session_steps(events: DataFrame, gap: timedelta) -> DataFrame:
+def session_steps(events: DataFrame, gap: timedelta, size: int | None = None) -> DataFrame:
     """Each ``step`` of each session of ``step_events``, with the ``previous`` one; equal steps in a row are one.
 
     A session is a run of a user's events that follow each other within ``gap``. Its steps are ordered by ``slot``
-    and ``place``.
+    and ``place``. Passing the number of events as ``size`` saves counting them.
     """
+    size = events.count() if size is None else size
     slot = bucket_number("ts", datetime.min, min(max(gap, MICROSECOND), HOUR))
-    in_slot = Window.partitionBy("user_id", "slot").orderBy("ts", "log", "event_id")
+    in_slot = Window.partitionBy(*_SLOT).orderBy("ts", "log", "event_id")
     whole_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ordered = events.distinct().withColumn("slot", slot).select(
+    ordered = in_bounded_tasks(events.withColumn("slot", slot), size, *_SLOT).distinct().select(
         "user_id",
         "slot",
         "ts",
@@ -58,9 +60,11 @@ def session_steps(events: DataFrame, gap: timedelta) -> DataFrame:
 
     along = Window.partitionBy("user_id").orderBy("slot")
     goes_on = F.col("ts") - F.lag("last.ts").over(along) <= F.lit(gap)
-    slots = changes.where("place = 1").withColumn("carried", F.when(goes_on, F.lag("last.step").over(along)))
+    slots = in_bounded_tasks(changes.where("place = 1"), size, "user_id")
+    slots = slots.withColumn("carried", F.when(goes_on, F.lag("last.step").over(along)))
     slots = slots.select("user_id", "slot", "carried", F.count_if(F.isnull("carried")).over(along).alias("session_no"))
-    steps = changes.join(slots, ["user_id", "slot"]).withColumn("previous", F.coalesce("previous", "carried"))
+    steps = in_bounded_tasks(changes, size, *_SLOT).join(in_bounded_tasks(slots, size, *_SLOT), _SLOT)
+    steps = steps.withColumn("previous", F.coalesce("previous", "carried"))
     return steps.where("step IS DISTINCT FROM previous").select(*_SESSION, "slot", "place", "previous", "step")
 
 
@@ -70,21 +74,24 @@ def rank_sequences(events: DataFrame, gap: timedelta) -> DataFrame:
     There are three kinds: whole ``path``s that at least two sessions took, each ``transition`` from a step to the
     next, and the ``exit``, a session's last step. Sequences of one ``kind`` with equally many sessions share a rank.
     """
-    steps = materialize(session_steps(events, gap))
+    size = events.count()
+    steps = materialize(session_steps(events, gap, size))
     order = F.struct("slot", "place", "step")
     length = F.sum(F.length("step") + len(SEPARATOR)).alias("path_length")
     sessions = materialize(steps.groupBy(*_SESSION).agg(F.max(order).step.alias("exit"), length))
 
     shared = materialize(sessions.groupBy("path_length").count().where("count > 1"))
-    alike = spread_join(sessions, shared, ["path_length"], "left_semi").select(*_SESSION)
+    alike = spread_join(sessions, shared, ["path_length"], "left_semi", bounded=True).select(*_SESSION)
+    candidates = in_bounded_tasks(spread_join(steps, alike, _SESSION, "left_semi", bounded=True), size, *_SESSION)
     spelled = F.array_join(F.sort_array(F.collect_list(order)).step, SEPARATOR)
     yielded = {
-        "path": spread_join(steps, alike, _SESSION, "left_semi").groupBy(*_SESSION).agg(spelled),
+        "path": candidates.groupBy(*_SESSION).agg(spelled),
         "transition": steps.dropna().select(*_SESSION, F.concat_ws(SEPARATOR, "previous", "step")).distinct(),
         "exit": sessions.select(*_SESSION, "exit"),
     }
     named = (rows.toDF(*_SESSION, "step_sequence").withColumn("kind", F.lit(kind)) for kind, rows in yielded.items())
-    counts = reduce(DataFrame.union, named).groupBy("kind", "step_sequence")
+    sequence = ["kind", "step_sequence"]
+    counts = in_bounded_tasks(reduce(DataFrame.union, named), size, *sequence, "user_id").groupBy(*sequence)
     counts = counts.agg(F.count("*").alias("sessions"), F.count_distinct("user_id").alias("users"))
     counts = materialize(counts.where("kind != 'path' OR sessions > 1"))
 

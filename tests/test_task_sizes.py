@@ -7,8 +7,9 @@ from metricloom import runtime
 from metricloom.functions.periods import HOUR
 from metricloom.operators.activity import activity_log, slice_metrics
 from metricloom.operators.outcomes import feed_outcomes
+from metricloom.operators.paths import rank_sequences, step_events
 from metricloom.operators.series import EVERYONE, slice_counts
-from tests.building import at
+from tests.building import at, raw_table
 from tests.measuring import work_of
 
 EVENTS = 40_000
@@ -61,3 +62,14 @@ def test_daily_slices_are_joined_and_counted_in_small_tasks(spark, collect_in_sm
     log, users = activity_log(scattered_feed(spark, 400)), profiles(spark, 400)
     rows = collect_in_small_tasks(lambda: slice_metrics(log, users, dimensions=["os"]))
     assert rows == [(START.date(), "os", os, 200, EVENTS // 4, EVENTS // 4, 1.0, 200) for os in ("Android", "iOS")]
+
+
+def test_sessions_are_ordered_and_spelled_out_in_small_tasks(spark, collect_in_small_tasks):
+    events = step_events(scattered_feed(spark, 400), raw_table(spark, "messages"), raw_table(spark, "app_events"))
+    rows = collect_in_small_tasks(lambda: rank_sequences(events, HOUR / 2))
+    assert rows == [
+        ("exit", "feed:like", 400, 400, 1.0, 1),
+        ("path", ">".join(["feed:view", "feed:like"] * (EVENTS // 800)), 400, 400, 1.0, 1),
+        ("transition", "feed:like>feed:view", 400, 400, 1.0, 1),
+        ("transition", "feed:view>feed:like", 400, 400, 1.0, 1),
+    ]
