@@ -128,7 +128,8 @@ def slice_metrics(
 
 def user_periods(log: DataFrame, grain: Grain = "week") -> DataFrame:
     """Each user's ``CUBE_COUNTS`` in every period in which they were active; rows without a user count under null."""
-    return count_metrics(log.withColumn(grain, period_start("ts", grain)), CUBE_COUNTS, [grain, "user_id"])
+    dated = log.withColumn(grain, period_start("ts", grain))
+    return count_metrics(dated, CUBE_COUNTS, [grain, "user_id"], scattered_rows=log.count())
 
 
 def kpi_cube(activity: DataFrame, users: DataFrame, dimensions: Sequence[str], grain: Grain = "week") -> DataFrame:
@@ -170,7 +171,7 @@ def user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
     roles = in_feed.unionByName(in_messenger).where(F.col("user_id").isNotNull()).withColumn("day", day_of("ts"))
     counted = {"views": "view", "likes": "like", "messages_sent": "sender", "messages_received": "receiver"}
     ids = {name: F.when(F.col("role") == role, F.col("event_id")) for name, role in counted.items()}
-    return count_unique(roles, ids, ["user_id", "day"])
+    return count_unique(roles, ids, ["user_id", "day"], scattered_ids=feed.count() + 2 * messages.count())
 
 
 def most_viewed_posts(feed: DataFrame, k: int = 10) -> DataFrame:

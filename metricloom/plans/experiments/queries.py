@@ -86,7 +86,7 @@ def aa_split_validation(spark: SparkSession, data_dir: str, end: date = AS_OF, r
 def aa_resplit_replicates(spark: SparkSession, data_dir: str, replicates: int = 200) -> DataFrame:
     """Check the calibration of hash and test: split the feed's audience afresh many times and test each split's CTR."""
     feed = read_table(spark, data_dir, "feed_actions").where(F.col("user_id").isNotNull())
-    viewers = measure(activity_log(feed), ["ctr"], ["user_id"]).dropna(subset="ctr")
+    viewers = measure(activity_log(feed), ["ctr"], ["user_id"], scattered_rows=feed.count()).dropna(subset="ctr")
     return resplit_tests(viewers, "ctr", replicates).select(
         "replicate",
         *(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 
 from metricloom import runtime
 from metricloom.functions.periods import HOUR
-from metricloom.operators.activity import activity_log, slice_metrics
+from metricloom.operators.activity import activity_log, slice_metrics, user_days
 from metricloom.operators.outcomes import feed_outcomes
 from metricloom.operators.paths import rank_sequences, step_events
 from metricloom.operators.series import EVERYONE, slice_counts
@@ -73,3 +73,9 @@ def test_sessions_are_ordered_and_spelled_out_in_small_tasks(spark, collect_in_s
         ("transition", "feed:like>feed:view", 400, 400, 1.0, 1),
         ("transition", "feed:view>feed:like", 400, 400, 1.0, 1),
     ]
+
+
+def test_even_the_day_of_one_busy_user_is_counted_in_small_tasks(spark, collect_in_small_tasks):
+    messages = raw_table(spark, "messages", [(1, START, 0, 64, START)] * 2)
+    rows = collect_in_small_tasks(lambda: user_days(scattered_feed(spark, 1), messages))
+    assert rows == [(0, START.date(), EVENTS // 2, EVENTS // 2, 1, 0), (64, START.date(), 0, 0, 0, 1)]
