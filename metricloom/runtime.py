@@ -17,6 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # So many narrow rows take a few tens of megabytes in a sort or a hash table.
 _ROWS_PER_TASK = 400_000
+# For more partitions than this, Spark sorts all that a task shuffles in memory instead of streaming it to disk.
+_STREAMED_PARTITIONS = 200
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -107,9 +109,9 @@ def in_bounded_tasks(rows: DataFrame, size: int, *keys: str) -> DataFrame:
 
     Spark sizes tasks by compressed bytes, and log rows take many times that once they are sorted or hashed. A join,
     window or aggregate by the same keys needs no shuffle of its own after this, unless one of them is a literal.
-    Rows that fit one task are left alone.
+    Rows that fit one task are left alone. Beyond 200 tasks, the session's ``task_count`` sets their number.
     """
-    tasks = tasks_for(size)
+    tasks = min(tasks_for(size), max(_STREAMED_PARTITIONS, task_count(rows.sparkSession)))
     if tasks <= 1:
         return rows
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
