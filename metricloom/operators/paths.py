Shuffle pieces of sessions, not single steps, in session_paths

Symptom: session_paths shuffled 4.80 times its input, which put its projected disk use at 4.32 times the input.
Evidence: On 0.12 GB, ordering the events took 105 of 555 shuffle MB; 3.5 million single steps were then shuffled four more times to number, filter and spell out sessions.
Fix: Steps are gathered into pieces of at most 32 events where they are first ordered, and session_steps returns these pieces. Only crowded slots are joined back, and only sessions of several pieces are regrouped.
Effect: at 1 GB of input CPU 1125 -> 1272 s, shuffle 5.87 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 252 -> 105 MB; at 6 GB of input CPU 5104 -> 4423 s, shuffle 31.09 -> 13.80 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 5.13 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 872 -> 268 MB; with hot keys, at 1 GB of input CPU 1345 -> 1126 s, shuffle 5.44 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 252 -> 105 MB.

@@ -1,17 +1,17 @@
 """The ways that users take through the app within a session.
 
-A user's events are put in order within short slots of time, and only one row per slot meets the user's other slots.
-A session's path is spelled out only if another session's is exactly as long, which spares a shared account's
-endless session.
+A user's events are put in order within short slots of time and gathered there into pieces of a bounded length. Only
+the first piece of a slot meets the user's other slots, and a session of one piece is then complete. The path of any
+other is spelled out only if another session's is exactly as long, which spares a shared account's endless session.
 """
 
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.numbers import or_zero, ratio
+from metricloom.functions.numbers import or_zero, ratio, total
 from metricloom.functions.periods import HOUR, MICROSECOND, bucket_number
 from metricloom.operators.acquisition import in_app
 from metricloom.operators.joins import spread_join
@@ -21,6 +21,8 @@ SEPARATOR = ">"
 
 _SLOT = ["user_id", "slot"]
 _SESSION = ["user_id", "session_no"]
+# Bounds the width of a row, and so what a busy account sends to one task for each slot. It never changes the result.
+_EVENTS_PER_PIECE = 32
 
 
 def step_events(feed: DataFrame, messages: DataFrame, tracker: DataFrame) -> DataFrame:
@@ -38,34 +40,32 @@ def step_events(feed: DataFrame, messages: DataFrame, tracker: DataFrame) -> Dat
 
 
 def session_steps(events: DataFrame, gap: timedelta, size: int | None = None) -> DataFrame:
-    """Each ``step`` of each session of ``step_events``, with the ``previous`` one; equal steps in a row are one.
+    """The ``steps`` of each session of ``step_events``, each ``step`` with the ``previous``; equal ones in a row merge.
 
-    A session is a run of a user's events that follow each other within ``gap``. Its steps are ordered by ``slot``
-    and ``place``. Passing the number of events as ``size`` saves counting them.
+    A session is a run of a user's events that follow each other within ``gap``. It comes in pieces, which are ordered
+    by ``slot`` and ``place``; ``whole`` marks those known to be their session's only one. Passing the number of events
+    as ``size`` saves counting them.
     """
     size = events.count() if size is None else size
     slot = bucket_number("ts", datetime.min, min(max(gap, MICROSECOND), HOUR))
-    in_slot = Window.partitionBy(*_SLOT).orderBy("ts", "log", "event_id")
-    whole_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ordered = in_bounded_tasks(events.withColumn("slot", slot), size, *_SLOT).distinct().select(
-        "user_id",
-        "slot",
-        "ts",
-        "step",
-        F.row_number().over(in_slot).alias("place"),
-        F.lag("step").over(in_slot).alias("previous"),
-        F.last(F.struct("ts", "step")).over(whole_slot).alias("last"),
-    )
-    changes = materialize(ordered.where("step IS DISTINCT FROM previous"))
-
-    along = Window.partitionBy("user_id").orderBy("slot")
-    goes_on = F.col("ts") - F.lag("last.ts").over(along) <= F.lit(gap)
-    slots = in_bounded_tasks(changes.where("place = 1"), size, "user_id")
-    slots = slots.withColumn("carried", F.when(goes_on, F.lag("last.step").over(along)))
-    slots = slots.select("user_id", "slot", "carried", F.count_if(F.isnull("carried")).over(along).alias("session_no"))
-    steps = in_bounded_tasks(changes, size, *_SLOT).join(in_bounded_tasks(slots, size, *_SLOT), _SLOT)
-    steps = steps.withColumn("previous", F.coalesce("previous", "carried"))
-    return steps.where("step IS DISTINCT FROM previous").select(*_SESSION, "slot", "place", "previous", "step")
+    slotted = events.dropna(subset=["user_id", "ts"]).withColumn("slot", slot)
+    pieces = materialize(_slot_pieces(in_bounded_tasks(slotted, size, *_SLOT)))
+
+    along = Window.partitionBy("user_id").orderBy("ts")
+    goes_on = F.col("ts") - F.lag(F.col("ts") + F.col("duration")).over(along) <= F.lit(gap)
+    last_step = F.when(F.col("crowded"), F.col("last_step")).otherwise(F.element_at("steps", -1))
+    heads = in_bounded_tasks(pieces.where("place = 1").drop("slot"), size, "user_id").withColumn("slot", slot)
+    heads = heads.withColumn("carried", F.when(goes_on, F.lag(last_step).over(along)))
+    opens = F.isnull("carried")
+    whole = opens & F.isnull(F.lead("carried").over(along)) & ~F.col("crowded")
+    heads = heads.withColumns({"session_no": F.count_if(opens).over(along), "whole": whole})
+    heads = materialize(heads.drop("ts", "duration", "last_step"))
+
+    crowded = heads.where("crowded").drop("place", "previous", "steps")
+    tails = pieces.where("place > 1").select(*_SLOT, "place", "previous", "steps")
+    tails = in_bounded_tasks(tails, size, *_SLOT).join(in_bounded_tasks(crowded, size, *_SLOT), _SLOT)
+    steps = F.filter(F.transform("steps", _with_previous), lambda pair: ~pair.step.eqNullSafe(pair.previous))
+    return heads.unionByName(tails).select(*_SESSION, "slot", "place", "whole", steps.alias("steps"))
 
 
 def rank_sequences(events: DataFrame, gap: timedelta) -> DataFrame:
@@ -75,18 +75,20 @@ def rank_sequences(events: DataFrame, gap: timedelta) -> DataFrame:
     next, and the ``exit``, a session's last step. Sequences of one ``kind`` with equally many sessions share a rank.
     """
     size = events.count()
-    steps = materialize(session_steps(events, gap, size))
-    order = F.struct("slot", "place", "step")
-    length = F.sum(F.length("step") + len(SEPARATOR)).alias("path_length")
-    sessions = materialize(steps.groupBy(*_SESSION).agg(F.max(order).step.alias("exit"), length))
+    pieces = materialize(_spell_pieces(session_steps(events, gap, size)))
+    whole, parts = pieces.where("whole"), materialize(pieces.where("NOT whole AND has_steps"))
+    last_exit = F.max(F.struct("slot", "place", "exit")).exit.alias("exit")
+    divided = materialize(parts.groupBy(*_SESSION).agg(last_exit, F.sum("path_length").alias("path_length")))
+    sessions = divided.union(whole.select(*divided.columns))
 
     shared = materialize(sessions.groupBy("path_length").count().where("count > 1"))
-    alike = spread_join(sessions, shared, ["path_length"], "left_semi", bounded=True).select(*_SESSION)
-    candidates = in_bounded_tasks(spread_join(steps, alike, _SESSION, "left_semi", bounded=True), size, *_SESSION)
-    spelled = F.array_join(F.sort_array(F.collect_list(order)).step, SEPARATOR)
+    alike = spread_join(divided, shared, ["path_length"], "left_semi", bounded=True).select(*_SESSION)
+    candidates = in_bounded_tasks(spread_join(parts, alike, _SESSION, "left_semi", bounded=True), size, *_SESSION)
+    spelled = F.array_join(F.sort_array(F.collect_list(F.struct("slot", "place", "path"))).path, SEPARATOR)
+    transitions = [*_SESSION, F.explode("transitions")]
     yielded = {
-        "path": candidates.groupBy(*_SESSION).agg(spelled),
-        "transition": steps.dropna().select(*_SESSION, F.concat_ws(SEPARATOR, "previous", "step")).distinct(),
+        "path": candidates.groupBy(*_SESSION).agg(spelled).union(whole.select(*_SESSION, "path")),
+        "transition": parts.select(transitions).distinct().union(whole.select(transitions)),
         "exit": sessions.select(*_SESSION, "exit"),
     }
     named = (rows.toDF(*_SESSION, "step_sequence").withColumn("kind", F.lit(kind)) for kind, rows in yielded.items())
@@ -99,5 +101,50 @@ def rank_sequences(events: DataFrame, gap: timedelta) -> DataFrame:
     more_common = Window.partitionBy("kind").orderBy(F.desc("sessions")).rowsBetween(Window.unboundedPreceding, -1)
     rank = (1 + or_zero(F.sum("count").over(more_common))).alias("sequence_rank")
     ranks = counts.groupBy("kind", "sessions").count().select("kind", "sessions", rank)
-    share = ratio("sessions", F.lit(sessions.count())).alias("share")
+    (all_sessions,) = counts.where("kind = 'exit'").agg(total("sessions")).first()
+    share = ratio("sessions", F.lit(all_sessions)).alias("share")
     return spread_join(counts, ranks, ["kind", "sessions"]).select(*counts.columns, share, "sequence_rank")
+
+
+def _slot_pieces(events: DataFrame) -> DataFrame:
+    """The ``steps`` of each slot in pieces, with the ``ts``, ``place`` and ``previous`` step at which each begins.
+
+    A piece also tells the ``duration`` from its slot's first event to the last, and the ``last_step`` of a slot that
+    is too ``crowded`` for one piece. Copies of an event sort next to each other, and so merge like any equal steps.
+    """
+    in_slot = Window.partitionBy(*_SLOT).orderBy("ts", "log", "event_id", "step")
+    whole_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    crowded = F.count("*").over(whole_slot) > _EVENTS_PER_PIECE
+    of_slot = {
+        "duration": F.last("ts").over(whole_slot) - F.first("ts").over(whole_slot),
+        "crowded": crowded,
+        "last_step": F.when(crowded, F.last("step").over(whole_slot)),
+    }
+    of_event = {"place": F.row_number().over(in_slot), "previous": F.lag("step").over(in_slot)}
+    changes = events.withColumns(of_event | of_slot).where("step IS DISTINCT FROM previous")
+    pieces = changes.groupBy(*_SLOT, F.ceil(F.col("place") / _EVENTS_PER_PIECE).alias("piece"), *of_slot).agg(
+        F.min("ts").alias("ts"),
+        F.min("place").alias("place"),
+        F.min_by("previous", "place").alias("previous"),
+        F.sort_array(F.collect_list(F.struct("place", "step"))).step.alias("steps"),
+    )
+    return pieces.drop("piece")
+
+
+def _with_previous(step: Column, index: Column) -> Column:
+    """One of a piece's ``steps`` with the one before it in the piece, or else in the slot, or else in the session."""
+    previous = F.coalesce(F.get("steps", index - 1), F.when(index == 0, F.col("previous")), "carried")
+    return F.struct(previous.alias("previous"), step.alias("step"))
+
+
+def _spell_pieces(pieces: DataFrame) -> DataFrame:
+    """Each piece's ``path``, distinct ``transitions`` and ``exit``. One that only repeats a step has no steps left."""
+    steps = F.col("steps.step")
+    transitions = F.transform("steps", lambda pair: F.concat(pair.previous, F.lit(SEPARATOR), pair.step))
+    spelled = {
+        "has_steps": F.size(steps) > 0,
+        "path": F.when(F.exists(steps, F.isnotnull), F.array_join(steps, SEPARATOR)),
+        "transitions": F.array_distinct(F.array_compact(transitions)),
+        "exit": F.try_element_at(steps, F.lit(-1)),
+    }
+    return pieces.withColumns(spelled).drop("steps").withColumn("path_length", F.length("path") + len(SEPARATOR))

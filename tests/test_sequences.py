@@ -4,14 +4,17 @@ from datetime import date, timedelta
 
 import pytest
 
+from metricloom.operators import paths
 from metricloom.operators.dialogues import daily_replies
 from metricloom.operators.paths import rank_sequences
 from metricloom.operators.sequential import daily_moments, lift_bounds, planned_arms
 from metricloom.runtime import literal_table, materialize
 from tests.building import at, raw_table
 from tests.comparing import assert_same_rows
+from tests.measuring import work_of
 
 MINUTE = timedelta(minutes=1)
+STEP_EVENTS = "user_id int, ts timestamp_ntz, log string, event_id int, step string"
 
 
 def test_turns_run_across_hours_and_days(spark):
@@ -56,6 +59,44 @@ def test_sessions_with_the_same_transitions_in_another_order_share_no_path(spark
     assert rank_sequences(events, MINUTE).where("kind = 'path'").collect() == []
 
 
+def test_the_steps_of_short_sessions_are_shuffled_one_by_one_only_once(spark, no_broadcast, tmp_path):
+    rows = [(user, at("05-01"), "feed", *step) for user in range(100) for step in enumerate("ab" * 10)]
+    events = literal_table(spark, rows, STEP_EVENTS)
+    work = work_of(spark, lambda: rank_sequences(events, 30 * MINUTE).collect(), tmp_path)
+    assert work.shuffled_rows < 1.5 * len(rows)
+
+
+@pytest.mark.parametrize("events_per_piece", [1, 3, 32])
+def test_a_path_is_the_same_wherever_slots_and_pieces_cut_it(spark, monkeypatch, events_per_piece):
+    monkeypatch.setattr(paths, "_EVENTS_PER_PIECE", events_per_piece)
+    paces, way = enumerate([0, 1, 7, 30]), list(enumerate("aabbbbabcc"))
+    rows = [(user, at("05-01") + n * pace * MINUTE, "feed", n, step) for user, pace in paces for n, step in way]
+    found = rank_sequences(literal_table(spark, rows + rows[::3], STEP_EVENTS), 30 * MINUTE).collect()
+    sequences = [("path", "a>b>a>b>c"), ("exit", "c"), *(("transition", pair) for pair in ("a>b", "b>a", "b>c"))]
+    assert_same_rows(found, [(*sequence, 4, 4, 1.0, 1) for sequence in sequences])
+
+
+def test_a_flood_in_one_slot_makes_more_pieces_instead_of_longer_ones(spark):
+    events = literal_table(spark, [(1, at("05-01"), "feed", *step) for step in enumerate("ab" * 500)], STEP_EVENTS)
+    lengths = [len(piece.steps) for piece in paths.session_steps(events, MINUTE).collect()]
+    assert (sum(lengths), max(lengths)) == (1000, 32)
+
+
+def test_events_without_user_or_time_are_ignored_and_odd_steps_are_kept(spark):
+    ways = {1: ["a", None, "b"], 2: ["a>b"], 3: ["a", "b", None], 4: [""], 5: [""], None: ["a", "b"]}
+    rows = [(user, at("05-01"), "feed", *step) for user, way in ways.items() for step in enumerate(way)]
+    events = literal_table(spark, [*rows, *rows, (1, None, "feed", 9, "c")], STEP_EVENTS)
+    expected = [
+        ("path", "a>b", 3, 3, 0.6, 1),
+        ("path", "", 2, 2, 0.4, 2),
+        ("transition", "a>b", 1, 1, 0.2, 1),
+        ("exit", "", 2, 2, 0.4, 1),
+        *(("exit", step, 1, 1, 0.2, 2) for step in ("b", "a>b", None)),
+    ]
+    assert_same_rows(rank_sequences(events, MINUTE).collect(), expected)
+    assert rank_sequences(events.limit(0), MINUTE).collect() == []
+
+
 def test_daily_looks_keep_the_error_rate_and_find_a_real_effect(spark):
     # Made-up experiments in which one arm equals the control and another earns twice as much.
     users = spark.range(300 * 900).selectExpr(
