@@ -48,7 +48,7 @@ class StoredLog:
         if not (days := [day for day in table.days() if table.part(day) not in compacted]):
             return []
         stored, rows = table.file_sizes(days), table.read(days)
-        deliveries, events = dict(rows.groupBy("day").count().collect()), _events_by_day(rows)
+        deliveries, events = _rows_and_events_by_day(rows)
         sizes = {day: sum(stored[day]) * events[day] // deliveries[day] for day in days}
         files = {day.isoformat(): max(size // file_bytes, 1) for day, size in sizes.items()}
 
@@ -76,5 +76,11 @@ class StoredLog:
         return contents.join(layout, "day").select(F.lit(self.name).alias("log_name"), "*")
 
 
+def _rows_and_events_by_day(rows: DataFrame) -> tuple[dict[date, int], dict[date, int]]:
+    """Both counts from one scan. Rows are counted by a running number, which packs into few bitmap words."""
+    counts = count_unique(rows, {"rows": F.monotonically_increasing_id(), "events": "event_id"}, ["day"]).collect()
+    return {count.day: count.rows for count in counts}, {count.day: count.events for count in counts}
+
+
 def _events_by_day(rows: DataFrame) -> dict[date, int]:
     return dict(count_unique(rows, {"events": "event_id"}, ["day"]).collect())

@@ -11,6 +11,7 @@ from metricloom.plans.etl import queries
 from metricloom.sources.files import days_filter, read_table, table_path
 from tests.building import action, at, raw_table
 from tests.comparing import assert_same_rows, duckdb_over
+from tests.measuring import work_of
 
 MAY_1, MAY_2 = date(2024, 5, 1), date(2024, 5, 2)
 
@@ -56,6 +57,30 @@ def test_only_days_with_new_rows_are_rewritten_and_no_file_is_left_behind(spark,
     assert len(days_filter(read_table(spark, output, "feed_actions"), [MAY_1]).collect()) == 1
 
 
+def test_compaction_counts_the_ids_once_rewrites_the_rows_and_reads_the_ids_back(spark, log, tmp_path):
+    events = [action(number, at("05-01")) for number in range(100)]
+    log.append(raw_table(spark, "feed_actions", delivered := events * 3))
+    work = work_of(spark, lambda: log.compact(run=1), tmp_path)
+    assert work.rows_read == 2 * len(delivered) + len(events)
+    assert [scan["ReadSchema"] == "struct<event_id:bigint>" for scan in work.scans] == [True, False, True]
+
+
+def test_a_null_or_reused_id_keeps_one_row_on_each_of_its_days(spark, log):
+    reused = [action(1, at("05-01")), action(1, at("05-01 09:00"), None), action(1, at("05-02"))]
+    without_id = [action(None, at("05-02")), action(None, at("05-03"))]
+    log.append(raw_table(spark, "feed_actions", reused + without_id * 2))
+    log.compact(run=1)
+    expected = [(MAY_1, 1), (MAY_2, 1), (MAY_2, None), (date(2024, 5, 3), None)]
+    assert_same_rows(log.table.read().select("day", "event_id").collect(), expected)
+
+
+def test_repeated_deliveries_make_no_more_files(spark, log):
+    for _ in range(4):
+        log.append(raw_table(spark, "feed_actions", [action(number, at("05-01")) for number in range(100)]))
+    log.compact(run=1, file_bytes=max(log.table.file_sizes([MAY_1])[MAY_1]))
+    assert len(log.table.file_sizes([MAY_1])[MAY_1]) == 1
+
+
 def test_a_heavy_day_is_cut_into_files_of_about_the_target_size(spark, log):
     template = raw_table(spark, "feed_actions", [action(0, at("05-01"))])
     log.append(template.withColumn("event_id", F.explode(F.expr("transform(sequence(1, 40000), n -> xxhash64(n))"))))
