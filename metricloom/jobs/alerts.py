@@ -99,10 +99,12 @@ def raise_slice_alerts(
         moves = materialize(_moves_between_slices(chart, dimensions, since))
         days.update(distinct_days(moves.select(day_of("bucket").alias("day"))))
     with chart.rewriting(days):
-        if chart.stale_days:
-            first_counted.apply(first_counted.moves(chart.stale_activity().withColumn("day", day_of("ts"))))
         if days:
-            recounted = slice_counts(chart.stale_activity(), profiles, WATCHED_COUNTS, [*dimensions, EVERYONE], step)
+            # Finding first days, probing for busy users, sizing tasks and counting all need these rows.
+            activity = materialize(chart.stale_activity().drop("post_id", "receiver_id"))
+            if chart.stale_days:
+                first_counted.apply(first_counted.moves(activity.withColumn("day", day_of("ts"))))
+            recounted = slice_counts(activity, profiles, WATCHED_COUNTS, [*dimensions, EVERYONE], step)
             counts = chart.with_recounted(recounted)
             if moves is not None:
                 counts = counts.unionByName(moves).groupBy(*chart.keys, "bucket").agg(F.sum("value").alias("value"))

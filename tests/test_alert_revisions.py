@@ -9,9 +9,11 @@ import pytest
 from metricloom.functions.periods import DAY, HOUR
 from metricloom.jobs.alerts import raise_alerts, raise_slice_alerts
 from metricloom.operators.anomalies import SeasonalBand, SigmaBand
-from metricloom.sources.logs import EventLog
-from tests.building import action, at, raw_table
+from metricloom.sources.files import read_table
+from metricloom.sources.logs import EventLog, open_logs
+from tests.building import action, at, raw_table, write_tables
 from tests.comparing import assert_same_rows
+from tests.measuring import work_of
 
 START, BURST = at("05-01"), at("05-14 07:00")
 
@@ -80,6 +82,34 @@ def test_a_new_profile_is_sought_in_the_logs_from_its_first_activity_on(spark, o
     assert starts == {at("05-20")}
 
 
+def test_sliced_alerts_scan_an_indexed_log_once_and_a_rerun_not_at_all(spark, no_broadcast, tmp_path, output):
+    def run() -> None:
+        raise_slice_alerts(*logs, users, START, at("05-22"), output, f"{output}/outbox", 6 * HOUR, ["os"])
+
+    def scans_of_the_feed() -> list[dict]:
+        scans = work_of(spark, run, tmp_path).scans
+        return [scan for scan in scans if "ts:timestamp_ntz,user_id" in scan["ReadSchema"]]
+
+    tables = {"feed_actions": traffic(3), "app_users": [(1, None, None, "iOS", None, None, START)]}
+    data = write_tables(tmp_path / "data", tables)
+    logs, users = open_logs(spark, data, output, "feed_actions", "messages"), read_table(spark, data, "app_users")
+    assert ["post_id" in scan["ReadSchema"] for scan in scans_of_the_feed()] == [False]
+    assert scans_of_the_feed() == []
+
+
+def test_slices_count_copies_once_and_rows_without_user_profile_or_label_as_unknown(spark, no_broadcast, output):
+    rows = [action(number, START, user) for number, user in enumerate([1, 2, 3, 99, None])]
+    rows += [action(0, START, 1, post_id=None), action(5, START, 1, kind=None), action(None, START, 1)]
+    logs = raw_table(spark, "feed_actions", rows * 2), raw_table(spark, "messages", [(0, START, 1, None, START)] * 2)
+    profiles = [(user, None, None, system, None, None, START) for user, system in {1: "iOS", 2: "", 3: None}.items()]
+    users = raw_table(spark, "app_users", profiles)
+    alerts = raise_slice_alerts(*logs, users, START, START + HOUR, output, f"{output}/outbox", HOUR, ["os"])
+    series = spark.read.parquet(f"{output}/slice_series").groupBy("dimension_value")
+    found = series.pivot("metric", ["feed_users", "views", "likes", "messages"]).sum("value").collect()
+    assert_same_rows(found, [("all", 4, 5, 0, 1), ("iOS", 1, 1, 0, 1), ("", 1, 1, 0, 0), ("unknown", 2, 3, 0, 0)])
+    assert alerts.collect() == []
+
+
 def test_alerts_follow_erased_rows_and_judge_only_from_their_week_on(spark, tmp_path, output):
     def run(folder: str, rows: list[tuple], as_of: str = "05-22") -> list:
         logs = raw_table(spark, "feed_actions", rows), raw_table(spark, "messages")
