@@ -75,6 +75,8 @@ def count_unique(
         additive = counter.isin(list(roll_up.additive))
         words = words.select(counter, F.when(~additive, F.col("_word")).alias("_word"), bits, F.inline(roll_up.groups))
         by = words.columns[3:]
-        merged = F.when(additive, F.sum(found)).otherwise(F.bit_count(F.bit_or(bits)))
-        words, found = words.groupBy(*by, counter, "_word").agg(merged.alias("_found")), F.col("_found")
+        # If all counts add up, there are no words to merge ahead of the final sum.
+        if set(names).difference(roll_up.additive):
+            merged = F.when(additive, F.sum(found)).otherwise(F.bit_count(F.bit_or(bits)))
+            words, found = words.groupBy(*by, counter, "_word").agg(merged.alias("_found")), F.col("_found")
     return words.groupBy(*by).agg(*(total(F.when(counter == name, found)).alias(name) for name in names))

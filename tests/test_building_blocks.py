@@ -38,6 +38,15 @@ def test_distinct_counts_are_exact_for_any_id(spark, id_type):
     assert_same_rows(count_unique(table, ids, ["cell"], parity).collect(), expected(lambda cell: cell % 2))
 
 
+def test_counts_that_all_add_up_are_rolled_up_by_one_sum(spark):
+    rows = [(0, 1, 1), (0, 2, None), (1, 3, 2), (2, None, None), (None, 4, 3)]
+    table = literal_table(spark, rows * 2, "cell int, a bigint, b bigint")
+    pairs = RollUp(F.array(F.struct(F.expr("cell DIV 2").alias("pair"))), additive=["a", "b"])
+    counts = count_unique(table, {"a": "a", "b": "b"}, ["cell"], pairs)
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert_same_rows(counts.collect(), [(0, 3, 2), (1, 0, 0), (None, 1, 1)])
+
+
 @pytest.fixture
 def skewed_facts(spark):
     """A third of the rows are identical, and another sixth have no key."""
